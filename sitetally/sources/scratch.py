@@ -1,0 +1,54 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path for a location; PySpark has no public way to reach them."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty shared folder that lasts until the application ends."""
+    path = f"{_shared_root(spark)}/sitetally-{label}-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+    """Write rows to a scratch table and return that table.
+
+    This cuts the lineage, fixes the result for everything that reads it, and shows Spark its true size, so
+    that a later join broadcasts it only if it really is small.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
