@@ -14,7 +14,7 @@ from sitetally.functions.listings import DEFAULT_SITE, ListingSite, clean_name,
 from sitetally.functions.similarity import SCORERS, token_sort_ratio
 from sitetally.functions.text import ascii_only
 from sitetally.operators.joins import lookup
-from sitetally.operators.numbering import ordered_slices
+from sitetally.operators.numbering import PLACE, SLICE, ordered_slices
 from sitetally.operators.rows import latest, spread
 from sitetally.sources.scratch import materialize
 
@@ -158,30 +158,30 @@ def rating_history(pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFr
     An address may be polled without end, so its fetches are cut into ordered slices. Runs are found within each
     slice and numbered through one summary row per slice; a run that spans slices gets the same number in each.
     """
-    rating, in_slice = F.col("diamond_rating"), Window.partitionBy("url", "slice").orderBy("place")
+    rating, in_slice = F.col("diamond_rating"), Window.partitionBy("url", SLICE).orderBy(PLACE)
     rated = first_cards(fetched(pages), site).select("url", *PAGE_ORDER, rating)
     fetches = (
         ordered_slices(materialize(rated, "ratings").where(rating.isNotNull()), ["url"], PAGE_ORDER)
         .withColumn("changed", rating != F.lag(rating).over(in_slice))
         .withColumn("changes", F.count_if("changed").over(in_slice))
     )
-    pieces = fetches.groupBy("url", "slice", "changes", rating).agg(
+    pieces = fetches.groupBy("url", SLICE, "changes", rating).agg(
         F.min("fetched_at").alias("valid_from"), F.count("*").alias("fetch_count")
     )
-    of_url = Window.partitionBy("url").orderBy("slice")
+    of_url = Window.partitionBy("url").orderBy(SLICE)
     opens_run = (~F.col("opening").eqNullSafe(F.lag("closing").over(of_url))).cast("int")
     openings = (
-        pieces.groupBy("url", "slice")
+        pieces.groupBy("url", SLICE)
         .agg(
             F.min_by(rating, "changes").alias("opening"),
             F.max_by(rating, "changes").alias("closing"),
             F.max("changes").alias("changes"),
         )
         .withColumn("new_runs", opens_run + F.col("changes"))
-        .select("url", "slice", (F.sum("new_runs").over(of_url) - F.col("changes")).alias("opening_version"))
+        .select("url", SLICE, (F.sum("new_runs").over(of_url) - F.col("changes")).alias("opening_version"))
     )
     runs = (
-        pieces.join(openings, ["url", "slice"])
+        pieces.join(openings, ["url", SLICE])
         .groupBy("url", (F.col("opening_version") + F.col("changes")).cast("int").alias("version"), rating)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("fetch_count").alias("fetch_count"))
     )

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from sitetally.operators.joins import lookup
 from sitetally.sources.scratch import materialize
 
+SLICE, PLACE = "_slice", "_place"
+
 
 def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut rows into evenly sized ranges of (`keys`, `order`), so that a hot key spans many of them.
 
-    Adds `slice`, which rises with the order, and `place`, which rises by one from row to row within a slice.
+    Adds SLICE, which rises with the order, and PLACE, which rises by one from row to row within a slice.
     The result is stored, because the ranges come from a sample and would differ between evaluations.
     """
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    places = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(places), "slices")
 
 
@@ -29,15 +31,15 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     Keys must not be null.
     """
     sliced = ordered_slices(rows, keys, order)
-    sizes = sliced.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
+    sizes = sliced.groupBy(*keys, SLICE).agg(F.count("*").alias("size"), F.min(PLACE).alias("first_place"))
     group = Window.partitionBy(*keys)
-    rows_before = F.sum("size").over(group.orderBy("slice")) - F.col("size")
+    rows_before = F.sum("size").over(group.orderBy(SLICE)) - F.col("size")
     offsets = sizes.select(
         *keys,
-        "slice",
-        (rows_before - F.col("first_place")).alias("shift"),
+        SLICE,
+        (rows_before - F.col("first_place")).alias("_shift"),
         F.sum("size").over(group).alias("total_rows"),
     )
-    return lookup(sliced, offsets, [*keys, "slice"]).select(
-        *rows.columns, (F.col("place") + F.col("shift")).alias("row_index"), "total_rows"
+    return lookup(sliced, offsets, [*keys, SLICE]).select(
+        *rows.columns, (F.col(PLACE) + F.col("_shift")).alias("row_index"), "total_rows"
     )
