@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+TEXT_LIST = ArrayType(StringType())
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _PLAIN_INTEGER = r"\A[+-]?\d+\z"
@@ -24,15 +26,19 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & read_to_end, F.lit(False))
 
 
-def read_object(text: Column, scalars: Iterable[str] = (), arrays: Iterable[str] = ()) -> Column:
-    """A struct of the named fields of a JSON object.
+def record_type(scalars: Iterable[str] = (), arrays: Iterable[str] = ()) -> StructType:
+    """The schema of a JSON object with the named fields.
 
     Scalars and array elements are declared as text (nested values stay JSON), so that one value of an
     unexpected type cannot take its neighbours down with it.
     """
     fields = [StructField(name, StringType()) for name in scalars]
-    fields += [StructField(name, ArrayType(StringType())) for name in arrays]
-    return F.from_json(text, StructType(fields))
+    return StructType(fields + [StructField(name, TEXT_LIST) for name in arrays])
+
+
+def read_object(text: Column, scalars: Iterable[str] = (), arrays: Iterable[str] = ()) -> Column:
+    """A struct of the named fields of a JSON object."""
+    return F.from_json(text, record_type(scalars, arrays))
 
 
 def read_array(text: Column, name: str) -> Column:
@@ -40,6 +46,16 @@ def read_array(text: Column, name: str) -> Column:
     return read_object(text, arrays=[name])[name]
 
 
+def read_elements(text: Column, name: str, element_type: StructType | ArrayType) -> Column:
+    """`read_array` with a declared type for the elements.
+
+    One element of another type makes Spark give up on the whole array. Only such an array is read a second time,
+    element by element, so that the odd one alone comes out empty.
+    """
+    at_once = F.from_json(text, StructType([StructField(name, ArrayType(element_type))]))[name]
+    return F.coalesce(at_once, F.transform(read_array(text, name), lambda item: F.from_json(item, element_type)))
+
+
 def read_map(text: Column) -> Column:
     """A JSON object whose field names are not known in advance, as a map to text."""
     return F.from_json(text, "map<string,string>")
@@ -58,8 +74,8 @@ def to_whole(text: Column, data_type: str = "bigint") -> Column:
     )
 
 
-def to_type(text: Column, data_type: str) -> Column:
-    """Text as `string`, `double`, `int` or `bigint`; null where it cannot be read as one."""
+def each_to_type(texts: Column, data_type: str) -> Column:
+    """An array of texts as `string`, `double`, `int` or `bigint`; null where one cannot be read as that."""
     if data_type == "string":
-        return text
-    return to_double(text) if data_type == "double" else to_whole(text, data_type)
+        return texts
+    return F.transform(texts, to_double if data_type == "double" else lambda text: to_whole(text, data_type))

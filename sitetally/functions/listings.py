@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sitetally.functions.text import ascii_only
+from sitetally.functions.text import ascii_only, translated
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,13 @@ def lookup_url(name: Column, city_id: Column, site: ListingSite = DEFAULT_SITE)
 
 def diamond_rating(card_html: Column, site: ListingSite = DEFAULT_SITE) -> Column:
     """The award of highest precedence whose icon occurs anywhere in a card; null without a card."""
-    card = ascii_only(card_html)
-    awards = [
-        F.when(
-            card.contains(site.icon_classes.format(colour=colour, level=level)),
-            site.award.format(colour=colour.capitalize(), level=level),
-        )
-        for colour in site.colours
-        for level in site.levels
-    ]
-    # An array, unlike a chain of branches, lets Spark strip the card once for all the awards.
-    return F.get(F.array_compact(F.array(*awards, F.when(card_html.isNotNull(), site.no_award))), 0)
+    awards = {
+        site.icon_classes.format(colour=colour, level=level): site.award.format(colour=colour.title(), level=level)
+        for colour, level in product(site.colours, site.levels)
+    }
+    # With their common start factored out, one quick pass over the card finds all the icons.
+    start = commonprefix(list(awards))
+    endings = "|".join(rf"\Q{icon.removeprefix(start)}\E" for icon in awards)
+    shown = F.regexp_extract_all(ascii_only(card_html), F.lit(rf"\Q{start}\E(?:{endings})"), 0)
+    best_icon = F.get(F.array_intersect(F.lit(list(awards)), shown), 0)
+    return F.when(card_html.isNotNull(), F.coalesce(translated(best_icon, awards), F.lit(site.no_award)))

@@ -1,21 +1,28 @@
 """Four similarity scores from 0 to 100, built on the longest common subsequence of two texts.
 
-Tokenizing and arithmetic stay in the JVM; only the subsequence length, which Spark lacks, is computed in Python.
-All scores are symmetric, and a null or empty side scores 0.
+Spark has no such function (`levenshtein` is another measure), so the scores are computed in Python on Arrow
+batches. All of them are symmetric, and a null or empty side scores 0.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from functools import cache
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from sitetally.functions.text import sorted_tokens, token_form
 from sitetally.parallel import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+PERFECT = 100
+
+_TOKEN = re.compile(r"[^\W_]+")
+
 
 def _places(text: str) -> dict[str, int]:
     """For each character, a bit mask of where it stands in the text."""
@@ -34,18 +41,16 @@ def _matched(masks: list[int], width: int) -> int:
     return width - (unmatched & everything).bit_count()
 
 
-def common_length(left: str | None, right: str | None) -> int:
+def common_length(left: str, right: str) -> int:
     """The length of the longest common subsequence."""
-    if not left or not right:
-        return 0
+    if left == right:
+        return len(left)
     places = _places(left)
     return _matched([places[character] for character in right if character in places], len(left))
 
 
-def best_window_length(left: str | None, right: str | None) -> int:
+def best_window_length(left: str, right: str) -> int:
     """The greatest `common_length` of the shorter text and an equally long substring of the longer."""
-    if not left or not right:
-        return 0
     short, long = sorted((left, right), key=len)
     width = len(short)
     if short in long:
@@ -61,55 +66,69 @@ def best_window_length(left: str | None, right: str | None) -> int:
     return best
 
 
-@F.arrow_udf(IntegerType())
-def _common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(map(common_length, left.to_pylist(), right.to_pylist()), pa.int32())
-
-
-@F.arrow_udf(IntegerType())
-def _best_window_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array(map(best_window_length, left.to_pylist(), right.to_pylist()), pa.int32())
-
-
-def _score(common: Column, total_length: Column) -> Column:
+def _score(common: int, total_length: int) -> int:
     """200 * common / total_length, rounded half up in whole numbers."""
-    scaled = F.try_divide(common.cast("bigint") * 400 + total_length, total_length * 2)
-    return F.coalesce(F.floor(scaled).cast("int"), F.lit(0))
+    return (400 * common + total_length) // (2 * total_length) if common else 0
 
 
-def ratio(left: Column, right: Column) -> Column:
+def _ratio(left: str, right: str) -> int:
     """The share of both texts that their longest common subsequence covers. Case matters."""
-    return _score(_common_lengths(left, right), F.length(left) + F.length(right))
+    return _score(common_length(left, right), len(left) + len(right))
 
 
-def partial_ratio(left: Column, right: Column) -> Column:
-    """The best `ratio` of the shorter text against an equally long substring of the longer."""
-    return _score(_best_window_lengths(left, right), F.least(F.length(left), F.length(right)) * 2)
+def _partial_ratio(left: str, right: str) -> int:
+    """The best ratio of the shorter text against an equally long substring of the longer."""
+    return _score(best_window_length(left, right), 2 * min(len(left), len(right)))
 
 
-def token_sort_ratio(left: Column, right: Column) -> Column:
-    """The `ratio` of the texts without their case, punctuation and word order."""
-    return ratio(token_form(left), token_form(right))
+def _tokens(text: str) -> list[str]:
+    return _TOKEN.findall(text.lower())
 
 
-def token_set_ratio(left: Column, right: Column) -> Column:
-    """A score that forgives extra words: 100 if one text's tokens are all among the other's."""
-    return set_ratio(sorted_tokens(left), sorted_tokens(right))
+def _token_sort_ratio(left: str, right: str) -> int:
+    """The ratio of the texts without their case, punctuation and word order."""
+    return _ratio(" ".join(sorted(_tokens(left))), " ".join(sorted(_tokens(right))))
 
 
-def set_ratio(left_tokens: Column, right_tokens: Column) -> Column:
-    """`token_set_ratio` of texts that are already `sorted_tokens`.
+def _token_set_ratio(left: str, right: str) -> int:
+    """A score that forgives extra words: 100 if one text's tokens are all among the other's.
 
-    Each side is written as the distinct shared tokens followed by its own. The best `ratio` among the shared
-    part and the two sides counts.
+    Each side is written as the shared tokens followed by its own. The best ratio among the shared part and the
+    two sides counts.
     """
-    shared = F.array_intersect(left_tokens, right_tokens)
-    left_text = F.array_join(F.array_union(shared, left_tokens), " ")
-    right_text = F.array_join(F.array_union(shared, right_tokens), " ")
+    left_tokens, right_tokens = set(_tokens(left)), set(_tokens(right))
+    shared = sorted(left_tokens & right_tokens)
+    left_text = " ".join(shared + sorted(left_tokens - right_tokens))
+    right_text = " ".join(shared + sorted(right_tokens - left_tokens))
     # The shared part begins both sides, so it is its own common subsequence with the shorter one.
-    shared_length = F.length(F.array_join(shared, " "))
-    against_shared = _score(shared_length, shared_length + F.least(F.length(left_text), F.length(right_text)))
-    return F.greatest(against_shared, ratio(left_text, right_text))
+    shared_length = len(" ".join(shared))
+    against_shared = _score(shared_length, shared_length + min(len(left_text), len(right_text)))
+    return PERFECT if against_shared == PERFECT else max(against_shared, _ratio(left_text, right_text))
+
+
+def _best_ratio(left: str, right: str) -> int:
+    """The greatest of the four scores."""
+    best = 0
+    for score in (_token_set_ratio, _partial_ratio, _token_sort_ratio, _ratio):
+        if best < PERFECT:
+            best = max(best, score(left, right))
+    return best
+
+
+def _on_columns(score: Callable[[str, str], int]) -> Callable[[Column, Column], Column]:
+    def score_batch(left: pa.Array, right: pa.Array) -> pa.Array:
+        once_per_pair = cache(score)
+        pairs = zip(left.to_pylist(), right.to_pylist())
+        return pa.array([once_per_pair(one, other) if one and other else 0 for one, other in pairs], pa.int32())
+
+    score_batch.__name__ = score.__name__.lstrip("_")
+    return F.arrow_udf(score_batch, IntegerType())
+
 
+ratio = _on_columns(_ratio)
+partial_ratio = _on_columns(_partial_ratio)
+token_sort_ratio = _on_columns(_token_sort_ratio)
+token_set_ratio = _on_columns(_token_set_ratio)
+best_ratio = _on_columns(_best_ratio)
 
 SCORERS = {"ratio": ratio, "partial": partial_ratio, "token_sort": token_sort_ratio, "token_set": token_set_ratio}

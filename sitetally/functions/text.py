@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,3 +54,10 @@ def strip(text: Column) -> Column:
 def ascii_only(text: Column) -> Column:
     """The text with every non-ASCII character deleted."""
     return F.regexp_replace(text, r"[^\x00-\x7F]+", "")
+
+
+def translated(text: Column, table: Mapping[str, object]) -> Column:
+    """What a small fixed table gives for the text; null if it has no such entry."""
+    if not table:
+        return F.lit(None)
+    return F.create_map(*(F.lit(part) for entry in table.items() for part in entry))[text]

@@ -36,15 +36,20 @@ def _fit(clicks: pa.Array, impressions: pa.Array) -> pa.Array:
     return pa.array(map(falling_rates, clicks.to_pylist(), impressions.to_pylist()), pa.list_(pa.float64()))
 
 
+def _shown_at_ranks(search_log: DataFrame, *columns: str) -> DataFrame:
+    """Each log row with a device and impressions once, its position rounded half up to a `rank`."""
+    shown = search_log.where(F.col("device").isNotNull() & (F.col("impressions") > 0))
+    rank = F.round("position").try_cast("int").alias("rank")
+    return once(shown, "log_id", *columns, "device", rank, "clicks", "impressions")
+
+
 def fit_click_curves(search_log: DataFrame) -> DataFrame:
     """Per device and rank: the observed click rate, the fitted one, and that in `basis_points`.
 
     The log is totalled by whole rank first, so a curve is fitted to as many points as a result list has places.
     """
-    rank = F.round("position").try_cast("int").alias("rank")
-    shown = search_log.where(F.col("device").isNotNull() & (F.col("impressions") > 0))
     return (
-        once(shown, "log_id", "device", rank, "clicks", "impressions")
+        _shown_at_ranks(search_log)
         .groupBy("device", "rank")
         .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"))
         .groupBy("device")
@@ -61,6 +66,27 @@ def fit_click_curves(search_log: DataFrame) -> DataFrame:
     )
 
 
+def click_shortfall(search_log: DataFrame, curves: DataFrame) -> DataFrame:
+    """Each page's clicks beside those that the curves expect at its positions.
+
+    `z_score` is the difference in standard deviations of a binomial count. Far below zero, it points to a title or
+    description that puts searchers off.
+    """
+    rate, clicks = F.col("fitted_ctr"), F.sum("clicks")
+    expected, variance = (F.sum(F.col("impressions") * share) for share in (rate, rate * (1 - rate)))
+    rows = _shown_at_ranks(search_log.where(F.col("page").isNotNull()), "client_id", "page")
+    return (
+        rows.join(curves.select("device", "rank", rate), ["device", "rank"])
+        .groupBy("client_id", "page")
+        .agg(
+            F.sum("impressions").alias("impressions"),
+            clicks.alias("clicks"),
+            expected.alias("expected_clicks"),
+            F.try_divide(clicks - expected, F.sqrt(variance)).alias("z_score"),
+        )
+    )
+
+
 def curve_for(curves: DataFrame, device: str, ranks: int = 10) -> tuple[int, ...]:
     """A device's fitted curve in the form that `RankRules.click_curve` takes.
 

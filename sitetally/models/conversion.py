@@ -39,7 +39,7 @@ def _features() -> dict[str, Column]:
 
 def conversion_examples(web_hits: DataFrame) -> DataFrame:
     """One row per session: its `date`, whether it `converted`, and the features of its first hit."""
-    sessions = build_sessions(web_hits, ["device", "source", "medium", "landing_page"], timed=False)
+    sessions = build_sessions(web_hits, ["device", "source", "medium", "landing_page"])
     converted = F.col("goal_completions") + F.col("transactions") > 0
     return sessions.select(*SESSION, "date", converted.alias("converted"), *named(_features()))
 

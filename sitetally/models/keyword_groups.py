@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.text import words
 from sitetally.operators.joins import lookup
 from sitetally.operators.ranks import memberships
-from sitetally.operators.rows import latest
+from sitetally.operators.rows import hash_bucket, latest
 from sitetally.sources.scratch import materialize
 from sitetally.sources.tables import save_snapshot
 
@@ -44,7 +44,8 @@ def _learn_rules(labelled: DataFrame, labels: DataFrame) -> DataFrame:
     """One rule per `fold` and `feature`, learned without that fold's keywords."""
     features = labelled.select(*_KEYWORD, "fold", F.explode(_features(F.col("keyword"))).alias("feature"))
     hits = _count_outside_folds(features.join(labels, list(_KEYWORD)), ["feature", "keywordgroup"], "hits")
-    best = latest(hits.where(F.col("hits") > 0), ["fold", "feature"], ["hits", "keywordgroup"], ["hits", "keywordgroup"])
+    commonest = ["hits", "keywordgroup"]
+    best = latest(hits.where(F.col("hits") > 0), ["fold", "feature"], commonest, commonest)
     return best.join(_count_outside_folds(features, ["feature"], "seen"), ["fold", "feature"]).select(
         "fold",
         "feature",
@@ -69,7 +70,7 @@ def classify_keywords(observations: DataFrame, keyword_groups: DataFrame, output
     """
     labels = memberships(keyword_groups)
     has_labels = labels.select(*_KEYWORD).distinct().withColumn("is_labelled", F.lit(True))
-    fold = F.when(F.col("is_labelled"), F.pmod(F.xxhash64(*_KEYWORD), F.lit(FOLDS))).otherwise(_NO_FOLD).cast("int")
+    fold = F.when(F.col("is_labelled"), hash_bucket(_KEYWORD, FOLDS)).otherwise(_NO_FOLD)
     keywords = materialize(
         observations.select(*_KEYWORD)
         .distinct()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.functions.measures import named
-from sitetally.functions.similarity import token_sort_ratio
+from sitetally.functions.similarity import SCORERS, token_sort_ratio
 from sitetally.functions.text import sorted_tokens, token_form
 from sitetally.operators.joins import stack
-from sitetally.operators.listings import LOCATION, name_scores, with_first_cards
+from sitetally.operators.listings import LOCATION, name_score, with_first_cards
+from sitetally.operators.rows import hash_bucket
 from sitetally.parallel import run_together
 from sitetally.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def _features() -> dict[str, Column]:
     own, shown = (F.array_distinct(sorted_tokens(name)) for name in (F.col("hotel_name"), shown_name))
     shared = F.size(F.array_intersect(own, shown))
     signs = {
-        **{name: score / 100 for name, score in name_scores().items()},
+        **{name: name_score(score) / 100 for name, score in SCORERS.items()},
         "text_score": token_sort_ratio(F.col("hotel_name"), shown_name) / 100,
         "same_tokens": token_form(F.col("hotel_name")) == token_form(shown_name),
         "own_tokens_shown": F.try_divide(shared, F.size(own)),
@@ -51,11 +52,12 @@ def match_examples(sheet: DataFrame, pages: DataFrame, site: ListingSite = DEFAU
 def fit_match_model(examples: DataFrame) -> PipelineModel:
     """A logistic regression on the labelled examples."""
     features = examples.drop(*LOCATION, "card_name", "label").columns
+    labelled = examples.dropna(subset="label").select(F.col("label").cast("double").alias("target"), *features)
     # One perfect match and one complete miss act as a prior, so the fit is defined however few labels there are.
-    prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.col("id").cast("double").alias(name) for name in ["target", *features]))
-    labelled = examples.where(F.col("label").isNotNull()).select(F.col("label").cast("double").alias("target"), *features)
+    prior = examples.sparkSession.range(0, 2, 1, 1).select(*(F.col("id").cast("double") for _ in labelled.columns))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     regression = LogisticRegression(labelCol="target", regParam=REGULARIZATION, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression]).fit(labelled.union(prior))
+    return Pipeline(stages=[assembler, regression]).fit(labelled.union(prior))
 
 
 def score_matches(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def learn_matches(sheet: DataFrame, pages: DataFrame, output: str, site: Listing
     A labelled row is scored by a model that was fitted without its location's fold.
     """
     examples = materialize(match_examples(sheet, pages, site), "match-examples")
-    fold, is_labelled = F.pmod(F.xxhash64("location_id"), F.lit(FOLDS)), F.col("label").isNotNull()
+    fold, is_labelled = hash_bucket(["location_id"], FOLDS), F.col("label").isNotNull()
 
     def score_fold(held_out: int) -> DataFrame:
         model = fit_match_model(examples.where(fold != held_out))

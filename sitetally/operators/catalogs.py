@@ -50,7 +50,9 @@ def profiles(list_responses: DataFrame) -> DataFrame:
 def account_attributes(list_responses: DataFrame) -> DataFrame:
     """One row per attribute of each account or search engine in the latest listings; nested values stay JSON."""
     resource = F.col("resource")
-    items = F.coalesce(*(F.when(resource == name, read_array(F.col("body"), key)) for name, key in ACCOUNT_ARRAYS.items()))
+    items = F.coalesce(
+        *(F.when(resource == name, read_array(F.col("body"), key)) for name, key in ACCOUNT_ARRAYS.items())
+    )
     return (
         latest_usable(list_responses.where(resource.isin(*ACCOUNT_ARRAYS)), ["resource", "client_id", "account_id"])
         .withColumn("items", items)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_month, utc_week
-from sitetally.functions.measures import named
-from sitetally.functions.similarity import set_ratio
-from sitetally.functions.text import LOCAL_WORDS, QUESTION_WORDS, has_word, sorted_tokens, words
+from sitetally.functions.measures import named, total
+from sitetally.functions.similarity import PERFECT, token_set_ratio
+from sitetally.functions.text import LOCAL_WORDS, QUESTION_WORDS, has_word, words
 from sitetally.operators.joins import lookup
 from sitetally.operators.rows import once
 from sitetally.operators.search import search_rows, search_totals, sums, with_rates
@@ -51,15 +51,13 @@ def classify_queries(queries: DataFrame, search_registry: DataFrame, rules: Quer
     The score is the best token-set score of one of the client's brand terms, 0 for a client without any. Every
     row is scored, so pass each query once.
     """
-    brand_tokens = {f"{name}_tokens": sorted_tokens(F.col(name)) for name in BRAND_COLUMNS}
-    brands = search_registry.select("client_id", *named(brand_tokens))
     query = F.col("query")
     branding = F.when(query.isNull(), HIDDEN).when(F.col("brand_score") >= rules.branded_from, BRANDED)
     return (
-        lookup(queries.withColumn("query_tokens", sorted_tokens(query)), brands, ["client_id"], "left")
-        .withColumn("brand_score", F.greatest(*(set_ratio(F.col(name), F.col("query_tokens")) for name in brand_tokens)))
+        lookup(queries, search_registry.select("client_id", *BRAND_COLUMNS), ["client_id"], "left")
+        .withColumn("brand_score", F.greatest(*(token_set_ratio(F.col(name), query) for name in BRAND_COLUMNS)))
         .withColumns({"branding": branding.otherwise(NOT_BRANDED), **rules.intents(query)})
-        .drop("query_tokens", *brand_tokens)
+        .drop(*BRAND_COLUMNS)
     )
 
 
@@ -79,6 +77,26 @@ def brand_share(search_log: DataFrame, search_registry: DataFrame, rules: QueryR
     return with_rates(by_branding).withColumn("click_share", F.try_divide("clicks", week_clicks))
 
 
+def brand_term_demand(search_log: DataFrame, registry: DataFrame, rules: QueryRules = DEFAULT_RULES) -> DataFrame:
+    """For each brand term: the queries that it makes branded, how many only resemble it, and their totals."""
+    terms = brand_terms(registry)
+    queries = search_totals(search_log.where(F.col("query").isNotNull()), "query")
+    # As a filter, this would be pushed below the score and have Python compute it twice.
+    matches = F.col("score") >= rules.branded_from
+    return (
+        lookup(queries, terms, ["client_id"])
+        .withColumn("score", token_set_ratio(F.col("brand_term"), F.col("query")))
+        # This keeps the terms of clients that have no queries.
+        .unionByName(terms, allowMissingColumns=True)
+        .groupBy("client_id", "brand_term")
+        .agg(
+            F.count_if(matches).alias("query_count"),
+            F.count_if(matches & (F.col("score") < PERFECT)).alias("inexact_count"),
+            *(total(F.when(matches, F.col(name))).alias(name) for name in ("clicks", "impressions")),
+        )
+    )
+
+
 def top_queries(
     search_log: DataFrame, search_registry: DataFrame, places: int = 10, rules: QueryRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -97,7 +115,9 @@ def page_intent_mix(search_log: DataFrame, rules: QueryRules = DEFAULT_RULES) ->
     figures = {name: F.sum(name) for name in ("clicks", "impressions")}
     intents = ("local", "question")
     parts = {f"{intent}_{name}": F.sum(F.col(name) * F.col(f"is_{intent}")) for intent in intents for name in figures}
-    shares = {f"{intent}_share": F.try_divide(parts[f"{intent}_impressions"], figures["impressions"]) for intent in intents}
+    shares = {
+        f"{intent}_share": F.try_divide(parts[f"{intent}_impressions"], figures["impressions"]) for intent in intents
+    }
     return rows.groupBy("client_id", "page").agg(*named(figures | parts | shares))
 
 

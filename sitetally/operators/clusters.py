@@ -31,7 +31,8 @@ def duplicate_locations(sheet: DataFrame, match_above: int = MATCH_ABOVE) -> Dat
     )
     forms = names.groupBy(*name).agg(F.min("location_id").alias("first_id"))
     same = lookup(names, forms, name).select("city_id", "location_id", "first_id")
-    similar = similar_within(forms, "city_id", "form", match_above).select("left_city_id", "left_first_id", "right_first_id")
+    pairs = similar_within(forms, "city_id", "form", match_above)
+    similar = pairs.select("left_city_id", "left_first_id", "right_first_id")
     linked = connected_components(same.union(similar).toDF(*_EDGE).where(F.col("left") != F.col("right")))
     clusters = linked.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     members = lookup(linked, clusters, ["component"]).withColumnRenamed("node", "location_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import parse_iso_time, utc_date
-from sitetally.functions.json import read_array, read_object
+from sitetally.functions.json import read_elements, record_type
 from sitetally.functions.measures import total
 from sitetally.functions.urls import page_type, rooted_path
 from sitetally.operators.joins import lookup, stack
@@ -21,6 +21,7 @@ CATEGORIES = ("authPermissions", "notFollowed", "notFound", "other", "serverErro
 PLATFORM = "web"
 
 _LISTING = ("client_id", "error_category")
+_SAMPLE = record_type(["first_detected", "last_crawled", "pageUrl"])
 
 
 def _listings(list_responses: DataFrame) -> DataFrame:
@@ -30,11 +31,8 @@ def _listings(list_responses: DataFrame) -> DataFrame:
 
 
 def _samples(listings: DataFrame) -> DataFrame:
-    return (
-        listings.select("*", F.explode(read_array(F.col("body"), "urlCrawlErrorSample")).alias("sample"))
-        .withColumn("sample", read_object(F.col("sample"), ["first_detected", "last_crawled", "pageUrl"]))
-        .select("*", "sample.first_detected", "sample.last_crawled", F.col("sample.pageUrl").alias("page_url"))
-    )
+    samples = read_elements(F.col("body"), "urlCrawlErrorSample", _SAMPLE)
+    return listings.select("*", F.inline(samples)).withColumnRenamed("pageUrl", "page_url")
 
 
 def current_errors(list_responses: DataFrame) -> DataFrame:
@@ -63,7 +61,7 @@ def error_changes(list_responses: DataFrame) -> DataFrame:
     age = F.row_number().over(Window.partitionBy(*_LISTING).orderBy(*(F.desc(name) for name in FETCH_ORDER)))
     last_two = _listings(list_responses).where(is_usable()).withColumn("age", age).where(F.col("age") <= 2)
     status = F.when(F.max("age") == 1, "new").when(F.min("age") == 2, "fixed").otherwise("open")
-    return _samples(last_two).where(F.col("page_url").isNotNull()).groupBy(*_LISTING, "page_url").agg(status.alias("status"))
+    return _samples(last_two).dropna(subset="page_url").groupBy(*_LISTING, "page_url").agg(status.alias("status"))
 
 
 def error_impact(errors: DataFrame, search_log: DataFrame, web_hits: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.dates import midnight, utc_date, utc_week
 from sitetally.functions.measures import money_total, total
-from sitetally.functions.text import term
+from sitetally.functions.text import term, translated
 from sitetally.functions.urls import page_path
 from sitetally.operators.joins import lookup, stack
 from sitetally.operators.ranks import CHECK_ORDER, RESULT_PAGES, weekly_checks
@@ -34,7 +34,7 @@ def landing_page_search_traffic(search_log: DataFrame, web_hits: DataFrame) -> D
         page_path(F.col("page")).alias("path"),
     )
     landed = (
-        build_sessions(web_hits, ["medium", "landing_page"], timed=False)
+        build_sessions(web_hits, ["medium", "landing_page"])
         .where((F.col("medium") == "organic") & F.col("landing_page").isNotNull())
         .select(
             "client_id",
@@ -68,7 +68,7 @@ def weekly_scorecard(
     owners = own_domains(search_registry).withColumnRenamed("domain", "own_domain")
 
     traffic = (
-        build_sessions(web_hits, [], timed=False)
+        build_sessions(web_hits, [])
         .where(F.col("date") < open_week)
         .select("client_id", F.trunc("date", "week").alias("week_start"), F.lit(1).alias("sessions"), "revenue")
     )
@@ -115,12 +115,11 @@ def rank_beside_search(search_log: DataFrame, observations: DataFrame, search_re
     the last check is carried forward; a term's window is thus as long as the calendar, however hot the term.
     """
     keys = ["client_id", "term", "device_code"]
-    device_code = F.create_map(*(F.lit(value) for pair in DEVICE_CODE_OF.items() for value in pair))[F.col("device")]
     searched = search_totals(
         search_log.where(F.col("query").isNotNull() & F.col("device").isin(*DEVICE_CODE_OF)),
         utc_date("ts").alias("date"),
         term(F.col("query")).alias("term"),
-        device_code.alias("device_code"),
+        translated(F.col("device"), DEVICE_CODE_OF).alias("device_code"),
     )
     own = lookup(observations, own_domains(search_registry), ["client_id", "domain"]).withColumns(
         {"term": term(F.col("keyword")), "date": utc_date("ts")}

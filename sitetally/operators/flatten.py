@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import period_start
-from sitetally.functions.json import read_array, read_object, to_double, to_type, to_whole
+from sitetally.functions.json import TEXT_LIST, each_to_type, read_elements, record_type, to_double, to_whole
 from sitetally.operators.rank_specs import TIME, RankColumn
 
 SEARCH_FIGURES = ("pagepath", "clicks", "impressions", "ctr", "position")
@@ -20,10 +21,10 @@ def flatten_search_pages(pages: DataFrame, keep_empty: bool = False) -> DataFram
     With `keep_empty`, a page without rows leaves one row whose `row_index` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
+    rows = read_elements(F.col("body"), "rows", record_type(scalars=SEARCH_FIGURES[1:], arrays=["keys"]))
     row = F.col("row")
     return (
-        pages.select("*", explode(read_array(F.col("body"), "rows")).alias("row_index", "row"))
-        .withColumn("row", read_object(row, scalars=SEARCH_FIGURES[1:], arrays=["keys"]))
+        pages.select("*", explode(rows).alias("row_index", "row"))
         .select(
             "*",
             F.get(row["keys"], 0).alias("pagepath"),
@@ -48,10 +49,9 @@ def flatten_traffic_pages(pages: DataFrame) -> DataFrame:
     not numbers are null; surplus cells are ignored.
     """
     dimensions, metrics = F.col("dimension_count"), F.col("metric_count")
-    sent = F.coalesce(F.from_json("row", "array<string>"), F.array())
-    cells = F.concat(sent, F.array_repeat(F.lit(None).cast("string"), dimensions + metrics))
+    cells = F.concat(F.coalesce("row", F.array()), F.array_repeat(F.lit(None).cast("string"), dimensions + metrics))
     return (
-        pages.select("*", F.explode(read_array(F.col("body"), "rows")).alias("row"))
+        pages.select("*", F.explode(read_elements(F.col("body"), "rows", TEXT_LIST)).alias("row"))
         .withColumn("row", cells)
         .select(
             "*",
@@ -63,24 +63,29 @@ def flatten_traffic_pages(pages: DataFrame) -> DataFrame:
 
 
 def flatten_rank_pages(pages: DataFrame, columns: Mapping[str, RankColumn]) -> DataFrame:
-    """One row per element of `values`: its raw `element`, its `time` as a date, and a typed column per spec field.
+    """One row per element of `values`: the `element` as sent, its `time` as a date, and a typed column per field.
 
     Pages bring their entry's `grain` and `spec_fields`. A field that the entry's spec does not list is null even
     if it was sent, and so is a time that is no period of the grain.
     """
+    # Spec fields may hold any character or differ only in case, so they are addressed by number.
     sent = {field: f"sent_{index}" for index, field in enumerate(dict.fromkeys([TIME, *columns]))}
-
-    def typed(field: str) -> Column:
-        name, data_type = columns[field]
-        return F.when(F.array_contains("spec_fields", field), to_type(F.col(sent[field]), data_type)).alias(name)
-
-    return (
-        pages.select("*", F.explode(read_array(F.col("body"), "values")).alias("element"))
-        .select("*", F.json_tuple("element", *sent).alias(*sent.values()))
-        .select(
-            *(name for name in pages.columns if name not in ("body", "spec_fields")),
-            "element",
-            period_start(to_whole(F.col(sent[TIME])), F.col("grain")).alias(TIME),
-            *(typed(field) for field in sent if field != TIME),
-        )
+    elements = (
+        pages.withColumn("listed", F.transform(F.lit(list(sent)), lambda field: F.array_contains("spec_fields", field)))
+        .select("*", F.explode(read_elements(F.col("body"), "values", record_type(sent))).alias("element"))
+        .withColumn("sent", F.col("element").cast(record_type(sent.values())))
+    )
+    # Converting all fields of a type as one array keeps the generated code small enough for the JVM to compile.
+    texts, typed = defaultdict(list), []
+    for index, field in enumerate(sent):
+        if field != TIME:
+            name, data_type = columns[field]
+            typed.append(F.col(f"as_{data_type}")[len(texts[data_type])].alias(name))
+            texts[data_type].append(F.when(F.col("listed")[index], F.col(f"sent.{sent[field]}")))
+    converted = {f"as_{data_type}": each_to_type(F.array(*values), data_type) for data_type, values in texts.items()}
+    return elements.withColumns({**converted, "period": to_whole(F.col(f"sent.{sent[TIME]}"))}).select(
+        *pages.drop("body", "spec_fields").columns,
+        "element",
+        period_start(F.col("period"), F.col("grain")).alias(TIME),
+        *typed,
     )

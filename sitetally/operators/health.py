@@ -1,7 +1,8 @@
-"""Checks on whether the feeds are being loaded completely."""
+"""What the feeds are set up to load, and whether they are being loaded completely."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -9,16 +10,53 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date
 from sitetally.functions.measures import total
-from sitetally.operators.registry import mark
+from sitetally.operators.joins import stack_labelled
+from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
+from sitetally.operators.rank_specs import RANK_ENTRY
+from sitetally.operators.registry import SEARCH_TABLE, mark, rank_specs, runnable_traffic_entries
 from sitetally.operators.rows import once
+from sitetally.operators.traffic_specs import report_definitions
 
 # A day is loaded on the next day, so a row that arrives any later is missed.
 LATE_FROM_DAYS = 2
 
 
+def registered_entries(registries: Mapping[str, DataFrame], run_date: date) -> DataFrame:
+    """The entries of the feeds' registries in one shape, with the mark as typed and as read, and their `copies`."""
+    entry = ["feed", *RANK_ENTRY, "last_pull_date"]
+    table = F.when(F.col("feed") == SEARCH, SEARCH_TABLE).otherwise(F.col("sql_table_name"))
+    return (
+        stack_labelled("feed", registries)
+        .withColumn("sql_table_name", table)
+        .groupBy(*entry)
+        .agg(F.count("*").alias("copies"))
+        .select(*entry, mark().alias("mark"), F.datediff(F.lit(run_date), mark()).alias("mark_age_days"), "copies")
+    )
+
+
+def reports_in_use(traffic_catalog: DataFrame, traffic_registry: DataFrame, rank_registry: DataFrame) -> DataFrame:
+    """Each usable report definition of the traffic and rank feeds, with the number of entries that load it."""
+    definition = ["sql_table_name", "dataset", "grain", "dimensions", "measures", "filters", "segments"]
+    users = runnable_traffic_entries(traffic_registry).groupBy("sql_table_name").count()
+    traffic = (
+        report_definitions(traffic_catalog)
+        .where(~F.col("conflicting"))
+        .join(users, "sql_table_name", "left")
+        .withColumns({"grain": F.lit("daily"), "measures": F.col("metrics")})
+    )
+    ranks = (
+        rank_specs(rank_registry)
+        .where("has_spec")
+        .withColumns({"grain": F.col("spec_grain"), "filters": F.col("filter_json"), "count": F.lit(1)})
+    )
+    both = stack_labelled("feed", {TRAFFIC: traffic, RANK: ranks})
+    return both.groupBy("feed", *definition).agg(total("count").alias("entry_count"))
+
+
 def feed_coverage(registry: DataFrame, log: DataFrame, row_id: str) -> DataFrame:
     """One row per client of a feed's registry or log, with a `status`: ok, unregistered or no_data."""
-    entries = registry.distinct().groupBy("client_id").agg(F.count("*").alias("entries"), F.min(mark()).alias("oldest_mark"))
+    by_client = registry.distinct().groupBy("client_id")
+    entries = by_client.agg(F.count("*").alias("entries"), F.min(mark()).alias("oldest_mark"))
     rows = once(log, row_id, "client_id", utc_date("ts").alias("date"))
     data = rows.groupBy("client_id").agg(F.count("*").alias("rows"), F.max("date").alias("last_data_date"))
     status = F.when(F.col("entries").isNull(), "unregistered").when(F.col("rows").isNull(), "no_data").otherwise("ok")

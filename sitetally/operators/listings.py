@@ -6,12 +6,16 @@ compared with the page of its own search address.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitetally.functions.dates import utc_date
 from sitetally.functions.html import result_cards
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite, clean_name, diamond_rating, lookup_url
-from sitetally.functions.similarity import SCORERS, token_sort_ratio
+from sitetally.functions.similarity import SCORERS, best_ratio, token_sort_ratio
 from sitetally.functions.text import ascii_only
 from sitetally.operators.joins import lookup
 from sitetally.operators.numbering import PLACE, SLICE, ordered_slices
@@ -52,6 +56,29 @@ def fetched(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").isNotNull())
 
 
+def searches_to_fetch(
+    sheet: DataFrame, pages: DataFrame, fresh_from: date, site: ListingSite = DEFAULT_SITE
+) -> DataFrame:
+    """The sheet's search addresses that have no page from a day on, with a `reason`: never_fetched, failed or stale."""
+    wanted = with_lookup_urls(distinct_locations(sheet), site).where(F.col("url").isNotNull())
+    history = pages.groupBy("url").agg(
+        F.count("*").alias("fetch_count"),
+        F.max(F.when(F.col("html").isNotNull(), F.col("fetched_at"))).alias("last_page_at"),
+    )
+    reason = (
+        F.when(F.col("fetch_count").isNull(), "never_fetched")
+        .when(F.col("last_page_at").isNull(), "failed")
+        .when(utc_date("last_page_at") < fresh_from, "stale")
+    )
+    return (
+        wanted.groupBy("url")
+        .agg(F.count_distinct("location_id").alias("location_count"))
+        .join(history, "url", "left")
+        .select("url", "location_count", utc_date("last_page_at").alias("last_page_date"), reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def first_cards(pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Replace each page's `html` by the `card_html`, `card_name` and `diamond_rating` of its first card."""
     cards = result_cards(F.col("html"), site.card_classes, site.name_classes, first_only=True)
@@ -79,18 +106,10 @@ def with_first_cards(locations: DataFrame, pages: DataFrame, site: ListingSite =
     return lookup(with_lookup_urls(locations, site), cards, ["url"], "left").withColumn("status", status)
 
 
-def _other_name() -> Column:
-    """The cleaned name where it differs from the sheet's, so that no pair is scored twice."""
-    return F.nullif("clean_name", "hotel_name")
-
-
-def name_scores() -> dict[str, Column]:
-    """For each scorer, the better score of a location's two names against its card's name."""
-    card_name = F.col("card_name")
-    return {
-        name: F.greatest(score(F.col("hotel_name"), card_name), score(_other_name(), card_name))
-        for name, score in SCORERS.items()
-    }
+def name_score(score: Callable[[Column, Column], Column]) -> Column:
+    """The better score of a location's two names against `card_name`. Names that are equal are scored once."""
+    names = (F.col("hotel_name"), F.nullif("clean_name", "hotel_name"))
+    return F.greatest(*(score(name, F.col("card_name")) for name in names))
 
 
 def match_locations(
@@ -103,7 +122,7 @@ def match_locations(
     """
     card = ascii_only(F.col("card_html"))
     contains = card.contains(F.col("hotel_name")) | card.contains(F.col("clean_name"))
-    best_score = F.when(F.col("status") == "compared", F.greatest(*name_scores().values()))
+    best_score = F.when(F.col("status") == "compared", name_score(best_ratio))
     return (
         with_first_cards(locations, pages, site)
         .withColumns({"best_score": best_score, "contains_match": F.coalesce(contains, F.lit(False))})
@@ -139,14 +158,11 @@ def best_cards(
         .withColumn("cards", F.transform("cards", summary))
     )
     listed = latest(all_cards, ["url"], PAGE_ORDER, ["cards"]).withColumn("card_count", F.size("cards"))
-    card_name = F.col("card.card_name")
-    score = F.greatest(token_sort_ratio(F.col("hotel_name"), card_name), token_sort_ratio(_other_name(), card_name))
     matches = (
         lookup(with_lookup_urls(locations, site), listed, ["url"])
         .select("*", F.posexplode("cards").alias("index", "card"))
-        .where(card_name.isNotNull())
-        .select(*LOCATION, (F.col("index") + 1).alias("card_position"), "card_count", "card.*", score.alias("score"))
-        .withColumn("earliness", -F.col("card_position"))
+        .select(*LOCATION, "clean_name", (F.col("index") + 1).alias("card_position"), "card_count", "card.*")
+        .withColumns({"score": name_score(token_sort_ratio), "earliness": -F.col("card_position")})
     )
     card = ["card_position", "card_count", "card_name", "score", "diamond_rating"]
     return latest(matches, LOCATION, ["score", "earliness"], card).where(F.col("score") > match_above)

@@ -6,6 +6,7 @@ announces a total. Both are judged on a narrow index of the pages, so response b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -38,21 +39,19 @@ def of_feed(responses: DataFrame, *feeds: str) -> DataFrame:
     return responses.where(F.col("feed").isin(*feeds))
 
 
-def pull_requests(responses: DataFrame) -> DataFrame:
+def pull_requests(responses: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """What each pull asked for, according to its first response."""
-    first = F.min_by(F.struct(*REQUEST_COLUMNS), "response_id").alias("request")
-    return responses.groupBy("pull_id").agg(first).select("pull_id", "request.*")
+    return responses.groupBy("pull_id").agg(*(F.min_by(name, "response_id").alias(name) for name in columns))
 
 
 def measure_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by whether it is `usable`, its `row_count` and the `total` that it announces."""
     page, is_rank = F.col("page"), F.col("feed") == RANK
     parsed = read_object(F.col("body"), scalars=["total", "totalResults"], arrays=["values", "rows"])
+    elements = F.when(is_rank, page["values"]).otherwise(page["rows"])
     measures = {
         "usable": page.isNotNull(),
-        "row_count": F.coalesce(F.array_size(F.when(is_rank, page["values"]).otherwise(page["rows"])), F.lit(0)).cast(
-            "bigint"
-        ),
+        "row_count": F.coalesce(F.array_size(elements), F.lit(0)).cast("bigint"),
         "total": to_whole(F.when(is_rank, page["total"]).otherwise(page["totalResults"])),
     }
     return responses.withColumn("page", F.when(is_usable(), parsed)).withColumns(measures).drop("body", "page")
@@ -101,7 +100,7 @@ def _taken(steps: Column, walk: Column) -> Column:
 
 
 def _legs(pages: DataFrame, block_rows: int) -> DataFrame:
-    """For every row at which a walk could enter a block of offsets, where it leads within that block."""
+    """For every row at which a walk could enter a block of offsets, where it leads and through which `pages`."""
     start_row, row_count = F.col("start_row"), F.col("row_count")
     end_row = start_row + row_count
     block, next_block = F.floor(start_row / block_rows), F.floor(end_row / block_rows)
@@ -122,6 +121,8 @@ def _legs(pages: DataFrame, block_rows: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.collect_set("entry").alias("entries"))
         .select("pull_id", "steps", F.explode("entries").alias("entry"))
         .withColumn("leg", _follow(F.col("steps"), F.col("entry")))
+        .withColumn("pages", _taken(F.col("steps"), F.col("leg")))
+        .select("pull_id", "entry", "leg.end_row", "leg.page_count", "leg.closed", "pages")
     )
 
 
@@ -133,8 +134,8 @@ def walk_pulls(requests: DataFrame, responses: DataFrame, block_rows: int = WALK
     per block is chained.
     """
     steps, walk = F.col("steps"), F.col("walk")
-    legs = _legs(page_index(responses), block_rows)
-    leg_as_step = F.struct(F.col("entry").alias("start_row"), "leg.end_row", "leg.page_count", "leg.closed")
+    legs = materialize(_legs(page_index(responses), block_rows), "legs")
+    leg_as_step = F.struct(F.col("entry").alias("start_row"), "end_row", "page_count", "closed")
     walks = (
         legs.groupBy("pull_id")
         .agg(F.sort_array(F.collect_list(leg_as_step)).alias("steps"))
@@ -142,14 +143,10 @@ def walk_pulls(requests: DataFrame, responses: DataFrame, block_rows: int = WALK
     )
     verdicts = walks.select("pull_id", walk["closed"].alias("complete"), "walk.page_count", "walk.end_row")
     entries = F.when(walk["closed"], _taken(steps, walk)["start_row"])
-    pages = (
-        legs.select("pull_id", "entry", _taken(steps, F.col("leg")).alias("pages"))
-        .join(walks.select("pull_id", F.explode(entries).alias("entry")), ["pull_id", "entry"])
-        .select("pull_id", F.inline_outer("pages"))
-    )
+    walked = legs.join(walks.select("pull_id", F.explode(entries).alias("entry")), ["pull_id", "entry"])
     return CheckedPulls(
         requests.join(verdicts, "pull_id", "left").fillna({"complete": False, "page_count": 0, "end_row": 0}),
-        pages.select(*PAGE_COLUMNS),
+        walked.select("pull_id", F.inline("pages")).select(*PAGE_COLUMNS),
     )
 
 

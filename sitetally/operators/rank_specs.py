@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.json import is_json_object, read_object, to_whole
+from sitetally.functions.text import translated
 from sitetally.naming import unique_column_names
 from sitetally.operators.joins import lookup
 
@@ -76,10 +77,14 @@ class RankColumn(NamedTuple):
     data_type: str
 
 
-def standard_columns(dataset: str) -> dict[str, RankColumn]:
-    """The column of each field that a dataset offers: dimensions, then measures."""
-    types = DIMENSION_TYPES[dataset] | MEASURE_TYPES[dataset]
-    return {field: RankColumn(RENAMED_FIELDS.get(field, field), data_type) for field, data_type in types.items()}
+def standard_columns(*datasets: str) -> dict[str, RankColumn]:
+    """The column of each field that the datasets offer: dimensions, then measures."""
+    return {
+        field: RankColumn(RENAMED_FIELDS.get(field, field), data_type)
+        for types in (DIMENSION_TYPES, MEASURE_TYPES)
+        for dataset in datasets
+        for field, data_type in types[dataset].items()
+    }
 
 
 def field_columns(dimensions: Iterable[str], measures: Iterable[str], reserved: Iterable[str]) -> dict[str, RankColumn]:
@@ -88,7 +93,7 @@ def field_columns(dimensions: Iterable[str], measures: Iterable[str], reserved:
     A field that is not a standard one is kept too: a dimension as text and a measure as a number, under a
     name that is safe and differs from the `reserved` ones.
     """
-    standard = standard_columns(KEYWORD) | standard_columns(KEYWORD_GROUP)
+    standard = standard_columns(*DATASETS)
     types = dict.fromkeys(measures, "double") | dict.fromkeys([*dimensions, TIME], "string")
     others = sorted(types.keys() - standard.keys())
     taken = [*reserved, *LINEAGE_COLUMNS, *LINEAGE_COLUMNS.values(), *(column.name for column in standard.values())]
@@ -137,6 +142,11 @@ def parse_specs(entries: DataFrame) -> DataFrame:
     return entries.withColumn("spec", F.when(is_json_object(text), parsed)).withColumns(parts).drop("spec", "spec_json")
 
 
+def spec_fields() -> Column:
+    """All the fields that a parsed spec lists."""
+    return F.array_union("dimensions", "measures")
+
+
 def parse_filters(specs: DataFrame) -> DataFrame:
     """Replace `filter_json` by what all of a spec's filters require together.
 
@@ -166,8 +176,7 @@ def meets_filters() -> Column:
 
 def column_name(field: Column) -> Column:
     """The name that a spec field is stored under."""
-    renamed = F.create_map(*(F.lit(name) for pair in RENAMED_FIELDS.items() for name in pair))
-    return F.coalesce(renamed[field], field)
+    return F.coalesce(translated(field, RENAMED_FIELDS), field)
 
 
 def spec_columns(registry: DataFrame) -> DataFrame:

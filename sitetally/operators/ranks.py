@@ -152,7 +152,11 @@ def _listed_only(measures: Iterable[str]) -> list[Column]:
 
 
 def entry_reports(
-    observations: DataFrame, keyword_groups: DataFrame, entries: DataFrame, dataset: str, rules: RankRules = DEFAULT_RULES
+    observations: DataFrame,
+    keyword_groups: DataFrame,
+    entries: DataFrame,
+    dataset: str,
+    rules: RankRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Every due entry's report of one dataset for its pending periods, in one pass over the checks.
 

@@ -6,6 +6,7 @@ run date are pending.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from sitetally.functions.text import strip
 from sitetally.functions.urls import site_domain
 from sitetally.operators.catalogs import profiles
 from sitetally.operators.joins import lookup
-from sitetally.operators.rank_specs import RANK_ENTRY, parse_specs
+from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, parse_specs
 from sitetally.operators.traffic_specs import report_definitions
 
 SEARCH_TABLE = "search_pages"
@@ -29,9 +30,9 @@ def mark() -> Column:
     return parse_typed_date(F.col("last_pull_date"))
 
 
-def search_entries(registry: DataFrame) -> DataFrame:
-    """DAILY_ENTRY and `mark` of each search client."""
-    return registry.select("client_id", F.lit(SEARCH_TABLE).alias("sql_table_name"), mark().alias("mark"))
+def search_entries(registry: DataFrame, *columns: str) -> DataFrame:
+    """DAILY_ENTRY, `mark` and the given columns of each search client."""
+    return registry.select("client_id", F.lit(SEARCH_TABLE).alias("sql_table_name"), mark().alias("mark"), *columns)
 
 
 def own_domains(search_registry: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def runnable_traffic_entries(registry: DataFrame) -> DataFrame:
 def normalize_traffic_entries(entries: DataFrame) -> DataFrame:
     """Add `site_url`, without one trailing slash, and `key_file`, the lower-cased key name with its suffix."""
     key_name = F.col("key_name")
-    key_file = F.when(key_name.endswith(KEY_FILE_SUFFIX), key_name).otherwise(F.concat(key_name, F.lit(KEY_FILE_SUFFIX)))
+    key_file = F.concat(key_name, F.when(key_name.endswith(KEY_FILE_SUFFIX), "").otherwise(KEY_FILE_SUFFIX))
     return entries.withColumns({"site_url": F.regexp_replace("url", r"/\z", ""), "key_file": F.lower(key_file)})
 
 
@@ -97,24 +98,45 @@ def grain() -> Column:
     return F.when(F.col("extraction_frequency") == WEEKLY, WEEKLY).otherwise(MONTHLY)
 
 
+def rank_specs(registry: DataFrame) -> DataFrame:
+    """The distinct rank entries with their parsed spec, `mark` and `grain`."""
+    return parse_specs(
+        registry.select(*RANK_ENTRY, mark().alias("mark"), grain().alias("grain"), "spec_json").distinct()
+    )
+
+
 def rank_entries(registry: DataFrame, run_date: date) -> DataFrame:
-    """The distinct rank entries with their parsed spec, `mark`, `grain`, pending range and `status`.
+    """`rank_specs`, with each entry's pending range and `status`.
 
     Pending periods come after `start_period` up to `end_period`; they begin on `first_day` to `last_day`, which
     are null unless the entry is due. A mark in mid-period counts that whole period as loaded.
     """
-    entry_grain, today = F.col("grain"), F.lit(run_date)
-    entries = parse_specs(registry.select(*RANK_ENTRY, mark().alias("mark"), grain().alias("grain"), "spec_json").distinct())
-    last_closed = period_of(today, entry_grain, -1)
-    bounds = {"start_period": period_key(F.col("mark"), entry_grain), "end_period": period_key(last_closed, entry_grain)}
+    entry_grain, entry_mark, is_due = F.col("grain"), F.col("mark"), F.col("status") == "due"
+    last_closed = period_of(F.lit(run_date), entry_grain, -1)
     status = (
         F.when(~F.col("sql_table_name").rlike(r"\A[A-Za-z0-9_]+\z"), "bad_table")
         .when(~F.col("has_spec"), "bad_spec")
         .when(~F.col("spec_grain").eqNullSafe(entry_grain), "grain_mismatch")
-        .when(F.col("mark").isNull(), "bad_mark")
+        .when(entry_mark.isNull(), "bad_mark")
         .when(F.col("start_period") >= F.col("end_period"), "current")
         .otherwise("due")
     )
-    is_due = F.col("status") == "due"
-    days = {"first_day": F.when(is_due, period_of(F.col("mark"), entry_grain, 1)), "last_day": F.when(is_due, last_closed)}
-    return entries.withColumns(bounds).withColumn("status", status).withColumns(days)
+    return (
+        rank_specs(registry)
+        .withColumn("start_period", period_key(entry_mark, entry_grain))
+        .withColumn("end_period", period_key(last_closed, entry_grain))
+        .withColumn("status", status)
+        .withColumn("first_day", F.when(is_due, period_of(entry_mark, entry_grain, 1)))
+        .withColumn("last_day", F.when(is_due, last_closed))
+    )
+
+
+def of_datasets(entries: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    """The `rank_entries` that a job for some datasets answers for: those of its own, and those of no known dataset.
+
+    The latter get the status `unknown_dataset` if nothing else is wrong with them.
+    """
+    dataset, status = F.coalesce("dataset", F.lit("")), F.col("status")
+    is_unknown = ~dataset.isin(*DATASETS)
+    checked = F.when(is_unknown & status.isin("due", "current"), "unknown_dataset").otherwise(status)
+    return entries.where(dataset.isin(*datasets) | is_unknown).withColumn("status", checked)

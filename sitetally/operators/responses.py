@@ -34,6 +34,11 @@ def fault() -> Column:
     )
 
 
+def usable_pages(report_responses: DataFrame, *columns: str) -> DataFrame:
+    """Each usable response once: the given columns, `pull_id`, `start_row`, `response_id` and `body`."""
+    return report_responses.where(is_usable()).select(*columns, *REPORT_REQUEST, "response_id", "body").distinct()
+
+
 def latest_usable(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `response_id` and `body` of each key's latest usable response."""
     return latest(responses.where(is_usable()), keys, FETCH_ORDER, ["response_id", "body"])

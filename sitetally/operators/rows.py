@@ -35,6 +35,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
+    """A number below `buckets` that depends only on the keys."""
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; null where the rows lack one."""
     present = set(rows.columns)

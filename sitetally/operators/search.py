@@ -27,10 +27,14 @@ LEADING_PAGE_SHARE = 5
 ADDITIVE = ("clicks", "impressions", "position_weight")
 
 
+def additive_figures() -> list[Column]:
+    """The ADDITIVE figures of a log row."""
+    return [F.col("clicks"), F.col("impressions"), (F.col("position") * F.col("impressions")).alias("position_weight")]
+
+
 def search_rows(search_log: DataFrame, *columns: Column | str) -> DataFrame:
     """Each log row once: its client, the given columns and the ADDITIVE figures."""
-    weight = (F.col("position") * F.col("impressions")).alias("position_weight")
-    return once(search_log, "log_id", "client_id", *columns, "clicks", "impressions", weight)
+    return once(search_log, "log_id", "client_id", *columns, *additive_figures())
 
 
 def sums() -> list[Column]:
@@ -82,9 +86,8 @@ def pending_page_performance(search_log: DataFrame, entries: DataFrame, run_date
 def label_result_pages(report: DataFrame, order: Sequence[str], page_rows: int = RESULT_PAGE_ROWS) -> DataFrame:
     """Give each row of a client's report its `row_index`, the `start_row` of its result page and `total_rows`."""
     index = F.col("row_index")
-    return number_rows(report, ["client_id"], order).select(
-        "client_id", index, (index - index % page_rows).alias("start_row"), "total_rows", *report.drop("client_id").columns
-    )
+    place = [index, (index - index % page_rows).alias("start_row"), "total_rows"]
+    return number_rows(report, ["client_id"], order).select("client_id", *place, *report.drop("client_id").columns)
 
 
 def dimension_cube(search_log: DataFrame, dimensions: Sequence[str] = ("device", "page")) -> DataFrame:

@@ -1,23 +1,26 @@
 """Sessions from raw hits.
 
-A robot's session can hold a large share of all hits, so no step sorts a whole session. Hits are ordered within
-short time slices of their session, and only one summary row per slice is ordered across the session.
+An ordinary session is sorted in one task, so one shuffle drops its repeated hits, times its pages and totals it.
+A robot's session can hold a large share of all hits. Its hits are ordered within short time slices instead, and
+only one summary row per slice is ordered across the session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date, whole_seconds_between
 from sitetally.functions.measures import money_total, named, total
-from sitetally.operators.rows import once
+from sitetally.operators.skew import Step, by_key_size
 
-SLICE_SECONDS = 600
+SLICE_SECONDS = 60
 
 SESSION = ("client_id", "session_id")
+HIT_ORDER = ("ts", "hit_id")
 # What a session takes from its first hit, and the hit's column for it.
 FIRST_HIT_ATTRIBUTES = {
     "visitor_id": "visitor_id",
@@ -32,88 +35,85 @@ HIT_COUNTERS = {"pageviews": "pageview", "goal_completions": "goal", "transactio
 _SLICE = (*SESSION, "slice")
 
 
-def first_hit(attributes: Sequence[str]) -> Column:
-    """A struct whose minimum over a session's hits holds the session's `ts` and first-hit attributes."""
-    return F.struct("ts", "hit_id", *(F.col(FIRST_HIT_ATTRIBUTES[name]).alias(name) for name in attributes))
+def _viewed_at() -> Column:
+    return F.when(F.col("hit_type") == "pageview", F.col("ts"))
 
 
-def _counted_hits(web_hits: DataFrame, columns: Sequence[str], flags: Mapping[str, Column]) -> DataFrame:
-    """Each hit once, with its `slice`, what it adds to the totals, and `viewed_at` if it is a pageview."""
-    hit_type = F.col("hit_type")
-    kept = dict.fromkeys([*SESSION, "ts", "hit_type", *columns])
-    revenue = F.when(hit_type == "transaction", F.col("revenue")).alias("revenue")
-    return once(web_hits, "hit_id", *kept, revenue, *named(flags)).withColumns(
-        {
-            "slice": F.floor(F.unix_seconds("ts") / SLICE_SECONDS),
-            "viewed_at": F.when(hit_type == "pageview", F.col("ts")),
-            **{counter: (hit_type == counted).cast("int") for counter, counted in HIT_COUNTERS.items()},
-        }
-    )
+def _backwards(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
 
 
-def _earliest_later(value: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-    """The least value among a key's later rows. Scanning backwards keeps the frame linear in the row count."""
-    backwards = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in order))
+def _earliest_later(value: Column | str, backwards: WindowSpec) -> Column:
+    """The least value among the later rows. Scanning backwards keeps the frame linear in the row count."""
     return F.min(value).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def build_sessions(
-    web_hits: DataFrame,
-    attributes: Sequence[str] = tuple(FIRST_HIT_ATTRIBUTES),
-    *,
-    timed: bool = True,
-    segment: Column | None = None,
-) -> DataFrame:
-    """One row per session: `date`, `started_at`, `ended_at`, the chosen first-hit attributes, and its totals.
-
-    `exit_page` comes with `landing_page`. Only `time_on_page` needs the hits in order, so `timed=False` leaves it
-    out and saves a sort and a shuffle. `segment` keeps the sessions in which some hit meets the condition.
-    """
-    flags = {} if segment is None else {"in_segment": segment}
-    exit_page = [F.col("page").alias("exit_page")] if "landing_page" in attributes else []
-    parts = _counted_hits(web_hits, [FIRST_HIT_ATTRIBUTES[name] for name in attributes], flags).withColumns(
-        {"first": first_hit(attributes), "last": F.struct("ts", "hit_id", *exit_page), "hit_count": F.lit(1)}
-    )
-    merged = {
-        "first": F.min("first"),
-        "last": F.max("last"),
-        **{name: total(name) for name in ("hit_count", *HIT_COUNTERS)},
-        "revenue": money_total("revenue"),
-        **{name: F.bool_or(name) for name in flags},
+def _in_whole_sessions(hits: DataFrame, from_first: Sequence[str], segments: Sequence[str]) -> DataFrame:
+    """Each hit once, with its session's `first` hit, `is_bounce`, segments, and the time of the `next_view`."""
+    backwards = _backwards(SESSION, HIT_ORDER)
+    session = backwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    context = {
+        "is_repeat": F.col("hit_id").eqNullSafe(F.lag("hit_id").over(backwards)),
+        "first": F.struct(*(F.last(name).over(session).alias(name) for name in from_first)),
+        "is_bounce": F.first("hit_id").over(session) == F.last("hit_id").over(session),
+        "next_view": _earliest_later(_viewed_at(), backwards),
+        **{name: F.bool_or(name).over(session) for name in segments},
     }
-    if timed:
-        merged["time_on_page"] = total("time_on_page")
-        parts = _timed_slices(parts, merged)
-    sessions = parts.groupBy(*SESSION).agg(*named(merged))
-    if segment is not None:
-        sessions = sessions.where("in_segment")
-    return sessions.select(
-        *SESSION,
-        utc_date("first.ts").alias("date"),
-        F.col("first.ts").alias("started_at"),
-        F.col("last.ts").alias("ended_at"),
-        *(f"first.{name}" for name in attributes),
-        *(["last.exit_page"] if exit_page else []),
-        "hit_count",
-        (F.col("hit_count") == 1).alias("is_bounce"),
-        *HIT_COUNTERS,
-        *(["time_on_page"] if timed else []),
-        "revenue",
-    )
+    return hits.withColumns(context).where(~F.col("is_repeat"))
 
 
-def _timed_slices(hits: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
-    """Merge the hits of each slice. Its `time_on_page` runs up to the first pageview of a later slice."""
-    within = whole_seconds_between(F.col("viewed_at"), _earliest_later("viewed_at", _SLICE, ["ts", "hit_id"]))
-    across = whole_seconds_between(F.col("last_view"), _earliest_later("first_view", SESSION, ["slice"]))
+def _in_time_slices(hits: DataFrame, from_first: Sequence[str], segments: Sequence[str]) -> DataFrame:
+    """`_in_whole_sessions` without gathering a session's hits, or the copies of one hit, in one task."""
+    hits = hits.distinct().withColumn("slice", F.floor(F.unix_seconds("ts") / SLICE_SECONDS))
+    slices = hits.groupBy(*_SLICE).agg(
+        F.min(F.struct(*from_first)).alias("first"),
+        F.count("*").alias("hit_count"),
+        F.min(_viewed_at()).alias("first_view"),
+        *(F.bool_or(name).alias(name) for name in segments),
+    )
+    session = Window.partitionBy(*SESSION)
+    context = slices.select(
+        *_SLICE,
+        F.min("first").over(session).alias("first"),
+        (F.sum("hit_count").over(session) == 1).alias("is_bounce"),
+        _earliest_later("first_view", _backwards(SESSION, ["slice"])).alias("view_after_slice"),
+        *(F.bool_or(name).over(session).alias(name) for name in segments),
+    )
     return (
-        hits.withColumn("time_on_page", within)
-        .groupBy(*_SLICE)
-        .agg(*named(merged), F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
-        .withColumn("time_on_page", F.col("time_on_page") + F.coalesce(across, F.lit(0)))
+        hits.drop(*segments)
+        .withColumn("view_in_slice", _earliest_later(_viewed_at(), _backwards(_SLICE, HIT_ORDER)))
+        .join(context, list(_SLICE), "left")
+        .withColumn("next_view", F.coalesce("view_in_slice", "view_after_slice"))
     )
 
 
+def _per_session(
+    web_hits: DataFrame, columns: Sequence[str], attributes: Sequence[str], segments: Mapping[str, Column], finish: Step
+) -> DataFrame:
+    """Put each hit in the context of its session, by the method that suits the session's size, and `finish` it."""
+    from_first = [*HIT_ORDER, *(FIRST_HIT_ATTRIBUTES[name] for name in attributes)]
+    hits = web_hits.select(*dict.fromkeys([*SESSION, "hit_type", "revenue", *from_first, *columns]), *named(segments))
+
+    def run(method: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        return finish(method(rows, from_first, list(segments)))
+
+    return by_key_size(hits, SESSION, ordinary=partial(run, _in_whole_sessions), hot=partial(run, _in_time_slices))
+
+
+def _contributions() -> dict[str, Column]:
+    """What one hit adds to each total."""
+    hit_type = F.col("hit_type")
+    return {
+        **{counter: (hit_type == counted).cast("int") for counter, counted in HIT_COUNTERS.items()},
+        "time_on_page": whole_seconds_between(_viewed_at(), F.col("next_view")),
+        "revenue": F.when(hit_type == "transaction", F.col("revenue")),
+    }
+
+
+def _of_first_hit(attributes: Sequence[str]) -> list[Column]:
+    return [F.col("first")[FIRST_HIT_ATTRIBUTES[name]].alias(name) for name in attributes]
+
+
 def hits_in_session(
     web_hits: DataFrame,
     columns: Sequence[str] = (),
@@ -126,31 +126,45 @@ def hits_in_session(
     pageview follows this one) and, for each segment, whether some hit of the session meets its condition.
     """
     segments = segments or {}
-    hits = _counted_hits(web_hits, [*columns, *(FIRST_HIT_ATTRIBUTES[name] for name in attributes)], segments)
-    slices = hits.groupBy(*_SLICE).agg(
-        F.min(first_hit(attributes)).alias("first"),
-        F.count("*").alias("hit_count"),
-        F.min("viewed_at").alias("first_view"),
-        *(F.bool_or(name).alias(name) for name in segments),
-    )
-    session = Window.partitionBy(*SESSION)
-    context = slices.select(
-        *_SLICE,
-        F.min("first").over(session).alias("first"),
-        (F.sum("hit_count").over(session) == 1).alias("is_bounce"),
-        _earliest_later("first_view", SESSION, ["slice"]).alias("view_after_slice"),
-        *(F.bool_or(name).over(session).alias(name) for name in segments),
-    )
-    ordered = hits.drop(*segments).withColumn("next_view", _earliest_later("viewed_at", _SLICE, ["ts", "hit_id"]))
-    return ordered.join(context, list(_SLICE)).select(
-        *SESSION,
-        utc_date("first.ts").alias("date"),
-        *(f"first.{name}" for name in attributes),
-        *columns,
-        "is_bounce",
-        (F.col("hit_id") == F.col("first.hit_id")).alias("is_first_hit"),
-        *HIT_COUNTERS,
-        whole_seconds_between(F.col("viewed_at"), F.coalesce("next_view", "view_after_slice")).alias("time_on_page"),
-        "revenue",
-        *segments,
-    )
+
+    def describe(hits: DataFrame) -> DataFrame:
+        return hits.select(
+            *SESSION,
+            utc_date("first.ts").alias("date"),
+            *_of_first_hit(attributes),
+            *columns,
+            "is_bounce",
+            (F.col("hit_id") == F.col("first.hit_id")).alias("is_first_hit"),
+            *named(_contributions()),
+            *segments,
+        )
+
+    return _per_session(web_hits, columns, attributes, segments, describe)
+
+
+def build_sessions(web_hits: DataFrame, attributes: Sequence[str] = tuple(FIRST_HIT_ATTRIBUTES)) -> DataFrame:
+    """One row per session: its date, start and end, the chosen first-hit attributes, `exit_page` and its totals."""
+
+    def summarize(hits: DataFrame) -> DataFrame:
+        added = _contributions()
+        totals = {name: total(value) for name, value in added.items()} | {"revenue": money_total(added["revenue"])}
+        sessions = hits.groupBy(*SESSION).agg(
+            F.min(F.struct(*HIT_ORDER, *(FIRST_HIT_ATTRIBUTES[name] for name in attributes))).alias("first"),
+            F.max("ts").alias("ended_at"),
+            F.max_by("page", F.struct(*HIT_ORDER)).alias("exit_page"),
+            F.count("*").alias("hit_count"),
+            *named(totals),
+        )
+        return sessions.select(
+            *SESSION,
+            utc_date("first.ts").alias("date"),
+            F.col("first.ts").alias("started_at"),
+            "ended_at",
+            *_of_first_hit(attributes),
+            "exit_page",
+            "hit_count",
+            (F.col("hit_count") == 1).alias("is_bounce"),
+            *totals,
+        )
+
+    return _per_session(web_hits, ["page"], attributes, {}, summarize)

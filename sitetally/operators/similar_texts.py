@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.similarity import ratio
 from sitetally.functions.text import ngrams
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import lookup
 from sitetally.operators.rows import spread
 from sitetally.sources.scratch import materialize
 
@@ -86,7 +86,8 @@ def similar_within(texts: DataFrame, group: str, text: str, above: int) -> DataF
     candidates = (
         _prefixed(rarest, "left", keys)
         .join(_prefixed(rarest, "right", keys).hint("merge"), list(keys))
-        .where((F.col("left_text_id") < F.col("right_text_id")) & could_match("left", "right") & could_match("right", "left"))
+        .where(F.col("left_text_id") < F.col("right_text_id"))
+        .where(could_match("left", "right") & could_match("right", "left"))
     )
     return _with_texts(candidates, texts).where(ratio(F.col(f"left_{text}"), F.col(f"right_{text}")) > above)
 
@@ -97,7 +98,7 @@ def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction) -
     Returns `left_text`, `right_text` and `similarity`, once for each distinct pair. Texts meet on two of their
     rarest trigrams at once, which far fewer unrelated texts share than one.
     """
-    sides = stack([left.toDF("text").withColumn("is_left", F.lit(True)), right.toDF("text").withColumn("is_left", F.lit(False))])
+    sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False))).toDF("text", "is_left")
     texts = _numbered(sides.distinct().withColumn("grams", F.array_distinct(ngrams(F.col("text"), 3))))
     size, grams = F.col("size"), F.col("grams")
     exploded = texts.withColumn("size", F.size(grams)).select(

@@ -13,22 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.conditions import Condition, all_hold
+from sitetally.functions.dates import utc_date
 from sitetally.functions.measures import money_total, named, total
 from sitetally.functions.urls import without_query
 from sitetally.operators.joins import lookup
 from sitetally.operators.registry import is_pending
-from sitetally.operators.sessions import HIT_COUNTERS, build_sessions, hits_in_session
+from sitetally.operators.sessions import HIT_COUNTERS, SESSION, build_sessions, hits_in_session
 from sitetally.operators.traffic_specs import CATALOG_DIMENSIONS, CATALOG_METRICS, TrafficSpec
 
 SESSION_FIELDS = ("device", "landing_page", "visitor_id")
 HIT_FIELDS = ("page", "source", "medium", "hit_type")
 
 
-def traffic_metrics(row_per_session: bool = False) -> dict[str, Column]:
-    """The aggregate behind each metric, over hits or over whole sessions."""
+def traffic_metrics(whole_sessions: bool = False) -> dict[str, Column]:
+    """The aggregate behind each metric, over hits. If no session spans two rows, its first hit can count it."""
     return {
-        "sessions": F.count("*") if row_per_session else F.count_distinct("session_id"),
-        # A bounce has one hit, so counting rows counts sessions.
+        "sessions": F.count_if("is_first_hit") if whole_sessions else F.count_distinct("session_id"),
+        # A bounce has one hit, so counting hits counts sessions.
         "bounces": F.count_if("is_bounce"),
         **{name: total(name) for name in (*HIT_COUNTERS, "time_on_page")},
         "revenue": money_total("revenue"),
@@ -64,23 +65,25 @@ def hits_for_reports(web_hits: DataFrame, specs: Sequence[TrafficSpec]) -> tuple
 
 def traffic_report(web_hits: DataFrame, spec: TrafficSpec = TrafficSpec()) -> DataFrame:
     """A spec's metrics by client and its dimensions."""
-    row_per_session = not _fields_used([spec], HIT_FIELDS)
-    if row_per_session:
-        segment = _on_hits(spec.segment)
-        rows = build_sessions(
-            web_hits,
-            _fields_used([spec], SESSION_FIELDS),
-            timed="time_on_page" in spec.metrics,
-            segment=all_hold(segment) if segment else None,
-        )
-        counted = all_hold(_row_conditions(spec))
-    else:
-        rows, (counted,) = hits_for_reports(web_hits, [spec])
-    metrics = named(traffic_metrics(row_per_session), spec.metrics)
-    return rows.where(counted).groupBy("client_id", *spec.dimensions).agg(*metrics)
-
-
-def entry_reports(web_hits: DataFrame, entries: DataFrame, specs: Mapping[str, TrafficSpec], run_date: date) -> DataFrame:
+    hits, (counted,) = hits_for_reports(web_hits, [spec])
+    metrics = traffic_metrics(whole_sessions=not _fields_used([spec], HIT_FIELDS))
+    return hits.where(counted).groupBy("client_id", *spec.dimensions).agg(*named(metrics, spec.metrics))
+
+
+def hits_since_marks(web_hits: DataFrame, entries: DataFrame) -> DataFrame:
+    """The hits of the sessions that began after their client's earliest mark.
+
+    A session may have begun any time earlier, so the history has to be consulted, but only for its session ids.
+    """
+    marks = entries.groupBy("client_id").agg(F.min("mark").alias("mark"))
+    hits, is_recent = lookup(web_hits, marks, ["client_id"]), utc_date("ts") > F.col("mark")
+    begun_earlier = hits.where(~is_recent).select(*SESSION).distinct()
+    return lookup(hits.where(is_recent), begun_earlier, SESSION, "left_anti").drop("mark")
+
+
+def entry_reports(
+    web_hits: DataFrame, entries: DataFrame, specs: Mapping[str, TrafficSpec], run_date: date
+) -> DataFrame:
     """Every entry's report for its pending days, in one pass over the hits however many reports there are.
 
     `specs` maps table names to reports. The result has `date` and every catalog dimension and metric; a
@@ -88,7 +91,7 @@ def entry_reports(web_hits: DataFrame, entries: DataFrame, specs: Mapping[str, T
     """
     table = F.col("sql_table_name")
     hits, conditions = hits_for_reports(web_hits, list(specs.values()))
-    counted = F.coalesce(*(F.when(table == name, condition) for name, condition in zip(specs, conditions)), F.lit(False))
+    by_table = [F.when(table == name, condition) for name, condition in zip(specs, conditions)]
 
     def dimension(name: str) -> Column:
         tables = [table_name for table_name, spec in specs.items() if name in spec.dimensions]
@@ -97,7 +100,7 @@ def entry_reports(web_hits: DataFrame, entries: DataFrame, specs: Mapping[str, T
     dimensions = [dimension(name) for name in CATALOG_DIMENSIONS.values() if name != "date"]
     return (
         lookup(hits, entries.select("client_id", "sql_table_name", "mark"), ["client_id"])
-        .where(is_pending(F.col("date"), run_date) & counted)
+        .where(is_pending(F.col("date"), run_date) & F.coalesce(*by_table, F.lit(False)))
         .groupBy("sql_table_name", "client_id", "date", *dimensions)
         .agg(*named(traffic_metrics(), CATALOG_METRICS.values()))
     )
@@ -119,7 +122,7 @@ def page_report(web_hits: DataFrame) -> DataFrame:
 def monthly_rollup(web_hits: DataFrame, run_date: date) -> DataFrame:
     """Each client's closed months by medium and source, with subtotals; `level` tells a subtotal from a null."""
     month = ["client_id", "month_start"]
-    sessions = build_sessions(web_hits, ["visitor_id", "medium", "source"], timed=False)
+    sessions = build_sessions(web_hits, ["visitor_id", "medium", "source"])
     level = F.when(F.grouping("medium") == 1, "total").when(F.grouping("source") == 1, "medium").otherwise("source")
     figures = {
         "sessions": F.count("*"),

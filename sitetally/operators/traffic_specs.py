@@ -72,6 +72,11 @@ def report_definitions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def report_width() -> list[Column]:
+    """The `dimension_count` and `metric_count` of a definition, by which its responses' cells are told apart."""
+    return [F.array_size("dimensions").alias("dimension_count"), F.array_size("metrics").alias("metric_count")]
+
+
 def _column_for(name: str, known: Mapping[str, str]) -> str:
     if name not in known:
         raise ValueError(f"unknown name {name!r}")

@@ -55,8 +55,9 @@ class ReportSpec:
             "its column names must differ": len(set(names)) < len(names),
             "only traffic has sessions to segment": bool(self.segment) and self.dataset != "traffic",
         }
-        if any(problems.values()):
-            raise ValueError(f"report {self.name!r}: " + "; ".join(text for text, applies in problems.items() if applies))
+        found = [text for text, applies in problems.items() if applies]
+        if found:
+            raise ValueError(f"report {self.name!r}: {'; '.join(found)}")
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> ReportSpec:
@@ -89,8 +90,8 @@ def _traffic(inputs: Inputs, spec: ReportSpec) -> _Dataset:
 
 
 def _search(inputs: Inputs, spec: ReportSpec) -> _Dataset:
-    figures = ("clicks", "impressions", "position")
-    rows = once(inputs["search_log"], "log_id", "client_id", utc_date("ts").alias("date"), "query", "page", "device", *figures)
+    columns = ("query", "page", "device", "clicks", "impressions", "position")
+    rows = once(inputs["search_log"], "log_id", "client_id", utc_date("ts").alias("date"), *columns)
     measures = {
         "clicks": F.sum("clicks"),
         "impressions": F.sum("impressions"),
@@ -103,7 +104,8 @@ def _search(inputs: Inputs, spec: ReportSpec) -> _Dataset:
 
 def _keywords(inputs: Inputs, spec: ReportSpec) -> _Dataset:
     values = ("domain_raw_name", "device", "search_engine", *ranks.FINDINGS)
-    checks = ranks.last_checks(inputs["rank_observations"], _period(utc_date("ts"), spec.grain).alias(PERIOD), values=values)
+    period = _period(utc_date("ts"), spec.grain).alias(PERIOD)
+    checks = ranks.last_checks(inputs["rank_observations"], period, values=values)
     return _Dataset(checks, ranks.group_measures())
 
 
@@ -155,6 +157,12 @@ def publish_reports(inputs: Inputs, output: str, run_date: date, specs: Sequence
 def as_cells(report: DataFrame, spec: ReportSpec) -> DataFrame:
     """A report with numeric measures in the long form that all reports share: one row per measured value."""
     dimensions = F.to_json(F.struct(*spec.dimensions), {"ignoreNullFields": "false"})
-    keys = [F.lit(spec.name).alias("report"), "client_id", F.lit(spec.grain).alias("grain"), PERIOD, dimensions.alias("dimensions")]
-    wide = report.select(*keys, *(F.col(name).cast("double") for name in spec.measures))
-    return wide.unpivot(wide.columns[: len(keys)], list(spec.measures), "measure", "value")
+    keys = {
+        "report": F.lit(spec.name),
+        "client_id": F.col("client_id"),
+        "grain": F.lit(spec.grain),
+        PERIOD: F.col(PERIOD),
+        "dimensions": dimensions,
+    }
+    wide = report.select(*named(keys), *(F.col(name).cast("double") for name in spec.measures))
+    return wide.unpivot(list(keys), list(spec.measures), "measure", "value")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.operators.crawl import current_errors
 from sitetally.operators.listings import match_locations, validate_sheet
+from sitetally.operators.rows import spread
 from sitetally.parallel import run_together
 from sitetally.sources.scratch import materialize
 from sitetally.sources.sheets import LOCATION_COLUMNS, read_location_sheet, write_sheet
@@ -36,7 +37,8 @@ MATCH_RULES = ("contains", "fuzzy")
 def export_crawl_errors(list_responses: DataFrame, output: str) -> DataFrame:
     """Write each client's current crawl errors to `crawl_errors/client_id=<id>/` as CSV, and return them all."""
     errors = materialize(current_errors(list_responses), "crawl-errors")
-    write_sheet(errors, f"{output}/crawl_errors", CRAWL_ERROR_HEADERS, folder_per="client_id")
+    # A client's report comes from one response per category, so it always fits one task.
+    write_sheet(spread(errors, "client_id"), f"{output}/crawl_errors", CRAWL_ERROR_HEADERS, folder_per=["client_id"])
     return errors
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import stack
+from sitetally.operators.joins import stack_labelled
 from sitetally.operators.pulls import FEEDS, RANK, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import TIME
 from sitetally.parallel import run_together
@@ -28,14 +28,21 @@ def load_feeds(inputs: Inputs, output: str, run_date: date, feeds: Iterable[str]
     return dict(zip(loads, run_together(inputs.spark, loads.values())))
 
 
+def summarize_log(runs: Mapping[str, Published]) -> DataFrame:
+    """What the runs logged: the clients and rows of each feed that were loaded, and that failed for each reason."""
+    outcome = ["feed", "status", "detail"]
+    logged = stack_labelled("feed", {feed: run.store.logged() for feed, run in runs.items()})
+    counts = [F.count_distinct("client_id").alias("client_count"), F.sum("row_count").alias("row_count")]
+    return logged.groupBy(*outcome).agg(*counts).orderBy(*outcome)
+
+
 def summarize_tables(runs: Mapping[str, Published]) -> DataFrame:
     """The clients, rows and range of dates in each target table that has rows, read from the tables."""
-    rows = stack(
-        run.read().select(
-            F.lit(feed).alias("feed"), "sql_table_name", "client_id", F.col(TIME if feed == RANK else "date").alias("date")
-        )
+    dated = {
+        feed: run.read().select("sql_table_name", "client_id", F.col(TIME if feed == RANK else "date").alias("date"))
         for feed, run in runs.items()
-    )
+    }
+    rows = stack_labelled("feed", dated)
     return rows.groupBy("feed", "sql_table_name").agg(
         F.count_distinct("client_id").alias("client_count"),
         F.count("*").alias("row_count"),

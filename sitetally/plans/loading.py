@@ -6,7 +6,9 @@ alone, and parses only their bodies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,61 +20,62 @@ from sitetally.plans.store import COMPLETE, ERROR, advance_marks, error_rows
 from sitetally.sources.scratch import materialize
 
 
-def responses_of(responses: DataFrame, pulls: DataFrame) -> DataFrame:
-    """The responses of some stored pulls. Pull ids rise with time, so their range lets the scan skip old files."""
-    lowest, highest = pulls.agg(F.min("pull_id"), F.max("pull_id")).first()
-    in_range = responses.where(F.col("pull_id").between(lowest, highest))
-    return in_range.join(pulls.select("pull_id"), "pull_id", "left_semi")
+class ChosenPulls(NamedTuple):
+    """The complete pulls that a job is going to read."""
 
+    # One row per page, with the columns that its pull was chosen with.
+    pages: DataFrame
+    responses: DataFrame
 
-def complete_pages(responses: DataFrame, pulls: DataFrame, feed: str) -> DataFrame:
-    """The pages of those pulls that are complete, stored."""
-    check = walk_pulls if feed == SEARCH else count_pulls
-    return materialize(check(pulls, responses).pages, f"{feed}-pages")
-
-
-def only_complete(pulls: DataFrame, pages: DataFrame) -> DataFrame:
-    """The pulls that have `complete_pages`."""
-    return pulls.join(pages.where(F.col("start_row") == 0), "pull_id", "left_semi")
-
+    @property
+    def pulls(self) -> DataFrame:
+        """One row per pull, even if it has no rows."""
+        return self.pages.where(F.col("start_row") == 0)
 
-def with_bodies(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add the `body` of each page that has rows. A repeated response repeats its page."""
-    response = ["pull_id", "response_id"]
-    return lookup(responses.select(*response, "body"), pages.where(F.col("row_count") > 0), response)
+    def bodies(self, *columns: str) -> DataFrame:
+        """The given columns and the `body` of each page that has rows, once."""
+        response = ["pull_id", "response_id"]
+        filled = self.pages.where(F.col("row_count") > 0)
+        return self.responses.select(*response, "body").join(filled, response).select(*columns, "body").distinct()
+
+
+def choose_pulls(
+    candidates: DataFrame, responses: DataFrame, feed: str, choose: Callable[[DataFrame], DataFrame]
+) -> ChosenPulls:
+    """Check some of a feed's pulls, and keep those that `choose` returns when given the complete ones."""
+    candidates = materialize(candidates, f"{feed}-pulls")
+    # Pull ids rise with time, so their range lets the scan skip the files of old responses.
+    lowest, highest = candidates.agg(F.min("pull_id"), F.max("pull_id")).first()
+    recent = responses.where(F.col("pull_id").between(lowest, highest))
+    check = walk_pulls if feed == SEARCH else count_pulls
+    checked = check(candidates, recent.join(candidates.select("pull_id"), "pull_id", "left_semi"))
+    pages = lookup(checked.pages, choose(checked.pulls.where("complete")), ["pull_id"])
+    return ChosenPulls(materialize(pages, f"{feed}-pages"), recent)
 
 
-class DailyPulls:
-    """The pulls that a daily load publishes: for each pending day, the entry's latest complete one.
+def daily_pulls(entries: DataFrame, responses: DataFrame, feed: str, run_date: date) -> ChosenPulls:
+    """For each entry and pending `date`, the latest complete pull, with the entry's columns.
 
     An entry's first pending day without one stops it, so that its table never has a hole behind its mark.
     """
 
-    def __init__(self, entries: DataFrame, responses: DataFrame, feed: str, run_date: date) -> None:
-        responses = of_feed(responses, feed)
-        # All search pulls go to one table, whatever they call it.
-        keys = ["client_id"] if feed == SEARCH else list(DAILY_ENTRY)
-        requests = pull_requests(responses).select("pull_id", "page_size", *keys, F.col("report_date").alias("date"))
-        pending = materialize(lookup(requests, entries, keys).where(is_pending(F.col("date"), run_date)), f"{feed}-pulls")
-        self._responses = responses_of(responses, pending)
-        pages = complete_pages(self._responses, pending, feed)
+    def latest_until_first_gap(complete: DataFrame) -> DataFrame:
         # Rows are one per day, so a day follows the mark without a gap if its number equals its distance.
         day_number = F.row_number().over(Window.partitionBy(*DAILY_ENTRY).orderBy("date"))
-        days = (
-            only_complete(pending, pages)
-            .groupBy(*entries.columns, "date")
+        return (
+            complete.groupBy(*entries.columns, "date")
             .agg(F.max("pull_id").alias("pull_id"))
             .withColumn("day_number", day_number)
             .where(F.col("day_number") == F.datediff("date", "mark"))
+            .drop("day_number")
         )
-        # One row per entry and day to load, empty days included: the entry's columns, `date` and `pull_id`.
-        self.days = materialize(days.drop("day_number"), f"{feed}-days")
-        # The same, with one row per page.
-        self.pages = pages.join(self.days, "pull_id")
 
-    def bodies(self, *columns: str) -> DataFrame:
-        """The given columns and the `body` of each page that has rows."""
-        return with_bodies(self.pages, self._responses).select(*columns, "body")
+    responses = of_feed(responses, feed)
+    # All search pulls go to one table, whatever they call it.
+    keys = ["client_id"] if feed == SEARCH else list(DAILY_ENTRY)
+    requests = pull_requests(responses, ["page_size", *keys, "report_date"]).withColumnRenamed("report_date", "date")
+    pending = lookup(requests, entries, keys).where(is_pending(F.col("date"), run_date))
+    return choose_pulls(pending, responses, feed, latest_until_first_gap)
 
 
 def daily_outcome(entries: DataFrame, days: DataFrame, counts: DataFrame, run_date: date) -> DataFrame:

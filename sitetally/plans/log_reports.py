@@ -8,23 +8,26 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
+from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from sitetally.functions.text import translated
 from sitetally.operators import ranks, traffic
 from sitetally.operators.joins import stack
-from sitetally.operators.rank_specs import MEASURE_TYPES, RANK_ENTRY, TIME, parse_filters
+from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
+from sitetally.operators.rank_specs import MEASURE_TYPES, TIME, parse_filters
 from sitetally.operators.registry import (
     DAILY_ENTRY,
     SEARCH_TABLE,
+    of_datasets,
     pending_days,
     rank_entries,
     runnable_traffic_entries,
     search_entries,
 )
-from sitetally.operators.rows import collect_definitions, conform, stamp_lineage
+from sitetally.operators.rows import collect_definitions, stamp_lineage
 from sitetally.operators.search import between_days, pending_page_performance
 from sitetally.operators.traffic_specs import TrafficSpec, report_definitions, spec_from_definition
 from sitetally.parallel import run_together
@@ -36,6 +39,7 @@ from sitetally.plans.store import (
     complete_rows,
     count_rows,
     error_rows,
+    feed_store,
     in_table,
     publish_targets,
     read_targets,
@@ -62,7 +66,7 @@ def _publish(
     """Stage report rows, publish each table with its `columns`, log the counts and `errors`, and move the marks."""
     entry = tuple(scope.drop(period).columns)
     staged = materialize(rows, "report-rows", partition_by="sql_table_name")
-    layouts = {name: partial(conform, schema=StructType([staged.schema[c] for c in kept])) for name, kept in columns.items()}
+    layouts = {name: methodcaller("select", *dict.fromkeys(kept)) for name, kept in columns.items()}
     tables = publish_targets(store, staged, scope, layouts, period)
     counts = count_rows(staged, entry, period)
     store.log(stack([complete_rows(counts), errors]))
@@ -77,7 +81,7 @@ def _bad_marks(entries: DataFrame, run_date: date) -> DataFrame:
 
 def report_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish each page's search performance for its client's pending days, and advance the marks."""
-    store = FeedStore(inputs.spark, output, "search_reports", ("client_id",))
+    store = feed_store(inputs.spark, output, SEARCH, "search_reports")
     entries = search_entries(store.current_registry(inputs["search_registry"]))
     recent = inputs["search_log"].where(_pending_span(entries.select("mark"), run_date))
     rows = stamp_lineage(pending_page_performance(recent, entries, run_date), run_date)
@@ -106,26 +110,27 @@ def read_catalog(catalog: DataFrame) -> tuple[dict[str, TrafficSpec], dict[str,
 def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish each traffic entry's catalog report for its pending days, and advance the marks.
 
-    Conflicting and unreadable definitions are logged as errors. All hits are read, as a session may have begun
-    any time before a pending day.
+    Conflicting and unreadable definitions are logged as errors.
     """
-    store = FeedStore(inputs.spark, output, "traffic_reports", DAILY_ENTRY)
+    store = feed_store(inputs.spark, output, TRAFFIC, "traffic_reports")
     specs, problems = read_catalog(inputs["traffic_catalog"])
     entries = runnable_traffic_entries(store.current_registry(inputs["traffic_registry"])).select(*DAILY_ENTRY, "mark")
     is_defined = F.col("sql_table_name").isin(list(specs))
     defined = entries.where(is_defined)
+    problem = translated(F.col("sql_table_name"), problems).alias("detail")
     unusable = stack(
         [
-            inputs.spark.createDataFrame(list(problems.items()), "sql_table_name string, detail string"),
+            inputs["traffic_catalog"].select("sql_table_name", problem).dropna().distinct(),
             entries.where(~is_defined).withColumn("detail", F.lit("unknown_table")),
         ]
     )
+    recent = materialize(traffic.hits_since_marks(inputs["web_hits"].drop("received_at"), defined), "recent-hits")
     return _publish(
         store,
         entries,
-        traffic.entry_reports(inputs["web_hits"], defined, specs, run_date),
+        traffic.entry_reports(recent, defined, specs, run_date),
         pending_days(defined, run_date).drop("mark"),
-        {name: list(dict.fromkeys(["client_id", "date", *spec.dimensions, *spec.metrics])) for name, spec in specs.items()},
+        {name: ["client_id", "date", *spec.dimensions, *spec.metrics] for name, spec in specs.items()},
         "date",
         stack([error_rows(unusable.withColumn("date", F.lit(run_date))), _bad_marks(defined, run_date)]),
     )
@@ -138,14 +143,11 @@ def report_ranks(
 
     Entries that are invalid or have a filter of an unknown kind are logged as errors.
     """
-    store = FeedStore(inputs.spark, output, f"{dataset}_reports", RANK_ENTRY)
+    store = feed_store(inputs.spark, output, RANK, f"{dataset}_reports")
     status = F.col("status")
-    entries = materialize(
-        parse_filters(rank_entries(store.current_registry(inputs["rank_registry"]), run_date))
-        .where(F.coalesce("dataset", F.lit(dataset)) == dataset)
-        .withColumn("status", F.when((status == "due") & ~F.col("filters_known"), "unknown_filter").otherwise(status)),
-        "rank-entries",
-    )
+    checked = F.when((status == "due") & ~F.col("filters_known"), "unknown_filter").otherwise(status)
+    registered = of_datasets(rank_entries(store.current_registry(inputs["rank_registry"]), run_date), [dataset])
+    entries = materialize(parse_filters(registered).withColumn("status", checked), "rank-entries")
     due = entries.where(status == "due")
     span, targets = run_together(
         inputs.spark, [partial(_pending_span, due.select("first_day"), run_date), partial(table_fields, entries)]

@@ -11,20 +11,29 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.dates import periods_from
 from sitetally.operators.flatten import flatten_rank_pages
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import stack
 from sitetally.operators.pulls import RANK, of_feed, pull_requests
-from sitetally.operators.rank_specs import DATASETS, LINEAGE_COLUMNS, RANK_ENTRY, TIME, RankColumn, field_columns
-from sitetally.operators.registry import mark, rank_entries
-from sitetally.operators.rows import collect_definitions, stamp_lineage
+from sitetally.operators.rank_specs import (
+    DATASETS,
+    LINEAGE_COLUMNS,
+    RANK_ENTRY,
+    TIME,
+    RankColumn,
+    field_columns,
+    spec_fields,
+)
+from sitetally.operators.registry import mark, of_datasets, rank_entries
+from sitetally.operators.rows import collect_definitions, hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import complete_pages, only_complete, responses_of, with_bodies
+from sitetally.plans.loading import ChosenPulls, choose_pulls
 from sitetally.plans.store import (
-    FeedStore,
+    LOAD_STAMPS,
     Published,
     advance_marks,
     complete_rows,
     count_rows,
     error_rows,
+    feed_store,
     publish_targets,
     read_targets,
 )
@@ -64,38 +73,40 @@ def rejections(entries: DataFrame, run_date: date) -> DataFrame:
 
 def _to_table_columns(fields: Row, columns: Mapping[str, RankColumn], rows: DataFrame) -> DataFrame:
     ordered = dict.fromkeys([*sorted({*fields.dimensions, TIME}), *fields.measures])
-    return rows.select(*LINEAGE_COLUMNS, *(columns[field].name for field in ordered)).withColumnsRenamed(LINEAGE_COLUMNS)
+    names = [columns[field].name for field in ordered]
+    return rows.select(*LINEAGE_COLUMNS, *names).withColumnsRenamed(LINEAGE_COLUMNS)
+
+
+def _latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
+    """The latest complete pull of each due entry that has one."""
 
+    def latest_of_entry(complete: DataFrame) -> DataFrame:
+        newest = complete.groupBy(*RANK_ENTRY).agg(F.max("pull_id").alias("pull_id"))
+        return due.withColumn("spec_fields", spec_fields()).join(newest, list(RANK_ENTRY)).select(*_PAGE_CONTEXT)
 
-def _latest_pulls(due: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The due entries that have a complete pull, with the latest one's `pull_id`, and the bodies of its pages."""
-    asked = lookup(pull_requests(responses), due.select(*RANK_ENTRY), RANK_ENTRY, "left_semi")
-    asked = materialize(asked, "rank-pulls")
-    responses = responses_of(responses, asked)
-    pages = complete_pages(responses, asked, RANK)
-    newest = only_complete(asked, pages).groupBy(*RANK_ENTRY).agg(F.max("pull_id").alias("pull_id"))
-    pulled = due.withColumn("spec_fields", F.array_union("dimensions", "measures")).join(newest, list(RANK_ENTRY))
-    pulled = materialize(pulled.select(*_PAGE_CONTEXT), "rank-choice")
-    return pulled, with_bodies(pages.join(pulled, "pull_id"), responses).select(*_PAGE_CONTEXT, "body")
+    responses = of_feed(responses, RANK)
+    asked = pull_requests(responses, [*RANK_ENTRY, "page_size"]).join(due, list(RANK_ENTRY), "left_semi")
+    return choose_pulls(asked, responses, RANK, latest_of_entry)
 
 
-def _stage(bodies: DataFrame, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
-    """The distinct typed rows. Those with a `reason` are not to be published, and keep their raw `element`."""
+def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
+    """The distinct typed rows. Those with a `reason` are not to be published, and keep their `element` as sent."""
     time = F.col(TIME)
-    reason = F.when(time.isNull(), "invalid_time").when(~time.between(F.col("first_day"), F.col("last_day")), "out_of_range")
+    was_asked_for = time.between(F.col("first_day"), F.col("last_day"))
+    reason = F.when(time.isNull(), "invalid_time").when(~was_asked_for, "out_of_range")
     rows = (
-        flatten_rank_pages(bodies, columns)
-        .withColumns({"reason": reason, "element": F.when(reason.isNotNull(), F.col("element"))})
+        flatten_rank_pages(chosen.bodies(*_PAGE_CONTEXT), columns)
+        .withColumns({"reason": reason, "element": F.when(reason.isNotNull(), F.to_json("element"))})
         .drop("grain", "first_day", "last_day")
         .distinct()
     )
     return materialize(stamp_lineage(rows, run_date), "rank-rows", partition_by="sql_table_name")
 
 
-def _set_aside(staged: DataFrame, pulled: DataFrame, output: str) -> None:
-    rejected = staged.where(F.col("reason").isNotNull()).select(*RANK_ENTRY, "pull_id", "reason", "element", "time_stamp")
-    table = Table(staged.sparkSession, f"{output}/quarantine/rank_elements", rejected.schema, "time_stamp")
-    table.replace(rejected, pulled.select("pull_id"))
+def _set_aside(staged: DataFrame, pulls: DataFrame, output: str) -> None:
+    rejected = staged.select(*RANK_ENTRY, "pull_id", "reason", "element", "time_stamp").dropna(subset="reason")
+    table = Table(staged.sparkSession, f"{output}/quarantine/rank_elements", rejected.schema, "reason", LOAD_STAMPS)
+    table.replace(rejected, pulls.select("pull_id"))
 
 
 def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequence[str] = DATASETS) -> Published:
@@ -105,38 +116,38 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     go to `quarantine/rank_elements`.
     """
     spark = inputs.spark
-    store = FeedStore(spark, output, RANK, RANK_ENTRY)
-    dataset, status = F.coalesce("dataset", F.lit("")), F.col("status")
-    entries = materialize(
-        rank_entries(store.current_registry(inputs["rank_registry"]), run_date)
-        .where(dataset.isin(*datasets) | ~dataset.isin(*DATASETS))
-        .withColumn("status", F.when(status.isin("due", "current") & ~dataset.isin(*DATASETS), "unknown_dataset").otherwise(status)),
-        "rank-entries",
-    )
-    due = entries.where(status == "due")
-    targets, (pulled, bodies) = run_together(
-        spark, [partial(table_fields, entries), partial(_latest_pulls, due, of_feed(inputs["report_responses"], RANK))]
+    store = feed_store(spark, output, RANK)
+    registered = rank_entries(store.current_registry(inputs["rank_registry"]), run_date)
+    entries = materialize(of_datasets(registered, datasets), "rank-entries")
+    due = entries.where(F.col("status") == "due")
+    targets, chosen = run_together(
+        spark, [partial(table_fields, entries), partial(_latest_pulls, due, inputs["report_responses"])]
     )
     columns = field_columns(
         (field for target in targets for field in target.dimensions),
         (field for target in targets for field in target.measures),
         _WORKING_COLUMNS,
     )
-    staged = _stage(bodies, columns, run_date)
+    staged = _stage(chosen, columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
     layouts = {target.sql_table_name: partial(_to_table_columns, target, columns) for target in targets}
-    scope = pending_periods(pulled).withColumnsRenamed(LINEAGE_COLUMNS)
-    counts = count_rows(accepted, RANK_ENTRY, TIME)
+    scope = pending_periods(chosen.pulls).withColumnsRenamed(LINEAGE_COLUMNS)
     tables, _ = run_together(
-        spark, [partial(publish_targets, store, accepted, scope, layouts, TIME), partial(_set_aside, staged, pulled, output)]
+        spark,
+        [
+            partial(publish_targets, store, accepted, scope, layouts, TIME),
+            partial(_set_aside, staged, chosen.pulls, output),
+        ],
     )
-    not_pulled = due.join(pulled, list(RANK_ENTRY), "left_anti").withColumn("status", F.lit("no_complete_pull"))
+    counts = count_rows(accepted, RANK_ENTRY, TIME)
+    not_pulled = due.join(chosen.pulls, list(RANK_ENTRY), "left_anti").withColumn("status", F.lit("no_complete_pull"))
     store.log(stack([complete_rows(counts), rejections(entries, run_date), rejections(not_pulled, run_date)]))
 
+    outcome = advance_marks(entries.select(*RANK_ENTRY, "status", "mark"), counts, RANK_ENTRY)
     working_names = {stored: name for name, stored in LINEAGE_COLUMNS.items()}
     read = partial(read_targets, tables, accepted, lambda _, stored: stored.withColumnsRenamed(working_names))
-    return Published(store, tables, advance_marks(entries.select(*RANK_ENTRY, "status", "mark"), counts, RANK_ENTRY), read)
+    return Published(store, tables, outcome, read)
 
 
 def load_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequence[str] = DATASETS) -> Published:
@@ -154,7 +165,7 @@ def update_registry_copy(registry: DataFrame, loaded: DataFrame, output: str) ->
 
     Entries that the copy lacks are added. Marks never go back, and nothing else changes. Returns the copy.
     """
-    entries = registry.distinct().withColumn("bucket", F.pmod(F.xxhash64(*RANK_ENTRY), F.lit(REGISTRY_BUCKETS)).cast("int"))
+    entries = registry.distinct().withColumn("bucket", hash_bucket(RANK_ENTRY, REGISTRY_BUCKETS))
     copy = Table(registry.sparkSession, f"{output}/registries/rank", entries.schema, "bucket")
     copy.append(entries.join(copy.read(), list(RANK_ENTRY), "left_anti").select(*entries.columns))
     moved = materialize(

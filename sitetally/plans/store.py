@@ -21,12 +21,17 @@ from pyspark.sql.types import StructType
 
 from sitetally.naming import folder_name
 from sitetally.operators.joins import stack
-from sitetally.operators.registry import mark
+from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
+from sitetally.operators.rank_specs import RANK_ENTRY
+from sitetally.operators.registry import DAILY_ENTRY, mark
 from sitetally.parallel import run_together
 from sitetally.sources.tables import Log, Table
 
 COMPLETE, ERROR = "Complete", "Error"
+# The run date's column, under both of the names that target tables have for it.
+LOAD_STAMPS = ("time_stamp", "timeStamp")
 
+_ENTRY_KEYS = {SEARCH: ("client_id",), TRAFFIC: DAILY_ENTRY, RANK: RANK_ENTRY}
 _MARKS = "client_id bigint, account_id string, sql_table_name string, new_mark date"
 _AUDIT = """
     run_id string, logged_at timestamp, client_id bigint, account_id string, table_name string, date date,
@@ -44,7 +49,7 @@ class FeedStore:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def table(self, name: str, schema: StructType, partition_by: str) -> Table:
-        return Table(self.spark, f"{self.output}/{self.feed}/{folder_name(name)}", schema, partition_by)
+        return Table(self.spark, f"{self.output}/{self.feed}/{folder_name(name)}", schema, partition_by, LOAD_STAMPS)
 
     def current_registry(self, registry: DataFrame) -> DataFrame:
         """The registry with each `last_pull_date` replaced by the stored mark, where that is later."""
@@ -53,7 +58,8 @@ class FeedStore:
         stored = self._marks.read().groupBy(*self.keys).agg(F.max("new_mark").alias("new_mark"))
         is_behind = mark().isNull() | (mark() < F.col("new_mark"))
         current = F.coalesce(F.when(is_behind, F.col("new_mark").cast("string")), "last_pull_date")
-        return registry.join(stored, list(self.keys), "left").withColumn("last_pull_date", current).select(*registry.columns)
+        updated = registry.join(stored, list(self.keys), "left").withColumn("last_pull_date", current)
+        return updated.select(*registry.columns)
 
     def store_marks(self, outcome: DataFrame) -> None:
         """Store the `new_mark` of each entry where it is later than its `mark`."""
@@ -77,6 +83,11 @@ class FeedStore:
         return Log(self.spark, f"{self.output}/audit_log/feed={self.feed}", StructType.fromDDL(_AUDIT))
 
 
+def feed_store(spark: SparkSession, output: str, feed: str, name: str | None = None) -> FeedStore:
+    """The store of a feed's load, or of another job, called `name`, that works through the same registry."""
+    return FeedStore(spark, output, name or feed, _ENTRY_KEYS[feed])
+
+
 @dataclass(frozen=True)
 class Published:
     """A run whose rows are in its tables. Until `commit`, the next run will do the same work again."""

@@ -15,10 +15,10 @@ from sitetally.operators.joins import stack
 from sitetally.operators.pulls import TRAFFIC
 from sitetally.operators.registry import DAILY_ENTRY, traffic_entries
 from sitetally.operators.rows import collect_definitions
-from sitetally.operators.traffic_specs import report_definitions
+from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.parallel import run_together
-from sitetally.plans.loading import DailyPulls, daily_outcome, failures
-from sitetally.plans.store import FeedStore, Published, complete_rows, count_rows, publish_targets, read_targets
+from sitetally.plans.loading import daily_outcome, daily_pulls, failures
+from sitetally.plans.store import Published, complete_rows, count_rows, feed_store, publish_targets, read_targets
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.scratch import materialize
 
@@ -52,40 +52,45 @@ class _Layout:
         )
 
 
-def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
-    """Publish and log each ready entry's pending days, without moving any mark. An entry fails on its own."""
-    spark, catalog = inputs.spark, inputs["traffic_catalog"]
-    store = FeedStore(spark, output, TRAFFIC, DAILY_ENTRY)
+def _entries_to_load(registry: DataFrame, inputs: Inputs) -> DataFrame:
+    """The runnable entries, stored, with the width of their report and what, if anything, stands in their way."""
     status = F.col("status")
-    entries = traffic_entries(store.current_registry(inputs["traffic_registry"]), catalog, inputs["list_responses"]).select(
+    entries = traffic_entries(registry, inputs["traffic_catalog"], inputs["list_responses"]).select(
         *DAILY_ENTRY,
         "mark",
         "site_url",
-        F.array_size("dimensions").alias("dimension_count"),
-        F.array_size("metrics").alias("metric_count"),
+        *report_width(),
         F.when(status == "unknown_table", status).alias("cannot_start"),
         F.when(status == "no_profile", status).alias("cannot_pull"),
     )
-    entries, definitions = run_together(
-        spark,
-        [
-            partial(materialize, entries, "traffic-entries"),
-            partial(collect_definitions, report_definitions(catalog).where(~F.col("conflicting"))),
-        ],
+    return materialize(entries, "traffic-entries")
+
+
+def _layouts(catalog: DataFrame) -> dict[str, _Layout]:
+    definitions = collect_definitions(report_definitions(catalog).where(~F.col("conflicting")))
+    return {definition.sql_table_name: _Layout.of(definition) for definition in definitions}
+
+
+def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
+    """Publish and log each ready entry's pending days, without moving any mark. An entry fails on its own."""
+    spark = inputs.spark
+    store = feed_store(spark, output, TRAFFIC)
+    registry = store.current_registry(inputs["traffic_registry"])
+    entries, layouts = run_together(
+        spark, [partial(_entries_to_load, registry, inputs), partial(_layouts, inputs["traffic_catalog"])]
     )
     ready = entries.where(F.coalesce("cannot_start", "cannot_pull").isNull()).drop("cannot_start", "cannot_pull")
-    pulls = DailyPulls(ready, inputs["report_responses"], TRAFFIC, run_date)
-    rows = flatten_traffic_pages(pulls.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
+    chosen = daily_pulls(ready, inputs["report_responses"], TRAFFIC, run_date)
+    rows = flatten_traffic_pages(chosen.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
     staged = materialize(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
 
-    layouts = {definition.sql_table_name: _Layout.of(definition) for definition in definitions}
     shapes = {name: layout.to_columns for name, layout in layouts.items()}
     counts = count_rows(staged, DAILY_ENTRY)
     tables, outcome = run_together(
         spark,
         [
-            partial(publish_targets, store, staged, pulls.days.select(*DAILY_ENTRY, "date"), shapes, "date"),
-            partial(daily_outcome, entries, pulls.days, counts, run_date),
+            partial(publish_targets, store, staged, chosen.pulls.select(*DAILY_ENTRY, "date"), shapes, "date"),
+            partial(daily_outcome, entries, chosen.pulls, counts, run_date),
         ],
     )
     store.log(stack([complete_rows(counts), failures(outcome)]))

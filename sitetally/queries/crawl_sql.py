@@ -30,7 +30,8 @@ CRAWL_ERROR_CHANGES = f"""WITH {ERRORS},
 listed AS (SELECT DISTINCT age, client_id, error_category, page_url FROM samples WHERE page_url IS NOT NULL)
 SELECT client_id, error_category, page_url,
        CASE WHEN p.age IS NULL THEN 'new' WHEN c.age IS NULL THEN 'fixed' ELSE 'open' END AS status
-FROM (FROM listed WHERE age = 1) c FULL JOIN (FROM listed WHERE age = 2) p USING (client_id, error_category, page_url)"""
+FROM (FROM listed WHERE age = 1) c
+FULL JOIN (FROM listed WHERE age = 2) p USING (client_id, error_category, page_url)"""
 
 CRAWL_ERROR_IMPACT = f"""WITH {ERRORS}, {SEARCHES}, {HITS},
 broken AS (
@@ -40,7 +41,8 @@ broken AS (
 searched AS (
     SELECT client_id, {_path("page")} AS path, sum(clicks) AS clicked, sum(impressions) AS seen
     FROM searches GROUP BY ALL),
-viewed AS (SELECT client_id, {_path("page")} AS path, count(*) AS views FROM hits WHERE hit_type = 'pageview' GROUP BY ALL)
+viewed AS (
+    SELECT client_id, {_path("page")} AS path, count(*) AS views FROM hits WHERE hit_type = 'pageview' GROUP BY ALL)
 SELECT client_id, path, categories, coalesce(clicked, 0)::BIGINT AS clicks, coalesce(seen, 0)::BIGINT AS impressions,
        coalesce(views, 0) AS pageviews
 FROM broken LEFT JOIN searched USING (client_id, path) LEFT JOIN viewed USING (client_id, path)"""

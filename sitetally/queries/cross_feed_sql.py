@@ -13,7 +13,8 @@ def _path(page: str) -> str:
 
 
 def _coverage(feed: str, log: str) -> str:
-    return f"""SELECT '{feed}' AS feed, client_id, coalesce(entries, 0) AS entry_count, coalesce(logged, 0) AS row_count,
+    return f"""
+SELECT '{feed}' AS feed, client_id, coalesce(entries, 0) AS entry_count, coalesce(logged, 0) AS row_count,
        oldest_mark, last_data_date,
        CASE WHEN entries IS NULL THEN 'unregistered' WHEN logged IS NULL THEN 'no_data' ELSE 'ok' END AS status
 FROM (SELECT client_id, count(*) AS entries, min({MARK}) AS oldest_mark
@@ -54,7 +55,8 @@ LEFT JOIN owners USING (client_id) WHERE week_start + 6 < {TODAY}"""
 
 UNTRACKED_QUERIES = f"""WITH {SEARCHES},
 tracked AS (SELECT client_id, {term("keyword")} AS term FROM rank_observations),
-terms AS (SELECT client_id, {term("query")} AS term, {RATES}, count(DISTINCT query) AS spellings FROM searches GROUP BY ALL)
+terms AS (
+    SELECT client_id, {term("query")} AS term, {RATES}, count(DISTINCT query) AS spellings FROM searches GROUP BY ALL)
 SELECT * EXCLUDE (ctr)
 FROM terms SEMI JOIN tracked any_keyword USING (client_id) ANTI JOIN tracked USING (client_id, term)
 WHERE term <> '' AND clicks > 0"""

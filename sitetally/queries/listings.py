@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.models.listing_match import learn_matches
 from sitetally.operators import clusters, listings
 from sitetally.operators.listings import LOCATION
 from sitetally.plans.exports import export_ratings
-from sitetally.queries.defaults import output_folder
+from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import save_snapshot
 
@@ -36,6 +38,14 @@ def location_lookup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.with_lookup_urls(_sheet(spark, data_dir).select(*LOCATION))
 
 
+def listing_fetch_plan(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, max_age_days: int = 30
+) -> DataFrame:
+    """The search addresses to fetch next, each once: those that were never fetched, only failed, or have gone stale."""
+    fresh_from = run_date - timedelta(days=max_age_days)
+    return listings.searches_to_fetch(_sheet(spark, data_dir), _pages(spark, data_dir), fresh_from)
+
+
 def listing_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result card of every stored page, with its hotel name and rating."""
     return listings.first_cards(_pages(spark, data_dir)).drop("fetched_at")

@@ -1,12 +1,23 @@
 """The results of `listings` in DuckDB SQL. Those that read HTML or score names have none."""
 
+from sitetally.queries.shared_sql import TODAY
+
 _TOKENS = r"regexp_extract_all(replace(hotel_name, '&', '&amp;'), '[^\s\v\x{85}\p{Z}]+')"
 
 LOCATION_LOOKUP_URLS = rf"""WITH cleaned AS (
     SELECT location_id, hotel_name, city_id,
            array_to_string(list_filter(tokens, lambda token, place:
-               token NOT IN ('/', '\', '-', '!', 'hotel', 'Hotel') OR list_position(tokens, token) < place), ' ') AS clean_name
+               token NOT IN ('/', '\', '-', '!', 'hotel', 'Hotel') OR list_position(tokens, token) < place), ' ')
+           AS clean_name
     FROM (SELECT *, {_TOKENS} AS tokens FROM hotel_locations))
 SELECT *, 'https://stays.example/results/?rooms=1&adults=2&hotel_name=' || replace(clean_name, ' ', '%20')
           || '&city_id=' || city_id AS url
 FROM cleaned"""
+
+LISTING_FETCH_PLAN = f"""
+SELECT url, count(DISTINCT location_id) AS location_count,
+       timezone('UTC', max(fetched_at) FILTER (html IS NOT NULL))::DATE AS last_page_date,
+       CASE WHEN count(fetch_id) = 0 THEN 'never_fetched' WHEN last_page_date IS NULL THEN 'failed'
+            WHEN last_page_date < {TODAY} - 30 THEN 'stale' END AS reason
+FROM ({LOCATION_LOOKUP_URLS}) LEFT JOIN listing_pages USING (url)
+WHERE url IS NOT NULL GROUP BY url HAVING reason IS NOT NULL"""

@@ -1,34 +1,10 @@
 """The results of `loads` in DuckDB SQL."""
 
-from sitetally.operators.rank_specs import KEYWORD, KEYWORD_GROUP, TIME, standard_columns
+from sitetally.operators.rank_specs import KEYWORD, KEYWORD_GROUP
 from sitetally.queries.registries_sql import RANK_ENTRIES, SETUP
-from sitetally.queries.responses_sql import PULLS
+from sitetally.queries.responses_sql import PERIODS, PULLS, SEARCH_FIGURES, TRAFFIC_CELLS, rank_fields
 from sitetally.queries.shared_sql import TODAY
 
-SEARCH_FIGURES = """element ->> '$.keys[0]' AS pagepath,
-    TRY_CAST(element ->> 'clicks' AS BIGINT) AS clicks, TRY_CAST(element ->> 'impressions' AS BIGINT) AS impressions,
-    TRY_CAST(element ->> 'ctr' AS DOUBLE) AS ctr, TRY_CAST(element ->> 'position' AS DOUBLE) AS position"""
-
-TRAFFIC_CELLS = """[json_extract_string(element, i) FOR i IN range(len(dimensions))] AS dimension_values,
-    [TRY_CAST(json_extract_string(element, len(dimensions) + i) AS DOUBLE) FOR i IN range(len(metrics))] AS metric_values"""
-
-PERIODS = """periods AS (
-    SELECT 'weekly' AS grain, strftime(day, '%G%V') AS period, day::DATE AS time
-    FROM range(DATE '1900-01-01', DATE '2200-01-01', INTERVAL 7 DAY) AS mondays(day)
-    UNION ALL
-    SELECT 'monthly', strftime(day, '%Y%m'), day::DATE
-    FROM range(DATE '1900-01-01', DATE '2200-01-01', INTERVAL 1 MONTH) AS months(day))"""
-
-
-def rank_fields(dataset: str) -> str:
-    """The select list that reads a dataset's standard columns from an `element`."""
-    return ",\n".join(
-        TIME
-        if field == TIME
-        else f"CASE WHEN '{field}' IN listed THEN TRY_CAST(element ->> '$.\"{field}\"' AS {kind}) END AS {name}"
-        for field, (name, kind) in standard_columns(dataset).items()
-    )
-
 
 def _rank_rows(dataset: str) -> str:
     return f"""{dataset}_rows AS (
@@ -86,7 +62,8 @@ FROM all_rows GROUP BY ALL"""
 SEARCH_LOAD_RESTART = f"""{LOADS},
 stops AS (SELECT DISTINCT client_id, error_date FROM days WHERE feed = 'search')
 SELECT client_id,
-       coalesce(max(date) FILTER (error_date IS NULL OR (error_date >= {TODAY} - 4 AND date < {TODAY} - 4)), mark) AS mark,
+       coalesce(max(date) FILTER (error_date IS NULL OR (error_date >= {TODAY} - 4 AND date < {TODAY} - 4)),
+                mark) AS mark,
        count(date) AS row_count, count(DISTINCT date) AS day_count,
        coalesce(sum(clicks), 0)::BIGINT AS clicks, coalesce(sum(impressions), 0)::BIGINT AS impressions
 FROM search_entries LEFT JOIN stops USING (client_id) LEFT JOIN search_rows USING (client_id)
@@ -102,10 +79,12 @@ progress AS (
     SELECT client_id, sql_table_name, min(error_date) AS stopped_on,
            count(*) FILTER (error_date IS NULL OR date < error_date) AS day_count
     FROM days WHERE feed = 'traffic' GROUP BY ALL),
-received AS (SELECT client_id, sql_table_name, count(*) AS row_count, max(date) AS newest FROM traffic_rows GROUP BY ALL),
+received AS (
+    SELECT client_id, sql_table_name, count(*) AS row_count, max(date) AS newest FROM traffic_rows GROUP BY ALL),
 outcome AS (
     SELECT *, if(mark IS NULL OR status = 'unknown_table', {TODAY}, stopped_on) AS error_date
-    FROM setup LEFT JOIN progress USING (client_id, sql_table_name) LEFT JOIN received USING (client_id, sql_table_name))
+    FROM setup LEFT JOIN progress USING (client_id, sql_table_name)
+    LEFT JOIN received USING (client_id, sql_table_name))
 SELECT client_id, sql_table_name, if(error_date IS NULL, 'Complete', 'Error') AS status, error_date,
        coalesce(day_count, 0) AS days_loaded, coalesce(row_count, 0) AS rows_loaded,
        if(error_date IS NULL, coalesce(newest, mark), mark) AS new_mark

@@ -21,7 +21,8 @@ pending_checks AS (
 
 
 def visits(rank: str) -> str:
-    return f"coalesce(sum(search_volume * 30 * (11 - {rank}) * (11 - {rank})) FILTER ({rank} BETWEEN 1 AND 10), 0) / 10000"
+    points = f"30 * (11 - {rank}) * (11 - {rank})"
+    return f"coalesce(sum(search_volume * {points}) FILTER ({rank} BETWEEN 1 AND 10), 0) / 10000"
 
 
 _SUMMARY = "count(*) AS keyword_count, avg(rank) AS avg_rank, avg(blended_rank) AS avg_blended_rank"

@@ -7,15 +7,28 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.operators import registry
+from sitetally.operators import health, registry
 from sitetally.operators.joins import stack_labelled
-from sitetally.operators.pulls import SEARCH, TRAFFIC
+from sitetally.operators.pulls import FEEDS, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY, flag_shared_columns, spec_columns
 from sitetally.operators.registry import DAILY_ENTRY
-from sitetally.queries.defaults import RUN_DATE
+from sitetally.plans import fetching
+from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
 
 
+def registry_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every entry of the three registries, showing unreadable and old marks and entries that were made twice."""
+    inputs = Inputs(spark, data_dir)
+    return health.registered_entries({feed: inputs[f"{feed}_registry"] for feed in FEEDS}, run_date)
+
+
+def report_catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable traffic and rank report definition, with the number of entries that load it."""
+    inputs = Inputs(spark, data_dir)
+    return health.reports_in_use(inputs["traffic_catalog"], inputs["traffic_registry"], inputs["rank_registry"])
+
+
 def pending_day_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The days that the search and traffic loads still have to request for each entry."""
     inputs = Inputs(spark, data_dir)
@@ -34,6 +47,13 @@ def pending_period_bounds(spark: SparkSession, data_dir: str, run_date: date = R
     return entries.select(*RANK_ENTRY, "grain", "start_period", "end_period", "status", "first_day")
 
 
+def pending_requests(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """The requests, with their parameters, that would fetch everything that the three loads still lack."""
+    return fetching.pending_requests(Inputs(spark, data_dir), output_folder(spark, output), run_date)
+
+
 def traffic_client_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runnable traffic entry normalized, with its profile, and whether it is ready to load."""
     inputs = Inputs(spark, data_dir)

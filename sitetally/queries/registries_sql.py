@@ -37,7 +37,8 @@ keyed AS (
 setup AS (
     SELECT *, CASE WHEN metrics IS NULL THEN 'unknown_table'
                    WHEN has_profile IS NULL THEN 'no_profile' ELSE 'ready' END AS status
-    FROM keyed LEFT JOIN profiles USING (account_id, property_id, view_id) LEFT JOIN definitions USING (sql_table_name))"""
+    FROM keyed LEFT JOIN profiles USING (account_id, property_id, view_id)
+    LEFT JOIN definitions USING (sql_table_name))"""
 
 RANK_ENTRIES = f"""specs AS MATERIALIZED (
     SELECT DISTINCT client_id, account_id, sql_table_name, {MARK} AS mark,
@@ -61,6 +62,23 @@ rank_entries AS (
                    WHEN start_period >= end_period THEN 'current' ELSE 'due' END AS status
     FROM bounded)"""
 
+REGISTRY_SCAN = f"""
+SELECT feed, client_id, account_id, sql_table_name, last_pull_date, {MARK} AS mark,
+       ({TODAY} - mark)::INT AS mark_age_days, count(*) AS copies
+FROM (SELECT 'search' AS feed, 'search_pages' AS sql_table_name, * FROM search_registry
+      UNION ALL BY NAME SELECT 'traffic' AS feed, * FROM traffic_registry
+      UNION ALL BY NAME SELECT 'rank' AS feed, * FROM rank_registry)
+GROUP BY feed, client_id, account_id, sql_table_name, last_pull_date"""
+
+REPORT_CATALOG_SCAN = f"""WITH {RUNNABLE_ENTRIES}, {DEFINITIONS}, {RANK_ENTRIES}
+SELECT 'traffic' AS feed, sql_table_name, NULL::VARCHAR AS dataset, 'daily' AS grain, dimensions, metrics AS measures,
+       filters, segments, count(client_id) AS entry_count
+FROM definitions LEFT JOIN runnable USING (sql_table_name) GROUP BY ALL
+UNION ALL
+SELECT 'rank', sql_table_name, dataset, spec ->> '$.dimensionOptions.time', list_sort(list_distinct(dimensions)),
+       list_sort(list_distinct(measures)), spec ->> 'filter', NULL, count(*)
+FROM rank_entries WHERE spec IS NOT NULL GROUP BY ALL"""
+
 PENDING_DAY_PLAN = f"""WITH {PENDING}
 SELECT feed, client_id, sql_table_name, date, mark,
        (count(*) OVER (PARTITION BY feed, client_id, sql_table_name))::INT AS days_behind
@@ -71,6 +89,27 @@ SELECT client_id, account_id, sql_table_name, grain, start_period, end_period, s
        CASE WHEN status = 'due' THEN (date_trunc(unit, mark) + ('1 ' || unit)::INTERVAL)::DATE END AS first_day
 FROM rank_entries"""
 
+PENDING_REQUESTS = f"""WITH {SETUP}, {RANK_ENTRIES}
+SELECT feed, client_id, NULL::VARCHAR AS account_id, sql_table_name, date AS report_date, 5000 AS page_size,
+       json_object('siteUrl', site_url, 'startDate', date, 'endDate', date, 'dimensions', ['page'])::VARCHAR
+           AS parameters
+FROM pending JOIN search_registry USING (client_id) WHERE feed = 'search'
+UNION ALL
+SELECT feed, client_id, account_id, sql_table_name, date, 10000,
+       regexp_replace(json_object('ids', 'ga:' || view_id, 'start_date', date, 'end_date', date,
+                                  'metrics', array_to_string(metrics, ','),
+                                  'dimensions', array_to_string(dimensions, ','),
+                                  'filters', filters, 'segment', segments), ',"[a-z]+":null', '', 'g')
+FROM pending JOIN setup USING (client_id, sql_table_name) WHERE feed = 'traffic' AND status = 'ready'
+UNION ALL
+SELECT 'rank', client_id, account_id, sql_table_name, NULL, 1000,
+       json_object('dataset', dataset, 'dimension', list_sort(list_distinct(dimensions)),
+                   'measures', list_sort(list_distinct(measures)), 'dimensionOptions', json_object('time', grain),
+                   'filter', json_extract(spec, '$.filter[*]')
+                             || [json_array('time', 'gt', start_period::VARCHAR),
+                                 json_array('time', 'le', end_period::VARCHAR)])::VARCHAR
+FROM rank_entries WHERE status = 'due'"""
+
 TRAFFIC_CLIENT_SETUP = f"""WITH {SETUP}
 SELECT client_id, sql_table_name, site_url, key_file, account_id, property_id, view_id, profile_name, status
 FROM setup"""

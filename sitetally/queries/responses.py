@@ -5,37 +5,41 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sitetally.functions.dates import utc_date
-from sitetally.operators import catalogs
+from sitetally.operators import catalogs, flatten
 from sitetally.operators.health import coverage_gaps
-from sitetally.operators.joins import stack
+from sitetally.operators.joins import lookup, stack
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC, count_pulls, of_feed, pull_requests, walk_pulls
-from sitetally.operators.responses import bad_responses
+from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, spec_fields, standard_columns
+from sitetally.operators.registry import DAILY_ENTRY, rank_specs
+from sitetally.operators.responses import bad_responses, usable_pages
+from sitetally.operators.traffic_specs import report_definitions, report_width
+from sitetally.plans.fetching import land_pages
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.paging import RecordedReader, Retries, fetch_pages
-from sitetally.sources.tables import Table, save_snapshot
+from sitetally.sources.tables import save_snapshot
+
+
+def _responses(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    return of_feed(Inputs(spark, data_dir)["report_responses"], *feeds)
 
 
 def paged_feed_fetch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Replay every recorded request page by page with bounded retries, land the good pages, and list each page."""
     recorded = Inputs(spark, data_dir)["report_responses"]
     fetched = fetch_pages(pull_requests(recorded), RecordedReader(recorded), Retries(wait_seconds=0))
-    pages = fetched.responses.withColumn("fetch_date", utc_date("fetched_at"))
-    landing = Table(spark, f"{output_folder(spark, output)}/report_responses.parquet", pages.schema, "fetch_date")
-    landing.replace(pages, fetched.log.select("pull_id"))
+    land_pages(fetched, f"{output_folder(spark, output)}/report_responses.parquet")
     return fetched.log
 
 
 def _walked(spark: SparkSession, data_dir: str) -> DataFrame:
-    responses = of_feed(Inputs(spark, data_dir)["report_responses"], SEARCH)
+    responses = _responses(spark, data_dir, SEARCH)
     return walk_pulls(pull_requests(responses), responses).pulls
 
 
 def _counted(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
-    responses = of_feed(Inputs(spark, data_dir)["report_responses"], *feeds)
+    responses = _responses(spark, data_dir, *feeds)
     return count_pulls(pull_requests(responses), responses).pulls
 
 
@@ -54,6 +58,27 @@ def load_coverage_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return coverage_gaps(stack([_walked(spark, data_dir), _counted(spark, data_dir, TRAFFIC)]), run_date)
 
 
+def search_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every usable search response, loaded or not, to trace a figure back to the page that sent it."""
+    return flatten.flatten_search_pages(usable_pages(_responses(spark, data_dir, SEARCH), "client_id", "report_date"))
+
+
+def traffic_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every usable traffic response whose table the catalog defines, loaded or not."""
+    definitions = report_definitions(Inputs(spark, data_dir)["traffic_catalog"]).where("NOT conflicting")
+    widths = definitions.select("sql_table_name", *report_width())
+    pages = usable_pages(_responses(spark, data_dir, TRAFFIC), *DAILY_ENTRY, "report_date")
+    return flatten.flatten_traffic_pages(lookup(pages, widths, ["sql_table_name"]))
+
+
+def rank_response_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every usable rank response whose entry has a readable spec, loaded or not."""
+    entries = rank_specs(Inputs(spark, data_dir)["rank_registry"]).where("has_spec")
+    specs = entries.select(*RANK_ENTRY, "grain", spec_fields().alias("spec_fields"))
+    pages = usable_pages(_responses(spark, data_dir, RANK), *RANK_ENTRY)
+    return flatten.flatten_rank_pages(lookup(pages, specs, RANK_ENTRY), standard_columns(*DATASETS)).drop("element")
+
+
 def response_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine every unusable response with its reason, and tell which a later try made good."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,35 @@
 """The results of `responses` in DuckDB SQL."""
 
+from sitetally.operators.rank_specs import DATASETS, TIME, standard_columns
+from sitetally.queries.registries_sql import DEFINITIONS, RANK_ENTRIES
 from sitetally.queries.shared_sql import LISTINGS, NEWEST_FIRST, TODAY, is_object
 
+SEARCH_FIGURES = """element ->> '$.keys[0]' AS pagepath,
+    TRY_CAST(element ->> 'clicks' AS BIGINT) AS clicks, TRY_CAST(element ->> 'impressions' AS BIGINT) AS impressions,
+    TRY_CAST(element ->> 'ctr' AS DOUBLE) AS ctr, TRY_CAST(element ->> 'position' AS DOUBLE) AS position"""
+
+TRAFFIC_CELLS = """[json_extract_string(element, i) FOR i IN range(len(dimensions))] AS dimension_values,
+    [TRY_CAST(json_extract_string(element, len(dimensions) + i) AS DOUBLE)
+     FOR i IN range(len(metrics))] AS metric_values"""
+
+PERIODS = """periods AS (
+    SELECT 'weekly' AS grain, strftime(day, '%G%V') AS period, day::DATE AS time
+    FROM range(DATE '1900-01-01', DATE '2200-01-01', INTERVAL 7 DAY) AS mondays(day)
+    UNION ALL
+    SELECT 'monthly', strftime(day, '%Y%m'), day::DATE
+    FROM range(DATE '1900-01-01', DATE '2200-01-01', INTERVAL 1 MONTH) AS months(day))"""
+
+
+def rank_fields(*datasets: str) -> str:
+    """The select list that reads the datasets' standard columns from an `element`."""
+    return ",\n".join(
+        TIME
+        if field == TIME
+        else f"CASE WHEN '{field}' IN listed THEN TRY_CAST(element ->> '$.\"{field}\"' AS {kind}) END AS {name}"
+        for field, (name, kind) in standard_columns(*datasets).items()
+    )
+
+
 TRIES = f"""tries AS MATERIALIZED (
     SELECT DISTINCT *, CASE WHEN http_status = 200 AND {is_object("body")} THEN body END AS answer
     FROM report_responses),
@@ -80,6 +108,27 @@ SELECT feed, client_id, sql_table_name, min(day) AS gap_start, max(day) AS gap_e
        coalesce(sum(asked), 0)::BIGINT AS failed_pulls
 FROM missing GROUP BY feed, client_id, sql_table_name, run"""
 
+SENT = f"{TRIES}, sent AS (SELECT *, unnest(elements) AS element FROM measured)"
+
+SEARCH_RESPONSE_FLATTEN = f"""WITH {SENT}
+SELECT client_id, report_date, pull_id, start_row, response_id, (place - 1)::INT AS row_index, {SEARCH_FIGURES}
+FROM (SELECT *, unnest(elements) AS element, generate_subscripts(elements, 1) AS place FROM measured)
+WHERE feed = 'search'"""
+
+TRAFFIC_RESPONSE_FLATTEN = f"""WITH {SENT}, {DEFINITIONS}
+SELECT sql_table_name, client_id, report_date, pull_id, start_row, response_id, {TRAFFIC_CELLS}
+FROM sent JOIN definitions USING (sql_table_name) WHERE feed = 'traffic'"""
+
+RANK_RESPONSE_FLATTEN = f"""WITH {SENT}, {RANK_ENTRIES}, {PERIODS},
+with_specs AS (
+    SELECT *, dimensions || measures AS listed, element ->> 'time' AS period
+    FROM sent JOIN rank_entries USING (client_id, account_id, sql_table_name) WHERE feed = 'rank' AND spec IS NOT NULL),
+typed AS (
+    SELECT struct_pack(client_id, account_id, sql_table_name, pull_id, start_row, response_id, grain) AS origin,
+           {rank_fields(*DATASETS)}
+    FROM with_specs LEFT JOIN periods USING (grain, period))
+SELECT origin.*, time, * EXCLUDE (origin, time) FROM typed"""
+
 RESPONSE_QUARANTINE = f"""WITH responses AS (
     SELECT DISTINCT 'report_responses' AS source_table, response_id, feed AS kind, client_id, http_status, body,
            fetched_at, [pull_id::VARCHAR, start_row::VARCHAR] AS request

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from sitetally.functions.conditions import Condition
-from sitetally.models.click_curve import fit_click_curves
+from sitetally.models.click_curve import click_shortfall, fit_click_curves
 from sitetally.operators import classify, clusters, estimates, search
 from sitetally.plans.log_reports import report_search
 from sitetally.queries.defaults import RUN_DATE, output_folder
@@ -23,6 +23,11 @@ def _registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir)["search_registry"]
 
 
+def search_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's daily clicks, impressions, ctr and position over the whole log, whatever the marks say."""
+    return search.daily_performance(_log(spark, data_dir))
+
+
 def search_incremental_report(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
@@ -70,6 +75,11 @@ def brand_share_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify.brand_share(_log(spark, data_dir), _registry(spark, data_dir))
 
 
+def brand_term_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search demand that each brand term makes branded, to find terms that are unused or match too loosely."""
+    return classify.brand_term_demand(_log(spark, data_dir), _registry(spark, data_dir))
+
+
 def top_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's ten best branded and ten best unbranded queries of each month."""
     return classify.top_queries(_log(spark, data_dir), _registry(spark, data_dir))
@@ -99,3 +109,8 @@ def click_curve_fit(spark: SparkSession, data_dir: str, output: str | None = Non
     """Learn and store each device's click curve, which visit estimates need."""
     curves = fit_click_curves(_log(spark, data_dir))
     return save_snapshot(curves, f"{output_folder(spark, output)}/models/click_curves").drop("basis_points")
+
+
+def page_click_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's clicks beside those that its positions should earn, to find results that searchers pass over."""
+    return click_shortfall(_log(spark, data_dir), click_curve_fit(spark, data_dir))

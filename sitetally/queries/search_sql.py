@@ -15,6 +15,8 @@ shares AS (
     FROM searches WHERE query IS NOT NULL AND page IS NOT NULL GROUP BY 1, 2, 3),
 ties AS (FROM shares WHERE seen > 0 AND seen * 5 >= query_total)"""
 
+SEARCH_PERFORMANCE = f"WITH {SEARCHES} SELECT client_id, ts::DATE AS date, page, {RATES} FROM searches GROUP BY ALL"
+
 SEARCH_INCREMENTAL_REPORT = f"""WITH {SEARCHES}, {SEARCH_ENTRIES}
 SELECT client_id, 'auto' AS input_type, {TODAY} AS time_stamp, ts::DATE AS date, page AS pagepath, {RATES}
 FROM searches JOIN search_entries USING (client_id)

@@ -28,7 +28,8 @@ def traffic_sessions(spark: SparkSession, data_dir: str, output: str | None = No
     """Write and return the session table: each session's first-hit attributes and totals."""
     sessions = build_sessions(_hits(spark, data_dir))
     who = [*SESSION, "visitor_id"]
-    return save_snapshot(sessions.select(*who, *sessions.drop(*who).columns), f"{output_folder(spark, output)}/sessions")
+    ordered = sessions.select(*who, *sessions.drop(*who).columns)
+    return save_snapshot(ordered, f"{output_folder(spark, output)}/sessions")
 
 
 def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:

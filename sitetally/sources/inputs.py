@@ -24,16 +24,17 @@ class Inputs:
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
+        schema = StructType.fromDDL(INPUT_SCHEMAS[table])
         if table in self.overrides:
-            return conform(self.overrides[table], StructType.fromDDL(INPUT_SCHEMAS[table]))
-        return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self._path(table))
+            return conform(self.overrides[table], schema)
+        return self.spark.read.schema(schema).parquet(self.path_of(table)).select(*schema.names)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in a table's folder as a stream, oldest first."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self._path(table))
+        return reader.parquet(self.path_of(table))
 
-    def _path(self, table: str) -> str:
+    def path_of(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"

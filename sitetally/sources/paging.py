@@ -28,7 +28,10 @@ ship_with_tasks(__name__)
 
 Request = dict[str, Any]
 
-_FETCHED = "pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint, content string"
+DEFAULT_CONNECTIONS = 64
+
+_FETCHED = """
+    pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint, content string"""
 _FETCHED_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string())
 _BATCH_ROWS, _BATCH_CHARACTERS = 10_000, 16_000_000
 
@@ -41,6 +44,9 @@ class Retries:
     wait_seconds: float = 1.0
 
 
+DEFAULT_RETRIES = Retries()
+
+
 class Page(NamedTuple):
     """A successful try. `content` is the body, or whatever the reader needs in order to find it again."""
 
@@ -69,8 +75,8 @@ class PageReader(Protocol):
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         """A function, run on the executors, from a pull's rows to a function that tries one of its pages."""
 
-    def bodies(self, pages: DataFrame) -> DataFrame:
-        """`pull_id`, `start_row`, `response_id`, `fetched_at` and `body` of each successfully fetched page."""
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        """Add `response_id` and `body` to successfully fetched pages, by their `content`."""
 
 
 def _open_service(send: Callable[[Request, int], tuple[int, str]], rows: Iterator[Request]) -> TryPage:
@@ -103,7 +109,7 @@ class ServiceReader:
     """
 
     send: Callable[[Request, int], tuple[int, str]]
-    connections: int = 64
+    connections: int = DEFAULT_CONNECTIONS
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
         return requests.repartition(self.connections, "pull_id")
@@ -111,13 +117,8 @@ class ServiceReader:
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return partial(_open_service, self.send)
 
-    def bodies(self, pages: DataFrame) -> DataFrame:
-        return pages.select(
-            *REPORT_REQUEST,
-            F.xxhash64(*REPORT_REQUEST).alias("response_id"),
-            F.current_timestamp().alias("fetched_at"),
-            F.col("content").alias("body"),
-        )
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        return pages.withColumns({"response_id": F.xxhash64(*REPORT_REQUEST), "body": F.col("content")})
 
 
 def _open_recording(tries: Iterator[Request]) -> TryPage:
@@ -148,15 +149,20 @@ class RecordedReader:
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
         tries = measure_responses(self.responses).select(*REPORT_REQUEST, *FETCH_ORDER, "usable", "row_count", "total")
         turn = F.row_number().over(Window.partitionBy(*REPORT_REQUEST).orderBy(*FETCH_ORDER))
-        reachable = tries.distinct().withColumn("turn", turn).where(F.col("turn") <= retries.max_tries).drop("fetched_at")
-        return requests.join(reachable, "pull_id", "left").repartition("pull_id").sortWithinPartitions(*REPORT_REQUEST, "turn")
+        reachable = tries.distinct().withColumn("turn", turn).where(F.col("turn") <= retries.max_tries)
+        return (
+            requests.select("pull_id", "feed", "page_size")
+            .join(reachable.drop("fetched_at"), "pull_id", "left")
+            .repartition("pull_id")
+            .sortWithinPartitions(*REPORT_REQUEST, "turn")
+        )
 
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return _open_recording
 
-    def bodies(self, pages: DataFrame) -> DataFrame:
-        taken = pages.select(F.col("content").cast("bigint").alias("response_id"))
-        return self.responses.join(taken, "response_id", "left_semi").select(*REPORT_REQUEST, *FETCH_ORDER, "body").distinct()
+    def with_bodies(self, pages: DataFrame) -> DataFrame:
+        taken = pages.withColumn("response_id", F.col("content").cast("bigint")).drop("fetched_at")
+        return taken.join(self.responses.select(*FETCH_ORDER, "body").dropDuplicates(["response_id"]), "response_id")
 
 
 def _keep_trying(try_page: TryPage, start_row: int, retries: Retries) -> tuple[int, Page | None]:
@@ -207,7 +213,7 @@ class Fetched(NamedTuple):
     responses: DataFrame
 
 
-def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = Retries()) -> Fetched:
+def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFAULT_RETRIES) -> Fetched:
     """Fetch every request, given as `pull_id` and REQUEST_COLUMNS. A page that keeps failing ends only its own pull.
 
     The outcome is stored before this returns, so reading it never calls the service again.
@@ -222,8 +228,9 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = Retr
 
         return _to_batches(pages())
 
-    fetched = materialize(reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED), "fetched")
-    responses = lookup(reader.bodies(fetched.where(F.col("status") == "ok")), requests, ["pull_id"]).select(
+    outcome = reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED)
+    fetched = materialize(outcome.withColumn("fetched_at", F.current_timestamp()), "fetched")
+    responses = reader.with_bodies(lookup(fetched.where(F.col("status") == "ok"), requests, ["pull_id"])).select(
         "response_id", "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", F.lit(200).alias("http_status"), "body"
     )
-    return Fetched(fetched.drop("content"), responses)
+    return Fetched(fetched.drop("content", "fetched_at"), responses)

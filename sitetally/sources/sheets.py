@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,10 @@ def read_location_sheet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).options(multiLine=True, **_DIALECT).csv(path)
 
 
-def write_sheet(rows: DataFrame, path: str, headers: Mapping[str, str], folder_per: str | None = None) -> None:
-    """Write the columns named in `headers` under those headers, optionally in one folder per value of a column.
+def write_sheet(rows: DataFrame, path: str, headers: Mapping[str, str], folder_per: Sequence[str] = ()) -> None:
+    """Write the columns named in `headers` under those headers, optionally in one folder per value of others.
 
     An existing path is an error.
     """
     columns = [F.col(name).alias(header) for name, header in headers.items()]
-    if folder_per:
-        rows = rows.select(folder_per, *columns).hint("rebalance", folder_per)
-    else:
-        rows = rows.select(*columns)
-    rows.write.options(**_DIALECT).partitionBy(*filter(None, [folder_per])).csv(path)
+    rows.select(*folder_per, *columns).write.options(**_DIALECT).partitionBy(*folder_per).csv(path)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from sitetally.operators.joins import join_on_values
+from sitetally.operators.joins import join_on_values, stack
 from sitetally.operators.rows import conform
 from sitetally.sources.scratch import exists, materialize
 
+# Spark overwrites only the partitions for which it is given a row. One that loses all its rows therefore gets a
+# single row of nulls with this column set, which `Table.read` leaves out.
+PLACEHOLDER = "_placeholder"
+
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
     """Write a table that is computed whole, and return it as stored. An existing path is an error."""
@@ -41,7 +45,7 @@ class Log:
 
 @dataclass(frozen=True)
 class Table:
-    """A partitioned table whose rows can be replaced by key.
+    """A partitioned table whose rows can be replaced by key, through Spark's dynamic partition overwrite.
 
     It is partitioned by a date or a bucket number and not by client, which would make a file per client and day.
     """
@@ -50,76 +54,100 @@ class Table:
     path: str
     schema: StructType
     partition_by: str
+    # Columns that only say when a row was loaded, and so do not make it a different row.
+    stamps: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
-        if not self.exists():
-            return self._no_rows()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._read_folders([self.path])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of only those partitions that occur in `rows`."""
-        partitions = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        return self.read().where(F.col(self.partition_by).isin(partitions))
+        """The stored rows of the partitions that occur in `rows`. The files of other partitions are not even listed."""
+        return self._read_folders(map(self._folder_of, self._partitions_of(rows)) if self.exists() else [])
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
-        """Make `rows` the table's only rows for the keys in `scope`, and leave all other keys as they are.
+        """Make the distinct `rows` the table's only rows for the keys in `scope`, and leave other keys as they are.
 
-        The columns of `scope` are the key; a key without new rows is deleted. Repeating the call changes nothing.
-        Only partitions that already hold one of the keys are rewritten, so a load of new days just appends.
+        The columns of `scope` are the key; a key without new rows is deleted. A partition is rewritten only if one
+        of its rows has to go, so loading new days just appends, and loading a day again unchanged writes nothing.
         Both arguments are read more than once and must not depend on this table.
         """
-        stale = self._stale_partitions(rows, scope) if self.exists() else {}
-        if not stale:
+        if not self.exists():
             self.append(rows)
             return
-        # Merging the files' schemas keeps columns that only earlier definitions of the table had.
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
-        kept = join_on_values(reader.parquet(*map(self._partition_path, stale)), scope, scope.columns, "left_anti")
-        rewritten = F.col(self.partition_by).isin(list(stale))
-        merged = rows.where(rewritten).unionByName(kept, allowMissingColumns=True)
-        self._writer(merged).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite passes over partitions for which it has no rows.
-        for partition in (partition for partition, ends_up_empty in stale.items() if ends_up_empty):
-            self._no_rows().drop(self.partition_by).write.parquet(self._partition_path(partition), mode="overwrite")
-        self.append(rows.where(~rewritten))
+        nearby = self.read_partitions_of(scope) if self.partition_by in scope.columns else self.read()
+        stored = join_on_values(nearby, scope, scope.columns, "left_semi").drop(*self.stamps)
+        stale = self._partitions_of(stored.exceptAll(rows.select(*stored.columns)))
+        is_rewritten = F.col(self.partition_by).isin(stale)
+        self.append(join_on_values(rows.where(~is_rewritten), stored, stored.columns, "left_anti"))
+        if stale:
+            self._rewrite(stale, rows.where(is_rewritten), scope)
 
     def refresh(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the keys that occur in `rows`, computing those only once."""
         if self.exists():
             rows = materialize(rows, "refresh")
-        self.replace(rows, rows.select(*keys))
+        self.replace(rows, rows.select(*keys).distinct())
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Rewrite the partitions that occur in `rows` as `combine(their stored rows, rows)`."""
+        rows.persist()
+        try:
+            self._overwrite_partitions(combine(self.read_partitions_of(rows), rows).select(*self.schema.names))
+        finally:
+            rows.unpersist()
 
     def upsert_newer(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> None:
-        """Replace each key's rows by those given, unless the stored ones have a later version."""
-        stored = self.read().groupBy(*keys).agg(F.max(F.struct(*version)).alias("stored_version"))
-        is_current = F.col("stored_version").isNull() | (F.struct(*version) >= F.col("stored_version"))
-        self.refresh(join_on_values(rows, stored, keys, "left").where(is_current).drop("stored_version"), keys)
-
-    def _stale_partitions(self, rows: DataFrame, scope: DataFrame) -> dict[object, bool]:
-        """The partitions that hold a key in scope, and for each whether the replacement leaves it empty."""
-        stored = self.read_partitions_of(scope) if self.partition_by in scope.columns else self.read()
-        marked = join_on_values(stored, scope.distinct().withColumn("is_stale", F.lit(True)), scope.columns, "left")
-        partitions = (
-            marked.select(self.partition_by, F.col("is_stale").isNotNull().alias("is_stale"))
-            .union(rows.select(self.partition_by, F.lit(False)))
-            .groupBy(self.partition_by)
-            .agg(F.bool_or("is_stale").alias("any_stale"), F.bool_and("is_stale").alias("all_stale"))
-        )
-        return dict(partitions.where("any_stale").select(self.partition_by, "all_stale").collect())
+        """Replace each key's few rows by those given, unless the stored ones have a later version.
+
+        The key must determine the partition.
+        """
+        newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in (*version, "is_new")))
+
+        def keep_newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stack([stored, new.withColumn("is_new", F.lit(True))])
+            return both.withColumn("age", F.rank().over(newest_first)).where(F.col("age") == 1)
+
+        self.merge(rows.select(*self.schema.names), keep_newest)
+
+    def _rewrite(self, partitions: Sequence[object], rows: DataFrame, scope: DataFrame) -> None:
+        # Merging the files' schemas keeps columns that only earlier definitions of the table had.
+        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
+        stored = _without_placeholders(reader.parquet(*map(self._folder_of, partitions)))
+        merged = stack([rows, join_on_values(stored, scope, scope.columns, "left_anti")])
+        emptied = sorted(set(partitions) - set(self._partitions_of(merged)))
+        if emptied:
+            placeholder = [F.explode(F.lit(emptied)).alias(self.partition_by), F.lit(True).alias(PLACEHOLDER)]
+            merged = stack([merged, self.spark.range(1).select(*placeholder)])
+        self._overwrite_partitions(merged)
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
-    def _partition_path(self, partition: object) -> str:
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        present = [folder for folder in folders if exists(self.spark, folder)]
+        if not present:
+            return conform(self.spark.range(0).limit(0).select(), self.schema)
+        schema = StructType([*self.schema, StructField(PLACEHOLDER, BooleanType())])
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        return _without_placeholders(stored).select(*self.schema.names)
+
+    def _partitions_of(self, rows: DataFrame) -> list[object]:
+        return rows.agg(F.collect_set(self.partition_by)).first()[0]
+
+    def _folder_of(self, partition: object) -> str:
         return f"{self.path}/{self.partition_by}={partition}"
 
-    def _no_rows(self) -> DataFrame:
-        return conform(self.spark.range(0).select(), self.schema)
+
+def _without_placeholders(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER) if PLACEHOLDER in stored.columns else stored

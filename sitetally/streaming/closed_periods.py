@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from sitetally.functions.dates import utc_date
 from sitetally.functions.measures import money_total
 from sitetally.operators.ranks import RANKS, SERIES, last_checks
-from sitetally.operators.rows import once
-from sitetally.operators.search import ADDITIVE, search_totals, with_rates
-from sitetally.streaming.job import StreamJob, checkpointed
+from sitetally.operators.search import ADDITIVE, additive_figures, sums, with_rates
+from sitetally.streaming.job import StreamJob, checkpointed, interval
 
 GRACE = timedelta(hours=24)
 VISIT_PAUSE = timedelta(minutes=30)
@@ -27,24 +26,28 @@ _DAY, _WEEK = timedelta(days=1), timedelta(weeks=1)
 _TO_MONDAY = timedelta(days=4)
 
 
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
-
-
 def _in_time(rows: DataFrame, length: timedelta, offset: timedelta, grace: timedelta) -> tuple[DataFrame, Column]:
     """The rows received before their period closed, with a watermark, and the window column for those periods."""
     seconds = F.unix_seconds("ts")
     period_start = seconds - F.pmod(seconds - int(offset.total_seconds()), F.lit(int(length.total_seconds())))
     in_time = rows.where(F.unix_seconds("received_at") < period_start + int((length + grace).total_seconds()))
-    period = F.window("ts", _interval(length), _interval(length), _interval(offset)).alias("period")
-    return in_time.withWatermark("ts", _interval(grace)), period
+    period = F.window("ts", interval(length), interval(length), interval(offset)).alias("period")
+    return in_time.withWatermark("ts", interval(grace)), period
+
+
+def _once_when_settled(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """The distinct values of the columns, held until the watermark passes the event time among them.
+
+    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate merges them in each task first.
+    """
+    return rows.groupBy(*columns).count().drop("count")
 
 
 def closed_day_pages(search_log: DataFrame, grace: timedelta = GRACE) -> DataFrame:
     """Each page's search performance per closed day."""
     rows, day = _in_time(search_log.where(F.col("page").isNotNull()), _DAY, timedelta(0), grace)
-    # Repeats are dropped by id and day, and so are remembered exactly as long as their day is open.
-    totals = search_totals(rows, day, F.col("page").alias("pagepath"))
+    settled = _once_when_settled(rows, day, "log_id", "client_id", "page", *additive_figures())
+    totals = settled.groupBy("client_id", "period", F.col("page").alias("pagepath")).agg(*sums())
     return with_rates(totals.select("client_id", utc_date("period.start").alias("date"), "pagepath", *ADDITIVE))
 
 
@@ -60,8 +63,9 @@ def finished_visits(web_hits: DataFrame, pause: timedelta = VISIT_PAUSE, grace:
     in_time = web_hits.where(F.col("visitor_id").isNotNull() & (delay < grace // timedelta(microseconds=1)))
     visitor, hit_type = ["client_id", "visitor_id"], F.col("hit_type")
     return (
-        once(in_time.withWatermark("ts", _interval(grace)), "hit_id", *visitor, "ts", "page", "hit_type", "revenue")
-        .groupBy(*visitor, F.session_window("ts", _interval(pause)))
+        in_time.withWatermark("ts", interval(grace))
+        .transform(_once_when_settled, "ts", "hit_id", *visitor, "page", "hit_type", "revenue")
+        .groupBy(*visitor, F.session_window("ts", interval(pause)))
         .agg(
             F.min("ts").alias("started_at"),
             F.max("ts").alias("ended_at"),

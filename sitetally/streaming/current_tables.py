@@ -1,7 +1,16 @@
-"""Streams that keep a table up to date. Rows may arrive in any order, and a replayed batch changes nothing."""
+"""Streams that keep a table up to date. Rows may arrive in any order, and a replayed batch changes nothing.
+
+Each table is partitioned by something that follows from its key, so a batch reads and rewrites only the
+partitions that it touches.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import timedelta
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,24 +22,28 @@ from sitetally.operators.flatten import flatten_search_pages
 from sitetally.operators.listings import LOCATION, PAGE_ORDER, distinct_locations, match_locations
 from sitetally.operators.pulls import SEARCH, of_feed
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST, fault, is_usable
-from sitetally.operators.rows import latest
+from sitetally.operators.rows import hash_bucket, latest
 from sitetally.parallel import run_together
-from sitetally.sources.scratch import materialize
 from sitetally.sources.tables import Table
-from sitetally.streaming.job import StreamJob, checkpointed
+from sitetally.streaming.job import StreamJob, for_each_batch, interval
+
+# Pull ids rise with time, so a batch touches only the last few blocks. The numbers of the blocks wrap around.
+PULLS_PER_BLOCK = 10_000
+PULL_BLOCKS = 10_000
+RATING_BUCKETS = 8
 
 _STAGED_ROWS = """
     pull_id bigint, start_row bigint, row_index int, response_id bigint, client_id bigint, date date, pagepath string,
-    clicks bigint, impressions bigint, ctr double, position double, fetched_at timestamp, fetch_date date"""
+    clicks bigint, impressions bigint, ctr double, position double, fetched_at timestamp, pull_block int"""
 _QUARANTINED = """
     response_id bigint, pull_id bigint, start_row bigint, client_id bigint, fetched_at timestamp, http_status int,
-    reason string, body string, fetch_date date"""
+    reason string, body string, pull_block int"""
 _CLASS_TOTALS = """
     client_id bigint, date date, branding string, is_local int, is_question int,
-    row_count bigint, clicks bigint, impressions bigint, batch_id bigint"""
+    row_count bigint, clicks bigint, impressions bigint, batch_id bigint, month date"""
 _CURRENT_RATINGS = """
     location_id bigint, hotel_name string, city_id string, fetch_id bigint, fetched_at timestamp,
-    matched boolean, diamond_rating string, fetch_date date"""
+    matched boolean, diamond_rating string, bucket int"""
 
 
 def _table(rows: DataFrame, path: str, columns: str, partition_by: str) -> Table:
@@ -43,76 +56,90 @@ def staged_responses_job(report_responses: DataFrame, output: str) -> StreamJob:
     A page without rows is stored as one row with a null `row_index`, which stops an older copy that arrives
     later from bringing its rows back. The job's `read` leaves those out.
     """
-    staged = _table(report_responses, f"{output}/staged_search_rows", _STAGED_ROWS, "fetch_date")
-    quarantine = _table(report_responses, f"{output}/quarantine/search_responses", _QUARANTINED, "fetch_date")
+    staged = _table(report_responses, f"{output}/staged_search_rows", _STAGED_ROWS, "pull_block")
+    quarantine = _table(report_responses, f"{output}/quarantine/search_responses", _QUARANTINED, "pull_block")
 
     def ingest(batch: DataFrame, _: int) -> None:
-        batch = batch.withColumns({"fetch_date": utc_date("fetched_at"), "date": F.col("report_date")})
-        page = [*FETCH_ORDER, "fetch_date", "client_id", "date", "body"]
-        rows = flatten_search_pages(latest(batch.where(is_usable()), REPORT_REQUEST, FETCH_ORDER, page), keep_empty=True)
+        page = [*FETCH_ORDER, "pull_block", "client_id", "date", "body"]
+        pages = latest(batch.where(is_usable()), REPORT_REQUEST, FETCH_ORDER, page)
         unusable = batch.where(~is_usable()).withColumn("reason", fault()).select(*quarantine.schema.names)
         run_together(
             staged.spark,
             [
-                lambda: staged.upsert_newer(rows.select(*staged.schema.names), REPORT_REQUEST, FETCH_ORDER),
-                lambda: quarantine.refresh(unusable.distinct(), ["response_id", "fetch_date"]),
+                lambda: staged.upsert_newer(flatten_search_pages(pages, keep_empty=True), REPORT_REQUEST, FETCH_ORDER),
+                lambda: quarantine.merge(unusable, lambda stored, new: stored.union(new).distinct()),
             ],
         )
 
     def read() -> DataFrame:
-        return staged.read().where(F.col("row_index").isNotNull()).drop("fetched_at", "fetch_date")
+        return staged.read().where(F.col("row_index").isNotNull()).drop("fetched_at", "pull_block")
+
+    pull_block = F.pmod(F.floor(F.col("pull_id") / PULLS_PER_BLOCK), F.lit(PULL_BLOCKS)).cast("int")
+    responses = of_feed(report_responses, SEARCH).withColumns({"pull_block": pull_block, "date": F.col("report_date")})
+    return StreamJob(staged.spark, for_each_batch(responses, output, "staged_search_rows", ingest), read)
 
-    writer = checkpointed(of_feed(report_responses, SEARCH), output, "staged_search_rows").foreachBatch(ingest)
-    return StreamJob(staged.spark, writer, read)
+
+def _thin_repeats(rows: DataFrame, row_id: str) -> DataFrame:
+    """Drop the repeats within each Arrow batch. A stream's `dropDuplicates` shuffles every copy to one task."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema)
 
 
 def query_classes_job(
-    search_log: DataFrame, search_registry: DataFrame, output: str, rules: QueryRules = DEFAULT_RULES
+    search_log: DataFrame,
+    search_registry: DataFrame,
+    output: str,
+    rules: QueryRules = DEFAULT_RULES,
+    in_order_within: timedelta | None = None,
 ) -> StreamJob:
     """Keep each client's daily totals by brand and intent.
 
-    A repeat may come any time later, so the stream's state holds the id of every row seen. Each total notes the
-    last batch added to it, which is how a replayed batch is recognized.
+    A repeat may come any time later, so by default the stream's state holds the id of every row seen. Where rows
+    are known to arrive in the order of `received_at`, give or take `in_order_within`, older ids are forgotten.
+    Each total notes the last batch added to it, which is how a replayed batch is recognized.
     """
-    totals = _table(search_log, f"{output}/query_class_totals", _CLASS_TOTALS, "date")
+    totals = _table(search_log, f"{output}/query_class_totals", _CLASS_TOTALS, "month")
     keys = ["client_id", "date", "branding", "is_local", "is_question"]
     sums = [F.sum(name).alias(name) for name in ("row_count", "clicks", "impressions")]
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        def add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
+            fresh = additions.join(stored.where(F.col("batch_id") >= batch_id), keys, "left_anti")
+            return stored.unionByName(fresh).groupBy(*keys, "month").agg(*sums, F.max("batch_id").alias("batch_id"))
+
         by_query = batch.withColumn("row_count", F.lit(1)).groupBy("client_id", "date", "query").agg(*sums)
-        additions = materialize(classify_totals(by_query, search_registry, rules).groupBy(*keys).agg(*sums), "additions")
-        stored = totals.read_partitions_of(additions).join(additions, keys, "left_semi")
-        fresh = additions.join(stored.where(F.col("batch_id") >= batch_id), keys, "left_anti")
-        merged = fresh.unionByName(stored.drop("batch_id")).groupBy(*keys).agg(*sums)
-        totals.refresh(merged.withColumn("batch_id", F.lit(batch_id).cast("bigint")), keys)
+        by_class = classify_totals(by_query, search_registry, rules).groupBy(*keys).agg(*sums)
+        totals.merge(by_class.withColumns({"batch_id": F.lit(batch_id), "month": F.trunc("date", "month")}), add_once)
 
-    rows = search_log.where(F.col("query").isNotNull()).select(
-        "log_id", "client_id", utc_date("ts").alias("date"), "query", "clicks", "impressions"
-    )
-    writer = checkpointed(rows.dropDuplicates(["log_id"]), output, "query_class_totals").foreachBatch(add)
-    return StreamJob(totals.spark, writer, lambda: totals.read().drop("batch_id"))
+    columns = ["log_id", "received_at", "client_id", utc_date("ts").alias("date"), "query", "clicks", "impressions"]
+    rows = _thin_repeats(search_log.where(F.col("query").isNotNull()).select(*columns), "log_id")
+    if in_order_within is None:
+        rows = rows.dropDuplicates(["log_id"])
+    else:
+        rows = rows.withWatermark("received_at", interval(in_order_within)).dropDuplicates(["log_id", "received_at"])
+    writer = for_each_batch(rows, output, "query_class_totals", add)
+    return StreamJob(totals.spark, writer, lambda: totals.read().drop("batch_id", "month"))
 
 
 def current_ratings_job(
     listing_pages: DataFrame, sheet: DataFrame, output: str, site: ListingSite = DEFAULT_SITE
 ) -> StreamJob:
     """Keep, for each location, the verdict and rating from the latest page fetched for its search."""
-    ratings = _table(listing_pages, f"{output}/current_ratings", _CURRENT_RATINGS, "fetch_date")
+    ratings = _table(listing_pages, f"{output}/current_ratings", _CURRENT_RATINGS, "bucket")
 
     def update(batch: DataFrame, _: int) -> None:
-        matched = F.col("fuzzy_match")
         verdicts = (
             match_locations(distinct_locations(sheet), batch, site)
             .where(F.col("fetch_id").isNotNull())
-            .withColumns(
-                {
-                    "matched": matched,
-                    "diamond_rating": F.when(matched, F.col("diamond_rating")),
-                    "fetch_date": utc_date("fetched_at"),
-                }
-            )
+            .withColumnRenamed("fuzzy_match", "matched")
+            .withColumn("diamond_rating", F.when(F.col("matched"), F.col("diamond_rating")))
+            .withColumn("bucket", hash_bucket(LOCATION, RATING_BUCKETS))
         )
-        ratings.upsert_newer(verdicts.select(*ratings.schema.names), LOCATION, PAGE_ORDER)
+        ratings.upsert_newer(verdicts, LOCATION, PAGE_ORDER)
 
-    writer = checkpointed(listing_pages, output, "current_ratings").foreachBatch(update)
-    return StreamJob(ratings.spark, writer, lambda: ratings.read().drop("fetch_date"))
+    writer = for_each_batch(listing_pages, output, "current_ratings", update)
+    return StreamJob(ratings.spark, writer, lambda: ratings.read().drop("bucket"))

@@ -5,10 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+# What every stream runs with unless the session says otherwise. State holds an entry per recent row, which would
+# outgrow the executors' heap, and counting those entries would cost a read for every write.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -39,16 +50,39 @@ class StreamJob:
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background, looking for new rows at the given interval."""
-        with session_settings(self.spark, self.settings):
-            return self.writer.trigger(processingTime=every).start()
+        return self._start(self.writer.trigger(processingTime=every))
 
     def catch_up(self) -> None:
         """Process what has arrived so far, and stop."""
-        with session_settings(self.spark, self.settings):
-            query = self.writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        self._start(self.writer.trigger(availableNow=True)).awaitTermination()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        defaults = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        with session_settings(self.spark, {**defaults, **self.settings}):
+            return writer.start()
 
 
 def checkpointed(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     """A writer whose progress and state are kept in `<output>/checkpoints/<name>`."""
     return rows.writeStream.option("checkpointLocation", f"{output}/checkpoints/{name}")
+
+
+def for_each_batch(
+    rows: DataFrame, output: str, name: str, process: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A `checkpointed` writer that hands each batch and its number to `process`.
+
+    Spark turns adaptive execution off for a stream with state. A batch is an ordinary DataFrame, and needs it
+    back in order to split hot keys and to write few files.
+    """
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            process(batch, batch_id)
+
+    return checkpointed(rows, output, name).foreachBatch(adaptively)
+
+
+def interval(length: timedelta) -> str:
+    """A length of time as Spark's windows and watermarks take it."""
+    return f"{int(length.total_seconds())} seconds"

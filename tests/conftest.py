@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Every sort and aggregate clears a whole page first, and the default size is meant for large inputs.
+            "spark.buffer.pageSize": "1m",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }

@@ -21,7 +21,9 @@ def assert_maps(spark, function, cases, kind="string"):
 
 def test_typed_dates_must_be_real_and_complete(spark):
     valid = {"2021-01-25": day("2021-01-25"), "2021-1-5": day("2021-01-05"), "2020-02-29": day("2020-02-29")}
-    invalid = ["2021-02-30", "1/5/2021", " 2021-01-05", "2021-01-05\n", "2021-01-05T00", "2021-01", "0000-01-01", "", None]
+    invalid = [
+        "2021-02-30", "1/5/2021", " 2021-01-05", "2021-01-05\n", "2021-01-05T00", "2021-01", "0000-01-01", "", None
+    ]
     assert_maps(spark, dates.parse_typed_date, valid | dict.fromkeys(invalid))
 
 
@@ -52,8 +54,14 @@ def test_period_keys_follow_the_iso_calendar_and_lead_back_to_the_first_day(spar
 @pytest.mark.parametrize(
     ("grain", "cases"),
     [
-        (dates.WEEKLY, {202053: day("2020-12-28"), 202501: day("2024-12-30"), 202153: None, 202100: None, 202199: None}),
-        (dates.MONTHLY, {202402: day("2024-02-01"), 202113: None, 202100: None, 20211: None, 10**15: None, -202101: None}),
+        (
+            dates.WEEKLY,
+            {202053: day("2020-12-28"), 202501: day("2024-12-30"), 202153: None, 202100: None, 202199: None},
+        ),
+        (
+            dates.MONTHLY,
+            {202402: day("2024-02-01"), 202113: None, 202100: None, 20211: None, 10**15: None, -202101: None},
+        ),
     ],
 )
 def test_impossible_periods_have_no_start(spark, grain, cases):
@@ -63,7 +71,17 @@ def test_impossible_periods_have_no_start(spark, grain, cases):
 def test_only_one_whole_json_object_is_well_formed(spark):
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}', '{"read_to_end": false}']
     # Made up to be broken in every way that a forgiving parser lets through.
-    bad = ['{"a": 1} x', '{"a": 1}}', "{}{}", "{},{}", "{'a': 1}", '{"a": NaN}', '{"a": [1,,2]}', '{"a": {"b": 1}', '{"a": "b']
+    bad = [
+        '{"a": 1} x',
+        '{"a": 1}}',
+        "{}{}",
+        "{},{}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": [1,,2]}',
+        '{"a": {"b": 1}',
+        '{"a": "b',
+    ]
     other = ["[]", "3", '"{}"', "null", "<html>", "", None]
     assert_maps(spark, json.is_json_object, dict.fromkeys(good, True) | dict.fromkeys(bad + other, False))
 
@@ -80,11 +98,21 @@ def test_terms_ignore_case_and_ascii_white_space_only(spark):
 
 
 def test_page_addresses(spark):
-    paths = {"https://a.example/X/?q=1#top": "/X/", "http://a.example": "/", "http://a.example?q=/x": "/", "": "/", None: None}
+    paths = {
+        "https://a.example/X/?q=1#top": "/X/",
+        "http://a.example": "/",
+        "http://a.example?q=/x": "/",
+        "": "/",
+        None: None,
+    }
     assert_maps(spark, urls.page_path, paths | {"rooms/a#b": "rooms/a"})
     assert_maps(spark, urls.rooted_path, paths | {"rooms/a#b": "/rooms/a", "//x": "//x"})
     assert_maps(spark, urls.page_type, {"hotels/x/y": "hotels", "/x": "", "x": "x", None: None})
-    assert_maps(spark, urls.site_domain, {"https://www.a.example/": "a.example", "http://shop.www.b.example": "shop.www.b.example"})
+    assert_maps(
+        spark,
+        urls.site_domain,
+        {"https://www.a.example/": "a.example", "http://shop.www.b.example": "shop.www.b.example"},
+    )
 
 
 def test_clean_names_lose_only_the_first_of_each_noise_token(spark):
@@ -117,7 +145,10 @@ def test_rating_precedence_beats_position(spark):
         ("<DIV CLASS=x>upper</Div ><p class='x'>single</p>", ["upper", "single"]),
         ('<p class="x_list xx X">no</p><p data-class="x" title=\'class="x"\'>no</p>', []),
         ('<!-- <p class="x">no</p> --><script>"<p class=x>no</p>"</script><style><p class=x></style>', []),
-        ('<p title="<b class=x> a > b" class="x">yes<!-- </p> --><i title="</p>"></p>', ['yes<!-- </p> --><i title="</p>">']),
+        (
+            '<p title="<b class=x> a > b" class="x">yes<!-- </p> --><i title="</p>"></p>',
+            ['yes<!-- </p> --><i title="</p>">'],
+        ),
         ('<p class="x">outer<p class="x">inner</p></p>', ['outer<p class="x">inner</p>', "inner"]),
         ('<p class="x">1 < 2 and cut <b title="', ['1 < 2 and cut <b title="']),
         ('<p class="x"', []),

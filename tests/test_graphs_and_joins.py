@@ -59,7 +59,9 @@ def test_similar_texts_within_a_group_are_all_found(spark, above):
     pairs = similar_within(rows, "city", "name", above)
     expected = [("big", *pair) for pair in combinations(texts, 2) if brute_force.ratio(*pair) > above]
     assert len(expected) > 20
-    assert_rows(pairs.selectExpr("left_city", "least(left_name, right_name)", "greatest(left_name, right_name)"), expected)
+    assert_rows(
+        pairs.selectExpr("left_city", "least(left_name, right_name)", "greatest(left_name, right_name)"), expected
+    )
 
 
 @pytest.mark.parametrize("at_least", [Fraction(3, 5), Fraction(4, 5)])

@@ -35,7 +35,11 @@ def odd_tables():
         location(11, "!!!"),
     ]
     polled = [
-        fetch("Polled", draw.choice([None, "", *[card("P", ("red", 1))] * 5, card("P")]), at("2021-01-01") + timedelta(hours=n // 3))
+        fetch(
+            "Polled",
+            draw.choice([None, "", *[card("P", ("red", 1))] * 5, card("P")]),
+            at("2021-01-01") + timedelta(hours=n // 3),
+        )
         for n in range(200)
     ]
     pages = [
@@ -89,7 +93,9 @@ def test_listing_match_status(spark, folder, matches):
     assert_rows(listings.listing_match_status(spark, folder), [(*key, *match[:5]) for key, match in matches.items()])
 
 
-@pytest.mark.parametrize(("query", "verdict"), [(listings.rating_report_contains, 3), (listings.rating_report_fuzzy, 4)])
+@pytest.mark.parametrize(
+    ("query", "verdict"), [(listings.rating_report_contains, 3), (listings.rating_report_fuzzy, 4)]
+)
 def test_rating_reports_and_their_exports(spark, folder, sheet, matches, output, query, verdict):
     columns = itemgetter(*LOCATION_COLUMNS[:6])
     expected = [(*columns(row), matches[LOCATION(row)][5]) for row in sheet if matches[LOCATION(row)][verdict]]
@@ -102,7 +108,8 @@ def test_rating_reports_and_their_exports(spark, folder, sheet, matches, output,
         assert header == list(RATING_HEADERS.values())
         exported += rows
     assert sorted(exported) == sorted(["" if value is None else str(value) for value in row] for row in expected)
-    assert spark.read.parquet(f"{output}/ratings_left_out").where("status like 'no_%'").count() == len(sheet) - len(expected)
+    left_out = spark.read.parquet(f"{output}/ratings_left_out")
+    assert left_out.where("status like 'no_%'").count() == len(sheet) - len(expected)
 
 
 def test_name_pair_scores(spark, folder, sheet, pages):
@@ -130,9 +137,14 @@ def test_listing_best_card(spark, folder, sheet, pages):
 
 def test_rating_history(spark, folder, pages):
     expected = []
-    rated = (page for page in sorted(pages, key=itemgetter("fetched_at", "fetch_id")) if brute_force.cards(page["html"]))
+    rated = (
+        page for page in sorted(pages, key=itemgetter("fetched_at", "fetch_id")) if brute_force.cards(page["html"])
+    )
     for url, fetches in brute_force.grouped(rated, itemgetter("url")).items():
-        runs = [(rating, list(run)) for rating, run in groupby(fetches, lambda page: brute_force.first_card(page["html"])[2])]
+        runs = [
+            (rating, list(run))
+            for rating, run in groupby(fetches, lambda page: brute_force.first_card(page["html"])[2])
+        ]
         starts = [*(run[0]["fetched_at"] for _, run in runs), None]
         expected += [(url, n + 1, rating, starts[n], starts[n + 1], len(run)) for n, (rating, run) in enumerate(runs)]
     assert_rows(listings.rating_history(spark, folder), expected)
@@ -161,10 +173,19 @@ def test_similar_names_miss_no_pair(spark, folder, sheet, pages):
 
 def test_a_sheet_survives_the_trip_through_csv(spark, tmp_path, output):
     names = ['a,"b"', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\r\nlf\r", "#1 旅館 🏕", '""', "null"]
-    rows = [*(location(n, name) for n, name in enumerate(names)), location(20, ""), location(21, "x", ""), location(21, "y")]
-    write_sheet(frame(spark, "hotel_locations", rows), str(tmp_path / "sheet"), {name: name.title() + "?" for name in LOCATION_COLUMNS})
+    rows = [
+        *(location(n, name) for n, name in enumerate(names)), location(20, ""), location(21, "x", ""), location(21, "y")
+    ]
+    write_sheet(
+        frame(spark, "hotel_locations", rows),
+        str(tmp_path / "sheet"),
+        {name: name.title() + "?" for name in LOCATION_COLUMNS},
+    )
     imported = import_location_sheet(spark, str(tmp_path / "sheet"), output)
     rejected = [(20, None, "no_name"), (21, "x", "no_city_id"), (21, "y", "repeated_id")]
-    assert_rows(imported.select("location_id", "hotel_name", "status"), [*((n, name, "ok") for n, name in enumerate(names)), *rejected])
+    assert_rows(
+        imported.select("location_id", "hotel_name", "status"),
+        [*((n, name, "ok") for n, name in enumerate(names)), *rejected],
+    )
     assert spark.read.parquet(f"{output}/locations").count() == len(names)
     assert spark.read.parquet(f"{output}/quarantine/locations").count() == len(rejected)

@@ -16,7 +16,12 @@ JAN_31, FEB_1, FEB_2 = day("2021-01-31"), day("2021-02-01"), day("2021-02-02")
 
 
 def test_a_missing_day_stops_only_its_client_until_it_is_pulled(spark, tmp_path, output):
-    registry = [search_client(1, "2021-1-30"), search_client(2, "2021-01-31"), search_client(3, "soon"), search_client(4, "2021-03-01")]
+    registry = [
+        search_client(1, "2021-1-30"),
+        search_client(2, "2021-01-31"),
+        search_client(3, "soon"),
+        search_client(4, "2021-03-01"),
+    ]
     responses = [
         *search_pull(1, "2021-01-30", "/behind-the-mark"),
         *search_pull(2, "2021-01-31", "/a", "/a", None),
@@ -27,7 +32,9 @@ def test_a_missing_day_stops_only_its_client_until_it_is_pulled(spark, tmp_path,
         *search_pull(7, "2021-02-02", client_id=2),
         *search_pull(8, "2021-02-03", "/open-day", client_id=2),
     ]
-    first = load_search(write_inputs(spark, tmp_path / "1", search_registry=registry, report_responses=responses), output, RUN_DATE)
+    first = load_search(
+        write_inputs(spark, tmp_path / "1", search_registry=registry, report_responses=responses), output, RUN_DATE
+    )
     assert_rows(first.read().select("client_id", "date", "pagepath"), [(1, JAN_31, "/a"), (2, FEB_1, "/new")])
     assert_rows(
         first.outcome.select("client_id", "error_date", "detail", "new_mark"),
@@ -51,10 +58,14 @@ def test_a_missing_day_stops_only_its_client_until_it_is_pulled(spark, tmp_path,
 
 def test_a_day_restated_as_empty_during_an_interruption_is_cleared(spark, tmp_path, output):
     registry, responses = [search_client(1, "2021-02-01")], search_pull(1, "2021-02-02", "/a")
-    publish_search(write_inputs(spark, tmp_path / "1", search_registry=registry, report_responses=responses), output, RUN_DATE)
+    publish_search(
+        write_inputs(spark, tmp_path / "1", search_registry=registry, report_responses=responses), output, RUN_DATE
+    )
     assert not Path(output, "marks").exists()
     responses += search_pull(2, "2021-02-02")
-    resumed = load_search(write_inputs(spark, tmp_path / "2", search_registry=registry, report_responses=responses), output, RUN_DATE)
+    resumed = load_search(
+        write_inputs(spark, tmp_path / "2", search_registry=registry, report_responses=responses), output, RUN_DATE
+    )
     assert_rows(resumed.read(), [])
 
 
@@ -77,13 +88,29 @@ def test_restatements_replace_whole_days_and_merge_only_once(spark, tmp_path, ou
 
 def test_traffic_tables_take_their_columns_from_the_catalog_and_entries_fail_alone(spark, tmp_path, output):
     def entry(client_id, table, profile="\tWP-5-1=77\n"):
-        return {"client_id": client_id, "sql_table_name": table, "account_profile": profile, "url": "http://a//", "last_pull_date": "2021-02-01"}
+        return {
+            "client_id": client_id,
+            "sql_table_name": table,
+            "account_profile": profile,
+            "url": "http://a//",
+            "last_pull_date": "2021-02-01",
+        }
 
     def pull(client_id, table):
-        body = {"totalResults": 3, "rows": [["20210202", "1.2E3", "2", "surplus"], ["20210202", "n/a"], ["20210202", ""]]}
-        return response(client_id, 0, body, feed="traffic", client_id=client_id, sql_table_name=table, report_date=FEB_2)
+        body = {
+            "totalResults": 3, "rows": [["20210202", "1.2E3", "2", "surplus"], ["20210202", "n/a"], ["20210202", ""]]
+        }
+        return response(
+            client_id, 0, body, feed="traffic", client_id=client_id, sql_table_name=table, report_date=FEB_2
+        )
 
-    entries = [entry(1, "totals"), entry(2, "totals", "WP-5-1=78"), entry(3, "twice"), entry(4, "../up"), entry(5, "totals", None)]
+    entries = [
+        entry(1, "totals"),
+        entry(2, "totals", "WP-5-1=78"),
+        entry(3, "twice"),
+        entry(4, "../up"),
+        entry(5, "totals", None),
+    ]
     definition = {"dimensions": "ga:date", "metrics": " ga:sessions ,ga:users"}
     inputs = write_inputs(
         spark,
@@ -93,13 +120,17 @@ def test_traffic_tables_take_their_columns_from_the_catalog_and_entries_fail_alo
             *({"sql_table_name": name, **definition} for name in ("totals", "totals", "twice", "../up")),
             {"sql_table_name": "twice", **definition, "filters": "0"},
         ],
-        list_responses=[listing("profiles", {"items": [{"id": 77}]}, client_id=9, account_id="5", property_id="WP-5-1")],
+        list_responses=[
+            listing("profiles", {"items": [{"id": 77}]}, client_id=9, account_id="5", property_id="WP-5-1")
+        ],
         report_responses=[pull(e["client_id"], e["sql_table_name"]) for e in entries],
     )
     run = load_traffic(inputs, output, RUN_DATE)
     stored = spark.read.parquet(f"{output}/traffic/totals")
     assert stored.columns == ["client_id", "site_url", "ga_date", "ga_sessions", "ga_users", "date"]
-    assert_rows(stored, [(1, "http://a/", "20210202", 1200.0, 2.0, FEB_2), (1, "http://a/", "20210202", None, None, FEB_2)])
+    assert_rows(
+        stored, [(1, "http://a/", "20210202", 1200.0, 2.0, FEB_2), (1, "http://a/", "20210202", None, None, FEB_2)]
+    )
     assert not Path(output, "up").exists()
     assert_rows(
         run.store.logged().select("client_id", "date", "status", "row_count", "detail"),
@@ -117,7 +148,9 @@ def test_traffic_tables_take_their_columns_from_the_catalog_and_entries_fail_alo
 @pytest.fixture
 def rank_inputs(spark, tmp_path):
     def pull(pull_id, account_id, *times):
-        values = [{"time": time, "keyword": "boots", "rank": "3.0", "search_volume": 9, "cost.avg": 1.5} for time in times]
+        values = [
+            {"time": time, "keyword": "boots", "rank": "3.0", "search_volume": 9, "cost.avg": 1.5} for time in times
+        ]
         body = {"total": len(values), "values": values}
         return response(pull_id, 0, body, feed="rank", account_id=account_id, sql_table_name="ranks")
 
@@ -139,10 +172,16 @@ def test_rank_tables_follow_their_specs_and_survive_an_interruption(spark, rank_
     publish_ranks(rank_inputs, output, RUN_DATE)
     run = load_ranks(rank_inputs, output, RUN_DATE)
     stored = run.tables["ranks"].read()
-    assert stored.columns == ["clientID", "input_type", "timeStamp", "account_id", "keyword", "time", "cost_avg", "rank", "search_volume"]
+    assert stored.columns == [
+        "clientID", "input_type", "timeStamp", "account_id", "keyword", "time", "cost_avg", "rank", "search_volume"
+    ]
     assert_rows(
         stored.select("account_id", "time", "cost_avg", "rank", "search_volume"),
-        [("a", day("2020-12-28"), None, 3, None), ("a", day("2021-01-11"), None, 3, None), ("b", day("2021-01-25"), 1.5, None, 9)],
+        [
+            ("a", day("2020-12-28"), None, 3, None),
+            ("a", day("2021-01-11"), None, 3, None),
+            ("b", day("2021-01-25"), 1.5, None, 9),
+        ],
     )
     assert_rows(
         spark.read.parquet(f"{output}/quarantine/rank_elements").select("account_id", "reason"),
@@ -155,7 +194,10 @@ def test_rank_tables_follow_their_specs_and_survive_an_interruption(spark, rank_
 
     registry = rank_inputs["rank_registry"]
     marks = {"a": "2021-01-11", "b": "2021-01-25"}
-    expected = [tuple((row.asDict() | {"last_pull_date": marks.get(row.account_id, "2021-01-13")}).values()) for row in registry.collect()]
+    expected = [
+        tuple((row.asDict() | {"last_pull_date": marks.get(row.account_id, "2021-01-13")}).values())
+        for row in registry.collect()
+    ]
     for _ in range(2):
         assert_rows(update_registry_copy(registry, run.read(), output), expected)
 

@@ -41,9 +41,12 @@ def test_a_keyword_never_learns_its_own_label_but_the_stored_model_does(spark, o
     keywords = [f"word{n}" for n in range(30)]
     checks = frame(spark, "rank_observations", [check("2021-01-01", keyword=keyword) for keyword in keywords])
     groups = frame(spark, "keyword_groups", [{"client_id": 1, "keyword": k, "keywordgroup": k} for k in keywords])
-    assert all(row.suggested_group not in (None, row.keyword) for row in classify_keywords(checks, groups, output).collect())
+    assert all(
+        row.suggested_group not in (None, row.keyword) for row in classify_keywords(checks, groups, output).collect()
+    )
     later = spark.createDataFrame([("cheap WORD7",)], "keyword string")
-    assert suggest_groups(later, spark.read.parquet(f"{output}/models/keyword_groups")).first().suggested_group == "word7"
+    stored_rules = spark.read.parquet(f"{output}/models/keyword_groups")
+    assert suggest_groups(later, stored_rules).first().suggested_group == "word7"
 
 
 def test_without_labels_there_is_no_suggestion(spark, tmp_path):
@@ -58,7 +61,10 @@ def test_match_probabilities_rank_held_out_labels_and_ignore_their_own(spark, da
     assert all(row.predicted == (row.probability >= 0.5) for row in scored)
 
     inputs, probe = Inputs(spark, data_dir), min(labelled)
-    stored = score_matches(PipelineModel.load(f"{output}/models/listing_match"), match_examples(inputs["hotel_locations"], inputs["listing_pages"]))
+    stored = score_matches(
+        PipelineModel.load(f"{output}/models/listing_match"),
+        match_examples(inputs["hotel_locations"], inputs["listing_pages"]),
+    )
     assert_rows(stored.where("label IS NULL"), [row for row in scored if row.label is None])
 
     flipped = [
@@ -70,10 +76,17 @@ def test_match_probabilities_rank_held_out_labels_and_ignore_their_own(spark, da
 
 
 def test_matches_are_scored_even_without_labels(spark, tmp_path):
-    sheet = [location(1, "Grand Plaza"), location(2, "Rose Inn", reviewed_match=True), location(2, "Rose Inn", reviewed_match=False)]
+    sheet = [
+        location(1, "Grand Plaza"),
+        location(2, "Rose Inn", reviewed_match=True),
+        location(2, "Rose Inn", reviewed_match=False),
+    ]
     pages = [fetch("Grand Plaza", card("Grand Plaza")), fetch("Rose Inn", card("Whalebay Motel"))]
     folder = write_inputs(spark, tmp_path, hotel_locations=sheet, listing_pages=pages).folder
-    assert_rows(listings.listing_match_model(spark, folder).select("location_id", "label", "predicted"), [(1, None, True), (2, None, False)])
+    assert_rows(
+        listings.listing_match_model(spark, folder).select("location_id", "label", "predicted"),
+        [(1, None, True), (2, None, False)],
+    )
 
 
 def test_conversion_chances_rank_and_match_later_sessions(spark, data_dir, duck, output):
@@ -87,7 +100,9 @@ def test_conversion_chances_rank_and_match_later_sessions(spark, data_dir, duck,
     assert brute_force.area_under_roc(outcomes) >= 0.62
     assert abs(mean(converted - probability for converted, probability in outcomes)) <= 0.04
 
-    unseen = conversion_examples(frame(spark, "web_hits", [hit("2021-03-01", client_id=-1, page=None, medium="pigeon")]))
+    unseen = conversion_examples(
+        frame(spark, "web_hits", [hit("2021-03-01", client_id=-1, page=None, medium="pigeon")])
+    )
     assert 0 < score_sessions(PipelineModel.load(f"{output}/models/conversion"), unseen).first().probability < 1
 
 

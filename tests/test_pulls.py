@@ -3,8 +3,9 @@ import random
 
 import pytest
 
-from sitetally.operators.flatten import flatten_search_pages
+from sitetally.operators.flatten import flatten_rank_pages, flatten_search_pages, flatten_traffic_pages
 from sitetally.operators.pulls import count_pulls, pull_requests, walk_pulls
+from sitetally.operators.rank_specs import field_columns
 from sitetally.sources.paging import Page, RecordedReader, Retries, ServiceReader, fetch_pages, fetch_pull
 from tests.building import frame, response, search_page
 from tests.comparing import assert_rows
@@ -55,7 +56,10 @@ def test_a_page_is_its_latest_usable_response(spark):
         response(1, 2, {"rows": []}),
         response(2, 0, None, http_status=None),
     ]
-    assert_rows(checked(spark, walk_pulls, rows * 2).pulls.select("pull_id", "complete", "end_row"), [(1, True, 2), (2, False, 0)])
+    assert_rows(
+        checked(spark, walk_pulls, rows * 2).pulls.select("pull_id", "complete", "end_row"),
+        [(1, True, 2), (2, False, 0)],
+    )
 
 
 def test_counted_pulls_need_every_page_below_their_total(spark):
@@ -88,7 +92,9 @@ def test_counted_pulls_need_every_page_below_their_total(spark):
 
 
 def test_one_odd_element_does_not_spoil_its_page(spark):
-    elements = [7, None, {"keys": "text", "clicks": 2}, {"keys": ["/a", "x"], "clicks": "n/a", "impressions": 3.0, "extra": {}}]
+    elements = [
+        7, None, {"keys": "text", "clicks": 2}, {"keys": ["/a", "x"], "clicks": "n/a", "impressions": 3.0, "extra": {}}
+    ]
     pages = frame(spark, "report_responses", [response(1, 0, {"rows": elements})]).select("body")
     assert_rows(
         flatten_search_pages(pages).select("row_index", "pagepath", "clicks", "impressions"),
@@ -96,6 +102,18 @@ def test_one_odd_element_does_not_spoil_its_page(spark):
     )
 
 
+def test_odd_traffic_rows_and_rank_elements_come_out_empty(spark):
+    body = {"rows": [["a", 1], {"b": [2]}, None, "c", [["d"], "2", 3]], "values": [[], {"Rank": 1, "rank": "2"}, 3]}
+    pages = frame(spark, "report_responses", [response(1, 0, body)])
+    traffic = flatten_traffic_pages(pages.selectExpr("body", "1 AS dimension_count", "1 AS metric_count"))
+    assert_rows(traffic, [(["a"], [1.0]), (['["d"]'], [2.0]), *[([None], [None])] * 3])
+    ranks = flatten_rank_pages(
+        pages.selectExpr("body", "'weekly' AS grain", "array('Rank', 'rank') AS spec_fields"),
+        field_columns([], ["Rank", "rank"], []),
+    )
+    assert_rows(ranks.select("Rank_", "rank"), [(None, None), (1.0, 2), (None, None)])
+
+
 def test_waits_grow_with_each_failed_try(monkeypatch):
     waits, answers = [], iter([None, None, None, Page(0, 0, "{}")])
     monkeypatch.setattr("time.sleep", waits.append)
@@ -114,7 +132,9 @@ def test_a_live_service_is_read_page_by_page_and_one_pull_fails_alone(spark):
             raise ConnectionError
         return 200, json.dumps({"totalResults": 3, "rows": [[]] * min(2, 3 - start_row)})
 
-    asked = [response(pull, 0, None, feed=feed, page_size=2) for pull, feed in enumerate(["search", "traffic", "traffic"], 1)]
+    asked = [
+        response(pull, 0, None, feed=feed, page_size=2) for pull, feed in enumerate(["search", "traffic", "traffic"], 1)
+    ]
     fetched = fetch_pages(pull_requests(frame(spark, "report_responses", asked)), ServiceReader(send, 2), Retries(4, 0))
     assert_rows(
         fetched.log,

@@ -1,12 +1,10 @@
 """Every query that has a SQL statement returns exactly what DuckDB makes of it."""
 
-import inspect
-import pkgutil
 from importlib import import_module
 
 import pytest
 
-from sitetally import queries
+from sitetally.queries.catalog import all_queries
 from tests.comparing import assert_matches_sql
 
 # Statements that are named for what they compute and not after their query.
@@ -14,13 +12,10 @@ STATEMENT_NAMES = {"approx_frequent_query_words": "FREQUENT_QUERY_WORDS", "custo
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith(".shared_sql"):
-            statements, module = import_module(found.name), import_module(found.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(module, inspect.isfunction):
-                sql = getattr(statements, STATEMENT_NAMES.get(name, name.upper()), None)
-                if sql and query.__module__ == module.__name__ and not name.startswith("_"):
-                    yield pytest.param(query, sql, id=name)
+    for name, query in all_queries().items():
+        sql = getattr(import_module(f"{query.__module__}_sql"), STATEMENT_NAMES.get(name, name.upper()), None)
+        if sql:
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))

@@ -41,7 +41,9 @@ def test_spec_reports_apply_every_filter_and_reject_unknown_ones(spark, tmp_path
     inputs = write_inputs(
         spark,
         tmp_path,
-        rank_registry=[rank_entry("2021-01-18", spec={"filter": value}, account_id=name) for name, value in filters.items()],
+        rank_registry=[
+            rank_entry("2021-01-18", spec={"filter": value}, account_id=name) for name, value in filters.items()
+        ],
         rank_observations=[
             check("2021-01-24 23:59", rank=90),
             check("2021-01-25 00:00", rank=80),
@@ -56,18 +58,40 @@ def test_spec_reports_apply_every_filter_and_reject_unknown_ones(spark, tmp_path
             run.read().select("account_id", "rank", "search_volume"),
             [("none", 1, None), ("none", 2, None), ("domain", 1, None), ("two engine lists", 2, None)],
         )
-    assert_rows(run.store.logged().select("account_id", "detail"), [("unknown", "unknown_filter"), ("not a list", "unknown_filter")])
+    assert_rows(
+        run.store.logged().select("account_id", "detail"),
+        [("unknown", "unknown_filter"), ("not a list", "unknown_filter")],
+    )
+
+
+def test_a_spec_without_a_dataset_is_rejected(spark, tmp_path, output):
+    registry, checks = [rank_entry("2021-01-18", spec={"dataset": None})], [check("2021-01-26", rank=2)]
+    inputs = write_inputs(spark, tmp_path, rank_registry=registry, rank_observations=checks)
+    run = report_ranks(inputs, output, RUN_DATE, "keyword")
+    assert_rows(run.read(), [])
+    assert_rows(run.store.logged().select("detail"), [("unknown_dataset",)])
 
 
 def test_group_measures_follow_the_rules_given(spark):
     checks = [
         check("2021-01-04", rank=1, blended_rank=1, search_volume=100),
-        check("2021-01-04", rank=2, blended_rank=3, search_volume=100, features_shown=["local_3pack"], features_held=[None]),
-        check("2021-01-05", keyword="shoes", features_shown=["local_3pack"], features_held=["news", "local_3pack", None]),
+        check(
+            "2021-01-04",
+            rank=2,
+            blended_rank=3,
+            search_volume=100,
+            features_shown=["local_3pack"],
+            features_held=[None],
+        ),
+        check(
+            "2021-01-05", keyword="shoes", features_shown=["local_3pack"], features_held=["news", "local_3pack", None]
+        ),
     ]
     groups = [{"client_id": 1, "keyword": keyword, "keywordgroup": "feet"} for keyword in ("boots", "boots", "shoes")]
     measures = ranks.group_measures(ranks.RankRules(click_curve=(5000, 2500), bands={1: (3, 3)}))
-    report = ranks.weekly_group_report(frame(spark, "rank_observations", checks), frame(spark, "keyword_groups", groups), measures)
+    report = ranks.weekly_group_report(
+        frame(spark, "rank_observations", checks), frame(spark, "keyword_groups", groups), measures
+    )
     expected = {
         "keyword_count": 2,
         "avg_rank": 2.0,
@@ -81,6 +105,8 @@ def test_group_measures_follow_the_rules_given(spark):
 
 
 def test_engine_pairs_are_matched_as_pairs(spark):
-    checks = [check("2021-01-04", device_code=device, engine_code=engine) for device in (1, 2, 3) for engine in (34, 35)]
+    checks = [
+        check("2021-01-04", device_code=device, engine_code=engine) for device in (1, 2, 3) for engine in (34, 35)
+    ]
     chosen = ranks.on_engines(frame(spark, "rank_observations", checks), [(1, 34), (2, 35)])
     assert_rows(chosen.select("device_code", "engine_code"), [(1, 34), (2, 35)])

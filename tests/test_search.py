@@ -20,12 +20,19 @@ def log(data_dir):
 
 @pytest.fixture(scope="module")
 def class_of(data_dir):
-    terms = {row["client_id"]: (row["name"], row["additional_branded_keyword"]) for row in read_rows(data_dir, "search_registry")}
+    terms = {
+        row["client_id"]: (row["name"], row["additional_branded_keyword"])
+        for row in read_rows(data_dir, "search_registry")
+    }
     return cache(lambda client_id, query: brute_force.query_class(query, terms.get(client_id, ())))
 
 
 def test_classes_at_their_edges(spark):
-    registry = frame(spark, "search_registry", [search_client(1, None, name="Acme"), search_client(2, None, additional_branded_keyword="")])
+    registry = frame(
+        spark,
+        "search_registry",
+        [search_client(1, None, name="Acme"), search_client(2, None, additional_branded_keyword="")],
+    )
     expected = [
         (1, "acne", 75, "Branded", 0, 0),
         (1, "WHERE is\tmy ACME bank", 100, "Branded", 1, 1),
@@ -47,8 +54,11 @@ def test_brand_share_weekly(spark, data_dir, log, class_of):
     def branding(row):
         return "Hidden" if row["query"] is None else class_of(row["client_id"], row["query"])[1]
 
+    def week_of(row):
+        return row["client_id"], row["ts"].date() - timedelta(row["ts"].weekday())
+
     expected = []
-    for week, rows in brute_force.grouped(log, lambda r: (r["client_id"], r["ts"].date() - timedelta(r["ts"].weekday()))).items():
+    for week, rows in brute_force.grouped(log, week_of).items():
         all_clicks = sum(row["clicks"] for row in rows)
         for name, part in brute_force.grouped(rows, branding).items():
             figures = brute_force.performance(part)
@@ -56,20 +66,39 @@ def test_brand_share_weekly(spark, data_dir, log, class_of):
     assert_rows(search.brand_share_weekly(spark, data_dir), expected)
 
 
+def test_brand_term_demand(spark, data_dir, log):
+    expected = []
+    by_client = brute_force.grouped((row for row in log if row["query"] is not None), lambda row: row["client_id"])
+    for client in read_rows(data_dir, "search_registry"):
+        for term in {
+            term.lower() for term in (client["name"], client["additional_branded_keyword"]) if term is not None
+        }:
+            rows = [row for row in by_client[client["client_id"]] if brute_force.token_set(term, row["query"]) >= 75]
+            queries = {row["query"] for row in rows}
+            inexact = sum(brute_force.token_set(term, query) < 100 for query in queries)
+            expected.append((client["client_id"], term, len(queries), inexact, *brute_force.performance(rows)[:2]))
+    assert_rows(search.brand_term_demand(spark, data_dir), expected)
+
+
 def test_top_queries(spark, data_dir, log, class_of):
     def chart_of(row):
         return row["client_id"], row["ts"].date().replace(day=1), class_of(row["client_id"], row["query"])[1]
 
     expected = []
     for chart, rows in brute_force.grouped((row for row in log if row["query"] is not None), chart_of).items():
-        totals = [(query, *brute_force.performance(part)) for query, part in brute_force.grouped(rows, lambda r: r["query"]).items()]
+        totals = [
+            (query, *brute_force.performance(part))
+            for query, part in brute_force.grouped(rows, lambda r: r["query"]).items()
+        ]
         best = sorted(totals, key=lambda total: (-total[1], -total[2], total[0]))[:10]
         expected += [(*chart, place, *total) for place, total in enumerate(best, 1)]
     assert_rows(search.top_queries(spark, data_dir), expected)
 
 
 def test_position_quantiles_are_within_their_bound(spark, data_dir, log):
-    groups = brute_force.grouped((row for row in log if row["impressions"]), lambda row: (row["client_id"], row["device"]))
+    groups = brute_force.grouped(
+        (row for row in log if row["impressions"]), lambda row: (row["client_id"], row["device"])
+    )
     estimates = search.approx_position_quantiles(spark, data_dir).collect()
     assert {(row.client_id, row.device) for row in estimates} == groups.keys()
     for client_id, device, total, *positions in estimates:
@@ -89,12 +118,29 @@ def test_click_curves_equal_the_min_max_formula(spark, data_dir, log, output):
         ranks = sorted(by_rank)
         clicks, seen = zip(*(brute_force.performance(by_rank[rank])[:2] for rank in ranks))
         for i, rank in enumerate(ranks):
-            fitted = min(max(sum(clicks[a:b]) / sum(seen[a:b]) for b in range(i + 1, len(ranks) + 1)) for a in range(i + 1))
+            fitted = min(
+                max(sum(clicks[a:b]) / sum(seen[a:b]) for b in range(i + 1, len(ranks) + 1)) for a in range(i + 1)
+            )
             expected.append((device, rank, clicks[i], seen[i], clicks[i] / seen[i], fitted))
     assert_rows(search.click_curve_fit(spark, data_dir, output), expected)
     assert "basis_points" in spark.read.parquet(f"{output}/models/click_curves").columns
 
 
+def test_pages_are_held_to_the_click_curve_of_their_device(spark, tmp_path):
+    rows = [
+        logged("2021-01-01", page="/dull", position=1.2, clicks=30, impressions=100),
+        logged("2021-01-01", page=None, position=1.0, clicks=70, impressions=100),
+        logged("2021-01-01", page="/deep", position=9.0, clicks=0, impressions=50),
+        logged("2021-01-01", page="/desk", position=1.0, clicks=2, impressions=10, device="desktop"),
+        logged("2021-01-01", page="/nowhere", device=None),
+        logged("2021-01-01", page="/unseen", position=0.0, clicks=0, impressions=0),
+    ]
+    assert_rows(
+        search.page_click_shortfall(spark, write_inputs(spark, tmp_path, search_log=rows * 2).folder),
+        [(1, "/dull", 100, 30, 50.0, -4.0), (1, "/deep", 50, 0, 0.0, None), (1, "/desk", 10, 2, 2.0, 0.0)],
+    )
+
+
 def test_result_pages_cover_a_large_report_once(spark):
     report = spark.range(12_001).selectExpr("if(id < 12000, 1, 2) AS client_id", "nullif(id, 0) AS place")
     expected = [(1, n, n - n % 5000, 12_000, n or None) for n in range(12_000)] + [(2, 0, 0, 1, 12_000)]
@@ -120,7 +166,10 @@ def test_incremental_report_weighs_positions_and_picks_up_where_it_stopped(spark
 
 def test_topics_follow_chains_of_any_length_but_stay_within_a_client(spark, tmp_path):
     chain = [logged("2021-01-01", query=f"q{n}", page=f"/{n + step}") for n in range(60) for step in (0, 1)]
-    others = [logged("2021-01-01", query="q0", page="/0", client_id=2), logged("2021-01-01", query="unseen", page="/0", clicks=0, impressions=0)]
+    others = [
+        logged("2021-01-01", query="q0", page="/0", client_id=2),
+        logged("2021-01-01", query="unseen", page="/0", clicks=0, impressions=0),
+    ]
     folder = write_inputs(spark, tmp_path, search_log=chain + others).folder
     topics = search.query_topic_clusters(spark, folder)
     assert_matches_sql(topics, connect(folder), search_sql.QUERY_TOPIC_CLUSTERS)

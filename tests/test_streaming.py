@@ -1,6 +1,8 @@
 """The streams, stopped and resumed after every delivery."""
 
+from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,21 @@ from pyspark.errors import StreamingQueryException
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table
 from sitetally.streaming import closed_periods, current_tables
-from tests.building import at, card, check, day, deliver, fetch, frame, hit, location, response, search, search_client, search_page
+from tests.building import (
+    at,
+    card,
+    check,
+    day,
+    deliver,
+    fetch,
+    frame,
+    hit,
+    location,
+    response,
+    search,
+    search_client,
+    search_page,
+)
 from tests.comparing import assert_rows
 
 
@@ -79,7 +95,8 @@ def test_visits_end_after_more_than_thirty_idle_minutes(run):
 
 def test_only_the_newest_copy_of_a_page_stays_staged(spark, run, output):
     def delivered(*rows):
-        return run(current_tables.staged_responses_job, "report_responses", rows).select("pull_id", "row_index", "pagepath")
+        staged = run(current_tables.staged_responses_job, "report_responses", rows)
+        return staged.select("pull_id", "row_index", "pagepath")
 
     cut_off = response(1, 0, '{"rows": [', fetched_at="2021-01-09")
     longer = [response(pull, 0, search_page("/a", "/a"), fetched_at="2021-01-01") for pull in (1, 2)]
@@ -100,23 +117,36 @@ def test_class_totals_count_each_row_once_even_if_a_batch_is_replayed(spark, run
     repeated = search("2021-01-01", query="acme")
     delivered(repeated, search("2021-01-30", query="atm"), search("2021-01-01", query="boots"))
 
-    replace = Table.replace
+    merge = Table.merge
 
-    def replace_then_stop(*arguments):
-        replace(*arguments)
+    def merge_then_stop(*arguments):
+        merge(*arguments)
         raise ConnectionError("stopped after writing")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
-        patch.setattr(Table, "replace", replace_then_stop)
+        patch.setattr(Table, "merge", merge_then_stop)
         delivered(repeated, search("2021-01-01", query="ACME shop"), search("2021-01-01", query=None))
     assert_rows(delivered(), [(1, "Branded", 0, 2, 20), (1, "Not Branded", 0, 1, 10), (30, "Not Branded", 1, 1, 10)])
 
 
+def test_class_totals_of_rows_in_order_still_count_late_ones_and_skip_repeats(spark, run):
+    job = partial(current_tables.query_classes_job, in_order_within=timedelta(hours=1))
+    registry, repeated = frame(spark, "search_registry", []), search("2021-01-01")
+    run(job, "search_log", [repeated] * 3, registry)
+    totals = run(job, "search_log", [repeated, search("2021-01-01", received_at="2021-01-20")], registry)
+    assert_rows(totals.select("date", "row_count"), [(day("2021-01-01"), 2)])
+
+
 def test_a_newer_page_clears_a_rating_and_an_older_one_changes_nothing(spark, run):
-    sheet = frame(spark, "hotel_locations", [location(1, "Rose Inn"), location(1, "Rose Inn"), location(2, "Elm"), location(3, "Oak")])
+    sheet = frame(
+        spark,
+        "hotel_locations",
+        [location(1, "Rose Inn"), location(1, "Rose Inn"), location(2, "Elm"), location(3, "Oak")],
+    )
 
     def delivered(*rows):
-        return run(current_tables.current_ratings_job, "listing_pages", rows, sheet).select("location_id", "matched", "diamond_rating")
+        ratings = run(current_tables.current_ratings_job, "listing_pages", rows, sheet)
+        return ratings.select("location_id", "matched", "diamond_rating")
 
     rated = [fetch(name, card(name, ("red", 3)), "2021-01-05") for name in ("Rose Inn", "Elm")]
     assert_rows(delivered(*rated), [(1, True, "Red Diamond Award: 3"), (2, True, "Red Diamond Award: 3")])

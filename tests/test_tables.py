@@ -22,7 +22,8 @@ def table(spark, output):
 
 
 def replace(table, rows, scope):
-    table.replace(table.spark.createDataFrame(rows, COLUMNS), table.spark.createDataFrame(scope, "client string, date date"))
+    spark = table.spark
+    table.replace(spark.createDataFrame(rows, COLUMNS), spark.createDataFrame(scope, "client string, date date"))
 
 
 def files(table):
@@ -59,9 +60,26 @@ def test_a_rewrite_keeps_columns_that_the_current_definition_lacks(spark, table)
     assert_rows(Table(spark, table.path, wider.schema, "date").read().dropna(), [("b", MONDAY, 4, "kept")])
 
 
-def test_upserts_move_keys_between_partitions_and_ignore_older_versions(spark, table):
-    table.upsert_newer(spark.createDataFrame([(None, TUESDAY, 5), ("a", MONDAY, 2)], COLUMNS), ["client"], ["value"])
-    assert_rows(table.read(), [("a", MONDAY, 1), ("a", TUESDAY, 3), (None, TUESDAY, 5)])
+def test_an_emptied_partition_takes_rows_again(table):
+    for rows in ([], [("a", TUESDAY, 5)], [("a", TUESDAY, 6)]):
+        replace(table, rows, [("a", TUESDAY)])
+        assert_rows(table.read().where(F.col("date") == TUESDAY), rows)
+
+
+def test_rows_that_differ_only_in_their_stamp_are_left_as_stored(spark, table):
+    stamped, before = Table(spark, table.path, table.schema, "date", stamps=("value",)), files(table)
+    replace(stamped, [("a", MONDAY, 9), ("b", MONDAY, 9)], [("a", MONDAY), ("b", MONDAY)])
+    assert before < files(table)
+    assert_rows(table.read(), [("a", MONDAY, 1), ("b", MONDAY, 9), (None, MONDAY, 2), ("a", TUESDAY, 3)])
+
+
+def test_upserts_ignore_older_versions_and_leave_other_partitions_alone(spark, table):
+    untouched = {file for file in files(table) if str(TUESDAY) in file.parent.name}
+    rows = spark.createDataFrame([(None, MONDAY, 5), (None, MONDAY, 5), ("a", MONDAY, 0)], COLUMNS)
+    for _ in range(2):
+        table.upsert_newer(rows, ["client", "date"], ["value"])
+        assert_rows(table.read(), [("a", MONDAY, 1), ("a", TUESDAY, 3), (None, MONDAY, 5), (None, MONDAY, 5)])
+    assert untouched and untouched < files(table)
 
 
 def test_a_snapshot_never_overwrites(spark, output):
@@ -72,7 +90,8 @@ def test_a_snapshot_never_overwrites(spark, output):
 
 def test_a_table_from_elsewhere_is_cut_to_the_declared_columns(spark):
     # The password is made up for the test.
-    kept_in_database = spark.createDataFrame([(7, "boots", "not-a-secret")], "client_id int, keyword string, password string")
+    rows = [(7, "boots", "not-a-secret")]
+    kept_in_database = spark.createDataFrame(rows, "client_id int, keyword string, password string")
     groups = Inputs(spark, "unused", {"keyword_groups": kept_in_database})["keyword_groups"]
     assert groups.dtypes == [("client_id", "bigint"), ("keyword", "string"), ("keywordgroup", "string")]
     assert_rows(groups, [(7, "boots", None)])

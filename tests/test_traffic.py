@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from sitetally.functions.conditions import Condition
+from sitetally.operators import skew
 from sitetally.operators.sessions import build_sessions
 from sitetally.operators.traffic import traffic_report
 from sitetally.operators.traffic_specs import TrafficSpec
@@ -14,7 +15,15 @@ from tests.building import RUN_DATE, at, day, frame, hit, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, connect
 
 
-def test_a_session_stays_whole_across_midnight_and_time_slices(spark):
+@pytest.fixture(params=["none", "sampled", "all"])
+def hot_sessions(request, monkeypatch):
+    """Which sessions are treated as too large for one task."""
+    if request.param != "sampled":
+        found = [0] * skew.MAX_HOT_KEYS if request.param == "all" else []
+        monkeypatch.setattr(skew, "hot_keys", lambda *_: found)
+
+
+def test_a_session_stays_whole_across_midnight_and_time_slices(spark, hot_sessions):
     hits = [
         hit("2021-01-01 23:58:00", hit_type="event", page=None, device="mobile"),
         hit("2021-01-01 23:58:00", page="/tie", device="desktop"),
@@ -25,7 +34,9 @@ def test_a_session_stays_whole_across_midnight_and_time_slices(spark):
     ]
     sessions = build_sessions(frame(spark, "web_hits", hits * 2))
     assert_rows(
-        sessions.select("date", "device", "landing_page", "exit_page", "hit_count", "pageviews", "time_on_page", "revenue"),
+        sessions.select(
+            "date", "device", "landing_page", "exit_page", "hit_count", "pageviews", "time_on_page", "revenue"
+        ),
         [(day("2021-01-01"), "mobile", None, "/bye", 6, 3, 1 + 7199, Decimal("-3.50"))],
     )
 
@@ -53,13 +64,21 @@ def robot_data(spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["traffic_sessions", "traffic_report_filtered", "traffic_report_segmented", "traffic_page_report", "traffic_monthly_rollup"],
+    [
+        "traffic_sessions",
+        "traffic_report_filtered",
+        "traffic_report_segmented",
+        "traffic_page_report",
+        "traffic_monthly_rollup",
+    ],
 )
-def test_sliced_sessions_equal_whole_ones(spark, robot_data, name):
-    assert_matches_sql(getattr(traffic, name)(spark, robot_data), connect(robot_data), getattr(traffic_sql, name.upper()))
+def test_sliced_sessions_equal_whole_ones(spark, robot_data, hot_sessions, name):
+    assert_matches_sql(
+        getattr(traffic, name)(spark, robot_data), connect(robot_data), getattr(traffic_sql, name.upper())
+    )
 
 
-def test_one_hit_must_meet_the_whole_segment(spark):
+def test_one_hit_must_meet_the_whole_segment(spark, hot_sessions):
     hits = [
         hit("2021-01-01 10:00", session_id=1, device="mobile", source="blog", medium="cpc"),
         hit("2021-01-01 10:01", session_id=1, source="search", medium="referral"),
@@ -67,7 +86,10 @@ def test_one_hit_must_meet_the_whole_segment(spark):
         hit("2021-01-01 10:01", session_id=2, device="desktop", source="blog", medium="referral"),
         hit("2021-01-01 10:00", session_id=3, device="desktop", source="blog", medium="referral"),
     ]
-    segment = tuple(Condition(*parts) for parts in [("source", "eq", "blog"), ("medium", "eq", "referral"), ("device", "eq", "mobile")])
+    segment = tuple(
+        Condition(*parts)
+        for parts in [("source", "eq", "blog"), ("medium", "eq", "referral"), ("device", "eq", "mobile")]
+    )
     spec = TrafficSpec(dimensions=(), metrics=("sessions", "pageviews"), segment=segment)
     assert_rows(traffic_report(frame(spark, "web_hits", hits), spec), [(1, 1, 2)])
 
@@ -78,7 +100,9 @@ def definition(name, **columns):
 
 def test_the_catalog_is_validated_definition_by_definition(spark):
     catalog = [
-        definition("good", filters="ga:pagePath==/a==b; ga:date==20210201", segments="sessions::condition::ga:medium%3D%3Dcpc"),
+        definition(
+            "good", filters="ga:pagePath==/a==b; ga:date==20210201", segments="sessions::condition::ga:medium%3D%3Dcpc"
+        ),
         definition("twice"),
         definition("twice", metrics="ga:bounces"),
         definition("metric", metrics="ga:users"),
@@ -102,14 +126,20 @@ def test_catalog_reports_store_only_listed_columns_and_log_bad_definitions(spark
         tmp_path,
         traffic_catalog=[definition("media"), definition("broken", dimensions="ga:city")],
         traffic_registry=[
-            {"client_id": 1, "account_profile": "p", "sql_table_name": name, "last_pull_date": "2021-01-31"} for name in ("media", "broken")
+            {
+                "client_id": 1, "account_profile": "p", "sql_table_name": name, "last_pull_date": "2021-01-31"
+            } for name in ("media", "broken")
+        ],
+        web_hits=[
+            hit("2021-01-31 23:59"), hit("2021-02-01 00:01"), hit("2021-02-01 09:00", session_id=2, medium="cpc")
         ],
-        web_hits=[hit("2021-01-31 23:59"), hit("2021-02-01 00:01"), hit("2021-02-01 09:00", session_id=2, medium="cpc")],
     )
     for _ in range(2):
         run = report_traffic(inputs, output, RUN_DATE)
         assert_rows(run.tables["media"].read(), [(1, day("2021-02-01"), "cpc", 1)])
-    assert_rows(run.store.logged().select("client_id", "detail"), [(None, "unknown name 'ga:city'"), (1, "unknown_table")])
+    assert_rows(
+        run.store.logged().select("client_id", "detail"), [(None, "unknown name 'ga:city'"), (1, "unknown_table")]
+    )
 
 
 def test_audience_reach_is_close_to_the_exact_count(spark, large_data_dir):
