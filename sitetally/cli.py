@@ -5,25 +5,34 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from pkgutil import resolve_name
 
+from sitetally.functions.listings import DEFAULT_SITE, ListingSite
+from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, searches_to_fetch
 from sitetally.operators.pulls import FEEDS
 from sitetally.plans.custom_reports import parse_report_specs, publish_reports
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
 from sitetally.plans.feeds import load_feeds, summarize_log
-from sitetally.plans.fetching import fetch_pending
+from sitetally.plans.fetching import fetch_listing_pages, fetch_pending
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.paging import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries, ServiceReader
+from sitetally.sources.paging import ServiceReader
+from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
 from sitetally.sources.sheets import read_location_sheet
+from sitetally.sources.spec_files import with_spec_files
 from sitetally.streaming.catalog import STREAMS, build_stream
 
 
 def _inputs(options: Namespace) -> Inputs:
-    return Inputs(build_session(), options.inputs)
+    inputs = Inputs(build_session(), options.inputs)
+    if getattr(options, "spec_folder", None):
+        registry = with_spec_files(inputs["rank_registry"], options.spec_folder)
+        return replace(inputs, overrides={"rank_registry": registry})
+    return inputs
 
 
 def fetch(options: Namespace) -> None:
@@ -51,11 +60,21 @@ def import_sheet(options: Namespace) -> None:
     import_location_sheet(build_session(), options.sheet, options.output).groupBy("status").count().show()
 
 
+def fetch_listings(options: Namespace) -> None:
+    """Fetch the search page of each hotel of a location sheet that has no recent one."""
+    inputs = _inputs(options)
+    sheet, stored = read_location_sheet(inputs.spark, options.sheet), inputs.or_empty("listing_pages")
+    urls = searches_to_fetch(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
+    retries = Retries(wait_seconds=options.wait_seconds)
+    pages = fetch_listing_pages(inputs, urls, options.client, options.connections, retries)
+    pages.selectExpr("count(html) AS fetched", "count_if(html IS NULL) AS failed").show()
+
+
 def ratings(options: Namespace) -> None:
     """Export the rating of each hotel of a location sheet."""
     inputs = _inputs(options)
-    sheet = read_location_sheet(inputs.spark, options.sheet)
-    rated = export_ratings(sheet, inputs["listing_pages"], options.output, options.rule)
+    sheet, site = read_location_sheet(inputs.spark, options.sheet), ListingSite(options.search_url)
+    rated = export_ratings(sheet, inputs["listing_pages"], options.output, options.rule, site)
     rated.groupBy("diamond_rating").count().show(truncate=False)
 
 
@@ -95,6 +114,11 @@ def build_parser() -> ArgumentParser:
         "--run-date": {"required": True, "type": date.fromisoformat, "help": "today, as YYYY-MM-DD"},
         "--feeds": {"nargs": "+", "choices": FEEDS, "default": FEEDS},
         "--sheet": {"required": True, "help": "the location sheet: a CSV file, or a folder of them"},
+        "--search-url": {"default": DEFAULT_SITE.search_url, "help": "the listing site's search, less hotel and city"},
+        "--spec-folder": {"help": "the folder of the JSON files that the rank registry names"},
+        "--client": {"required": True, "type": resolve_name, "help": "module:function that makes one remote call"},
+        "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "the most calls at a time"},
+        "--wait-seconds": {"type": float, "default": DEFAULT_RETRIES.wait_seconds, "help": "after the first failure"},
     }
 
     def add(action: Callable[[Namespace], None], *flags: str) -> ArgumentParser:
@@ -105,15 +129,17 @@ def build_parser() -> ArgumentParser:
             command.add_argument(flag, **shared[flag])
         return command
 
-    command = add(fetch, "--inputs", "--output", "--run-date", "--feeds")
-    command.add_argument("--client", required=True, type=resolve_name, help="module:function that sends one request")
-    command.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS, help="the most calls at a time")
-    command.add_argument("--wait-seconds", type=float, default=DEFAULT_RETRIES.wait_seconds, help="after a failed try")
-
-    add(load, "--inputs", "--output", "--run-date", "--feeds")
-    add(report, "--inputs", "--output", "--run-date").add_argument("specs", type=Path, help="a JSON list of reports")
+    dated, remote = ("--inputs", "--output", "--run-date"), ("--client", "--connections", "--wait-seconds")
+    add(fetch, *dated, "--feeds", "--spec-folder", *remote)
+    add(load, *dated, "--feeds", "--spec-folder")
+    add(report, *dated).add_argument("specs", type=Path, help="a JSON list of reports")
     add(import_sheet, "--sheet", "--output")
-    add(ratings, "--sheet", "--inputs", "--output").add_argument("--rule", choices=MATCH_RULES, default="fuzzy")
+
+    command = add(fetch_listings, "--sheet", "--inputs", "--run-date", "--search-url", *remote)
+    command.add_argument("--max-age-days", type=int, default=MAX_PAGE_AGE_DAYS, help="older pages are fetched again")
+
+    command = add(ratings, "--sheet", "--inputs", "--output", "--search-url")
+    command.add_argument("--rule", choices=MATCH_RULES, default="fuzzy")
 
     command = add(stream, "--inputs", "--output")
     command.add_argument("table", choices=STREAMS)

@@ -76,3 +76,8 @@ def result_cards(
         return pa.array([cards_of(page) for page in pages.to_pylist()], _CARDS)
 
     return find_cards(html)
+
+
+def without_markup(html: Column) -> Column:
+    """The words of a short piece of HTML: each tag and entity becomes a space."""
+    return F.regexp_replace(html, r"<[^>]*>|&#?\w+;", " ")

@@ -13,7 +13,6 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from sitetally.parallel import ship_with_tasks
 
@@ -121,8 +120,10 @@ def _on_columns(score: Callable[[str, str], int]) -> Callable[[Column, Column],
         pairs = zip(left.to_pylist(), right.to_pylist())
         return pa.array([once_per_pair(one, other) if one and other else 0 for one, other in pairs], pa.int32())
 
-    score_batch.__name__ = score.__name__.lstrip("_")
-    return F.arrow_udf(score_batch, IntegerType())
+    def score_columns(left: Column, right: Column) -> Column:
+        return F.arrow_udf(score_batch, "int")(left, right)
+
+    return score_columns
 
 
 ratio = _on_columns(_ratio)

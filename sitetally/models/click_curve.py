@@ -7,7 +7,6 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from sitetally.operators.ranks import BASIS_POINTS
 from sitetally.operators.rows import once
@@ -31,7 +30,6 @@ def falling_rates(clicks: Sequence[int], impressions: Sequence[int]) -> list[flo
     return [clicked / shown for clicked, shown, width in pools for _ in range(width)]
 
 
-@F.arrow_udf(ArrayType(DoubleType()))
 def _fit(clicks: pa.Array, impressions: pa.Array) -> pa.Array:
     return pa.array(map(falling_rates, clicks.to_pylist(), impressions.to_pylist()), pa.list_(pa.float64()))
 
@@ -54,7 +52,7 @@ def fit_click_curves(search_log: DataFrame) -> DataFrame:
         .agg(F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"))
         .groupBy("device")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "clicks", "impressions"))).alias("point"))
-        .withColumn("fitted_ctr", _fit("point.clicks", "point.impressions"))
+        .withColumn("fitted_ctr", F.arrow_udf(_fit, "array<double>")("point.clicks", "point.impressions"))
         .select("device", F.inline(F.arrays_zip("point", "fitted_ctr")))
         .select(
             "device",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.measures import named
 from sitetally.functions.urls import rooted_path
 from sitetally.operators.sessions import SESSION, build_sessions
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 # Hashing fixes the model's size, however many clients and sources there are, and gives unseen values a slot.
 HASHED_FEATURES = 1 << 16
@@ -52,7 +52,7 @@ def fit_conversion_model(examples: DataFrame) -> PipelineModel:
     history = examples.select("converted", *features).union(prior)
     alike = history.groupBy(F.col("converted").cast("double").alias("label"), *features).count()
     regression = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / history.count(), standardization=False, maxIter=50, tol=1e-5
+        weightCol="count", regParam=PRIOR_PRECISION / history.count(), standardization=False, maxIter=50, tol=1e-3
     )
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=features, outputCol="features")
     return Pipeline(stages=[hasher, regression]).fit(alike)

@@ -14,7 +14,7 @@ from sitetally.functions.text import words
 from sitetally.operators.joins import lookup
 from sitetally.operators.ranks import memberships
 from sitetally.operators.rows import hash_bucket, latest
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 from sitetally.sources.tables import save_snapshot
 
 FOLDS = 10

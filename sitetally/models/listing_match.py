@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.html import without_markup
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.functions.measures import named
 from sitetally.functions.similarity import SCORERS, token_sort_ratio
@@ -19,7 +20,7 @@ from sitetally.operators.joins import stack
 from sitetally.operators.listings import LOCATION, name_score, with_first_cards
 from sitetally.operators.rows import hash_bucket
 from sitetally.parallel import run_together
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 FOLDS = 3
 REGULARIZATION = 0.01
@@ -27,7 +28,7 @@ REGULARIZATION = 0.01
 
 def _features() -> dict[str, Column]:
     """Signs of a match, each from 0 (none) to 1."""
-    shown_name = F.regexp_replace("card_name", r"<[^>]*>|&#?\w+;", " ")
+    shown_name = without_markup(F.col("card_name"))
     own, shown = (F.array_distinct(sorted_tokens(name)) for name in (F.col("hotel_name"), shown_name))
     shared = F.size(F.array_intersect(own, shown))
     signs = {

@@ -14,7 +14,7 @@ from sitetally.operators.joins import lookup
 from sitetally.operators.listings import MATCH_ABOVE, fetched, first_cards
 from sitetally.operators.search import leading_pages
 from sitetally.operators.similar_texts import similar_by_trigrams, similar_within
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 _EDGE = ("area", "left", "right")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
 from sitetally.parallel import ship_with_tasks
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 ship_with_tasks(__name__)
 

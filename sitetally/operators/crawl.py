@@ -14,7 +14,7 @@ from sitetally.functions.urls import page_type, rooted_path
 from sitetally.operators.joins import lookup, stack
 from sitetally.operators.responses import FETCH_ORDER, is_usable, latest_usable
 from sitetally.operators.rows import once
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 # The error categories and the platform that the reports cover.
 CATEGORIES = ("authPermissions", "notFollowed", "notFound", "other", "serverError", "soft404")

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.operators.rows import spread
+
+TILE_ROWS = 2_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows, of which one key may hold a large share, to a table with one or a few rows per key.
@@ -20,6 +24,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.hint("rebalance"), list(keys), how)
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Spark judges skew by a join's input, which here can be small while its output is huge. So a key's rows are
+    hashed into tiles of about `tile_rows` from each side, and every tile is joined under a key of its own.
+    """
+    tile = [*keys, "left_part", "right_part"]
+
+    def parts_needed(rows: DataFrame, side: str) -> DataFrame:
+        crowded = rows.groupBy(*keys).count().where(F.col("count") > tile_rows)
+        return crowded.select(*keys, F.ceil(F.col("count") / tile_rows).alias(f"{side}_parts"))
+
+    grid = parts_needed(left, "left").join(parts_needed(right, "right"), list(keys), "full")
+
+    def in_tiles(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (side, other_side))
+        own_part = F.pmod(F.xxhash64(*rows.columns), own_parts).alias(f"{side}_part")
+        each_other_part = F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other_side}_part")
+        return spread(lookup(rows, grid, keys, "left").select(*rows.columns, own_part, each_other_part), *tile)
+
+    joined = in_tiles(left, "left", "right").join(in_tiles(right, "right", "left").hint("merge"), tile)
+    return joined.drop("left_part", "right_part")
+
+
 def join_on_values(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null equals null. The key columns are the left side's."""
     renamed = {key: f"right_{key}" for key in keys}

@@ -20,12 +20,13 @@ from sitetally.functions.text import ascii_only
 from sitetally.operators.joins import lookup
 from sitetally.operators.numbering import PLACE, SLICE, ordered_slices
 from sitetally.operators.rows import latest, spread
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 LOCATION = ("location_id", "hotel_name", "city_id")
 PAGE_ORDER = ("fetched_at", "fetch_id")
 # Two names are the same hotel if they score above this.
 MATCH_ABOVE = 80
+MAX_PAGE_AGE_DAYS = 30
 
 
 def validate_sheet(sheet: DataFrame) -> DataFrame:
@@ -57,9 +58,13 @@ def fetched(pages: DataFrame) -> DataFrame:
 
 
 def searches_to_fetch(
-    sheet: DataFrame, pages: DataFrame, fresh_from: date, site: ListingSite = DEFAULT_SITE
+    sheet: DataFrame,
+    pages: DataFrame,
+    run_date: date,
+    max_age_days: int = MAX_PAGE_AGE_DAYS,
+    site: ListingSite = DEFAULT_SITE,
 ) -> DataFrame:
-    """The sheet's search addresses that have no page from a day on, with a `reason`: never_fetched, failed or stale."""
+    """The sheet's search addresses that have no recent page, with a `reason`: never_fetched, failed or stale."""
     wanted = with_lookup_urls(distinct_locations(sheet), site).where(F.col("url").isNotNull())
     history = pages.groupBy("url").agg(
         F.count("*").alias("fetch_count"),
@@ -68,7 +73,7 @@ def searches_to_fetch(
     reason = (
         F.when(F.col("fetch_count").isNull(), "never_fetched")
         .when(F.col("last_page_at").isNull(), "failed")
-        .when(utc_date("last_page_at") < fresh_from, "stale")
+        .when(F.datediff(F.lit(run_date), utc_date("last_page_at")) > max_age_days, "stale")
     )
     return (
         wanted.groupBy("url")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 SLICE, PLACE = "_slice", "_place"
 

@@ -16,7 +16,7 @@ from sitetally.functions.json import read_object, to_whole
 from sitetally.functions.measures import total
 from sitetally.operators.joins import lookup
 from sitetally.operators.responses import FETCH_ORDER, is_usable
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 SEARCH, TRAFFIC, RANK = FEEDS = ("search", "traffic", "rank")
 

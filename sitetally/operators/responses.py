@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.json import is_json_object
 from sitetally.operators.joins import lookup, stack
 from sitetally.operators.rows import latest
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 FETCH_ORDER = ("fetched_at", "response_id")
 

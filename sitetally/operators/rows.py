@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -48,6 +48,11 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that Spark knows to be empty, so that it plans no work for it."""
+    return conform(spark.range(0).limit(0).select(), schema)
+
+
 def stamp_lineage(rows: DataFrame, run_date: date) -> DataFrame:
     """Put the client first, then how and when the rows were loaded."""
     others = [name for name in rows.columns if name != "client_id"]

@@ -8,6 +8,7 @@ many join keys. No qualifying pair is lost, and every candidate is verified.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,14 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.similarity import ratio
 from sitetally.functions.text import ngrams
-from sitetally.operators.joins import lookup
+from sitetally.operators.components import connected_components
+from sitetally.operators.joins import lookup, stack, tiled_join
 from sitetally.operators.rows import spread
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
+
+CROWDED_FROM = 300
+
+_PAIR = ("left_text_id", "right_text_id")
 
 
 def _numbered(texts: DataFrame) -> DataFrame:
@@ -49,47 +55,109 @@ def _character_mask(text: Column) -> Column:
     return F.aggregate(characters, start, add)["mask"]
 
 
-def similar_within(texts: DataFrame, group: str, text: str, above: int) -> DataFrame:
-    """Each pair of rows of one group whose texts have a `ratio` above a threshold of at least 67, once.
+@dataclass(frozen=True)
+class _RatioSearch:
+    """The steps of a search for pairs of `_numbered` texts, within groups, whose `ratio` is above a threshold.
 
-    The two rows' columns are prefixed with `left_` and `right_`. Pass each text once per group.
+    Such a pair needs a common subsequence of `share` times its total length. Every character outside that breaks
+    at most one of its bigrams, so 3 * common - total + 1 bigrams are shared, each near the same position.
     """
-    if above < 67:
-        raise ValueError("below 67, similar texts need not share a pair of adjacent characters")
-    texts = _numbered(texts.where(F.col(text) != ""))
-    grams = (
-        spread(texts, "text_id")
-        .withColumns({"length": F.length(text), "mask": _character_mask(F.col(text))})
-        .select("*", F.posexplode(ngrams(F.concat(F.lit(" "), text, F.lit(" ")), 2)).alias("position", "gram"))
-        .select(group, "gram", "text_id", "length", "mask", "position")
-    )
 
-    # A pair needs a common subsequence of `share` times its total length. Every character outside that breaks at
-    # most one of its bigrams, so 3 * common - total + 1 bigrams are shared, each near the same position.
-    share = Fraction(2 * above + 1, 400)
-    spare = 1 - (3 * share - 1) / (1 - share)
-    rarest = _by_rarity(grams).where((F.col("place") - 1) * spare.denominator <= F.col("length") * spare.numerator)
-    keys = (group, "gram")
-    rarest = spread(rarest, *keys)
-    total_length = F.col("left_length") + F.col("right_length")
-    common = F.ceil(total_length * share.numerator / share.denominator)
-    shared_bigrams = 3 * common - total_length + 1
-
-    def could_match(one: str, other: str) -> Column:
-        unmatched = F.col(f"{one}_length") - common
-        return (
-            (F.bit_count(F.col(f"{one}_mask").bitwiseAND(F.bitwise_not(f"{other}_mask"))) <= unmatched)
-            & (F.col(f"{one}_position") - F.col(f"{other}_position") <= unmatched)
-            & (F.col(f"{one}_place") + shared_bigrams <= F.col(f"{one}_length") + 2)
+    texts: DataFrame
+    group: str
+    text: str
+    above: int
+
+    @property
+    def share(self) -> Fraction:
+        return Fraction(2 * self.above + 1, 400)
+
+    @property
+    def bucket(self) -> tuple[str, str]:
+        return self.group, "gram"
+
+    def rarest_bigrams(self) -> DataFrame:
+        """As many of each text's rarest bigrams as it takes to be sure of sharing one with every partner."""
+        padded = F.concat(F.lit(" "), self.text, F.lit(" "))
+        grams = (
+            spread(self.texts, "text_id")
+            .withColumns({"length": F.length(self.text), "mask": _character_mask(F.col(self.text))})
+            .select(self.group, "text_id", "length", "mask", F.posexplode(ngrams(padded, 2)).alias("position", "gram"))
         )
+        spare = 1 - (3 * self.share - 1) / (1 - self.share)
+        return _by_rarity(grams).where((F.col("place") - 1) * spare.denominator <= F.col("length") * spare.numerator)
+
+    def could_match(self) -> Column:
+        """Whether two texts that met in a bucket pass the cheap tests on characters, positions and rarity."""
+        total_length = F.col("left_length") + F.col("right_length")
+        common = F.ceil(total_length * self.share.numerator / self.share.denominator)
+        shared_bigrams = 3 * common - total_length + 1
+
+        def seen_from(one: str, other: str) -> Column:
+            unmatched = F.col(f"{one}_length") - common
+            return (
+                (F.bit_count(F.col(f"{one}_mask").bitwiseAND(F.bitwise_not(f"{other}_mask"))) <= unmatched)
+                & (F.col(f"{one}_position") - F.col(f"{other}_position") <= unmatched)
+                & (F.col(f"{one}_place") + shared_bigrams <= F.col(f"{one}_length") + 2)
+            )
+
+        return seen_from("left", "right") & seen_from("right", "left")
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        score = ratio(F.col(f"left_{self.text}"), F.col(f"right_{self.text}"))
+        return _with_texts(candidates, self.texts).where(score > self.above)
+
+    def pairs_in_small_buckets(self, bigrams: DataFrame) -> DataFrame:
+        left, right = (_prefixed(spread(bigrams, *self.bucket), side, self.bucket) for side in ("left", "right"))
+        met = left.join(right.hint("merge"), list(self.bucket))
+        return self.verified(met.where((F.col("left_text_id") < F.col("right_text_id")) & self.could_match()))
+
+    def anchors(self, bigrams: DataFrame, crowded_from: int) -> DataFrame:
+        """One arbitrary row of each crowded bucket."""
+        draw = F.xxhash64(*bigrams.columns)
+        drawn = [F.min_by(name, draw).alias(name) for name in bigrams.drop(*self.bucket).columns]
+        buckets = bigrams.groupBy(*self.bucket).agg(*drawn, F.count("*").alias("size"))
+        return buckets.where(F.col("size") >= crowded_from)
+
+    def pairs_with_anchors(self, bigrams: DataFrame, anchors: DataFrame) -> DataFrame:
+        met = lookup(_prefixed(bigrams, "left", self.bucket), _prefixed(anchors, "right", self.bucket), self.bucket)
+        others = met.where((F.col("left_text_id") != F.col("right_text_id")) & self.could_match())
+        return self.verified(others.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR))
+
+    def pairs_across_families(self, bigrams: DataFrame, links: DataFrame) -> DataFrame:
+        """The pairs that `links` do not already connect. A bucket's largest family is never joined with itself."""
+        members = connected_components(links.select(f"left_{self.group}", *_PAIR).toDF("area", "left", "right"))
+        members = lookup(members, members.groupBy("component").count(), ["component"])
+        family = F.struct(F.coalesce("count", F.lit(1)).alias("size"), F.coalesce("component", "text_id").alias("id"))
+        labelled = bigrams.join(members.withColumnRenamed("node", "text_id"), "text_id", "left")
+        labelled = materialize(labelled.select(*bigrams.columns, family.alias("family")), "families")
+        largest = labelled.groupBy(*self.bucket).agg(F.max("family").alias("largest"))
+        others = lookup(labelled, largest, self.bucket).where(F.col("family") < F.col("largest")).drop("largest")
+        left, right = _prefixed(others, "left", self.bucket), _prefixed(labelled, "right", self.bucket)
+        met = tiled_join(left, right, self.bucket)
+        return self.verified(met.where(self.could_match() & (F.col("left_family") < F.col("right_family"))))
+
+
+def similar_within(texts: DataFrame, group: str, text: str, above: int, crowded_from: int = CROWDED_FROM) -> DataFrame:
+    """The pairs of rows of one group whose texts have a `ratio` above a threshold of at least 67, each once.
 
-    candidates = (
-        _prefixed(rarest, "left", keys)
-        .join(_prefixed(rarest, "right", keys).hint("merge"), list(keys))
-        .where(F.col("left_text_id") < F.col("right_text_id"))
-        .where(could_match("left", "right") & could_match("right", "left"))
-    )
-    return _with_texts(candidates, texts).where(ratio(F.col(f"left_{text}"), F.col(f"right_{text}")) > above)
+    The two rows' columns are prefixed with `left_` and `right_`. Pass each text once per group.
+
+    A large family of near-copies has quadratically many pairs. So where `crowded_from` texts meet on one bigram,
+    each is first compared with just one of them, and pairs that these links already connect are left out. The pairs
+    returned always form the same clusters as all pairs would.
+    """
+    if above < 67:
+        raise ValueError("below 67, similar texts need not share a pair of adjacent characters")
+    search = _RatioSearch(_numbered(texts.where(F.col(text) != "")), group, text, above)
+    bigrams = materialize(search.rarest_bigrams(), "bigrams")
+    anchors = materialize(search.anchors(bigrams, crowded_from), "anchors")
+    if anchors.isEmpty():
+        return search.pairs_in_small_buckets(bigrams).drop(*_PAIR)
+    calm, crowded = (bigrams.join(anchors, group, how) for how in ("left_anti", "left_semi"))
+    links = materialize(search.pairs_with_anchors(crowded, anchors), "links")
+    pairs = [search.pairs_in_small_buckets(calm), links, search.pairs_across_families(crowded, links)]
+    return stack(pairs).drop(*_PAIR)
 
 
 def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction) -> DataFrame:
@@ -117,11 +185,11 @@ def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction) -
     )
     signatures = materialize(signatures, "signatures")
     smaller, larger = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
-    candidates = (
-        _prefixed(signatures.where("is_left"), "left", ("signature",))
-        .join(_prefixed(signatures.where(~F.col("is_left")), "right", ("signature",)), "signature")
-        .where(smaller * at_least.denominator >= larger * at_least.numerator)
-    )
+    candidates = tiled_join(
+        _prefixed(signatures.where("is_left"), "left", ("signature",)),
+        _prefixed(signatures.where("NOT is_left"), "right", ("signature",)),
+        ["signature"],
+    ).where(smaller * at_least.denominator >= larger * at_least.numerator)
     shared = F.size(F.array_intersect("left_grams", "right_grams"))
     either = F.size("left_grams") + F.size("right_grams") - shared
     return (
@@ -132,6 +200,5 @@ def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction) -
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
-    ids = ("left_text_id", "right_text_id")
-    pairs = spread(candidates.select(*ids), *ids).distinct()
-    return pairs.join(_prefixed(texts, "left"), ids[0]).join(_prefixed(texts, "right"), ids[1]).drop(*ids)
+    pairs = spread(candidates.select(*_PAIR), *_PAIR).distinct()
+    return pairs.join(_prefixed(texts, "left"), "left_text_id").join(_prefixed(texts, "right"), "right_text_id")

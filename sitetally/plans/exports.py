@@ -10,7 +10,7 @@ from sitetally.operators.crawl import current_errors
 from sitetally.operators.listings import match_locations, validate_sheet
 from sitetally.operators.rows import spread
 from sitetally.parallel import run_together
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 from sitetally.sources.sheets import LOCATION_COLUMNS, read_location_sheet, write_sheet
 from sitetally.sources.tables import save_snapshot
 

@@ -1,8 +1,8 @@
-"""The step before the loads: asking the services for what is pending, and archiving their answers."""
+"""The step before the loads and the rating reports: fetching what they lack, and adding it to their inputs."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,9 @@ from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAF
 from sitetally.operators.requests import rank_requests, search_requests, traffic_requests
 from sitetally.plans.store import feed_store
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.paging import DEFAULT_RETRIES, Fetched, PageReader, Retries, fetch_pages
-from sitetally.sources.scratch import exists
+from sitetally.sources.listing_pages import Render, render_pages
+from sitetally.sources.paging import Fetched, PageReader, fetch_pages
+from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
 from sitetally.sources.tables import Table
 
 
@@ -40,6 +41,13 @@ def land_pages(fetched: Fetched, archive: str) -> None:
     Table(pages.sparkSession, archive, pages.schema, "fetch_date").refresh(pages, ["pull_id", "fetch_date"])
 
 
+def _with_new_ids(rows: DataFrame, order: Sequence[str], inputs: Inputs, table: str, id_column: str) -> DataFrame:
+    """Number rows in `order`, from just above the highest id that an input table holds."""
+    highest = inputs.or_empty(table).agg(F.max(id_column)).first()[0] or 0
+    numbered = number_rows(rows.withColumn("first_id", F.lit(highest + 1)), ["first_id"], order)
+    return numbered.select((F.col("first_id") + F.col("row_index")).alias(id_column), *rows.columns)
+
+
 def fetch_pending(
     inputs: Inputs,
     output: str,
@@ -52,12 +60,22 @@ def fetch_pending(
 
     New pulls get higher ids than all stored ones, which is what makes the loads prefer them.
     """
-    archive = inputs.path_of("report_responses")
-    highest = inputs["report_responses"].agg(F.max("pull_id")).first()[0] if exists(inputs.spark, archive) else None
-    requests = pending_requests(inputs, output, run_date, feeds).withColumn("first_id", F.lit((highest or 0) + 1))
-    numbered = number_rows(requests, ["first_id"], REQUEST_COLUMNS).select(
-        (F.col("first_id") + F.col("row_index")).alias("pull_id"), *REQUEST_COLUMNS, "parameters"
-    )
-    fetched = fetch_pages(numbered, reader, retries)
-    land_pages(fetched, archive)
+    requests = pending_requests(inputs, output, run_date, feeds)
+    pulls = _with_new_ids(requests, REQUEST_COLUMNS, inputs, "report_responses", "pull_id")
+    fetched = fetch_pages(pulls, reader, retries)
+    land_pages(fetched, inputs.path_of("report_responses"))
     return fetched.log
+
+
+def fetch_listing_pages(
+    inputs: Inputs,
+    urls: DataFrame,
+    render: Render,
+    connections: int = DEFAULT_CONNECTIONS,
+    retries: Retries = DEFAULT_RETRIES,
+) -> DataFrame:
+    """Fetch search addresses into the inputs' `listing_pages` folder, failures included, and return the new rows."""
+    rendered = render_pages(urls, render, connections, retries)
+    pages = _with_new_ids(rendered, ["url"], inputs, "listing_pages", "fetch_id")
+    pages.write.parquet(inputs.path_of("listing_pages"), mode="append")
+    return pages

@@ -17,7 +17,7 @@ from sitetally.operators.joins import lookup
 from sitetally.operators.pulls import SEARCH, count_pulls, of_feed, pull_requests, walk_pulls
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
 from sitetally.plans.store import COMPLETE, ERROR, advance_marks, error_rows
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
 
 
 class ChosenPulls(NamedTuple):

@@ -44,8 +44,8 @@ from sitetally.plans.store import (
     publish_targets,
     read_targets,
 )
+from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.scratch import materialize
 
 
 def _pending_span(first_days: DataFrame, run_date: date) -> Column:

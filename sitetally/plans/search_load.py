@@ -16,8 +16,8 @@ from sitetally.operators.rows import stamp_lineage
 from sitetally.parallel import run_together
 from sitetally.plans.loading import choose_pulls, daily_outcome, daily_pulls, failures
 from sitetally.plans.store import Published, complete_rows, count_rows, feed_store, in_table
+from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.scratch import materialize
 from sitetally.sources.tables import Table
 
 _DAY = ("client_id", "date")

@@ -19,8 +19,8 @@ from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.parallel import run_together
 from sitetally.plans.loading import daily_outcome, daily_pulls, failures
 from sitetally.plans.store import Published, complete_rows, count_rows, feed_store, publish_targets, read_targets
+from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.scratch import materialize
 
 _ORIGIN = ("client_id", "site_url", "date")
 

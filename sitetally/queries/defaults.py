@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from sitetally.sources.scratch import scratch_folder
+from sitetally.scratch import scratch_folder
 
 # A fixed date keeps results reproducible. Scheduled runs pass their own, and the command line requires it.
 RUN_DATE = date(2021, 2, 3)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +38,9 @@ def location_lookup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.with_lookup_urls(_sheet(spark, data_dir).select(*LOCATION))
 
 
-def listing_fetch_plan(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, max_age_days: int = 30
-) -> DataFrame:
+def listing_fetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The search addresses to fetch next, each once: those that were never fetched, only failed, or have gone stale."""
-    fresh_from = run_date - timedelta(days=max_age_days)
-    return listings.searches_to_fetch(_sheet(spark, data_dir), _pages(spark, data_dir), fresh_from)
+    return listings.searches_to_fetch(_sheet(spark, data_dir), _pages(spark, data_dir), run_date)
 
 
 def listing_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from sitetally.operators.rows import conform
+from sitetally.operators.rows import conform, no_rows
+from sitetally.scratch import exists
 from sitetally.sources.schemas import INPUT_SCHEMAS
 
 
@@ -29,6 +30,12 @@ class Inputs:
             return conform(self.overrides[table], schema)
         return self.spark.read.schema(schema).parquet(self.path_of(table)).select(*schema.names)
 
+    def or_empty(self, table: str) -> DataFrame:
+        """A table that fetching adds to, and that therefore need not exist yet."""
+        if table in self.overrides or exists(self.spark, self.path_of(table)):
+            return self[table]
+        return no_rows(self.spark, StructType.fromDDL(INPUT_SCHEMAS[table]))
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in a table's folder as a stream, oldest first."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])

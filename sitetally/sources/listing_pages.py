@@ -1,0 +1,38 @@
+"""Fetching a listing site's search pages on the executors.
+
+The site builds its pages with scripts, so they come from a `render` function that the caller supplies, typically
+one that drives a headless browser.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from sitetally.scratch import materialize
+from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
+
+Render = Callable[[str], str | None]
+
+
+def render_pages(
+    urls: DataFrame, render: Render, connections: int = DEFAULT_CONNECTIONS, retries: Retries = DEFAULT_RETRIES
+) -> DataFrame:
+    """Each `url` with `fetched_at` and its `html`, which is null if every try failed.
+
+    The pages are stored before this returns, so reading them never calls the site again.
+    """
+    shape = pa.schema({"url": pa.string(), "fetched_at": pa.timestamp("us", "UTC"), "html": pa.string()})
+
+    def render_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for url in batch["url"].to_pylist():
+                _, html = retries.run(partial(render, url))
+                yield pa.record_batch([[url], [datetime.now(UTC)], [html]], schema=shape)
+
+    assigned = urls.select("url").repartition(connections, "url")
+    return materialize(assigned.mapInArrow(render_partition, "url string, fetched_at timestamp, html string"), "pages")

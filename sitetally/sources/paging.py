@@ -6,7 +6,6 @@ The library holds no service clients or credentials. Pages come from a `PageRead
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,31 +21,19 @@ from sitetally.operators.joins import lookup
 from sitetally.operators.pulls import RANK, REQUEST_COLUMNS, SEARCH, measure_responses
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST
 from sitetally.parallel import ship_with_tasks
-from sitetally.sources.scratch import materialize
+from sitetally.scratch import materialize
+from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
 
 ship_with_tasks(__name__)
 
 Request = dict[str, Any]
 
-DEFAULT_CONNECTIONS = 64
-
 _FETCHED = """
     pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint, content string"""
 _FETCHED_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string())
 _BATCH_ROWS, _BATCH_CHARACTERS = 10_000, 16_000_000
 
 
-@dataclass(frozen=True)
-class Retries:
-    """A page is tried at most `max_tries` times; the nth failure is followed by a wait of n * `wait_seconds`."""
-
-    max_tries: int = 15
-    wait_seconds: float = 1.0
-
-
-DEFAULT_RETRIES = Retries()
-
-
 class Page(NamedTuple):
     """A successful try. `content` is the body, or whatever the reader needs in order to find it again."""
 
@@ -84,10 +71,7 @@ def _open_service(send: Callable[[Request, int], tuple[int, str]], rows: Iterato
     rows_field, total_field = ("values", "total") if request["feed"] == RANK else ("rows", "totalResults")
 
     def try_page(start_row: int) -> Page | None:
-        try:
-            status, body = send(request, start_row)
-        except OSError:
-            return None
+        status, body = send(request, start_row)
         try:
             # `int` rejects NaN and Infinity, which are not JSON.
             answer = json.loads(body or "", parse_constant=int) if status == 200 else None
@@ -165,21 +149,11 @@ class RecordedReader:
         return taken.join(self.responses.select(*FETCH_ORDER, "body").dropDuplicates(["response_id"]), "response_id")
 
 
-def _keep_trying(try_page: TryPage, start_row: int, retries: Retries) -> tuple[int, Page | None]:
-    for tries in range(1, retries.max_tries + 1):
-        page = try_page(start_row)
-        if page is not None:
-            return tries, page
-        if retries.wait_seconds and tries < retries.max_tries:
-            time.sleep(tries * retries.wait_seconds)
-    return retries.max_tries, None
-
-
 def fetch_pull(request: Request, try_page: TryPage, retries: Retries) -> Iterator[FetchedPage]:
     """The pages of one pull, up to its end or to the first page that keeps failing."""
     start_row = rows_so_far = total = 0
     while True:
-        tries, page = _keep_trying(try_page, start_row, retries)
+        tries, page = retries.run(partial(try_page, start_row))
         if page is None:
             yield FetchedPage(request["pull_id"], start_row, tries, "failed", 0, rows_so_far, None)
             return

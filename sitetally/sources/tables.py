@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sitetally.operators.joins import join_on_values, stack
-from sitetally.operators.rows import conform
-from sitetally.sources.scratch import exists, materialize
+from sitetally.operators.rows import conform, no_rows
+from sitetally.scratch import exists, materialize, names_in
 
 # Spark overwrites only the partitions for which it is given a row. One that loses all its rows therefore gets a
 # single row of nulls with this column set, which `Table.read` leaves out.
@@ -62,11 +62,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows; none if the table has not been written yet."""
-        return self._read_folders([self.path])
+        return self._read_folders([self.path] if self.exists() else [])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `rows`. The files of other partitions are not even listed."""
-        return self._read_folders(map(self._folder_of, self._partitions_of(rows)) if self.exists() else [])
+        stored = {f"{self.path}/{name}" for name in names_in(self.spark, self.path)}
+        wanted = map(self._folder_of, self._partitions_of(rows)) if stored else []
+        return self._read_folders(sorted(stored.intersection(wanted)))
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).parquet(self.path, mode="append")
@@ -134,12 +136,11 @@ class Table:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        present = [folder for folder in folders if exists(self.spark, folder)]
-        if not present:
-            return conform(self.spark.range(0).limit(0).select(), self.schema)
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, self.schema)
         schema = StructType([*self.schema, StructField(PLACEHOLDER, BooleanType())])
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*present)
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return _without_placeholders(stored).select(*self.schema.names)
 
     def _partitions_of(self, rows: DataFrame) -> list[object]:

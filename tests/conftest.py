@@ -3,8 +3,8 @@ import time
 
 import pytest
 
+from sitetally.scratch import CHECKPOINT_SETTING
 from sitetally.session import build_session
-from sitetally.sources.scratch import CHECKPOINT_SETTING
 from tests.comparing import connect
 
 

@@ -25,6 +25,13 @@ def made_up_service(request, start_row):
     return 200, json.dumps(answer)
 
 
+def made_up_browser(url):
+    """Renders a page for one hotel, and times out on all others."""
+    if "hotel_name=Rose%20Inn" not in url:
+        raise TimeoutError
+    return card("The Rose Inn", ("red", 4))
+
+
 @pytest.fixture
 def run(spark, tmp_path, output):
     """Deliver rows to input tables, and run a command on them."""
@@ -44,11 +51,15 @@ def test_what_is_fetched_is_loaded_and_not_asked_for_again(spark, run, tmp_path,
         "traffic_registry": [entry],
         "traffic_catalog": [{"sql_table_name": "views", "dimensions": "ga:view", "metrics": "ga:sessions"}],
         "list_responses": [listing("profiles", {"items": [{"id": 77}]}, account_id="5", property_id="WP-5-1")],
-        "rank_registry": [rank_entry("2021-01-18", spec={"filter": [["domain", "eq", "acme.example"]]})],
+        "rank_registry": [rank_entry("2021-01-18", json_file_name="own domain.json", spec_json=None)],
     }
+    specs = tmp_path / "specs"
+    specs.mkdir()
+    own_domain = rank_entry(None, spec={"filter": [["domain", "eq", "acme.example"]]})
+    (specs / "own domain.json").write_text(own_domain["spec_json"])
     client = f"{__name__}:made_up_service"
-    run("fetch", "--run-date", "2021-02-03", "--client", client, "--connections", 2, **tables)
-    run("load", "--run-date", "2021-02-03")
+    run("fetch", "--run-date", "2021-02-03", "--client", client, "--connections", 2, "--spec-folder", specs, **tables)
+    run("load", "--run-date", "2021-02-03", "--spec-folder", specs)
     assert_rows(spark.read.parquet(f"{output}/traffic/views").select("ga_view", "ga_sessions"), [("ga:77", 3.0)])
     ranks = spark.read.parquet(f"{output}/rank/ranks")
     assert_rows(ranks.select("keyword", "time"), [("acme.example", day("2021-01-25"))])
@@ -80,12 +91,19 @@ def test_reports_are_defined_in_a_file(spark, run, tmp_path, output):
     assert_rows(spark.read.parquet(f"{output}/custom_reports/monthly"), [(1, 0.1, day("2021-01-01"))])
 
 
-def test_a_csv_sheet_is_imported_and_rated(spark, run, tmp_path, output):
+def test_a_csv_sheet_is_imported_fetched_and_rated(spark, run, tmp_path, output):
     sheet = tmp_path / "hotels.csv"
     sheet.write_text("Id,Name,City,State,Country,Category,City id,Note\n1,Rose Inn,,,,,7,new\nx,Elm,,,,,7,\n")
     main(["import-sheet", "--sheet", str(sheet), "--output", output])
     assert_rows(spark.read.parquet(f"{output}/quarantine/locations").select("hotel_name", "status"), [("Elm", "no_id")])
-    run("ratings", "--sheet", sheet, listing_pages=[fetch("Rose Inn", card("The Rose Inn", ("red", 4)))])
+
+    remote = ["--client", f"{__name__}:made_up_browser", "--connections", "2", "--wait-seconds", "0"]
+    for _ in range(2):
+        main(["fetch-listings", "--sheet", str(sheet), "--inputs", str(tmp_path), "--run-date", "2021-02-03", *remote])
+    fetches = spark.read.parquet(f"{tmp_path}/listing_pages.parquet").selectExpr("fetch_id", "html IS NOT NULL")
+    assert_rows(fetches, [(1, False), (2, True), (3, False)])
+
+    run("ratings", "--sheet", sheet)
     (export,) = Path(output, "ratings").glob("*.csv")
     assert export.read_text().splitlines()[1:] == ["1,Rose Inn,,,,,Red Diamond Award: 4"]
 

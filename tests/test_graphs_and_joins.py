@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.components import connected_components
 from sitetally.operators.estimates import weighted_quantiles
+from sitetally.operators.joins import tiled_join
 from sitetally.operators.similar_texts import similar_by_trigrams, similar_within
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -64,6 +65,21 @@ def test_similar_texts_within_a_group_are_all_found(spark, above):
     )
 
 
+def test_crowded_buckets_give_fewer_pairs_but_the_same_clusters(spark):
+    texts = misspelled_texts(9, 30, 0.5) + [f"{n} {name}" for n in range(150) for name in ("grand plaza", "elm inn")]
+    rows = spark.createDataFrame([("big", text) for text in texts], "city string, name string")
+    found = similar_within(rows, "city", "name", 80, crowded_from=20).select("left_name", "right_name").collect()
+    all_pairs = {pair for pair in combinations(sorted(texts), 2) if brute_force.ratio(*pair) > 80}
+    assert len({tuple(sorted(pair)) for pair in found} & all_pairs) == len(found) < len(all_pairs) / 4
+    assert brute_force.components(texts, found) == brute_force.components(texts, all_pairs)
+
+
+def test_a_tiled_join_equals_a_plain_one(spark):
+    left = spark.range(90).selectExpr("if(id < 60, 0, id % 9) AS key", "id DIV 2 AS one")
+    right = spark.range(70).selectExpr("if(id < 50, id % 2, nullif(id % 12, 3)) AS key", "id AS other")
+    assert_rows(tiled_join(left, right, ["key"], tile_rows=7), left.join(right, "key").collect())
+
+
 @pytest.mark.parametrize("at_least", [Fraction(3, 5), Fraction(4, 5)])
 def test_texts_with_similar_trigrams_are_all_found(spark, at_least):
     texts = misspelled_texts(7, 60, 0.1)
