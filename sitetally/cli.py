@@ -11,7 +11,7 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
-from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, searches_to_fetch
+from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, search_status
 from sitetally.operators.pulls import FEEDS
 from sitetally.plans.custom_reports import parse_report_specs, publish_reports
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
@@ -64,8 +64,8 @@ def fetch_listings(options: Namespace) -> None:
     """Fetch the search page of each hotel of a location sheet that has no recent one."""
     inputs = _inputs(options)
     sheet, stored = read_location_sheet(inputs.spark, options.sheet), inputs.or_empty("listing_pages")
-    urls = searches_to_fetch(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
-    retries = Retries(wait_seconds=options.wait_seconds)
+    searches = search_status(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
+    urls, retries = searches.where("status != 'fresh'"), Retries(wait_seconds=options.wait_seconds)
     pages = fetch_listing_pages(inputs, urls, options.client, options.connections, retries)
     pages.selectExpr("count(html) AS fetched", "count_if(html IS NULL) AS failed").show()
 

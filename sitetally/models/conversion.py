@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.measures import named
 from sitetally.functions.urls import rooted_path
-from sitetally.operators.sessions import SESSION, build_sessions
+from sitetally.operators.sessions import SESSION, session_starts
 from sitetally.scratch import materialize
 
 # Hashing fixes the model's size, however many clients and sources there are, and gives unseen values a slot.
@@ -39,9 +39,9 @@ def _features() -> dict[str, Column]:
 
 def conversion_examples(web_hits: DataFrame) -> DataFrame:
     """One row per session: its `date`, whether it `converted`, and the features of its first hit."""
-    sessions = build_sessions(web_hits, ["device", "source", "medium", "landing_page"])
-    converted = F.col("goal_completions") + F.col("transactions") > 0
-    return sessions.select(*SESSION, "date", converted.alias("converted"), *named(_features()))
+    converted = {"converted": F.col("hit_type").isin("goal", "transaction")}
+    sessions = session_starts(web_hits, ["device", "source", "medium", "landing_page"], converted)
+    return sessions.select(*SESSION, "date", "converted", *named(_features()))
 
 
 def fit_conversion_model(examples: DataFrame) -> PipelineModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import period_start
@@ -69,23 +69,26 @@ def flatten_rank_pages(pages: DataFrame, columns: Mapping[str, RankColumn]) -> D
     if it was sent, and so is a time that is no period of the grain.
     """
     # Spec fields may hold any character or differ only in case, so they are addressed by number.
-    sent = {field: f"sent_{index}" for index, field in enumerate(dict.fromkeys([TIME, *columns]))}
-    elements = (
-        pages.withColumn("listed", F.transform(F.lit(list(sent)), lambda field: F.array_contains("spec_fields", field)))
-        .select("*", F.explode(read_elements(F.col("body"), "values", record_type(sent))).alias("element"))
-        .withColumn("sent", F.col("element").cast(record_type(sent.values())))
-    )
+    fields = list(dict.fromkeys([TIME, *columns]))
+    numbers, typed = defaultdict(list), []
+    for number, field in enumerate(fields[1:], 1):
+        name, data_type = columns[field]
+        typed.append(f"as_{data_type}[{len(numbers[data_type])}] AS `{name}`")
+        numbers[data_type].append(number)
+
+    def text_of(number: Column) -> Column:
+        return F.when(F.get("is_listed", number), F.get("sent", number))
+
     # Converting all fields of a type as one array keeps the generated code small enough for the JVM to compile.
-    texts, typed = defaultdict(list), []
-    for index, field in enumerate(sent):
-        if field != TIME:
-            name, data_type = columns[field]
-            typed.append(F.col(f"as_{data_type}")[len(texts[data_type])].alias(name))
-            texts[data_type].append(F.when(F.col("listed")[index], F.col(f"sent.{sent[field]}")))
-    converted = {f"as_{data_type}": each_to_type(F.array(*values), data_type) for data_type, values in texts.items()}
-    return elements.withColumns({**converted, "period": to_whole(F.col(f"sent.{sent[TIME]}"))}).select(
-        *pages.drop("body", "spec_fields").columns,
-        "element",
-        period_start(F.col("period"), F.col("grain")).alias(TIME),
-        *typed,
+    converted = {
+        f"as_{data_type}": each_to_type(F.transform(F.lit(of_type), text_of), data_type)
+        for data_type, of_type in numbers.items()
+    }
+    return (
+        pages.withColumn("is_listed", F.transform(F.lit(fields), lambda field: F.array_contains("spec_fields", field)))
+        .withColumn("element", F.explode(read_elements(F.col("body"), "values", record_type(fields))))
+        .withColumn("sent", F.array("element.*"))
+        .withColumns({**converted, "period": to_whole(F.get("sent", 0))})
+        .withColumn(TIME, period_start(F.col("period"), F.col("grain")))
+        .selectExpr(*pages.drop("body", "spec_fields").columns, "element", TIME, *typed)
     )

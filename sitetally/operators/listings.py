@@ -57,30 +57,30 @@ def fetched(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").isNotNull())
 
 
-def searches_to_fetch(
+def search_status(
     sheet: DataFrame,
     pages: DataFrame,
     run_date: date,
     max_age_days: int = MAX_PAGE_AGE_DAYS,
     site: ListingSite = DEFAULT_SITE,
 ) -> DataFrame:
-    """The sheet's search addresses that have no recent page, with a `reason`: never_fetched, failed or stale."""
+    """Each search address of the sheet once, with the `status` of its pages: never_fetched, failed, stale or fresh."""
     wanted = with_lookup_urls(distinct_locations(sheet), site).where(F.col("url").isNotNull())
     history = pages.groupBy("url").agg(
         F.count("*").alias("fetch_count"),
         F.max(F.when(F.col("html").isNotNull(), F.col("fetched_at"))).alias("last_page_at"),
     )
-    reason = (
+    status = (
         F.when(F.col("fetch_count").isNull(), "never_fetched")
         .when(F.col("last_page_at").isNull(), "failed")
         .when(F.datediff(F.lit(run_date), utc_date("last_page_at")) > max_age_days, "stale")
+        .otherwise("fresh")
     )
     return (
         wanted.groupBy("url")
         .agg(F.count_distinct("location_id").alias("location_count"))
         .join(history, "url", "left")
-        .select("url", "location_count", utc_date("last_page_at").alias("last_page_date"), reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
+        .select("url", "location_count", utc_date("last_page_at").alias("last_page_date"), status.alias("status"))
     )
 
 

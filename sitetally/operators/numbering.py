@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
+from sitetally.operators.rows import shuffle_partitions
 from sitetally.scratch import materialize
 
 SLICE, PLACE = "_slice", "_place"
@@ -24,6 +25,11 @@ def ordered_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return materialize(ordered.withColumns(places), "slices")
 
 
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """`ordered_slices`, ready for a window within slices. Hashing would put several of them in one task."""
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `row_index`, from 0 within each key in `order`, and `total_rows`, the size of the key's group.
 

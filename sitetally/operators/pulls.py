@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.json import read_object, to_whole
@@ -23,7 +23,9 @@ SEARCH, TRAFFIC, RANK = FEEDS = ("search", "traffic", "rank")
 REQUEST_COLUMNS = ("feed", "client_id", "account_id", "sql_table_name", "report_date", "page_size")
 PAGE_COLUMNS = ("pull_id", "start_row", "row_count", "response_id")
 
-WALK_BLOCK_ROWS = 1_000_000
+WALK_BLOCK_ROWS = 100_000
+# A step of a walk: from which row to which, over how many pages with rows, and whether it reaches an empty page.
+_STEP = ("start_row", "end_row", "page_count", "closed")
 
 
 class CheckedPulls(NamedTuple):
@@ -70,59 +72,47 @@ def page_index(responses: DataFrame) -> DataFrame:
     )
 
 
-def _follow(steps: Column, start_row: Column) -> Column:
-    """Walk sorted steps from a row, each step leading to its `end_row`, until one is `closed` or none fits."""
+def _walk(starts: DataFrame) -> DataFrame:
+    """Follow each row's sorted `steps` from its `entry`, each step leading to its `end_row`, until none fits.
 
-    def state(end_row: Column, page_count: Column, closed: Column, passed: Column) -> Column:
-        return F.struct(
-            end_row.alias("end_row"), page_count.alias("page_count"), closed.alias("closed"), passed.alias("passed")
-        )
-
-    def advance(walk: Column, step: Column) -> Column:
-        take = state(step["end_row"], walk["page_count"] + step["page_count"], step["closed"], walk["passed"])
-        pass_over = walk.withField("passed", F.array_append(walk["passed"], step["start_row"]))
-        return (
-            F.when(step["start_row"] > walk["end_row"], walk)
-            .when((step["start_row"] == walk["end_row"]) & ~walk["closed"], take)
-            .otherwise(pass_over)
-        )
-
-    start = state(start_row.cast("bigint"), F.lit(0).cast("bigint"), F.lit(False), F.array().cast("array<bigint>"))
-    return F.aggregate(steps, start, advance)
-
-
-def _taken(steps: Column, walk: Column) -> Column:
-    """The steps that a walk made by `_follow` took."""
-    return F.filter(
-        steps,
-        lambda step: (step["start_row"] <= walk["end_row"]) & ~F.array_contains(walk["passed"], step["start_row"]),
+    The walk is itself described as a step, and `taken` holds the steps that it is made of.
+    """
+    walk = """
+        aggregate(
+            steps,
+            (entry AS end_row, 0L AS page_count, false AS closed, CAST(array() AS array<bigint>) AS passed),
+            (walk, step) -> CASE
+                WHEN step.start_row > walk.end_row THEN walk
+                WHEN step.start_row = walk.end_row AND NOT walk.closed
+                    THEN (step.end_row, walk.page_count + step.page_count AS page_count, step.closed, walk.passed)
+                ELSE (walk.end_row, walk.page_count, walk.closed, array_append(walk.passed, step.start_row) AS passed)
+            END)"""
+    taken = "filter(steps, step -> step.start_row <= walk.end_row AND NOT array_contains(walk.passed, step.start_row))"
+    return starts.withColumn("walk", F.expr(walk)).selectExpr(
+        "pull_id", "entry AS start_row", "walk.end_row", "walk.page_count", "walk.closed", f"{taken} AS taken"
     )
 
 
 def _legs(pages: DataFrame, block_rows: int) -> DataFrame:
-    """For every row at which a walk could enter a block of offsets, where it leads and through which `pages`."""
-    start_row, row_count = F.col("start_row"), F.col("row_count")
-    end_row = start_row + row_count
-    block, next_block = F.floor(start_row / block_rows), F.floor(end_row / block_rows)
-    step = F.struct(
-        "start_row",
-        end_row.alias("end_row"),
-        (row_count > 0).cast("bigint").alias("page_count"),
-        (row_count == 0).alias("closed"),
-        "row_count",
-        "response_id",
-    )
-    in_own_block = F.struct(block.alias("block"), step.alias("step"), F.when(start_row == 0, start_row).alias("entry"))
-    into_next = F.struct(next_block.alias("block"), F.lit(None).alias("step"), end_row.alias("entry"))
-    notes = F.when(next_block == block, F.array(in_own_block)).otherwise(F.array(in_own_block, into_next))
-    return (
-        pages.select("pull_id", F.inline(notes))
+    """A `_walk` through a block of offsets from every row at which one could enter it."""
+    steps = pages.selectExpr(
+        "*",
+        "start_row + row_count AS end_row",
+        "CAST(row_count > 0 AS bigint) AS page_count",
+        "row_count = 0 AS closed",
+        f"start_row DIV {block_rows} AS block",
+        f"(start_row + row_count) DIV {block_rows} AS next_block",
+    ).withColumn("step", F.struct(*_STEP, "row_count", "response_id"))
+    # A page is a step in its own block. If it ends in another, it also marks an entry there.
+    notes = """
+        array_compact(array(
+            (block, step, if(start_row = 0, 0L, NULL) AS entry),
+            if(next_block = block, NULL, (next_block AS block, NULL AS step, end_row AS entry))))"""
+    return _walk(
+        steps.select("pull_id", F.inline_outer(F.expr(notes)))
         .groupBy("pull_id", "block")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.collect_set("entry").alias("entries"))
         .select("pull_id", "steps", F.explode("entries").alias("entry"))
-        .withColumn("leg", _follow(F.col("steps"), F.col("entry")))
-        .withColumn("pages", _taken(F.col("steps"), F.col("leg")))
-        .select("pull_id", "entry", "leg.end_row", "leg.page_count", "leg.closed", "pages")
     )
 
 
@@ -130,23 +120,17 @@ def walk_pulls(requests: DataFrame, responses: DataFrame, block_rows: int = WALK
     """Follow each search pull from row 0, advancing by the rows received; it is complete at an empty page.
 
     Adds `complete`, `page_count` (pages with rows) and `end_row` to the requests. A walk is sequential, but a
-    pull's pages are not gathered in one place: blocks of offsets are walked in parallel, and then only one leg
-    per block is chained.
+    pull's pages are not gathered in one place: blocks of offsets are walked in parallel, and these legs are then
+    walked in turn as if each were one long page.
     """
-    steps, walk = F.col("steps"), F.col("walk")
     legs = materialize(_legs(page_index(responses), block_rows), "legs")
-    leg_as_step = F.struct(F.col("entry").alias("start_row"), "end_row", "page_count", "closed")
-    walks = (
-        legs.groupBy("pull_id")
-        .agg(F.sort_array(F.collect_list(leg_as_step)).alias("steps"))
-        .withColumn("walk", _follow(steps, F.lit(0)))
-    )
-    verdicts = walks.select("pull_id", walk["closed"].alias("complete"), "walk.page_count", "walk.end_row")
-    entries = F.when(walk["closed"], _taken(steps, walk)["start_row"])
-    walked = legs.join(walks.select("pull_id", F.explode(entries).alias("entry")), ["pull_id", "entry"])
+    in_order = F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps")
+    walks = _walk(legs.groupBy("pull_id").agg(in_order, F.lit(0).cast("bigint").alias("entry")))
+    verdicts = walks.select("pull_id", F.col("closed").alias("complete"), "page_count", "end_row")
+    taken = walks.select("pull_id", F.explode(F.when(F.col("closed"), F.col("taken.start_row"))).alias("start_row"))
     return CheckedPulls(
         requests.join(verdicts, "pull_id", "left").fillna({"complete": False, "page_count": 0, "end_row": 0}),
-        walked.select("pull_id", F.inline("pages")).select(*PAGE_COLUMNS),
+        legs.join(taken, ["pull_id", "start_row"]).select("pull_id", F.inline("taken")).select(*PAGE_COLUMNS),
     )
 
 

@@ -106,8 +106,8 @@ def _sorted_names(names: Column) -> Column:
 
 
 def engine_pair(device_code: Column, engine_code: Column) -> Column:
-    """A device and an engine as one value, in the form that `engine_pairs` lists them."""
-    return F.struct(device_code.alias("device_code"), engine_code.alias("engine_code"))
+    """A device and an engine as one number, in the form that `engine_pairs` lists them."""
+    return F.shiftleft(device_code.cast("bigint"), 32) + engine_code
 
 
 def _read_filter(parts: Column) -> Column:

@@ -6,7 +6,7 @@ check in it, even if that found the domain unranked (a null rank).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import product
 
@@ -140,15 +140,17 @@ def weekly_group_report(
     return checks.groupBy(*GROUP_SERIES, "week_start").agg(*named(measures))
 
 
-def pending_observations(observations: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each check once for each entry of its client that has the check's period (`time`) pending."""
-    time = period_of(utc_date("ts"), F.col("grain"))
-    joined = lookup(observations, entries, ["client_id"]).withColumn(TIME, time)
-    return joined.where(F.col(TIME).between(F.col("first_day"), F.col("last_day")))
+def _is_pending() -> Column:
+    return F.col(TIME).between(F.col("first_day"), F.col("last_day"))
 
 
-def _listed_only(measures: Iterable[str]) -> list[Column]:
-    return [F.when(F.getbit("listed", F.lit(bit)) == 1, F.col(name)).alias(name) for bit, name in enumerate(measures)]
+def pending_observations(observations: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each check once for each `grain` at which some entry of its client has the check's period (`time`) pending."""
+    spans = entries.groupBy("client_id", "grain").agg(
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    )
+    time = period_of(utc_date("ts"), F.col("grain"))
+    return lookup(observations, spans, ["client_id"]).withColumn(TIME, time).where(_is_pending())
 
 
 def entry_reports(
@@ -160,19 +162,23 @@ def entry_reports(
 ) -> DataFrame:
     """Every due entry's report of one dataset for its pending periods, in one pass over the checks.
 
-    Entries come with parsed filters. A measure that an entry's spec does not list is null in its rows.
+    Entries come with parsed filters. These only choose among series, so a client's report is computed once per
+    grain, and each entry then takes its share of the rows. A measure that its spec does not list is null in them.
     """
-    offered = list(MEASURE_TYPES[dataset])
-    # The listed measures travel through the shuffles as one bit each, not as a list of names.
-    listed = sum(F.array_contains("measures", name).cast("int") * (1 << bit) for bit, name in enumerate(offered))
-    period = ["sql_table_name", "account_id", "listed", TIME]
-    pending = pending_observations(observations, entries.withColumn("listed", listed)).where(meets_filters())
+    pending, period = pending_observations(observations, entries), ("grain", TIME)
     if dataset == KEYWORD:
         series, report = SERIES, last_checks(pending, *period, values=RANKS)
     else:
         checks = in_groups(last_checks(pending, *period), keyword_groups)
         series, report = GROUP_SERIES, checks.groupBy(*GROUP_SERIES, *period).agg(*named(group_measures(rules)))
-    return report.select("sql_table_name", "account_id", *series, TIME, *_listed_only(offered))
+    offered = list(MEASURE_TYPES[dataset])
+    is_listed = F.transform(F.lit(offered), lambda name: F.array_contains("measures", name))
+    listed = {name: F.when(F.col("is_listed")[index], F.col(name)) for index, name in enumerate(offered)}
+    return (
+        lookup(report, entries.withColumn("is_listed", is_listed), ["client_id", "grain"])
+        .where(_is_pending() & meets_filters())
+        .select("sql_table_name", "account_id", *series, TIME, *named(listed))
+    )
 
 
 def rank_movement(observations: DataFrame) -> DataFrame:

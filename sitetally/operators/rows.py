@@ -30,9 +30,13 @@ def latest(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str],
     return rows.groupBy(*keys).agg(last).select("*", "last_row.*").drop("last_row")
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions, for work that is heavy although its input is small in bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def hash_bucket(keys: Sequence[str], buckets: int) -> Column:

@@ -1,8 +1,8 @@
 """Sessions from raw hits.
 
 An ordinary session is sorted in one task, so one shuffle drops its repeated hits, times its pages and totals it.
-A robot's session can hold a large share of all hits. Its hits are ordered within short time slices instead, and
-only one summary row per slice is ordered across the session.
+A robot's session can hold a large share of all hits. It is cut into evenly sized slices of time instead, and only
+one summary row per slice is ordered across the session.
 """
 
 from __future__ import annotations
@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date, whole_seconds_between
 from sitetally.functions.measures import money_total, named, total
+from sitetally.operators.numbering import SLICE, ordered_slices, slice_per_task
 from sitetally.operators.skew import Step, by_key_size
 
-SLICE_SECONDS = 60
-
 SESSION = ("client_id", "session_id")
 HIT_ORDER = ("ts", "hit_id")
 # What a session takes from its first hit, and the hit's column for it.
@@ -32,7 +31,7 @@ FIRST_HIT_ATTRIBUTES = {
 # The counter that each type of hit adds to.
 HIT_COUNTERS = {"pageviews": "pageview", "goal_completions": "goal", "transactions": "transaction"}
 
-_SLICE = (*SESSION, "slice")
+_SLICE = (*SESSION, SLICE)
 
 
 def _viewed_at() -> Column:
@@ -64,7 +63,7 @@ def _in_whole_sessions(hits: DataFrame, from_first: Sequence[str], segments: Seq
 
 def _in_time_slices(hits: DataFrame, from_first: Sequence[str], segments: Sequence[str]) -> DataFrame:
     """`_in_whole_sessions` without gathering a session's hits, or the copies of one hit, in one task."""
-    hits = hits.distinct().withColumn("slice", F.floor(F.unix_seconds("ts") / SLICE_SECONDS))
+    hits = ordered_slices(hits.distinct(), SESSION, HIT_ORDER)
     slices = hits.groupBy(*_SLICE).agg(
         F.min(F.struct(*from_first)).alias("first"),
         F.count("*").alias("hit_count"),
@@ -76,11 +75,11 @@ def _in_time_slices(hits: DataFrame, from_first: Sequence[str], segments: Sequen
         *_SLICE,
         F.min("first").over(session).alias("first"),
         (F.sum("hit_count").over(session) == 1).alias("is_bounce"),
-        _earliest_later("first_view", _backwards(SESSION, ["slice"])).alias("view_after_slice"),
+        _earliest_later("first_view", _backwards(SESSION, [SLICE])).alias("view_after_slice"),
         *(F.bool_or(name).over(session).alias(name) for name in segments),
     )
     return (
-        hits.drop(*segments)
+        slice_per_task(hits.drop(*segments))
         .withColumn("view_in_slice", _earliest_later(_viewed_at(), _backwards(_SLICE, HIT_ORDER)))
         .join(context, list(_SLICE), "left")
         .withColumn("next_view", F.coalesce("view_in_slice", "view_after_slice"))
@@ -110,6 +109,10 @@ def _contributions() -> dict[str, Column]:
     }
 
 
+def _first_hit(attributes: Sequence[str]) -> Column:
+    return F.min(F.struct(*HIT_ORDER, *(FIRST_HIT_ATTRIBUTES[name] for name in attributes))).alias("first")
+
+
 def _of_first_hit(attributes: Sequence[str]) -> list[Column]:
     return [F.col("first")[FIRST_HIT_ATTRIBUTES[name]].alias(name) for name in attributes]
 
@@ -142,6 +145,17 @@ def hits_in_session(
     return _per_session(web_hits, columns, attributes, segments, describe)
 
 
+def session_starts(web_hits: DataFrame, attributes: Sequence[str], segments: Mapping[str, Column]) -> DataFrame:
+    """One row per session: `date`, `started_at`, the first-hit `attributes`, and whether some hit meets each segment.
+
+    None of this depends on repeats or on the order of later hits, so it is a plain aggregate.
+    """
+    met = {name: F.bool_or(condition) for name, condition in segments.items()}
+    sessions = web_hits.groupBy(*SESSION).agg(_first_hit(attributes), *named(met))
+    start = [utc_date("first.ts").alias("date"), F.col("first.ts").alias("started_at")]
+    return sessions.select(*SESSION, *start, *_of_first_hit(attributes), *segments)
+
+
 def build_sessions(web_hits: DataFrame, attributes: Sequence[str] = tuple(FIRST_HIT_ATTRIBUTES)) -> DataFrame:
     """One row per session: its date, start and end, the chosen first-hit attributes, `exit_page` and its totals."""
 
@@ -149,7 +163,7 @@ def build_sessions(web_hits: DataFrame, attributes: Sequence[str] = tuple(FIRST_
         added = _contributions()
         totals = {name: total(value) for name, value in added.items()} | {"revenue": money_total(added["revenue"])}
         sessions = hits.groupBy(*SESSION).agg(
-            F.min(F.struct(*HIT_ORDER, *(FIRST_HIT_ATTRIBUTES[name] for name in attributes))).alias("first"),
+            _first_hit(attributes),
             F.max("ts").alias("ended_at"),
             F.max_by("page", F.struct(*HIT_ORDER)).alias("exit_page"),
             F.count("*").alias("hit_count"),

@@ -39,8 +39,8 @@ def location_lookup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_fetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The search addresses to fetch next, each once: those that were never fetched, only failed, or have gone stale."""
-    return listings.searches_to_fetch(_sheet(spark, data_dir), _pages(spark, data_dir), run_date)
+    """Each search address once, and whether it needs fetching: because it never was, only failed, or has gone stale."""
+    return listings.search_status(_sheet(spark, data_dir), _pages(spark, data_dir), run_date)
 
 
 def listing_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:

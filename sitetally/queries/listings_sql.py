@@ -18,6 +18,6 @@ LISTING_FETCH_PLAN = f"""
 SELECT url, count(DISTINCT location_id) AS location_count,
        timezone('UTC', max(fetched_at) FILTER (html IS NOT NULL))::DATE AS last_page_date,
        CASE WHEN count(fetch_id) = 0 THEN 'never_fetched' WHEN last_page_date IS NULL THEN 'failed'
-            WHEN last_page_date < {TODAY} - 30 THEN 'stale' END AS reason
+            WHEN last_page_date < {TODAY} - 30 THEN 'stale' ELSE 'fresh' END AS status
 FROM ({LOCATION_LOOKUP_URLS}) LEFT JOIN listing_pages USING (url)
-WHERE url IS NOT NULL GROUP BY url HAVING reason IS NOT NULL"""
+WHERE url IS NOT NULL GROUP BY url"""

@@ -1,3 +1,4 @@
+import random
 from datetime import timedelta
 from fractions import Fraction
 from functools import cache
@@ -8,21 +9,53 @@ from sitetally.operators.classify import classify_queries
 from sitetally.operators.search import label_result_pages
 from sitetally.queries import cross_feed, cross_feed_sql, search, search_sql
 from tests import brute_force
-from tests.building import check, day, frame, read_rows, search_client, write_inputs
+from tests.building import at, check, day, frame, read_rows, search_client, write_inputs
 from tests.building import search as logged
 from tests.comparing import assert_matches_sql, assert_rows, connect
 
 
+def odd_tables():
+    """A log with nulls, ties, repeats, empty and foreign queries, rows without impressions and unknown clients."""
+    draw, rows = random.Random(10), []
+    queries = [None, "", " ", "ACME", "acne near\tme", "why acme?", "旅館 🏕", "café\xa0roma", *"abcdefghijkl"]
+    for _ in range(600):
+        shown = draw.choice([0, 1, 1, 40])
+        figures = {"clicks": draw.randint(0, shown), "position": draw.choice([1, 1.5, 2.49, 7, 90]) if shown else 0}
+        rows.append(
+            logged(
+                at("2020-12-27") + timedelta(hours=draw.randrange(240)),
+                client_id=draw.choice([1, 1, 1, 2, 3]),
+                query=draw.choice(queries),
+                device=draw.choice(["mobile", "Mobile", None]),
+                impressions=shown,
+                **figures,
+            )
+        )
+    registry = [
+        search_client(1, None, name="Acme", additional_branded_keyword="CAFÉ ROMA"),
+        search_client(2, None, additional_branded_keyword=""),
+        search_client(4, None, name="Quiet", additional_branded_keyword="QUIET"),
+    ]
+    return {"search_log": rows + rows[:100], "search_registry": registry}
+
+
+@pytest.fixture(scope="module", params=["sample tables", "odd rows"])
+def folder(request, spark, data_dir, tmp_path_factory):
+    if request.param == "sample tables":
+        return data_dir
+    return write_inputs(spark, tmp_path_factory.mktemp("search"), **odd_tables()).folder
+
+
 @pytest.fixture(scope="module")
-def log(data_dir):
-    return brute_force.once(read_rows(data_dir, "search_log"), "log_id")
+def log(folder):
+    return brute_force.once(read_rows(folder, "search_log"), "log_id")
 
 
 @pytest.fixture(scope="module")
-def class_of(data_dir):
+def class_of(folder):
     terms = {
         row["client_id"]: (row["name"], row["additional_branded_keyword"])
-        for row in read_rows(data_dir, "search_registry")
+        for row in read_rows(folder, "search_registry")
     }
     return cache(lambda client_id, query: brute_force.query_class(query, terms.get(client_id, ())))
 
@@ -45,12 +78,12 @@ def test_classes_at_their_edges(spark):
     assert_rows(classify_queries(queries, registry), expected)
 
 
-def test_query_classification(spark, data_dir, log, class_of):
+def test_query_classification(spark, folder, log, class_of):
     queries = {(row["client_id"], row["query"]) for row in log if row["query"] is not None}
-    assert_rows(search.query_classification(spark, data_dir), [(*query, *class_of(*query)) for query in queries])
+    assert_rows(search.query_classification(spark, folder), [(*query, *class_of(*query)) for query in queries])
 
 
-def test_brand_share_weekly(spark, data_dir, log, class_of):
+def test_brand_share_weekly(spark, folder, log, class_of):
     def branding(row):
         return "Hidden" if row["query"] is None else class_of(row["client_id"], row["query"])[1]
 
@@ -63,13 +96,13 @@ def test_brand_share_weekly(spark, data_dir, log, class_of):
         for name, part in brute_force.grouped(rows, branding).items():
             figures = brute_force.performance(part)
             expected.append((*week, name, *figures, figures[0] / all_clicks if all_clicks else None))
-    assert_rows(search.brand_share_weekly(spark, data_dir), expected)
+    assert_rows(search.brand_share_weekly(spark, folder), expected)
 
 
-def test_brand_term_demand(spark, data_dir, log):
+def test_brand_term_demand(spark, folder, log):
     expected = []
     by_client = brute_force.grouped((row for row in log if row["query"] is not None), lambda row: row["client_id"])
-    for client in read_rows(data_dir, "search_registry"):
+    for client in read_rows(folder, "search_registry"):
         for term in {
             term.lower() for term in (client["name"], client["additional_branded_keyword"]) if term is not None
         }:
@@ -77,10 +110,10 @@ def test_brand_term_demand(spark, data_dir, log):
             queries = {row["query"] for row in rows}
             inexact = sum(brute_force.token_set(term, query) < 100 for query in queries)
             expected.append((client["client_id"], term, len(queries), inexact, *brute_force.performance(rows)[:2]))
-    assert_rows(search.brand_term_demand(spark, data_dir), expected)
+    assert_rows(search.brand_term_demand(spark, folder), expected)
 
 
-def test_top_queries(spark, data_dir, log, class_of):
+def test_top_queries(spark, folder, log, class_of):
     def chart_of(row):
         return row["client_id"], row["ts"].date().replace(day=1), class_of(row["client_id"], row["query"])[1]
 
@@ -92,14 +125,14 @@ def test_top_queries(spark, data_dir, log, class_of):
         ]
         best = sorted(totals, key=lambda total: (-total[1], -total[2], total[0]))[:10]
         expected += [(*chart, place, *total) for place, total in enumerate(best, 1)]
-    assert_rows(search.top_queries(spark, data_dir), expected)
+    assert_rows(search.top_queries(spark, folder), expected)
 
 
-def test_position_quantiles_are_within_their_bound(spark, data_dir, log):
+def test_position_quantiles_are_within_their_bound(spark, folder, log):
     groups = brute_force.grouped(
         (row for row in log if row["impressions"]), lambda row: (row["client_id"], row["device"])
     )
-    estimates = search.approx_position_quantiles(spark, data_dir).collect()
+    estimates = search.approx_position_quantiles(spark, folder).collect()
     assert {(row.client_id, row.device) for row in estimates} == groups.keys()
     for client_id, device, total, *positions in estimates:
         rows = groups[client_id, device]
@@ -110,7 +143,7 @@ def test_position_quantiles_are_within_their_bound(spark, data_dir, log):
             assert sum(row["impressions"] for row in rows if row["position"] <= position) / total >= share
 
 
-def test_click_curves_equal_the_min_max_formula(spark, data_dir, log, output):
+def test_click_curves_equal_the_min_max_formula(spark, folder, log, output):
     expected = []
     shown = (row for row in log if row["impressions"] and row["device"] is not None)
     for device, rows in brute_force.grouped(shown, lambda row: row["device"]).items():
@@ -122,7 +155,7 @@ def test_click_curves_equal_the_min_max_formula(spark, data_dir, log, output):
                 max(sum(clicks[a:b]) / sum(seen[a:b]) for b in range(i + 1, len(ranks) + 1)) for a in range(i + 1)
             )
             expected.append((device, rank, clicks[i], seen[i], clicks[i] / seen[i], fitted))
-    assert_rows(search.click_curve_fit(spark, data_dir, output), expected)
+    assert_rows(search.click_curve_fit(spark, folder, output), expected)
     assert "basis_points" in spark.read.parquet(f"{output}/models/click_curves").columns
 
 

@@ -150,3 +150,22 @@ def test_audience_reach_is_close_to_the_exact_count(spark, large_data_dir):
     )
     estimates = {tuple(row[:3]): row.visitors for row in traffic.approx_audience_reach(spark, large_data_dir).collect()}
     assert estimates == pytest.approx(dict(exact.fetchall()), rel=0.04, abs=1)
+
+
+def test_a_visitor_counts_once_per_period_and_unknown_ones_not_at_all(spark, tmp_path, output):
+    hits = [
+        hit("2020-12-31 23:59"),
+        hit("2021-01-01 00:00"),
+        hit("2021-01-01 00:00", visitor_id=2),
+        hit("2021-01-02 00:00", visitor_id=None),
+    ]
+    folder = write_inputs(spark, tmp_path, web_hits=hits * 2).folder
+    expected = [
+        (1, "day", day("2020-12-31"), 1),
+        (1, "day", day("2021-01-01"), 2),
+        (1, "week", day("2020-12-28"), 2),
+        (1, "month", day("2020-12-01"), 1),
+        (1, "month", day("2021-01-01"), 2),
+    ]
+    for _ in range(2):
+        assert_rows(traffic.approx_audience_reach(spark, folder, output), expected)
