@@ -20,7 +20,7 @@ from sitetally.plans.fetching import fetch_listing_pages, fetch_pending
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.paging import ServiceReader
+from sitetally.sources.page_readers import ServiceReader
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
 from sitetally.sources.sheets import read_location_sheet
 from sitetally.sources.spec_files import with_spec_files

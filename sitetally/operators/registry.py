@@ -30,6 +30,19 @@ def mark() -> Column:
     return parse_typed_date(F.col("last_pull_date"))
 
 
+def with_later_marks(registry: DataFrame, marks: DataFrame) -> DataFrame:
+    """The registry with each `last_pull_date` replaced by the entry's `new_mark`, where that is later.
+
+    The other columns of `marks` identify an entry.
+    """
+    is_behind = mark().isNull() | (mark() < F.col("new_mark"))
+    return (
+        registry.join(marks, marks.drop("new_mark").columns, "left")
+        .withColumn("last_pull_date", F.coalesce(F.when(is_behind, F.col("new_mark").cast("string")), "last_pull_date"))
+        .select(*registry.columns)
+    )
+
+
 def search_entries(registry: DataFrame, *columns: str) -> DataFrame:
     """DAILY_ENTRY, `mark` and the given columns of each search client."""
     return registry.select("client_id", F.lit(SEARCH_TABLE).alias("sql_table_name"), mark().alias("mark"), *columns)

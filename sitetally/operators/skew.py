@@ -16,6 +16,8 @@ SAMPLE_FRACTION = 0.01
 HOT_ROWS = 1_000_000
 HOT_SHARE = 0.05
 MAX_HOT_KEYS = 10_000
+# Fewer sampled rows than this say nothing about a key's share.
+MIN_SAMPLED_ROWS = 10
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -25,7 +27,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     sizes = rows.sample(SAMPLE_FRACTION, seed=0).rollup(F.xxhash64(*keys)).count()
     largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     sampled_rows = largest.pop(None, 0)
-    hot_from = min(HOT_ROWS * SAMPLE_FRACTION, HOT_SHARE * sampled_rows)
+    hot_from = max(MIN_SAMPLED_ROWS, min(HOT_ROWS * SAMPLE_FRACTION, HOT_SHARE * sampled_rows))
     return [key for key, size in largest.items() if size >= hot_from]
 
 

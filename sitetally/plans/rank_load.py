@@ -22,7 +22,7 @@ from sitetally.operators.rank_specs import (
     field_columns,
     spec_fields,
 )
-from sitetally.operators.registry import mark, of_datasets, rank_entries
+from sitetally.operators.registry import of_datasets, rank_entries, with_later_marks
 from sitetally.operators.rows import collect_definitions, hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
 from sitetally.plans.loading import ChosenPulls, choose_pulls
@@ -165,16 +165,12 @@ def update_registry_copy(registry: DataFrame, loaded: DataFrame, output: str) ->
 
     Entries that the copy lacks are added. Marks never go back, and nothing else changes. Returns the copy.
     """
+    marks = latest_loaded_periods(loaded).withColumnRenamed("latest_time", "new_mark")
+
+    def upsert(stored: DataFrame, registered: DataFrame) -> DataFrame:
+        return with_later_marks(stack([stored, registered.join(stored, list(RANK_ENTRY), "left_anti")]), marks)
+
     entries = registry.distinct().withColumn("bucket", hash_bucket(RANK_ENTRY, REGISTRY_BUCKETS))
     copy = Table(registry.sparkSession, f"{output}/registries/rank", entries.schema, "bucket")
-    copy.append(entries.join(copy.read(), list(RANK_ENTRY), "left_anti").select(*entries.columns))
-    moved = materialize(
-        copy.read()
-        .join(latest_loaded_periods(loaded), list(RANK_ENTRY))
-        .where(mark().isNull() | (mark() < F.col("latest_time")))
-        .withColumn("last_pull_date", F.col("latest_time").cast("string"))
-        .select(*entries.columns),
-        "moved-marks",
-    )
-    copy.replace(moved, moved.select(*RANK_ENTRY))
+    copy.merge(entries, upsert)
     return copy.read().drop("bucket")

@@ -23,7 +23,7 @@ from sitetally.naming import folder_name
 from sitetally.operators.joins import stack
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY
-from sitetally.operators.registry import DAILY_ENTRY, mark
+from sitetally.operators.registry import DAILY_ENTRY, with_later_marks
 from sitetally.parallel import run_together
 from sitetally.sources.tables import Log, Table
 
@@ -56,10 +56,7 @@ class FeedStore:
         if not self._marks.exists():
             return registry
         stored = self._marks.read().groupBy(*self.keys).agg(F.max("new_mark").alias("new_mark"))
-        is_behind = mark().isNull() | (mark() < F.col("new_mark"))
-        current = F.coalesce(F.when(is_behind, F.col("new_mark").cast("string")), "last_pull_date")
-        updated = registry.join(stored, list(self.keys), "left").withColumn("last_pull_date", current)
-        return updated.select(*registry.columns)
+        return with_later_marks(registry, stored)
 
     def store_marks(self, outcome: DataFrame) -> None:
         """Store the `new_mark` of each entry where it is later than its `mark`."""

@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.models.listing_match import learn_matches
 from sitetally.operators import clusters, listings
 from sitetally.operators.listings import LOCATION
+from sitetally.operators.rating_history import rating_periods
 from sitetally.plans.exports import export_ratings
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
@@ -33,9 +35,9 @@ def rating_report_fuzzy(spark: SparkSession, data_dir: str, output: str | None =
     return export_ratings(_sheet(spark, data_dir), _pages(spark, data_dir), output_folder(spark, output), "fuzzy")
 
 
-def location_lookup_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_lookup_urls(spark: SparkSession, data_dir: str, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Each sheet row's cleaned hotel name and the search address to fetch for it."""
-    return listings.with_lookup_urls(_sheet(spark, data_dir).select(*LOCATION))
+    return listings.with_lookup_urls(_sheet(spark, data_dir).select(*LOCATION), site)
 
 
 def listing_fetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -67,7 +69,7 @@ def listing_best_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the history of each listing's rating, as periods of validity."""
-    history = listings.rating_history(_pages(spark, data_dir))
+    history = rating_periods(_pages(spark, data_dir))
     return save_snapshot(history, f"{output_folder(spark, output)}/rating_history")
 
 

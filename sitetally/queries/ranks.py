@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from sitetally.models.keyword_groups import classify_keywords
 from sitetally.operators import ranks
 from sitetally.operators.rank_specs import KEYWORD, KEYWORD_GROUP
+from sitetally.operators.ranks import DEFAULT_RULES, RankRules
 from sitetally.plans.log_reports import report_ranks
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
@@ -30,14 +31,14 @@ def keyword_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_group(spark, data_dir, ranks.summary_measures(), "rank", "blended_rank")
 
 
-def rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_distribution(spark: SparkSession, data_dir: str, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """Each keyword group's keywords per result page and position band, weekly."""
-    return _by_group(spark, data_dir, ranks.distribution_measures(), "rank", "blended_rank")
+    return _by_group(spark, data_dir, ranks.distribution_measures(rules), "rank", "blended_rank")
 
 
-def estimated_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimated_visits(spark: SparkSession, data_dir: str, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """The visits that each keyword group earns weekly, from search volumes and a click curve."""
-    return _by_group(spark, data_dir, ranks.visit_measures(), *ranks.RANKS)
+    return _by_group(spark, data_dir, ranks.visit_measures(rules), *ranks.RANKS)
 
 
 def result_feature_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,9 @@ def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranks.rank_movement(Inputs(spark, data_dir)["rank_observations"])
 
 
-def share_of_voice(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_of_voice(spark: SparkSession, data_dir: str, rules: RankRules = DEFAULT_RULES) -> DataFrame:
     """Each client's domain and its tracked competitors, by their weekly share of estimated visits."""
-    return ranks.share_of_voice(Inputs(spark, data_dir)["rank_observations"])
+    return ranks.share_of_voice(Inputs(spark, data_dir)["rank_observations"], rules)
 
 
 def keyword_group_classifier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

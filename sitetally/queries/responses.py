@@ -17,7 +17,9 @@ from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.plans.fetching import land_pages
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.paging import RecordedReader, Retries, fetch_pages
+from sitetally.sources.page_readers import RecordedReader
+from sitetally.sources.paging import fetch_pages
+from sitetally.sources.retries import Retries
 from sitetally.sources.tables import save_snapshot
 
 

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A response body can take a megabyte, so the default batch of 4,096 rows would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

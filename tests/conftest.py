@@ -3,6 +3,7 @@ import time
 
 import pytest
 
+from sitetally.operators import skew
 from sitetally.scratch import CHECKPOINT_SETTING
 from sitetally.session import build_session
 from tests.comparing import connect
@@ -20,6 +21,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Every sort and aggregate clears a whole page first, and the default size is meant for large inputs.
             "spark.buffer.pageSize": "1m",
+            # Tests run thousands of tiny jobs, which are over before the optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             # Far from UTC, to show that no result depends on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         }
@@ -48,3 +52,13 @@ def duck(data_dir):
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture(params=["none hot", "some hot", "all hot"])
+def any_hot_keys(request, monkeypatch):
+    """Runs a test with no key, with the large keys, and with all keys treated as too large for one task."""
+    if request.param == "some hot":
+        monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    else:
+        found = [0] * skew.MAX_HOT_KEYS if request.param == "all hot" else []
+        monkeypatch.setattr(skew, "hot_keys", lambda *_: found)

@@ -135,7 +135,7 @@ def test_listing_best_card(spark, folder, sheet, pages):
     assert_rows(listings.listing_best_card(spark, folder), expected)
 
 
-def test_rating_history(spark, folder, pages):
+def test_rating_history(spark, folder, pages, any_hot_keys):
     expected = []
     rated = (
         page for page in sorted(pages, key=itemgetter("fetched_at", "fetch_id")) if brute_force.cards(page["html"])

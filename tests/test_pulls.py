@@ -6,7 +6,9 @@ import pytest
 from sitetally.operators.flatten import flatten_rank_pages, flatten_search_pages, flatten_traffic_pages
 from sitetally.operators.pulls import count_pulls, pull_requests, walk_pulls
 from sitetally.operators.rank_specs import field_columns
-from sitetally.sources.paging import Page, RecordedReader, Retries, ServiceReader, fetch_pages, fetch_pull
+from sitetally.sources.page_readers import RecordedReader, ServiceReader
+from sitetally.sources.paging import Page, fetch_pages, fetch_pull
+from sitetally.sources.retries import Retries
 from tests.building import frame, response, search_page
 from tests.comparing import assert_rows
 

@@ -5,7 +5,6 @@ from decimal import Decimal
 import pytest
 
 from sitetally.functions.conditions import Condition
-from sitetally.operators import skew
 from sitetally.operators.sessions import build_sessions
 from sitetally.operators.traffic import traffic_report
 from sitetally.operators.traffic_specs import TrafficSpec
@@ -15,15 +14,7 @@ from tests.building import RUN_DATE, at, day, frame, hit, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, connect
 
 
-@pytest.fixture(params=["none", "sampled", "all"])
-def hot_sessions(request, monkeypatch):
-    """Which sessions are treated as too large for one task."""
-    if request.param != "sampled":
-        found = [0] * skew.MAX_HOT_KEYS if request.param == "all" else []
-        monkeypatch.setattr(skew, "hot_keys", lambda *_: found)
-
-
-def test_a_session_stays_whole_across_midnight_and_time_slices(spark, hot_sessions):
+def test_a_session_stays_whole_across_midnight_and_time_slices(spark, any_hot_keys):
     hits = [
         hit("2021-01-01 23:58:00", hit_type="event", page=None, device="mobile"),
         hit("2021-01-01 23:58:00", page="/tie", device="desktop"),
@@ -72,13 +63,13 @@ def robot_data(spark, tmp_path_factory):
         "traffic_monthly_rollup",
     ],
 )
-def test_sliced_sessions_equal_whole_ones(spark, robot_data, hot_sessions, name):
+def test_sliced_sessions_equal_whole_ones(spark, robot_data, any_hot_keys, name):
     assert_matches_sql(
         getattr(traffic, name)(spark, robot_data), connect(robot_data), getattr(traffic_sql, name.upper())
     )
 
 
-def test_one_hit_must_meet_the_whole_segment(spark, hot_sessions):
+def test_one_hit_must_meet_the_whole_segment(spark, any_hot_keys):
     hits = [
         hit("2021-01-01 10:00", session_id=1, device="mobile", source="blog", medium="cpc"),
         hit("2021-01-01 10:01", session_id=1, source="search", medium="referral"),
