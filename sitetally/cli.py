@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -13,10 +14,11 @@ from pkgutil import resolve_name
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, search_status
 from sitetally.operators.pulls import FEEDS
+from sitetally.plans import fetching
 from sitetally.plans.custom_reports import parse_report_specs, publish_reports
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
 from sitetally.plans.feeds import load_feeds, summarize_log
-from sitetally.plans.fetching import fetch_listing_pages, fetch_pending
+from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
 from sitetally.sources.inputs import Inputs
@@ -38,16 +40,31 @@ def _inputs(options: Namespace) -> Inputs:
 def fetch(options: Namespace) -> None:
     """Ask the services for all pending days and periods, and archive their answers."""
     reader, retries = ServiceReader(options.client, options.connections), Retries(wait_seconds=options.wait_seconds)
-    log = fetch_pending(_inputs(options), options.output, options.run_date, reader, options.feeds, retries)
+    log = fetching.fetch_pending(_inputs(options), options.output, options.run_date, reader, options.feeds, retries)
     log.groupBy("status").count().show()
 
 
+def fetch_lists(options: Namespace) -> None:
+    """Ask the services for each client's crawl errors, profiles, segments, accounts and search engines."""
+    retries = Retries(wait_seconds=options.wait_seconds)
+    answers = fetching.fetch_lists(_inputs(options), options.client, options.connections, retries)
+    answers.groupBy("resource", "http_status").count().show()
+
+
 def load(options: Namespace) -> None:
     """Load the pending days and periods from the archived answers, and advance the marks."""
     runs = load_feeds(_inputs(options), options.output, options.run_date, options.feeds)
     summarize_log(runs).show(truncate=False)
 
 
+def rewind(options: Namespace) -> None:
+    """Set a job's marks back, so that its next run does the days or periods after them again."""
+    inputs = _inputs(options)
+    store = JobStore(inputs.spark, options.output, options.job)
+    entries = store.current_registry(inputs)
+    store.rewind(entries.where(entries.client_id.isin(options.clients)) if options.clients else entries, options.to)
+
+
 def report(options: Namespace) -> None:
     """Compute and publish the reports that a JSON file defines."""
     specs = parse_report_specs(options.specs.read_text(encoding="utf-8"))
@@ -60,13 +77,13 @@ def import_sheet(options: Namespace) -> None:
     import_location_sheet(build_session(), options.sheet, options.output).groupBy("status").count().show()
 
 
-def fetch_listings(options: Namespace) -> None:
+def fetch_hotels(options: Namespace) -> None:
     """Fetch the search page of each hotel of a location sheet that has no recent one."""
     inputs = _inputs(options)
     sheet, stored = read_location_sheet(inputs.spark, options.sheet), inputs.or_empty("listing_pages")
     searches = search_status(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
     urls, retries = searches.where("status != 'fresh'"), Retries(wait_seconds=options.wait_seconds)
-    pages = fetch_listing_pages(inputs, urls, options.client, options.connections, retries)
+    pages = fetching.fetch_listing_pages(inputs, urls, options.client, options.connections, retries)
     pages.selectExpr("count(html) AS fetched", "count_if(html IS NULL) AS failed").show()
 
 
@@ -131,11 +148,18 @@ def build_parser() -> ArgumentParser:
 
     dated, remote = ("--inputs", "--output", "--run-date"), ("--client", "--connections", "--wait-seconds")
     add(fetch, *dated, "--feeds", "--spec-folder", *remote)
+    add(fetch_lists, "--inputs", *remote)
     add(load, *dated, "--feeds", "--spec-folder")
+
+    command = add(rewind, "--inputs", "--output")
+    command.add_argument("job", choices=FEED_OF_JOB)
+    command.add_argument("--to", required=True, type=date.fromisoformat, help="the last day that stays as it is")
+    command.add_argument("--clients", nargs="+", type=int, help="only these client ids")
+
     add(report, *dated).add_argument("specs", type=Path, help="a JSON list of reports")
     add(import_sheet, "--sheet", "--output")
 
-    command = add(fetch_listings, "--sheet", "--inputs", "--run-date", "--search-url", *remote)
+    command = add(fetch_hotels, "--sheet", "--inputs", "--run-date", "--search-url", *remote)
     command.add_argument("--max-age-days", type=int, default=MAX_PAGE_AGE_DAYS, help="older pages are fetched again")
 
     command = add(ratings, "--sheet", "--inputs", "--output", "--search-url")
@@ -157,4 +181,6 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("sitetally").setLevel(logging.INFO)
     options.action(options)

@@ -92,13 +92,3 @@ def period_start(key: Column, grain: Column) -> Column:
     return F.when(grain == WEEKLY, F.when(F.year(F.date_add(monday, 3)) == year, monday)).when(
         number.between(1, 12), F.make_date(year, F.least(F.greatest(number, F.lit(1)), F.lit(12)), F.lit(1))
     )
-
-
-def periods_from(first_day: Column, last_day: Column, grain: Column) -> Column:
-    """The array of period starts from one to another, both included; null if the range is empty."""
-    return F.when(
-        first_day <= last_day,
-        F.when(grain == WEEKLY, F.sequence(first_day, last_day, F.expr("INTERVAL 7 DAYS"))).otherwise(
-            F.sequence(first_day, last_day, F.expr("INTERVAL 1 MONTH"))
-        ),
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.ranks import BASIS_POINTS
@@ -34,6 +34,10 @@ def _fit(clicks: pa.Array, impressions: pa.Array) -> pa.Array:
     return pa.array(map(falling_rates, clicks.to_pylist(), impressions.to_pylist()), pa.list_(pa.float64()))
 
 
+def _basis_points() -> Column:
+    return F.round(F.col("fitted_ctr") * BASIS_POINTS).cast("int")
+
+
 def _shown_at_ranks(search_log: DataFrame, *columns: str) -> DataFrame:
     """Each log row with a device and impressions once, its position rounded half up to a `rank`."""
     shown = search_log.where(F.col("device").isNotNull() & (F.col("impressions") > 0))
@@ -59,7 +63,7 @@ def fit_click_curves(search_log: DataFrame) -> DataFrame:
             "point.*",
             (F.col("point.clicks") / F.col("point.impressions")).alias("observed_ctr"),
             "fitted_ctr",
-            F.round(F.col("fitted_ctr") * BASIS_POINTS).cast("int").alias("basis_points"),
+            _basis_points().alias("basis_points"),
         )
     )
 
@@ -91,5 +95,5 @@ def curve_for(curves: DataFrame, device: str, ranks: int = 10) -> tuple[int, ...
     A rank that was never seen earns what the next seen one does.
     """
     wanted = curves.where((F.col("device") == device) & F.col("rank").between(1, ranks))
-    seen = dict(wanted.select("rank", "basis_points").collect())
+    seen = dict(wanted.select("rank", _basis_points()).collect())
     return tuple(max((points for at, points in seen.items() if at >= rank), default=0) for rank in range(1, ranks + 1))

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None reads the clock or publishes anything."""
+"""Transformations from DataFrames to DataFrames.
+
+None reads the clock or publishes anything. Some run Spark jobs when called, to look for hot keys or to store a
+result that they read several times.
+"""

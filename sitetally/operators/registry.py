@@ -30,15 +30,14 @@ def mark() -> Column:
     return parse_typed_date(F.col("last_pull_date"))
 
 
-def with_later_marks(registry: DataFrame, marks: DataFrame) -> DataFrame:
-    """The registry with each `last_pull_date` replaced by the entry's `new_mark`, where that is later.
-
-    The other columns of `marks` identify an entry.
-    """
-    is_behind = mark().isNull() | (mark() < F.col("new_mark"))
+def with_marks(
+    registry: DataFrame, marks: DataFrame, keys: Sequence[str], may_go_back: Column | bool = False
+) -> DataFrame:
+    """The registry with each `last_pull_date` replaced by the entry's `new_mark`, where that is later."""
+    applies = mark().isNull() | (mark() < F.col("new_mark")) | may_go_back
     return (
-        registry.join(marks, marks.drop("new_mark").columns, "left")
-        .withColumn("last_pull_date", F.coalesce(F.when(is_behind, F.col("new_mark").cast("string")), "last_pull_date"))
+        registry.join(marks, list(keys), "left")
+        .withColumn("last_pull_date", F.coalesce(F.when(applies, F.col("new_mark").cast("string")), "last_pull_date"))
         .select(*registry.columns)
     )
 

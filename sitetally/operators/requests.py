@@ -1,7 +1,7 @@
-"""What to ask the reporting services for, so that the loads find their pending days and periods.
+"""What to ask the reporting services for.
 
-A request has the REQUEST_COLUMNS of a pull, and as `parameters` the JSON that the service expects, less the
-offset and size of a page.
+A request for a report has the REQUEST_COLUMNS of a pull, and as `parameters` the JSON that the service expects,
+less the offset and size of a page.
 """
 
 from __future__ import annotations
@@ -14,9 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally.functions.measures import named
+from sitetally.operators.crawl import CATEGORIES, PLATFORM
+from sitetally.operators.joins import stack_labelled
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import TIME
-from sitetally.operators.registry import pending_days, rank_entries, search_entries, traffic_entries
+from sitetally.operators.registry import (
+    pending_days,
+    rank_entries,
+    runnable_traffic_entries,
+    search_entries,
+    split_profile_keys,
+    traffic_entries,
+)
+from sitetally.operators.responses import LIST_REQUEST
 from sitetally.operators.rows import conform
 
 # The most rows that each service returns in one page.
@@ -75,3 +85,21 @@ def rank_requests(registry: DataFrame, run_date: date) -> DataFrame:
         "filter": F.try_parse_json(F.format_string("[%s]", F.concat_ws(",", own_filters, bounds))),
     }
     return _as_requests(due, RANK, parameters)
+
+
+def list_requests(search_registry: DataFrame, traffic_registry: DataFrame, rank_registry: DataFrame) -> DataFrame:
+    """One request per listing of crawl errors, profiles, segments, accounts or search engines that a client needs.
+
+    These have the LIST_REQUEST columns, and `site_url` for crawl errors.
+    """
+    traffic = split_profile_keys(runnable_traffic_entries(traffic_registry))
+    category, platform = F.explode(F.lit(list(CATEGORIES))).alias("category"), F.lit(PLATFORM).alias("platform")
+    by_resource = {
+        "crawl_errors": search_registry.select("client_id", "site_url", category, platform),
+        "profiles": traffic.select("client_id", "account_id", "property_id").dropna(),
+        "segments": traffic.select("client_id"),
+        "traffic_accounts": traffic.select("client_id"),
+        "rank_accounts": rank_registry.select("client_id"),
+        "search_engines": rank_registry.select("client_id", "account_id"),
+    }
+    return stack_labelled("resource", by_resource).select(*LIST_REQUEST, "site_url").distinct()

@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitetally.functions.dates import utc_date
 from sitetally.functions.json import is_json_object
 from sitetally.operators.joins import lookup, stack
-from sitetally.operators.rows import latest
+from sitetally.operators.rows import latest, once
 from sitetally.scratch import materialize
 
 FETCH_ORDER = ("fetched_at", "response_id")
+NO_ANSWER, HTTP_ERROR, EMPTY_BODY, BAD_JSON = FAULTS = ("no_answer", "http_error", "empty_body", "bad_json")
 
 # The columns that make two responses answers to the same request.
 REPORT_REQUEST = ("pull_id", "start_row")
@@ -26,11 +28,12 @@ def is_usable() -> Column:
 
 def fault() -> Column:
     """Why a response is not usable; null if it is."""
+    status, body = F.col("http_status"), F.col("body")
     return (
-        F.when(F.col("http_status").isNull(), "no_answer")
-        .when(F.col("http_status") != 200, "http_error")
-        .when(F.col("body").isNull() | (F.col("body") == ""), "empty_body")
-        .when(~is_json_object(F.col("body")), "bad_json")
+        F.when(status.isNull(), NO_ANSWER)
+        .when(status != 200, HTTP_ERROR)
+        .when(body.isNull() | (body == ""), EMPTY_BODY)
+        .when(~is_json_object(body), BAD_JSON)
     )
 
 
@@ -79,3 +82,16 @@ def bad_responses(report_responses: DataFrame, list_responses: DataFrame) -> Dat
         .withColumn("recovered", F.coalesce(F.col("last_good") > fetch, F.lit(False)))
         .select(*checked.columns, "recovered")
     )
+
+
+def service_reliability(report_responses: DataFrame) -> DataFrame:
+    """Per feed and day of fetching: the tries, the pages that they were for, and the failures by reason."""
+    reason = F.col("reason")
+    day = utc_date("fetched_at").alias("fetch_date")
+    tries = once(report_responses, "response_id", "feed", day, *REPORT_REQUEST, fault().alias("reason"))
+    return tries.groupBy("feed", "fetch_date").agg(
+        F.count("*").alias("tries"),
+        F.count_distinct(*REPORT_REQUEST).alias("pages"),
+        *(F.count_if(reason == name).alias(name) for name in FAULTS),
+        (F.count(reason) / F.count("*")).alias("failure_rate"),
+    )

@@ -1,4 +1,4 @@
-"""The step before the loads and the rating reports: fetching what they lack, and adding it to their inputs."""
+"""The step before the other jobs: fetching what they lack, and adding it to their input tables."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from sitetally.functions.dates import utc_date
 from sitetally.operators.joins import stack
 from sitetally.operators.numbering import number_rows
 from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAFFIC
-from sitetally.operators.requests import rank_requests, search_requests, traffic_requests
-from sitetally.plans.store import feed_store
+from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
+from sitetally.operators.responses import LIST_REQUEST
+from sitetally.plans.store import JobStore
+from sitetally.sources.calls import Render, render_pages, send_requests
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.listing_pages import Render, render_pages
+from sitetally.sources.page_readers import Send
 from sitetally.sources.paging import Fetched, PageReader, fetch_pages
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
 from sitetally.sources.tables import Table
@@ -24,13 +26,11 @@ from sitetally.sources.tables import Table
 def pending_requests(inputs: Inputs, output: str, run_date: date, feeds: Iterable[str] = FEEDS) -> DataFrame:
     """The requests for everything that the loads into `output` still lack."""
 
-    def registry(feed: str) -> DataFrame:
-        return feed_store(inputs.spark, output, feed).current_registry(inputs[f"{feed}_registry"])
-
     def requests(feed: str) -> DataFrame:
+        registry = JobStore(inputs.spark, output, feed).current_registry(inputs)
         if feed == TRAFFIC:
-            return traffic_requests(registry(feed), inputs["traffic_catalog"], inputs["list_responses"], run_date)
-        return {SEARCH: search_requests, RANK: rank_requests}[feed](registry(feed), run_date)
+            return traffic_requests(registry, inputs["traffic_catalog"], inputs["list_responses"], run_date)
+        return {SEARCH: search_requests, RANK: rank_requests}[feed](registry, run_date)
 
     return stack(map(requests, feeds))
 
@@ -67,6 +67,21 @@ def fetch_pending(
     return fetched.log
 
 
+def _add_to_input(rows: DataFrame, order: Sequence[str], inputs: Inputs, table: str, id_column: str) -> DataFrame:
+    added = _with_new_ids(rows, order, inputs, table, id_column)
+    added.write.parquet(inputs.path_of(table), mode="append")
+    return added
+
+
+def fetch_lists(
+    inputs: Inputs, send: Send, connections: int = DEFAULT_CONNECTIONS, retries: Retries = DEFAULT_RETRIES
+) -> DataFrame:
+    """Fetch every client's lists into the inputs' `list_responses` folder, failures included; return the new rows."""
+    requests = list_requests(inputs["search_registry"], inputs["traffic_registry"], inputs["rank_registry"])
+    answered = send_requests(requests, send, connections, retries).drop("site_url")
+    return _add_to_input(answered, LIST_REQUEST, inputs, "list_responses", "response_id")
+
+
 def fetch_listing_pages(
     inputs: Inputs,
     urls: DataFrame,
@@ -74,8 +89,5 @@ def fetch_listing_pages(
     connections: int = DEFAULT_CONNECTIONS,
     retries: Retries = DEFAULT_RETRIES,
 ) -> DataFrame:
-    """Fetch search addresses into the inputs' `listing_pages` folder, failures included, and return the new rows."""
-    rendered = render_pages(urls, render, connections, retries)
-    pages = _with_new_ids(rendered, ["url"], inputs, "listing_pages", "fetch_id")
-    pages.write.parquet(inputs.path_of("listing_pages"), mode="append")
-    return pages
+    """Fetch search addresses into the inputs' `listing_pages` folder, failures included; return the new rows."""
+    return _add_to_input(render_pages(urls, render, connections, retries), ["url"], inputs, "listing_pages", "fetch_id")

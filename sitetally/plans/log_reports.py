@@ -5,7 +5,7 @@ These jobs keep tables and marks of their own, so they can share an output folde
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 from operator import methodcaller
@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 from sitetally.functions.text import translated
 from sitetally.operators import ranks, traffic
 from sitetally.operators.joins import stack
-from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
-from sitetally.operators.rank_specs import MEASURE_TYPES, TIME, parse_filters
+from sitetally.operators.rank_specs import MEASURE_TYPES, RANK_ENTRY, TIME, parse_filters
 from sitetally.operators.registry import (
     DAILY_ENTRY,
     SEARCH_TABLE,
     of_datasets,
-    pending_days,
     rank_entries,
     runnable_traffic_entries,
     search_entries,
@@ -31,15 +29,14 @@ from sitetally.operators.rows import collect_definitions, stamp_lineage
 from sitetally.operators.search import between_days, pending_page_performance
 from sitetally.operators.traffic_specs import TrafficSpec, report_definitions, spec_from_definition
 from sitetally.parallel import run_together
-from sitetally.plans.rank_load import pending_periods, rejections, table_fields
+from sitetally.plans.rank_load import rejections, table_fields
 from sitetally.plans.store import (
-    FeedStore,
+    JobStore,
     Published,
     advance_marks,
     complete_rows,
     count_rows,
     error_rows,
-    feed_store,
     in_table,
     publish_targets,
     read_targets,
@@ -48,30 +45,31 @@ from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
 
-def _pending_span(first_days: DataFrame, run_date: date) -> Column:
-    """A filter on `ts` that the scan can use, from the earliest of some days until yesterday."""
-    earliest = first_days.agg(F.min(first_days.columns[0])).first()[0]
+def _pending_span(entries: DataFrame, first_day: str, run_date: date) -> Column:
+    """A filter on `ts` that the scan can use, from the entries' earliest first day until yesterday."""
+    earliest = entries.agg(F.min(first_day)).first()[0]
     return between_days(earliest or run_date, run_date - timedelta(days=1))
 
 
 def _publish(
-    store: FeedStore,
-    entries: DataFrame,
+    store: JobStore,
+    marks: DataFrame,
     rows: DataFrame,
-    scope: DataFrame,
-    columns: dict[str, Sequence[str]],
-    period: str,
+    columns: Mapping[str, Sequence[str]],
     errors: DataFrame,
+    period: str = "date",
 ) -> Published:
-    """Stage report rows, publish each table with its `columns`, log the counts and `errors`, and move the marks."""
-    entry = tuple(scope.drop(period).columns)
+    """Stage report rows, publish each table with its `columns`, log the counts and `errors`, and move the marks.
+
+    `marks` has each entry's key and its `mark`. Only the entry-periods that occur in `rows` are replaced.
+    """
+    entry = tuple(marks.drop("mark").columns)
     staged = materialize(rows, "report-rows", partition_by="sql_table_name")
     layouts = {name: methodcaller("select", *dict.fromkeys(kept)) for name, kept in columns.items()}
-    tables = publish_targets(store, staged, scope, layouts, period)
+    tables = publish_targets(store, staged, staged.select(*entry, period).distinct(), layouts, period)
     counts = count_rows(staged, entry, period)
     store.log(stack([complete_rows(counts), errors]))
-    outcome = advance_marks(entries.select(*entry, "mark"), counts, entry)
-    return Published(store, tables, outcome, partial(read_targets, tables, staged)).commit()
+    return Published(store, tables, advance_marks(marks, counts, entry), partial(read_targets, tables, staged)).commit()
 
 
 def _bad_marks(entries: DataFrame, run_date: date) -> DataFrame:
@@ -81,19 +79,12 @@ def _bad_marks(entries: DataFrame, run_date: date) -> DataFrame:
 
 def report_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish each page's search performance for its client's pending days, and advance the marks."""
-    store = feed_store(inputs.spark, output, SEARCH, "search_reports")
-    entries = search_entries(store.current_registry(inputs["search_registry"]))
-    recent = inputs["search_log"].where(_pending_span(entries.select("mark"), run_date))
+    store = JobStore(inputs.spark, output, "search_reports")
+    entries = search_entries(store.current_registry(inputs))
+    recent = inputs["search_log"].where(_pending_span(entries, "mark", run_date))
     rows = stamp_lineage(pending_page_performance(recent, entries, run_date), run_date)
-    return _publish(
-        store,
-        entries,
-        in_table(rows, SEARCH_TABLE),
-        pending_days(entries, run_date).drop("mark"),
-        {SEARCH_TABLE: rows.columns},
-        "date",
-        _bad_marks(entries, run_date),
-    )
+    errors = _bad_marks(entries, run_date)
+    return _publish(store, entries, in_table(rows, SEARCH_TABLE), {SEARCH_TABLE: rows.columns}, errors)
 
 
 def read_catalog(catalog: DataFrame) -> tuple[dict[str, TrafficSpec], dict[str, str]]:
@@ -112,9 +103,9 @@ def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
 
     Conflicting and unreadable definitions are logged as errors.
     """
-    store = feed_store(inputs.spark, output, TRAFFIC, "traffic_reports")
+    store = JobStore(inputs.spark, output, "traffic_reports")
     specs, problems = read_catalog(inputs["traffic_catalog"])
-    entries = runnable_traffic_entries(store.current_registry(inputs["traffic_registry"])).select(*DAILY_ENTRY, "mark")
+    entries = runnable_traffic_entries(store.current_registry(inputs)).select(*DAILY_ENTRY, "mark")
     is_defined = F.col("sql_table_name").isin(list(specs))
     defined = entries.where(is_defined)
     problem = translated(F.col("sql_table_name"), problems).alias("detail")
@@ -125,15 +116,9 @@ def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
         ]
     )
     recent = materialize(traffic.hits_since_marks(inputs["web_hits"].drop("received_at"), defined), "recent-hits")
-    return _publish(
-        store,
-        entries,
-        traffic.entry_reports(recent, defined, specs, run_date),
-        pending_days(defined, run_date).drop("mark"),
-        {name: ["client_id", "date", *spec.dimensions, *spec.metrics] for name, spec in specs.items()},
-        "date",
-        stack([error_rows(unusable.withColumn("date", F.lit(run_date))), _bad_marks(defined, run_date)]),
-    )
+    columns = {name: ["client_id", "date", *spec.dimensions, *spec.metrics] for name, spec in specs.items()}
+    errors = stack([error_rows(unusable.withColumn("date", F.lit(run_date))), _bad_marks(defined, run_date)])
+    return _publish(store, entries, traffic.entry_reports(recent, defined, specs, run_date), columns, errors)
 
 
 def report_ranks(
@@ -143,14 +128,14 @@ def report_ranks(
 
     Entries that are invalid or have a filter of an unknown kind are logged as errors.
     """
-    store = feed_store(inputs.spark, output, RANK, f"{dataset}_reports")
+    store = JobStore(inputs.spark, output, f"{dataset}_reports")
     status = F.col("status")
     checked = F.when((status == "due") & ~F.col("filters_known"), "unknown_filter").otherwise(status)
-    registered = of_datasets(rank_entries(store.current_registry(inputs["rank_registry"]), run_date), [dataset])
+    registered = of_datasets(rank_entries(store.current_registry(inputs), run_date), [dataset])
     entries = materialize(parse_filters(registered).withColumn("status", checked), "rank-entries")
     due = entries.where(status == "due")
     span, targets = run_together(
-        inputs.spark, [partial(_pending_span, due.select("first_day"), run_date), partial(table_fields, entries)]
+        inputs.spark, [partial(_pending_span, due, "first_day", run_date), partial(table_fields, entries)]
     )
     report = ranks.entry_reports(inputs["rank_observations"].where(span), inputs["keyword_groups"], due, dataset, rules)
     rows = stamp_lineage(report, run_date)
@@ -160,4 +145,4 @@ def report_ranks(
         for target in targets
     }
     rows = rows.select("sql_table_name", *always, *MEASURE_TYPES[dataset])
-    return _publish(store, entries, rows, pending_periods(due), columns, TIME, rejections(entries, run_date))
+    return _publish(store, entries.select(*RANK_ENTRY, "mark"), rows, columns, rejections(entries, run_date), TIME)

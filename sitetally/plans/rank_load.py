@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from sitetally.functions.dates import periods_from
 from sitetally.operators.flatten import flatten_rank_pages
 from sitetally.operators.joins import stack
 from sitetally.operators.pulls import RANK, of_feed, pull_requests
@@ -22,18 +21,18 @@ from sitetally.operators.rank_specs import (
     field_columns,
     spec_fields,
 )
-from sitetally.operators.registry import of_datasets, rank_entries, with_later_marks
+from sitetally.operators.registry import of_datasets, rank_entries, with_marks
 from sitetally.operators.rows import collect_definitions, hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
 from sitetally.plans.loading import ChosenPulls, choose_pulls
 from sitetally.plans.store import (
     LOAD_STAMPS,
+    JobStore,
     Published,
     advance_marks,
     complete_rows,
     count_rows,
     error_rows,
-    feed_store,
     publish_targets,
     read_targets,
 )
@@ -47,12 +46,6 @@ _PAGE_CONTEXT = (*RANK_ENTRY, "pull_id", "grain", "first_day", "last_day", "spec
 _WORKING_COLUMNS = (*_PAGE_CONTEXT, "body", "element", "reason")
 
 
-def pending_periods(entries: DataFrame) -> DataFrame:
-    """One row per due entry and `time`, the first day of a period that it has pending."""
-    periods = periods_from(F.col("first_day"), F.col("last_day"), F.col("grain"))
-    return entries.select(*RANK_ENTRY, F.explode(periods).alias(TIME))
-
-
 def table_fields(entries: DataFrame) -> list[Row]:
     """For each table of the valid entries, the sorted `dimensions` and `measures` that any of their specs lists."""
     lists = ("dimensions", "measures")
@@ -116,8 +109,8 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     go to `quarantine/rank_elements`.
     """
     spark = inputs.spark
-    store = feed_store(spark, output, RANK)
-    registered = rank_entries(store.current_registry(inputs["rank_registry"]), run_date)
+    store = JobStore(spark, output, RANK)
+    registered = rank_entries(store.current_registry(inputs), run_date)
     entries = materialize(of_datasets(registered, datasets), "rank-entries")
     due = entries.where(F.col("status") == "due")
     targets, chosen = run_together(
@@ -132,7 +125,7 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
     layouts = {target.sql_table_name: partial(_to_table_columns, target, columns) for target in targets}
-    scope = pending_periods(chosen.pulls).withColumnsRenamed(LINEAGE_COLUMNS)
+    scope = accepted.select(*RANK_ENTRY, TIME).distinct().withColumnsRenamed(LINEAGE_COLUMNS)
     tables, _ = run_together(
         spark,
         [
@@ -168,7 +161,7 @@ def update_registry_copy(registry: DataFrame, loaded: DataFrame, output: str) ->
     marks = latest_loaded_periods(loaded).withColumnRenamed("latest_time", "new_mark")
 
     def upsert(stored: DataFrame, registered: DataFrame) -> DataFrame:
-        return with_later_marks(stack([stored, registered.join(stored, list(RANK_ENTRY), "left_anti")]), marks)
+        return with_marks(stack([stored, registered.join(stored, list(RANK_ENTRY), "left_anti")]), marks, RANK_ENTRY)
 
     entries = registry.distinct().withColumn("bucket", hash_bucket(RANK_ENTRY, REGISTRY_BUCKETS))
     copy = Table(registry.sparkSession, f"{output}/registries/rank", entries.schema, "bucket")

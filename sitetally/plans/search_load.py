@@ -4,32 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitetally.operators.flatten import clean_search_rows
 from sitetally.operators.joins import stack
-from sitetally.operators.pulls import SEARCH, of_feed, pull_requests
+from sitetally.operators.pulls import SEARCH
 from sitetally.operators.registry import DAILY_ENTRY, SEARCH_TABLE, search_entries
 from sitetally.operators.rows import stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import choose_pulls, daily_outcome, daily_pulls, failures
-from sitetally.plans.store import Published, complete_rows, count_rows, feed_store, in_table
+from sitetally.plans.loading import daily_outcome, daily_pulls, failures
+from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, in_table
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.tables import Table
 
 _DAY = ("client_id", "date")
-_VERSIONS = """
-    client_id bigint, date date, pull_id bigint, pagepath string, clicks bigint, impressions bigint, ctr double,
-    position double, change string"""
 
 
 def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each client's pending days, without moving any mark."""
-    store = feed_store(inputs.spark, output, SEARCH)
-    entries = search_entries(store.current_registry(inputs["search_registry"]))
+    store = JobStore(inputs.spark, output, SEARCH)
+    entries = search_entries(store.current_registry(inputs))
     chosen = daily_pulls(entries, inputs["report_responses"], SEARCH, run_date)
     staged = materialize(stamp_lineage(clean_search_rows(chosen.bodies(*_DAY)), run_date), "search-rows")
 
@@ -53,38 +47,3 @@ def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
 def load_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Load each client's pending days into the search table and advance the marks."""
     return publish_search(inputs, output, run_date).commit()
-
-
-def _versions_to_write(complete: DataFrame) -> DataFrame:
-    """Of each day's complete pulls: the first if the day is not `stored` yet, and the last if that `restates` it."""
-    first = F.when(F.col("stored").isNull(), F.min("pull_id"))
-    versions = F.create_map(F.lit(False), first, F.lit(True), F.nullif(F.max("pull_id"), first))
-    days = complete.groupBy(*_DAY, "stored").agg(versions.alias("versions"))
-    return days.select(*_DAY, F.explode("versions").alias("restates", "pull_id"))
-
-
-def merge_restatements(inputs: Inputs, output: str) -> Table:
-    """Keep a table of every client-day ever pulled completely, at its latest version, whatever the marks say.
-
-    A day that is not in the table yet is published as first pulled. A later pull then replaces the whole day, and
-    `change` says whether each of its pages was `updated` or `added`; days with one version are `kept`. Only pulls
-    that are newer than their day's stored version are read.
-    """
-    table = Table(inputs.spark, f"{output}/search_versions", StructType.fromDDL(_VERSIONS), "date")
-    responses = of_feed(inputs["report_responses"], SEARCH)
-    unseen = (
-        pull_requests(responses, ["client_id", "report_date"])
-        .withColumnRenamed("report_date", "date")
-        .join(table.read().groupBy(*_DAY).agg(F.max("pull_id").alias("stored")), list(_DAY), "left")
-        .where(F.col("date").isNotNull() & (F.col("stored").isNull() | (F.col("pull_id") > F.col("stored"))))
-    )
-    chosen = choose_pulls(unseen, responses, SEARCH, _versions_to_write)
-    staged = materialize(clean_search_rows(chosen.bodies(*_DAY, "pull_id", "restates")), "search-versions")
-    first_versions, restated = (staged.where(F.col("restates") == flag).drop("restates") for flag in (False, True))
-    table.append(first_versions.withColumn("change", F.lit("kept")))
-
-    days, page = chosen.pulls.where("restates").select(*_DAY), [*_DAY, "pagepath"]
-    known = table.read_partitions_of(days).join(days, list(_DAY), "left_semi").select(*page).distinct()
-    changes = restated.join(known.withColumn("change", F.lit("updated")), page, "left").fillna({"change": "added"})
-    table.replace(materialize(changes.select(*table.schema.names), "restated"), days)
-    return table

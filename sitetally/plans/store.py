@@ -1,8 +1,8 @@
-"""What a job keeps in its output folder: its tables, its marks and its part of the audit log.
+"""What an incremental job keeps in its output folder: its tables, its marks and its part of the audit log.
 
-    <output>/<feed>/<table>/        target tables, partitioned by day or period
-    <output>/marks/<feed>/          every mark ever stored; an entry's greatest one counts
-    <output>/audit_log/feed=<feed>/ one table for all feeds
+    <output>/<job>/<table>/         target tables, partitioned by day or period
+    <output>/marks/<job>/           every mark ever stored; an entry's last one counts
+    <output>/audit_log/feed=<job>/  one table for all jobs
 
 A run publishes first and stores marks last. Publishing replaces by key, so a run that stops in between is made
 good by running it again.
@@ -10,9 +10,11 @@ good by running it again.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,73 +25,92 @@ from sitetally.naming import folder_name
 from sitetally.operators.joins import stack
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY
-from sitetally.operators.registry import DAILY_ENTRY, with_later_marks
+from sitetally.operators.registry import DAILY_ENTRY, mark, with_marks
+from sitetally.operators.rows import latest
 from sitetally.parallel import run_together
+from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
 
+logger = logging.getLogger(__name__)
+
 COMPLETE, ERROR = "Complete", "Error"
 # The run date's column, under both of the names that target tables have for it.
 LOAD_STAMPS = ("time_stamp", "timeStamp")
+# The incremental jobs, and the feed whose registry each works through. A load has the name of its feed.
+FEED_OF_JOB = {
+    SEARCH: SEARCH,
+    TRAFFIC: TRAFFIC,
+    RANK: RANK,
+    "search_reports": SEARCH,
+    "traffic_reports": TRAFFIC,
+    "keyword_reports": RANK,
+    "keywordgroup_reports": RANK,
+}
 
 _ENTRY_KEYS = {SEARCH: ("client_id",), TRAFFIC: DAILY_ENTRY, RANK: RANK_ENTRY}
-_MARKS = "client_id bigint, account_id string, sql_table_name string, new_mark date"
-_AUDIT = """
-    run_id string, logged_at timestamp, client_id bigint, account_id string, table_name string, date date,
-    start_row bigint, status string, row_count bigint, rows_so_far bigint, detail string"""
+_RUN = "run_id string, logged_at timestamp"
+_MARKS = f"{_RUN}, client_id bigint, account_id string, sql_table_name string, new_mark date, rewound boolean"
+_AUDIT = f"""
+    {_RUN}, client_id bigint, account_id string, table_name string, date date, start_row bigint, status string,
+    row_count bigint, rows_so_far bigint, detail string"""
 
 
 @dataclass(frozen=True)
-class FeedStore:
-    """One run's access to one feed's part of an output folder. `keys` identify an entry of the feed's registry."""
+class JobStore:
+    """One run's access to its job's part of an output folder."""
 
     spark: SparkSession
     output: str
-    feed: str
-    keys: tuple[str, ...]
+    job: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def table(self, name: str, schema: StructType, partition_by: str) -> Table:
-        return Table(self.spark, f"{self.output}/{self.feed}/{folder_name(name)}", schema, partition_by, LOAD_STAMPS)
+        return Table(self.spark, f"{self.output}/{self.job}/{folder_name(name)}", schema, partition_by, LOAD_STAMPS)
 
-    def current_registry(self, registry: DataFrame) -> DataFrame:
-        """The registry with each `last_pull_date` replaced by the stored mark, where that is later."""
+    def current_registry(self, inputs: Inputs) -> DataFrame:
+        """The job's registry, with each entry's stored mark as its `last_pull_date` if that is later or was rewound."""
+        feed = FEED_OF_JOB[self.job]
+        registry = inputs[f"{feed}_registry"]
         if not self._marks.exists():
             return registry
-        stored = self._marks.read().groupBy(*self.keys).agg(F.max("new_mark").alias("new_mark"))
-        return with_later_marks(registry, stored)
+        stored = latest(self._marks.read(), _ENTRY_KEYS[feed], ["logged_at"], ["new_mark", "rewound"])
+        return with_marks(registry, stored, _ENTRY_KEYS[feed], may_go_back=F.col("rewound"))
 
     def store_marks(self, outcome: DataFrame) -> None:
         """Store the `new_mark` of each entry where it is later than its `mark`."""
-        self._marks.append(outcome.where(F.col("new_mark") > F.col("mark")))
+        self._marks.append(self._of_this_run(outcome.where(F.col("new_mark") > F.col("mark"))))
+        logger.info("run %s of %s stored its marks", self.run_id, self.job)
+
+    def rewind(self, entries: DataFrame, to: date) -> None:
+        """Set the marks of some rows of `current_registry` back to a day, so that the next run does the rest again."""
+        rewound = entries.where(mark() > to).withColumns({"new_mark": F.lit(to), "rewound": F.lit(True)})
+        self._marks.append(self._of_this_run(rewound))
 
     def log(self, rows: DataFrame) -> None:
-        """Append rows to the audit log under this run's id."""
-        run = {"run_id": F.lit(self.run_id), "logged_at": F.current_timestamp()}
-        self._audit.append(rows.withColumnRenamed("sql_table_name", "table_name").withColumns(run))
+        """Append rows to the audit log."""
+        self._audit.append(self._of_this_run(rows.withColumnRenamed("sql_table_name", "table_name")))
 
     def logged(self) -> DataFrame:
         """This run's rows of the audit log."""
         return self._audit.read().where(F.col("run_id") == self.run_id)
 
+    def _of_this_run(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"run_id": F.lit(self.run_id), "logged_at": F.current_timestamp()})
+
     @property
     def _marks(self) -> Log:
-        return Log(self.spark, f"{self.output}/marks/{self.feed}", StructType.fromDDL(_MARKS))
+        return Log(self.spark, f"{self.output}/marks/{self.job}", StructType.fromDDL(_MARKS))
 
     @property
     def _audit(self) -> Log:
-        return Log(self.spark, f"{self.output}/audit_log/feed={self.feed}", StructType.fromDDL(_AUDIT))
-
-
-def feed_store(spark: SparkSession, output: str, feed: str, name: str | None = None) -> FeedStore:
-    """The store of a feed's load, or of another job, called `name`, that works through the same registry."""
-    return FeedStore(spark, output, name or feed, _ENTRY_KEYS[feed])
+        return Log(self.spark, f"{self.output}/audit_log/feed={self.job}", StructType.fromDDL(_AUDIT))
 
 
 @dataclass(frozen=True)
 class Published:
     """A run whose rows are in its tables. Until `commit`, the next run will do the same work again."""
 
-    store: FeedStore
+    store: JobStore
     # The target tables by name, including those that received nothing in this run.
     tables: Mapping[str, Table]
     # One row per entry, with its `mark` before the run and its `new_mark`.
@@ -119,7 +140,7 @@ def read_targets(
 
 
 def publish_targets(
-    store: FeedStore,
+    store: JobStore,
     staged: DataFrame,
     scope: DataFrame,
     layouts: Mapping[str, Callable[[DataFrame], DataFrame]],

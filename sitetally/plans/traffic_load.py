@@ -18,7 +18,7 @@ from sitetally.operators.rows import collect_definitions
 from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.parallel import run_together
 from sitetally.plans.loading import daily_outcome, daily_pulls, failures
-from sitetally.plans.store import Published, complete_rows, count_rows, feed_store, publish_targets, read_targets
+from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, publish_targets, read_targets
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
@@ -74,8 +74,8 @@ def _layouts(catalog: DataFrame) -> dict[str, _Layout]:
 def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each ready entry's pending days, without moving any mark. An entry fails on its own."""
     spark = inputs.spark
-    store = feed_store(spark, output, TRAFFIC)
-    registry = store.current_registry(inputs["traffic_registry"])
+    store = JobStore(spark, output, TRAFFIC)
+    registry = store.current_registry(inputs)
     entries, layouts = run_together(
         spark, [partial(_entries_to_load, registry, inputs), partial(_layouts, inputs["traffic_catalog"])]
     )

@@ -13,7 +13,8 @@ from sitetally.operators.registry import mark
 from sitetally.operators.rows import conform
 from sitetally.plans.feeds import load_feeds, summarize_tables
 from sitetally.plans.rank_load import latest_loaded_periods, load_ranks, update_registry_copy
-from sitetally.plans.search_load import load_search, merge_restatements, publish_search
+from sitetally.plans.restatements import merge_restatements
+from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.traffic_load import load_traffic
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
@@ -86,7 +87,7 @@ def search_load_restart(
             F.sum("impressions").alias("impressions"),
         )
     )
-    marks = resumed.store.current_registry(inputs["search_registry"]).select("client_id", mark().alias("mark"))
+    marks = resumed.store.current_registry(inputs).select("client_id", mark().alias("mark"))
     return marks.join(totals, "client_id", "left").fillna(0)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitetally.operators import health, registry
+from sitetally.operators import health, registry, requests
 from sitetally.operators.joins import stack_labelled
 from sitetally.operators.pulls import FEEDS, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY, flag_shared_columns, spec_columns
@@ -54,6 +54,12 @@ def pending_requests(
     return fetching.pending_requests(Inputs(spark, data_dir), output_folder(spark, output), run_date)
 
 
+def list_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would refresh every client's crawl errors, profiles, segments, accounts and search engines."""
+    inputs = Inputs(spark, data_dir)
+    return requests.list_requests(inputs["search_registry"], inputs["traffic_registry"], inputs["rank_registry"])
+
+
 def traffic_client_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each runnable traffic entry normalized, with its profile, and whether it is ready to load."""
     inputs = Inputs(spark, data_dir)

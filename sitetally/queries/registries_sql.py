@@ -110,6 +110,17 @@ SELECT 'rank', client_id, account_id, sql_table_name, NULL, 1000,
                                  json_array('time', 'le', end_period::VARCHAR)])::VARCHAR
 FROM rank_entries WHERE status = 'due'"""
 
+LIST_REQUEST_PLAN = f"""WITH {SETUP}
+SELECT DISTINCT resource, client_id, account_id, property_id, category, platform, site_url FROM (
+    SELECT 'crawl_errors' AS resource, client_id, site_url, 'web' AS platform,
+           unnest(['authPermissions', 'notFollowed', 'notFound', 'other', 'serverError', 'soft404']) AS category
+    FROM search_registry
+    UNION ALL BY NAME
+    SELECT 'profiles' AS resource, client_id, account_id, property_id FROM keyed WHERE account_id IS NOT NULL
+    UNION ALL BY NAME SELECT unnest(['segments', 'traffic_accounts']) AS resource, client_id FROM runnable
+    UNION ALL BY NAME SELECT 'rank_accounts' AS resource, client_id FROM rank_registry
+    UNION ALL BY NAME SELECT 'search_engines' AS resource, client_id, account_id FROM rank_registry)"""
+
 TRAFFIC_CLIENT_SETUP = f"""WITH {SETUP}
 SELECT client_id, sql_table_name, site_url, key_file, account_id, property_id, view_id, profile_name, status
 FROM setup"""

@@ -12,7 +12,7 @@ from sitetally.operators.joins import lookup, stack
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC, count_pulls, of_feed, pull_requests, walk_pulls
 from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, spec_fields, standard_columns
 from sitetally.operators.registry import DAILY_ENTRY, rank_specs
-from sitetally.operators.responses import bad_responses, usable_pages
+from sitetally.operators.responses import bad_responses, service_reliability, usable_pages
 from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.plans.fetching import land_pages
 from sitetally.queries.defaults import RUN_DATE, output_folder
@@ -89,6 +89,11 @@ def response_quarantine(spark: SparkSession, data_dir: str, output: str | None =
     return stored.drop("fetched_at", "request", "body")
 
 
+def fetch_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each service failed on each day, and how, to notice outages and exhausted quotas."""
+    return service_reliability(Inputs(spark, data_dir)["report_responses"])
+
+
 def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic segments available to each client."""
     return catalogs.segments(Inputs(spark, data_dir)["list_responses"])

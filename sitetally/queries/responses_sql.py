@@ -129,6 +129,9 @@ typed AS (
     FROM with_specs LEFT JOIN periods USING (grain, period))
 SELECT origin.*, time, * EXCLUDE (origin, time) FROM typed"""
 
+_REASON = f"""CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_error'
+    WHEN coalesce(body, '') = '' THEN 'empty_body' WHEN NOT {is_object("body")} THEN 'bad_json' END"""
+
 RESPONSE_QUARANTINE = f"""WITH responses AS (
     SELECT DISTINCT 'report_responses' AS source_table, response_id, feed AS kind, client_id, http_status, body,
            fetched_at, [pull_id::VARCHAR, start_row::VARCHAR] AS request
@@ -137,15 +140,19 @@ RESPONSE_QUARANTINE = f"""WITH responses AS (
     SELECT 'list_responses', response_id, resource, client_id, http_status, body, fetched_at,
            [resource, client_id::VARCHAR, account_id, property_id, category, platform]
     FROM list_responses),
-checked AS (
-    SELECT *, CASE WHEN http_status IS NULL THEN 'no_answer' WHEN http_status <> 200 THEN 'http_error'
-                   WHEN coalesce(body, '') = '' THEN 'empty_body'
-                   WHEN NOT {is_object("body")} THEN 'bad_json' END AS reason
-    FROM responses)
+checked AS (SELECT *, {_REASON} AS reason FROM responses)
 SELECT source_table, response_id, kind, client_id, http_status, reason,
        bool_or(reason IS NULL) OVER (PARTITION BY request {NEWEST_FIRST}) AS recovered
 FROM checked QUALIFY reason IS NOT NULL"""
 
+FETCH_FAILURE_RATES = f"""
+SELECT feed, timezone('UTC', fetched_at)::DATE AS fetch_date, count(*) AS tries,
+       count(DISTINCT (pull_id, start_row)) AS pages,
+       count(*) FILTER (reason = 'no_answer') AS no_answer, count(*) FILTER (reason = 'http_error') AS http_error,
+       count(*) FILTER (reason = 'empty_body') AS empty_body, count(*) FILTER (reason = 'bad_json') AS bad_json,
+       count(reason) / count(*) AS failure_rate
+FROM (SELECT DISTINCT *, {_REASON} AS reason FROM report_responses) GROUP BY ALL"""
+
 SEGMENT_CATALOG = f"""WITH {LISTINGS},
 newest AS (
     SELECT client_id, body, json_extract(body, '$.items[*]') AS items FROM listings WHERE resource = 'segments'

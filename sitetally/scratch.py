@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -57,6 +60,7 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
+    logger.info("staging %s in %s", label, path)
     rows.write.parquet(path, mode="append", partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,34 +19,47 @@ from sitetally.sources.retries import DEFAULT_CONNECTIONS, Retries
 
 ship_with_tasks(__name__)
 
+# Sends a request for the page that starts at a row, and returns the HTTP status and the body.
+Send = Callable[[Request, int], tuple[int, str]]
 
-def _open_service(send: Callable[[Request, int], tuple[int, str]], rows: Iterator[Request]) -> TryPage:
+
+def usable_answer(status: int, body: str | None) -> dict[str, Any] | None:
+    """The JSON object in a response, if the response is usable."""
+    try:
+        # `int` rejects NaN and Infinity, which are not JSON.
+        answer = json.loads(body or "", parse_constant=int)
+    except ValueError:
+        return None
+    return answer if status == 200 and isinstance(answer, dict) else None
+
+
+def _announced(total: Any) -> int:
+    try:
+        return int(float(total))
+    except (ValueError, TypeError, OverflowError):
+        return 0
+
+
+def _open_service(send: Send, rows: Iterator[Request]) -> TryPage:
     request = next(rows)
     rows_field, total_field = ("values", "total") if request["feed"] == RANK else ("rows", "totalResults")
 
     def try_page(start_row: int) -> Page | None:
         status, body = send(request, start_row)
-        try:
-            # `int` rejects NaN and Infinity, which are not JSON.
-            answer = json.loads(body or "", parse_constant=int) if status == 200 else None
-            if not isinstance(answer, dict):
-                return None
-            elements, total = answer.get(rows_field), int(float(answer.get(total_field) or 0))
-        except (ValueError, TypeError, OverflowError):
+        answer = usable_answer(status, body)
+        if answer is None:
             return None
-        return Page(len(elements) if isinstance(elements, list) else 0, total, body)
+        elements = answer.get(rows_field)
+        return Page(len(elements) if isinstance(elements, list) else 0, _announced(answer.get(total_field)), body)
 
     return try_page
 
 
 @dataclass(frozen=True)
 class ServiceReader:
-    """Asks a live service, with at most `connections` calls under way at a time.
-
-    `send(request, start_row)` returns the HTTP status and the body; an `OSError` from it is a failed try.
-    """
+    """Asks a live service, with at most `connections` calls under way at a time."""
 
-    send: Callable[[Request, int], tuple[int, str]]
+    send: Send
     connections: int = DEFAULT_CONNECTIONS
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from sitetally.operators.joins import join_on_values, stack
 from sitetally.operators.rows import conform, no_rows
 from sitetally.scratch import exists, materialize, names_in
 
+logger = logging.getLogger(__name__)
+
 # Spark overwrites only the partitions for which it is given a row. One that loses all its rows therefore gets a
 # single row of nulls with this column set, which `Table.read` leaves out.
 PLACEHOLDER = "_placeholder"
@@ -36,6 +39,9 @@ class Log:
         return exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
+        """The stored rows; none if nothing has been appended yet."""
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
@@ -71,6 +77,7 @@ class Table:
         return self._read_folders(sorted(stored.intersection(wanted)))
 
     def append(self, rows: DataFrame) -> None:
+        logger.info("appending to %s", self.path)
         self._writer(rows).parquet(self.path, mode="append")
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
@@ -119,6 +126,7 @@ class Table:
         self.merge(rows.select(*self.schema.names), keep_newest)
 
     def _rewrite(self, partitions: Sequence[object], rows: DataFrame, scope: DataFrame) -> None:
+        logger.info("rewriting %d partitions of %s", len(partitions), self.path)
         # Merging the files' schemas keeps columns that only earlier definitions of the table had.
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
         stored = _without_placeholders(reader.parquet(*map(self._folder_of, partitions)))

@@ -25,6 +25,14 @@ def made_up_service(request, start_row):
     return 200, json.dumps(answer)
 
 
+def made_up_lists(request, _):
+    """Knows one broken page of every site, refuses to list segments, and has nothing else."""
+    if request["resource"] == "segments":
+        return 403, "Forbidden"
+    samples = [{"pageUrl": f"{request['site_url']}gone"}] if request["category"] == "notFound" else []
+    return 200, json.dumps({"urlCrawlErrorSample": samples})
+
+
 def made_up_browser(url):
     """Renders a page for one hotel, and times out on all others."""
     if "hotel_name=Rose%20Inn" not in url:
@@ -72,6 +80,37 @@ def test_what_is_fetched_is_loaded_and_not_asked_for_again(spark, run, tmp_path,
     assert_rows(pulls, enumerate(["rank", "search", "traffic", "search", "traffic"], 1))
 
 
+def test_fetched_lists_feed_the_crawl_report_and_the_quarantine(spark, run, tmp_path, output):
+    deliver(tmp_path, "search_registry", [search_client(1, None)])
+    deliver(tmp_path, "traffic_registry", [{"client_id": 1, "sql_table_name": "views", "account_profile": "odd"}] * 2)
+    deliver(tmp_path, "rank_registry", [])
+    remote = ["--client", f"{__name__}:made_up_lists", "--connections", "2", "--wait-seconds", "0"]
+    main(["fetch-lists", "--inputs", str(tmp_path), *remote])
+
+    run("query", "crawl_error_report")
+    errors = spark.read.parquet(f"{output}/results/crawl_error_report")
+    assert_rows(errors.select("error_category", "page_url"), [("notFound", "https://www.acme.example/gone")])
+    run("query", "response_quarantine", report_responses=[])
+    quarantined = spark.read.parquet(f"{output}/quarantine/responses")
+    assert_rows(quarantined.select("kind", "http_status", "body"), [("segments", 403, "Forbidden")])
+
+
+def test_rewinding_takes_in_late_rows_of_the_chosen_clients_only(spark, run, output):
+    def report(run_date, **tables):
+        run("query", "search_incremental_report", "--run-date", run_date, **tables)
+        published = spark.read.parquet(f"{output}/search_reports/search_pages")
+        return published.selectExpr("client_id", "day(date)", "clicks")
+
+    def log():
+        return [search(ts, client_id=client_id) for client_id in (1, 2) for ts in ("2021-01-31", "2021-02-01")]
+
+    registry = [search_client(client_id, "2021-01-31") for client_id in (1, 2)]
+    assert_rows(report("2021-02-02", search_registry=registry, search_log=log()), [(1, 1, 1), (2, 1, 1)])
+    run("rewind", "search_reports", "--to", "2021-01-30", "--clients", 1, search_log=log())
+    assert_rows(report("2021-02-03"), [(1, 31, 2), (1, 1, 2), (2, 1, 1)])
+    assert_rows(report("2021-02-04", search_log=log()), [(1, 31, 2), (1, 1, 2), (2, 1, 1)])
+
+
 def test_a_query_writes_its_result_in_the_format_asked_for(spark, run, output):
     log = [search("2021-01-05"), search("2021-02-01")]
     run("query", "search_device_report", "--run-date", "2021-02-03", "--format", "csv", search_log=log)
@@ -99,7 +138,7 @@ def test_a_csv_sheet_is_imported_fetched_and_rated(spark, run, tmp_path, output)
 
     remote = ["--client", f"{__name__}:made_up_browser", "--connections", "2", "--wait-seconds", "0"]
     for _ in range(2):
-        main(["fetch-listings", "--sheet", str(sheet), "--inputs", str(tmp_path), "--run-date", "2021-02-03", *remote])
+        main(["fetch-hotels", "--sheet", str(sheet), "--inputs", str(tmp_path), "--run-date", "2021-02-03", *remote])
     fetches = spark.read.parquet(f"{tmp_path}/listing_pages.parquet").selectExpr("fetch_id", "html IS NOT NULL")
     assert_rows(fetches, [(1, False), (2, True), (3, False)])
 

@@ -6,7 +6,8 @@ import pytest
 
 from sitetally.plans.feeds import load_feeds, summarize_tables
 from sitetally.plans.rank_load import load_ranks, publish_ranks, update_registry_copy
-from sitetally.plans.search_load import load_search, merge_restatements, publish_search
+from sitetally.plans.restatements import merge_restatements
+from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.traffic_load import load_traffic
 from sitetally.sources.inputs import Inputs
 from tests.building import RUN_DATE, day, listing, rank_entry, response, search_client, search_pull, write_inputs
@@ -51,7 +52,7 @@ def test_a_missing_day_stops_only_its_client_until_it_is_pulled(spark, tmp_path,
     second = load_search(inputs, output, RUN_DATE)
     assert_rows(second.read().select("client_id", "pagepath"), [(1, "/a"), (1, "/b"), (1, "/c"), (2, "/new")])
     assert_rows(
-        second.store.current_registry(inputs["search_registry"]).select("client_id", "last_pull_date"),
+        second.store.current_registry(inputs).select("client_id", "last_pull_date"),
         [(1, "2021-02-02"), (2, "2021-02-01"), (3, "soon"), (4, "2021-03-01")],
     )
 
