@@ -38,7 +38,7 @@ def clean_name(hotel_name: Column, site: ListingSite = DEFAULT_SITE) -> Column:
     escaped = F.replace(hotel_name, F.lit("&"), F.lit("&amp;"))
     spaced = F.regexp_replace(F.concat(F.lit(" "), escaped, F.lit(" ")), r"\p{IsWhite_Space}+", " ")
     for token in site.noise_tokens:
-        spaced = F.regexp_replace(spaced, rf"\A(.*?) \Q{token}\E(?= )", "$1")
+        spaced = F.regexp_replace(spaced, rf" \Q{token}\E( .*)", "$1")
     return F.trim(spaced)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ORIGIN = r"\A(?:https?://[^/?#]*)?"
+
 
 def without_query(page: Column) -> Column:
     """The address before its first `?` or `#`."""
@@ -13,13 +15,13 @@ def without_query(page: Column) -> Column:
 
 def page_path(page: Column) -> Column:
     """The address without scheme, host, query and fragment; `/` if nothing is left."""
-    path = F.regexp_extract(page, r"\A(?:https?://[^/?#]*)?([^?#]*)", 1)
+    path = F.regexp_extract(page, rf"{_ORIGIN}([^?#]*)", 1)
     return F.when(path == "", "/").otherwise(path)
 
 
 def rooted_path(page: Column) -> Column:
     """`page_path`, with a relative address read from the site's root."""
-    return F.regexp_replace(page_path(page), r"\A/?", "/")
+    return F.concat(F.lit("/"), F.regexp_extract(page, rf"{_ORIGIN}/?([^?#]*)", 1))
 
 
 def page_type(relative_url: Column) -> Column:

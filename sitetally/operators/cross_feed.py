@@ -15,7 +15,7 @@ from sitetally.functions.dates import midnight, utc_date, utc_week
 from sitetally.functions.measures import money_total, total
 from sitetally.functions.text import term, translated
 from sitetally.functions.urls import page_path
-from sitetally.operators.joins import lookup, stack
+from sitetally.operators.joins import join_on_values, lookup, stack
 from sitetally.operators.ranks import CHECK_ORDER, RESULT_PAGES, weekly_checks
 from sitetally.operators.registry import own_domains
 from sitetally.operators.rows import latest
@@ -104,7 +104,7 @@ def untracked_queries(search_log: DataFrame, observations: DataFrame) -> DataFra
         .agg(*sums(), F.count("*").alias("spellings"))
         .where(F.col("clicks") > 0)
     )
-    untracked = terms.join(tracked, ["client_id", "term"], "left_anti")
+    untracked = join_on_values(terms, tracked, ["client_id", "term"], "left_anti")
     return with_rates(lookup(untracked, observations.select("client_id").distinct(), ["client_id"])).drop("ctr")
 
 

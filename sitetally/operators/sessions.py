@@ -17,6 +17,7 @@ from sitetally.functions.dates import utc_date, whole_seconds_between
 from sitetally.functions.measures import money_total, named, total
 from sitetally.operators.numbering import SLICE, ordered_slices, slice_per_task
 from sitetally.operators.skew import Step, by_key_size
+from sitetally.scratch import materialize
 
 SESSION = ("client_id", "session_id")
 HIT_ORDER = ("ts", "hit_id")
@@ -81,7 +82,8 @@ def _in_time_slices(hits: DataFrame, from_first: Sequence[str], segments: Sequen
     return (
         slice_per_task(hits.drop(*segments))
         .withColumn("view_in_slice", _earliest_later(_viewed_at(), _backwards(_SLICE, HIT_ORDER)))
-        .join(context, list(_SLICE), "left")
+        # Once the context is stored, Spark sees how small it is and does not shuffle the hits again.
+        .join(materialize(context, "slice-context"), list(_SLICE), "left")
         .withColumn("next_view", F.coalesce("view_in_slice", "view_after_slice"))
     )
 

@@ -77,8 +77,10 @@ def hits_since_marks(web_hits: DataFrame, entries: DataFrame) -> DataFrame:
     """
     marks = entries.groupBy("client_id").agg(F.min("mark").alias("mark"))
     hits, is_recent = lookup(web_hits, marks, ["client_id"]), utc_date("ts") > F.col("mark")
-    begun_earlier = hits.where(~is_recent).select(*SESSION).distinct()
-    return lookup(hits.where(is_recent), begun_earlier, SESSION, "left_anti").drop("mark")
+    earlier = hits.where(~is_recent).groupBy(*SESSION).agg(F.lit(True).alias("begun_earlier"))
+    # Spark would push an anti join below the filter on marks, and so shuffle the whole history.
+    flagged = lookup(hits.where(is_recent), earlier, SESSION, "left")
+    return flagged.where(F.col("begun_earlier").isNull()).select(*web_hits.columns)
 
 
 def entry_reports(

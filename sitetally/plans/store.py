@@ -28,6 +28,7 @@ from sitetally.operators.rank_specs import RANK_ENTRY
 from sitetally.operators.registry import DAILY_ENTRY, mark, with_marks
 from sitetally.operators.rows import latest
 from sitetally.parallel import run_together
+from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
 
@@ -74,7 +75,7 @@ class JobStore:
         if not self._marks.exists():
             return registry
         stored = latest(self._marks.read(), _ENTRY_KEYS[feed], ["logged_at"], ["new_mark", "rewound"])
-        return with_marks(registry, stored, _ENTRY_KEYS[feed], may_go_back=F.col("rewound"))
+        return materialize(with_marks(registry, stored, _ENTRY_KEYS[feed], may_go_back=F.col("rewound")), "registry")
 
     def store_marks(self, outcome: DataFrame) -> None:
         """Store the `new_mark` of each entry where it is later than its `mark`."""

@@ -1,11 +1,12 @@
 """What the physical plans must look like for the jobs to be cheap on large inputs."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from sitetally.operators.joins import lookup
-from sitetally.operators.sessions import build_sessions
+from sitetally.operators.sessions import build_sessions, hits_in_session
 from sitetally.queries import listings, ranks, responses, search
 from sitetally.streaming.job import session_settings
 from tests.building import hit, write_inputs
@@ -40,6 +41,16 @@ def test_ordinary_sessions_take_one_shuffle(spark, tmp_path):
     assert executed_plan(sessions).count("Exchange") == 1
 
 
+def test_a_robot_session_is_shared_among_tasks_even_if_all_its_hits_have_one_time(spark, tmp_path):
+    hits = [hit("2021-01-01", session_id=n if n % 3 else 0) for n in range(60_000)]
+    web_hits = write_inputs(spark, tmp_path, web_hits=hits)["web_hits"]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = hits_in_session(web_hits).selectExpr("spark_partition_id()", "session_id", "time_on_page").collect()
+    robot_hits = Counter(task for task, session_id, _ in tasks if session_id == 0)
+    assert robot_hits.total() == 20_000
+    assert max(robot_hits.values()) < 5_000
+
+
 @pytest.mark.parametrize(
     ("query", "steps"), [(search.top_queries, 1), (search.brand_term_demand, 1), (listings.listing_match_status, 2)]
 )
