@@ -3,7 +3,7 @@
 Both use prefix filtering (Chaudhuri, Ganti and Kaushik, *A Primitive Operator for Similarity Joins in Data
 Cleaning*, 2006): similar texts share many n-grams, so they must share some of their rarest ones. Texts meet only
 through those, which keeps common words such as "hotel" from pairing everything and spreads a large group over
-many join keys. No qualifying pair is lost, and every candidate is verified.
+many join keys. The filter loses no qualifying pair, and every candidate is verified.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from sitetally.operators.joins import lookup, stack, tiled_join
 from sitetally.operators.rows import spread
 from sitetally.scratch import materialize
 
+# From how many texts a bigram's bucket is crowded, and from how many trigrams a text is long.
 CROWDED_FROM = 300
+LONG_FROM = 100
 
 _PAIR = ("left_text_id", "right_text_id")
 
@@ -104,10 +106,12 @@ class _RatioSearch:
         return seen_from("left", "right") & seen_from("right", "left")
 
     def verified(self, candidates: DataFrame) -> DataFrame:
+        """The candidate pairs whose true score is high enough, with both texts' columns."""
         score = ratio(F.col(f"left_{self.text}"), F.col(f"right_{self.text}"))
         return _with_texts(candidates, self.texts).where(score > self.above)
 
     def pairs_in_small_buckets(self, bigrams: DataFrame) -> DataFrame:
+        """All pairs, for groups in which no bucket is crowded."""
         left, right = (_prefixed(spread(bigrams, *self.bucket), side, self.bucket) for side in ("left", "right"))
         met = left.join(right.hint("merge"), list(self.bucket))
         return self.verified(met.where((F.col("left_text_id") < F.col("right_text_id")) & self.could_match()))
@@ -120,6 +124,7 @@ class _RatioSearch:
         return buckets.where(F.col("size") >= crowded_from)
 
     def pairs_with_anchors(self, bigrams: DataFrame, anchors: DataFrame) -> DataFrame:
+        """The pairs of a crowded bucket's anchor and another of its texts."""
         met = lookup(_prefixed(bigrams, "left", self.bucket), _prefixed(anchors, "right", self.bucket), self.bucket)
         others = met.where((F.col("left_text_id") != F.col("right_text_id")) & self.could_match())
         return self.verified(others.select(F.least(*_PAIR), F.greatest(*_PAIR)).toDF(*_PAIR))
@@ -160,30 +165,37 @@ def similar_within(texts: DataFrame, group: str, text: str, above: int, crowded_
     return stack(pairs).drop(*_PAIR)
 
 
-def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction) -> DataFrame:
-    """The pairs of a text from each one-column frame whose sets of trigrams have at least this Jaccard similarity.
+def _signatures(texts: DataFrame, at_least: Fraction, long_from: int) -> DataFrame:
+    """Hashes of which every text shares at least one with each similar text.
 
-    Returns `left_text`, `right_text` and `similarity`, once for each distinct pair. Texts meet on two of their
-    rarest trigrams at once, which far fewer unrelated texts share than one.
+    A signature is two of a text's rarest trigrams, which far fewer unrelated texts share than one. A long text has
+    too many such pairs, so two long texts meet on single trigrams, as do texts that have only one.
     """
-    sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False))).toDF("text", "is_left")
-    texts = _numbered(sides.distinct().withColumn("grams", F.array_distinct(ngrams(F.col("text"), 3))))
     size, grams = F.col("size"), F.col("grams")
-    exploded = texts.withColumn("size", F.size(grams)).select(
-        "text_id", "is_left", size, F.posexplode(grams).alias("position", "gram")
-    )
-    may_lack = size - F.ceil(size * at_least.numerator / at_least.denominator)
-    later_grams = F.when(size == 1, grams).otherwise(F.slice(grams, F.col("index") + 2, F.size(grams)))
-    signatures = (
+    must_share = F.ceil(size * at_least.numerator / at_least.denominator)
+    itself = F.when((size == 1) | (size >= long_from), F.array("gram")).otherwise(F.array())
+    later = F.when(must_share < long_from, F.slice(grams, F.col("index") + 2, F.size(grams))).otherwise(F.array())
+    text = ["text_id", "is_left", "size"]
+    exploded = texts.withColumn("size", F.size(grams)).select(*text, F.posexplode(grams).alias("position", "gram"))
+    return (
         _by_rarity(exploded)
-        .where(F.col("place") <= may_lack + 2)
-        .groupBy("text_id", "is_left", size)
+        .where(F.col("place") <= size - must_share + 2)
+        .groupBy(*text)
         .agg(F.sort_array(F.collect_list("gram")).alias("grams"))
         .select("*", F.posexplode(grams).alias("index", "gram"))
-        .select("text_id", "is_left", size, "gram", F.explode(later_grams).alias("other_gram"))
-        .select("text_id", "is_left", size, F.xxhash64("gram", "other_gram").alias("signature"))
+        .select(*text, "gram", F.explode(F.concat(itself, later)).alias("other_gram"))
+        .select(*text, F.xxhash64("gram", "other_gram").alias("signature"))
     )
-    signatures = materialize(signatures, "signatures")
+
+
+def similar_by_trigrams(left: DataFrame, right: DataFrame, at_least: Fraction, long_from: int = LONG_FROM) -> DataFrame:
+    """The pairs of a text from each one-column frame whose sets of trigrams have at least this Jaccard similarity.
+
+    Returns `left_text`, `right_text` and `similarity`, once for each distinct pair. `long_from` affects only speed.
+    """
+    sides = left.select("*", F.lit(True)).union(right.select("*", F.lit(False))).toDF("text", "is_left")
+    texts = _numbered(sides.distinct().withColumn("grams", F.array_distinct(ngrams(F.col("text"), 3))))
+    signatures = materialize(_signatures(texts, at_least, long_from), "signatures")
     smaller, larger = F.least("left_size", "right_size"), F.greatest("left_size", "right_size")
     candidates = tiled_join(
         _prefixed(signatures.where("is_left"), "left", ("signature",)),

@@ -81,10 +81,12 @@ def test_a_tiled_join_equals_a_plain_one(spark):
 
 
 @pytest.mark.parametrize("at_least", [Fraction(3, 5), Fraction(4, 5)])
-def test_texts_with_similar_trigrams_are_all_found(spark, at_least):
+@pytest.mark.parametrize("long_from", [12, 100])
+def test_texts_with_similar_trigrams_are_all_found(spark, at_least, long_from):
     texts = misspelled_texts(7, 60, 0.1)
     left, right = texts[::2] + texts[::3], texts[1::2] + texts[::3]
-    pairs = similar_by_trigrams(*(spark.createDataFrame([*side, None], "string") for side in (left, right)), at_least)
+    sides = (spark.createDataFrame([*side, None], "string") for side in (left, right))
+    pairs = similar_by_trigrams(*sides, at_least, long_from)
     scored = ((one, other, brute_force.trigram_similarity(one, other)) for one in set(left) for other in set(right))
     assert_rows(pairs, [(one, other, float(similarity)) for one, other, similarity in scored if similarity >= at_least])
 
