@@ -62,7 +62,10 @@ def classify_queries(queries: DataFrame, search_registry: DataFrame, rules: Quer
 
 
 def classify_totals(totals: DataFrame, search_registry: DataFrame, rules: QueryRules = DEFAULT_RULES) -> DataFrame:
-    """`classify_queries` for totals with one row per client, query and period, scoring each query only once."""
+    """`classify_queries` for totals with one row per client, query and period, scoring each query only once.
+
+    A query's totals travel as one list, which is at most as long as the calendar.
+    """
     periods = F.collect_list(F.struct(*totals.drop("client_id", "query").columns)).alias("periods")
     classified = classify_queries(totals.groupBy("client_id", "query").agg(periods), search_registry, rules)
     return classified.select("*", F.inline("periods")).drop("periods")

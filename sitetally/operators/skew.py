@@ -25,9 +25,10 @@ Step = Callable[[DataFrame], DataFrame]
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the hot keys, at most MAX_HOT_KEYS of them, judged from a sample of the key columns."""
     sizes = rows.sample(SAMPLE_FRACTION, seed=0).rollup(F.xxhash64(*keys)).count()
-    largest = dict(sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
-    sampled_rows = largest.pop(None, 0)
-    hot_from = max(MIN_SAMPLED_ROWS, min(HOT_ROWS * SAMPLE_FRACTION, HOT_SHARE * sampled_rows))
+    large = sizes.where(F.col("count") >= MIN_SAMPLED_ROWS)
+    largest = dict(large.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    # The rollup's grand total comes back under the null key.
+    hot_from = min(HOT_ROWS * SAMPLE_FRACTION, HOT_SHARE * largest.pop(None, 0))
     return [key for key, size in largest.items() if size >= hot_from]
 
 

@@ -2,7 +2,7 @@
 
 Rows must arrive in the order of `received_at`. Whether a row is late is decided from its own timestamps, not from
 the watermark, so results do not depend on where batches begin. The watermark only decides when a period is
-published: since no row is received before it happens, it never passes a period that still accepts rows.
+published, and it never passes one that still accepts rows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date
 from sitetally.functions.measures import money_total
+from sitetally.operators.joins import stack
 from sitetally.operators.ranks import RANKS, SERIES, last_checks
 from sitetally.operators.search import ADDITIVE, additive_figures, sums, with_rates
 from sitetally.streaming.job import StreamJob, checkpointed, interval
@@ -26,13 +27,22 @@ _DAY, _WEEK = timedelta(days=1), timedelta(weeks=1)
 _TO_MONDAY = timedelta(days=4)
 
 
+def _with_watermark(rows: DataFrame, grace: timedelta) -> DataFrame:
+    """Add a watermark that follows `ts`, but that a row dated in the future cannot push past `received_at`.
+
+    The watermark of a union is the earlier of its sides', so the second side only has to see the arrival times.
+    """
+    arrivals = rows.select(F.col("received_at").alias("ts")).withWatermark("ts", interval(grace))
+    return stack([rows.withWatermark("ts", interval(grace)), arrivals.where(F.col("ts").isNull())])
+
+
 def _in_time(rows: DataFrame, length: timedelta, offset: timedelta, grace: timedelta) -> tuple[DataFrame, Column]:
     """The rows received before their period closed, with a watermark, and the window column for those periods."""
     seconds = F.unix_seconds("ts")
     period_start = seconds - F.pmod(seconds - int(offset.total_seconds()), F.lit(int(length.total_seconds())))
     in_time = rows.where(F.unix_seconds("received_at") < period_start + int((length + grace).total_seconds()))
     period = F.window("ts", interval(length), interval(length), interval(offset)).alias("period")
-    return in_time.withWatermark("ts", interval(grace)), period
+    return _with_watermark(in_time, grace), period
 
 
 def _once_when_settled(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -63,7 +73,7 @@ def finished_visits(web_hits: DataFrame, pause: timedelta = VISIT_PAUSE, grace:
     in_time = web_hits.where(F.col("visitor_id").isNotNull() & (delay < grace // timedelta(microseconds=1)))
     visitor, hit_type = ["client_id", "visitor_id"], F.col("hit_type")
     return (
-        in_time.withWatermark("ts", interval(grace))
+        _with_watermark(in_time, grace)
         .transform(_once_when_settled, "ts", "hit_id", *visitor, "page", "hit_type", "revenue")
         .groupBy(*visitor, F.session_window("ts", interval(pause)))
         .agg(

@@ -55,6 +55,21 @@ def test_a_day_is_published_once_when_it_closes(run):
     assert_rows(delivered(), [(day("2021-01-01"), 3)])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (closed_periods.closed_days_job, "search_log", search),
+        (closed_periods.closed_weeks_job, "rank_observations", check),
+        (closed_periods.visits_job, "web_hits", hit),
+    ],
+)
+def test_a_row_dated_in_the_future_closes_nothing_early(run, job, table, row):
+    from_a_wrong_clock = row("2031-01-01", client_id=9, received_at="2021-01-01 10:00")
+    assert_rows(run(job, table, [row("2021-01-01 09:00"), from_a_wrong_clock]), [])
+    later = [row("2021-01-01 11:00", client_id=2), row("2021-01-06 00:00", client_id=3)]
+    assert_rows(run(job, table, later).select("client_id"), [(1,), (2,)])
+
+
 def test_a_week_keeps_its_last_check_that_came_in_time(run):
     def delivered(*rows):
         return run(closed_periods.closed_weeks_job, "rank_observations", rows).select("keyword", "week_start", "rank")
