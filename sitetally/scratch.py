@@ -52,7 +52,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Write rows to a scratch table and return that table.
 
     This cuts the lineage, fixes the result for everything that reads it, and shows Spark its true size, so
@@ -61,6 +63,6 @@ def materialize(rows: DataFrame, label: str, partition_by: str | None = None) ->
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     logger.info("staging %s in %s", label, path)
-    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+    rows.write.parquet(path, mode="append", partitionBy=partition_by, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
