@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sitetally.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, row_sums, salt
+from sitetally.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, row_sums, salt, to_binary
 
 NEWLINE, SPACE = ord("\n"), ord(" ")
 _WORD_BYTES = 8
@@ -91,6 +91,26 @@ def plain_words(texts: pa.Array) -> Spans:
     return runs(data, bounds, inside)
 
 
+def filled_lines(texts: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The lines that are not blank, trimmed; their numbers among all lines of their text; and how many those are."""
+    split = pc.split_pattern(texts, "\n")
+    counts = pc.list_value_length(split).to_numpy()
+    data, offsets = from_binary(pc.ascii_trim_whitespace(split.flatten()), np.uint8)
+    filled = np.flatnonzero(np.diff(offsets))
+    spans = Spans(data, offsets[filled], np.diff(offsets)[filled], np.searchsorted(filled, bounds_of(counts)))
+    return spans, ranges(0, counts)[filled], counts
+
+
+def sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut after each newline and after each space that follows one of `.!?`, and the bounds of the parts."""
+    data, bounds = from_binary(texts, np.uint8)
+    is_cut = np.append(True, data == NEWLINE)
+    is_cut[2:] |= one_of(data[:-1], b".!?") & (data[1:] == SPACE)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_binary(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
+
+
 def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of every `width` consecutive words of each text. Fewer words, but at least one, make one n-gram."""
     words = np.diff(bounds)
