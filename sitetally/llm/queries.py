@@ -5,25 +5,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.llm.decontamination import flag_contaminated
+from sitetally.llm.jaccard_join import near_duplicate_groups
+from sitetally.llm.language_id import identify_language, train_language_id
+from sitetally.llm.license_signatures import BASE_SIGNATURES
+from sitetally.llm.licenses import scan_licenses
+from sitetally.llm.line_dedup import remove_repeated_blocks
 from sitetally.llm.packing import pack_documents
+from sitetally.llm.quality_classifier import score_quality, train_quality_classifier
 from sitetally.llm.quality_rules import BASE_POLICY, apply_policy, write_ledger
 from sitetally.llm.token_store import read_token_store, write_token_store
 from sitetally.llm.tokens import vocabulary_path
+from sitetally.llm.toxicity import score_toxicity, train_toxicity
 from sitetally.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
+LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
+TOXIC_FROM, GOOD_FROM = 0.3, 0.7
+FOLDS, HELD_OUT_FOLD = 4, 2
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _held_out() -> Column:
+    """Whether a document is in the quarter that no model learns from. A null id is not."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    return fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
+
+
+def _training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, with how many of its sentences are toxic and where the worst of them is."""
+    documents = _texts(spark, sf_dir)
+    model = train_toxicity(documents, _training_labels(spark, sf_dir, "toxic"))
+    worst = F.array_max(F.arrays_zip(*(f"toxic_sentences.{field}" for field in ("score", "start", "length"))))
+    return score_toxicity(documents, model, TOXIC_FROM).select(
+        "doc_id",
+        _held_out(),
+        "score",
+        _predicted(TOXIC_FROM),
+        "n_sentences",
+        F.size("toxic_sentences").alias("n_toxic_sentences"),
+        worst["start"].alias("worst_start"),
+        worst["length"].alias("worst_length"),
+    )
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's main measurements, whether it fails the base rules, and whether the web policy keeps it."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    ledger = write_ledger(documents, f"{scratch_folder(spark, 'quality')}/ledger")
+    ledger = write_ledger(_texts(spark, sf_dir), f"{scratch_folder(spark, 'quality')}/ledger")
     return apply_policy(ledger).select(
         "doc_id",
         "n_words",
@@ -39,6 +84,32 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier document has, and how many lines went."""
+    deduplicated = remove_repeated_blocks(_texts(spark, sf_dir))
+    return deduplicated.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names, and the places of the three plainest licence names in it."""
+    base = F.filter("detections", lambda detection: detection["rule"] < len(BASE_SIGNATURES))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).cast("long").alias("first_word"),
+        F.array_max(base["first_word"]).cast("long").alias("last_word"),
+        listed(base["label"]).alias("base_labels"),
+        listed(F.concat(base["label"], "licenses")).alias("labels"),
+        "score",
+        F.array_join("licenses", ",").alias("resolved_labels"),
+    )
+
+
 def piece_layout(documents: DataFrame) -> DataFrame:
     """Where each piece of the documents lies among the training sequences, with a checksum in place of its ids."""
     pieces = pack_documents(documents, vocabulary_path(PACKING_VOCABULARY), PACKING_END_ID, SEQUENCE_TOKENS)
@@ -50,6 +121,30 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_layout(read_table(spark, sf_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains an item of `benchmark`, how many, and how much of the best-matching one."""
+    return flag_contaminated(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark")).drop("text")
+
+
+def language_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's likeliest language and its probability."""
+    examples = read_table(spark, sf_dir, "documents").where(~_held_out())
+    model = train_language_id(examples, vocabulary_path(LANGUAGE_VOCABULARY))
+    return identify_language(_texts(spark, sf_dir), model).select("doc_id", _held_out(), "lang_pred", "score")
+
+
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if they share 85% of their 4-word shingles."""
+    return near_duplicate_groups(_texts(spark, sf_dir), shingle_words=4, percent=85)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    documents = _texts(spark, sf_dir)
+    model = train_quality_classifier(documents, _training_labels(spark, sf_dir, "quality"))
+    return score_quality(documents, model).select("doc_id", _held_out(), "score", _predicted(GOOD_FROM))
+
+
 def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, and give each one's place and checksum as read back from it."""
     path = scratch_folder(spark, "token-store")
