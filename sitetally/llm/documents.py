@@ -57,9 +57,10 @@ def with_fields(documents: DataFrame, fields: Column) -> DataFrame:
 def computed_once(rows: DataFrame, keep: Sequence[str], **columns: Column) -> DataFrame:
     """The `keep` columns and some costly new ones, which later steps read without computing them again.
 
-    Spark would copy a plain projection into the filters and lambdas that use it, but it leaves a generator alone.
+    Spark would copy them into the filters and lambdas that use them, but not if they seem to depend on the task.
     """
-    return rows.select(*keep, F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    always = F.spark_partition_id() >= 0
+    return rows.select(*keep, *(F.when(always, column).alias(name) for name, column in columns.items()))
 
 
 def attach(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
