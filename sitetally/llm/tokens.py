@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sitetally.llm.arrays import bounds_of, from_binary, ranges, to_binary
-from sitetally.llm.documents import doc_id, valid_text
-from sitetally.llm.tasks import Columns, map_slices, once_per_worker
-from sitetally.llm.texts import between, one_of
+from sitetally.llm.arrays import bounds_of, from_binary, to_binary
+from sitetally.llm.documents import doc_id, document_key, valid_text
+from sitetally.llm.tasks import SLICE_BYTES, Columns, map_slices, once_per_worker
+from sitetally.llm.texts import NEWLINE, between, one_of
 from sitetally.scratch import materialize
 
 ID_TYPE, ID_BYTES = "<u4", 4
-CACHED_CHUNKS = 600_000
-CACHED_CHUNK_BYTES = 32
-_CALL_CHUNKS = 4096
-# A pre-tokenizer pattern that keeps runs of letters, single digits and runs of other signs, and drops white space.
-_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+CACHED_CHUNKS, CACHED_CHUNK_BYTES = 1_000_000, 32
+
+# The tokenizer steps that collapse white space, and that keep runs of letters, single digits and runs of signs.
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_KEEP_WORDS = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+_KEEP_WORDS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+# Byte-level vocabularies spell the bytes that have no glyph in Latin-1 with the characters from U+0100 on.
+_GLYPHS = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+# A run of Latin-1 letters in UTF-8, perhaps after a space.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[^\x97\xb7])++")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -36,82 +44,107 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _works_word_by_word(settings: dict) -> bool:
-    """Whether a tokenizer is of a kind known never to look across the cuts of `_chunk_starts`."""
+class _WordRules(NamedTuple):
+    """All that a byte-level tokenizer does to a plain word before its model sees it."""
+
+    lowers: bool
+    drops_spaces: bool
+
+
+def _word_rules(settings: dict) -> _WordRules | None:
+    """None unless the tokenizer is of a kind known never to look across the cuts of `_chunk_starts`."""
 
     def steps(step: dict | None, key: str) -> list[dict]:
         return step.get(key, [step]) if step else []
 
     normalizers = steps(settings["normalizer"], "normalizers")
-    splitters = steps(settings["pre_tokenizer"], "pretokenizers")
+    *splitters, last = steps(settings["pre_tokenizer"], "pretokenizers") or [{}]
     added = np.frombuffer("\0".join(token["content"] for token in settings["added_tokens"]).encode(), np.uint8)
-    return (
+    is_known = (
         all(step["type"] in ("NFC", "Lowercase") or step == _COLLAPSE_SPACES for step in normalizers)
-        and all(step == _KEEP_WORDS or step["type"] == "ByteLevel" for step in splitters)
-        and any(step == _KEEP_WORDS or step.get("use_regex") for step in splitters)
-        and not any(step.get("add_prefix_space") for step in splitters)
+        and last.get("type") == "ByteLevel"
+        and not last["add_prefix_space"]
+        and splitters == ([] if last.get("use_regex", True) else [_KEEP_WORDS])
         and not any(token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and not len(_chunk_starts(added))
+        and not one_of(added, b" \n.,").any()
     )
+    return _WordRules({"type": "Lowercase"} in normalizers, bool(splitters)) if is_known else None
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Where white space follows a visible character, or a full stop or comma follows a letter."""
-    at = np.flatnonzero(one_of(data[2:], b" \n.,")) + 2
-    last, lead = data[at - 1], data[at - 2]
+    """Marks where a space or newline follows a visible character, a letter follows such a newline, or a full stop
+    or comma follows a letter. There is one mark more than there are bytes."""
+    letter, visible = between(data | 0x20, "a", "z"), between(data, "!", "~")
+    starts = np.zeros(len(data) + 1, dtype=bool)
+    starts[2:-1] = visible[:-2] & (data[1:-1] == NEWLINE) & letter[2:]
     # Two-byte characters from U+00C0 on are never white space, and U+00E0-00F6 are all letters.
-    visible = between(last, "!", "~") | between(lead, "\xc3", "\xdf")
-    letter = between(last | 0x20, "a", "z") | ((lead == 0xC3) & between(last, "\xa0", "\xb6"))
-    return at[np.where(one_of(data[at], b".,"), letter, visible)]
+    visible[1:] |= between(data[:-1], "\xc3", "\xdf")
+    letter[1:] |= (data[:-1] == 0xC3) & between(data[1:], "\xa0", "\xb6")
+    starts[1:-1] |= (visible[:-1] & one_of(data[1:], b" \n")) | (letter[:-1] & one_of(data[1:], b".,"))
+    return starts
 
 
 class TokenEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times as fast.
 
     Texts are cut where the tokenizer would cut them anyway, and it is asked only about chunks not seen before.
-    A tokenizer of an unknown kind is given whole texts.
+    A plain word goes straight to its model. A tokenizer of an unknown kind is given whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
-        self.cuts_texts = _works_word_by_word(json.loads(self._definition))
+        self.rules = _word_rules(json.loads(self._definition))
         self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already gives every core a task.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
+    def _spelled(self, words: list[bytes]) -> list[str]:
+        """Plain words as the model sees them."""
+        joined = b",".join(words).decode()
+        joined = joined.lower() if self.rules.lowers else joined
+        joined = joined.replace(" ", "") if self.rules.drops_spaces else joined
+        joined = joined.encode().decode("latin-1")
+        for byte, glyph in _GLYPHS.items():
+            joined = joined.replace(chr(byte), chr(glyph))
+        return joined.split(",")
+
     def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = (index for index, ids in enumerate(found) if ids is None)
-        while asked := list(islice(missing, _CALL_CHUNKS)):
-            texts = [chunks[index].decode() for index in asked]
-            for index, encoding in zip(asked, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = array("I", encoding.ids).tobytes()
-            if len(self._known) < CACHED_CHUNKS:
-                self._known.update((chunks[i], found[i]) for i in asked if len(chunks[i]) <= CACHED_CHUNK_BYTES)
+        found, plain = list(map(self._known.get, chunks)), []
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for place in missing:
+            if self.rules and _PLAIN_WORD.fullmatch(chunks[place]):
+                plain.append(place)
+            else:
+                encoding = self._tokenizer.encode(chunks[place].decode(), add_special_tokens=False)
+                found[place] = array("I", encoding.ids).tobytes()
+        if plain:
+            tokens_of = self._tokenizer.model.tokenize
+            for place, word in zip(plain, self._spelled([chunks[place] for place in plain])):
+                found[place] = array("I", [token.id for token in tokens_of(word)]).tobytes()
+        if len(self._known) < CACHED_CHUNKS:
+            self._known.update((chunks[at], found[at]) for at in missing if len(chunks[at]) <= CACHED_CHUNK_BYTES)
         return found
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, and their bounds."""
         data, bounds = from_binary(texts, np.uint8)
-        cuts = np.sort(np.append(bounds, _chunk_starts(data)), kind="stable") if self.cuts_texts else bounds
+        is_cut = _chunk_starts(data) if self.rules else np.zeros(len(data) + 1, dtype=bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
         chunks = to_binary(data, cuts).dictionary_encode()
-        known, known_bounds = from_binary(pa.array(self._ids_of(chunks.dictionary.to_pylist())), np.uint32)
-        which = chunks.indices.to_numpy()
-        counts = np.diff(known_bounds)[which]
-        ids = known[ranges(known_bounds[which], counts)]
-        id_bounds = bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        coded = pa.array(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        ids, chunk_bounds = from_binary(coded.take(chunks.indices), np.uint32)
+        id_bounds = chunk_bounds[np.searchsorted(cuts, bounds)]
         return np.insert(ids, id_bounds[1:], end_id).astype(ID_TYPE, copy=False), id_bounds + np.arange(len(bounds))
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """A stored table with, for every row: `doc_id`, `n_tokens`, `ids` and a `row_id` that tells repeated rows apart.
+    """A stored table with, for every row: KEY, `doc_id`, `n_tokens`, `ids`, and a `row_id` that tells repeats apart.
 
     `ids` holds little-endian unsigned 32-bit integers and ends with `end_id`; a null or empty text has only that.
     """
@@ -119,7 +152,10 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
 
     def encode(batch: pa.RecordBatch) -> Columns:
         ids, bounds = encoder.value.encode(batch["text"], end_id)
-        return batch["doc_id"], np.diff(bounds), to_binary(ids, bounds)
+        return *batch.drop_columns("text").columns, np.diff(bounds), to_binary(ids, bounds)
 
-    rows = map_slices(documents.select(doc_id(), valid_text()), encode, "doc_id long, n_tokens long, ids binary")
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "tokens", compression="zstd")
+    schema = "doc_order long, doc_variant long, doc_id long, n_tokens long, ids binary"
+    rows = map_slices(documents.select(*document_key(), doc_id(), valid_text()), encode, schema, limit=2 * SLICE_BYTES)
+    tokens = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "tokens", compression="zstd")
+    encoder.unpersist()
+    return tokens
