@@ -5,24 +5,28 @@ The work depends on the number of distinct sizes and on the capacity, and not on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
-# Patterns are generated until the linear program is provably within this share of its optimum.
-OPTIMALITY_GAP = 0.001
-MAX_PRICING_ROUNDS = 200
+# Patterns are generated until the linear program is provably within this share of its optimum, or has gained less
+# than that in so many rounds.
+OPTIMALITY_GAP, PATIENCE_ROUNDS = 0.001, 15
 _EPSILON = 1e-9
 
 
 def size_classes(histogram: np.ndarray, max_classes: int) -> tuple[np.ndarray, np.ndarray]:
     """At most `max_classes` sizes to round the lengths up to, and how many pieces each then has.
 
-    Classes are equally wide in the square root of the frequency, which keeps the total rounding smallest.
+    The class that costs least to round up to the next one is merged into it, until few enough are left.
     """
     sizes = np.flatnonzero(histogram)
-    if len(sizes) > max_classes:
-        mass = np.cumsum(np.sqrt(histogram[sizes]))
-        sizes = sizes[np.unique(np.searchsorted(mass, np.linspace(0, mass[-1], max_classes + 1)[1:]))]
-    return sizes, np.diff(np.cumsum(histogram)[sizes], prepend=0)
+    demand = histogram[sizes]
+    while len(sizes) > max_classes:
+        merged = (demand[:-1] * np.diff(sizes)).argmin()
+        demand[merged + 1] += demand[merged]
+        sizes, demand = np.delete(sizes, merged), np.delete(demand, merged)
+    return sizes, demand
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -46,17 +50,20 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
     """Patterns, one to a row, and their fractional uses, that meet the demand with nearly the fewest bins.
 
     The revised simplex method solves the program over the patterns found so far; its duals price the next ones.
+    It starts with the patterns of a greedy packing, which saves most of the rounds.
     """
     basis = np.diag(capacity // sizes).astype(float)
-    pool, lower_bound = basis.copy(), sizes @ demand / capacity
-    for _ in range(MAX_PRICING_ROUNDS):
+    pool = np.array([pattern for pattern, _ in _greedy_plan(sizes, demand, capacity)], dtype=float)
+    lower_bound, bins, first_patterns = sizes @ demand / capacity, [np.inf] * PATIENCE_ROUNDS, len(pool)
+    while True:
         inverse = np.linalg.inv(basis.T)
         uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         found = best_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, uses.sum() / (found @ prices).max())
-        if uses.sum() <= lower_bound * (1 + OPTIMALITY_GAP):
-            break
-        pool = np.vstack([pool[np.argsort(pool @ prices)[-2 * len(sizes) :]], found])
+        bins.append(uses.sum())
+        if min(bins[-1] - lower_bound, bins[-1 - PATIENCE_ROUNDS] - bins[-1]) <= OPTIMALITY_GAP * bins[-1]:
+            return basis.astype(np.int64), uses
+        pool = np.vstack([pool[:first_patterns], pool[first_patterns:][-len(sizes) :], found])
         for _ in sizes:
             gains = pool @ inverse.sum(axis=0) - 1
             if gains.max() <= _EPSILON:
@@ -69,7 +76,6 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
             uses = np.maximum(uses - step * direction, 0)
             inverse -= np.outer(direction, row)
             basis[leaving], uses[leaving], inverse[leaving] = entering, step, row
-    return basis.astype(np.int64), uses
 
 
 def _fullest_pattern(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
@@ -88,22 +94,25 @@ def _fullest_pattern(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np
     return pattern
 
 
+def _uses_within(pattern: np.ndarray, demand: np.ndarray) -> int:
+    return int((demand[pattern > 0] // pattern[pattern > 0]).min())
+
+
+def _greedy_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[np.ndarray, int]]:
+    while demand.any():
+        pattern = _fullest_pattern(sizes, demand, capacity)
+        yield pattern, (uses := _uses_within(pattern, demand))
+        demand = demand - uses * pattern
+
+
 def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Patterns with whole numbers of uses that meet the demand exactly.
 
-    The fractional plan is rounded down, and the few pieces that this leaves over are packed fullest bin first.
+    The fractional plan is rounded down, and the few pieces that this leaves over are packed greedily.
     """
-    plan, left = [], demand.copy()
-
-    def use(pattern: np.ndarray, wanted: float) -> None:
-        held = pattern > 0
-        if times := int(min(wanted, (left[held] // pattern[held]).min())):
-            plan.append((pattern, times))
-            left[held] -= times * pattern[held]
-
-    if len(sizes):
-        for pattern, uses in zip(*fractional_plan(sizes, demand, capacity)):
-            use(pattern, uses + 1e-6)
-    while left.any():
-        use(_fullest_pattern(sizes, left, capacity), np.inf)
-    return plan
+    plan, left = [], demand
+    for pattern, uses in zip(*fractional_plan(sizes, demand, capacity)) if len(sizes) else ():
+        if whole_uses := min(int(uses + 1e-6), _uses_within(pattern, left)):
+            plan.append((pattern, whole_uses))
+            left = left - whole_uses * pattern
+    return [*plan, *_greedy_plan(sizes, left, capacity)]

@@ -33,8 +33,8 @@ class PackingPlan(NamedTuple):
 def plan_tails(tails: np.ndarray, max_classes: int, max_padding: float) -> PackingPlan:
     """The plan for a histogram of tail lengths below the capacity `len(tails)`.
 
-    Tails stay whole if that wastes at most the share `max_padding`. Otherwise, as when all are just over half a
-    sequence, they are cut at half the capacity, then at a quarter, and so on.
+    Tails stay whole if that wastes at most one sequence and the share `max_padding`. Otherwise, as when all are just
+    over half a sequence, they are cut at half the capacity, then at a quarter, and so on.
     """
     capacity = cut = len(tails)
     lengths = np.arange(capacity)
@@ -45,7 +45,7 @@ def plan_tails(tails: np.ndarray, max_classes: int, max_padding: float) -> Packi
         pieces[0], pieces[cut] = 0, tails @ (lengths // cut)
         sizes, demand = size_classes(pieces, max_classes)
         plan = PackingPlan(cut, sizes, cutting_plan(sizes, demand, capacity))
-        if plan.sequences * (1 - max_padding) <= fewest or cut == 1:
+        if (plan.sequences - 1) * (1 - max_padding) <= fewest or cut == 1:
             return plan
         cut //= 2
 
