@@ -13,17 +13,32 @@ TEXT_LIST = ArrayType(StringType())
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _PLAIN_INTEGER = r"\A[+-]?\d+\z"
+_UP_TO_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# U+FDD0 is a noncharacter, which Unicode sets aside for marks like this one.
+_NUMBER_MARK = "\ufdd0number\ufdd0"
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one well-formed JSON object; never null.
 
-    `from_json` ignores whatever follows the first value and salvages part of a broken one. Nesting the text
-    ahead of a marker field makes it read through to the end: the marker comes back only if nothing was wrong.
+    `from_json` ignores whatever follows the first value and salvages part of a broken one. So the text is put in a
+    list ahead of its own hash, which it cannot imitate: that comes back as the second and last item only if the
+    text was one whole value.
     """
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"read_to_end":true}'))
-    read_to_end = F.from_json(wrapped, "read_to_end boolean", _STRICT)["read_to_end"]
-    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & read_to_end, F.lit(False))
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    seals = F.from_json(wrapped, "array<struct<_seal: bigint>>", _STRICT)["_seal"]
+    return F.coalesce(text.rlike(r"\A[ \t\r\n]*\{") & (F.slice(seals, 2, 2) == F.array(seal)), F.lit(False))
+
+
+def quote_numbers(text: Column) -> Column:
+    """Well-formed JSON with each number turned into a marked string, which no parser can round or respell."""
+    return F.regexp_replace(text, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unquote_numbers(text: Column) -> Column:
+    """A value that was read from the result of `quote_numbers`, with its numbers as they were written."""
+    return F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
 
 
 def record_type(scalars: Iterable[str] = (), arrays: Iterable[str] = ()) -> StructType:

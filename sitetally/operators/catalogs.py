@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.json import read_array, read_map, read_object
+from sitetally.functions.json import quote_numbers, read_array, read_map, read_object, unquote_numbers
 from sitetally.operators.responses import latest_usable
 
 # The array that holds the items of each account-like resource.
@@ -48,16 +48,21 @@ def profiles(list_responses: DataFrame) -> DataFrame:
 
 
 def account_attributes(list_responses: DataFrame) -> DataFrame:
-    """One row per attribute of each account or search engine in the latest listings; nested values stay JSON."""
+    """One row per attribute of each account or search engine in the latest listings.
+
+    Nested values stay JSON, and numbers keep the digits that they were sent with.
+    """
     resource = F.col("resource")
     items = F.coalesce(
         *(F.when(resource == name, read_array(F.col("body"), key)) for name, key in ACCOUNT_ARRAYS.items())
     )
     return (
         latest_usable(list_responses.where(resource.isin(*ACCOUNT_ARRAYS)), ["resource", "client_id", "account_id"])
+        .withColumn("body", quote_numbers(F.col("body")))
         .withColumn("items", items)
         .withColumn("item_count", F.size("items"))
         .select("*", F.posexplode_outer("items").alias("item_index", "item"))
         .select("*", F.explode(read_map(F.col("item"))).alias("attribute", "value"))
+        .withColumn("value", unquote_numbers(F.col("value")))
         .select("response_id", "item_index", "attribute", "resource", "client_id", "item_count", "value")
     )

@@ -38,8 +38,15 @@ def fault() -> Column:
 
 
 def usable_pages(report_responses: DataFrame, *columns: str) -> DataFrame:
-    """Each usable response once: the given columns, `pull_id`, `start_row`, `response_id` and `body`."""
-    return report_responses.where(is_usable()).select(*columns, *REPORT_REQUEST, "response_id", "body").distinct()
+    """Each usable response once: the given columns, `pull_id`, `start_row`, `response_id` and `body`.
+
+    Repeats are found by their ids, and only their bodies are grouped.
+    """
+    copies = report_responses.groupBy("response_id").count()
+    repeated = materialize(copies.where(F.col("count") > 1), "repeated-responses")
+    pages = report_responses.where(is_usable()).select(*columns, *REPORT_REQUEST, "response_id", "body")
+    single, copied = (pages.join(repeated, "response_id", how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(["response_id"])).select(*pages.columns)
 
 
 def latest_usable(responses: DataFrame, keys: Sequence[str]) -> DataFrame:
