@@ -65,20 +65,13 @@ def suggest_groups(keywords: DataFrame, rules: DataFrame) -> DataFrame:
 def classify_keywords(observations: DataFrame, keyword_groups: DataFrame, output: str) -> DataFrame:
     """Suggest a group for every checked keyword, and store the rules in `models/keyword_groups`.
 
-    A labelled keyword gets the suggestion of rules that were learned without it, so a disagreement with its labels
-    is worth a look.
+    The rules are learned from all labelled keywords, checked or not. A labelled keyword gets the suggestion of rules
+    that were learned without it, so a disagreement with its labels is worth a look.
     """
     labels = memberships(keyword_groups)
-    has_labels = labels.select(*_KEYWORD).distinct().withColumn("is_labelled", F.lit(True))
-    fold = F.when(F.col("is_labelled"), hash_bucket(_KEYWORD, FOLDS)).otherwise(_NO_FOLD)
-    keywords = materialize(
-        observations.select(*_KEYWORD)
-        .distinct()
-        .join(has_labels, list(_KEYWORD), "left")
-        .fillna({"is_labelled": False})
-        .withColumn("fold", fold),
-        "keywords",
-    )
-    rules = materialize(_learn_rules(keywords.where("is_labelled"), labels), "rules")
+    labelled = labels.select(*_KEYWORD).distinct().withColumn("fold", hash_bucket(_KEYWORD, FOLDS))
+    checked = observations.select(*_KEYWORD).distinct().join(labelled, list(_KEYWORD), "left")
+    keywords = checked.withColumn("is_labelled", F.col("fold").isNotNull()).fillna({"fold": _NO_FOLD})
+    rules = materialize(_learn_rules(labelled, labels), "rules")
     save_snapshot(rules.where(F.col("fold") == _NO_FOLD).drop("fold"), f"{output}/models/keyword_groups")
     return suggest_groups(keywords, rules).drop("fold")

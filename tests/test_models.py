@@ -109,3 +109,10 @@ def test_conversion_chances_rank_and_match_later_sessions(spark, data_dir, duck,
 def test_conversions_are_scored_even_without_history(spark, tmp_path):
     folder = write_inputs(spark, tmp_path, web_hits=[hit("2021-02-01")]).folder
     assert traffic.session_conversion_model(spark, folder).first().probability == pytest.approx(0.5)
+
+
+def test_labels_of_keywords_that_were_never_checked_are_learned(spark, output):
+    labels = [{"client_id": 1, "keyword": f"{word} boots", "keywordgroup": "Footwear"} for word in ("blue", "cheap")]
+    checks = frame(spark, "rank_observations", [check("2021-01-04", keyword="red boots")])
+    suggested = classify_keywords(checks, frame(spark, "keyword_groups", labels), output)
+    assert_rows(suggested.select("keyword", "is_labelled", "suggested_group"), [("red boots", False, "Footwear")])
