@@ -13,7 +13,7 @@ from sitetally.operators.components import connected_components
 from sitetally.operators.joins import lookup
 from sitetally.operators.listings import MATCH_ABOVE, fetched, first_cards
 from sitetally.operators.search import leading_pages
-from sitetally.operators.similar_texts import similar_by_trigrams, similar_within
+from sitetally.operators.similar_texts import clusters_within, similar_by_trigrams
 from sitetally.scratch import materialize
 
 _EDGE = ("area", "left", "right")
@@ -22,18 +22,10 @@ _EDGE = ("area", "left", "right")
 def duplicate_locations(sheet: DataFrame, match_above: int = MATCH_ABOVE) -> DataFrame:
     """Each location's `cluster_id` (its cluster's least id) and `cluster_size`.
 
-    Locations are linked if they have names in one city with a high token-sort score. Names with the same form are
-    linked through their first location and compared only once, so a chain of identical hotels stays linear.
+    Locations are linked if they have names in one city with a high token-sort score.
     """
-    name = ["city_id", "form"]
-    names = sheet.select("location_id", "city_id", token_form(F.col("hotel_name")).alias("form")).where(
-        F.col("city_id").isNotNull() & (F.col("form") != "")
-    )
-    forms = names.groupBy(*name).agg(F.min("location_id").alias("first_id"))
-    same = lookup(names, forms, name).select("city_id", "location_id", "first_id")
-    pairs = similar_within(forms, "city_id", "form", match_above)
-    similar = pairs.select("left_city_id", "left_first_id", "right_first_id")
-    linked = connected_components(same.union(similar).toDF(*_EDGE).where(F.col("left") != F.col("right")))
+    names = sheet.select("location_id", "city_id", token_form(F.col("hotel_name")).alias("form"))
+    linked = clusters_within(names, "city_id", "form", "location_id", match_above)
     clusters = linked.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     members = lookup(linked, clusters, ["component"]).withColumnRenamed("node", "location_id")
     return (

@@ -21,9 +21,11 @@ from sitetally.operators.joins import lookup, stack, tiled_join
 from sitetally.operators.rows import spread
 from sitetally.scratch import materialize
 
-# From how many texts a bigram's bucket is crowded, and from how many trigrams a text is long.
+# These choose between plans and change no result: from how many texts a bigram's bucket is crowded, and from how
+# many trigrams or characters a text has too many pairs of n-grams.
 CROWDED_FROM = 300
 LONG_FROM = 100
+LONG_FROM_CHARACTERS = 48
 
 _PAIR = ("left_text_id", "right_text_id")
 
@@ -79,7 +81,7 @@ class _RatioSearch:
         return self.group, "gram"
 
     def rarest_bigrams(self) -> DataFrame:
-        """As many of each text's rarest bigrams as it takes to be sure of sharing one with every partner."""
+        """As many of each text's rarest bigrams as it takes to be sure of sharing two with every partner."""
         padded = F.concat(F.lit(" "), self.text, F.lit(" "))
         grams = (
             spread(self.texts, "text_id")
@@ -87,7 +89,30 @@ class _RatioSearch:
             .select(self.group, "text_id", "length", "mask", F.posexplode(ngrams(padded, 2)).alias("position", "gram"))
         )
         spare = 1 - (3 * self.share - 1) / (1 - self.share)
-        return _by_rarity(grams).where((F.col("place") - 1) * spare.denominator <= F.col("length") * spare.numerator)
+        return _by_rarity(grams).where((F.col("place") - 2) * spare.denominator <= F.col("length") * spare.numerator)
+
+    def bigram_pairs(self, bigrams: DataFrame) -> DataFrame:
+        """`rarest_bigrams` two at a time, as one `gram` that far fewer unrelated texts share.
+
+        A pair has the position of its rarer bigram, and the place before that of the other. A long text has too many
+        pairs, so two long texts still meet on single bigrams.
+        """
+        length, grams, one = F.col("length"), F.col("grams"), F.col("one")
+        shortest_partner = self.share / (1 - self.share)
+        has_short_partners = length * shortest_partner.numerator < LONG_FROM_CHARACTERS * shortest_partner.denominator
+        pairs = F.transform(
+            F.slice(grams, F.col("index") + 2, F.when(has_short_partners, F.size(grams)).otherwise(0)),
+            lambda other: one.withField("place", other["place"] - 1).withField("gram", F.concat(one.gram, other.gram)),
+        )
+        itself = F.when(length >= LONG_FROM_CHARACTERS, F.array(one)).otherwise(F.array())
+        text = [self.group, "text_id", "length", "mask"]
+        return (
+            spread(bigrams, "text_id")
+            .groupBy(*text)
+            .agg(F.sort_array(F.collect_list(F.struct("place", "position", "gram"))).alias("grams"))
+            .select("*", F.posexplode(grams).alias("index", "one"))
+            .select(*text, F.inline(F.concat(itself, pairs)))
+        )
 
     def could_match(self) -> Column:
         """Whether two texts that met in a bucket pass the cheap tests on characters, positions and rarity."""
@@ -143,26 +168,39 @@ class _RatioSearch:
         return self.verified(met.where(self.could_match() & (F.col("left_family") < F.col("right_family"))))
 
 
-def similar_within(texts: DataFrame, group: str, text: str, above: int, crowded_from: int = CROWDED_FROM) -> DataFrame:
-    """The pairs of rows of one group whose texts have a `ratio` above a threshold of at least 67, each once.
-
-    The two rows' columns are prefixed with `left_` and `right_`. Pass each text once per group.
+def _enough_links(search: _RatioSearch, crowded_from: int) -> DataFrame:
+    """Similar pairs that form the same clusters as all of them would.
 
     A large family of near-copies has quadratically many pairs. So where `crowded_from` texts meet on one bigram,
-    each is first compared with just one of them, and pairs that these links already connect are left out. The pairs
-    returned always form the same clusters as all pairs would.
+    each is first compared with just one of them, and only texts that this leaves apart meet, on pairs of bigrams.
     """
-    if above < 67:
-        raise ValueError("below 67, similar texts need not share a pair of adjacent characters")
-    search = _RatioSearch(_numbered(texts.where(F.col(text) != "")), group, text, above)
     bigrams = materialize(search.rarest_bigrams(), "bigrams")
     anchors = materialize(search.anchors(bigrams, crowded_from), "anchors")
     if anchors.isEmpty():
-        return search.pairs_in_small_buckets(bigrams).drop(*_PAIR)
-    calm, crowded = (bigrams.join(anchors, group, how) for how in ("left_anti", "left_semi"))
+        return search.pairs_in_small_buckets(bigrams)
+    calm, crowded = (bigrams.join(anchors, search.group, how) for how in ("left_anti", "left_semi"))
     links = materialize(search.pairs_with_anchors(crowded, anchors), "links")
-    pairs = [search.pairs_in_small_buckets(calm), links, search.pairs_across_families(crowded, links)]
-    return stack(pairs).drop(*_PAIR)
+    across = search.pairs_across_families(search.bigram_pairs(crowded), links)
+    return stack([search.pairs_in_small_buckets(calm), links, across])
+
+
+def clusters_within(
+    names: DataFrame, group: str, text: str, node: str, above: int, crowded_from: int = CROWDED_FROM
+) -> DataFrame:
+    """Each linked `node` with its `component`, which it shares with exactly the nodes that links lead to.
+
+    Two nodes are linked if they have texts in one group whose `ratio` is above a threshold of at least 67. A node may
+    have many texts. Equal texts are linked through their first node and compared only once, so a chain of identical
+    names stays linear. `crowded_from` affects only speed.
+    """
+    if not 67 <= above < 100:
+        raise ValueError("the threshold must be from 67 to 99; below that, similar texts need not share a bigram")
+    names = names.where(F.col(group).isNotNull() & (F.col(text) != ""))
+    texts = names.groupBy(group, text).agg(F.min(node).alias("first_node"))
+    same = lookup(names, texts, [group, text]).select(group, node, "first_node")
+    pairs = _enough_links(_RatioSearch(_numbered(texts), group, text, above), crowded_from)
+    edges = same.union(pairs.select(f"left_{group}", "left_first_node", "right_first_node"))
+    return connected_components(edges.toDF("area", "left", "right").where(F.col("left") != F.col("right")))
 
 
 def _signatures(texts: DataFrame, at_least: Fraction, long_from: int) -> DataFrame:

@@ -7,10 +7,11 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from sitetally.operators import similar_texts
 from sitetally.operators.components import connected_components
 from sitetally.operators.estimates import weighted_quantiles
 from sitetally.operators.joins import tiled_join
-from sitetally.operators.similar_texts import similar_by_trigrams, similar_within
+from sitetally.operators.similar_texts import clusters_within, similar_by_trigrams
 from tests import brute_force
 from tests.comparing import assert_rows
 
@@ -53,25 +54,44 @@ def misspelled_texts(seed, families, edits):
     return sorted(texts)
 
 
-@pytest.mark.parametrize("above", [67, 80, 92])
-def test_similar_texts_within_a_group_are_all_found(spark, above):
+def clusters_of(linked):
+    groups = linked.groupBy("component").agg({"node": "collect_set"}).collect()
+    return sorted(sorted(members) for _, members in groups)
+
+
+@pytest.mark.parametrize(("above", "crowded_from"), [(67, 300), (80, 300), (92, 300), (67, 1), (80, 1), (92, 1)])
+def test_similar_texts_within_a_group_are_all_found(spark, above, crowded_from):
     texts = misspelled_texts(6, 40, 0.5)
-    rows = spark.createDataFrame([*(("big", text) for text in texts), ("apart", texts[-1])], "city string, name string")
-    pairs = similar_within(rows, "city", "name", above)
-    expected = [("big", *pair) for pair in combinations(texts, 2) if brute_force.ratio(*pair) > above]
+    scores = {pair: brute_force.ratio(*pair) for pair in combinations(texts, 2)}
+    # Each pair has a city to itself, so that no link can make up for a lost one.
+    pairs = [pair for pair, score in scores.items() if score > above - 5]
+    rows = [(city, text, 2 * city + side) for city, pair in enumerate(pairs) for side, text in enumerate(pair)]
+    names = spark.createDataFrame(rows, "city long, name string, id long")
+    expected = [[2 * city, 2 * city + 1] for city, pair in enumerate(pairs) if scores[pair] > above]
     assert len(expected) > 20
-    assert_rows(
-        pairs.selectExpr("left_city", "least(left_name, right_name)", "greatest(left_name, right_name)"), expected
-    )
+    assert clusters_of(clusters_within(names, "city", "name", "id", above, crowded_from)) == expected
 
 
-def test_crowded_buckets_give_fewer_pairs_but_the_same_clusters(spark):
+@pytest.mark.parametrize("crowded_from", [20, 10_000])
+def test_clusters_do_not_depend_on_which_buckets_count_as_crowded(spark, crowded_from):
     texts = misspelled_texts(9, 30, 0.5) + [f"{n} {name}" for n in range(150) for name in ("grand plaza", "elm inn")]
-    rows = spark.createDataFrame([("big", text) for text in texts], "city string, name string")
-    found = similar_within(rows, "city", "name", 80, crowded_from=20).select("left_name", "right_name").collect()
-    all_pairs = {pair for pair in combinations(sorted(texts), 2) if brute_force.ratio(*pair) > 80}
-    assert len({tuple(sorted(pair)) for pair in found} & all_pairs) == len(found) < len(all_pairs) / 4
-    assert brute_force.components(texts, found) == brute_force.components(texts, all_pairs)
+    names = spark.createDataFrame([("big", text, n) for n, text in enumerate(texts)], "city string, name string, id long")
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if brute_force.ratio(texts[i], texts[j]) > 80]
+    edges = spark.createDataFrame([(0, *link) for link in links], "area int, left long, right long")
+    found = clusters_within(names, "city", "name", "id", 80, crowded_from)
+    assert clusters_of(found) == clusters_of(connected_components(edges))
+
+
+@pytest.mark.parametrize("above", [67, 80, 92])
+def test_similar_texts_always_share_a_pair_of_bigrams_that_passes_the_cheap_tests(spark, above):
+    texts = [text for text in misspelled_texts(6, 40, 0.5) if text]
+    texts += [text * 2 for text in texts if len(text) > 18]
+    rows = spark.createDataFrame([(0, *row) for row in enumerate(texts)], "city int, text_id long, name string")
+    search = similar_texts._RatioSearch(rows, "city", "name", above)
+    no_links = spark.createDataFrame([], "left_city int, left_text_id long, right_text_id long")
+    found = search.pairs_across_families(search.bigram_pairs(search.rarest_bigrams()), no_links)
+    expected = [(i, j) for i, j in combinations(range(len(texts)), 2) if brute_force.ratio(texts[i], texts[j]) > above]
+    assert_rows(found.select("left_text_id", "right_text_id"), expected)
 
 
 def test_a_tiled_join_equals_a_plain_one(spark):
