@@ -1,16 +1,7 @@
-"""Streams that keep a table up to date. Rows may arrive in any order, and a replayed batch changes nothing.
-
-Each table is partitioned by something that follows from its key, so a batch reads and rewrites only the
-partitions that it touches.
-"""
+"""Streams that keep a table up to date. Rows may arrive in any order, and a replayed batch changes nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,18 +10,26 @@ from sitetally.functions.dates import utc_date
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.operators.classify import DEFAULT_RULES, QueryRules, classify_totals
 from sitetally.operators.flatten import flatten_search_pages
-from sitetally.operators.listings import LOCATION, PAGE_ORDER, distinct_locations, match_locations
+from sitetally.operators.listings import (
+    LOCATION,
+    PAGE_ORDER,
+    distinct_locations,
+    fetched,
+    match_locations,
+    with_lookup_urls,
+)
 from sitetally.operators.pulls import SEARCH, of_feed
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST, fault, is_usable
-from sitetally.operators.rows import hash_bucket, latest
+from sitetally.operators.rows import latest
 from sitetally.parallel import run_together
+from sitetally.scratch import materialize
 from sitetally.sources.tables import Table
-from sitetally.streaming.job import StreamJob, for_each_batch, interval
+from sitetally.streaming.increments import IncrementalTable
+from sitetally.streaming.job import StreamJob, for_each_batch
 
 # Pull ids rise with time, so a batch touches only the last few blocks. The numbers of the blocks wrap around.
 PULLS_PER_BLOCK = 10_000
 PULL_BLOCKS = 10_000
-RATING_BUCKETS = 8
 
 _STAGED_ROWS = """
     pull_id bigint, start_row bigint, row_index int, response_id bigint, client_id bigint, date date, pagepath string,
@@ -40,10 +39,11 @@ _QUARANTINED = """
     reason string, body string, pull_block int"""
 _CLASS_TOTALS = """
     client_id bigint, date date, branding string, is_local int, is_question int,
-    row_count bigint, clicks bigint, impressions bigint, batch_id bigint, month date"""
+    row_count bigint, clicks bigint, impressions bigint"""
+_COUNTED_IDS = "log_id bigint, batch_id bigint, date date"
 _CURRENT_RATINGS = """
     location_id bigint, hotel_name string, city_id string, fetch_id bigint, fetched_at timestamp,
-    matched boolean, diamond_rating string, bucket int"""
+    matched boolean, diamond_rating string"""
 
 
 def _table(rows: DataFrame, path: str, columns: str, partition_by: str) -> Table:
@@ -79,67 +79,57 @@ def staged_responses_job(report_responses: DataFrame, output: str) -> StreamJob:
     return StreamJob(staged.spark, for_each_batch(responses, output, "staged_search_rows", ingest), read)
 
 
-def _thin_repeats(rows: DataFrame, row_id: str) -> DataFrame:
-    """Drop the repeats within each Arrow batch. A stream's `dropDuplicates` shuffles every copy to one task."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[row_id], return_index=True)[1])
-
-    return rows.mapInArrow(thin, rows.schema)
-
-
 def query_classes_job(
-    search_log: DataFrame,
-    search_registry: DataFrame,
-    output: str,
-    rules: QueryRules = DEFAULT_RULES,
-    in_order_within: timedelta | None = None,
+    search_log: DataFrame, search_registry: DataFrame, output: str, rules: QueryRules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep each client's daily totals by brand and intent.
+    """Keep each client's daily totals by brand and intent, however late a row or its repeat arrives.
 
-    A repeat may come any time later, so by default the stream's state holds the id of every row seen. Where rows
-    are known to arrive in the order of `received_at`, give or take `in_order_within`, older ids are forgotten.
-    Each total notes the last batch added to it, which is how a replayed batch is recognized.
+    The stream has no state. Copies of a row share its date, so the ids already counted are stored by date, and a
+    batch is compared only with the dates that it holds. It ignores the ids that an earlier attempt at it stored.
     """
-    totals = _table(search_log, f"{output}/query_class_totals", _CLASS_TOTALS, "month")
     keys = ["client_id", "date", "branding", "is_local", "is_question"]
     sums = [F.sum(name).alias(name) for name in ("row_count", "clicks", "impressions")]
 
-    def add(batch: DataFrame, batch_id: int) -> None:
-        def add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
-            fresh = additions.join(stored.where(F.col("batch_id") >= batch_id), keys, "left_anti")
-            return stored.unionByName(fresh).groupBy(*keys, "month").agg(*sums, F.max("batch_id").alias("batch_id"))
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*sums)
 
-        by_query = batch.withColumn("row_count", F.lit(1)).groupBy("client_id", "date", "query").agg(*sums)
-        by_class = classify_totals(by_query, search_registry, rules).groupBy(*keys).agg(*sums)
-        totals.merge(by_class.withColumns({"batch_id": F.lit(batch_id), "month": F.trunc("date", "month")}), add_once)
+    spark = search_log.sparkSession
+    totals = IncrementalTable(spark, f"{output}/query_class_totals", StructType.fromDDL(_CLASS_TOTALS), add_up)
+    counted = _table(search_log, f"{output}/query_class_ids", _COUNTED_IDS, "date")
 
-    columns = ["log_id", "received_at", "client_id", utc_date("ts").alias("date"), "query", "clicks", "impressions"]
-    rows = _thin_repeats(search_log.where(F.col("query").isNotNull()).select(*columns), "log_id")
-    if in_order_within is None:
-        rows = rows.dropDuplicates(["log_id"])
-    else:
-        rows = rows.withWatermark("received_at", interval(in_order_within)).dropDuplicates(["log_id", "received_at"])
-    writer = for_each_batch(rows, output, "query_class_totals", add)
-    return StreamJob(totals.spark, writer, lambda: totals.read().drop("batch_id", "month"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        earlier = counted.read_partitions_of(batch).where(F.col("batch_id") < batch_id)
+        fresh = batch.distinct().join(earlier, ["date", "log_id"], "left_anti").persist()
+        try:
+            counted.append(fresh.select("log_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "date"))
+            by_query = fresh.withColumn("row_count", F.lit(1)).groupBy("client_id", "date", "query").agg(*sums)
+            totals.add(add_up(classify_totals(by_query, search_registry, rules)), batch_id)
+        finally:
+            fresh.unpersist()
+
+    columns = ["log_id", "client_id", utc_date("ts").alias("date"), "query", "clicks", "impressions"]
+    rows = search_log.where(F.col("query").isNotNull()).select(*columns)
+    return StreamJob(spark, for_each_batch(rows, output, "query_class_totals", add), totals.read)
 
 
 def current_ratings_job(
     listing_pages: DataFrame, sheet: DataFrame, output: str, site: ListingSite = DEFAULT_SITE
 ) -> StreamJob:
-    """Keep, for each location, the verdict and rating from the latest page fetched for its search."""
-    ratings = _table(listing_pages, f"{output}/current_ratings", _CURRENT_RATINGS, "bucket")
-
-    def update(batch: DataFrame, _: int) -> None:
-        verdicts = (
-            match_locations(distinct_locations(sheet), batch, site)
-            .where(F.col("fetch_id").isNotNull())
-            .withColumnRenamed("fuzzy_match", "matched")
-            .withColumn("diamond_rating", F.when(F.col("matched"), F.col("diamond_rating")))
-            .withColumn("bucket", hash_bucket(LOCATION, RATING_BUCKETS))
-        )
-        ratings.upsert_newer(verdicts, LOCATION, PAGE_ORDER)
+    """Keep, for each location, the verdict and rating from the latest page fetched for its search.
+
+    The sheet's search addresses are worked out once, and a batch scores only the locations that it has a page for.
+    """
+
+    def newest(verdicts: DataFrame) -> DataFrame:
+        return latest(verdicts, LOCATION, PAGE_ORDER, [*PAGE_ORDER, "matched", "diamond_rating"])
+
+    spark = listing_pages.sparkSession
+    ratings = IncrementalTable(spark, f"{output}/current_ratings", StructType.fromDDL(_CURRENT_RATINGS), newest)
+    searches = materialize(with_lookup_urls(distinct_locations(sheet), site).select(*LOCATION, "url"), "searches")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        locations = searches.join(fetched(batch), "url", "left_semi").drop("url")
+        verdicts = match_locations(locations, batch, site).withColumnRenamed("fuzzy_match", "matched")
+        ratings.add(verdicts.withColumn("diamond_rating", F.when(F.col("matched"), F.col("diamond_rating"))), batch_id)
 
-    writer = for_each_batch(listing_pages, output, "current_ratings", update)
-    return StreamJob(ratings.spark, writer, lambda: ratings.read().drop("bucket"))
+    return StreamJob(spark, for_each_batch(listing_pages, output, "current_ratings", update), ratings.read)

@@ -1,15 +1,14 @@
 """The streams, stopped and resumed after every delivery."""
 
-from datetime import timedelta
 from decimal import Decimal
-from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table
-from sitetally.streaming import closed_periods, current_tables
+from sitetally.streaming import closed_periods, current_tables, increments
 from tests.building import (
     at,
     card,
@@ -122,7 +121,24 @@ def test_only_the_newest_copy_of_a_page_stays_staged(spark, run, output):
     assert_rows(spark.read.parquet(f"{output}/quarantine/search_responses").select("reason"), [("bad_json",)])
 
 
-def test_class_totals_count_each_row_once_even_if_a_batch_is_replayed(spark, run, monkeypatch):
+def stopping(step, after):
+    def run_and_stop(*arguments):
+        if after:
+            step(*arguments)
+        raise ConnectionError("stopped while writing")
+
+    return run_and_stop
+
+
+def files_in(folder):
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder).rglob("*.parquet")}
+
+
+STOPS = [(increments, "make_folder", False), (increments, "make_folder", True)]
+
+
+@pytest.mark.parametrize(("owner", "step", "after"), [(Table, "append", True), *STOPS])
+def test_class_totals_count_each_row_once_even_if_a_batch_is_replayed(spark, run, monkeypatch, owner, step, after):
     registry = frame(spark, "search_registry", [search_client(1, None, name="Acme")])
 
     def delivered(*rows):
@@ -132,24 +148,45 @@ def test_class_totals_count_each_row_once_even_if_a_batch_is_replayed(spark, run
     repeated = search("2021-01-01", query="acme")
     delivered(repeated, search("2021-01-30", query="atm"), search("2021-01-01", query="boots"))
 
-    merge = Table.merge
-
-    def merge_then_stop(*arguments):
-        merge(*arguments)
-        raise ConnectionError("stopped after writing")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after writing"):
-        patch.setattr(Table, "merge", merge_then_stop)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped while writing"):
+        patch.setattr(owner, step, stopping(getattr(owner, step), after))
         delivered(repeated, search("2021-01-01", query="ACME shop"), search("2021-01-01", query=None))
     assert_rows(delivered(), [(1, "Branded", 0, 2, 20), (1, "Not Branded", 0, 1, 10), (30, "Not Branded", 1, 1, 10)])
 
 
-def test_class_totals_of_rows_in_order_still_count_late_ones_and_skip_repeats(spark, run):
-    job = partial(current_tables.query_classes_job, in_order_within=timedelta(hours=1))
-    registry, repeated = frame(spark, "search_registry", []), search("2021-01-01")
+def test_class_totals_count_late_rows_and_skip_repeats_without_state_or_rewrites(spark, run, output, monkeypatch):
+    monkeypatch.setattr(increments, "MAX_PARTS", 2)
+    job, registry, repeated = current_tables.query_classes_job, frame(spark, "search_registry", []), search("2021-01-01")
     run(job, "search_log", [repeated] * 3, registry)
-    totals = run(job, "search_log", [repeated, search("2021-01-01", received_at="2021-01-20")], registry)
-    assert_rows(totals.select("date", "row_count"), [(day("2021-01-01"), 2)])
+    stored = files_in(output)
+    for count in (2, 3, 4):
+        totals = run(job, "search_log", [repeated, search("2021-01-01", received_at="2021-01-20")], registry)
+        assert_rows(totals.select("date", "row_count"), [(day("2021-01-01"), count)])
+    assert stored < files_in(output)
+    assert sorted(Path(file).parent.name.split("-")[1] for file in totals.inputFiles()) == ["increment", "snapshot"]
+    assert not Path(output, "checkpoints", "query_class_totals", "state").exists()
+
+
+@pytest.mark.parametrize(("owner", "step", "after"), STOPS)
+def test_a_batch_of_pages_scores_only_its_locations_and_survives_a_stop(
+    spark, run, output, monkeypatch, owner, step, after
+):
+    sheet, scored = frame(spark, "hotel_locations", [location(1, "Rose Inn"), location(2, "Elm")]), []
+    job, match_locations = current_tables.current_ratings_job, current_tables.match_locations
+
+    def note_and_match(locations, *others):
+        scored.extend(row.location_id for row in locations.collect())
+        return match_locations(locations, *others)
+
+    run(job, "listing_pages", [fetch("Rose Inn", card("Rose Inn"))], sheet)
+    stored = files_in(output)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped while writing"):
+        patch.setattr(current_tables, "match_locations", note_and_match)
+        patch.setattr(owner, step, stopping(getattr(owner, step), after))
+        run(job, "listing_pages", [fetch("Elm", card("Oak"))], sheet)
+    assert_rows(run(job, "listing_pages", [], sheet).select("location_id", "matched"), [(1, True), (2, False)])
+    assert scored == [2]
+    assert stored < files_in(output)
 
 
 def test_a_newer_page_clears_a_rating_and_an_older_one_changes_nothing(spark, run):
