@@ -1,13 +1,14 @@
 """Finding result cards in stored pages.
 
 Spark's own expressions cannot match nested elements, and its XPath functions reject ordinary HTML, so the tags
-are walked in Python. Text is returned exactly as the page has it, entities included.
+are walked in Python. Cards are returned exactly as the page has them, entities included.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from html import unescape
 from itertools import islice
 
 import pyarrow as pa
@@ -29,6 +30,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _WORD = re.compile(r"\S+", re.ASCII)
+_REST_OF_TAG = re.compile(rf"{_ATTRIBUTES}>?", re.ASCII)
+# Python also counts the separators U+001C-001F as white space, which Unicode does not.
+_WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# The tags at which a line of text ends.
+_LINE_TAGS = frozenset("br div p li ul ol table tr td th h1 h2 h3 h4 h5 h6".split())
 
 _CARDS = pa.list_(pa.struct([("card_html", pa.string()), ("card_name", pa.string())]))
 
@@ -78,6 +84,30 @@ def result_cards(
     return find_cards(html)
 
 
+def readable_text(html: str) -> str:
+    """The lines that a reader sees: no tags, comments, scripts or styles, entities decoded once, spaces collapsed."""
+    lines, position = [[]], 0
+    while markup := _MARKUP.search(html, position):
+        lines[-1].append(unescape(html[position : markup.start()]))
+        position = _REST_OF_TAG.match(html, markup.end()).end() if markup["raw"] else markup.end()
+        if (markup["tag"] or "").lower() in _LINE_TAGS:
+            lines.append([])
+    lines[-1].append(unescape(html[position:]))
+    return "\n".join(filter(None, (_WHITE_SPACE.sub(" ", "".join(parts)).strip(" ") for parts in lines)))
+
+
+def first_card_text(html: Column, card_classes: Sequence[str]) -> Column:
+    """The `readable_text` of a page's first card; null if it has none."""
+
+    @F.arrow_udf("string")
+    def read_cards(pages: pa.Array) -> pa.Array:
+        cards = (next(element_contents(page or "", card_classes), None) for page in pages.to_pylist())
+        return pa.array([card and readable_text(card) for card in cards], pa.string())
+
+    # Otherwise a filter on the result has every page read twice.
+    return read_cards.asNondeterministic()(html)
+
+
 def without_markup(html: Column) -> Column:
     """The words of a short piece of HTML: each tag and entity becomes a space."""
     return F.regexp_replace(html, r"<[^>]*>|&#?\w+;", " ")

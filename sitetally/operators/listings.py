@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date
-from sitetally.functions.html import result_cards
+from sitetally.functions.html import first_card_text, result_cards
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite, clean_name, diamond_rating, lookup_url
 from sitetally.functions.similarity import SCORERS, best_ratio, token_sort_ratio
 from sitetally.functions.text import ascii_only
@@ -92,6 +92,12 @@ def first_cards(pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame
     )
 
 
+def first_card_texts(pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
+    """The `fetch_id`, `url` and `card_text` of each page that has a result card."""
+    text = first_card_text(F.col("html"), site.card_classes).alias("card_text")
+    return fetched(pages).select("fetch_id", "url", text).where(F.col("card_text").isNotNull())
+
+
 def with_first_cards(locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
     """Give each location the first card of the latest page for its search, and a `status` saying how far that got.
 

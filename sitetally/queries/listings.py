@@ -45,6 +45,11 @@ def listing_fetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_
     return listings.search_status(_sheet(spark, data_dir), _pages(spark, data_dir), run_date)
 
 
+def listing_card_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plain text of every stored page's first result card, with the hotel's address, rating and amenities."""
+    return listings.first_card_texts(_pages(spark, data_dir))
+
+
 def listing_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first result card of every stored page, with its hotel name and rating."""
     return listings.first_cards(_pages(spark, data_dir)).drop("fetched_at")

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from sitetally.operators.listings import first_card_texts
 from sitetally.plans.exports import RATING_HEADERS, import_location_sheet
 from sitetally.queries import listings
 from sitetally.sources.sheets import LOCATION_COLUMNS, write_sheet
@@ -189,3 +190,15 @@ def test_a_sheet_survives_the_trip_through_csv(spark, tmp_path, output):
     )
     assert spark.read.parquet(f"{output}/locations").count() == len(names)
     assert spark.read.parquet(f"{output}/quarantine/locations").count() == len(rejected)
+
+
+def test_card_text_is_what_a_reader_sees(spark):
+    cards = {
+        "<p>1 <b>El</b>m<br>B&amp;B</p>": "1 Elm\nB&B",
+        "a<!-- <p> -->b<script>'<p>'</script >c<STYLE>p{}</STYLE><H3 title='>'>d</H3>": "abc\nd",
+        " Café\n&nbsp;\u2003 Roi <li> </li>&lt;br&gt;&amp;amp; &am<i>p;</i>": "Café Roi\n<br>&amp; &amp;",
+        "<img>": "",
+    }
+    pages = [fetch(str(n), f'<div class="rs_media_content">{html}</div><p>after</p>') for n, html in enumerate(cards)]
+    texts = first_card_texts(frame(spark, "listing_pages", [*pages, fetch("none", "<p>No results</p>"), fetch("x", None)]))
+    assert_rows(texts.select("fetch_id", "card_text"), zip((page["fetch_id"] for page in pages), cards.values()))
