@@ -13,13 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.conditions import Condition, all_hold
-from sitetally.functions.dates import utc_date
+from sitetally.functions.dates import midnight, utc_date
 from sitetally.functions.measures import money_total, named, total
 from sitetally.functions.urls import without_query
 from sitetally.operators.joins import lookup
 from sitetally.operators.registry import is_pending
 from sitetally.operators.sessions import HIT_COUNTERS, SESSION, build_sessions, hits_in_session
 from sitetally.operators.traffic_specs import CATALOG_DIMENSIONS, CATALOG_METRICS, TrafficSpec
+from sitetally.scratch import materialize
 
 SESSION_FIELDS = ("device", "landing_page", "visitor_id")
 HIT_FIELDS = ("page", "source", "medium", "hit_type")
@@ -70,17 +71,29 @@ def traffic_report(web_hits: DataFrame, spec: TrafficSpec = TrafficSpec()) -> Da
     return hits.where(counted).groupBy("client_id", *spec.dimensions).agg(*named(metrics, spec.metrics))
 
 
+def hits_of_sessions(web_hits: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The hits, however old, of the sessions that occur in some rows.
+
+    The session keys are stored, so that they are broadcast if they are few, and their range reaches the scan.
+    """
+    keys = materialize(sessions.select(*SESSION).distinct(), "session-keys")
+    in_range = F.col("session_id").between(*keys.agg(F.min("session_id"), F.max("session_id")).first())
+    return web_hits.where(in_range).join(keys, list(SESSION), "left_semi")
+
+
 def hits_since_marks(web_hits: DataFrame, entries: DataFrame) -> DataFrame:
     """The hits of the sessions that began after their client's earliest mark.
 
-    A session may have begun any time earlier, so the history has to be consulted, but only for its session ids.
+    A session may have begun any time earlier, so the history is consulted, but only for the recent sessions' keys.
     """
     marks = entries.groupBy("client_id").agg(F.min("mark").alias("mark"))
-    hits, is_recent = lookup(web_hits, marks, ["client_id"]), utc_date("ts") > F.col("mark")
-    earlier = hits.where(~is_recent).groupBy(*SESSION).agg(F.lit(True).alias("begun_earlier"))
-    # Spark would push an anti join below the filter on marks, and so shuffle the whole history.
-    flagged = lookup(hits.where(is_recent), earlier, SESSION, "left")
-    return flagged.where(F.col("begun_earlier").isNull()).select(*web_hits.columns)
+    earliest = entries.agg(F.min("mark")).first()[0]
+    if earliest is None:
+        return web_hits.limit(0)
+    is_recent = utc_date("ts") > F.col("mark")
+    recent = lookup(web_hits.where(F.col("ts") >= midnight(earliest)), marks, ["client_id"]).where(is_recent)
+    starts = hits_of_sessions(web_hits, recent).groupBy(*SESSION).agg(F.min("ts").alias("started_at"))
+    return lookup(recent, starts, SESSION).where(utc_date("started_at") > F.col("mark")).select(*web_hits.columns)
 
 
 def entry_reports(

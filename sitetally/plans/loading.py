@@ -33,24 +33,40 @@ class ChosenPulls(NamedTuple):
         return self.pages.where(F.col("start_row") == 0)
 
     def bodies(self, *columns: str) -> DataFrame:
-        """The given columns and the `body` of each page that has rows, once."""
+        """The given columns and the `body` of each page that has rows, as often as its response is stored.
+
+        Bodies are too large to group by, and every load keeps only the distinct rows in them anyway.
+        """
         response = ["pull_id", "response_id"]
         filled = self.pages.where(F.col("row_count") > 0)
-        return self.responses.select(*response, "body").join(filled, response).select(*columns, "body").distinct()
+        return self.responses.select(*response, "body").join(filled, response).select(*columns, "body")
+
+
+def in_range_of(pulls: DataFrame, responses: DataFrame) -> DataFrame:
+    """The responses within the range of some pull ids. Those rise with time, so the scan can skip older files."""
+    return responses.where(F.col("pull_id").between(*pulls.agg(F.min("pull_id"), F.max("pull_id")).first()))
 
 
 def choose_pulls(
     candidates: DataFrame, responses: DataFrame, feed: str, choose: Callable[[DataFrame], DataFrame]
 ) -> ChosenPulls:
-    """Check some of a feed's pulls, and keep those that `choose` returns when given the complete ones."""
-    candidates = materialize(candidates, f"{feed}-pulls")
-    # Pull ids rise with time, so their range lets the scan skip the files of old responses.
-    lowest, highest = candidates.agg(F.min("pull_id"), F.max("pull_id")).first()
-    recent = responses.where(F.col("pull_id").between(lowest, highest))
+    """Check a stored table of a feed's pulls, and keep those that `choose` returns when given the complete ones."""
     check = walk_pulls if feed == SEARCH else count_pulls
-    checked = check(candidates, recent.join(candidates.select("pull_id"), "pull_id", "left_semi"))
+    checked = check(candidates, responses.join(candidates.select("pull_id"), "pull_id", "left_semi"))
     pages = lookup(checked.pages, choose(checked.pulls.where("complete")), ["pull_id"])
-    return ChosenPulls(materialize(pages, f"{feed}-pages"), recent)
+    return ChosenPulls(materialize(pages, f"{feed}-pages"), responses)
+
+
+def for_pending_days(responses: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
+    """The responses for days after the earliest mark, by literal bounds that reach the scan."""
+    earliest = entries.agg(F.min("mark")).first()[0] or run_date
+    return responses.where((F.col("report_date") > earliest) & (F.col("report_date") < run_date))
+
+
+def until_first_gap(days: DataFrame) -> DataFrame:
+    """Of one row for each entry and `date` after its `mark`, those that follow the mark without a missing day."""
+    day_number = F.row_number().over(Window.partitionBy(*DAILY_ENTRY).orderBy("date"))
+    return days.withColumn("day_number", day_number).where("day_number = datediff(date, mark)").drop("day_number")
 
 
 def daily_pulls(entries: DataFrame, responses: DataFrame, feed: str, run_date: date) -> ChosenPulls:
@@ -60,30 +76,25 @@ def daily_pulls(entries: DataFrame, responses: DataFrame, feed: str, run_date: d
     """
 
     def latest_until_first_gap(complete: DataFrame) -> DataFrame:
-        # Rows are one per day, so a day follows the mark without a gap if its number equals its distance.
-        day_number = F.row_number().over(Window.partitionBy(*DAILY_ENTRY).orderBy("date"))
-        return (
-            complete.groupBy(*entries.columns, "date")
-            .agg(F.max("pull_id").alias("pull_id"))
-            .withColumn("day_number", day_number)
-            .where(F.col("day_number") == F.datediff("date", "mark"))
-            .drop("day_number")
-        )
+        return until_first_gap(complete.groupBy(*entries.columns, "date").agg(F.max("pull_id").alias("pull_id")))
 
     responses = of_feed(responses, feed)
+    # A pull's first response says what it is for, so all responses of the possible pulls are read.
+    responses = in_range_of(for_pending_days(responses, entries, run_date), responses)
     # All search pulls go to one table, whatever they call it.
     keys = ["client_id"] if feed == SEARCH else list(DAILY_ENTRY)
     requests = pull_requests(responses, ["page_size", *keys, "report_date"]).withColumnRenamed("report_date", "date")
     pending = lookup(requests, entries, keys).where(is_pending(F.col("date"), run_date))
-    return choose_pulls(pending, responses, feed, latest_until_first_gap)
+    return choose_pulls(materialize(pending, f"{feed}-pulls"), responses, feed, latest_until_first_gap)
 
 
 def daily_outcome(entries: DataFrame, days: DataFrame, counts: DataFrame, run_date: date) -> DataFrame:
     """Each entry's `status`, `error_date`, `detail`, `days_loaded`, `rows_loaded` and `new_mark`, stored.
 
-    Entries bring `cannot_start`, a reason to fail before any day, and `cannot_pull`, a reason why they have no
+    Entries may bring `cannot_start`, a reason to fail before any day, and `cannot_pull`, a reason why they have no
     pulls. An entry that fails keeps its mark, even if its earlier days were published.
     """
+    entries = entries.withColumns(dict.fromkeys({"cannot_start", "cannot_pull"} - set(entries.columns), F.lit(None)))
     loaded = days.groupBy(*DAILY_ENTRY).agg(F.count("*").alias("days_loaded"))
     next_day = F.date_add("mark", F.col("days_loaded").cast("int") + 1)
     cannot_start = F.when(F.col("mark").isNull(), "bad_mark").otherwise(F.col("cannot_start"))

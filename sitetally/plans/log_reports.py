@@ -5,12 +5,10 @@ These jobs keep tables and marks of their own, so they can share an output folde
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
-from functools import partial
-from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.functions.text import translated
@@ -25,22 +23,12 @@ from sitetally.operators.registry import (
     runnable_traffic_entries,
     search_entries,
 )
-from sitetally.operators.rows import collect_definitions, stamp_lineage
+from sitetally.operators.rows import stamp_lineage
 from sitetally.operators.search import between_days, pending_page_performance
 from sitetally.operators.traffic_specs import TrafficSpec, report_definitions, spec_from_definition
-from sitetally.parallel import run_together
-from sitetally.plans.rank_load import rejections, table_fields
-from sitetally.plans.store import (
-    JobStore,
-    Published,
-    advance_marks,
-    complete_rows,
-    count_rows,
-    error_rows,
-    in_table,
-    publish_targets,
-    read_targets,
-)
+from sitetally.plans.rank_load import listed_fields, rejections
+from sitetally.plans.store import JobStore, Published, advance_marks, complete_rows, count_rows, error_rows, in_table
+from sitetally.plans.targets import Targets, definition_groups, stack_groups
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
@@ -55,21 +43,26 @@ def _publish(
     store: JobStore,
     marks: DataFrame,
     rows: DataFrame,
-    columns: Mapping[str, Sequence[str]],
+    definitions: DataFrame,
+    columns_of: Callable[[Row], Sequence[str]],
     errors: DataFrame,
     period: str = "date",
 ) -> Published:
-    """Stage report rows, publish each table with its `columns`, log the counts and `errors`, and move the marks.
+    """Stage report rows, publish each defined table with its columns, log the counts and `errors`, and move the marks.
 
     `marks` has each entry's key and its `mark`. Only the entry-periods that occur in `rows` are replaced.
     """
+
+    def to_table(definition: Row, staged_rows: DataFrame) -> DataFrame:
+        return staged_rows.select(*dict.fromkeys(columns_of(definition)))
+
     entry = tuple(marks.drop("mark").columns)
     staged = materialize(rows, "report-rows", partition_by="sql_table_name")
-    layouts = {name: methodcaller("select", *dict.fromkeys(kept)) for name, kept in columns.items()}
-    tables = publish_targets(store, staged, staged.select(*entry, period).distinct(), layouts, period)
+    targets = Targets(store, definitions, staged, staged.select(*entry, period).distinct(), period, to_table)
+    targets.publish()
     counts = count_rows(staged, entry, period)
     store.log(stack([complete_rows(counts), errors]))
-    return Published(store, tables, advance_marks(marks, counts, entry), partial(read_targets, tables, staged)).commit()
+    return Published(store, targets, advance_marks(marks, counts, entry), targets.read).commit()
 
 
 def _bad_marks(entries: DataFrame, run_date: date) -> DataFrame:
@@ -84,18 +77,20 @@ def report_search(inputs: Inputs, output: str, run_date: date) -> Published:
     recent = inputs["search_log"].where(_pending_span(entries, "mark", run_date))
     rows = stamp_lineage(pending_page_performance(recent, entries, run_date), run_date)
     errors = _bad_marks(entries, run_date)
-    return _publish(store, entries, in_table(rows, SEARCH_TABLE), {SEARCH_TABLE: rows.columns}, errors)
+    only_table = in_table(inputs.spark.range(1), SEARCH_TABLE)
+    return _publish(store, entries, in_table(rows, SEARCH_TABLE), only_table, lambda _: rows.columns, errors)
 
 
-def read_catalog(catalog: DataFrame) -> tuple[dict[str, TrafficSpec], dict[str, str]]:
-    """By table name: the catalog's usable reports, and what is wrong with each of the others."""
-    specs, problems = {}, {}
-    for definition in collect_definitions(report_definitions(catalog)):
-        try:
-            specs[definition.sql_table_name] = spec_from_definition(definition)
-        except ValueError as problem:
-            problems[definition.sql_table_name] = str(problem)
-    return specs, problems
+def read_catalog(catalog: DataFrame) -> Iterator[tuple[dict[str, TrafficSpec], dict[str, str]]]:
+    """For one group of tables after the other, by name: the usable reports, and what is wrong with the others."""
+    for group in definition_groups(report_definitions(catalog)):
+        specs, problems = {}, {}
+        for definition in group:
+            try:
+                specs[definition.sql_table_name] = spec_from_definition(definition)
+            except ValueError as problem:
+                problems[definition.sql_table_name] = str(problem)
+        yield specs, problems
 
 
 def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
@@ -103,22 +98,26 @@ def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
 
     Conflicting and unreadable definitions are logged as errors.
     """
-    store = JobStore(inputs.spark, output, "traffic_reports")
-    specs, problems = read_catalog(inputs["traffic_catalog"])
+
+    def columns_of(definition: Row) -> list[str]:
+        spec = spec_from_definition(definition)
+        return ["client_id", "date", *spec.dimensions, *spec.metrics]
+
+    def as_rows(problems: Mapping[str, str]) -> DataFrame:
+        detail = translated(F.col("sql_table_name"), problems).cast("string").alias("detail")
+        return catalog.select("sql_table_name", detail).dropna().distinct()
+
+    store, catalog = JobStore(inputs.spark, output, "traffic_reports"), inputs["traffic_catalog"]
+    unreadable = stack_groups(as_rows(problems) for _, problems in read_catalog(catalog))
+    definitions = report_definitions(catalog).join(unreadable, "sql_table_name", "left_anti")
     entries = runnable_traffic_entries(store.current_registry(inputs)).select(*DAILY_ENTRY, "mark")
-    is_defined = F.col("sql_table_name").isin(list(specs))
-    defined = entries.where(is_defined)
-    problem = translated(F.col("sql_table_name"), problems).alias("detail")
-    unusable = stack(
-        [
-            inputs["traffic_catalog"].select("sql_table_name", problem).dropna().distinct(),
-            entries.where(~is_defined).withColumn("detail", F.lit("unknown_table")),
-        ]
-    )
+    defined = materialize(entries.join(definitions, "sql_table_name", "left_semi"), "traffic-entries")
+    unknown = entries.join(defined, list(DAILY_ENTRY), "left_anti").withColumn("detail", F.lit("unknown_table"))
+    unusable = error_rows(stack([unreadable, unknown]).withColumn("date", F.lit(run_date)))
+
     recent = materialize(traffic.hits_since_marks(inputs["web_hits"].drop("received_at"), defined), "recent-hits")
-    columns = {name: ["client_id", "date", *spec.dimensions, *spec.metrics] for name, spec in specs.items()}
-    errors = stack([error_rows(unusable.withColumn("date", F.lit(run_date))), _bad_marks(defined, run_date)])
-    return _publish(store, entries, traffic.entry_reports(recent, defined, specs, run_date), columns, errors)
+    rows = stack_groups(traffic.entry_reports(recent, defined, specs, run_date) for specs, _ in read_catalog(catalog))
+    return _publish(store, entries, rows, definitions, columns_of, stack([unusable, _bad_marks(defined, run_date)]))
 
 
 def report_ranks(
@@ -134,15 +133,14 @@ def report_ranks(
     registered = of_datasets(rank_entries(store.current_registry(inputs), run_date), [dataset])
     entries = materialize(parse_filters(registered).withColumn("status", checked), "rank-entries")
     due = entries.where(status == "due")
-    span, targets = run_together(
-        inputs.spark, [partial(_pending_span, due, "first_day", run_date), partial(table_fields, entries)]
-    )
+    span = _pending_span(due, "first_day", run_date)
     report = ranks.entry_reports(inputs["rank_observations"].where(span), inputs["keyword_groups"], due, dataset, rules)
     rows = stamp_lineage(report, run_date)
     always = rows.drop("sql_table_name", *MEASURE_TYPES[dataset]).columns
-    columns = {
-        target.sql_table_name: [*always, *(name for name in MEASURE_TYPES[dataset] if name in target.measures)]
-        for target in targets
-    }
+
+    def columns_of(fields: Row) -> list[str]:
+        return [*always, *(name for name in MEASURE_TYPES[dataset] if name in fields.measures)]
+
     rows = rows.select("sql_table_name", *always, *MEASURE_TYPES[dataset])
-    return _publish(store, entries.select(*RANK_ENTRY, "mark"), rows, columns, rejections(entries, run_date), TIME)
+    marks, definitions = entries.select(*RANK_ENTRY, "mark"), listed_fields(entries, "sql_table_name")
+    return _publish(store, marks, rows, definitions, columns_of, rejections(entries, run_date), TIME)

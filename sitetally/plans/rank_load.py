@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.flatten import flatten_rank_pages
@@ -22,9 +22,9 @@ from sitetally.operators.rank_specs import (
     spec_fields,
 )
 from sitetally.operators.registry import of_datasets, rank_entries, with_marks
-from sitetally.operators.rows import collect_definitions, hash_bucket, stamp_lineage
+from sitetally.operators.rows import hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import ChosenPulls, choose_pulls
+from sitetally.plans.loading import ChosenPulls, choose_pulls, in_range_of
 from sitetally.plans.store import (
     LOAD_STAMPS,
     JobStore,
@@ -33,29 +33,28 @@ from sitetally.plans.store import (
     complete_rows,
     count_rows,
     error_rows,
-    publish_targets,
-    read_targets,
 )
+from sitetally.plans.targets import Targets
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table
 
 REGISTRY_BUCKETS = 8
+LOOK_BACK_GROWTH = 8
 
 _PAGE_CONTEXT = (*RANK_ENTRY, "pull_id", "grain", "first_day", "last_day", "spec_fields")
 _WORKING_COLUMNS = (*_PAGE_CONTEXT, "body", "element", "reason")
 
 
-def table_fields(entries: DataFrame) -> list[Row]:
-    """For each table of the valid entries, the sorted `dimensions` and `measures` that any of their specs lists."""
+def listed_fields(entries: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the sorted `dimensions` and `measures` that the spec of any valid entry lists."""
     lists = ("dimensions", "measures")
-    fields = (
+    return (
         entries.where(F.col("status").isin("due", "current"))
-        .select("sql_table_name", F.inline_outer(F.arrays_zip(*lists)))
-        .groupBy("sql_table_name")
+        .select(*keys, F.inline_outer(F.arrays_zip(*lists)))
+        .groupBy(*keys)
         .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in lists))
     )
-    return collect_definitions(fields)
 
 
 def rejections(entries: DataFrame, run_date: date) -> DataFrame:
@@ -64,14 +63,21 @@ def rejections(entries: DataFrame, run_date: date) -> DataFrame:
     return error_rows(rejected.select(*RANK_ENTRY, F.lit(run_date).alias("date"), F.col("status").alias("detail")))
 
 
-def _to_table_columns(fields: Row, columns: Mapping[str, RankColumn], rows: DataFrame) -> DataFrame:
+def _to_table_columns(columns: Mapping[str, RankColumn], fields: Row, rows: DataFrame) -> DataFrame:
     ordered = dict.fromkeys([*sorted({*fields.dimensions, TIME}), *fields.measures])
     names = [columns[field].name for field in ordered]
     return rows.select(*LINEAGE_COLUMNS, *names).withColumnsRenamed(LINEAGE_COLUMNS)
 
 
-def _latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
-    """The latest complete pull of each due entry that has one."""
+def _to_working_columns(_: Row, stored: DataFrame) -> DataFrame:
+    return stored.withColumnsRenamed({stored_name: name for name, stored_name in LINEAGE_COLUMNS.items()})
+
+
+def latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
+    """The latest complete pull of each due entry that has one.
+
+    Each entry's newest pull is checked first. Only if that is incomplete are older ones parsed, in growing steps.
+    """
 
     def latest_of_entry(complete: DataFrame) -> DataFrame:
         newest = complete.groupBy(*RANK_ENTRY).agg(F.max("pull_id").alias("pull_id"))
@@ -79,7 +85,16 @@ def _latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
 
     responses = of_feed(responses, RANK)
     asked = pull_requests(responses, [*RANK_ENTRY, "page_size"]).join(due, list(RANK_ENTRY), "left_semi")
-    return choose_pulls(asked, responses, RANK, latest_of_entry)
+    newest_first = Window.partitionBy(*RANK_ENTRY).orderBy(F.desc("pull_id"))
+    unchecked = materialize(asked.withColumn("age", F.row_number().over(newest_first)), "rank-pulls")
+    steps, oldest = [], 1
+    while not steps or not unchecked.isEmpty():
+        candidates = unchecked.where(F.col("age") <= oldest)
+        steps.append(choose_pulls(candidates, in_range_of(candidates, responses), RANK, latest_of_entry))
+        unchecked = unchecked.where(F.col("age") > oldest).join(steps[-1].pulls, list(RANK_ENTRY), "left_anti")
+        oldest *= LOOK_BACK_GROWTH
+    pages = stack(step.pages for step in steps)
+    return steps[0] if len(steps) == 1 else ChosenPulls(pages, in_range_of(pages, responses))
 
 
 def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
@@ -113,34 +128,23 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     registered = rank_entries(store.current_registry(inputs), run_date)
     entries = materialize(of_datasets(registered, datasets), "rank-entries")
     due = entries.where(F.col("status") == "due")
-    targets, chosen = run_together(
-        spark, [partial(table_fields, entries), partial(_latest_pulls, due, inputs["report_responses"])]
-    )
-    columns = field_columns(
-        (field for target in targets for field in target.dimensions),
-        (field for target in targets for field in target.measures),
-        _WORKING_COLUMNS,
+    fields, chosen = run_together(
+        spark, [listed_fields(entries).first, partial(latest_pulls, due, inputs["report_responses"])]
     )
+    columns = field_columns(fields.dimensions, fields.measures, _WORKING_COLUMNS)
     staged = _stage(chosen, columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
-    layouts = {target.sql_table_name: partial(_to_table_columns, target, columns) for target in targets}
     scope = accepted.select(*RANK_ENTRY, TIME).distinct().withColumnsRenamed(LINEAGE_COLUMNS)
-    tables, _ = run_together(
-        spark,
-        [
-            partial(publish_targets, store, accepted, scope, layouts, TIME),
-            partial(_set_aside, staged, chosen.pulls, output),
-        ],
-    )
+    definitions, to_table = listed_fields(entries, "sql_table_name"), partial(_to_table_columns, columns)
+    targets = Targets(store, definitions, accepted, scope, TIME, to_table, _to_working_columns)
+    run_together(spark, [targets.publish, partial(_set_aside, staged, chosen.pulls, output)])
     counts = count_rows(accepted, RANK_ENTRY, TIME)
     not_pulled = due.join(chosen.pulls, list(RANK_ENTRY), "left_anti").withColumn("status", F.lit("no_complete_pull"))
     store.log(stack([complete_rows(counts), rejections(entries, run_date), rejections(not_pulled, run_date)]))
 
     outcome = advance_marks(entries.select(*RANK_ENTRY, "status", "mark"), counts, RANK_ENTRY)
-    working_names = {stored: name for name, stored in LINEAGE_COLUMNS.items()}
-    read = partial(read_targets, tables, accepted, lambda _, stored: stored.withColumnsRenamed(working_names))
-    return Published(store, tables, outcome, read)
+    return Published(store, targets, outcome, targets.read)
 
 
 def load_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequence[str] = DATASETS) -> Published:

@@ -8,13 +8,15 @@ from pyspark.sql.types import StructType
 
 from sitetally.operators.flatten import clean_search_rows
 from sitetally.operators.pulls import SEARCH, of_feed, pull_requests
-from sitetally.plans.loading import choose_pulls
+from sitetally.parallel import run_together
+from sitetally.plans.loading import choose_pulls, in_range_of
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
 
 _DAY = ("client_id", "date")
 _VERSION = "client_id bigint, date date, pull_id bigint"
+_PAGES = "client_id bigint, date date, pagepath string"
 _ROWS = f"{_VERSION}, pagepath string, clicks bigint, impressions bigint, ctr double, position double, change string"
 
 
@@ -37,10 +39,9 @@ def _versions_to_write(complete: DataFrame) -> DataFrame:
     return days.select(*_DAY, F.explode("versions").alias("restates", "pull_id"))
 
 
-def _restate(table: Table, rows: DataFrame, days: DataFrame) -> None:
-    page = [*_DAY, "pagepath"]
-    known = table.read_partitions_of(days).join(days, list(_DAY), "left_semi").select(*page).distinct()
-    changes = rows.join(known.withColumn("change", F.lit("updated")), page, "left").fillna({"change": "added"})
+def _restate(table: Table, first_pages: Table, rows: DataFrame, days: DataFrame) -> None:
+    known = first_pages.read_partitions_of(days).withColumn("change", F.lit("updated"))
+    changes = rows.join(known, first_pages.schema.names, "left").fillna({"change": "added"})
     table.replace(materialize(changes.select(*table.schema.names), "restated"), days)
 
 
@@ -48,17 +49,27 @@ def merge_restatements(inputs: Inputs, output: str) -> Table:
     """Keep a table of every client-day ever pulled completely, at its latest version, whatever the marks say.
 
     A day that is not in the table yet is published as first pulled. A later pull then replaces the whole day, and
-    `change` says whether each of its pages was `updated` or `added`; days with one version are `kept`. The pulls
-    merged are noted last, like marks, and are not read again.
+    `change` says whether each of its pages was `updated` or `added` since that first version, whose pages are kept
+    in `search_first_pages`; days with one version are `kept`. The pulls merged are noted last, like marks, and are
+    not read again.
     """
     table = Table(inputs.spark, f"{output}/search_versions", StructType.fromDDL(_ROWS), "date")
+    first_pages = Table(inputs.spark, f"{output}/search_first_pages", StructType.fromDDL(_PAGES), "date")
     merged = Log(inputs.spark, f"{output}/marks/search_versions", StructType.fromDDL(_VERSION))
     responses = of_feed(inputs["report_responses"], SEARCH)
-    chosen = choose_pulls(_unseen_pulls(responses, merged.read()), responses, SEARCH, _versions_to_write)
+    unseen = materialize(_unseen_pulls(responses, merged.read()), "search-pulls")
+    chosen = choose_pulls(unseen, in_range_of(unseen, responses), SEARCH, _versions_to_write)
     staged = materialize(clean_search_rows(chosen.bodies(*_DAY, "pull_id", "restates")), "search-versions")
 
     first_versions = staged.where("NOT restates").drop("restates").withColumn("change", F.lit("kept"))
-    table.replace(first_versions, chosen.pulls.where("NOT restates").select(*_DAY))
-    _restate(table, staged.where("restates"), chosen.pulls.where("restates").select(*_DAY))
+    new_days = chosen.pulls.where("NOT restates").select(*_DAY)
+    run_together(
+        inputs.spark,
+        [
+            lambda: table.replace(first_versions, new_days),
+            lambda: first_pages.replace(first_versions.select(*first_pages.schema.names).distinct(), new_days),
+        ],
+    )
+    _restate(table, first_pages, staged.where("restates"), chosen.pulls.where("restates").select(*_DAY))
     merged.append(chosen.pulls)
     return table

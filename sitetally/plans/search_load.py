@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.operators.flatten import clean_search_rows
@@ -12,7 +13,7 @@ from sitetally.operators.pulls import SEARCH
 from sitetally.operators.registry import DAILY_ENTRY, SEARCH_TABLE, search_entries
 from sitetally.operators.rows import stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import daily_outcome, daily_pulls, failures
+from sitetally.plans.loading import ChosenPulls, daily_outcome, daily_pulls, failures
 from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, in_table
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
@@ -20,6 +21,12 @@ from sitetally.sources.inputs import Inputs
 _DAY = ("client_id", "date")
 
 
+def loaded_pages(chosen: ChosenPulls) -> DataFrame:
+    """Audit rows for the pages with rows. A page starts where those before it end, which gives the running total."""
+    pages = chosen.pages.withColumn("rows_so_far", F.col("start_row") + F.col("row_count"))
+    return complete_rows(pages.where(F.col("row_count") > 0))
+
+
 def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each client's pending days, without moving any mark."""
     store = JobStore(inputs.spark, output, SEARCH)
@@ -29,18 +36,14 @@ def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
 
     table = store.table(SEARCH_TABLE, staged.schema, "date")
     counts = count_rows(in_table(staged, SEARCH_TABLE), DAILY_ENTRY)
-    no_obstacles = entries.withColumns(dict.fromkeys(("cannot_start", "cannot_pull"), F.lit(None)))
     _, outcome = run_together(
         inputs.spark,
         [
             lambda: table.replace(staged, chosen.pulls.select(*_DAY)),
-            lambda: daily_outcome(no_obstacles, chosen.pulls, counts, run_date),
+            lambda: daily_outcome(entries, chosen.pulls, counts, run_date),
         ],
     )
-
-    # A search page starts where the rows before it end, so the running total needs no window.
-    pages = chosen.pages.withColumn("rows_so_far", F.col("start_row") + F.col("row_count"))
-    store.log(stack([complete_rows(pages.where(F.col("row_count") > 0)), failures(outcome)]))
+    store.log(stack([loaded_pages(chosen), failures(outcome)]))
     return Published(store, {SEARCH_TABLE: table}, outcome, lambda: in_table(table.read(), SEARCH_TABLE))
 
 

@@ -12,23 +12,21 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally.naming import folder_name
-from sitetally.operators.joins import stack
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY
 from sitetally.operators.registry import DAILY_ENTRY, mark, with_marks
 from sitetally.operators.rows import latest
-from sitetally.parallel import run_together
-from sitetally.scratch import materialize
+from sitetally.scratch import exists, materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
 
@@ -47,6 +45,8 @@ FEED_OF_JOB = {
     "keyword_reports": RANK,
     "keywordgroup_reports": RANK,
 }
+# There is also a job for each search report by other dimensions, whose name begins with this.
+SEARCH_REPORT_PREFIX = "search_by"
 
 _ENTRY_KEYS = {SEARCH: ("client_id",), TRAFFIC: DAILY_ENTRY, RANK: RANK_ENTRY}
 _RUN = "run_id string, logged_at timestamp"
@@ -66,11 +66,14 @@ class JobStore:
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def table(self, name: str, schema: StructType, partition_by: str) -> Table:
-        return Table(self.spark, f"{self.output}/{self.job}/{folder_name(name)}", schema, partition_by, LOAD_STAMPS)
+        return Table(self.spark, self._path_of(name), schema, partition_by, LOAD_STAMPS)
+
+    def has_table(self, name: str) -> bool:
+        return exists(self.spark, self._path_of(name))
 
     def current_registry(self, inputs: Inputs) -> DataFrame:
         """The job's registry, with each entry's stored mark as its `last_pull_date` if that is later or was rewound."""
-        feed = FEED_OF_JOB[self.job]
+        feed = SEARCH if self.job.startswith(SEARCH_REPORT_PREFIX) else FEED_OF_JOB[self.job]
         registry = inputs[f"{feed}_registry"]
         if not self._marks.exists():
             return registry
@@ -95,6 +98,9 @@ class JobStore:
         """This run's rows of the audit log."""
         return self._audit.read().where(F.col("run_id") == self.run_id)
 
+    def _path_of(self, table: str) -> str:
+        return f"{self.output}/{self.job}/{folder_name(table)}"
+
     def _of_this_run(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"run_id": F.lit(self.run_id), "logged_at": F.current_timestamp()})
 
@@ -107,13 +113,17 @@ class JobStore:
         return Log(self.spark, f"{self.output}/audit_log/feed={self.job}", StructType.fromDDL(_AUDIT))
 
 
+class TablesByName(Protocol):
+    def __getitem__(self, name: str, /) -> Table: ...
+
+
 @dataclass(frozen=True)
 class Published:
     """A run whose rows are in its tables. Until `commit`, the next run will do the same work again."""
 
     store: JobStore
     # The target tables by name, including those that received nothing in this run.
-    tables: Mapping[str, Table]
+    tables: TablesByName
     # One row per entry, with its `mark` before the run and its `new_mark`.
     outcome: DataFrame
     # Reads all target tables as one DataFrame, with `sql_table_name`.
@@ -129,39 +139,6 @@ def in_table(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("sql_table_name", F.lit(name))
 
 
-def read_targets(
-    tables: Mapping[str, Table], like: DataFrame, reshape: Callable[[str, DataFrame], DataFrame] = lambda _, rows: rows
-) -> DataFrame:
-    """All rows of the tables, reshaped into the columns of the staged rows that they came from."""
-
-    def read(name: str) -> DataFrame:
-        return in_table(reshape(name, tables[name].read()), name)
-
-    return stack([like.limit(0), *run_together(like.sparkSession, (partial(read, name) for name in tables))])
-
-
-def publish_targets(
-    store: JobStore,
-    staged: DataFrame,
-    scope: DataFrame,
-    layouts: Mapping[str, Callable[[DataFrame], DataFrame]],
-    partition_by: str,
-) -> dict[str, Table]:
-    """Move staged rows into the table that each names in `sql_table_name`, replacing the keys in `scope`.
-
-    `layouts` gives, for each table, the function that shapes staged rows into its columns.
-    """
-
-    def publish(name: str) -> Table:
-        is_target = F.col("sql_table_name") == name
-        rows = layouts[name](staged.where(is_target))
-        table = store.table(name, rows.schema, partition_by)
-        table.replace(rows, scope.where(is_target).drop("sql_table_name"))
-        return table
-
-    return dict(zip(layouts, run_together(store.spark, (partial(publish, name) for name in layouts))))
-
-
 def error_rows(failed: DataFrame) -> DataFrame:
     """Audit rows for entries that failed on `date`."""
     counts = dict.fromkeys(("start_row", "row_count", "rows_so_far"), F.lit(0))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -14,42 +13,39 @@ from sitetally.operators.flatten import flatten_traffic_pages
 from sitetally.operators.joins import stack
 from sitetally.operators.pulls import TRAFFIC
 from sitetally.operators.registry import DAILY_ENTRY, traffic_entries
-from sitetally.operators.rows import collect_definitions
 from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.parallel import run_together
 from sitetally.plans.loading import daily_outcome, daily_pulls, failures
-from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, publish_targets, read_targets
+from sitetally.plans.store import JobStore, Published, complete_rows, count_rows
+from sitetally.plans.targets import Targets
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
 _ORIGIN = ("client_id", "site_url", "date")
 
 
-@dataclass(frozen=True)
-class _Layout:
-    """The columns of one target table, named after the catalog's lists: `ga:sessions` becomes `ga_sessions`."""
+def _column_names(definition: Row) -> tuple[list[str], list[str]]:
+    """A table's dimension and metric columns, named after the catalog's lists: `ga:sessions` becomes `ga_sessions`."""
+    names = unique_column_names([*definition.dimensions, *definition.metrics], (*_ORIGIN, "sql_table_name"))
+    return names[: len(definition.dimensions)], names[len(definition.dimensions) :]
 
-    dimensions: list[str]
-    metrics: list[str]
 
-    @classmethod
-    def of(cls, definition: Row) -> _Layout:
-        names = unique_column_names([*definition.dimensions, *definition.metrics], (*_ORIGIN, "sql_table_name"))
-        return cls(names[: len(definition.dimensions)], names[len(definition.dimensions) :])
+def _to_columns(definition: Row, rows: DataFrame) -> DataFrame:
+    dimensions, metrics = _column_names(definition)
+    return rows.selectExpr(
+        *_ORIGIN,
+        *(f"get(dimension_values, {index}) AS `{name}`" for index, name in enumerate(dimensions)),
+        *(f"get(metric_values, {index}) AS `{name}`" for index, name in enumerate(metrics)),
+    )
 
-    def to_columns(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *_ORIGIN,
-            *(F.get("dimension_values", index).alias(name) for index, name in enumerate(self.dimensions)),
-            *(F.get("metric_values", index).alias(name) for index, name in enumerate(self.metrics)),
-        )
 
-    def to_arrays(self, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            *_ORIGIN,
-            F.array(*self.dimensions).cast("array<string>").alias("dimension_values"),
-            F.array(*self.metrics).cast("array<double>").alias("metric_values"),
-        )
+def _to_arrays(definition: Row, rows: DataFrame) -> DataFrame:
+    dimensions, metrics = _column_names(definition)
+    return rows.select(
+        *_ORIGIN,
+        F.array(*dimensions).cast("array<string>").alias("dimension_values"),
+        F.array(*metrics).cast("array<double>").alias("metric_values"),
+    )
 
 
 def _entries_to_load(registry: DataFrame, inputs: Inputs) -> DataFrame:
@@ -66,36 +62,23 @@ def _entries_to_load(registry: DataFrame, inputs: Inputs) -> DataFrame:
     return materialize(entries, "traffic-entries")
 
 
-def _layouts(catalog: DataFrame) -> dict[str, _Layout]:
-    definitions = collect_definitions(report_definitions(catalog).where(~F.col("conflicting")))
-    return {definition.sql_table_name: _Layout.of(definition) for definition in definitions}
-
-
 def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each ready entry's pending days, without moving any mark. An entry fails on its own."""
     spark = inputs.spark
     store = JobStore(spark, output, TRAFFIC)
-    registry = store.current_registry(inputs)
-    entries, layouts = run_together(
-        spark, [partial(_entries_to_load, registry, inputs), partial(_layouts, inputs["traffic_catalog"])]
-    )
+    entries = _entries_to_load(store.current_registry(inputs), inputs)
     ready = entries.where(F.coalesce("cannot_start", "cannot_pull").isNull()).drop("cannot_start", "cannot_pull")
     chosen = daily_pulls(ready, inputs["report_responses"], TRAFFIC, run_date)
     rows = flatten_traffic_pages(chosen.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
     staged = materialize(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
 
-    shapes = {name: layout.to_columns for name, layout in layouts.items()}
+    definitions = report_definitions(inputs["traffic_catalog"]).where(~F.col("conflicting"))
+    days = chosen.pulls.select(*DAILY_ENTRY, "date")
+    targets = Targets(store, definitions, staged, days, "date", _to_columns, _to_arrays)
     counts = count_rows(staged, DAILY_ENTRY)
-    tables, outcome = run_together(
-        spark,
-        [
-            partial(publish_targets, store, staged, chosen.pulls.select(*DAILY_ENTRY, "date"), shapes, "date"),
-            partial(daily_outcome, entries, chosen.pulls, counts, run_date),
-        ],
-    )
+    _, outcome = run_together(spark, [targets.publish, partial(daily_outcome, entries, days, counts, run_date)])
     store.log(stack([complete_rows(counts), failures(outcome)]))
-    read = partial(read_targets, tables, staged, lambda name, stored: layouts[name].to_arrays(stored))
-    return Published(store, tables, outcome, read)
+    return Published(store, targets, outcome, targets.read)
 
 
 def load_traffic(inputs: Inputs, output: str, run_date: date) -> Published:

@@ -1,17 +1,24 @@
 """The loads on small inputs: what they store, and that running them again is safe."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from sitetally.operators.registry import search_entries
+from sitetally.plans import rank_load, targets
 from sitetally.plans.feeds import load_feeds, summarize_tables
+from sitetally.plans.loading import daily_pulls, for_pending_days
+from sitetally.plans.log_reports import report_traffic
 from sitetally.plans.rank_load import load_ranks, publish_ranks, update_registry_copy
 from sitetally.plans.restatements import merge_restatements
 from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.traffic_load import load_traffic
 from sitetally.sources.inputs import Inputs
-from tests.building import RUN_DATE, day, listing, rank_entry, response, search_client, search_pull, write_inputs
-from tests.comparing import assert_rows
+from sitetally.sources.tables import Log
+from sitetally.streaming.job import session_settings
+from tests.building import RUN_DATE, day, hit, listing, rank_entry, response, search_client, search_pull, write_inputs
+from tests.comparing import assert_rows, executed_plan
 
 JAN_31, FEB_1, FEB_2 = day("2021-01-31"), day("2021-02-01"), day("2021-02-02")
 
@@ -213,3 +220,85 @@ def test_running_all_feeds_again_changes_no_rows(spark, data_dir, output):
     for feed, run in load_feeds(inputs, output, RUN_DATE, reversed(first)).items():
         assert_rows(run.read(), first[feed])
     assert spark.read.parquet(f"{output}/audit_log").select("feed", "run_id").distinct().count() == 6
+
+
+def rank_pull(pull_id, keyword, total=1, **columns):
+    body = {"total": total, "values": [{"time": 202104, "keyword": keyword}]}
+    return response(pull_id, 0, body, **{"feed": "rank", "account_id": "a", "sql_table_name": "ranks"} | columns)
+
+
+def test_any_number_of_tables_is_loaded_one_group_at_a_time(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(targets, "GROUP_TABLES", 2)
+    names = [f"table{number}" for number in range(5)]
+    entry = {"client_id": 1, "account_profile": "WP-5-1=77", "last_pull_date": "2021-02-01"}
+    daily = {"totalResults": 1, "rows": [["cpc", "1"]]}
+    inputs = write_inputs(
+        spark,
+        tmp_path,
+        rank_registry=[rank_entry("2021-01-18", sql_table_name=name) for name in [*names, "idle"]],
+        traffic_registry=[entry | {"sql_table_name": name} for name in names],
+        traffic_catalog=[{"sql_table_name": name, "dimensions": "ga:medium", "metrics": "ga:sessions"} for name in names],
+        list_responses=[listing("profiles", {"items": [{"id": 77}]}, account_id="5", property_id="WP-5-1")],
+        web_hits=[hit("2021-02-02")],
+        report_responses=[
+            *(rank_pull(n, name, sql_table_name=name) for n, name in enumerate(names)),
+            *(response(9 + n, 0, daily, feed="traffic", sql_table_name=names[n], report_date=FEB_2) for n in range(5)),
+        ],
+    )
+    for load in (load_ranks, load_traffic, report_traffic):
+        assert_rows(load(inputs, output, RUN_DATE).read().select("sql_table_name"), zip(names))
+    assert not Path(output, "rank", "idle").exists()
+
+
+def test_a_malformed_newer_pull_leaves_the_good_one_loaded(spark, tmp_path, output):
+    broken = response(2, 0, '{"rows":[]},"error":"quota"', report_date=FEB_2)
+    responses = [*search_pull(1, "2021-02-02", "/good"), broken]
+    inputs = write_inputs(spark, tmp_path, search_registry=[search_client(1, "2021-02-01")], report_responses=responses)
+    assert_rows(load_search(inputs, output, RUN_DATE).read().select("pagepath"), [("/good",)])
+
+
+def test_a_daily_load_scans_only_pending_days_and_never_groups_by_body(spark, tmp_path):
+    belongs_to_an_old_day = [response(3, 9, {}, report_date=JAN_31), *search_pull(3, "2021-02-02", "/stray")]
+    responses = [*search_pull(1, "2021-01-05", "/old"), *search_pull(2, "2021-02-02", "/new"), *belongs_to_an_old_day]
+    inputs = write_inputs(spark, tmp_path, search_registry=[search_client(1, "2021-02-01")], report_responses=responses)
+    entries, archive = search_entries(inputs["search_registry"]), inputs["report_responses"]
+    chosen = daily_pulls(entries, archive, "search", RUN_DATE)
+    assert_rows(chosen.pulls.select("pull_id"), [(2,)])
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert "GreaterThan(report_date,2021-02-01)" in executed_plan(for_pending_days(archive, entries, RUN_DATE))
+        plan = executed_plan(chosen.bodies("date"))
+    assert "GreaterThanOrEqual(pull_id,2)" in plan
+    assert not re.search(r"keys?=\[[^]]*body", plan)
+
+
+def test_older_rank_pulls_are_parsed_only_as_far_back_as_needed(spark, tmp_path, output, monkeypatch):
+    parsed, choose_pulls = [], rank_load.choose_pulls
+
+    def note_and_choose(candidates, *others):
+        parsed.append(sorted(row.pull_id for row in candidates.collect()))
+        return choose_pulls(candidates, *others)
+
+    monkeypatch.setattr(rank_load, "choose_pulls", note_and_choose)
+    monkeypatch.setattr(rank_load, "LOOK_BACK_GROWTH", 2)
+    responses = [
+        *(rank_pull(pull, f"a{pull}") for pull in (1, 2)),
+        *(rank_pull(pull, f"b{pull}", total=1 if pull <= 5 else 10**6, account_id="b") for pull in range(3, 8)),
+    ]
+    registry = [rank_entry("2021-01-18", account_id=account) for account in "ab"]
+    run = load_ranks(write_inputs(spark, tmp_path, rank_registry=registry, report_responses=responses), output, RUN_DATE)
+    assert_rows(run.read().select("keyword"), [("a2",), ("b5",)])
+    assert parsed == [[2, 7], [6], [4, 5]]
+
+
+def test_restated_pages_are_compared_with_the_first_version_across_runs_and_stops(spark, tmp_path, output, monkeypatch):
+    def merged(*versions):
+        pulls = [row for pull, pages in enumerate(versions) for row in search_pull(pull, "2021-02-01", *pages)]
+        inputs = write_inputs(spark, tmp_path / str(len(versions)), report_responses=pulls)
+        return merge_restatements(inputs, output).read().select("pagepath", "change")
+
+    merged("ac")
+    assert_rows(merged("ac", "ab"), [("a", "updated"), ("b", "added")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Log, "append", lambda *_: 1 / 0)
+        merged("ac", "ab", "abc")
+    assert_rows(merged("ac", "ab", "abc"), [("a", "updated"), ("b", "added"), ("c", "updated")])

@@ -100,7 +100,7 @@ def test_the_catalog_is_validated_definition_by_definition(spark):
         definition("filter", filters="ga:medium=@org"),
         definition("segment", segments="users::condition::ga:medium==cpc"),
     ]
-    specs, problems = read_catalog(frame(spark, "traffic_catalog", catalog))
+    ((specs, problems),) = read_catalog(frame(spark, "traffic_catalog", catalog))
     filters = (Condition("page", "eq", "/a==b"), Condition("date", "eq", day("2021-02-01")))
     assert specs == {"good": TrafficSpec(("medium",), ("sessions",), filters, (Condition("medium", "eq", "cpc"),))}
     assert problems == {
