@@ -11,8 +11,10 @@ from sitetally.models.conversion import learn_conversions
 from sitetally.operators import estimates, traffic
 from sitetally.operators.sessions import SESSION, build_sessions
 from sitetally.operators.traffic_specs import TrafficSpec
+from sitetally.plans.late_hits import repair_traffic_report, report_changes
 from sitetally.plans.log_reports import report_traffic
 from sitetally.queries.defaults import RUN_DATE, output_folder
+from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table, save_snapshot
 
@@ -37,6 +39,15 @@ def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_report(_hits(spark, data_dir))
 
 
+def traffic_late_hit_repair(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+) -> DataFrame:
+    """Publish the standard report as of a week ago, repair it with the hits received since, and show what changed."""
+    inputs, output = Inputs(spark, data_dir), output_folder(spark, output)
+    before = materialize(repair_traffic_report(inputs, output, run_date - timedelta(weeks=1)).read(), "earlier-report")
+    return report_changes(before, repair_traffic_report(inputs, output, run_date).read())
+
+
 def traffic_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report over only the hits that came from organic search."""
     return traffic.traffic_report(_hits(spark, data_dir), TrafficSpec(filters=ORGANIC_SEARCH))

@@ -41,6 +41,23 @@ TRAFFIC_REPORT_SEGMENTED = f"""{_REPORT}
 SEMI JOIN (FROM hits WHERE medium = 'referral') USING (client_id, session_id) GROUP BY ALL"""
 
 
+def _report_as_of(day: str) -> str:
+    seen = SESSIONS.replace("FROM hits", f"FROM hits WHERE received_at < {day}")
+    return f"""(WITH {seen}
+    SELECT client_id, date, device, landing_page, {_METRICS} FROM placed WHERE date < {day} GROUP BY ALL)"""
+
+
+_FIGURES = ("sessions", "bounces", "goal_completions", "pageviews", "time_on_page", "transactions", "revenue")
+
+TRAFFIC_LATE_HIT_REPAIR = f"""
+SELECT client_id, date, device, landing_page,
+       {", ".join(f"coalesce(max({name}) FILTER (run = 2), 0) AS {name}" for name in _FIGURES)},
+       CASE WHEN min(run) = 2 THEN 'added' WHEN max(run) = 1 THEN 'removed'
+            WHEN count(DISTINCT ({", ".join(_FIGURES)})) = 2 THEN 'updated' ELSE 'kept' END AS change
+FROM (SELECT 1 AS run, * FROM {_report_as_of(f"{TODAY} - 7")} UNION ALL SELECT 2, * FROM {_report_as_of(TODAY)})
+GROUP BY client_id, date, device, landing_page"""
+
+
 def _all_hold(conditions: str) -> str:
     return f"""coalesce(list_bool_and([
         fields[trim(split_part(c, '==', 1))] IS NOT DISTINCT FROM c[instr(c, '==') + 2:]
