@@ -16,8 +16,11 @@ from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, search_status
 from sitetally.operators.pulls import FEEDS
 from sitetally.plans import fetching
 from sitetally.plans.custom_reports import parse_report_specs, publish_reports
+from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
 from sitetally.plans.feeds import load_feeds, summarize_log
+from sitetally.plans.late_hits import repair_traffic_report
+from sitetally.plans.nightly import fetch_and_load
 from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
@@ -37,11 +40,35 @@ def _inputs(options: Namespace) -> Inputs:
     return inputs
 
 
+def _service(options: Namespace) -> tuple[ServiceReader, Retries]:
+    return ServiceReader(options.client, options.connections), Retries(wait_seconds=options.wait_seconds)
+
+
 def fetch(options: Namespace) -> None:
     """Ask the services for all pending days and periods, and archive their answers."""
-    reader, retries = ServiceReader(options.client, options.connections), Retries(wait_seconds=options.wait_seconds)
-    log = fetching.fetch_pending(_inputs(options), options.output, options.run_date, reader, options.feeds, retries)
-    log.groupBy("status").count().show()
+    inputs, (reader, retries) = _inputs(options), _service(options)
+    run = fetching.fetch_pending(
+        inputs, options.output, options.run_date, reader, options.feeds, retries, options.refetch
+    )
+    run.fetched.log.groupBy("status").count().show()
+
+
+def nightly(options: Namespace) -> None:
+    """Fetch and load all three feeds."""
+    entries = fetch_and_load(_inputs(options), options.output, options.run_date, *_service(options))
+    entries.groupBy("feed").sum("requests", "skipped", "incomplete", "tries", "rows_loaded").show()
+
+
+def load_search_by(options: Namespace) -> None:
+    """Fetch and load the pending search days by any dimensions, into a table with marks of its own."""
+    wanted = SearchReport(tuple(options.dimensions), tuple(options.devices))
+    run = load_search_report(_inputs(options), options.output, options.run_date, wanted, *_service(options))
+    summarize_log({wanted.name: run}).show(truncate=False)
+
+
+def repair_traffic(options: Namespace) -> None:
+    """Publish the standard traffic report's newly closed days, and repair those that late hits have changed."""
+    print(repair_traffic_report(_inputs(options), options.output, options.run_date).path)
 
 
 def fetch_lists(options: Namespace) -> None:
@@ -147,9 +174,16 @@ def build_parser() -> ArgumentParser:
         return command
 
     dated, remote = ("--inputs", "--output", "--run-date"), ("--client", "--connections", "--wait-seconds")
-    add(fetch, *dated, "--feeds", "--spec-folder", *remote)
+    command = add(fetch, *dated, "--feeds", "--spec-folder", *remote)
+    command.add_argument("--refetch", action="store_true", help="also ask for what already has a complete pull")
     add(fetch_lists, "--inputs", *remote)
     add(load, *dated, "--feeds", "--spec-folder")
+    add(nightly, *dated, "--spec-folder", *remote)
+    add(repair_traffic, *dated)
+
+    command = add(load_search_by, *dated, *remote)
+    command.add_argument("dimensions", nargs="+", help="such as query and page")
+    command.add_argument("--devices", nargs="+", default=(), help="ask for each of these separately")
 
     command = add(rewind, "--inputs", "--output")
     command.add_argument("job", choices=FEED_OF_JOB)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,22 +12,22 @@ from sitetally.functions.dates import period_start
 from sitetally.functions.json import TEXT_LIST, each_to_type, read_elements, record_type, to_double, to_whole
 from sitetally.operators.rank_specs import TIME, RankColumn
 
-SEARCH_FIGURES = ("pagepath", "clicks", "impressions", "ctr", "position")
+SEARCH_FIGURES = ("clicks", "impressions", "ctr", "position")
 
 
-def flatten_search_pages(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per element of `rows`: its `row_index` and SEARCH_FIGURES, null where missing.
+def flatten_search_pages(pages: DataFrame, keep_empty: bool = False, keys: Sequence[str] = ("pagepath",)) -> DataFrame:
+    """One row per element of `rows`: its `row_index`, its keys under the names in `keys`, and SEARCH_FIGURES.
 
-    With `keep_empty`, a page without rows leaves one row whose `row_index` is null.
+    What is missing is null. With `keep_empty`, a page without rows leaves one row whose `row_index` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    rows = read_elements(F.col("body"), "rows", record_type(scalars=SEARCH_FIGURES[1:], arrays=["keys"]))
+    rows = read_elements(F.col("body"), "rows", record_type(scalars=SEARCH_FIGURES, arrays=["keys"]))
     row = F.col("row")
     return (
         pages.select("*", explode(rows).alias("row_index", "row"))
         .select(
             "*",
-            F.get(row["keys"], 0).alias("pagepath"),
+            *(F.get(row["keys"], index).alias(name) for index, name in enumerate(keys)),
             to_whole(row["clicks"]).alias("clicks"),
             to_whole(row["impressions"]).alias("impressions"),
             to_double(row["ctr"]).alias("ctr"),
@@ -37,9 +37,9 @@ def flatten_search_pages(pages: DataFrame, keep_empty: bool = False) -> DataFram
     )
 
 
-def clean_search_rows(pages: DataFrame) -> DataFrame:
-    """The rows of search pages that are fit to publish: those with a page, and equal ones once."""
-    return flatten_search_pages(pages).drop("row_index").distinct().where(F.col("pagepath").isNotNull())
+def clean_search_rows(pages: DataFrame, keys: Sequence[str] = ("pagepath",)) -> DataFrame:
+    """The rows of search pages that are fit to publish: those with all their keys, and equal ones once."""
+    return flatten_search_pages(pages, keys=keys).drop("row_index").distinct().dropna(subset=list(keys))
 
 
 def flatten_traffic_pages(pages: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.functions.json import read_object, to_whole
@@ -46,6 +46,12 @@ def pull_requests(responses: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS
     return responses.groupBy("pull_id").agg(*(F.min_by(name, "response_id").alias(name) for name in columns))
 
 
+def request_key() -> Column:
+    """What makes two pulls answers to the same request: feed, client, table, and the day or, for rank, the account."""
+    period = F.when(F.col("feed") == RANK, F.col("account_id")).otherwise(F.col("report_date").cast("string"))
+    return F.struct("feed", "client_id", "sql_table_name", period.alias("period"))
+
+
 def measure_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by whether it is `usable`, its `row_count` and the `total` that it announces."""
     page, is_rank = F.col("page"), F.col("feed") == RANK

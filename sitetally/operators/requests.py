@@ -6,7 +6,7 @@ less the offset and size of a page.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,8 +17,9 @@ from sitetally.functions.measures import named
 from sitetally.operators.crawl import CATEGORIES, PLATFORM
 from sitetally.operators.joins import stack_labelled
 from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC
-from sitetally.operators.rank_specs import TIME
+from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, TIME
 from sitetally.operators.registry import (
+    of_datasets,
     pending_days,
     rank_entries,
     runnable_traffic_entries,
@@ -32,29 +33,43 @@ from sitetally.operators.rows import conform
 # The most rows that each service returns in one page.
 PAGE_SIZES = {SEARCH: 5_000, TRAFFIC: 10_000, RANK: 1_000}
 
+# The keys of a rank spec that are set for each page.
+_PAGING_KEYS = ("count", "offset")
 _REQUEST = """
     feed string, client_id bigint, account_id string, sql_table_name string, report_date date, page_size int,
     parameters string"""
 
 
-def _as_requests(rows: DataFrame, feed: str, parameters: Mapping[str, Column]) -> DataFrame:
-    described = {
-        "feed": F.lit(feed),
-        "page_size": F.lit(PAGE_SIZES[feed]),
-        "parameters": F.to_json(F.struct(*named(parameters))),
-    }
-    return conform(rows.withColumns(described).withColumnRenamed("date", "report_date"), StructType.fromDDL(_REQUEST))
+def _as_json(parameters: Mapping[str, Column]) -> Column:
+    return F.to_json(F.struct(*named(parameters)))
+
+
+def _as_requests(rows: DataFrame, feed: str, parameters: Column, more_columns: str = "") -> DataFrame:
+    described = {"feed": F.lit(feed), "page_size": F.lit(PAGE_SIZES[feed]), "parameters": parameters}
+    schema = StructType.fromDDL(_REQUEST + more_columns)
+    return conform(rows.withColumns(described).withColumnRenamed("date", "report_date"), schema)
 
 
-def search_requests(registry: DataFrame, run_date: date) -> DataFrame:
-    """One request per client and pending day, for that day's figures by page."""
+def search_requests(
+    registry: DataFrame, run_date: date, dimensions: Sequence[str] = ("page",), devices: Sequence[str] = ()
+) -> DataFrame:
+    """One request per client and pending day, for that day's figures by the dimensions.
+
+    With `devices`, there is one for each of them, filtered to its `device`.
+    """
+    days = pending_days(search_entries(registry, "site_url"), run_date)
     parameters = {
         "siteUrl": F.col("site_url"),
         "startDate": F.col("date"),
         "endDate": F.col("date"),
-        "dimensions": F.lit(["page"]),
+        "dimensions": F.lit(list(dimensions)),
     }
-    return _as_requests(pending_days(search_entries(registry, "site_url"), run_date), SEARCH, parameters)
+    if not devices:
+        return _as_requests(days, SEARCH, _as_json(parameters))
+    condition = F.struct(F.lit("device").alias("dimension"), F.col("device").alias("expression"))
+    parameters["dimensionFilterGroups"] = F.array(F.struct(F.array(condition).alias("filters")))
+    by_device = days.withColumn("device", F.explode(F.lit(list(dict.fromkeys(devices)))))
+    return _as_requests(by_device, SEARCH, _as_json(parameters), ", device string")
 
 
 def traffic_requests(registry: DataFrame, catalog: DataFrame, list_responses: DataFrame, run_date: date) -> DataFrame:
@@ -69,22 +84,27 @@ def traffic_requests(registry: DataFrame, catalog: DataFrame, list_responses: Da
         "filters": F.col("filters"),
         "segment": F.col("segments"),
     }
-    return _as_requests(pending_days(ready, run_date), TRAFFIC, parameters)
+    return _as_requests(pending_days(ready, run_date), TRAFFIC, _as_json(parameters))
 
 
 def rank_requests(registry: DataFrame, run_date: date) -> DataFrame:
-    """One request per due entry: its spec, with two more filters that bound the pending periods."""
-    due = rank_entries(registry, run_date).where(F.col("status") == "due")
+    """One request per due entry of a known dataset: its whole spec, with two more filters for the pending periods."""
+    due = of_datasets(rank_entries(registry, run_date), DATASETS).where(F.col("status") == "due")
+    specs = registry.select(*RANK_ENTRY, "spec_json").dropDuplicates(list(RANK_ENTRY))
+    spec = F.from_json("spec_json", "map<string, variant>")
     own_filters = F.nullif(F.regexp_replace("filter_json", r"(?s)\A\[(.*)\]\z", "$1"), F.lit(""))
     bounds = F.format_string(f'["{TIME}","gt","%s"],["{TIME}","le","%s"]', "start_period", "end_period")
     parameters = {
         "dataset": F.col("dataset"),
         "dimension": F.col("dimensions"),
         "measures": F.col("measures"),
-        "dimensionOptions": F.struct(F.col("grain").alias(TIME)),
+        "dimensionOptions": spec["dimensionOptions"],
         "filter": F.try_parse_json(F.format_string("[%s]", F.concat_ws(",", own_filters, bounds))),
     }
-    return _as_requests(due, RANK, parameters)
+    others = F.map_filter(spec, lambda key, _: ~key.isin(*parameters, *_PAGING_KEYS))
+    members = (F.regexp_replace(part, r"(?s)\A\{(.*)\}\z", "$1") for part in (_as_json(parameters), F.to_json(others)))
+    merged = F.format_string("{%s}", F.concat_ws(",", *(F.nullif(part, F.lit("")) for part in members)))
+    return _as_requests(due.join(specs, list(RANK_ENTRY)), RANK, merged)
 
 
 def list_requests(search_registry: DataFrame, traffic_registry: DataFrame, rank_registry: DataFrame) -> DataFrame:

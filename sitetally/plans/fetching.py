@@ -2,25 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.dates import utc_date
+from sitetally.functions.dates import midnight
 from sitetally.operators.joins import stack
 from sitetally.operators.numbering import number_rows
-from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAFFIC
+from sitetally.operators.pulls import (
+    FEEDS,
+    RANK,
+    REQUEST_COLUMNS,
+    SEARCH,
+    TRAFFIC,
+    CheckedPulls,
+    count_pulls,
+    of_feed,
+    pull_requests,
+    request_key,
+    walk_pulls,
+)
 from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
 from sitetally.operators.responses import LIST_REQUEST
+from sitetally.parallel import run_together
+from sitetally.plans.loading import in_range_of
 from sitetally.plans.store import JobStore
+from sitetally.scratch import materialize
+from sitetally.sources.archives import Archive
 from sitetally.sources.calls import Render, render_pages, send_requests
-from sitetally.sources.inputs import Inputs
+from sitetally.sources.inputs import FETCH_DATE, Inputs
 from sitetally.sources.page_readers import Send
 from sitetally.sources.paging import Fetched, PageReader, fetch_pages
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
-from sitetally.sources.tables import Table
+
+
+class FetchRun(NamedTuple):
+    """What a fetch of the pending requests did."""
+
+    # All pending requests, including those that the archive already answers.
+    requests: DataFrame
+    # The requests that were made, each with its new `pull_id`.
+    pulls: DataFrame
+    fetched: Fetched
 
 
 def pending_requests(inputs: Inputs, output: str, run_date: date, feeds: Iterable[str] = FEEDS) -> DataFrame:
@@ -35,19 +62,61 @@ def pending_requests(inputs: Inputs, output: str, run_date: date, feeds: Iterabl
     return stack(map(requests, feeds))
 
 
-def land_pages(fetched: Fetched, archive: str) -> None:
-    """Add fetched pages to a folder of responses, by fetch date. Landing a pull again does not double it."""
-    pages = fetched.responses.withColumn("fetch_date", utc_date("fetched_at"))
-    Table(pages.sparkSession, archive, pages.schema, "fetch_date").refresh(pages, ["pull_id", "fetch_date"])
+def response_archive(inputs: Inputs) -> Archive:
+    return Archive.open(inputs, "report_responses", if_new=(FETCH_DATE,))
+
+
+def land_responses(responses: DataFrame, archive: Archive) -> None:
+    """Add responses to the archive. Landing them again does not double them."""
+    if not archive.read().isEmpty():
+        responses = responses.join(in_range_of(responses, archive.read()), ["response_id", "pull_id"], "left_anti")
+    archive.append(responses)
+
+
+def complete_pulls(pulls: DataFrame, responses: DataFrame) -> DataFrame:
+    """Those of some pulls of any feeds that their responses make complete."""
+
+    def checked(check: Callable[..., CheckedPulls], *feeds: str) -> DataFrame:
+        own = of_feed(pulls, *feeds)
+        return check(own, responses.join(own, "pull_id", "left_semi")).pulls.where("complete").select(*pulls.columns)
+
+    checks = [partial(checked, walk_pulls, SEARCH), partial(checked, count_pulls, TRAFFIC, RANK)]
+    return stack(run_together(pulls.sparkSession, checks))
+
+
+def unanswered(requests: DataFrame, responses: DataFrame, run_date: date) -> DataFrame:
+    """The requests that no complete pull answers yet.
+
+    A rank pull does not say which periods it was for, so it counts only if it was fetched since the run date began.
+    """
+    days = F.col("report_date").between(*requests.agg(F.min("report_date"), F.max("report_date")).first())
+    possible = responses.where(days | ((F.col("feed") == RANK) & (F.col("fetched_at") >= midnight(run_date))))
+    recent, keyed = in_range_of(possible, responses), requests.withColumn("request", request_key())
+    pulls = pull_requests(recent).join(possible, "pull_id", "left_semi").withColumn("request", request_key())
+    matching = materialize(pulls.join(keyed, "request", "left_semi"), "archived-pulls")
+    return keyed.join(complete_pulls(matching, recent), "request", "left_anti").select(*requests.columns)
 
 
-def _with_new_ids(rows: DataFrame, order: Sequence[str], inputs: Inputs, table: str, id_column: str) -> DataFrame:
-    """Number rows in `order`, from just above the highest id that an input table holds."""
-    highest = inputs.or_empty(table).agg(F.max(id_column)).first()[0] or 0
+def _with_new_ids(rows: DataFrame, order: Sequence[str], archive: Archive, id_column: str) -> DataFrame:
+    """Number rows in `order`, from just above the highest id that the archive holds."""
+    highest = archive.read().agg(F.max(id_column)).first()[0] or 0
     numbered = number_rows(rows.withColumn("first_id", F.lit(highest + 1)), ["first_id"], order)
     return numbered.select((F.col("first_id") + F.col("row_index")).alias(id_column), *rows.columns)
 
 
+def fetch_requests(
+    requests: DataFrame, archive: Archive, reader: PageReader, retries: Retries = DEFAULT_RETRIES
+) -> tuple[DataFrame, Fetched]:
+    """Make a new pull of each request, and add every try to the archive, failed ones too.
+
+    New pulls get higher ids than all stored ones, which is what makes the loads prefer them.
+    """
+    pulls = materialize(_with_new_ids(requests, [*REQUEST_COLUMNS, "parameters"], archive, "pull_id"), "new-pulls")
+    fetched = fetch_pages(pulls, reader, retries)
+    archive.append(fetched.responses.unionByName(fetched.failures))
+    return pulls, fetched
+
+
 def fetch_pending(
     inputs: Inputs,
     output: str,
@@ -55,21 +124,21 @@ def fetch_pending(
     reader: PageReader,
     feeds: Iterable[str] = FEEDS,
     retries: Retries = DEFAULT_RETRIES,
-) -> DataFrame:
-    """Fetch the pending requests into the inputs' `report_responses` folder, and return the log of their pages.
+    refetch: bool = False,
+) -> FetchRun:
+    """Fetch the pending requests into the inputs' `report_responses` folder.
 
-    New pulls get higher ids than all stored ones, which is what makes the loads prefer them.
+    A request that already has a complete pull is not made again, unless `refetch` says so.
     """
-    requests = pending_requests(inputs, output, run_date, feeds)
-    pulls = _with_new_ids(requests, REQUEST_COLUMNS, inputs, "report_responses", "pull_id")
-    fetched = fetch_pages(pulls, reader, retries)
-    land_pages(fetched, inputs.path_of("report_responses"))
-    return fetched.log
+    archive = response_archive(inputs)
+    requests = materialize(pending_requests(inputs, output, run_date, feeds), "requests")
+    wanted = requests if refetch else unanswered(requests, archive.read(), run_date)
+    return FetchRun(requests, *fetch_requests(wanted, archive, reader, retries))
 
 
-def _add_to_input(rows: DataFrame, order: Sequence[str], inputs: Inputs, table: str, id_column: str) -> DataFrame:
-    added = _with_new_ids(rows, order, inputs, table, id_column)
-    added.write.parquet(inputs.path_of(table), mode="append")
+def _add_to(archive: Archive, rows: DataFrame, order: Sequence[str], id_column: str) -> DataFrame:
+    added = _with_new_ids(rows, order, archive, id_column)
+    archive.append(added)
     return added
 
 
@@ -77,9 +146,10 @@ def fetch_lists(
     inputs: Inputs, send: Send, connections: int = DEFAULT_CONNECTIONS, retries: Retries = DEFAULT_RETRIES
 ) -> DataFrame:
     """Fetch every client's lists into the inputs' `list_responses` folder, failures included; return the new rows."""
+    archive = Archive.open(inputs, "list_responses")
     requests = list_requests(inputs["search_registry"], inputs["traffic_registry"], inputs["rank_registry"])
     answered = send_requests(requests, send, connections, retries).drop("site_url")
-    return _add_to_input(answered, LIST_REQUEST, inputs, "list_responses", "response_id")
+    return _add_to(archive, answered, LIST_REQUEST, "response_id")
 
 
 def fetch_listing_pages(
@@ -90,4 +160,5 @@ def fetch_listing_pages(
     retries: Retries = DEFAULT_RETRIES,
 ) -> DataFrame:
     """Fetch search addresses into the inputs' `listing_pages` folder, failures included; return the new rows."""
-    return _add_to_input(render_pages(urls, render, connections, retries), ["url"], inputs, "listing_pages", "fetch_id")
+    archive = Archive.open(inputs, "listing_pages")
+    return _add_to(archive, render_pages(urls, render, connections, retries), ["url"], "fetch_id")

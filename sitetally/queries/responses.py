@@ -14,7 +14,7 @@ from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, spec_fields, st
 from sitetally.operators.registry import DAILY_ENTRY, rank_specs
 from sitetally.operators.responses import bad_responses, service_reliability, usable_pages
 from sitetally.operators.traffic_specs import report_definitions, report_width
-from sitetally.plans.fetching import land_pages
+from sitetally.plans.fetching import land_responses, response_archive
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.page_readers import RecordedReader
@@ -31,7 +31,7 @@ def paged_feed_fetch(spark: SparkSession, data_dir: str, output: str | None = No
     """Replay every recorded request page by page with bounded retries, land the good pages, and list each page."""
     recorded = Inputs(spark, data_dir)["report_responses"]
     fetched = fetch_pages(pull_requests(recorded), RecordedReader(recorded), Retries(wait_seconds=0))
-    land_pages(fetched, f"{output_folder(spark, output)}/report_responses.parquet")
+    land_responses(fetched.responses, response_archive(Inputs(spark, output_folder(spark, output))))
     return fetched.log
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitetally.scratch import materialize
-from sitetally.sources.page_readers import Send, usable_answer
+from sitetally.sources.page_readers import Send, answer_to, usable_answer
 from sitetally.sources.paging import Request
 from sitetally.sources.retries import Retries
 
@@ -50,13 +50,13 @@ def render_pages(urls: DataFrame, render: Render, connections: int, retries: Ret
 
 
 def send_requests(requests: DataFrame, send: Send, connections: int, retries: Retries) -> DataFrame:
-    """Add `fetched_at`, `http_status` and `body`: of the first usable answer, or else of the last one received."""
+    """Add `fetched_at`, `http_status` and `body`: of the first usable answer, or else of the last try."""
 
     def call(request: Request) -> dict[str, Any]:
         received = {}
 
         def attempt() -> dict[str, Any] | None:
-            received["http_status"], received["body"] = send(request, 0)
+            received["http_status"], received["body"] = answer_to(send, request, 0)
             return usable_answer(received["http_status"], received["body"])
 
         retries.run(attempt)

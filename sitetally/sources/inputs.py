@@ -9,9 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitetally.operators.rows import conform, no_rows
-from sitetally.scratch import exists
+from sitetally.scratch import exists, names_in
 from sitetally.sources.schemas import INPUT_SCHEMAS
 
+# A new archive of responses is partitioned by this column, which is not part of its schema.
+FETCH_DATE = "fetch_date"
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -28,7 +31,11 @@ class Inputs:
         schema = StructType.fromDDL(INPUT_SCHEMAS[table])
         if table in self.overrides:
             return conform(self.overrides[table], schema)
-        return self.spark.read.schema(schema).parquet(self.path_of(table)).select(*schema.names)
+        reader, path = self.spark.read.schema(schema), self.path_of(table)
+        if table == "report_responses" and any(name.startswith(f"{FETCH_DATE}=") for name in names_in(self.spark, path)):
+            # Otherwise Spark would pass over any plain files beside the dated folders.
+            reader = reader.option("recursiveFileLookup", True)
+        return reader.parquet(path).select(*schema.names)
 
     def or_empty(self, table: str) -> DataFrame:
         """A table that fetching adds to, and that therefore need not exist yet."""

@@ -11,10 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitetally.operators.joins import lookup
 from sitetally.operators.pulls import RANK, measure_responses
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST
 from sitetally.parallel import ship_with_tasks
-from sitetally.sources.paging import Page, Request, TryPage
+from sitetally.sources.paging import Failure, Page, Request, TryPage
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, Retries
 
 ship_with_tasks(__name__)
@@ -23,7 +24,16 @@ ship_with_tasks(__name__)
 Send = Callable[[Request, int], tuple[int, str]]
 
 
-def usable_answer(status: int, body: str | None) -> dict[str, Any] | None:
+def answer_to(send: Send, request: Request, start_row: int) -> tuple[int | None, str | None]:
+    """The status and body of one try. If the caller's function raises, there is no status and the body says why."""
+    try:
+        status, body = send(request, start_row)
+        return status and int(status), body.decode() if isinstance(body, bytes) else body
+    except Exception as problem:
+        return None, f"{type(problem).__name__}: {problem}"
+
+
+def usable_answer(status: int | None, body: str | None) -> dict[str, Any] | None:
     """The JSON object in a response, if the response is usable."""
     try:
         # `int` rejects NaN and Infinity, which are not JSON.
@@ -44,11 +54,11 @@ def _open_service(send: Send, rows: Iterator[Request]) -> TryPage:
     request = next(rows)
     rows_field, total_field = ("values", "total") if request["feed"] == RANK else ("rows", "totalResults")
 
-    def try_page(start_row: int) -> Page | None:
-        status, body = send(request, start_row)
+    def try_page(start_row: int) -> Page | Failure:
+        status, body = answer_to(send, request, start_row)
         answer = usable_answer(status, body)
         if answer is None:
-            return None
+            return Failure(status, body)
         elements = answer.get(rows_field)
         return Page(len(elements) if isinstance(elements, list) else 0, _announced(answer.get(total_field)), body)
 
@@ -68,21 +78,23 @@ class ServiceReader:
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return partial(_open_service, self.send)
 
-    def with_bodies(self, pages: DataFrame) -> DataFrame:
-        return pages.withColumns({"response_id": F.xxhash64(*REPORT_REQUEST), "body": F.col("content")})
+    def with_bodies(self, tries: DataFrame) -> DataFrame:
+        return tries.withColumnRenamed("content", "body")
 
 
 def _open_recording(tries: Iterator[Request]) -> TryPage:
     upcoming = next(tries)
 
-    def try_page(start_row: int) -> Page | None:
+    def try_page(start_row: int) -> Page | Failure | None:
         nonlocal upcoming
         while upcoming and (upcoming["start_row"] is None or upcoming["start_row"] < start_row):
             upcoming = next(tries, None)
         if not upcoming or upcoming["start_row"] != start_row:
             return None
         answer, upcoming = upcoming, next(tries, None)
-        return Page(answer["row_count"], answer["total"] or 0, str(answer["response_id"])) if answer["usable"] else None
+        if not answer["usable"]:
+            return Failure(answer["http_status"], str(answer["response_id"]))
+        return Page(answer["row_count"], answer["total"] or 0, str(answer["response_id"]))
 
     return try_page
 
@@ -97,13 +109,18 @@ class RecordedReader:
 
     responses: DataFrame
 
+    def recordings(self, requests: DataFrame) -> DataFrame:
+        """Each request's `pull_id`, `feed` and `page_size`, and the `recorded_pull` that answers it."""
+        return requests.select("pull_id", "feed", "page_size", F.col("pull_id").alias("recorded_pull"))
+
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
-        tries = measure_responses(self.responses).select(*REPORT_REQUEST, *FETCH_ORDER, "usable", "row_count", "total")
+        measures = ["http_status", "usable", "row_count", "total"]
+        tries = measure_responses(self.responses).select(*REPORT_REQUEST, *FETCH_ORDER, *measures)
         turn = F.row_number().over(Window.partitionBy(*REPORT_REQUEST).orderBy(*FETCH_ORDER))
         reachable = tries.distinct().withColumn("turn", turn).where(F.col("turn") <= retries.max_tries)
         return (
-            requests.select("pull_id", "feed", "page_size")
-            .join(reachable.drop("fetched_at"), "pull_id", "left")
+            self.recordings(requests)
+            .join(reachable.drop("fetched_at").withColumnRenamed("pull_id", "recorded_pull"), "recorded_pull", "left")
             .repartition("pull_id")
             .sortWithinPartitions(*REPORT_REQUEST, "turn")
         )
@@ -111,6 +128,6 @@ class RecordedReader:
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return _open_recording
 
-    def with_bodies(self, pages: DataFrame) -> DataFrame:
-        taken = pages.withColumn("response_id", F.col("content").cast("bigint")).drop("fetched_at")
-        return taken.join(self.responses.select(*FETCH_ORDER, "body").dropDuplicates(["response_id"]), "response_id")
+    def with_bodies(self, tries: DataFrame) -> DataFrame:
+        bodies = self.responses.select(F.col("response_id").cast("string").alias("content"), "body")
+        return lookup(tries, bodies.dropDuplicates(["content"]), ["content"], "left")

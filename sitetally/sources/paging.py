@@ -6,7 +6,6 @@ The library holds no service clients or credentials. Pages come from a `PageRead
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
@@ -14,6 +13,8 @@ from typing import Any, NamedTuple, Protocol
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from sitetally.operators.joins import lookup
 from sitetally.operators.pulls import REQUEST_COLUMNS, SEARCH
@@ -26,8 +27,8 @@ ship_with_tasks(__name__)
 Request = dict[str, Any]
 
 _FETCHED = """
-    pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint, content string"""
-_FETCHED_TYPES = (pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int64(), pa.int64(), pa.string())
+    pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint,
+    page_size int, content string, failures array<struct<http_status: int, content: string>>"""
 _BATCH_ROWS, _BATCH_CHARACTERS = 10_000, 16_000_000
 
 
@@ -39,6 +40,13 @@ class Page(NamedTuple):
     content: str
 
 
+class Failure(NamedTuple):
+    """A failed try, with the status and `content` of its answer as far as there was one."""
+
+    http_status: int | None = None
+    content: str | None = None
+
+
 class FetchedPage(NamedTuple):
     """How the tries at one page ended."""
 
@@ -48,11 +56,13 @@ class FetchedPage(NamedTuple):
     status: str
     row_count: int
     rows_so_far: int
+    page_size: int | None
     content: str | None
+    failures: list[Failure]
 
 
-# Makes one try at the page that starts at a row; None if it failed.
-TryPage = Callable[[int], Page | None]
+# Makes one try at the page that starts at a row; None if nothing came back.
+TryPage = Callable[[int], Page | Failure | None]
 
 
 class PageReader(Protocol):
@@ -64,35 +74,53 @@ class PageReader(Protocol):
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         """A function, run on the executors, from a pull's rows to a function that tries one of its pages."""
 
-    def with_bodies(self, pages: DataFrame) -> DataFrame:
-        """Add `response_id` and `body` to successfully fetched pages, by their `content`."""
+    def with_bodies(self, tries: DataFrame) -> DataFrame:
+        """Add the `body` of each try, by its `content`."""
+
+
+def _try_repeatedly(try_page: TryPage, start_row: int, retries: Retries) -> tuple[int, Page | None, list[Failure]]:
+    failures = []
+
+    def attempt() -> Page | None:
+        try:
+            outcome = try_page(start_row)
+        except Exception as problem:
+            outcome = Failure(None, f"{type(problem).__name__}: {problem}")
+        if isinstance(outcome, Page):
+            return outcome
+        failures.append(outcome or Failure())
+        return None
+
+    return *retries.run(attempt), failures
 
 
 def fetch_pull(request: Request, try_page: TryPage, retries: Retries) -> Iterator[FetchedPage]:
     """The pages of one pull, up to its end or to the first page that keeps failing."""
+    pull_id, page_size = request["pull_id"], request.get("page_size")
     start_row = rows_so_far = total = 0
     while True:
-        tries, page = retries.run(partial(try_page, start_row))
+        tries, page, failures = _try_repeatedly(try_page, start_row, retries)
         if page is None:
-            yield FetchedPage(request["pull_id"], start_row, tries, "failed", 0, rows_so_far, None)
+            yield FetchedPage(pull_id, start_row, tries, "failed", 0, rows_so_far, page_size, None, failures)
             return
         rows_so_far += page.row_count
-        yield FetchedPage(request["pull_id"], start_row, tries, "ok", page.row_count, rows_so_far, page.content)
+        yield FetchedPage(
+            pull_id, start_row, tries, "ok", page.row_count, rows_so_far, page_size, page.content, failures
+        )
         if start_row == 0:
             total = page.total
-        step = page.row_count if request["feed"] == SEARCH else request["page_size"]
+        step = page.row_count if request["feed"] == SEARCH else page_size
         start_row += step
         if step <= 0 or (request["feed"] != SEARCH and start_row >= total):
             return
 
 
-def _to_batches(pages: Iterator[FetchedPage]) -> Iterator[pa.RecordBatch]:
+def _to_batches(pages: Iterator[FetchedPage], shape: pa.StructType) -> Iterator[pa.RecordBatch]:
     """Hand pages on in batches of bounded size, so that a task never holds a whole pull."""
-    shape = pa.struct(zip(FetchedPage._fields, _FETCHED_TYPES))
     batch, characters = [], 0
     for page in pages:
         batch.append(page)
-        characters += len(page.content or "")
+        characters += sum(len(answer.content or "") for answer in (page, *page.failures))
         if len(batch) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
             yield pa.RecordBatch.from_struct_array(pa.array(batch, shape))
             batch, characters = [], 0
@@ -107,6 +135,8 @@ class Fetched(NamedTuple):
     log: DataFrame
     # The successful pages, in the shape of the `report_responses` table that the loads read.
     responses: DataFrame
+    # The failed tries, in the same shape.
+    failures: DataFrame
 
 
 def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFAULT_RETRIES) -> Fetched:
@@ -114,7 +144,7 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFA
 
     The outcome is stored before this returns, so reading it never calls the service again.
     """
-    open_pull = reader.opener()
+    open_pull, shape = reader.opener(), pa.struct(to_arrow_schema(StructType.fromDDL(_FETCHED)))
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pages() -> Iterator[FetchedPage]:
@@ -122,11 +152,18 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFA
                 request = next(rows)
                 yield from fetch_pull(request, open_pull(chain([request], rows)), retries)
 
-        return _to_batches(pages())
+        return _to_batches(pages(), shape)
+
+    def as_responses(tries: DataFrame) -> DataFrame:
+        # The ids of a page rise from try to try, which orders tries that share a time.
+        response_id = (F.pmod(F.xxhash64("pull_id", "start_row"), F.lit(2**62)) + F.col("turn")).alias("response_id")
+        answered = reader.with_bodies(lookup(tries, requests.drop("page_size"), ["pull_id"]))
+        return answered.select(response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body")
 
     outcome = reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED)
     fetched = materialize(outcome.withColumn("fetched_at", F.current_timestamp()), "fetched")
-    responses = reader.with_bodies(lookup(fetched.where(F.col("status") == "ok"), requests, ["pull_id"])).select(
-        "response_id", "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", F.lit(200).alias("http_status"), "body"
-    )
-    return Fetched(fetched.drop("content", "fetched_at"), responses)
+    page = ["pull_id", "start_row", "page_size", "fetched_at"]
+    succeeded = fetched.where("status = 'ok'").selectExpr(*page, "tries - 1 AS turn", "200 AS http_status", "content")
+    failed = fetched.select(*page, F.posexplode("failures").alias("turn", "failure")).select(*page, "turn", "failure.*")
+    log = fetched.drop("page_size", "content", "failures", "fetched_at")
+    return Fetched(log, as_responses(succeeded), as_responses(failed))

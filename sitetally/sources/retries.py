@@ -25,11 +25,11 @@ class Retries:
     wait_seconds: float = 1.0
 
     def run(self, attempt: Callable[[], T | None]) -> tuple[int, T | None]:
-        """The number of tries made, and the result if one succeeded. A try fails with None or an `OSError`."""
+        """The number of tries made, and the result if one succeeded. A try fails with None or any exception."""
         for tries in range(1, self.max_tries + 1):
             try:
                 result = attempt()
-            except OSError:
+            except Exception:
                 result = None
             if result is not None:
                 return tries, result
