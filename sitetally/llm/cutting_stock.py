@@ -30,7 +30,7 @@ def size_classes(histogram: np.ndarray, max_classes: int) -> tuple[np.ndarray, n
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each of the ascending sizes, the most valuable pattern that holds it, by the unbounded knapsack recurrence."""
+    """For each of the ascending sizes, the most valuable pattern that holds it: an unbounded knapsack."""
     value, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     fitting = np.searchsorted(sizes, np.arange(capacity + 1), side="right")
     for room in range(sizes[0], capacity + 1):

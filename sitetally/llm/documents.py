@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sitetally.operators.joins import lookup
 from sitetally.scratch import materialize
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 LAST_ID = 2**63 - 1
 KEY = ("doc_order", "doc_variant")
 

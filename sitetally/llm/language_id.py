@@ -122,7 +122,8 @@ def train_language_id(
     if sizes:
         language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
         share = F.lit([examples_per_language / size for size in sizes.values()])[language]
-        words = _word_counts(known.where(hash_fraction("text") < share).select(language.alias("language"), valid_text()))
+        sample = known.where(hash_fraction("text") < share)
+        words = _word_counts(sample.select(language.alias("language"), valid_text()))
         for _ in range(rounds):
             counts = _expected_counts(words, pieces, log_probabilities) + SMOOTHING
             log_probabilities = np.log(counts / counts.sum(axis=0))

@@ -25,15 +25,17 @@ class Signature(NamedTuple):
 
 _LICENSE = "licen[cs]e"
 _UNDER = "(?:licen[cs]ed|released|distributed|available|published|provided) under (?:the terms of )?(?:the |an? )?"
+_NON_COMMERCIAL, _SHARE_ALIKE = " non ?commercial", " share ?alike"
+_NO_DERIVATIVES = " no ?deriv(?:s|atives|ative works)"
 _BY_FSF = "(?:as published by the free software foundation )?(?:either )?"
 _OR_LATER = "(?: of the licen[cs]e)? or (?:at your option )?(?:any )?(?:later|newer)"
 
 
-def _version(number: str) -> str:
+def _version(number: str, prefix: str = "(?:version |ver |v ?)?") -> str:
     """The usual spellings of a version: 2.0 is also `v2`, `version 2` and `v 2 0`, but not the start of `2 1`."""
     major, minor = number.split(".", 1)
     rest = "(?: 0|(?! [1-9](?![^ ])))" if minor == "0" else " " + minor.replace(".", " ")
-    return f"(?:version |ver |v ?)?{major}{rest}"
+    return prefix + major + rest
 
 
 def _versions(family: str, keyword: str, name: str, *numbers: str) -> list[Signature]:
@@ -44,12 +46,11 @@ def _gnu(family: str, keyword: str, name: str, *numbers: str) -> list[Signature]
     """A GNU licence in each version, written out or abbreviated, alone or with "or later"."""
     found = []
     for number in numbers:
-        joined = f"{family}v{number[0]}"
         spellings = (
             (keyword, f"(?:gnu )?{name} (?:{family} )?{_BY_FSF}{_version(number)}"),
             (keyword, f"{_version(number)} of the (?:gnu )?{name}"),
             (family, f"(?:gnu )?{family} {_version(number)}"),
-            (joined, family + _version(number).replace("(?:version |ver |v ?)?", "v")),
+            (f"{family}v{number[0]}", _version(number, f"{family}v")),
         )
         for word, pattern in spellings:
             found.append(Signature(f"{family}-{number}-or-later", VARIANT, word, pattern + _OR_LATER))
@@ -234,7 +235,7 @@ _WORDINGS = (
     ("cc0", "waived", "has waived all copyright and related or neighbou?ring rights"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("public-domain", "disclaims", "the authors? disclaims copyright to this source code"),
-    ("proprietary", "copying", "unauthori[sz]ed copying of this (?:file|software)(?: [^ ]+){0,6} is strictly prohibited"),
+    ("proprietary", "copying", "unauthori[sz]ed copying of this(?: [^ ]+){1,7} is strictly prohibited"),
     ("proprietary", "reproduced", "no part of this [^ ]+ may be reproduced"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("no-text-mining", "mining", "(?:rights? (?:for|to)|those for|reserved for) text and data mining"),
@@ -255,8 +256,6 @@ def _at(priority: int, rows: tuple[tuple[str | None, str, str], ...]) -> list[Si
     return [Signature(label, priority, keyword, pattern) for label, keyword, pattern in rows]
 
 
-_NON_COMMERCIAL, _SHARE_ALIKE, _NO_DERIVATIVES = " non ?commercial", " share ?alike", " no ?deriv(?:s|atives|ative works)"
-
 SIGNATURES = (
     *BASE_SIGNATURES,
     *_at(DENIAL, _DENIALS),

@@ -15,6 +15,7 @@ from sitetally.llm.documents import computed_once, unboxed, valid_text
 from sitetally.llm.license_signatures import CONFIDENCE, SIGNATURES, Signature
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SIGNATURE = "struct<rule: int, label: string, priority: int, pattern: string>"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -29,7 +30,7 @@ def _gated(words: Column, signatures: Sequence[Signature]) -> Column:
     for rule, (label, priority, keyword, pattern) in enumerate(signatures):
         entry = {"rule": rule, "label": label, "priority": priority, "pattern": f" ({pattern})(?= )"}
         by_keyword.setdefault(keyword, []).append(entry)
-    table = _constant(by_keyword, "map<string, array<struct<rule: int, label: string, priority: int, pattern: string>>>")
+    table = _constant(by_keyword, f"map<string, array<{_SIGNATURE}>>")
     present = F.array_intersect(words, _constant(list(by_keyword), "array<string>"))
     return F.flatten(F.transform(present, lambda keyword: table[keyword]))
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, from_lists, mix, owners, portions, ranges, row_sums, salt, to_lists
@@ -61,7 +61,8 @@ def _anchors(lines: DataFrame, min_bytes: int) -> DataFrame:
                 start, end = _anchor_runs(sizes, bounds, min_bytes)
                 placed = mix(hashes.view(np.uint64)[ranges(start, end - start)] + salt(ranges(0, end - start)))
                 anchor, document = row_sums(placed, bounds_of(end - start), np.uint64), owners(bounds)[start]
-                yield *batch.select(KEY).take(document).columns, anchor, start - bounds[document], end - bounds[document]
+                keys, first_line = batch.select(KEY).take(document).columns, bounds[document]
+                yield *keys, anchor, start - first_line, end - first_line
 
     return map_batches(lines.drop("numbers"), find, f"{_KEY_TYPES}, anchor long, start int, end int")
 
@@ -87,11 +88,13 @@ def _aligned_blocks(repeats: DataFrame, lines: DataFrame, min_bytes: int) -> Dat
     )
 
     # Only the overlapping stretch travels, so a huge document that shares a line with each of many stays cheap.
-    def stretch(values: str, side: str = "") -> F.Column:
+    def stretch(values: str, side: str = "") -> Column:
         return F.slice(values, F.col(f"{side}start") + 1, F.col(f"{side}end") - F.col(f"{side}start"))
 
     sources = lines.select(*KEY, "hashes").toDF(*_SOURCE_KEY, "hashes")
-    pairs = lookup(pairs, sources, _SOURCE_KEY).select(*KEY, "start", "end", stretch("hashes", "source_").alias("earlier"))
+    pairs = lookup(pairs, sources, _SOURCE_KEY).select(
+        *KEY, "start", "end", stretch("hashes", "source_").alias("earlier")
+    )
     pairs = lookup(pairs, lines.drop("numbers"), KEY).select(
         *KEY, "start", stretch("hashes").alias("later"), stretch("sizes").alias("sizes"), "earlier"
     )

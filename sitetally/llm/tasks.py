@@ -65,7 +65,7 @@ def map_slices(
 def with_text_columns(
     documents: DataFrame, step: Callable[[pa.Array], Columns], schema: str, limit: int = SLICE_BYTES
 ) -> DataFrame:
-    """Add the columns that `step` computes from texts, replacing any of the same names. Only the text goes to Python."""
+    """Add the columns that `step` computes from texts, replacing their namesakes. Only the text goes to Python."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(texts: pa.Array) -> pa.Array:

@@ -112,7 +112,7 @@ def _screen_cues(examples: DataFrame, max_cues: int) -> pd.Series:
     return best.toArrow().to_pandas().set_index("feature")["evidence"]
 
 
-def _collect_bags(examples: DataFrame, cues: pd.Index) -> pa.Table:
+def _collect_bags(examples: DataFrame, cues: pd.Index, max_examples: int) -> pa.Table:
     """The examples as the model sees them, with the `copies` of each: a label, a sentence count and the cues."""
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -125,7 +125,8 @@ def _collect_bags(examples: DataFrame, cues: pd.Index) -> pa.Table:
         return batch["label"], counts, to_lists(cue, pair_bounds), to_lists(opens_sentence, pair_bounds)
 
     bags = map_slices(examples, describe, "label int, n_sentences long, cues array<int>, opens_sentence array<byte>")
-    return bags.groupBy(*bags.columns).agg(F.count("*").alias("copies")).orderBy(*bags.columns).toArrow()
+    distinct = bags.groupBy(*bags.columns).agg(F.count("*").alias("copies"))
+    return distinct.orderBy(F.xxhash64(*bags.columns)).limit(max_examples).toArrow()
 
 
 def _fit(bags: pa.Table, evidence: pd.Series, penalty: float) -> ToxicityModel:
@@ -170,7 +171,7 @@ def train_toxicity(
     """
     examples = materialize(labelled_sample(documents, labels, max_examples), "toxicity-examples", compression="zstd")
     evidence = _screen_cues(examples, max_cues)
-    return _fit(_collect_bags(examples, evidence.index), evidence, penalty)
+    return _fit(_collect_bags(examples, evidence.index, max_examples), evidence, penalty)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
