@@ -37,7 +37,8 @@ class SearchReport:
     devices: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
-        if not self.dimensions or not all(re.fullmatch("[A-Za-z0-9]+", name) for name in self.dimensions + self.devices):
+        names = (*self.dimensions, *self.devices)
+        if not self.dimensions or not all(re.fullmatch("[A-Za-z0-9]+", name) for name in names):
             raise ValueError("give at least one dimension, and name dimensions and devices with letters and digits")
 
     @property

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitetally.functions.dates import utc_date
 from sitetally.scratch import is_file, names_in

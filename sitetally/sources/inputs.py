@@ -32,7 +32,7 @@ class Inputs:
         if table in self.overrides:
             return conform(self.overrides[table], schema)
         reader, path = self.spark.read.schema(schema), self.path_of(table)
-        if table == "report_responses" and any(name.startswith(f"{FETCH_DATE}=") for name in names_in(self.spark, path)):
+        if table == "report_responses" and any(name.startswith(FETCH_DATE) for name in names_in(self.spark, path)):
             # Otherwise Spark would pass over any plain files beside the dated folders.
             reader = reader.option("recursiveFileLookup", True)
         return reader.parquet(path).select(*schema.names)

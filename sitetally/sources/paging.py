@@ -157,8 +157,9 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFA
     def as_responses(tries: DataFrame) -> DataFrame:
         # The ids of a page rise from try to try, which orders tries that share a time.
         response_id = (F.pmod(F.xxhash64("pull_id", "start_row"), F.lit(2**62)) + F.col("turn")).alias("response_id")
-        answered = reader.with_bodies(lookup(tries, requests.drop("page_size"), ["pull_id"]))
-        return answered.select(response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body")
+        return reader.with_bodies(lookup(tries, requests.drop("page_size"), ["pull_id"])).select(
+            response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body"
+        )
 
     outcome = reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED)
     fetched = materialize(outcome.withColumn("fetched_at", F.current_timestamp()), "fetched")

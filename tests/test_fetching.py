@@ -102,7 +102,9 @@ def test_failed_tries_show_in_the_failure_rate_and_the_quarantine(inputs, output
 
 def test_a_rank_request_keeps_every_key_of_a_spec_of_a_known_dataset(spark):
     more = {"dimensionOptions": {"time": "weekly", "zone": "UTC"}, "sort": [["rank", "asc"]], "count": 9, "offset": 0}
-    registry = [rank_entry("2021-01-18", spec=more), rank_entry("2021-01-18", spec={"dataset": "pages"}, account_id="b")]
+    registry = [
+        rank_entry("2021-01-18", spec=more), rank_entry("2021-01-18", spec={"dataset": "pages"}, account_id="b")
+    ]
     (request,) = rank_requests(frame(spark, "rank_registry", registry * 2), RUN_DATE).collect()
     assert json.loads(request.parameters) == {
         "dataset": "keyword",
@@ -150,7 +152,9 @@ def test_the_nightly_job_fetches_what_is_missing_and_loads_it(inputs, output):
         body = {} if start_row else {"rows": [{"keys": ["/new"]}]}
         return 200 if request["client_id"] == 1 else 500, json.dumps(body)
 
-    last_week = response(2, 0, {"total": 0}, feed="rank", account_id="a", sql_table_name="ranks", fetched_at="2021-01-27")
+    last_week = response(
+        2, 0, {"total": 0}, feed="rank", account_id="a", sql_table_name="ranks", fetched_at="2021-01-27"
+    )
     given = inputs(
         search_registry=[search_client(1, "2021-01-31"), search_client(2, "2021-02-01")],
         rank_registry=[rank_entry("2021-01-18")],

@@ -75,7 +75,9 @@ def test_similar_texts_within_a_group_are_all_found(spark, above, crowded_from):
 @pytest.mark.parametrize("crowded_from", [20, 10_000])
 def test_clusters_do_not_depend_on_which_buckets_count_as_crowded(spark, crowded_from):
     texts = misspelled_texts(9, 30, 0.5) + [f"{n} {name}" for n in range(150) for name in ("grand plaza", "elm inn")]
-    names = spark.createDataFrame([("big", text, n) for n, text in enumerate(texts)], "city string, name string, id long")
+    names = spark.createDataFrame(
+        [("big", text, n) for n, text in enumerate(texts)], "city string, name string, id long"
+    )
     links = [(i, j) for i, j in combinations(range(len(texts)), 2) if brute_force.ratio(texts[i], texts[j]) > 80]
     edges = spark.createDataFrame([(0, *link) for link in links], "area int, left long, right long")
     found = clusters_within(names, "city", "name", "id", 80, crowded_from)

@@ -39,7 +39,9 @@ def test_late_hits_repair_only_the_days_that_they_touch_even_after_a_stop(spark,
     inputs = write_inputs(spark, tmp_path, web_hits=hits * 2)
 
     def report(run_date):
-        return repair_traffic_report(inputs, output, run_date).read().selectExpr("day(date)", "landing_page", "pageviews")
+        return repair_traffic_report(inputs, output, run_date).read().selectExpr(
+            "day(date)", "landing_page", "pageviews"
+        )
 
     assert_rows(report(day("2021-01-27")), [(5, "/untouched", 1), (10, "/extended", 1), (20, "/moved", 1)])
     untouched = sorted(Path(output, "traffic_report", "date=2021-01-05").iterdir())

@@ -200,5 +200,7 @@ def test_card_text_is_what_a_reader_sees(spark):
         "<img>": "",
     }
     pages = [fetch(str(n), f'<div class="rs_media_content">{html}</div><p>after</p>') for n, html in enumerate(cards)]
-    texts = first_card_texts(frame(spark, "listing_pages", [*pages, fetch("none", "<p>No results</p>"), fetch("x", None)]))
+    texts = first_card_texts(
+        frame(spark, "listing_pages", [*pages, fetch("none", "<p>No results</p>"), fetch("x", None)])
+    )
     assert_rows(texts.select("fetch_id", "card_text"), zip((page["fetch_id"] for page in pages), cards.values()))

@@ -237,7 +237,9 @@ def test_any_number_of_tables_is_loaded_one_group_at_a_time(spark, tmp_path, out
         tmp_path,
         rank_registry=[rank_entry("2021-01-18", sql_table_name=name) for name in [*names, "idle"]],
         traffic_registry=[entry | {"sql_table_name": name} for name in names],
-        traffic_catalog=[{"sql_table_name": name, "dimensions": "ga:medium", "metrics": "ga:sessions"} for name in names],
+        traffic_catalog=[
+            {"sql_table_name": name, "dimensions": "ga:medium", "metrics": "ga:sessions"} for name in names
+        ],
         list_responses=[listing("profiles", {"items": [{"id": 77}]}, account_id="5", property_id="WP-5-1")],
         web_hits=[hit("2021-02-02")],
         report_responses=[
@@ -285,7 +287,9 @@ def test_older_rank_pulls_are_parsed_only_as_far_back_as_needed(spark, tmp_path,
         *(rank_pull(pull, f"b{pull}", total=1 if pull <= 5 else 10**6, account_id="b") for pull in range(3, 8)),
     ]
     registry = [rank_entry("2021-01-18", account_id=account) for account in "ab"]
-    run = load_ranks(write_inputs(spark, tmp_path, rank_registry=registry, report_responses=responses), output, RUN_DATE)
+    run = load_ranks(
+        write_inputs(spark, tmp_path, rank_registry=registry, report_responses=responses), output, RUN_DATE
+    )
     assert_rows(run.read().select("keyword"), [("a2",), ("b5",)])
     assert parsed == [[2, 7], [6], [4, 5]]
 

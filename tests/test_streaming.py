@@ -156,7 +156,9 @@ def test_class_totals_count_each_row_once_even_if_a_batch_is_replayed(spark, run
 
 def test_class_totals_count_late_rows_and_skip_repeats_without_state_or_rewrites(spark, run, output, monkeypatch):
     monkeypatch.setattr(increments, "MAX_PARTS", 2)
-    job, registry, repeated = current_tables.query_classes_job, frame(spark, "search_registry", []), search("2021-01-01")
+    job, registry, repeated = current_tables.query_classes_job, frame(
+        spark, "search_registry", []
+    ), search("2021-01-01")
     run(job, "search_log", [repeated] * 3, registry)
     stored = files_in(output)
     for count in (2, 3, 4):

@@ -1,6 +1,5 @@
 """Telling well-formed bodies from broken ones. All the broken bodies here are made up."""
 
-import json
 import random
 
 from pyspark.sql import functions as F
@@ -13,7 +12,9 @@ from tests.building import frame, listing, response
 from tests.comparing import assert_rows
 
 BODIES = ["{}", ' {"rows":[{"keys":["/a\\"b"],"clicks":3.0e1}],"more":null}\n', '{"_seal":1,"a":{"b":[true,[]]}}']
-SCRAPS = [*'{}[],:" \\\n\t0-.e', ',"error":"quota"', ',{"_seal":1}]', ',"read_to_end":true}<html>', ",{}", "null", "NaN"]
+SCRAPS = [
+    *'{}[],:" \\\n\t0-.e', ',"error":"quota"', ',{"_seal":1}]', ',"read_to_end":true}<html>', ",{}", "null", "NaN"
+]
 
 
 def mutated(draw):

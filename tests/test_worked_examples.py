@@ -53,7 +53,9 @@ def test_segments_come_from_the_latest_usable_listing(run):
 def test_accounts_list_attributes_of_every_type(run):
     accounts = listing("rank_accounts", {"accounts": [{"id": 42, "on": True}, {"note": None, "ids": [1, 34]}]})
     assert_rows(
-        run(responses.account_catalog, list_responses=[accounts]).select("item_index", "attribute", "item_count", "value"),
+        run(
+            responses.account_catalog, list_responses=[accounts]
+        ).select("item_index", "attribute", "item_count", "value"),
         [(0, "id", 2, "42"), (0, "on", 2, "true"), (1, "note", 2, None), (1, "ids", 2, "[1,34]")],
     )
 
@@ -69,7 +71,9 @@ def test_the_crawl_export_has_a_file_for_each_client_that_keeps_commas_quotes_an
 
 
 def test_crawl_errors_are_summarized_by_page_type(run):
-    samples = [{"pageUrl": "shop/a", "first_detected": time} for time in ("2021-01-31T23:00:00-02:00", "2021-01-30", "?")]
+    samples = [
+        {"pageUrl": "shop/a", "first_detected": time} for time in ("2021-01-31T23:00:00-02:00", "2021-01-30", "?")
+    ]
     assert_rows(
         run(crawl.crawl_error_summary, list_responses=[errors(*samples, "/b", {})]).drop("client_id", "error_category"),
         [("shop", 3, 1, day("2021-01-30"), 3.0), ("", 1, 1, None, None), (None, 1, 0, None, None)],
@@ -78,7 +82,9 @@ def test_crawl_errors_are_summarized_by_page_type(run):
 
 def test_a_malformed_listing_marks_no_crawl_error_as_fixed(run):
     malformed = errors() | {"body": '{"urlCrawlErrorSample":[]},"error":"quota"'}
-    changes = run(crawl.crawl_error_changes, list_responses=[errors("x"), errors("a", "b"), errors("b", "c"), malformed])
+    changes = run(
+        crawl.crawl_error_changes, list_responses=[errors("x"), errors("a", "b"), errors("b", "c"), malformed]
+    )
     assert_rows(changes.select("page_url", "status"), [("a", "fixed"), ("b", "open"), ("c", "new")])
 
 
@@ -102,7 +108,10 @@ def test_search_clicks_meet_organic_sessions_on_their_landing_path(run):
     log = [search("2021-01-10 23:00", page="https://acme.example", clicks=4)]
     assert_rows(
         run(cross_feed.landing_page_search_traffic, search_log=log, web_hits=hits),
-        [(1, JAN_4, "/", 4, 10, 1, 0, 1, Decimal("5.00"), 0.25), (1, JAN_4, "/b", 0, 0, 1, 1, 0, Decimal("0.00"), None)],
+        [
+            (1, JAN_4, "/", 4, 10, 1, 0, 1, Decimal("5.00"), 0.25),
+            (1, JAN_4, "/b", 0, 0, 1, 1, 0, Decimal("0.00"), None),
+        ],
     )
 
 
@@ -170,7 +179,9 @@ def test_gaps_are_runs_of_days_without_a_complete_pull(run):
 
 
 def test_failure_rates_count_each_try_once_by_its_reason(run):
-    tries = [response(1, 0, body, http_status=status) for body, status in [(None, None), ("{}", 429), ("", 200), ("{", 200)]]
+    tries = [
+        response(1, 0, body, http_status=status) for body, status in [(None, None), ("{}", 429), ("", 200), ("{", 200)]
+    ]
     assert_rows(
         run(responses.fetch_failure_rates, report_responses=[*tries, *tries, response(1, 5, {})]),
         [("search", day("2021-02-03"), 5, 2, 1, 1, 1, 1, 0.8)],
@@ -258,7 +269,9 @@ def test_every_breakdown_of_the_cube_has_the_same_totals(run):
 
 def test_pages_are_compared_between_the_last_two_closed_months(run):
     log = [search("2020-12-31 23:00", page=page) for page in ("/up", "/lost")]
-    log += [search("2021-01-01", page=page, clicks=3) for page in ("/up", "/new")] + [search("2021-02-01", page="/lost")]
+    log += [
+        search("2021-01-01", page=page, clicks=3) for page in ("/up", "/new")
+    ] + [search("2021-02-01", page="/lost")]
     assert_rows(
         run(search_queries.search_month_change, search_log=log).select("page", "position", "click_change", "status"),
         [("/up", 2.0, 2, "up"), ("/new", 2.0, 3, "new"), ("/lost", None, -1, "lost")],
@@ -266,7 +279,9 @@ def test_pages_are_compared_between_the_last_two_closed_months(run):
 
 
 def test_a_page_competes_from_a_fifth_of_the_impressions(run):
-    log = [search("2021-01-04", page=page, impressions=n) for page, n in {"/c": 41, "/b": 20, "/a": 20, "/d": 19}.items()]
+    log = [
+        search("2021-01-04", page=page, impressions=n) for page, n in {"/c": 41, "/b": 20, "/a": 20, "/d": 19}.items()
+    ]
     competing = run(search_queries.competing_pages, search_log=[*log, search("2021-01-04", query="alone")])
     assert_rows(competing, [(1, "boots", 3, 100, "/c", "/a", 0.41)])
 
@@ -284,7 +299,9 @@ def test_frequent_words_count_once_per_row(run):
 
 def test_key_files_get_their_suffix_before_they_lose_their_case(run):
     entry = {"sql_table_name": "views", "account_profile": " WP-5-1=77\n", "url": "http://a//"}
-    registry = [entry | {"client_id": n, "key_name": name} for n, name in enumerate(["Key", "Key.p12", "Key.P12", None])]
+    registry = [
+        entry | {"client_id": n, "key_name": name} for n, name in enumerate(["Key", "Key.p12", "Key.P12", None])
+    ]
     assert_rows(
         run(registries.traffic_client_setup, traffic_registry=registry).select("key_file", "site_url", "view_id"),
         [(name, "http://a/", "77") for name in ("key.p12", "key.p12", "key.p12.p12", None)],
@@ -292,9 +309,13 @@ def test_key_files_get_their_suffix_before_they_lose_their_case(run):
 
 
 def test_the_registry_scan_shows_marks_as_typed_and_as_read(run):
-    scan = run(registries.registry_scan, search_registry=[search_client(1, "2021-2-1")], rank_registry=[rank_entry("?")] * 2)
+    scan = run(
+        registries.registry_scan, search_registry=[search_client(1, "2021-2-1")], rank_registry=[rank_entry("?")] * 2
+    )
     assert_rows(
-        scan, [("search", 1, None, "search_pages", "2021-2-1", FEB_1, 2, 1), ("rank", 1, "a", "ranks", "?", None, None, 2)]
+        scan, [
+            ("search", 1, None, "search_pages", "2021-2-1", FEB_1, 2, 1), ("rank", 1, "a", "ranks", "?", None, None, 2)
+        ]
     )
 
 
