@@ -30,7 +30,7 @@ from sitetally.llm.arrays import (
     to_binary,
     to_lists,
 )
-from sitetally.llm.documents import KEY, document_key, doc_id, valid_text
+from sitetally.llm.documents import KEY, doc_id, document_key, valid_text
 from sitetally.llm.pigeonhole import Jaccard, segment_subsets
 from sitetally.llm.tasks import Columns, map_batches, map_slices, slices
 from sitetally.llm.texts import ngram_hashes, spaced_words
@@ -102,7 +102,7 @@ def set_profiles(documents: DataFrame, shingling: Shingling) -> DataFrame:
 
 
 def _postings(batches: Iterable[pa.RecordBatch], shingling: Shingling) -> Iterator[np.ndarray]:
-    """Subsets above their entries, about POSTINGS_AT_ONCE at a time. A set that the task has met is not posted again."""
+    """Subsets above their entries, about POSTINGS_AT_ONCE at a time. A task posts each set only once."""
     seen: set[int] = set()
     pending: list[np.ndarray] = []
     for batch in slices(batches, "text"):
@@ -145,16 +145,15 @@ def _shared_subsets(documents: DataFrame, shingling: Shingling, shards: int) ->
         subsets, entries = (from_binary(shard[name], np.int64)[0] for name in ("subsets", "entries"))
         order = np.argsort(subsets)
         subsets, entries = subsets[order], entries[order]
-        lists = run_bounds(subsets)
-        has_several = row_sums(run_starts(subsets, entries), lists) > 1
-        kept = np.flatnonzero(np.repeat(has_several, np.diff(lists)) | from_binary(shard["marked"], bool)[0][order])
-        kept = kept[np.argsort(entries[kept])]
-        bounds = run_bounds(entries[kept])
-        yield entries[kept[bounds[:-1]]], to_lists(*row_sets(subsets[kept], bounds))
-
-    dealt = map_batches(documents.select(valid_text()), deal, "shard int, subsets binary, entries binary, marked binary")
-    found = map_batches(dealt.repartitionById(shards, "shard"), keep_shared, "entry long, subsets array<long>")
-    return found.groupBy("entry").agg(F.array_distinct(F.flatten(F.collect_list("subsets"))).alias("subsets"))
+        lists, is_distinct = run_bounds(subsets), run_starts(subsets, entries)
+        is_shared = np.repeat(row_sums(is_distinct, lists) > 1, np.diff(lists))
+        kept = (is_shared & is_distinct) | from_binary(shard["marked"], bool)[0][order]
+        yield entries[kept], subsets[kept]
+
+    packed = "shard int, subsets binary, entries binary, marked binary"
+    dealt = map_batches(documents.select(valid_text()), deal, packed).repartitionById(shards, "shard")
+    found = map_batches(dealt, keep_shared, "entry long, subset long")
+    return found.groupBy("entry").agg(F.collect_set("subset").alias("subsets"))
 
 
 def candidate_clusters(documents: DataFrame, profiles: DataFrame, shingling: Shingling) -> DataFrame:
