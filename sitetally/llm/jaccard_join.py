@@ -2,11 +2,14 @@
 
 Equal sets collapse into one. `jaccard_screen` finds the clusters in which the others can have partners. Clusters
 are cut into tiles of bounded size, and a task joins a tile with the index of `pigeonhole`, verifying candidates on
-their whole sets. Tasks return who belongs together and never the pairs, so a million copies cost a million rows.
+their whole sets. For groups, tasks return who belongs together and not the pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from sitetally.llm.arrays import owners
 from sitetally.llm.documents import KEY, attach, boxed, document_key, valid_text
 from sitetally.llm.jaccard_screen import Shingling, candidate_clusters, set_profiles
-from sitetally.llm.pigeonhole import Jaccard, merge_similar
+from sitetally.llm.pigeonhole import Jaccard, merge_similar, verified_links
 from sitetally.llm.tasks import Columns, map_slices
 from sitetally.operators.components import connected_components
 from sitetally.operators.joins import lookup
@@ -36,6 +39,12 @@ def _hashed_part(parts: str) -> Column:
     return F.pmod(F.xxhash64("set_id"), parts)
 
 
+def _meeting(members: DataFrame, own_part: Column, parts_met: Column) -> DataFrame:
+    """Each member once for every tile in which its `own_part` meets one of the first so many parts."""
+    tiles = members.withColumn("own_part", own_part).withColumn("met", F.explode(F.sequence(F.lit(0), parts_met - 1)))
+    return tiles.withColumns({"part": F.least("own_part", "met"), "other_part": F.greatest("own_part", "met")})
+
+
 def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
     texts = attach(documents.select(*document_key(), "text"), members, KEY).withColumn("text", valid_text())
     return texts.drop(*KEY).dropDuplicates(["cluster", "set_id"])
@@ -88,9 +97,8 @@ def _join_across_parts(members: DataFrame, documents: DataFrame, shingling: Shin
         _parts_for(tile_shingles // 2, ~loose).alias("core_parts"),
     )
     own = F.when(loose, _hashed_part("loose_parts")).otherwise(F.col("loose_parts") + _hashed_part("core_parts"))
-    met = F.sequence(F.lit(0), F.col("loose_parts") + F.when(loose, F.col("core_parts")).otherwise(0) - 1)
-    tiles = lookup(members, grids.where("loose_parts > 0"), ["cluster"]).withColumn("met", F.explode(met))
-    return _join_tiles(tiles.withColumns({"part": F.least(own, "met"), "other_part": F.greatest(own, "met")}), shingling)
+    met = F.col("loose_parts") + F.when(loose, F.col("core_parts")).otherwise(0)
+    return _join_tiles(_meeting(lookup(members, grids.where("loose_parts > 0"), ["cluster"]), own, met), shingling)
 
 
 def _linked_sets(documents: DataFrame, profiles: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
@@ -160,3 +168,45 @@ def drop_near_duplicates(
     if not (repeated := touched.where("stays")).isEmpty():
         kept = kept.unionByName(attach(rows, repeated, KEY, "left_semi").dropDuplicates(list(KEY)))
     return kept.select("row.*")
+
+
+class SimilarPairs(NamedTuple):
+    """The result of the join itself. A class is the documents with one set, and is named by its smallest id."""
+
+    # `class_id`, `other_class_id` and `similarity` of any two classes that are linked, once.
+    pairs: DataFrame
+    # `doc_id` and `class_id` of every row that has words.
+    members: DataFrame
+
+
+def similar_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 80, tile_shingles: int = TILE_SHINGLES
+) -> SimilarPairs:
+    """Every link of `near_duplicate_groups` between different sets. Copies are not expanded into pairs.
+
+    A family of near copies has quadratically many links, so ask for the groups if those are enough.
+    """
+    shingling = Shingling(shingle_words, Jaccard(percent))
+
+    def join(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tile = pa.concat_batches(list(batches))
+        ids, parts, is_diagonal = tile["set_id"].to_numpy(), tile["own_part"].to_numpy(), key[1] == key[2]
+        for one, partners, similarity in verified_links(
+            *shingling.sets(tile["text"]), shingling.threshold, lambda a, b: is_diagonal | (parts[a] != parts[b])
+        ):
+            ends = np.minimum(ids[one], ids[partners]), np.maximum(ids[one], ids[partners])
+            yield pa.record_batch([*ends, similarity], ["set_id", "other_set", "similarity"])
+
+    profiles = set_profiles(documents, shingling)
+    sets = candidate_clusters(documents, profiles, shingling)
+    grids = sets.groupBy("cluster").agg(_parts_for(tile_shingles // 2).alias("parts"))
+    tiles = _meeting(lookup(_with_texts(sets, documents), grids, ["cluster"]), _hashed_part("parts"), F.col("parts"))
+    links = tiles.groupBy(*_TILE).applyInArrow(join, "set_id long, other_set long, similarity double").distinct()
+
+    filled = profiles.where("n_shingles > 0")
+    classes = filled.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
+    named = lookup(lookup(links, classes, ["set_id"]), classes.toDF("other_set", "other"), ["other_set"])
+    return SimilarPairs(
+        named.selectExpr("least(class_id, other) class_id", "greatest(class_id, other) other_class_id", "similarity"),
+        lookup(filled, classes, ["set_id"]).select("doc_id", "class_id"),
+    )

@@ -7,7 +7,7 @@ units: the two subsets in it are equal, or one is the other less an element.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -91,7 +91,8 @@ def candidates(elements: np.ndarray, bounds: np.ndarray, threshold: Jaccard) ->
     deletion_costs = lengths[larger] + np.bincount(subset, lengths[smaller], len(hashes))
     given = allocate((lengths[same] - 1).reshape(shape), deletion_costs.reshape(shape), units).ravel()
     probed = np.concatenate([same, larger, smaller])
-    wanted = np.concatenate([(given >= 1) & (lengths[same] > 1), given == 2, given[subset] == 2]) & (lengths[probed] > 0)
+    wanted = np.concatenate([(given >= 1) & (lengths[same] > 1), given == 2, given[subset] == 2])
+    wanted &= lengths[probed] > 0
     prober, probed = np.concatenate([subset_holder, subset_holder, holder])[wanted], probed[wanted]
     order = np.argsort(prober)
     for start, end in pairwise(run_bounds(prober[order]).tolist()):
@@ -100,21 +101,21 @@ def candidates(elements: np.ndarray, bounds: np.ndarray, threshold: Jaccard) ->
         yield prober[order[start]], np.flatnonzero(reached)
 
 
-def merge_similar(elements: np.ndarray, bounds: np.ndarray, labels: np.ndarray, threshold: Jaccard) -> np.ndarray:
-    """Merge the `labels` of all similar sets into the smallest. Sets that already share one are not compared."""
-    labels, sizes = labels.copy(), np.diff(bounds)
+def verified_links(
+    elements: np.ndarray, bounds: np.ndarray, threshold: Jaccard, matters: Callable[[int, np.ndarray], np.ndarray]
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Sets, each with its partners that are not larger and their similarities. `matters` picks the pairs to verify."""
+    sizes = np.diff(bounds)
     codes, distinct = pd.factorize(elements)
     # No set can have more in common with another than it has with all others together.
     shared = row_sums(np.bincount(codes)[codes] > 1, bounds)
     hopeful = np.flatnonzero(threshold.links(shared, sizes, np.maximum(shared, sizes.min())))
     if len(hopeful) < 2:
-        return labels
-    held = np.zeros(len(distinct), dtype=bool)
-    for probing, reached in candidates(
-        elements[ranges(bounds[hopeful], sizes[hopeful])], bounds_of(sizes[hopeful]), threshold
-    ):
+        return
+    indexed, held = elements[ranges(bounds[hopeful], sizes[hopeful])], np.zeros(len(distinct), dtype=bool)
+    for probing, reached in candidates(indexed, bounds_of(sizes[hopeful]), threshold):
         one, others = hopeful[probing], hopeful[reached]
-        others = others[(labels[others] != labels[one]) & (sizes[others] <= sizes[one])]
+        others = others[(others != one) & (sizes[others] <= sizes[one]) & matters(one, others)]
         others = others[threshold.links(np.minimum(shared[one], shared[others]), sizes[one], sizes[others])]
         if not len(others):
             continue
@@ -122,6 +123,15 @@ def merge_similar(elements: np.ndarray, bounds: np.ndarray, labels: np.ndarray,
         held[own] = True
         common = row_sums(held[codes[ranges(bounds[others], sizes[others])]], bounds_of(sizes[others]))
         held[own] = False
-        joined = labels[np.append(others[threshold.links(common, sizes[one], sizes[others])], one)]
+        linked = threshold.links(common, sizes[one], sizes[others])
+        if linked.any():
+            yield one, others[linked], (common / (sizes[one] + sizes[others] - common))[linked]
+
+
+def merge_similar(elements: np.ndarray, bounds: np.ndarray, labels: np.ndarray, threshold: Jaccard) -> np.ndarray:
+    """Merge the `labels` of all similar sets into the smallest. Sets that already share one are not compared."""
+    labels = labels.copy()
+    for one, partners, _ in verified_links(elements, bounds, threshold, lambda a, others: labels[others] != labels[a]):
+        joined = labels[np.append(partners, one)]
         labels[np.isin(labels, joined)] = joined.min()
     return labels
