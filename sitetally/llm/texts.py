@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -49,14 +50,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(data, bounds[1:], NEWLINE), bounds + np.arange(len(bounds))
 
 
-def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each whole stretch of bytes."""
+def byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that reads, at each of some positions, a given number of bytes but at most eight, as one integer."""
     padded = np.append(data, np.zeros(_WORD_BYTES, dtype=np.uint8))
     eight_from = np.ndarray(len(data) + 1, dtype="<u8", buffer=padded, strides=(1,))
+    return lambda at, counts: eight_from[at] & _LOW_BYTES.take(counts, mode="clip")
 
-    def read(at: np.ndarray, left: np.ndarray) -> np.ndarray:
-        return eight_from[at] & _LOW_BYTES[np.minimum(left, _WORD_BYTES)]
 
+def hash_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each whole stretch of bytes."""
+    read = byte_reader(data)
     hashes = mix(read(starts, lengths) + salt(lengths))
     long = np.flatnonzero(lengths > _WORD_BYTES)
     more = (lengths[long] - 1) // _WORD_BYTES

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-import re
-from array import array
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -16,14 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sitetally.llm.arrays import bounds_of, from_binary, to_binary
+from sitetally.llm.arrays import bounds_of, from_binary, mix, ranges, row_sums, to_binary
 from sitetally.llm.documents import doc_id, document_key, valid_text
-from sitetally.llm.tasks import SLICE_BYTES, Columns, map_slices, once_per_worker
-from sitetally.llm.texts import NEWLINE, between, one_of
+from sitetally.llm.tasks import Columns, map_slices, once_per_worker
+from sitetally.llm.texts import NEWLINE, SPACE, between, byte_reader, one_of
 from sitetally.scratch import materialize
 
 ID_TYPE, ID_BYTES = "<u4", 4
-CACHED_CHUNKS, CACHED_CHUNK_BYTES = 1_000_000, 32
+# Each Python worker caches chunks in 2 ** CACHE_BITS slots of 24 bytes, and starts afresh after CACHED_IDS ids.
+CACHE_BITS, CACHED_IDS = 22, 12_000_000
+_KEY_BYTES = 15
+_SIGNS = b".,;:!?#$%&*"
 
 # The tokenizer steps that collapse white space, and that keep runs of letters, single digits and runs of signs.
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -35,8 +37,6 @@ _KEEP_WORDS = {
 }
 # Byte-level vocabularies spell the bytes that have no glyph in Latin-1 with the characters from U+0100 on.
 _GLYPHS = {byte: 0x100 + place for place, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-# A run of Latin-1 letters in UTF-8, perhaps after a space.
-_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]+|\xc3[^\x97\xb7])++")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -66,24 +66,75 @@ def _word_rules(settings: dict) -> _WordRules | None:
         and not last["add_prefix_space"]
         and splitters == ([] if last.get("use_regex", True) else [_KEEP_WORDS])
         and not any(token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
-        and not one_of(added, b" \n.,").any()
+        and not one_of(added, b" \n" + _SIGNS).any()
     )
     return _WordRules({"type": "Lowercase"} in normalizers, bool(splitters)) if is_known else None
 
 
 def _chunk_starts(data: np.ndarray) -> np.ndarray:
-    """Marks where a space or newline follows a visible character, a letter follows such a newline, or a full stop
-    or comma follows a letter. There is one mark more than there are bytes."""
+    """Whether a chunk starts at each byte, and after the last.
+
+    One does where a space or newline follows a visible character, a letter follows such a newline, or one of _SIGNS
+    follows a letter.
+    """
     letter, visible = between(data | 0x20, "a", "z"), between(data, "!", "~")
     starts = np.zeros(len(data) + 1, dtype=bool)
     starts[2:-1] = visible[:-2] & (data[1:-1] == NEWLINE) & letter[2:]
     # Two-byte characters from U+00C0 on are never white space, and U+00E0-00F6 are all letters.
     visible[1:] |= between(data[:-1], "\xc3", "\xdf")
     letter[1:] |= (data[:-1] == 0xC3) & between(data[1:], "\xa0", "\xb6")
-    starts[1:-1] |= (visible[:-1] & one_of(data[1:], b" \n")) | (letter[:-1] & one_of(data[1:], b".,"))
+    starts[1:-1] |= (visible[:-1] & one_of(data[1:], b" \n")) | (letter[:-1] & one_of(data[1:], _SIGNS))
     return starts
 
 
+def _is_plain_word(chunks: pa.Array) -> np.ndarray:
+    """Whether each chunk is a run of Latin-1 letters, perhaps after a space."""
+    data, bounds = from_binary(chunks, np.uint8)
+    letter = between(data | 0x20, "a", "z") | (data == 0xC3)
+    letter[1:] |= (data[:-1] == 0xC3) & ~one_of(data[1:], "×÷".encode())
+    letters = row_sums(letter, bounds)
+    return (letters > 0) & (letters + (data[bounds[:-1]] == SPACE) == np.diff(bounds))
+
+
+class _ChunkCache:
+    """The ids of short chunks, in a direct-mapped table whose keys are the chunks' own bytes.
+
+    A chunk's *place* holds where its ids start in `ids`, in the upper 32 bits, and how many they are.
+    """
+
+    def __init__(self) -> None:
+        self._slots = np.zeros((1 << CACHE_BITS, 3), dtype=np.uint64)
+        self.ids, self._used = np.empty(2 * CACHED_IDS, dtype=ID_TYPE), 0
+
+    def store(self, ids: list[int], counts: list[int]) -> np.ndarray:
+        """The places of some more chunks' ids."""
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self.ids):
+            self.ids = np.resize(self.ids, self._used)
+        self.ids[start : self._used] = ids
+        bounds = start + bounds_of(np.array(counts, dtype=np.int64))
+        return bounds[:-1] << 32 | np.diff(bounds)
+
+    def places(self, data: np.ndarray, cuts: np.ndarray, look_up: Callable[[pa.Array], np.ndarray]) -> np.ndarray:
+        """The place of each chunk between the cuts. `look_up` is asked about the distinct ones that are not cached."""
+        if self._used > CACHED_IDS:
+            self._slots[:], self._used = 0, 0
+        read, starts, lengths = byte_reader(data), cuts[:-1], np.diff(cuts)
+        head, tail = read(starts, lengths), np.minimum(lengths, _KEY_BYTES + 1).view(np.uint64) << 56
+        long = np.flatnonzero(lengths > 8)
+        tail[long] |= read(starts[long] + 8, np.minimum(lengths[long], _KEY_BYTES) - 8)
+        slot = (mix(head + mix(tail)) >> (64 - CACHE_BITS)).view(np.int64)
+        cached_head, cached_tail, places = self._slots.take(slot, axis=0).T
+
+        missing = np.flatnonzero((cached_head != head) | (cached_tail != tail))
+        chunks = to_binary(data, cuts).take(missing).dictionary_encode()
+        places[missing] = look_up(chunks.dictionary)[chunks.indices.to_numpy()]
+        short = missing[lengths[missing] <= _KEY_BYTES]
+        short = short[np.unique(slot[short], return_index=True)[1]]
+        self._slots[slot[short]] = np.column_stack([head[short], tail[short], places[short]])
+        return places.view(np.int64)
+
+
 class TokenEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times as fast.
 
@@ -94,7 +145,6 @@ class TokenEncoder:
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self.rules = _word_rules(json.loads(self._definition))
-        self._known: dict[bytes, bytes] = {}
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -103,32 +153,33 @@ class TokenEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _spelled(self, words: list[bytes]) -> list[str]:
+    @cached_property
+    def _cache(self) -> _ChunkCache:
+        return _ChunkCache()
+
+    def _spelled(self, words: pa.Array) -> list[str]:
         """Plain words as the model sees them."""
-        joined = b",".join(words).decode()
+        data, bounds = from_binary(words, np.uint8)
+        joined = np.insert(data, bounds[1:], ord(",")).tobytes().decode()
         joined = joined.lower() if self.rules.lowers else joined
         joined = joined.replace(" ", "") if self.rules.drops_spaces else joined
         joined = joined.encode().decode("latin-1")
         for byte, glyph in _GLYPHS.items():
             joined = joined.replace(chr(byte), chr(glyph))
-        return joined.split(",")
-
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        found, plain = list(map(self._known.get, chunks)), []
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place in missing:
-            if self.rules and _PLAIN_WORD.fullmatch(chunks[place]):
-                plain.append(place)
-            else:
-                encoding = self._tokenizer.encode(chunks[place].decode(), add_special_tokens=False)
-                found[place] = array("I", encoding.ids).tobytes()
-        if plain:
-            tokens_of = self._tokenizer.model.tokenize
-            for place, word in zip(plain, self._spelled([chunks[place] for place in plain])):
-                found[place] = array("I", [token.id for token in tokens_of(word)]).tobytes()
-        if len(self._known) < CACHED_CHUNKS:
-            self._known.update((chunks[at], found[at]) for at in missing if len(chunks[at]) <= CACHED_CHUNK_BYTES)
-        return found
+        return joined.split(",")[:-1]
+
+    def _look_up(self, chunks: pa.Array) -> np.ndarray:
+        plain, tokens_of = _is_plain_word(chunks) & bool(self.rules), self._tokenizer.model.tokenize
+        ids, counts = [], []
+        for word in self._spelled(chunks.filter(plain)) if self.rules else ():
+            counts.append(len(tokens := tokens_of(word)))
+            ids += [token.id for token in tokens]
+        for chunk in chunks.filter(~plain).to_pylist():
+            counts.append(len(encoding := self._tokenizer.encode(chunk.decode(), add_special_tokens=False)))
+            ids += encoding.ids
+        places = np.empty(len(chunks), dtype=np.int64)
+        places[np.argsort(~plain, kind="stable")] = self._cache.store(ids, counts)
+        return places
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text followed by `end_id`, and their bounds."""
@@ -136,11 +187,11 @@ class TokenEncoder:
         is_cut = _chunk_starts(data) if self.rules else np.zeros(len(data) + 1, dtype=bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        chunks = to_binary(data, cuts).dictionary_encode()
-        coded = pa.array(self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, chunk_bounds = from_binary(coded.take(chunks.indices), np.uint32)
-        id_bounds = chunk_bounds[np.searchsorted(cuts, bounds)]
-        return np.insert(ids, id_bounds[1:], end_id).astype(ID_TYPE, copy=False), id_bounds + np.arange(len(bounds))
+        places = self._cache.places(data, cuts, self._look_up)
+        counts = places & 0xFFFFFFFF
+        id_bounds = bounds_of(counts)[np.searchsorted(cuts, bounds)]
+        ids = self._cache.ids.take(ranges(places >> 32, counts))
+        return np.insert(ids, id_bounds[1:], end_id), id_bounds + np.arange(len(bounds))
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -155,7 +206,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
         return *batch.drop_columns("text").columns, np.diff(bounds), to_binary(ids, bounds)
 
     schema = "doc_order long, doc_variant long, doc_id long, n_tokens long, ids binary"
-    rows = map_slices(documents.select(*document_key(), doc_id(), valid_text()), encode, schema, limit=2 * SLICE_BYTES)
+    rows = map_slices(documents.select(*document_key(), doc_id(), valid_text()), encode, schema)
     tokens = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "tokens", compression="zstd")
     encoder.unpersist()
     return tokens
