@@ -10,6 +10,8 @@ A store is a folder of three Parquet tables, so that it can live on any file sys
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,14 +21,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sitetally.llm.arrays import bounds_of, from_binary, from_lists, owners, ranges, to_binary, to_lists
-from sitetally.llm.documents import attach
+from sitetally.llm.documents import KEY, attach
 from sitetally.llm.huffman import HuffmanCode, code_lengths
 from sitetally.llm.tasks import Columns, map_batches, map_slices, slices, summed
 from sitetally.llm.tokens import ID_TYPE, tokenize
+from sitetally.operators.rows import shuffle_partitions
 
+_ORDER = (*KEY, "row_id")
 _CODEBOOK = "token_id long, count long, bits int, block_tokens int"
-_CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>"
-_RECORDS = f"{_CODED}, offset long, shard int"
+_CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>, shard int"
+_RECORDS = f"{_CODED}, offset long"
 _SHARDS = "shard int, shard_start long, shard_tokens long"
 
 
@@ -41,24 +45,38 @@ def _count_ids(tokens: DataFrame, id_limit: int) -> np.ndarray:
 
 
 def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    before = 0
+    so_far: Counter[int] = Counter()
     for batch in batches:
-        bounds = before + bounds_of(batch["n_tokens"].to_numpy())
-        before = bounds[-1]
-        yield *batch.columns, bounds[:-1]
+        offsets = []
+        for shard, count in zip(batch["shard"].to_pylist(), batch["n_tokens"].to_pylist()):
+            offsets.append(so_far[shard])
+            so_far[shard] += count
+        yield *batch.columns, offsets
+
+
+def _shard_starts(tokens: DataFrame) -> list[tuple[int, ...]]:
+    """The first sort key of each shard but the first. There are as many shards as shuffle partitions, or fewer."""
+    keys = tokens.select(*_ORDER).repartitionByRange(shuffle_partitions(tokens), *_ORDER)
+    firsts = keys.withColumn("shard", F.spark_partition_id()).groupBy("shard").agg(F.min(F.struct(*_ORDER)))
+    return sorted(tuple(first) for _, first in firsts.collect())[1:]
 
 
 def _coded_in_order(tokens: DataFrame, code: HuffmanCode) -> DataFrame:
-    """Documents are coded before they are sorted, so that the only shuffle moves them at their smallest."""
+    """Documents are coded before they are sorted, so that the shuffle moves them at their smallest.
+
+    The shards' ranges come from the keys alone, since sampling the coded rows would code them all twice.
+    """
+    starts = _shard_starts(tokens)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         payload, checkpoints = code.encode(*from_binary(batch["ids"], ID_TYPE))
-        return batch["doc_id"], batch["n_tokens"], to_binary(*payload), to_lists(*checkpoints), batch["row_id"]
+        keys = [batch[name].to_numpy() for name in _ORDER]
+        shards = [bisect_right(starts, key) for key in zip(*(column.tolist() for column in keys))]
+        return batch["doc_id"], batch["n_tokens"], to_binary(*payload), to_lists(*checkpoints), shards, *keys
 
-    coded = map_slices(tokens, encode, f"{_CODED}, row_id long", "ids")
-    order = F.asc_nulls_last("doc_id"), F.xxhash64("payload"), "row_id"
-    ordered = coded.repartitionByRange(*order).sortWithinPartitions(*order).drop("row_id")
-    return map_batches(ordered, _with_offsets, f"{_CODED}, offset long").withColumn("shard", F.spark_partition_id())
+    coded = map_slices(tokens, encode, f"{_CODED}, doc_order long, doc_variant long, row_id long", "ids")
+    ordered = coded.repartitionById(len(starts) + 1, "shard").sortWithinPartitions(*_ORDER).drop(*_ORDER)
+    return map_batches(ordered, _with_offsets, _RECORDS)
 
 
 def write_token_store(
@@ -67,7 +85,7 @@ def write_token_store(
     """Tokenize every row, end it with `end_id`, and write a new store coded by the counts of all ids.
 
     No code is longer than `max_bits`, which bounds the decoder's table. A null or empty text is `end_id` alone.
-    Repeated rows are each written, rows that share an id follow a hash of their ids, and null ids come last.
+    Repeated rows are each written, rows that share an id follow a hash of their text, and null ids come last.
     Other columns are ignored, and an empty table gives an empty store. An existing store is never overwritten.
     """
     spark = documents.sparkSession
