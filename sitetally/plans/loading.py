@@ -42,9 +42,13 @@ class ChosenPulls(NamedTuple):
         return self.responses.select(*response, "body").join(filled, response).select(*columns, "body")
 
 
+def pull_id_range(pulls: DataFrame) -> tuple[int, int] | tuple[None, None]:
+    return tuple(pulls.agg(F.min("pull_id"), F.max("pull_id")).collect()[0])
+
+
 def in_range_of(pulls: DataFrame, responses: DataFrame) -> DataFrame:
     """The responses within the range of some pull ids. Those rise with time, so the scan can skip older files."""
-    return responses.where(F.col("pull_id").between(*pulls.agg(F.min("pull_id"), F.max("pull_id")).first()))
+    return responses.where(F.col("pull_id").between(*pull_id_range(pulls)))
 
 
 def choose_pulls(

@@ -24,7 +24,7 @@ from sitetally.operators.rank_specs import (
 from sitetally.operators.registry import of_datasets, rank_entries, with_marks
 from sitetally.operators.rows import hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import ChosenPulls, choose_pulls, in_range_of
+from sitetally.plans.loading import ChosenPulls, choose_pulls, pull_id_range
 from sitetally.plans.store import (
     LOAD_STAMPS,
     JobStore,
@@ -83,18 +83,24 @@ def latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
         newest = complete.groupBy(*RANK_ENTRY).agg(F.max("pull_id").alias("pull_id"))
         return due.withColumn("spec_fields", spec_fields()).join(newest, list(RANK_ENTRY)).select(*_PAGE_CONTEXT)
 
+    def within(lowest: int | None, highest: int | None) -> DataFrame:
+        return responses.where(F.col("pull_id").between(lowest, highest))
+
     responses = of_feed(responses, RANK)
     asked = pull_requests(responses, [*RANK_ENTRY, "page_size"]).join(due, list(RANK_ENTRY), "left_semi")
     newest_first = Window.partitionBy(*RANK_ENTRY).orderBy(F.desc("pull_id"))
     unchecked = materialize(asked.withColumn("age", F.row_number().over(newest_first)), "rank-pulls")
-    steps, oldest = [], 1
-    while not steps or not unchecked.isEmpty():
+    pages, ids, oldest = [], [], 1
+    while True:
         candidates = unchecked.where(F.col("age") <= oldest)
-        steps.append(choose_pulls(candidates, in_range_of(candidates, responses), RANK, latest_of_entry))
-        unchecked = unchecked.where(F.col("age") > oldest).join(steps[-1].pulls, list(RANK_ENTRY), "left_anti")
+        span = pull_id_range(candidates)
+        if pages and None in span:
+            return ChosenPulls(stack(pages), within(min(ids, default=None), max(ids, default=None)))
+        chosen = choose_pulls(candidates, within(*span), RANK, latest_of_entry)
+        pages.append(chosen.pages)
+        ids += [pull_id for pull_id in span if pull_id is not None]
+        unchecked = unchecked.where(F.col("age") > oldest).join(chosen.pulls, list(RANK_ENTRY), "left_anti")
         oldest *= LOOK_BACK_GROWTH
-    pages = stack(step.pages for step in steps)
-    return steps[0] if len(steps) == 1 else ChosenPulls(pages, in_range_of(pages, responses))
 
 
 def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
