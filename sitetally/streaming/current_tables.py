@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,6 +81,16 @@ def staged_responses_job(report_responses: DataFrame, output: str) -> StreamJob:
     return StreamJob(staged.spark, for_each_batch(responses, output, "staged_search_rows", ingest), read)
 
 
+def _added_up(rows: DataFrame, by: Sequence[str] = ("branding", "is_local", "is_question")) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("row_count", "clicks", "impressions"))
+    return rows.groupBy("client_id", "date", *by).agg(*sums)
+
+
+def class_totals_table(spark: SparkSession, output: str) -> IncrementalTable:
+    """The table that `query_classes_job` keeps."""
+    return IncrementalTable(spark, f"{output}/query_class_totals", StructType.fromDDL(_CLASS_TOTALS), _added_up)
+
+
 def query_classes_job(
     search_log: DataFrame, search_registry: DataFrame, output: str, rules: QueryRules = DEFAULT_RULES
 ) -> StreamJob:
@@ -87,29 +99,31 @@ def query_classes_job(
     The stream has no state. Copies of a row share its date, so the ids already counted are stored by date, and a
     batch is compared only with the dates that it holds. It ignores the ids that an earlier attempt at it stored.
     """
-    keys = ["client_id", "date", "branding", "is_local", "is_question"]
-    sums = [F.sum(name).alias(name) for name in ("row_count", "clicks", "impressions")]
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*sums)
-
-    spark = search_log.sparkSession
-    totals = IncrementalTable(spark, f"{output}/query_class_totals", StructType.fromDDL(_CLASS_TOTALS), add_up)
+    totals = class_totals_table(search_log.sparkSession, output)
     counted = _table(search_log, f"{output}/query_class_ids", _COUNTED_IDS, "date")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         earlier = counted.read_partitions_of(batch).where(F.col("batch_id") < batch_id)
         fresh = batch.distinct().join(earlier, ["date", "log_id"], "left_anti").persist()
         try:
+            by_query = _added_up(fresh.withColumn("row_count", F.lit(1)), ["query"])
+            totals.add(_added_up(classify_totals(by_query, search_registry, rules)), batch_id)
             counted.append(fresh.select("log_id", F.lit(batch_id).cast("bigint").alias("batch_id"), "date"))
-            by_query = fresh.withColumn("row_count", F.lit(1)).groupBy("client_id", "date", "query").agg(*sums)
-            totals.add(add_up(classify_totals(by_query, search_registry, rules)), batch_id)
         finally:
             fresh.unpersist()
 
     columns = ["log_id", "client_id", utc_date("ts").alias("date"), "query", "clicks", "impressions"]
     rows = search_log.where(F.col("query").isNotNull()).select(*columns)
-    return StreamJob(spark, for_each_batch(rows, output, "query_class_totals", add), totals.read)
+    return StreamJob(totals.spark, for_each_batch(rows, output, "query_class_totals", add), totals.read)
+
+
+def ratings_table(spark: SparkSession, output: str) -> IncrementalTable:
+    """The table that `current_ratings_job` keeps."""
+
+    def newest(verdicts: DataFrame) -> DataFrame:
+        return latest(verdicts, LOCATION, PAGE_ORDER, [*PAGE_ORDER, "matched", "diamond_rating"])
+
+    return IncrementalTable(spark, f"{output}/current_ratings", StructType.fromDDL(_CURRENT_RATINGS), newest)
 
 
 def current_ratings_job(
@@ -119,12 +133,7 @@ def current_ratings_job(
 
     The sheet's search addresses are worked out once, and a batch scores only the locations that it has a page for.
     """
-
-    def newest(verdicts: DataFrame) -> DataFrame:
-        return latest(verdicts, LOCATION, PAGE_ORDER, [*PAGE_ORDER, "matched", "diamond_rating"])
-
-    spark = listing_pages.sparkSession
-    ratings = IncrementalTable(spark, f"{output}/current_ratings", StructType.fromDDL(_CURRENT_RATINGS), newest)
+    ratings = ratings_table(listing_pages.sparkSession, output)
     searches = materialize(with_lookup_urls(distinct_locations(sheet), site).select(*LOCATION, "url"), "searches")
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -132,4 +141,4 @@ def current_ratings_job(
         verdicts = match_locations(locations, batch, site).withColumnRenamed("fuzzy_match", "matched")
         ratings.add(verdicts.withColumn("diamond_rating", F.when(F.col("matched"), F.col("diamond_rating"))), batch_id)
 
-    return StreamJob(spark, for_each_batch(listing_pages, output, "current_ratings", update), ratings.read)
+    return StreamJob(ratings.spark, for_each_batch(listing_pages, output, "current_ratings", update), ratings.read)

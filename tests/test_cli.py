@@ -7,6 +7,7 @@ import pytest
 
 from sitetally.cli import main
 from sitetally.parallel import ship_with_tasks
+from sitetally.streaming.current_tables import ratings_table
 from tests.building import card, day, deliver, fetch, listing, location, rank_entry, search, search_client
 from tests.comparing import assert_rows
 
@@ -149,7 +150,7 @@ def test_a_csv_sheet_is_imported_fetched_and_rated(spark, run, tmp_path, output)
 
 def test_a_stream_catches_up_and_stops(spark, run, output):
     run("stream", "current_ratings", hotel_locations=[location(1, "Elm")], listing_pages=[fetch("Elm", card("Elm"))])
-    assert_rows(spark.read.parquet(f"{output}/current_ratings").select("location_id", "matched"), [(1, True)])
+    assert_rows(ratings_table(spark, output).read().select("location_id", "matched"), [(1, True)])
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
