@@ -92,7 +92,7 @@ class _RatioSearch:
         return _by_rarity(grams).where((F.col("place") - 2) * spare.denominator <= F.col("length") * spare.numerator)
 
     def bigram_pairs(self, bigrams: DataFrame) -> DataFrame:
-        """`rarest_bigrams` two at a time, as one `gram` that far fewer unrelated texts share.
+        """`rarest_bigrams` two at a time and in their order, as one `gram` that fewer unrelated texts share.
 
         A pair has the position of its rarer bigram, and the place before that of the other. A long text has too many
         pairs, so two long texts still meet on single bigrams.
@@ -100,10 +100,13 @@ class _RatioSearch:
         length, grams, one = F.col("length"), F.col("grams"), F.col("one")
         shortest_partner = self.share / (1 - self.share)
         has_short_partners = length * shortest_partner.numerator < LONG_FROM_CHARACTERS * shortest_partner.denominator
-        pairs = F.transform(
-            F.slice(grams, F.col("index") + 2, F.when(has_short_partners, F.size(grams)).otherwise(0)),
-            lambda other: one.withField("place", other["place"] - 1).withField("gram", F.concat(one.gram, other.gram)),
-        )
+        commoner = F.slice(grams, F.col("index") + 2, F.when(has_short_partners, F.size(grams)).otherwise(0))
+
+        def paired(other: Column) -> Column:
+            in_order = F.when(one.position < other.position, F.concat(one.gram, other.gram))
+            gram = in_order.otherwise(F.concat(other.gram, one.gram))
+            return one.withField("place", other.place - 1).withField("gram", gram)
+
         itself = F.when(length >= LONG_FROM_CHARACTERS, F.array(one)).otherwise(F.array())
         text = [self.group, "text_id", "length", "mask"]
         return (
@@ -111,7 +114,7 @@ class _RatioSearch:
             .groupBy(*text)
             .agg(F.sort_array(F.collect_list(F.struct("place", "position", "gram"))).alias("grams"))
             .select("*", F.posexplode(grams).alias("index", "one"))
-            .select(*text, F.inline(F.concat(itself, pairs)))
+            .select(*text, F.inline(F.concat(itself, F.transform(commoner, paired))))
         )
 
     def could_match(self) -> Column:
