@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
 from sitetally.operators.pulls import SEARCH, count_pulls, of_feed, pull_requests, walk_pulls
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
 from sitetally.plans.store import COMPLETE, ERROR, advance_marks, error_rows
@@ -57,7 +56,7 @@ def choose_pulls(
     """Check a stored table of a feed's pulls, and keep those that `choose` returns when given the complete ones."""
     check = walk_pulls if feed == SEARCH else count_pulls
     checked = check(candidates, responses.join(candidates.select("pull_id"), "pull_id", "left_semi"))
-    pages = lookup(checked.pages, choose(checked.pulls.where("complete")), ["pull_id"])
+    pages = checked.pages.join(choose(checked.pulls.where("complete")), "pull_id")
     return ChosenPulls(materialize(pages, f"{feed}-pages"), responses)
 
 
@@ -88,7 +87,7 @@ def daily_pulls(entries: DataFrame, responses: DataFrame, feed: str, run_date: d
     # All search pulls go to one table, whatever they call it.
     keys = ["client_id"] if feed == SEARCH else list(DAILY_ENTRY)
     requests = pull_requests(responses, ["page_size", *keys, "report_date"]).withColumnRenamed("report_date", "date")
-    pending = lookup(requests, entries, keys).where(is_pending(F.col("date"), run_date))
+    pending = requests.join(entries, keys).where(is_pending(F.col("date"), run_date))
     return choose_pulls(materialize(pending, f"{feed}-pulls"), responses, feed, latest_until_first_gap)
 
 
