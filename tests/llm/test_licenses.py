@@ -12,7 +12,7 @@ from tests.llm.corpus import ODD_TEXTS, as_table, documents, very_long_text, wit
 
 NOTICES = {
     "Released under the MIT License.": ["mit"],
-    "Er kam mit Absicht, a licensed driver of the general public.": [],
+    "Er kam mit Absicht, a licensed pilot of the general public.": [],
     "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
     "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception": ["apache-2.0-with-llvm-exception"],
     "the GNU General Public License, version 3.": ["gpl-3.0"],
