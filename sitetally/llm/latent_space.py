@@ -26,7 +26,10 @@ _BLOCKS_AT_ONCE = 512
 
 
 class Passages:
-    """The passages of some texts. Passage `i` is the blocks `first_block[i]` and the next, in text `text[i]`."""
+    """The passages of some texts. Passage `i` is the blocks `first_block[i]` and the next, in text `text[i]`.
+
+    A term counts once in a block, so that a run of one repeated word cannot drown out the words beside it.
+    """
 
     def __init__(self, texts: pa.Array) -> None:
         words = plain_words(texts)
@@ -36,7 +39,8 @@ class Passages:
         block_bounds, passages = bounds_of(blocks), np.maximum(blocks - 1, 0)
         terms = np.full(block_bounds[-1] * BLOCK_WORDS, _PADDING)
         terms[ranges(block_bounds[:-1] * BLOCK_WORDS, counts)] = self.words % TERM_BUCKETS
-        self.terms = terms.reshape(-1, BLOCK_WORDS)
+        self.terms = np.sort(terms.reshape(-1, BLOCK_WORDS))
+        self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = _PADDING
         self.text, self.first_block = owners(bounds_of(passages)), ranges(block_bounds[:-1], passages)
         self.first_word = ranges(0, passages) * BLOCK_WORDS
 
@@ -62,10 +66,14 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """Each term's row of `vectors`, which include its IDF. Row 0 is zero, and stands for the terms left out."""
+    """Each term's row of `vectors`: its singular vectors times its IDF, over the singular values.
+
+    Row 0 is zero, and stands for the terms left out.
+    """
 
     row_of_term: np.ndarray
     vectors: np.ndarray
+    singular_values: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
         """A unit vector for each passage, or zero if it has none of the terms."""
@@ -117,8 +125,11 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank:
     for _ in range(POWER_ITERATIONS + 1):
         basis = np.linalg.qr(product).Q
         product = gram_times(basis)
-    directions = np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-    return LatentSpace(row_of_term, (basis @ directions * row_idf).astype(np.float32))
+    squares, directions = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(basis.T @ product))
+    singular_values = np.sqrt(np.maximum(squares, 0))
+    # Without this scaling, the few directions of the commonest words would make all passages look alike.
+    vectors = basis @ directions * row_idf / np.maximum(singular_values, 1)
+    return LatentSpace(row_of_term, vectors.astype(np.float32), singular_values)
 
 
 def _squared_norms(passages: Passages, row_of_term: np.ndarray, row_idf: np.ndarray) -> np.ndarray:
