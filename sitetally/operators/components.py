@@ -58,10 +58,11 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     shape = edges.select("area", F.col("left").alias("node"), F.col("right").alias("root")).schema
     contract = partial(_contract_in_chunks, chunk_edges=chunk_edges)
     stars = materialize(edges.hint("rebalance", "area").mapInPandas(contract, shape), "stars")
-    labels = stars.groupBy("node").agg(F.min("root").alias("component"))
-    bridges = lookup(stars, labels, ["node"]).where(F.col("root") != F.col("component"))
-    if bridges.isEmpty():
+    roots = stars.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("last_root"))
+    labels = roots.drop("last_root")
+    if not roots.where(F.col("component") != F.col("last_root")).count():
         return labels
+    bridges = lookup(stars, labels, ["node"]).where(F.col("root") != F.col("component"))
     next_edges = bridges.groupBy(F.col("root").alias("left"), F.col("component").alias("right"))
     merged = connected_components(next_edges.agg(F.min("area").alias("area")), chunk_edges).toDF("component", "merged")
     return lookup(labels, merged, ["component"], "left").select(
