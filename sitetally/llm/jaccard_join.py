@@ -103,7 +103,7 @@ def _join_across_parts(members: DataFrame, documents: DataFrame, shingling: Shin
 
 def _linked_sets(documents: DataFrame, profiles: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
     """Each `set_id` that is similar to another, with a `component` that it shares with all that it can reach."""
-    members = candidate_clusters(documents, profiles, shingling)
+    members = materialize(candidate_clusters(documents, profiles, shingling), "cluster-members")
     clusters = members.groupBy("cluster").agg(
         _parts_for(tile_shingles).alias("parts"),
         F.max_by("set_id", F.struct("probes", "set_id")).alias("pivot"),
@@ -198,7 +198,7 @@ def similar_pairs(
             yield pa.record_batch([*ends, similarity], ["set_id", "other_set", "similarity"])
 
     profiles = set_profiles(documents, shingling)
-    sets = candidate_clusters(documents, profiles, shingling)
+    sets = materialize(candidate_clusters(documents, profiles, shingling), "tile-members")
     grids = sets.groupBy("cluster").agg(_parts_for(tile_shingles // 2).alias("parts"))
     tiles = _meeting(lookup(_with_texts(sets, documents), grids, ["cluster"]), _hashed_part("parts"), F.col("parts"))
     links = tiles.groupBy(*_TILE).applyInArrow(join, "set_id long, other_set long, similarity double").distinct()

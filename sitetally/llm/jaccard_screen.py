@@ -162,8 +162,8 @@ def candidate_clusters(documents: DataFrame, profiles: DataFrame, shingling: Shi
     Rows have the `set_id`, `n_shingles`, the KEY of a document with that set, and how many lists it `probes`.
     """
     sets = profiles.groupBy("set_id").agg(F.min(F.struct(*KEY, "n_shingles", "entries")).alias("first"))
-    entries = materialize(sets.select("set_id", "first.*").select("*", F.inline("entries")).drop("entries"), "entries")
-    posted = entries.agg(F.sum("posted")).first()[0] or 0
+    entries = sets.select("set_id", "first.*").select("*", F.inline("entries")).drop("entries")
+    posted = profiles.select(F.inline("entries")).agg(F.sum("posted")).first()[0] or 0
     shared = _shared_subsets(documents, shingling, max(shuffle_partitions(entries), posted // POSTINGS_AT_ONCE + 1))
 
     # Entries with too few filled subsets might share only an empty one, so they also meet under their band.
@@ -182,5 +182,4 @@ def candidate_clusters(documents: DataFrame, profiles: DataFrame, shingling: Shi
     hubs = probes.groupBy("subset").agg(F.min("entry").alias("hub"))
     spokes = lookup(probes, hubs, ["subset"]).where("entry <> hub").select("entry", "hub", "band").distinct()
     clusters = connected_components(spokes.toDF("left", "right", "area")).toDF("entry", "cluster")
-    members = hopeful.join(clusters, "entry").select("cluster", "set_id", *KEY, "n_shingles", "probes")
-    return materialize(members, "cluster-members")
+    return hopeful.join(clusters, "entry").select("cluster", "set_id", *KEY, "n_shingles", "probes")
