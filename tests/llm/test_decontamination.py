@@ -1,6 +1,7 @@
 """The latent space, and the search for benchmark items. The items here are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitetally.llm.decontamination import LeakSearch, find_leaks, flag_contaminated, lcs_length, word_masks
-from sitetally.llm.latent_space import TERM_BUCKETS, Passages, document_frequencies, fit_latent_space
+from sitetally.llm.decontamination import (
+    BenchmarkIndex,
+    LeakSearch,
+    find_leaks,
+    flag_contaminated,
+    lcs_length,
+    word_masks,
+)
+from sitetally.llm.latent_space import TERM_BUCKETS, LatentSpace, Passages, document_frequencies, fit_latent_space
 from sitetally.llm.queries import benchmark_leaks
 from tests.building import read_rows
 from tests.comparing import assert_rows
@@ -71,6 +79,50 @@ def test_copies_and_rewordings_are_found_as_by_brute_force_and_clean_documents_a
     assert len(found & expected) >= 0.95 * len(expected)
 
 
+def test_every_copy_and_rewording_of_any_length_is_found_in_a_full_benchmark_block(spark):
+    draw = random.Random(5)
+    vocabulary = [f"{word}{number}" for word in WORDS[:156] for number in range(200)]
+    lengths = [8, 10, 12, 15, 19, 30, 59, 120]
+    items = [draw.choices(vocabulary, k=length) for length in lengths * 475]
+    rows = [(n, " ".join(item)) for n, item in enumerate(items)]
+    assert 0.95 < sum(len(f"{n} {text}") for n, text in rows) / LeakSearch.block_bytes < 1
+    texts, expected = [], []
+    for n, item in enumerate(items[:800]):
+        replaced = draw.sample(range(len(item)), min(len(item) // 4, len(item) - 8) if n >= 400 else 0)
+        planted = ["other" if at in replaced else word for at, word in enumerate(item)]
+        texts.append(" ".join([*draw.choices(vocabulary, k=draw.randint(0, 60)), *planted, *words(draw, 40)]))
+        expected.append((n, n, (len(item) - len(replaced)) / len(item)))
+    leaks = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(rows, "item_id long, text string"))
+    assert_rows(leaks.select("doc_id", "item_id", "lcs_share"), expected)
+
+
+def index_without_cosines(items, answers):
+    """An index whose latent space has no terms, so that no passages are close."""
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items)), "answer": answers})
+    space = LatentSpace(np.zeros(TERM_BUCKETS + 1, dtype=np.int32), np.zeros((1, 1), dtype=np.float32), np.ones(1))
+    return BenchmarkIndex(table, space, np.random.default_rng(0).random(TERM_BUCKETS), LeakSearch())
+
+
+@pytest.mark.parametrize("answer_words", [2, 5])
+def test_the_word_indexes_alone_give_the_verdict_of_trying_every_window(answer_words):
+    draw = random.Random(6)
+    items = [draw.choices(WORDS[:25], k=draw.randint(6, 30)) for _ in range(20)]
+    texts = [
+        [word for own in item if draw.random() < 0.8 for word in [own, *draw.choices(WORDS[:60], k=gap)]] + item[-5:]
+        for item, gap in zip(items, [1, 2, 6, 12] * 5)
+    ]
+    answers, expected = [" ".join(item[-answer_words:]) for item in items], {}
+    for (t, text), (i, item) in product(enumerate(texts), enumerate(items)):
+        for start in range(len(text)):
+            window = text[start : start + len(item) + 2 * (32 + len(item) // 4) + answer_words]
+            common = lcs_length(word_masks(item), len(item), window)
+            verdict = common / len(item), f" {answers[i]} " in f" {' '.join(window)} "
+            if common >= 8 and verdict[0] >= (0.5 if verdict[1] else 0.7):
+                expected[t, i] = max(verdict, expected.get((t, i), verdict))
+    leaks = index_without_cosines(items, answers).leaks(pa.array(map(" ".join, texts)))
+    assert expected and {pair: found[:2] for pair, found in leaks.items()} == expected
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark):
     draw = random.Random(3)
     question = draw.sample(WORDS[200:], 30)
