@@ -123,6 +123,24 @@ def test_the_word_indexes_alone_give_the_verdict_of_trying_every_window(answer_w
     assert expected and {pair: found[:2] for pair, found in leaks.items()} == expected
 
 
+def test_a_long_quote_is_a_leak_however_small_a_share_of_the_item(spark):
+    draw = random.Random(7)
+    items = [[f"{word}{n}" for word in draw.sample(WORDS, length)] for n, length in enumerate([300, 59])]
+    parts = [(0, 0, 100), (1, 0, 29), (0, 137, 13), (0, 287, 13), (0, 137, 12)]
+    texts = [f"{sentence(draw, 20)} {' '.join(items[n][at : at + count])} {prose(draw)}" for n, at, count in parts]
+    texts += [" ".join(items[0][:12]), " ".join(items[0][12:24])]
+    benchmark = spark.createDataFrame(list(enumerate(map(" ".join, items))), "item_id long, text string")
+    assert_rows(
+        find_leaks(documents(spark, enumerate(texts), 1), benchmark).drop("cosine"),
+        [
+            (0, 0, 100 / 300, False, 20),
+            (1, 1, 29 / 59, False, 20),
+            (2, 0, 13 / 300, False, 20),
+            (3, 0, 13 / 300, True, 20),
+        ],
+    )
+
+
 def test_a_loose_match_counts_only_with_the_answer(spark):
     draw = random.Random(3)
     question = draw.sample(WORDS[200:], 30)
