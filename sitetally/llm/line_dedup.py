@@ -3,7 +3,8 @@
 An *anchor* is a line that is long enough to count as a block, or the shortest run of lines that is. A document is
 paired with the first holder of each of its rare anchors, so there are no more pairs than anchors, and each pair
 is aligned by patience diff. A frequent anchor is boilerplate and says nothing about overlap; it is a common block
-as it stands, and goes without sending its first holder to millions of alignments.
+as it stands, and goes without sending its first holder to millions of alignments. Shorter lines are counted singly
+as well: they pair no documents, but a frequent one is boilerplate too.
 """
 
 from __future__ import annotations
@@ -53,31 +54,41 @@ def _anchor_runs(sizes: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple
 
 
 def _anchors(lines: DataFrame, min_bytes: int) -> DataFrame:
+    """The places of all anchors, and of the single lines that are too `short` to be one."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for whole in batches:
             for portion in portions(whole["sizes"].value_lengths().to_numpy(), _LINES_AT_ONCE):
                 batch = whole[portion]
                 (hashes, bounds), (sizes, _) = from_lists(batch["hashes"]), from_lists(batch["sizes"])
                 start, end = _anchor_runs(sizes, bounds, min_bytes)
+                short_lines = np.flatnonzero(sizes < min_bytes)
+                short = np.repeat([False, True], [len(start), len(short_lines)])
+                start, end = np.append(start, short_lines), np.append(end, short_lines + 1)
                 placed = mix(hashes.view(np.uint64)[ranges(start, end - start)] + salt(ranges(0, end - start)))
                 anchor, document = row_sums(placed, bounds_of(end - start), np.uint64), owners(bounds)[start]
                 keys, first_line = batch.select(KEY).take(document).columns, bounds[document]
-                yield *keys, anchor, start - first_line, end - first_line
+                yield *keys, anchor, start - first_line, end - first_line, short
+
+    return map_batches(lines.drop("numbers"), find, f"{_KEY_TYPES}, anchor long, start int, end int, short boolean")
 
-    return map_batches(lines.drop("numbers"), find, f"{_KEY_TYPES}, anchor long, start int, end int")
 
+def _repeats(anchors: DataFrame, rare_up_to: int) -> DataFrame:
+    """Each place of an anchor outside its first holder, with its first place and its `occurrences` in the corpus.
 
-def _repeats(anchors: DataFrame) -> DataFrame:
-    """Each place of an anchor outside its first holder, with its first place and its `occurrences` in the corpus."""
+    A short line is among them only if it is frequent.
+    """
     source = F.struct(
         *(F.col(own).alias(name) for own, name in zip(KEY, _SOURCE_KEY)),
         F.col("start").alias("source_start"),
         F.col("end").alias("source_end"),
     )
-    firsts = anchors.groupBy("anchor").agg(F.count("*").alias("occurrences"), F.min(source).alias("source"))
-    firsts = firsts.where(F.col("occurrences") > 1).select("anchor", "occurrences", "source.*")
+    firsts = anchors.groupBy("anchor", "short").agg(F.count("*").alias("occurrences"), F.min(source).alias("source"))
+    repeated = F.col("occurrences") > F.when(F.col("short"), rare_up_to).otherwise(1)
+    firsts = firsts.where(repeated).select("anchor", "occurrences", "source.*")
     elsewhere = (F.col(KEY[0]) != F.col(_SOURCE_KEY[0])) | (F.col(KEY[1]) != F.col(_SOURCE_KEY[1]))
-    return materialize(lookup(anchors, firsts, ["anchor"]).where(elsewhere).drop("anchor"), "repeated-lines")
+    places = lookup(anchors.drop("short"), firsts, ["anchor"])
+    return materialize(places.where(elsewhere).drop("anchor"), "repeated-lines")
 
 
 def _aligned_blocks(repeats: DataFrame, lines: DataFrame, min_bytes: int) -> DataFrame:
@@ -116,7 +127,7 @@ def repeated_lines(documents: DataFrame, min_block_bytes: int = 40, rare_up_to:
     if min_block_bytes < 1:
         raise ValueError("min_block_bytes must be at least 1")
     lines = _line_table(documents)
-    repeats = _repeats(_anchors(lines, min_block_bytes))
+    repeats = _repeats(_anchors(lines, min_block_bytes), rare_up_to)
     rare = F.col("occurrences") <= rare_up_to
     aligned = _aligned_blocks(repeats.where(rare), lines, min_block_bytes)
     blocks = aligned.unionByName(repeats.where(~rare).select(*aligned.columns))
@@ -132,7 +143,8 @@ def remove_repeated_blocks(documents: DataFrame, min_block_bytes: int = 40, rare
 
     A block is consecutive lines of at least `min_block_bytes` in all. Lines are compared without the white space
     around them, blank lines do not interrupt a block, and a deleted line takes the blank ones after it along.
-    An anchor is rare if it occurs at most `rare_up_to` times. Repeats within the first document stay.
+    An anchor is rare if it occurs at most `rare_up_to` times. A line that occurs more often is a block by itself,
+    however short it is. Repeats within the first document stay.
 
     Earlier means a smaller `doc_id`; null ids come last, and a hash of the text orders rows that share an id. Rows
     with the same id and text are one document and all get the same result. A null text stays null, and a text can

@@ -1,6 +1,7 @@
 """Patience diff, and the deletion of blocks that an earlier document has."""
 
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -32,8 +33,9 @@ def test_matches_rise_and_blocks_are_common_and_cover_every_shared_line(later, e
     assert {at for block in blocks for at in block} == {at for at, line in enumerate(later) if line in earlier}
 
 
-def without_earlier_runs(texts, min_bytes=40):
-    """Each text less every run of its lines that is long enough and that any earlier text has."""
+def without_earlier_runs(texts, min_bytes=40, rare_up_to=100):
+    """Each text less every frequent line, and every run of lines that is long enough, that any earlier text has."""
+    counts = Counter(line.strip() for text in texts for line in text.split("\n"))
     seen = set()
     for text in texts:
         lines, runs, removed = text.split("\n"), set(), set()
@@ -41,7 +43,7 @@ def without_earlier_runs(texts, min_bytes=40):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_bytes + 1, len(filled)) + 1):
                 run = tuple(lines[at].strip() for at in filled[start:end])
-                if len("".join(run).encode()) >= min_bytes:
+                if len("".join(run).encode()) >= min_bytes or (len(run) == 1 and counts[run[0]] > rare_up_to):
                     runs.add(run)
                     removed.update(range(filled[start], [*filled, len(lines)][end]) if run in seen else ())
         seen |= runs
@@ -58,7 +60,18 @@ def test_shared_moved_and_repeated_blocks_go_however_many_documents_have_them(sp
         for _ in range(80)
     ]
     cleaned = remove_repeated_blocks(documents(spark, enumerate(texts)), rare_up_to=rare_up_to)
-    assert_rows(cleaned, [(doc_id, *result) for doc_id, result in enumerate(without_earlier_runs(texts))])
+    expected = without_earlier_runs(texts, rare_up_to=rare_up_to)
+    assert_rows(cleaned, [(doc_id, *result) for doc_id, result in enumerate(expected)])
+
+
+def test_a_short_line_between_own_lines_goes_once_it_is_frequent(spark):
+    draw = random.Random(3)
+    parts = [(sentence(draw, 20), line, sentence(draw, 20)) for line in ["Share this"] * 101 + ["Yes."] * 100]
+    cleaned = remove_repeated_blocks(documents(spark, enumerate(map("\n".join, parts))))
+    assert_rows(
+        cleaned,
+        [(n, "\n".join(own[::2]), [1]) if 0 < n <= 100 else (n, "\n".join(own), []) for n, own in enumerate(parts)],
+    )
 
 
 def test_odd_rows_have_defined_results(spark):
