@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitetally.llm.collocations import mine_collocations
 from sitetally.llm.decontamination import flag_contaminated
 from sitetally.llm.jaccard_join import near_duplicate_groups
 from sitetally.llm.language_id import identify_language, train_language_id
@@ -14,6 +15,7 @@ from sitetally.llm.line_dedup import remove_repeated_blocks
 from sitetally.llm.packing import pack_documents
 from sitetally.llm.quality_classifier import score_quality, train_quality_classifier
 from sitetally.llm.quality_rules import BASE_POLICY, apply_policy, write_ledger
+from sitetally.llm.simhash import simhash_groups
 from sitetally.llm.token_store import read_token_store, write_token_store
 from sitetally.llm.tokens import vocabulary_path
 from sitetally.llm.toxicity import score_toxicity, train_toxicity
@@ -25,6 +27,7 @@ STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
 LANGUAGE_VOCABULARY = "piece_bpe_32k.model"
 TOXIC_FROM, GOOD_FROM = 0.3, 0.7
 FOLDS, HELD_OUT_FOLD = 4, 2
+COLLOCATIONS_PER_LANGUAGE = 2_000
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -152,3 +155,17 @@ def stored_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_token_store(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "coded_bytes"
     )
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's strongest collocations, with their count `a`, their parts' `l` and `r`, and its `n` words."""
+    ranked = mine_collocations(read_table(spark, sf_dir, "documents"), min_count=10, max_words=3, fragment_percent=50)
+    return ranked.where(F.col("rank") <= COLLOCATIONS_PER_LANGUAGE).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "total_words AS n", "score"
+    )
+
+
+def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex and its group, where fingerprints are linked if at most 3 bits differ."""
+    groups = simhash_groups(_texts(spark, sf_dir), shingle_words=3, radius=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
