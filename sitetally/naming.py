@@ -6,6 +6,9 @@ import hashlib
 import re
 from collections.abc import Iterable
 
+# Columns that publishing adds for itself: the version of a partition, and which of several tables a row belongs to.
+VERSION, TABLE_NUMBER = "_version", "_table_number"
+
 
 def folder_name(table_name: str) -> str:
     """A folder name that cannot leave its parent or be taken for a hidden file. Plain names stay as they are."""
@@ -16,7 +19,7 @@ def folder_name(table_name: str) -> str:
 
 def unique_column_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
     """Plain identifiers for the names, which differ from each other and from `taken` even if case is ignored."""
-    used = {name.lower() for name in taken}
+    used = {name.lower() for name in (*taken, VERSION, TABLE_NUMBER)}
     columns = []
     for name in names:
         column = re.sub(r"[^A-Za-z0-9_]", "_", name) or "_"

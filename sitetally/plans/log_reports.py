@@ -53,12 +53,12 @@ def _publish(
     `marks` has each entry's key and its `mark`. Only the entry-periods that occur in `rows` are replaced.
     """
 
-    def to_table(definition: Row, staged_rows: DataFrame) -> DataFrame:
-        return staged_rows.select(*dict.fromkeys(columns_of(definition)))
+    def columns(definition: Row) -> list[str]:
+        return [f"`{name}`" for name in dict.fromkeys(columns_of(definition))]
 
     entry = tuple(marks.drop("mark").columns)
     staged = materialize(rows, "report-rows", partition_by="sql_table_name")
-    targets = Targets(store, definitions, staged, staged.select(*entry, period).distinct(), period, to_table)
+    targets = Targets(store, definitions, staged, staged.select(*entry, period).distinct(), period, columns)
     targets.publish()
     counts = count_rows(staged, entry, period)
     store.log(stack([complete_rows(counts), errors]))

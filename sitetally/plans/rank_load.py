@@ -63,14 +63,16 @@ def rejections(entries: DataFrame, run_date: date) -> DataFrame:
     return error_rows(rejected.select(*RANK_ENTRY, F.lit(run_date).alias("date"), F.col("status").alias("detail")))
 
 
-def _to_table_columns(columns: Mapping[str, RankColumn], fields: Row, rows: DataFrame) -> DataFrame:
+def _with_fields(lineage: Sequence[str], columns: Mapping[str, RankColumn], fields: Row) -> list[str]:
     ordered = dict.fromkeys([*sorted({*fields.dimensions, TIME}), *fields.measures])
-    names = [columns[field].name for field in ordered]
-    return rows.select(*LINEAGE_COLUMNS, *names).withColumnsRenamed(LINEAGE_COLUMNS)
+    return [*lineage, *(f"`{columns[field].name}`" for field in ordered)]
 
 
-def _to_working_columns(_: Row, stored: DataFrame) -> DataFrame:
-    return stored.withColumnsRenamed({stored_name: name for name, stored_name in LINEAGE_COLUMNS.items()})
+def _targets(store: JobStore, entries: DataFrame, rows: DataFrame, columns: Mapping[str, RankColumn]) -> Targets:
+    scope = rows.select(*RANK_ENTRY, TIME).distinct().withColumnsRenamed(LINEAGE_COLUMNS)
+    as_stored = partial(_with_fields, [f"{name} AS {stored}" for name, stored in LINEAGE_COLUMNS.items()], columns)
+    as_staged = partial(_with_fields, [f"{stored} AS {name}" for name, stored in LINEAGE_COLUMNS.items()], columns)
+    return Targets(store, listed_fields(entries, "sql_table_name"), rows, scope, TIME, as_stored, as_staged)
 
 
 def latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
@@ -141,9 +143,7 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     staged = _stage(chosen, columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
-    scope = accepted.select(*RANK_ENTRY, TIME).distinct().withColumnsRenamed(LINEAGE_COLUMNS)
-    definitions, to_table = listed_fields(entries, "sql_table_name"), partial(_to_table_columns, columns)
-    targets = Targets(store, definitions, accepted, scope, TIME, to_table, _to_working_columns)
+    targets = _targets(store, entries, accepted, columns)
     run_together(spark, [targets.publish, partial(_set_aside, staged, chosen.pulls, output)])
     counts = count_rows(accepted, RANK_ENTRY, TIME)
     not_pulled = due.join(chosen.pulls, list(RANK_ENTRY), "left_anti").withColumn("status", F.lit("no_complete_pull"))

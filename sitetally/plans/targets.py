@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from sitetally.naming import TABLE_NUMBER
 from sitetally.operators.joins import stack
 from sitetally.parallel import run_together
 from sitetally.plans.store import JobStore, in_table
 from sitetally.scratch import materialize
-from sitetally.sources.tables import Table
+from sitetally.sources.tables import Table, replace_in_all
 
 # How many tables' definitions are fetched, and planned for, at a time.
 GROUP_TABLES = 200
@@ -50,27 +52,31 @@ class Targets:
     # The `sql_table_name` and key of everything that the staged rows replace.
     scope: DataFrame
     partition_by: str
-    # Given a table's definition, shape staged rows into its columns, and its rows back into the staged ones.
-    to_table: Callable[[Row, DataFrame], DataFrame]
-    from_table: Callable[[Row, DataFrame], DataFrame] = lambda _, rows: rows
+    # Given a table's definition: its columns as SQL over the staged rows, and the staged columns as SQL over its rows.
+    table_columns: Callable[[Row], Sequence[str]]
+    staged_columns: Callable[[Row], Sequence[str]] = lambda _: ["*"]
 
     def __getitem__(self, name: str) -> Table:
         definition = self.definitions.where(F.col("sql_table_name") == name).first()
         if definition is None:
             raise KeyError(name)
-        return self._table(definition)
+        return self._tables([definition])[0]
 
     def publish(self) -> None:
-        """Move the staged rows into their tables. A table with nothing in scope is not touched."""
+        """Move the staged rows into their tables, by one write for all that have the same columns.
+
+        A table with nothing in scope is not touched.
+        """
         for group in self._groups():
-            run_together(self.store.spark, (partial(self._publish, target) for target in group if target.in_scope))
+            shapes = self._by_shape(target for target in group if target.in_scope)
+            run_together(self.store.spark, (partial(self._publish, alike) for alike in shapes))
 
     def read(self) -> DataFrame:
         """All rows of all the tables, in the columns of the staged rows."""
 
         def read_group(group: list[Row]) -> DataFrame:
-            stored = (target for target in group if self.store.has_table(target.sql_table_name))
-            tables = run_together(self.store.spark, (partial(self._read, target) for target in stored))
+            shapes = self._by_shape(target for target in group if self.store.has_table(target.sql_table_name))
+            tables = run_together(self.store.spark, (partial(self._read, alike) for alike in shapes))
             return stack([self.staged.limit(0), *tables])
 
         return stack_groups(map(read_group, self._groups()))
@@ -87,14 +93,26 @@ class Targets:
     def _first_group(self) -> list[Row]:
         return _group_after(self._flagged, None)
 
-    def _table(self, definition: Row) -> Table:
-        schema = self.to_table(definition, self.staged).schema
-        return self.store.table(definition.sql_table_name, schema, self.partition_by)
-
-    def _publish(self, definition: Row) -> None:
-        is_target = F.col("sql_table_name") == definition.sql_table_name
-        rows = self.to_table(definition, self.staged.where(is_target))
-        self._table(definition).replace(rows, self.scope.where(is_target).drop("sql_table_name"))
-
-    def _read(self, definition: Row) -> DataFrame:
-        return in_table(self.from_table(definition, self._table(definition).read()), definition.sql_table_name)
+    def _by_shape(self, definitions: Iterable[Row]) -> Iterable[list[Row]]:
+        shapes = defaultdict(list)
+        for definition in definitions:
+            shapes[tuple(self.table_columns(definition))].append(definition)
+        return shapes.values()
+
+    def _tables(self, alike: Sequence[Row]) -> list[Table]:
+        schema = self.staged.selectExpr(*self.table_columns(alike[0])).schema
+        return [self.store.table(definition.sql_table_name, schema, self.partition_by) for definition in alike]
+
+    def _publish(self, alike: Sequence[Row]) -> None:
+        names, name = [definition.sql_table_name for definition in alike], F.col("sql_table_name")
+        is_target, number = name.isin(names), (F.array_position(F.lit(names), name) - 1).cast("int")
+        rows, scope = (frame.where(is_target).withColumn(TABLE_NUMBER, number) for frame in (self.staged, self.scope))
+        shaped = rows.selectExpr(TABLE_NUMBER, *self.table_columns(alike[0]))
+        replace_in_all(self._tables(alike), shaped, scope.drop("sql_table_name"))
+
+    def _read(self, alike: Sequence[Row]) -> DataFrame:
+        columns = self.staged_columns(alike[0])
+        return stack(
+            in_table(table.read().selectExpr(*columns), definition.sql_table_name)
+            for definition, table in zip(alike, self._tables(alike))
+        )

@@ -30,22 +30,22 @@ def _column_names(definition: Row) -> tuple[list[str], list[str]]:
     return names[: len(definition.dimensions)], names[len(definition.dimensions) :]
 
 
-def _to_columns(definition: Row, rows: DataFrame) -> DataFrame:
+def _as_columns(definition: Row) -> list[str]:
     dimensions, metrics = _column_names(definition)
-    return rows.selectExpr(
+    return [
         *_ORIGIN,
         *(f"get(dimension_values, {index}) AS `{name}`" for index, name in enumerate(dimensions)),
         *(f"get(metric_values, {index}) AS `{name}`" for index, name in enumerate(metrics)),
-    )
+    ]
 
 
-def _to_arrays(definition: Row, rows: DataFrame) -> DataFrame:
-    dimensions, metrics = _column_names(definition)
-    return rows.select(
+def _as_arrays(definition: Row) -> list[str]:
+    dimensions, metrics = (", ".join(f"`{name}`" for name in names) for names in _column_names(definition))
+    return [
         *_ORIGIN,
-        F.array(*dimensions).cast("array<string>").alias("dimension_values"),
-        F.array(*metrics).cast("array<double>").alias("metric_values"),
-    )
+        f"CAST(array({dimensions}) AS array<string>) AS dimension_values",
+        f"CAST(array({metrics}) AS array<double>) AS metric_values",
+    ]
 
 
 def _entries_to_load(registry: DataFrame, inputs: Inputs) -> DataFrame:
@@ -74,7 +74,7 @@ def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
 
     definitions = report_definitions(inputs["traffic_catalog"]).where(~F.col("conflicting"))
     days = chosen.pulls.select(*DAILY_ENTRY, "date")
-    targets = Targets(store, definitions, staged, days, "date", _to_columns, _to_arrays)
+    targets = Targets(store, definitions, staged, days, "date", _as_columns, _as_arrays)
     counts = count_rows(staged, DAILY_ENTRY)
     _, outcome = run_together(spark, [targets.publish, partial(daily_outcome, entries, days, counts, run_date)])
     store.log(stack([complete_rows(counts), failures(outcome)]))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +16,13 @@ logger = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The file system and path of each scratch folder that the innermost `scratch_scope` has made.
+_scoped_folders: ContextVar[list[tuple[JavaObject, JavaObject]]] = ContextVar("scoped_folders")
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path for a location; PySpark has no public way to reach them."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -31,7 +37,10 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return set()
-    return {entry.getPath().getName() for entry in file_system.listStatus(location)}
+    # Joined in the JVM, because every call to it is a round trip.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    return {path.rpartition("/")[2] for path in joined.split("\0") if path}
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -44,6 +53,32 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, to a place that must be free."""
+    file_system, location = _resolve(spark, target)
+    if file_system.exists(location):
+        raise FileExistsError(target)
+    file_system.mkdirs(location.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. An existing one is an error."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    file_system, location = _resolve(spark, draft)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+    move(spark, draft, path)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -53,15 +88,30 @@ def _shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    path = f"{_shared_root(spark)}/sitetally-{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """Make a new, empty shared folder that lasts until its `scratch_scope`, or else the application, ends."""
+    path = f"{parent or _shared_root(spark)}/sitetally-{label}-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _scoped_folders.get([]).append((file_system, location))
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block makes when it ends. Nothing that outlives the block may read them."""
+    made: list[tuple[JavaObject, JavaObject]] = []
+    outer = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for file_system, location in made:
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def materialize(
     rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
 ) -> DataFrame:

@@ -3,22 +3,30 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from sitetally.naming import TABLE_NUMBER
 from sitetally.operators.joins import join_on_values, stack
 from sitetally.operators.rows import conform, no_rows
-from sitetally.scratch import exists, materialize, names_in
+from sitetally.scratch import exists, materialize, move, names_in, scratch_folder, scratch_scope
+from sitetally.sources.commits import DATA, Commit, widened
 
 logger = logging.getLogger(__name__)
 
-# Spark overwrites only the partitions for which it is given a row. One that loses all its rows therefore gets a
-# single row of nulls with this column set, which `Table.read` leaves out.
-PLACEHOLDER = "_placeholder"
+# A partition whose rows lie in more versions than this is rewritten as one.
+MAX_VERSIONS = 32
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Release 0.2 kept a row with this column set in a partition that had lost all its rows.
+_PLACEHOLDER = "_placeholder"
+
+# A table's number, and the folder name of one of its partitions.
+_Partition = tuple[int, str]
 
 
 def save_snapshot(rows: DataFrame, path: str) -> DataFrame:
@@ -51,9 +59,10 @@ class Log:
 
 @dataclass(frozen=True)
 class Table:
-    """A partitioned table whose rows can be replaced by key, through Spark's dynamic partition overwrite.
+    """A partitioned table whose rows can be replaced by key. Every change is one of its `commits`, and so atomic.
 
-    It is partitioned by a date or a bucket number and not by client, which would make a file per client and day.
+    It is partitioned by a date, a number or a plain word. The client is no part of that, as it would make a file for
+    each client and day.
     """
 
     spark: SparkSession
@@ -63,52 +72,57 @@ class Table:
     # Columns that only say when a row was loaded, and so do not make it a different row.
     stamps: tuple[str, ...] = ()
 
+    def current(self) -> Commit:
+        """The latest commit. A table that is still plain partition folders gets its first one, as a copy of them."""
+        commit = Commit.load(self.spark, self.path)
+        if commit.number or not any("=" in name for name in names_in(self.spark, self.path)):
+            return commit
+        plain = self.spark.read.option("mergeSchema", True).parquet(self.path)
+        if _PLACEHOLDER in plain.columns:
+            plain = plain.where(F.col(_PLACEHOLDER).isNull()).drop(_PLACEHOLDER)
+        _Change(self, [commit]).write(_of_one_table(plain))
+        return Commit.load(self.spark, self.path)
+
     def exists(self) -> bool:
-        return exists(self.spark, self.path)
+        return self.current().number > 0
 
     def read(self) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
-        return self._read_folders([self.path] if self.exists() else [])
+        """The rows as they are now, whatever is written later; none if the table has not been written yet."""
+        return self.current().read(self.schema).select(*self.schema.names)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that occur in `rows`. The files of other partitions are not even listed."""
-        stored = {f"{self.path}/{name}" for name in names_in(self.spark, self.path)}
-        wanted = map(self._folder_of, self._partitions_of(rows)) if stored else []
-        return self._read_folders(sorted(stored.intersection(wanted)))
+        change = _Change(self, [self.current()])
+        return change.stored(change.stored_partitions_of(_of_one_table(rows))).select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
-        logger.info("appending to %s", self.path)
-        self._writer(rows).parquet(self.path, mode="append")
+        _Change(self, [self.current()]).write(_of_one_table(rows))
 
     def replace(self, rows: DataFrame, scope: DataFrame) -> None:
         """Make the distinct `rows` the table's only rows for the keys in `scope`, and leave other keys as they are.
 
         The columns of `scope` are the key; a key without new rows is deleted. A partition is rewritten only if one
         of its rows has to go, so loading new days just appends, and loading a day again unchanged writes nothing.
-        Both arguments are read more than once and must not depend on this table.
+        Both arguments are read more than once.
         """
-        if not self.exists():
-            self.append(rows)
-            return
-        nearby = self.read_partitions_of(scope) if self.partition_by in scope.columns else self.read()
-        stored = join_on_values(nearby, scope, scope.columns, "left_semi").drop(*self.stamps)
-        stale = self._partitions_of(stored.exceptAll(rows.select(*stored.columns)))
-        is_rewritten = F.col(self.partition_by).isin(stale)
-        self.append(join_on_values(rows.where(~is_rewritten), stored, stored.columns, "left_anti"))
-        if stale:
-            self._rewrite(stale, rows.where(is_rewritten), scope)
+        replace_in_all([self], _of_one_table(rows), _of_one_table(scope))
 
     def refresh(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Replace the keys that occur in `rows`, computing those only once."""
-        if self.exists():
-            rows = materialize(rows, "refresh")
-        self.replace(rows, rows.select(*keys).distinct())
+        with scratch_scope():
+            if self.exists():
+                rows = materialize(rows, "refresh")
+            self.replace(rows, rows.select(*keys).distinct())
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that occur in `rows` as `combine(their stored rows, rows)`."""
-        rows.persist()
+        change = _Change(self, [self.current()])
+        if change.partitions:
+            rows.persist()
         try:
-            self._overwrite_partitions(combine(self.read_partitions_of(rows), rows).select(*self.schema.names))
+            touched = change.stored_partitions_of(_of_one_table(rows))
+            merged = combine(change.stored(touched).select(*self.schema.names), rows)
+            change.write(_of_one_table(merged.select(*self.schema.names)), touched)
         finally:
             rows.unpersist()
 
@@ -125,38 +139,96 @@ class Table:
 
         self.merge(rows.select(*self.schema.names), keep_newest)
 
-    def _rewrite(self, partitions: Sequence[object], rows: DataFrame, scope: DataFrame) -> None:
-        logger.info("rewriting %d partitions of %s", len(partitions), self.path)
-        # Merging the files' schemas keeps columns that only earlier definitions of the table had.
-        reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
-        stored = _without_placeholders(reader.parquet(*map(self._folder_of, partitions)))
-        merged = stack([rows, join_on_values(stored, scope, scope.columns, "left_anti")])
-        emptied = sorted(set(partitions) - set(self._partitions_of(merged)))
-        if emptied:
-            placeholder = [F.explode(F.lit(emptied)).alias(self.partition_by), F.lit(True).alias(PLACEHOLDER)]
-            merged = stack([merged, self.spark.range(1).select(*placeholder)])
-        self._overwrite_partitions(merged)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        return rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        schema = StructType([*self.schema, StructField(PLACEHOLDER, BooleanType())])
-        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return _without_placeholders(stored).select(*self.schema.names)
 
-    def _partitions_of(self, rows: DataFrame) -> list[object]:
-        return rows.agg(F.collect_set(self.partition_by)).first()[0]
+def _of_one_table(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(TABLE_NUMBER, F.lit(0))
+
+
+def replace_in_all(tables: Sequence[Table], rows: DataFrame, scope: DataFrame) -> None:
+    """`Table.replace` for several tables of one shape, in as many Spark jobs as for one.
+
+    `rows` and `scope` have a TABLE_NUMBER, which is a place in `tables`. Each table changes atomically, one after the other.
+    """
+    shape = tables[0]
+    change = _Change(shape, [table.current() for table in tables])
+    nearby = change.stored_partitions_of(scope) if shape.partition_by in scope.columns else change.partitions
+    if not nearby:
+        change.write(rows)
+        return
+    compared = [TABLE_NUMBER, *(name for name in shape.schema.names if name not in shape.stamps)]
+    stored = join_on_values(change.stored(nearby), scope, scope.columns, "left_semi").select(*compared)
+    stale = change.stored_partitions_of(stored.exceptAll(rows.select(*compared)))
+    written = [join_on_values(rows.where(~change.is_in(stale)), stored, compared, "left_anti")]
+    if stale:
+        neighbours = join_on_values(change.stored(stale), scope, scope.columns, "left_anti")
+        written += [rows.where(change.is_in(stale)), neighbours]
+    change.write(stack(written), stale)
+
+
+@dataclass(frozen=True)
+class _Change:
+    """One change to some tables of the same `shape`, which starts from a commit of each."""
+
+    shape: Table
+    commits: Sequence[Commit]
+
+    @property
+    def partitions(self) -> set[_Partition]:
+        return {(number, name) for number, commit in enumerate(self.commits) for name in commit.versions}
+
+    def stored_partitions_of(self, rows: DataFrame) -> set[_Partition]:
+        if not self.partitions:
+            return set()
+        found = rows.select(TABLE_NUMBER, self._partition_name()).distinct().collect()
+        return self.partitions.intersection(map(tuple, found))
+
+    def is_in(self, partitions: Collection[_Partition]) -> Column:
+        listed = [f"{number}/{name}" for number, name in partitions]
+        return F.concat_ws("/", TABLE_NUMBER, self._partition_name()).isin(listed)
+
+    def stored(self, partitions: Collection[_Partition]) -> DataFrame:
+        """The rows of some partitions, with the columns that only earlier definitions of their table had."""
+        tables = [
+            commit.read(widened(self.shape.schema, commit.schema), names).withColumn(TABLE_NUMBER, F.lit(number))
+            for number, commit in enumerate(self.commits)
+            if (names := _names_of(number, partitions))
+        ]
+        return stack(tables or [_of_one_table(no_rows(self.shape.spark, self.shape.schema))])
+
+    def write(self, rows: DataFrame, rewritten: Collection[_Partition] = ()) -> None:
+        """Store the rows as a new version of each table, and commit them in place of the `rewritten` partitions."""
+        logger.info("writing to %s and %d more tables of its shape", self.shape.path, len(self.commits) - 1)
+        version, crowded = f"v{uuid.uuid4().hex}", set()
+        self._store(rows, version)
+        # Columns that only some tables had earlier must not be passed on to the others.
+        schema = rows.drop(TABLE_NUMBER).schema if len(self.commits) == 1 else self.shape.schema
+        commits = [commit.succeed(version, schema, _names_of(n, rewritten)) for n, commit in enumerate(self.commits)]
+        for number, commit in enumerate(commits):
+            crowded.update((number, name) for name, versions in commit.versions.items() if len(versions) > MAX_VERSIONS)
+        if crowded:
+            compaction = _Change(self.shape, commits)
+            compaction.write(compaction.stored(crowded), crowded)
+
+    def _store(self, rows: DataFrame, version: str) -> None:
+        def save(frame: DataFrame, folder: str, *columns: str) -> None:
+            # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
+            frame.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder, mode="append")
+
+        if len(self.commits) == 1:
+            save(rows.drop(TABLE_NUMBER), self.commits[0].version_folder(version), self.shape.partition_by)
+            return
+        with scratch_scope():
+            shared = scratch_folder(self.shape.spark, "tables", parent=f"{self.shape.path}/{DATA}")
+            save(rows, shared, TABLE_NUMBER, self.shape.partition_by)
+            written = names_in(self.shape.spark, shared)
+            for number, commit in enumerate(self.commits):
+                if (name := f"{TABLE_NUMBER}={number}") in written:
+                    move(self.shape.spark, f"{shared}/{name}", commit.version_folder(version))
 
-    def _folder_of(self, partition: object) -> str:
-        return f"{self.path}/{self.partition_by}={partition}"
+    def _partition_name(self) -> Column:
+        value = F.coalesce(F.col(self.shape.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.shape.partition_by}="), value)
 
 
-def _without_placeholders(stored: DataFrame) -> DataFrame:
-    return stored.where(F.col(PLACEHOLDER).isNull()).drop(PLACEHOLDER) if PLACEHOLDER in stored.columns else stored
+def _names_of(table_number: int, partitions: Collection[_Partition]) -> set[str]:
+    return {name for number, name in partitions if number == table_number}

@@ -7,6 +7,7 @@ import pytest
 
 from sitetally.cli import main
 from sitetally.parallel import ship_with_tasks
+from sitetally.sources.commits import read_table
 from sitetally.streaming.current_tables import ratings_table
 from tests.building import card, day, deliver, fetch, listing, location, rank_entry, search, search_client
 from tests.comparing import assert_rows
@@ -69,13 +70,13 @@ def test_what_is_fetched_is_loaded_and_not_asked_for_again(spark, run, tmp_path,
     client = f"{__name__}:made_up_service"
     run("fetch", "--run-date", "2021-02-03", "--client", client, "--connections", 2, "--spec-folder", specs, **tables)
     run("load", "--run-date", "2021-02-03", "--spec-folder", specs)
-    assert_rows(spark.read.parquet(f"{output}/traffic/views").select("ga_view", "ga_sessions"), [("ga:77", 3.0)])
-    ranks = spark.read.parquet(f"{output}/rank/ranks")
+    assert_rows(read_table(spark, f"{output}/traffic/views").select("ga_view", "ga_sessions"), [("ga:77", 3.0)])
+    ranks = read_table(spark, f"{output}/rank/ranks")
     assert_rows(ranks.select("keyword", "time"), [("acme.example", day("2021-01-25"))])
 
     run("fetch", "--run-date", "2021-02-04", "--client", client, "--connections", 2)
     run("load", "--run-date", "2021-02-04", "--feeds", "search")
-    pages = spark.read.parquet(f"{output}/search/search_pages").select("pagepath")
+    pages = read_table(spark, f"{output}/search/search_pages").select("pagepath")
     assert_rows(pages, [("https://www.acme.example/2021-02-02",), ("https://www.acme.example/2021-02-03",)])
     pulls = spark.read.parquet(f"{tmp_path}/report_responses.parquet").select("pull_id", "feed").distinct()
     assert_rows(pulls, enumerate(["rank", "search", "traffic", "search", "traffic"], 1))
@@ -99,7 +100,7 @@ def test_fetched_lists_feed_the_crawl_report_and_the_quarantine(spark, run, tmp_
 def test_rewinding_takes_in_late_rows_of_the_chosen_clients_only(spark, run, output):
     def report(run_date, **tables):
         run("query", "search_incremental_report", "--run-date", run_date, **tables)
-        published = spark.read.parquet(f"{output}/search_reports/search_pages")
+        published = read_table(spark, f"{output}/search_reports/search_pages")
         return published.selectExpr("client_id", "day(date)", "clicks")
 
     def log():
@@ -128,7 +129,7 @@ def test_reports_are_defined_in_a_file(spark, run, tmp_path, output):
     specs = tmp_path / "reports.json"
     specs.write_text(json.dumps([{"name": "monthly", "dataset": "search", "grain": "month", "measures": ["ctr"]}]))
     run("report", specs, "--run-date", "2021-02-03", search_log=[search("2021-01-05")])
-    assert_rows(spark.read.parquet(f"{output}/custom_reports/monthly"), [(1, 0.1, day("2021-01-01"))])
+    assert_rows(read_table(spark, f"{output}/custom_reports/monthly"), [(1, 0.1, day("2021-01-01"))])
 
 
 def test_a_csv_sheet_is_imported_fetched_and_rated(spark, run, tmp_path, output):

@@ -1,11 +1,10 @@
 """Reports that depend on when a session began, which may be long before its latest hit."""
 
-from pathlib import Path
-
 import pytest
 
 from sitetally.operators.traffic import hits_since_marks
 from sitetally.plans.late_hits import repair_traffic_report
+from sitetally.sources.commits import Commit
 from sitetally.sources.tables import Log
 from sitetally.streaming.job import session_settings
 from tests.building import RUN_DATE, day, hit, write_inputs
@@ -44,10 +43,10 @@ def test_late_hits_repair_only_the_days_that_they_touch_even_after_a_stop(spark,
         )
 
     assert_rows(report(day("2021-01-27")), [(5, "/untouched", 1), (10, "/extended", 1), (20, "/moved", 1)])
-    untouched = sorted(Path(output, "traffic_report", "date=2021-01-05").iterdir())
+    untouched = Commit.load(spark, f"{output}/traffic_report").versions["date=2021-01-05"]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Log, "append", lambda *_: 1 / 0)
         report(day("2021-01-29"))
     for _ in range(2):
         assert_rows(report(RUN_DATE), [(5, "/untouched", 1), (10, "/extended", 2), (18, "/first", 3), (28, "/new", 1)])
-    assert sorted(untouched[0].parent.iterdir()) == untouched
+    assert Commit.load(spark, f"{output}/traffic_report").versions["date=2021-01-05"] == untouched

@@ -14,6 +14,7 @@ from sitetally.plans.rank_load import load_ranks, publish_ranks, update_registry
 from sitetally.plans.restatements import merge_restatements
 from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.traffic_load import load_traffic
+from sitetally.sources.commits import read_table
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log
 from sitetally.streaming.job import session_settings
@@ -134,7 +135,7 @@ def test_traffic_tables_take_their_columns_from_the_catalog_and_entries_fail_alo
         report_responses=[pull(e["client_id"], e["sql_table_name"]) for e in entries],
     )
     run = load_traffic(inputs, output, RUN_DATE)
-    stored = spark.read.parquet(f"{output}/traffic/totals")
+    stored = read_table(spark, f"{output}/traffic/totals")
     assert stored.columns == ["client_id", "site_url", "ga_date", "ga_sessions", "ga_users", "date"]
     assert_rows(
         stored, [(1, "http://a/", "20210202", 1200.0, 2.0, FEB_2), (1, "http://a/", "20210202", None, None, FEB_2)]
@@ -192,7 +193,7 @@ def test_rank_tables_follow_their_specs_and_survive_an_interruption(spark, rank_
         ],
     )
     assert_rows(
-        spark.read.parquet(f"{output}/quarantine/rank_elements").select("account_id", "reason"),
+        read_table(spark, f"{output}/quarantine/rank_elements").select("account_id", "reason"),
         [("a", "out_of_range"), ("a", "out_of_range"), ("a", "invalid_time"), ("b", "out_of_range")],
     )
     assert_rows(

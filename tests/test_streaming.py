@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitetally.sources.commits import read_table
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table
 from sitetally.streaming import closed_periods, current_tables, increments
@@ -118,7 +119,7 @@ def test_only_the_newest_copy_of_a_page_stays_staged(spark, run, output):
     newer = [response(1, 0, search_page("/b"), fetched_at="2021-01-02"), response(2, 0, {}, fetched_at="2021-01-02")]
     assert_rows(delivered(*newer, *newer), [(1, 0, "/b")])
     assert_rows(delivered(*longer, newer[0], cut_off), [(1, 0, "/b")])
-    assert_rows(spark.read.parquet(f"{output}/quarantine/search_responses").select("reason"), [("bad_json",)])
+    assert_rows(read_table(spark, f"{output}/quarantine/search_responses").select("reason"), [("bad_json",)])
 
 
 def stopping(step, after):

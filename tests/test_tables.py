@@ -2,22 +2,29 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitetally import scratch
+from sitetally.naming import TABLE_NUMBER
+from sitetally.scratch import materialize, scratch_scope
+from sitetally.sources import commits, tables
+from sitetally.sources.commits import ConcurrentWriteError, commit_numbers, read_table, superseded_folders
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.tables import Table, save_snapshot
+from sitetally.sources.tables import Table, replace_in_all, save_snapshot
 from tests.building import day
 from tests.comparing import assert_rows
 
 COLUMNS = "client string, date date, value int"
 MONDAY, TUESDAY = day("2021-02-01"), day("2021-02-02")
+FIRST_ROWS = [("a", MONDAY, 1), (None, MONDAY, 2), ("a", TUESDAY, 3)]
 
 
 @pytest.fixture
 def table(spark, output):
     stored = Table(spark, output, StructType.fromDDL(COLUMNS), "date")
-    stored.append(spark.createDataFrame([("a", MONDAY, 1), (None, MONDAY, 2), ("a", TUESDAY, 3)], COLUMNS))
+    stored.append(spark.createDataFrame(FIRST_ROWS, COLUMNS))
     return stored
 
 
@@ -27,7 +34,8 @@ def replace(table, rows, scope):
 
 
 def files(table):
-    return set(Path(table.path).rglob("*.parquet"))
+    """The files that the table now consists of."""
+    return {Path(file) for file in table.read().inputFiles()}
 
 
 def test_a_table_that_was_never_written_is_empty(spark, output):
@@ -82,6 +90,92 @@ def test_upserts_ignore_older_versions_and_leave_other_partitions_alone(spark, t
     assert untouched and untouched < files(table)
 
 
+@pytest.mark.parametrize(
+    ("owner", "step", "finishes", "committed"),
+    [
+        (DataFrameWriter, "parquet", False, False),
+        (DataFrameWriter, "parquet", True, False),
+        (scratch, "move", False, False),
+        (commits, "create_text", True, True),
+    ],
+    ids=["before the rows", "after the rows", "with the commit drafted", "after the commit"],
+)
+def test_a_stop_at_any_step_leaves_the_old_rows_or_the_new(table, monkeypatch, owner, step, finishes, committed):
+    original = getattr(owner, step)
+
+    def stop(*arguments, **options):
+        if finishes:
+            original(*arguments, **options)
+        raise KeyboardInterrupt
+
+    change = [("a", MONDAY, 7), ("b", TUESDAY, 8)], [("a", MONDAY), ("b", TUESDAY)]
+    new_rows = [*change[0], *FIRST_ROWS[1:]]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(owner, step, stop)
+        replace(table, *change)
+    assert_rows(table.read(), new_rows if committed else FIRST_ROWS)
+    replace(table, *change)
+    assert_rows(table.read(), new_rows)
+    assert commit_numbers(table.spark, table.path) == [1, 2]
+
+
+def test_a_reader_keeps_its_rows_and_only_what_no_kept_commit_reads_is_superseded(spark, table):
+    opened_earlier, (old_monday, _) = table.read(), table.current().folders()
+    replace(table, [], [("a", MONDAY)])
+    assert_rows(opened_earlier, FIRST_ROWS)
+    assert_rows(read_table(spark, table.path, commit=1).select(*table.schema.names), FIRST_ROWS)
+    assert_rows(read_table(spark, table.path).select(*table.schema.names), FIRST_ROWS[1:])
+    assert superseded_folders(spark, table.path) == [old_monday]
+    assert superseded_folders(spark, table.path, keep_commits=2) == []
+
+
+def test_a_writer_that_was_overtaken_changes_nothing(spark, table):
+    def overtaken(stored, new):
+        table.append(spark.createDataFrame([("quick", MONDAY, 4)], COLUMNS))
+        return stored.union(new)
+
+    with pytest.raises(ConcurrentWriteError):
+        table.merge(spark.createDataFrame([("slow", MONDAY, 5)], COLUMNS), overtaken)
+    assert_rows(table.read(), [*FIRST_ROWS, ("quick", MONDAY, 4)])
+
+
+def test_a_partition_of_many_versions_is_compacted_and_null_is_a_partition(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_VERSIONS", 2)
+    added = [("b", MONDAY, 4), ("b", None, 5)]
+    for _ in range(2):
+        table.append(spark.createDataFrame(added, COLUMNS))
+    assert [len(versions) for versions in table.current().versions.values()] == [1, 1, 2]
+    replace(table, added[1:], [("b", None)])
+    assert_rows(table.read(), [*FIRST_ROWS, added[0], *added])
+
+
+def test_a_table_of_plain_partition_folders_is_taken_over(spark, output):
+    rows = [*((*row, None) for row in FIRST_ROWS), (None, day("2021-01-01"), None, True)]
+    spark.createDataFrame(rows, f"{COLUMNS}, _placeholder boolean").write.parquet(output, partitionBy="date")
+    plain = Table(spark, output, StructType.fromDDL(COLUMNS), "date")
+    replace(plain, [], [("a", MONDAY)])
+    assert_rows(plain.read(), FIRST_ROWS[1:])
+
+
+def test_tables_of_one_shape_are_replaced_together_and_each_keeps_its_own_rows(spark, table, tmp_path):
+    group = [table, *(Table(spark, f"{tmp_path}/{name}", table.schema, "date") for name in ("same", "new", "empty"))]
+    group[1].append(spark.createDataFrame(FIRST_ROWS, COLUMNS))
+    rows = [(0, "a", MONDAY, 7), (1, "a", MONDAY, 1), (2, "a", MONDAY, 9)]
+    scope = spark.range(4).selectExpr(f"int(id) AS {TABLE_NUMBER}", "'a' AS client", f"DATE '{MONDAY}' AS date")
+    replace_in_all(group, spark.createDataFrame(rows, f"{TABLE_NUMBER} int, {COLUMNS}"), scope)
+    for stored, expected in zip(group, [[("a", MONDAY, 7), *FIRST_ROWS[1:]], FIRST_ROWS, [("a", MONDAY, 9)], []]):
+        assert_rows(stored.read(), expected)
+    assert [stored.current().number for stored in group] == [2, 1, 1, 1]
+
+
+def test_a_scratch_scope_frees_only_what_was_made_in_it(spark):
+    outer = materialize(spark.range(1), "outer")
+    with scratch_scope():
+        inner = materialize(outer, "inner").inputFiles()
+    assert inner and not any(scratch.exists(spark, file) for file in inner)
+    assert outer.count() == 1
+
+
 def test_a_snapshot_never_overwrites(spark, output):
     save_snapshot(spark.range(1), output)
     with pytest.raises(AnalysisException, match="already exists"):
