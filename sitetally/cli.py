@@ -24,6 +24,8 @@ from sitetally.plans.nightly import fetch_and_load
 from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
+from sitetally.sources.calls import browser
+from sitetally.sources.commits import read_table, superseded_folders
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.page_readers import ServiceReader
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
@@ -41,28 +43,29 @@ def _inputs(options: Namespace) -> Inputs:
 
 
 def _service(options: Namespace) -> tuple[ServiceReader, Retries]:
-    return ServiceReader(options.client, options.connections), Retries(wait_seconds=options.wait_seconds)
+    reader = ServiceReader(options.client, options.connections, getattr(options, "tasks_per_pull", 1))
+    return reader, Retries(wait_seconds=options.wait_seconds)
 
 
 def fetch(options: Namespace) -> None:
     """Ask the services for all pending days and periods, and archive their answers."""
     inputs, (reader, retries) = _inputs(options), _service(options)
     run = fetching.fetch_pending(
-        inputs, options.output, options.run_date, reader, options.feeds, retries, options.refetch
+        inputs, options.output, options.run_date, reader, options.feeds, retries, options.refetch, options.wave_size
     )
-    run.fetched.log.groupBy("status").count().show()
+    run.log.groupBy("status").count().show()
 
 
 def nightly(options: Namespace) -> None:
     """Fetch and load all three feeds."""
-    entries = fetch_and_load(_inputs(options), options.output, options.run_date, *_service(options))
+    entries = fetch_and_load(_inputs(options), options.output, options.run_date, *_service(options), options.wave_size)
     entries.groupBy("feed").sum("requests", "skipped", "incomplete", "tries", "rows_loaded").show()
 
 
 def load_search_by(options: Namespace) -> None:
     """Fetch and load the pending search days by any dimensions, into a table with marks of its own."""
-    wanted = SearchReport(tuple(options.dimensions), tuple(options.devices))
-    run = load_search_report(_inputs(options), options.output, options.run_date, wanted, *_service(options))
+    inputs, wanted = _inputs(options), SearchReport(tuple(options.dimensions), tuple(options.devices))
+    run = load_search_report(inputs, options.output, options.run_date, wanted, *_service(options), options.wave_size)
     summarize_log({wanted.name: run}).show(truncate=False)
 
 
@@ -74,7 +77,7 @@ def repair_traffic(options: Namespace) -> None:
 def fetch_lists(options: Namespace) -> None:
     """Ask the services for each client's crawl errors, profiles, segments, accounts and search engines."""
     retries = Retries(wait_seconds=options.wait_seconds)
-    answers = fetching.fetch_lists(_inputs(options), options.client, options.connections, retries)
+    answers = fetching.fetch_lists(_inputs(options), options.client, options.connections, retries, options.wave_size)
     answers.groupBy("resource", "http_status").count().show()
 
 
@@ -84,6 +87,24 @@ def load(options: Namespace) -> None:
     summarize_log(runs).show(truncate=False)
 
 
+def pulls(options: Namespace) -> None:
+    """Bring the ledgers up to date with the archive, and count the complete and the incomplete pulls."""
+    known = fetching.known_pulls(_inputs(options), options.output, options.feeds)
+    counts = {"*": "count", "tries": "sum", "failed_tries": "sum", "rows_received": "sum"}
+    known.groupBy("feed", "complete").agg(counts).orderBy("feed", "complete").show()
+
+
+def export_table(options: Namespace) -> None:
+    """Copy a published table, as it is or as it was at a commit, to a new folder of plain files."""
+    read_table(build_session(), options.table, options.commit).write.save(options.to, options.format, header=True)
+
+
+def superseded(options: Namespace) -> None:
+    """List the folders of a published table that its last commits no longer read, so that you can expire them."""
+    for folder in superseded_folders(build_session(), options.table, options.keep_commits):
+        print(folder)
+
+
 def rewind(options: Namespace) -> None:
     """Set a job's marks back, so that its next run does the days or periods after them again."""
     inputs = _inputs(options)
@@ -109,8 +130,8 @@ def fetch_hotels(options: Namespace) -> None:
     inputs = _inputs(options)
     sheet, stored = read_location_sheet(inputs.spark, options.sheet), inputs.or_empty("listing_pages")
     searches = search_status(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
-    urls, retries = searches.where("status != 'fresh'"), Retries(wait_seconds=options.wait_seconds)
-    pages = fetching.fetch_listing_pages(inputs, urls, options.client, options.connections, retries)
+    read = browser(options.client, options.connections, Retries(wait_seconds=options.wait_seconds))
+    pages = fetching.fetch_listing_pages(inputs, searches.where("status != 'fresh'"), read, options.wave_size)
     pages.selectExpr("count(html) AS fetched", "count_if(html IS NULL) AS failed").show()
 
 
@@ -163,6 +184,9 @@ def build_parser() -> ArgumentParser:
         "--client": {"required": True, "type": resolve_name, "help": "module:function that makes one remote call"},
         "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "the most calls at a time"},
         "--wait-seconds": {"type": float, "default": DEFAULT_RETRIES.wait_seconds, "help": "after the first failure"},
+        "--wave-size": {"type": int, "default": fetching.WAVE_SIZE, "help": "the requests that are archived together"},
+        "--tasks-per-pull": {"type": int, "default": 1, "help": "fetch a rank or traffic pull's pages side by side"},
+        "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
     }
 
     def add(action: Callable[[Namespace], None], *flags: str) -> ArgumentParser:
@@ -173,14 +197,25 @@ def build_parser() -> ArgumentParser:
             command.add_argument(flag, **shared[flag])
         return command
 
-    dated, remote = ("--inputs", "--output", "--run-date"), ("--client", "--connections", "--wait-seconds")
-    command = add(fetch, *dated, "--feeds", "--spec-folder", *remote)
+    dated = ("--inputs", "--output", "--run-date")
+    remote = ("--client", "--connections", "--wait-seconds", "--wave-size")
+    command = add(fetch, *dated, "--feeds", "--spec-folder", "--tasks-per-pull", *remote)
     command.add_argument("--refetch", action="store_true", help="also ask for what already has a complete pull")
     add(fetch_lists, "--inputs", *remote)
     add(load, *dated, "--feeds", "--spec-folder")
-    add(nightly, *dated, "--spec-folder", *remote)
+    add(nightly, *dated, "--spec-folder", "--tasks-per-pull", *remote)
+    add(pulls, "--inputs", "--output", "--feeds")
     add(repair_traffic, *dated)
 
+    command = add(export_table, "--format")
+    command.add_argument("table", help="the table's folder")
+    command.add_argument("to", help="a folder that does not exist yet")
+    command.add_argument("--commit", type=int, help="the number of an earlier state")
+
+    command = add(superseded)
+    command.add_argument("table", help="the table's folder")
+    command.add_argument("--keep-commits", type=int, default=1, help="how many states must stay readable")
+
     command = add(load_search_by, *dated, *remote)
     command.add_argument("dimensions", nargs="+", help="such as query and page")
     command.add_argument("--devices", nargs="+", default=(), help="ask for each of these separately")
@@ -204,10 +239,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--every", help="keep running at an interval such as '5 minutes'; else catch up and stop")
     command.add_argument("--files-per-batch", type=int)
 
-    command = add(query, "--inputs", "--output")
+    command = add(query, "--inputs", "--output", "--format")
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of those that `queries` lists")
     command.add_argument("--run-date", type=date.fromisoformat, help="today, which also names the result's subfolder")
-    command.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
     add(queries)
     return parser

@@ -21,6 +21,8 @@ from sitetally.scratch import materialize
 SEARCH, TRAFFIC, RANK = FEEDS = ("search", "traffic", "rank")
 
 REQUEST_COLUMNS = ("feed", "client_id", "account_id", "sql_table_name", "report_date", "page_size")
+# What else a request may say: a search's device, and a rank request's periods, from after one key up to another.
+REQUEST_DETAILS = ("device", "grain", "start_period", "end_period")
 PAGE_COLUMNS = ("pull_id", "start_row", "row_count", "response_id")
 
 WALK_BLOCK_ROWS = 100_000
@@ -33,8 +35,13 @@ class CheckedPulls(NamedTuple):
 
     # One row per pull: its request, `complete` and the figures behind that.
     pulls: DataFrame
-    # PAGE_COLUMNS of the pages that make up the complete pulls. Each has a page at row 0, even if it is empty.
-    pages: DataFrame
+    # PAGE_COLUMNS of the pages that were looked at, and `is_page`: whether one is part of its pull's answer.
+    found: DataFrame
+
+    @property
+    def pages(self) -> DataFrame:
+        """PAGE_COLUMNS of the pages that make up the complete pulls. Each has a page at row 0, even if it is empty."""
+        return lookup(self.found, self.pulls.where("complete").select("pull_id"), ["pull_id"]).select(*PAGE_COLUMNS)
 
 
 def of_feed(responses: DataFrame, *feeds: str) -> DataFrame:
@@ -52,6 +59,18 @@ def request_key() -> Column:
     return F.struct("feed", "client_id", "sql_table_name", period.alias("period"))
 
 
+def asked_periods() -> Column:
+    """The periods that a rank pull asked for; null in all fields if they were not recorded."""
+    return F.struct("grain", "start_period", "end_period")
+
+
+def covers(last_period: Column) -> Column:
+    """Whether the `asked` periods include those of a row's `grain` from after its `start_period` up to a key."""
+    asked = F.col("asked")
+    begins_in_time = (asked["grain"] == F.col("grain")) & (asked["start_period"] <= F.col("start_period"))
+    return begins_in_time & (asked["end_period"] >= last_period)
+
+
 def measure_responses(responses: DataFrame) -> DataFrame:
     """Replace each body by whether it is `usable`, its `row_count` and the `total` that it announces."""
     page, is_rank = F.col("page"), F.col("feed") == RANK
@@ -65,36 +84,39 @@ def measure_responses(responses: DataFrame) -> DataFrame:
     return responses.withColumn("page", F.when(is_usable(), parsed)).withColumns(measures).drop("body", "page")
 
 
-def page_index(responses: DataFrame) -> DataFrame:
-    """The latest usable response for each `pull_id` and `start_row`: PAGE_COLUMNS and `total`."""
+def latest_pages(measured: DataFrame) -> DataFrame:
+    """The latest usable one of `measure_responses` for each `pull_id` and `start_row`: PAGE_COLUMNS and `total`."""
     # Filtering on `usable` instead would be pushed below the caller's joins and parse bodies that they discard.
     page = F.max(F.when(F.col("usable"), F.struct(*FETCH_ORDER, "row_count", "total"))).alias("page")
     return (
-        measure_responses(responses)
-        .groupBy("pull_id", "start_row")
+        measured.groupBy("pull_id", "start_row")
         .agg(page)
         .where(F.col("page").isNotNull())
         .select("pull_id", "start_row", "page.row_count", "page.response_id", "page.total")
     )
 
 
-def _walk(starts: DataFrame) -> DataFrame:
-    """Follow each row's sorted `steps` from its `entry`, each step leading to its `end_row`, until none fits.
+def walk_through(steps: str, entry: str) -> Column:
+    """Follow sorted steps from a row, each leading to its `end_row`, until none fits. Both arguments are SQL.
 
-    The walk is itself described as a step, and `taken` holds the steps that it is made of.
+    The result has the `end_row`, `page_count` and `closed` of the whole walk, and the start of each step `passed` over.
     """
-    walk = """
+    return F.expr(f"""
         aggregate(
-            steps,
-            (entry AS end_row, 0L AS page_count, false AS closed, CAST(array() AS array<bigint>) AS passed),
+            {steps},
+            ({entry} AS end_row, 0L AS page_count, false AS closed, CAST(array() AS array<bigint>) AS passed),
             (walk, step) -> CASE
                 WHEN step.start_row > walk.end_row THEN walk
                 WHEN step.start_row = walk.end_row AND NOT walk.closed
                     THEN (step.end_row, walk.page_count + step.page_count AS page_count, step.closed, walk.passed)
                 ELSE (walk.end_row, walk.page_count, walk.closed, array_append(walk.passed, step.start_row) AS passed)
-            END)"""
+            END)""")
+
+
+def _walk(starts: DataFrame) -> DataFrame:
+    """Each row's walk through its `steps` from its `entry`, itself described as a step, with the steps `taken`."""
     taken = "filter(steps, step -> step.start_row <= walk.end_row AND NOT array_contains(walk.passed, step.start_row))"
-    return starts.withColumn("walk", F.expr(walk)).selectExpr(
+    return starts.withColumn("walk", walk_through("steps", "entry")).selectExpr(
         "pull_id", "entry AS start_row", "walk.end_row", "walk.page_count", "walk.closed", f"{taken} AS taken"
     )
 
@@ -122,49 +144,66 @@ def _legs(pages: DataFrame, block_rows: int) -> DataFrame:
     )
 
 
-def walk_pulls(requests: DataFrame, responses: DataFrame, block_rows: int = WALK_BLOCK_ROWS) -> CheckedPulls:
-    """Follow each search pull from row 0, advancing by the rows received; it is complete at an empty page.
+def walk_pages(requests: DataFrame, pages: DataFrame, block_rows: int = WALK_BLOCK_ROWS) -> CheckedPulls:
+    """Follow each search pull's `latest_pages` from row 0, by the rows received; it is complete at an empty page.
 
     Adds `complete`, `page_count` (pages with rows) and `end_row` to the requests. A walk is sequential, but a
     pull's pages are not gathered in one place: blocks of offsets are walked in parallel, and these legs are then
     walked in turn as if each were one long page.
     """
-    legs = materialize(_legs(page_index(responses), block_rows), "legs")
+    legs = materialize(_legs(pages, block_rows), "legs")
     in_order = F.sort_array(F.collect_list(F.struct(*_STEP))).alias("steps")
     walks = _walk(legs.groupBy("pull_id").agg(in_order, F.lit(0).cast("bigint").alias("entry")))
     verdicts = walks.select("pull_id", F.col("closed").alias("complete"), "page_count", "end_row")
-    taken = walks.select("pull_id", F.explode(F.when(F.col("closed"), F.col("taken.start_row"))).alias("start_row"))
+    entries = walks.select("pull_id", F.explode("taken.start_row").alias("start_row"))
+    taken = legs.join(entries, ["pull_id", "start_row"])
     return CheckedPulls(
         requests.join(verdicts, "pull_id", "left").fillna({"complete": False, "page_count": 0, "end_row": 0}),
-        legs.join(taken, ["pull_id", "start_row"]).select("pull_id", F.inline("taken")).select(*PAGE_COLUMNS),
+        taken.select("pull_id", F.inline("taken")).select(*PAGE_COLUMNS, (F.col("row_count") > 0).alias("is_page")),
     )
 
 
-def count_pulls(requests: DataFrame, responses: DataFrame) -> CheckedPulls:
-    """Compare each rank or traffic pull's pages with those that its announced total calls for.
+def is_expected(start_row: Column, announced: Column) -> Column:
+    """Whether a counted pull of some `page_size` needs the page at a row."""
+    return (start_row >= 0) & (start_row < announced) & (F.try_mod(start_row, F.col("page_size")) == 0)
+
+
+def expected_pages(announced: Column) -> Column:
+    """How many pages a counted pull of some `page_size` needs; null without a total."""
+    return F.when(announced > 0, F.ceil(F.try_divide(announced, F.col("page_size")))).when(announced <= 0, 0)
+
+
+def count_pages(requests: DataFrame, pages: DataFrame) -> CheckedPulls:
+    """Compare each rank or traffic pull's `latest_pages` with those that its announced total calls for.
 
     Adds `total`, `expected_pages`, `found_pages`, `rows_received` and `complete` to the requests. A pull is
     complete when every expected page is there, even if the rows do not add up to the total.
     """
-    start_row, announced, page_size = F.col("start_row"), F.col("total"), F.col("page_size")
-    index = materialize(page_index(responses), "page-index")
+    start_row, announced = F.col("start_row"), F.col("total")
+    index = materialize(pages, "page-index")
     totals = requests.join(index.where(start_row == 0).select("pull_id", "total"), "pull_id", "left")
     sizes = totals.where(announced.isNotNull()).select("pull_id", "page_size", "total")
-    is_expected = (start_row >= 0) & (start_row < announced) & (F.try_mod(start_row, page_size) == 0)
-    pages = (
+    found = (
         lookup(index.select(*PAGE_COLUMNS), sizes, ["pull_id"])
-        .where(is_expected | (start_row == 0))
-        .withColumn("row_count", F.when(is_expected, F.col("row_count")).otherwise(0))
-    )
-    found = pages.groupBy("pull_id").agg(
-        F.count_if(is_expected).alias("found_pages"), total("row_count").alias("rows_received")
+        .withColumn("is_page", is_expected(start_row, announced))
+        .where(F.col("is_page") | (start_row == 0))
+        .withColumn("row_count", F.when(F.col("is_page"), F.col("row_count")).otherwise(0))
     )
-    expected_pages = F.when(announced > 0, F.ceil(F.try_divide(announced, page_size))).when(announced <= 0, 0)
+    counts = [F.count_if("is_page").alias("found_pages"), total("row_count").alias("rows_received")]
     pulls = (
-        totals.withColumn("expected_pages", expected_pages)
-        .join(found, "pull_id", "left")
+        totals.withColumn("expected_pages", expected_pages(announced))
+        .join(found.groupBy("pull_id").agg(*counts), "pull_id", "left")
         .fillna(0, ["found_pages", "rows_received"])
         .withColumn("complete", F.col("found_pages").eqNullSafe(F.col("expected_pages")))
     )
-    complete = pulls.where("complete").select("pull_id")
-    return CheckedPulls(pulls, lookup(pages, complete, ["pull_id"]).select(*PAGE_COLUMNS))
+    return CheckedPulls(pulls, found.select(*PAGE_COLUMNS, "is_page"))
+
+
+def walk_pulls(requests: DataFrame, responses: DataFrame, block_rows: int = WALK_BLOCK_ROWS) -> CheckedPulls:
+    """`walk_pages`, straight from the responses."""
+    return walk_pages(requests, latest_pages(measure_responses(responses)), block_rows)
+
+
+def count_pulls(requests: DataFrame, responses: DataFrame) -> CheckedPulls:
+    """`count_pages`, straight from the responses."""
+    return count_pages(requests, latest_pages(measure_responses(responses)))

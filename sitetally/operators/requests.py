@@ -1,7 +1,7 @@
 """What to ask the reporting services for.
 
-A request for a report has the REQUEST_COLUMNS of a pull, and as `parameters` the JSON that the service expects,
-less the offset and size of a page.
+A request for a report has the REQUEST_COLUMNS and REQUEST_DETAILS of a pull, and as `parameters` the JSON that the
+service expects, less the offset and size of a page.
 """
 
 from __future__ import annotations
@@ -37,17 +37,16 @@ PAGE_SIZES = {SEARCH: 5_000, TRAFFIC: 10_000, RANK: 1_000}
 _PAGING_KEYS = ("count", "offset")
 _REQUEST = """
     feed string, client_id bigint, account_id string, sql_table_name string, report_date date, page_size int,
-    parameters string"""
+    parameters string, device string, grain string, start_period int, end_period int"""
 
 
 def _as_json(parameters: Mapping[str, Column]) -> Column:
     return F.to_json(F.struct(*named(parameters)))
 
 
-def _as_requests(rows: DataFrame, feed: str, parameters: Column, more_columns: str = "") -> DataFrame:
+def _as_requests(rows: DataFrame, feed: str, parameters: Column) -> DataFrame:
     described = {"feed": F.lit(feed), "page_size": F.lit(PAGE_SIZES[feed]), "parameters": parameters}
-    schema = StructType.fromDDL(_REQUEST + more_columns)
-    return conform(rows.withColumns(described).withColumnRenamed("date", "report_date"), schema)
+    return conform(rows.withColumns(described).withColumnRenamed("date", "report_date"), StructType.fromDDL(_REQUEST))
 
 
 def search_requests(
@@ -69,7 +68,7 @@ def search_requests(
     condition = F.struct(F.lit("device").alias("dimension"), F.col("device").alias("expression"))
     parameters["dimensionFilterGroups"] = F.array(F.struct(F.array(condition).alias("filters")))
     by_device = days.withColumn("device", F.explode(F.lit(list(dict.fromkeys(devices)))))
-    return _as_requests(by_device, SEARCH, _as_json(parameters), ", device string")
+    return _as_requests(by_device, SEARCH, _as_json(parameters))
 
 
 def traffic_requests(registry: DataFrame, catalog: DataFrame, list_responses: DataFrame, run_date: date) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sitetally.naming import unique_column_names
 from sitetally.operators.classify import classify_queries, distinct_queries
@@ -17,8 +16,9 @@ from sitetally.operators.pulls import SEARCH
 from sitetally.operators.registry import DAILY_ENTRY, search_entries
 from sitetally.operators.requests import search_requests
 from sitetally.operators.rows import stamp_lineage
-from sitetally.plans.fetching import fetch_requests, response_archive
-from sitetally.plans.loading import ChosenPulls, choose_pulls, daily_outcome, failures, in_range_of, until_first_gap
+from sitetally.plans.fetching import WAVE_SIZE, fetch_requests, response_archive, unanswered
+from sitetally.plans.ledger import current_ledger
+from sitetally.plans.loading import daily_outcome, daily_pulls, failures
 from sitetally.plans.search_load import loaded_pages
 from sitetally.plans.store import SEARCH_REPORT_PREFIX, JobStore, Published, count_rows, in_table
 from sitetally.scratch import materialize
@@ -52,21 +52,9 @@ class SearchReport:
         return [*_DAY, "device"] if self.devices else list(_DAY)
 
 
-def _whole_days(report: SearchReport, entries: DataFrame, pulls: DataFrame, responses: DataFrame) -> ChosenPulls:
-    """The pulls of each client's days up to the first one for which some device has no complete pull."""
-
-    def choose(complete: DataFrame) -> DataFrame:
-        days = complete.groupBy(*_DAY).count().where(F.col("count") == max(len(set(report.devices)), 1))
-        return complete.join(until_first_gap(days.join(entries, "client_id")), list(_DAY), "left_semi")
-
-    asked = pulls.withColumnRenamed("report_date", "date").select("pull_id", "sql_table_name", *report.request_columns)
-    return choose_pulls(asked, responses, SEARCH, choose)
-
-
-def _stage(report: SearchReport, chosen: ChosenPulls, registry: DataFrame, run_date: date) -> DataFrame:
+def _stage(report: SearchReport, pages: DataFrame, registry: DataFrame, run_date: date) -> DataFrame:
     keys = unique_column_names(report.dimensions, [*report.request_columns, *SEARCH_FIGURES, "body", "row"])
-    rows = stamp_lineage(clean_search_rows(chosen.bodies(*report.request_columns), keys), run_date)
-    rows = materialize(rows, "search-rows")
+    rows = materialize(stamp_lineage(clean_search_rows(pages, keys), run_date), "search-rows")
     if "query" not in keys:
         return rows
     classes = classify_queries(distinct_queries(rows), registry).drop("brand_score")
@@ -81,21 +69,24 @@ def load_search_report(
     report: SearchReport,
     reader: PageReader,
     retries: Retries = DEFAULT_RETRIES,
+    wave_size: int = WAVE_SIZE,
 ) -> Published:
     """Fetch and publish each client's pending days of a report, log its pages, and then advance its own marks.
 
     The table has a column for each dimension; with `query` among them, also `branding`, `is_local` and `is_question`.
-    The responses are archived beside the table, so the standard load never takes them for reports by page.
+    The responses are archived beside the table, so the standard load never takes them for reports by page. A request
+    that has a complete pull there is not made again, so a day loads once its devices have succeeded in any runs.
     """
     store = JobStore(inputs.spark, output, report.name)
     registry = store.current_registry(inputs)
     entries = in_table(search_entries(registry), report.name)
     requests = in_table(search_requests(registry, run_date, report.dimensions, report.devices), report.name)
     archive = response_archive(Inputs(inputs.spark, f"{output}/{report.name}"))
-    pulls, _ = fetch_requests(requests, archive, reader, retries)
+    ledger = current_ledger(archive.inputs, output, SEARCH, report.name)
+    fetch_requests(unanswered(requests, ledger.pulls()), archive, reader, retries, wave_size)
 
-    chosen = _whole_days(report, entries, pulls, in_range_of(pulls, archive.read()))
-    staged = _stage(report, chosen, registry, run_date)
+    chosen = daily_pulls(entries, DAILY_ENTRY, ledger.catch_up(archive.inputs, SEARCH), run_date, report.devices)
+    staged = _stage(report, chosen.bodies(archive.read(), *report.request_columns), registry, run_date)
     table = store.table(report.name, staged.schema, "date")
     days = chosen.pulls.select(*DAILY_ENTRY, "date").distinct()
     table.replace(staged, days.select(*_DAY))

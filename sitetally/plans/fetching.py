@@ -1,7 +1,12 @@
-"""The step before the other jobs: fetching what they lack, and adding it to their input tables."""
+"""The step before the other jobs: fetching what they lack, and adding it to their input tables.
+
+Requests are made in *waves*, and each wave is archived as soon as it is done. A run that stops, or a task that is
+lost, therefore repeats the remote calls of at most one wave.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
@@ -9,35 +14,30 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sitetally.functions.dates import midnight
 from sitetally.operators.joins import stack
 from sitetally.operators.numbering import number_rows
-from sitetally.operators.pulls import (
-    FEEDS,
-    RANK,
-    REQUEST_COLUMNS,
-    SEARCH,
-    TRAFFIC,
-    CheckedPulls,
-    count_pulls,
-    of_feed,
-    pull_requests,
-    request_key,
-    walk_pulls,
-)
+from sitetally.operators.pruning import report_date_from, since_per_client
+from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAFFIC, asked_periods, covers, request_key
 from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
 from sitetally.operators.responses import LIST_REQUEST
 from sitetally.parallel import run_together
-from sitetally.plans.loading import in_range_of
+from sitetally.plans.ledger import current_ledger
 from sitetally.plans.store import JobStore
-from sitetally.scratch import materialize
+from sitetally.scratch import materialize, scratch_folder, scratch_scope
 from sitetally.sources.archives import Archive
-from sitetally.sources.calls import Render, render_pages, send_requests
+from sitetally.sources.calls import ListingReader, send_requests
 from sitetally.sources.inputs import FETCH_DATE, Inputs
 from sitetally.sources.page_readers import Send
-from sitetally.sources.paging import Fetched, PageReader, fetch_pages
+from sitetally.sources.paging import PAGE_LOG, PageReader, fetch_pages
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
+from sitetally.sources.tables import Log
+
+logger = logging.getLogger(__name__)
+
+# The requests in a wave: some minutes of work for the default number of connections.
+WAVE_SIZE = 20_000
 
 
 class FetchRun(NamedTuple):
@@ -47,7 +47,8 @@ class FetchRun(NamedTuple):
     requests: DataFrame
     # The requests that were made, each with its new `pull_id`.
     pulls: DataFrame
-    fetched: Fetched
+    # PAGE_LOG of every page asked for.
+    log: DataFrame
 
 
 def pending_requests(inputs: Inputs, output: str, run_date: date, feeds: Iterable[str] = FEEDS) -> DataFrame:
@@ -66,55 +67,83 @@ def response_archive(inputs: Inputs) -> Archive:
     return Archive.open(inputs, "report_responses", if_new=(FETCH_DATE,))
 
 
+def _archived_near(rows: DataFrame, archive: Archive, id_column: str) -> DataFrame:
+    """The archived rows within the range of some ids. Those rise with time, so the scan can skip older files."""
+    return archive.read().where(F.col(id_column).between(*rows.agg(F.min(id_column), F.max(id_column)).first()))
+
+
 def land_responses(responses: DataFrame, archive: Archive) -> None:
     """Add responses to the archive. Landing them again does not double them."""
     if not archive.read().isEmpty():
-        responses = responses.join(in_range_of(responses, archive.read()), ["response_id", "pull_id"], "left_anti")
+        landed = _archived_near(responses, archive, "pull_id")
+        responses = responses.join(landed, ["response_id", "pull_id"], "left_anti")
     archive.append(responses)
 
 
-def complete_pulls(pulls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Those of some pulls of any feeds that their responses make complete."""
-
-    def checked(check: Callable[..., CheckedPulls], *feeds: str) -> DataFrame:
-        own = of_feed(pulls, *feeds)
-        return check(own, responses.join(own, "pull_id", "left_semi")).pulls.where("complete").select(*pulls.columns)
-
-    checks = [partial(checked, walk_pulls, SEARCH), partial(checked, count_pulls, TRAFFIC, RANK)]
-    return stack(run_together(pulls.sparkSession, checks))
+def known_pulls(inputs: Inputs, output: str, feeds: Iterable[str] = FEEDS) -> DataFrame:
+    """The pulls in the feeds' ledgers, once those have caught up with the archive."""
+    ledgers = run_together(inputs.spark, (partial(current_ledger, inputs, output, feed) for feed in set(feeds)))
+    return stack(ledger.pulls() for ledger in ledgers)
 
 
-def unanswered(requests: DataFrame, responses: DataFrame, run_date: date) -> DataFrame:
-    """The requests that no complete pull answers yet.
+def unanswered(requests: DataFrame, pulls: DataFrame) -> DataFrame:
+    """The requests that none of a ledger's complete pulls answers.
 
-    A rank pull does not say which periods it was for, so it counts only if it was fetched since the run date began.
+    An answer has the same device, and for a rank request must have asked for all its periods. When it was fetched
+    plays no part.
     """
-    days = F.col("report_date").between(*requests.agg(F.min("report_date"), F.max("report_date")).first())
-    possible = responses.where(days | ((F.col("feed") == RANK) & (F.col("fetched_at") >= midnight(run_date))))
-    recent, keyed = in_range_of(possible, responses), requests.withColumn("request", request_key())
-    pulls = pull_requests(recent).join(possible, "pull_id", "left_semi").withColumn("request", request_key())
-    matching = materialize(pulls.join(keyed, "request", "left_semi"), "archived-pulls")
-    return keyed.join(complete_pulls(matching, recent), "request", "left_anti").select(*requests.columns)
-
+    is_rank, request = F.col("feed") == RANK, F.struct(request_key(), "device")
+    is_recent = since_per_client(requests, F.unix_date("report_date"), report_date_from)
+    answers = pulls.where(F.col("complete") & (is_recent | is_rank))
+    answers = answers.select(request.alias("answered"), asked_periods().alias("asked")).distinct()
+    is_answer = (request == F.col("answered")) & (~is_rank | covers(F.col("end_period")))
+    return requests.join(answers, is_answer, "left_anti")
+
+
+def archive_in_waves(
+    requests: DataFrame,
+    order: Sequence[str],
+    id_column: str,
+    answer: Callable[[DataFrame], DataFrame],
+    archive: Archive,
+    wave_size: int,
+) -> DataFrame:
+    """Give requests new ids in `order`, and archive the rows that `answer` makes of each wave. Returns the requests.
 
-def _with_new_ids(rows: DataFrame, order: Sequence[str], archive: Archive, id_column: str) -> DataFrame:
-    """Number rows in `order`, from just above the highest id that the archive holds."""
-    highest = archive.read().agg(F.max(id_column)).first()[0] or 0
-    numbered = number_rows(rows.withColumn("first_id", F.lit(highest + 1)), ["first_id"], order)
-    return numbered.select((F.col("first_id") + F.col("row_index")).alias(id_column), *rows.columns)
+    The ids begin just above the highest that the archive holds, which is what makes readers prefer the new rows.
+    """
+    if wave_size < 1:
+        raise ValueError("a wave needs at least one request")
+    first = (archive.read().agg(F.max(id_column)).first()[0] or 0) + 1
+    numbered = number_rows(requests.withColumn("first_id", F.lit(first)), ["first_id"], order)
+    new_id = (F.col("first_id") + F.col("row_index")).alias(id_column)
+    numbered = materialize(numbered.select(new_id, *requests.columns), "numbered-requests")
+    starts = range(first, first + numbered.count(), wave_size)
+    for number, start in enumerate(starts, 1):
+        with scratch_scope():
+            archive.append(answer(numbered.where(F.col(id_column).between(start, start + wave_size - 1))), [id_column])
+        logger.info("archived wave %d of %d in %s", number, len(starts), archive.table)
+    return numbered
 
 
 def fetch_requests(
-    requests: DataFrame, archive: Archive, reader: PageReader, retries: Retries = DEFAULT_RETRIES
-) -> tuple[DataFrame, Fetched]:
-    """Make a new pull of each request, and add every try to the archive, failed ones too.
+    requests: DataFrame,
+    archive: Archive,
+    reader: PageReader,
+    retries: Retries = DEFAULT_RETRIES,
+    wave_size: int = WAVE_SIZE,
+) -> tuple[DataFrame, DataFrame]:
+    """Make a new pull of each request, and archive every try, failed ones too. Returns the pulls and their PAGE_LOG."""
+    spark = requests.sparkSession
+    log = Log(spark, scratch_folder(spark, "page-log"), StructType.fromDDL(PAGE_LOG))
 
-    New pulls get higher ids than all stored ones, which is what makes the loads prefer them.
-    """
-    pulls = materialize(_with_new_ids(requests, [*REQUEST_COLUMNS, "parameters"], archive, "pull_id"), "new-pulls")
-    fetched = fetch_pages(pulls, reader, retries)
-    archive.append(fetched.responses.unionByName(fetched.failures))
-    return pulls, fetched
+    def pull(wave: DataFrame) -> DataFrame:
+        fetched = fetch_pages(wave, reader, retries)
+        log.append(fetched.log)
+        return fetched.responses.unionByName(fetched.failures)
+
+    pulls = archive_in_waves(requests, [*REQUEST_COLUMNS, "parameters"], "pull_id", pull, archive, wave_size)
+    return pulls, log.read()
 
 
 def fetch_pending(
@@ -122,9 +151,10 @@ def fetch_pending(
     output: str,
     run_date: date,
     reader: PageReader,
-    feeds: Iterable[str] = FEEDS,
+    feeds: Sequence[str] = FEEDS,
     retries: Retries = DEFAULT_RETRIES,
     refetch: bool = False,
+    wave_size: int = WAVE_SIZE,
 ) -> FetchRun:
     """Fetch the pending requests into the inputs' `report_responses` folder.
 
@@ -132,33 +162,30 @@ def fetch_pending(
     """
     archive = response_archive(inputs)
     requests = materialize(pending_requests(inputs, output, run_date, feeds), "requests")
-    wanted = requests if refetch else unanswered(requests, archive.read(), run_date)
-    return FetchRun(requests, *fetch_requests(wanted, archive, reader, retries))
-
-
-def _add_to(archive: Archive, rows: DataFrame, order: Sequence[str], id_column: str) -> DataFrame:
-    added = _with_new_ids(rows, order, archive, id_column)
-    archive.append(added)
-    return added
+    wanted = requests if refetch else unanswered(requests, known_pulls(inputs, output, feeds))
+    return FetchRun(requests, *fetch_requests(wanted, archive, reader, retries, wave_size))
 
 
 def fetch_lists(
-    inputs: Inputs, send: Send, connections: int = DEFAULT_CONNECTIONS, retries: Retries = DEFAULT_RETRIES
+    inputs: Inputs,
+    send: Send,
+    connections: int = DEFAULT_CONNECTIONS,
+    retries: Retries = DEFAULT_RETRIES,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Fetch every client's lists into the inputs' `list_responses` folder, failures included; return the new rows."""
+
+    def answer(wave: DataFrame) -> DataFrame:
+        return send_requests(wave, send, connections, retries).drop("site_url")
+
     archive = Archive.open(inputs, "list_responses")
     requests = list_requests(inputs["search_registry"], inputs["traffic_registry"], inputs["rank_registry"])
-    answered = send_requests(requests, send, connections, retries).drop("site_url")
-    return _add_to(archive, answered, LIST_REQUEST, "response_id")
+    made = archive_in_waves(requests, LIST_REQUEST, "response_id", answer, archive, wave_size)
+    return _archived_near(made, archive, "response_id")
 
 
-def fetch_listing_pages(
-    inputs: Inputs,
-    urls: DataFrame,
-    render: Render,
-    connections: int = DEFAULT_CONNECTIONS,
-    retries: Retries = DEFAULT_RETRIES,
-) -> DataFrame:
+def fetch_listing_pages(inputs: Inputs, urls: DataFrame, read: ListingReader, wave_size: int = WAVE_SIZE) -> DataFrame:
     """Fetch search addresses into the inputs' `listing_pages` folder, failures included; return the new rows."""
     archive = Archive.open(inputs, "listing_pages")
-    return _add_to(archive, render_pages(urls, render, connections, retries), ["url"], "fetch_id")
+    made = archive_in_waves(urls.select("url"), ["url"], "fetch_id", read, archive, wave_size)
+    return _archived_near(made, archive, "fetch_id")

@@ -1,94 +1,81 @@
 """Steps that the search, traffic and rank loads share.
 
-The response archive is far larger than what one run needs. A load picks its pulls from the request columns
-alone, and parses only their bodies.
+The response archive is far larger than what one run needs. A load picks its pulls and pages from the ledger, and
+reads only those bodies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.pulls import SEARCH, count_pulls, of_feed, pull_requests, walk_pulls
+from sitetally.operators.pruning import pending_span, report_date_from, since_per_client
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
+from sitetally.plans.ledger import PullLedger
 from sitetally.plans.store import COMPLETE, ERROR, advance_marks, error_rows
 from sitetally.scratch import materialize
 
+_PAGE = ("pull_id", "start_row", "row_count", "response_id", "response_client_id", "is_first", "is_page")
+
 
 class ChosenPulls(NamedTuple):
     """The complete pulls that a job is going to read."""
 
-    # One row per page, with the columns that its pull was chosen with.
-    pages: DataFrame
-    responses: DataFrame
+    # Their `answers` in the ledger, with the columns that each pull was chosen with.
+    answers: DataFrame
 
     @property
     def pulls(self) -> DataFrame:
         """One row per pull, even if it has no rows."""
-        return self.pages.where(F.col("start_row") == 0)
+        return self.answers.where("is_first")
+
+    @property
+    def pages(self) -> DataFrame:
+        """One row per page that has rows."""
+        return self.answers.where("is_page AND row_count > 0")
 
-    def bodies(self, *columns: str) -> DataFrame:
-        """The given columns and the `body` of each page that has rows, as often as its response is stored.
+    def bodies(self, archive: DataFrame, *columns: str) -> DataFrame:
+        """The given columns and the `body` of each page, as often as its response is stored.
 
-        Bodies are too large to group by, and every load keeps only the distinct rows in them anyway.
+        Bodies are too large to group by, and every load keeps only the distinct rows in them anyway. Pull ids rise
+        with time, so the scan skips each client's files before its earliest chosen pull.
         """
+        pull_id, needs = F.col("pull_id"), self.pages.selectExpr("response_client_id AS client_id", "pull_id")
+        nearby = archive.where(since_per_client(needs, pull_id, lambda lowest: pull_id >= lowest))
         response = ["pull_id", "response_id"]
-        filled = self.pages.where(F.col("row_count") > 0)
-        return self.responses.select(*response, "body").join(filled, response).select(*columns, "body")
+        return nearby.select(*response, "body").join(self.pages, response).select(*columns, "body")
 
 
-def pull_id_range(pulls: DataFrame) -> tuple[int, int] | tuple[None, None]:
-    return tuple(pulls.agg(F.min("pull_id"), F.max("pull_id")).collect()[0])
+def choose_pulls(candidates: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> ChosenPulls:
+    """Of some `answers` in a ledger, those of the pulls that `choose` returns when given one row for each."""
+    chosen = choose(candidates.where("is_first"))
+    return ChosenPulls(materialize(candidates.select(*_PAGE).join(chosen, "pull_id"), "chosen-pulls"))
 
 
-def in_range_of(pulls: DataFrame, responses: DataFrame) -> DataFrame:
-    """The responses within the range of some pull ids. Those rise with time, so the scan can skip older files."""
-    return responses.where(F.col("pull_id").between(*pull_id_range(pulls)))
-
-
-def choose_pulls(
-    candidates: DataFrame, responses: DataFrame, feed: str, choose: Callable[[DataFrame], DataFrame]
+def daily_pulls(
+    entries: DataFrame, keys: Sequence[str], ledger: PullLedger, run_date: date, devices: Sequence[str] = ()
 ) -> ChosenPulls:
-    """Check a stored table of a feed's pulls, and keep those that `choose` returns when given the complete ones."""
-    check = walk_pulls if feed == SEARCH else count_pulls
-    checked = check(candidates, responses.join(candidates.select("pull_id"), "pull_id", "left_semi"))
-    pages = checked.pages.join(choose(checked.pulls.where("complete")), "pull_id")
-    return ChosenPulls(materialize(pages, f"{feed}-pages"), responses)
-
-
-def for_pending_days(responses: DataFrame, entries: DataFrame, run_date: date) -> DataFrame:
-    """The responses for days after the earliest mark, by literal bounds that reach the scan."""
-    earliest = entries.agg(F.min("mark")).first()[0] or run_date
-    return responses.where((F.col("report_date") > earliest) & (F.col("report_date") < run_date))
-
-
-def until_first_gap(days: DataFrame) -> DataFrame:
-    """Of one row for each entry and `date` after its `mark`, those that follow the mark without a missing day."""
-    day_number = F.row_number().over(Window.partitionBy(*DAILY_ENTRY).orderBy("date"))
-    return days.withColumn("day_number", day_number).where("day_number = datediff(date, mark)").drop("day_number")
-
-
-def daily_pulls(entries: DataFrame, responses: DataFrame, feed: str, run_date: date) -> ChosenPulls:
-    """For each entry and pending `date`, the latest complete pull, with the entry's columns.
+    """The latest complete pull for each entry, pending `date` and `device`, with the entry's columns.
 
-    An entry's first pending day without one stops it, so that its table never has a hole behind its mark.
+    A pull belongs to the entry with its `keys`. An entry's first pending day without a pull for every device stops
+    it, so that its table never has a hole behind its mark. Without `devices`, only unfiltered pulls count.
     """
 
     def latest_until_first_gap(complete: DataFrame) -> DataFrame:
-        return until_first_gap(complete.groupBy(*entries.columns, "date").agg(F.max("pull_id").alias("pull_id")))
-
-    responses = of_feed(responses, feed)
-    # A pull's first response says what it is for, so all responses of the possible pulls are read.
-    responses = in_range_of(for_pending_days(responses, entries, run_date), responses)
-    # All search pulls go to one table, whatever they call it.
-    keys = ["client_id"] if feed == SEARCH else list(DAILY_ENTRY)
-    requests = pull_requests(responses, ["page_size", *keys, "report_date"]).withColumnRenamed("report_date", "date")
-    pending = requests.join(entries, keys).where(is_pending(F.col("date"), run_date))
-    return choose_pulls(materialize(pending, f"{feed}-pulls"), responses, feed, latest_until_first_gap)
+        days = complete.groupBy(*entries.columns, "date", "device").agg(F.max("pull_id").alias("pull_id"))
+        pulls_so_far = F.count("*").over(Window.partitionBy(*DAILY_ENTRY).orderBy("date"))
+        no_gap = pulls_so_far == F.datediff("date", "mark") * max(len(set(devices)), 1)
+        return days.withColumn("no_gap", no_gap).where("no_gap").drop("no_gap")
+
+    is_recent = pending_span(entries, F.date_add("mark", 1), run_date, report_date_from)
+    is_wanted = F.col("device").isin(*devices) if devices else F.col("device").isNull()
+    answers = ledger.answers().where(is_recent & is_wanted).selectExpr(*keys, "report_date AS date", "device", *_PAGE)
+    pending = answers.join(entries, list(keys)).where(is_pending(F.col("date"), run_date))
+    return choose_pulls(pending, latest_until_first_gap)
 
 
 def daily_outcome(entries: DataFrame, days: DataFrame, counts: DataFrame, run_date: date) -> DataFrame:

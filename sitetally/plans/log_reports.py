@@ -6,14 +6,15 @@ These jobs keep tables and marks of their own, so they can share an output folde
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.functions.text import translated
 from sitetally.operators import ranks, traffic
 from sitetally.operators.joins import stack
+from sitetally.operators.pruning import pending_span
 from sitetally.operators.rank_specs import MEASURE_TYPES, RANK_ENTRY, TIME, parse_filters
 from sitetally.operators.registry import (
     DAILY_ENTRY,
@@ -24,7 +25,7 @@ from sitetally.operators.registry import (
     search_entries,
 )
 from sitetally.operators.rows import stamp_lineage
-from sitetally.operators.search import between_days, pending_page_performance
+from sitetally.operators.search import pending_page_performance
 from sitetally.operators.traffic_specs import TrafficSpec, report_definitions, spec_from_definition
 from sitetally.plans.rank_load import listed_fields, rejections
 from sitetally.plans.store import JobStore, Published, advance_marks, complete_rows, count_rows, error_rows, in_table
@@ -33,12 +34,6 @@ from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
 
-def _pending_span(entries: DataFrame, first_day: str, run_date: date) -> Column:
-    """A filter on `ts` that the scan can use, from the entries' earliest first day until yesterday."""
-    earliest = entries.agg(F.min(first_day)).first()[0]
-    return between_days(earliest or run_date, run_date - timedelta(days=1))
-
-
 def _publish(
     store: JobStore,
     marks: DataFrame,
@@ -74,7 +69,7 @@ def report_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish each page's search performance for its client's pending days, and advance the marks."""
     store = JobStore(inputs.spark, output, "search_reports")
     entries = search_entries(store.current_registry(inputs))
-    recent = inputs["search_log"].where(_pending_span(entries, "mark", run_date))
+    recent = inputs["search_log"].where(pending_span(entries, F.date_add("mark", 1), run_date))
     rows = stamp_lineage(pending_page_performance(recent, entries, run_date), run_date)
     errors = _bad_marks(entries, run_date)
     only_table = in_table(inputs.spark.range(1), SEARCH_TABLE)
@@ -133,7 +128,7 @@ def report_ranks(
     registered = of_datasets(rank_entries(store.current_registry(inputs), run_date), [dataset])
     entries = materialize(parse_filters(registered).withColumn("status", checked), "rank-entries")
     due = entries.where(status == "due")
-    span = _pending_span(due, "first_day", run_date)
+    span = pending_span(due, F.col("first_day"), run_date)
     report = ranks.entry_reports(inputs["rank_observations"].where(span), inputs["keyword_groups"], due, dataset, rules)
     rows = stamp_lineage(report, run_date)
     always = rows.drop("sql_table_name", *MEASURE_TYPES[dataset]).columns

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sitetally.operators.joins import join_on_values, stack, stack_labelled
 from sitetally.operators.pulls import RANK
 from sitetally.plans.feeds import load_feeds
-from sitetally.plans.fetching import FetchRun, complete_pulls, fetch_pending
+from sitetally.plans.fetching import WAVE_SIZE, FetchRun, fetch_pending, known_pulls
 from sitetally.plans.store import Published
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.paging import PageReader
@@ -20,12 +20,12 @@ from sitetally.sources.retries import DEFAULT_RETRIES, Retries
 _ENTRY = ("feed", "client_id", "account_id", "sql_table_name")
 
 
-def _fetch_counts(run: FetchRun) -> DataFrame:
+def _fetch_counts(run: FetchRun, pulls: DataFrame) -> DataFrame:
     events = [
         run.requests.selectExpr(*_ENTRY, "1 AS request"),
         run.pulls.selectExpr(*_ENTRY, "1 AS pull"),
-        complete_pulls(run.pulls, run.fetched.responses).selectExpr(*_ENTRY, "1 AS complete"),
-        run.fetched.log.join(run.pulls, "pull_id").select(*_ENTRY, "tries"),
+        run.pulls.join(pulls.where("complete"), "pull_id", "left_semi").selectExpr(*_ENTRY, "1 AS complete"),
+        run.log.join(run.pulls, "pull_id").select(*_ENTRY, "tries"),
     ]
     return (
         stack(events)
@@ -49,12 +49,18 @@ def _with_load_outcomes(counts: DataFrame, loads: Mapping[str, Published]) -> Da
 
 
 def fetch_and_load(
-    inputs: Inputs, output: str, run_date: date, reader: PageReader, retries: Retries = DEFAULT_RETRIES
+    inputs: Inputs,
+    output: str,
+    run_date: date,
+    reader: PageReader,
+    retries: Retries = DEFAULT_RETRIES,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Fetch into the inputs' `report_responses` archive, load it into `output`, and report on each pending entry.
 
     The report counts an entry's `requests`, those `skipped` because a complete pull was archived already, its new
     pulls that are `incomplete`, their `tries`, and the `rows_loaded`, and gives its `mark` afterwards.
     """
-    run = fetch_pending(inputs, output, run_date, reader, retries=retries)
-    return _with_load_outcomes(_fetch_counts(run), load_feeds(inputs, output, run_date))
+    run = fetch_pending(inputs, output, run_date, reader, retries=retries, wave_size=wave_size)
+    loads = load_feeds(inputs, output, run_date)
+    return _with_load_outcomes(_fetch_counts(run, known_pulls(inputs, output)), loads)

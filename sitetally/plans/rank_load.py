@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.operators.flatten import flatten_rank_pages
 from sitetally.operators.joins import stack
-from sitetally.operators.pulls import RANK, of_feed, pull_requests
+from sitetally.operators.pulls import RANK, REQUEST_DETAILS, asked_periods, covers
 from sitetally.operators.rank_specs import (
     DATASETS,
     LINEAGE_COLUMNS,
@@ -24,7 +24,8 @@ from sitetally.operators.rank_specs import (
 from sitetally.operators.registry import of_datasets, rank_entries, with_marks
 from sitetally.operators.rows import hash_bucket, stamp_lineage
 from sitetally.parallel import run_together
-from sitetally.plans.loading import ChosenPulls, choose_pulls, pull_id_range
+from sitetally.plans.ledger import PullLedger, current_ledger
+from sitetally.plans.loading import ChosenPulls, choose_pulls
 from sitetally.plans.store import (
     LOAD_STAMPS,
     JobStore,
@@ -40,9 +41,9 @@ from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table
 
 REGISTRY_BUCKETS = 8
-LOOK_BACK_GROWTH = 8
 
-_PAGE_CONTEXT = (*RANK_ENTRY, "pull_id", "grain", "first_day", "last_day", "spec_fields")
+_ENTRY_CONTEXT = (*RANK_ENTRY, "grain", "first_day", "last_day", "spec_fields")
+_PAGE_CONTEXT = (*_ENTRY_CONTEXT, "pull_id")
 _WORKING_COLUMNS = (*_PAGE_CONTEXT, "body", "element", "reason")
 
 
@@ -75,43 +76,32 @@ def _targets(store: JobStore, entries: DataFrame, rows: DataFrame, columns: Mapp
     return Targets(store, listed_fields(entries, "sql_table_name"), rows, scope, TIME, as_stored, as_staged)
 
 
-def latest_pulls(due: DataFrame, responses: DataFrame) -> ChosenPulls:
-    """The latest complete pull of each due entry that has one.
+def latest_pulls(due: DataFrame, ledger: PullLedger) -> ChosenPulls:
+    """The latest complete pull of each due entry that has one for its pending periods.
 
-    Each entry's newest pull is checked first. Only if that is incomplete are older ones parsed, in growing steps.
+    A pull that asked only for the earlier of them serves if none asked for all. One that leaves out the first would
+    leave a hole behind the mark, and never serves. A pull whose periods were not recorded is taken to have them all.
     """
 
+    def newest(condition: Column) -> Column:
+        return F.max(F.when(condition, F.col("pull_id")))
+
     def latest_of_entry(complete: DataFrame) -> DataFrame:
-        newest = complete.groupBy(*RANK_ENTRY).agg(F.max("pull_id").alias("pull_id"))
-        return due.withColumn("spec_fields", spec_fields()).join(newest, list(RANK_ENTRY)).select(*_PAGE_CONTEXT)
-
-    def within(lowest: int | None, highest: int | None) -> DataFrame:
-        return responses.where(F.col("pull_id").between(lowest, highest))
-
-    responses = of_feed(responses, RANK)
-    asked = pull_requests(responses, [*RANK_ENTRY, "page_size"]).join(due, list(RANK_ENTRY), "left_semi")
-    newest_first = Window.partitionBy(*RANK_ENTRY).orderBy(F.desc("pull_id"))
-    unchecked = materialize(asked.withColumn("age", F.row_number().over(newest_first)), "rank-pulls")
-    pages, ids, oldest = [], [], 1
-    while True:
-        candidates = unchecked.where(F.col("age") <= oldest)
-        span = pull_id_range(candidates)
-        if pages and None in span:
-            return ChosenPulls(stack(pages), within(min(ids, default=None), max(ids, default=None)))
-        chosen = choose_pulls(candidates, within(*span), RANK, latest_of_entry)
-        pages.append(chosen.pages)
-        ids += [pull_id for pull_id in span if pull_id is not None]
-        unchecked = unchecked.where(F.col("age") > oldest).join(chosen.pulls, list(RANK_ENTRY), "left_anti")
-        oldest *= LOOK_BACK_GROWTH
-
-
-def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
+        covering = F.coalesce(newest(covers(F.col("end_period"))), newest(covers(F.col("start_period") + 1)))
+        pull_id = F.greatest(covering, newest(F.col("asked.grain").isNull())).alias("pull_id")
+        return complete.groupBy(*_ENTRY_CONTEXT).agg(pull_id)
+
+    answers = ledger.answers().withColumn("asked", asked_periods()).drop(*REQUEST_DETAILS)
+    return choose_pulls(answers.join(due.withColumn("spec_fields", spec_fields()), list(RANK_ENTRY)), latest_of_entry)
+
+
+def _stage(pages: DataFrame, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
     """The distinct typed rows. Those with a `reason` are not to be published, and keep their `element` as sent."""
     time = F.col(TIME)
     was_asked_for = time.between(F.col("first_day"), F.col("last_day"))
     reason = F.when(time.isNull(), "invalid_time").when(~was_asked_for, "out_of_range")
     rows = (
-        flatten_rank_pages(chosen.bodies(*_PAGE_CONTEXT), columns)
+        flatten_rank_pages(pages, columns)
         .withColumns({"reason": reason, "element": F.when(reason.isNotNull(), F.to_json("element"))})
         .drop("grain", "first_day", "last_day")
         .distinct()
@@ -125,31 +115,40 @@ def _set_aside(staged: DataFrame, pulls: DataFrame, output: str) -> None:
     table.replace(rejected, pulls.select("pull_id"))
 
 
+def _outcome(entries: DataFrame, pulls: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each entry's `status`, `mark`, `rows_loaded` and `new_mark`, stored."""
+    status = F.when(F.expr("status = 'due' AND pull_id IS NULL"), "no_complete_pull").otherwise(F.col("status"))
+    pulled = entries.join(pulls.select(*RANK_ENTRY, "pull_id"), list(RANK_ENTRY), "left")
+    marks = pulled.select(*RANK_ENTRY, status.alias("status"), "mark")
+    return materialize(advance_marks(marks, counts, RANK_ENTRY), "outcome")
+
+
 def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequence[str] = DATASETS) -> Published:
     """Publish and log the pending periods of the due entries of some datasets, without moving any mark.
 
     A table has the columns of all the specs that write to it. Elements whose time is invalid or was not asked for
-    go to `quarantine/rank_elements`.
+    go to `quarantine/rank_elements`. Every due entry is logged, even if it loads nothing.
     """
+
+    def read_entries() -> tuple[DataFrame, Mapping[str, RankColumn]]:
+        registered = rank_entries(store.current_registry(inputs), run_date)
+        own = materialize(of_datasets(registered, datasets), "rank-entries")
+        return own, field_columns(*listed_fields(own).first(), _WORKING_COLUMNS)
+
     spark = inputs.spark
     store = JobStore(spark, output, RANK)
-    registered = rank_entries(store.current_registry(inputs), run_date)
-    entries = materialize(of_datasets(registered, datasets), "rank-entries")
+    (entries, columns), ledger = run_together(spark, [read_entries, partial(current_ledger, inputs, output, RANK)])
     due = entries.where(F.col("status") == "due")
-    fields, chosen = run_together(
-        spark, [listed_fields(entries).first, partial(latest_pulls, due, inputs["report_responses"])]
-    )
-    columns = field_columns(fields.dimensions, fields.measures, _WORKING_COLUMNS)
-    staged = _stage(chosen, columns, run_date)
+    chosen = latest_pulls(due, ledger)
+    staged = _stage(chosen.bodies(inputs.or_empty("report_responses"), *_PAGE_CONTEXT), columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
-    targets = _targets(store, entries, accepted, columns)
-    run_together(spark, [targets.publish, partial(_set_aside, staged, chosen.pulls, output)])
-    counts = count_rows(accepted, RANK_ENTRY, TIME)
-    not_pulled = due.join(chosen.pulls, list(RANK_ENTRY), "left_anti").withColumn("status", F.lit("no_complete_pull"))
-    store.log(stack([complete_rows(counts), rejections(entries, run_date), rejections(not_pulled, run_date)]))
-
-    outcome = advance_marks(entries.select(*RANK_ENTRY, "status", "mark"), counts, RANK_ENTRY)
+    targets, counts = _targets(store, entries, accepted, columns), count_rows(accepted, RANK_ENTRY, TIME)
+    set_aside = partial(_set_aside, staged, chosen.pulls, output)
+    *_, outcome = run_together(spark, [targets.publish, set_aside, partial(_outcome, entries, chosen.pulls, counts)])
+    idle = outcome.where("status = 'due' AND rows_loaded = 0").select(*RANK_ENTRY)
+    no_rows = idle.withColumns({"date": F.lit(run_date), "row_count": F.lit(0), "detail": F.lit("no_rows")})
+    store.log(stack([complete_rows(stack([counts, no_rows])), rejections(outcome, run_date)]))
     return Published(store, targets, outcome, targets.read)
 
 

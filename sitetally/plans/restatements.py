@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally.operators.flatten import clean_search_rows
-from sitetally.operators.pulls import SEARCH, of_feed, pull_requests
+from sitetally.operators.pulls import SEARCH
 from sitetally.parallel import run_together
-from sitetally.plans.loading import choose_pulls, in_range_of
+from sitetally.plans.ledger import current_ledger
+from sitetally.plans.loading import choose_pulls
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
@@ -20,18 +21,17 @@ _PAGES = "client_id bigint, date date, pagepath string"
 _ROWS = f"{_VERSION}, pagepath string, clicks bigint, impressions bigint, ctr double, position double, change string"
 
 
-def _unseen_pulls(responses: DataFrame, merged: DataFrame) -> DataFrame:
+def _unseen_pulls(answers: DataFrame, merged: DataFrame) -> DataFrame:
     """The dated pulls that are newer than the `stored` version of their day, which is null for a new day."""
     stored = F.col("stored")
     return (
-        pull_requests(responses, ["client_id", "report_date"])
-        .withColumnRenamed("report_date", "date")
+        answers.withColumnRenamed("report_date", "date")
         .join(merged.groupBy(*_DAY).agg(F.max("pull_id").alias("stored")), list(_DAY), "left")
         .where(F.col("date").isNotNull() & (stored.isNull() | (F.col("pull_id") > stored)))
     )
 
 
-def _versions_to_write(complete: DataFrame) -> DataFrame:
+def _versions(complete: DataFrame) -> DataFrame:
     """Of each day's complete pulls: the first if the day is not `stored` yet, and the last if that `restates` it."""
     first = F.when(F.col("stored").isNull(), F.min("pull_id"))
     versions = F.create_map(F.lit(False), first, F.lit(True), F.nullif(F.max("pull_id"), first))
@@ -56,10 +56,9 @@ def merge_restatements(inputs: Inputs, output: str) -> Table:
     table = Table(inputs.spark, f"{output}/search_versions", StructType.fromDDL(_ROWS), "date")
     first_pages = Table(inputs.spark, f"{output}/search_first_pages", StructType.fromDDL(_PAGES), "date")
     merged = Log(inputs.spark, f"{output}/marks/search_versions", StructType.fromDDL(_VERSION))
-    responses = of_feed(inputs["report_responses"], SEARCH)
-    unseen = materialize(_unseen_pulls(responses, merged.read()), "search-pulls")
-    chosen = choose_pulls(unseen, in_range_of(unseen, responses), SEARCH, _versions_to_write)
-    staged = materialize(clean_search_rows(chosen.bodies(*_DAY, "pull_id", "restates")), "search-versions")
+    chosen = choose_pulls(_unseen_pulls(current_ledger(inputs, output, SEARCH).answers(), merged.read()), _versions)
+    pages = chosen.bodies(inputs.or_empty("report_responses"), *_DAY, "pull_id", "restates")
+    staged = materialize(clean_search_rows(pages), "search-versions")
 
     first_versions = staged.where("NOT restates").drop("restates").withColumn("change", F.lit("kept"))
     new_days = chosen.pulls.where("NOT restates").select(*_DAY)

@@ -13,6 +13,7 @@ from sitetally.operators.pulls import SEARCH
 from sitetally.operators.registry import DAILY_ENTRY, SEARCH_TABLE, search_entries
 from sitetally.operators.rows import stamp_lineage
 from sitetally.parallel import run_together
+from sitetally.plans.ledger import current_ledger
 from sitetally.plans.loading import ChosenPulls, daily_outcome, daily_pulls, failures
 from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, in_table
 from sitetally.scratch import materialize
@@ -23,16 +24,17 @@ _DAY = ("client_id", "date")
 
 def loaded_pages(chosen: ChosenPulls) -> DataFrame:
     """Audit rows for the pages with rows. A page starts where those before it end, which gives the running total."""
-    pages = chosen.pages.withColumn("rows_so_far", F.col("start_row") + F.col("row_count"))
-    return complete_rows(pages.where(F.col("row_count") > 0))
+    return complete_rows(chosen.pages.withColumn("rows_so_far", F.col("start_row") + F.col("row_count")))
 
 
 def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each client's pending days, without moving any mark."""
     store = JobStore(inputs.spark, output, SEARCH)
     entries = search_entries(store.current_registry(inputs))
-    chosen = daily_pulls(entries, inputs["report_responses"], SEARCH, run_date)
-    staged = materialize(stamp_lineage(clean_search_rows(chosen.bodies(*_DAY)), run_date), "search-rows")
+    # All search pulls go to one table, whatever they call it.
+    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, SEARCH), run_date)
+    rows = clean_search_rows(chosen.bodies(inputs.or_empty("report_responses"), *_DAY))
+    staged = materialize(stamp_lineage(rows, run_date), "search-rows")
 
     table = store.table(SEARCH_TABLE, staged.schema, "date")
     counts = count_rows(in_table(staged, SEARCH_TABLE), DAILY_ENTRY)

@@ -15,6 +15,7 @@ from sitetally.operators.pulls import TRAFFIC
 from sitetally.operators.registry import DAILY_ENTRY, traffic_entries
 from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.parallel import run_together
+from sitetally.plans.ledger import current_ledger
 from sitetally.plans.loading import daily_outcome, daily_pulls, failures
 from sitetally.plans.store import JobStore, Published, complete_rows, count_rows
 from sitetally.plans.targets import Targets
@@ -48,9 +49,9 @@ def _as_arrays(definition: Row) -> list[str]:
     ]
 
 
-def _entries_to_load(registry: DataFrame, inputs: Inputs) -> DataFrame:
+def _entries_to_load(store: JobStore, inputs: Inputs) -> DataFrame:
     """The runnable entries, stored, with the width of their report and what, if anything, stands in their way."""
-    status = F.col("status")
+    registry, status = store.current_registry(inputs), F.col("status")
     entries = traffic_entries(registry, inputs["traffic_catalog"], inputs["list_responses"]).select(
         *DAILY_ENTRY,
         "mark",
@@ -66,10 +67,12 @@ def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each ready entry's pending days, without moving any mark. An entry fails on its own."""
     spark = inputs.spark
     store = JobStore(spark, output, TRAFFIC)
-    entries = _entries_to_load(store.current_registry(inputs), inputs)
+    entries, ledger = run_together(
+        spark, [partial(_entries_to_load, store, inputs), partial(current_ledger, inputs, output, TRAFFIC)]
+    )
     ready = entries.where(F.coalesce("cannot_start", "cannot_pull").isNull()).drop("cannot_start", "cannot_pull")
-    chosen = daily_pulls(ready, inputs["report_responses"], TRAFFIC, run_date)
-    rows = flatten_traffic_pages(chosen.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
+    chosen, archive = daily_pulls(ready, DAILY_ENTRY, ledger, run_date), inputs.or_empty("report_responses")
+    rows = flatten_traffic_pages(chosen.bodies(archive, "sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
     staged = materialize(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
 
     definitions = report_definitions(inputs["traffic_catalog"]).where(~F.col("conflicting"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators import health, registry, requests
 from sitetally.operators.joins import stack_labelled
-from sitetally.operators.pulls import FEEDS, SEARCH, TRAFFIC
+from sitetally.operators.pulls import FEEDS, REQUEST_DETAILS, SEARCH, TRAFFIC
 from sitetally.operators.rank_specs import RANK_ENTRY, flag_shared_columns, spec_columns
 from sitetally.operators.registry import DAILY_ENTRY
 from sitetally.plans import fetching
@@ -51,7 +51,8 @@ def pending_requests(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The requests, with their parameters, that would fetch everything that the three loads still lack."""
-    return fetching.pending_requests(Inputs(spark, data_dir), output_folder(spark, output), run_date)
+    pending = fetching.pending_requests(Inputs(spark, data_dir), output_folder(spark, output), run_date)
+    return pending.drop(*REQUEST_DETAILS)
 
 
 def list_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from sitetally.operators import catalogs, flatten
 from sitetally.operators.health import coverage_gaps
 from sitetally.operators.joins import lookup, stack
-from sitetally.operators.pulls import RANK, SEARCH, TRAFFIC, count_pulls, of_feed, pull_requests, walk_pulls
+from sitetally.operators.pulls import (
+    RANK,
+    REQUEST_DETAILS,
+    SEARCH,
+    TRAFFIC,
+    count_pulls,
+    of_feed,
+    pull_requests,
+    walk_pulls,
+)
 from sitetally.operators.rank_specs import DATASETS, RANK_ENTRY, spec_fields, standard_columns
 from sitetally.operators.registry import DAILY_ENTRY, rank_specs
 from sitetally.operators.responses import bad_responses, service_reliability, usable_pages
+from sitetally.operators.rows import hash_bucket
 from sitetally.operators.traffic_specs import report_definitions, report_width
 from sitetally.plans.fetching import land_responses, response_archive
+from sitetally.plans.ledger import PullLedger
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.page_readers import RecordedReader
@@ -55,6 +66,15 @@ def counted_page_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counted(spark, data_dir, RANK, TRAFFIC).drop("page_size")
 
 
+def pull_ledger(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
+    """Add all responses to a stored ledger in several batches, and give each pull's request, verdict and pages."""
+    responses = Inputs(spark, data_dir)["report_responses"]
+    ledger = PullLedger(spark, f"{output_folder(spark, output)}/ledger/all_feeds")
+    for batch in range(batches):
+        ledger.add(responses.where(hash_bucket(["response_id"], batches) == batch))
+    return ledger.report().drop("page_size", *REQUEST_DETAILS)
+
+
 def load_coverage_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The runs of days for which a daily feed has no complete pull, as a list of what to backfill."""
     return coverage_gaps(stack([_walked(spark, data_dir), _counted(spark, data_dir, TRAFFIC)]), run_date)

@@ -45,7 +45,7 @@ requests AS (
 # Needs WITH RECURSIVE.
 PULLS = f"""{TRIES},
 pull_pages AS (
-    SELECT pull_id, start_row, elements, row_count, total FROM measured WHERE answer IS NOT NULL
+    SELECT pull_id, start_row, response_id, elements, row_count, total FROM measured WHERE answer IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY pull_id, start_row {NEWEST_FIRST}) = 1),
 walk(pull_id, start_row) AS (
     SELECT pull_id, 0::BIGINT FROM requests WHERE feed = 'search'
@@ -70,6 +70,18 @@ pulls AS (
     USING (pull_id)),
 used_pages AS (FROM (FROM walk UNION ALL FROM expected) JOIN pull_pages USING (pull_id, start_row))"""
 
+PULL_LEDGER = f"""WITH RECURSIVE {PULLS},
+tried AS (SELECT pull_id, count(*) AS tries, count(*) - count(answer) AS failed_tries FROM tries GROUP BY pull_id),
+paged AS (
+    SELECT pull_id, list(response_id ORDER BY start_row) AS page_ids, sum(row_count)::BIGINT AS rows_received
+    FROM used_pages JOIN requests USING (pull_id) WHERE feed != 'search' OR row_count > 0 GROUP BY pull_id)
+SELECT pull_id, feed, client_id, account_id, sql_table_name, report_date, tries, failed_tries, complete,
+       coalesce(page_ids, []) AS page_ids, coalesce(rows_received, 0) AS rows_received,
+       complete AND pull_id = max(pull_id) FILTER (complete) OVER same_request AS is_current
+FROM pulls JOIN tried USING (pull_id) LEFT JOIN paged USING (pull_id)
+WINDOW same_request AS (
+    PARTITION BY feed, client_id, sql_table_name, if(feed = 'rank', account_id, report_date::VARCHAR))"""
+
 PAGED_FEED_FETCH = f"""WITH RECURSIVE {TRIES},
 turns AS (
     SELECT *, row_number() OVER (PARTITION BY pull_id, start_row ORDER BY fetched_at, response_id) AS turn

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -36,8 +37,11 @@ class Archive:
     def read(self) -> DataFrame:
         return self.inputs.or_empty(self.table)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Add rows. Each file is sorted in `order`, so that a later scan for some ids can skip most of it."""
         if FETCH_DATE in self.partition_by:
             rows = rows.withColumn(FETCH_DATE, utc_date("fetched_at"))
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.parquet(self.inputs.path_of(self.table), mode="append")
+        rows = rows.hint("rebalance", *self.partition_by)
+        if order:
+            rows = rows.sortWithinPartitions(*self.partition_by, *order)
+        rows.write.partitionBy(*self.partition_by).parquet(self.inputs.path_of(self.table), mode="append")

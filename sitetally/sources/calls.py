@@ -22,6 +22,8 @@ from sitetally.sources.retries import Retries
 
 # Returns the HTML of an address as a browser shows it, after its scripts have run.
 Render = Callable[[str], str | None]
+# Adds `fetched_at` and `html` to rows that each name a `url`. The page of one that failed is null.
+ListingReader = Callable[[DataFrame], DataFrame]
 
 
 def _call_each(
@@ -39,14 +41,14 @@ def _call_each(
     return materialize(requests.repartition(connections, *requests.columns).mapInArrow(call_partition, schema), "calls")
 
 
-def render_pages(urls: DataFrame, render: Render, connections: int, retries: Retries) -> DataFrame:
-    """Each `url` with `fetched_at` and its `html`, which is null if every try failed."""
+def browser(render: Render, connections: int, retries: Retries) -> ListingReader:
+    """A reader that renders each address on the executors. An address fails, alone, if every try at it does."""
 
     def call(request: Request) -> dict[str, Any]:
         _, html = retries.run(partial(render, request["url"]))
         return {"html": html}
 
-    return _call_each(urls.select("url"), call, "html string", connections)
+    return lambda urls: _call_each(urls, call, "html string", connections)
 
 
 def send_requests(requests: DataFrame, send: Send, connections: int, retries: Retries) -> DataFrame:

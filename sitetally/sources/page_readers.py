@@ -22,6 +22,8 @@ ship_with_tasks(__name__)
 
 # Sends a request for the page that starts at a row, and returns the HTTP status and the body.
 Send = Callable[[Request, int], tuple[int, str]]
+# No offset may overflow, whatever total a service announces.
+_MAX_TOTAL = 2**61
 
 
 def answer_to(send: Send, request: Request, start_row: int) -> tuple[int | None, str | None]:
@@ -45,7 +47,7 @@ def usable_answer(status: int | None, body: str | None) -> dict[str, Any] | None
 
 def _announced(total: Any) -> int:
     try:
-        return int(float(total))
+        return min(max(int(float(total)), 0), _MAX_TOTAL)
     except (ValueError, TypeError, OverflowError):
         return 0
 
@@ -67,13 +69,17 @@ def _open_service(send: Send, rows: Iterator[Request]) -> TryPage:
 
 @dataclass(frozen=True)
 class ServiceReader:
-    """Asks a live service, with at most `connections` calls under way at a time."""
+    """Asks a live service, with at most `connections` calls under way at a time.
+
+    With `tasks_per_pull` above 1, the pages of a large rank or traffic pull are asked for side by side.
+    """
 
     send: Send
     connections: int = DEFAULT_CONNECTIONS
+    tasks_per_pull: int = 1
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
-        return requests.repartition(self.connections, "pull_id")
+        return requests.repartition(self.connections, "pull_id", *{"first_row"}.intersection(requests.columns))
 
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return partial(_open_service, self.send)
@@ -108,6 +114,7 @@ class RecordedReader:
     """
 
     responses: DataFrame
+    tasks_per_pull = 1
 
     def recordings(self, requests: DataFrame) -> DataFrame:
         """Each request's `pull_id`, `feed` and `page_size`, and the `recorded_pull` that answers it."""

@@ -1,23 +1,26 @@
 """Fetching paged reports: pulls in parallel on the executors, and the pages of one pull in order.
 
+A counted pull can be fanned out instead. Its first page is then fetched as a probe for the total, and the other
+offsets are cut into *stretches*, which are fetched in parallel like pulls of their own.
+
 The library holds no service clients or credentials. Pages come from a `PageReader` that the caller supplies.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import chain, groupby
-from operator import itemgetter
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sitetally.operators.joins import lookup
-from sitetally.operators.pulls import REQUEST_COLUMNS, SEARCH
+from sitetally.operators.pulls import REQUEST_COLUMNS, REQUEST_DETAILS, SEARCH
 from sitetally.parallel import ship_with_tasks
 from sitetally.scratch import materialize
 from sitetally.sources.retries import DEFAULT_RETRIES, Retries
@@ -26,9 +29,11 @@ ship_with_tasks(__name__)
 
 Request = dict[str, Any]
 
-_FETCHED = """
-    pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint,
-    page_size int, content string, failures array<struct<http_status: int, content: string>>"""
+# For each page asked for: its tries, status (ok or failed), row count and the pull's running row count.
+PAGE_LOG = "pull_id bigint, start_row bigint, tries int, status string, row_count bigint, rows_so_far bigint"
+_FETCHED = f"""
+    {PAGE_LOG}, page_size int, first_row bigint, total bigint, content string,
+    failures array<struct<http_status: int, content: string>>"""
 _BATCH_ROWS, _BATCH_CHARACTERS = 10_000, 16_000_000
 
 
@@ -57,6 +62,9 @@ class FetchedPage(NamedTuple):
     row_count: int
     rows_so_far: int
     page_size: int | None
+    # Where the page's stretch begins, and the total that the page announces.
+    first_row: int
+    total: int
     content: str | None
     failures: list[Failure]
 
@@ -68,8 +76,11 @@ TryPage = Callable[[int], Page | Failure | None]
 class PageReader(Protocol):
     """A source of pages. `page_readers` has one for live services and one for recordings."""
 
+    # Over how many tasks a counted pull may be fanned out. Above 1, `assign` also gets stretches, by `first_row`.
+    tasks_per_pull: int
+
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
-        """Lay out the work: at least one row per request, with the rows of a pull adjacent in one partition."""
+        """Lay out the work: at least one row per request, with the rows of each adjacent in one partition."""
 
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         """A function, run on the executors, from a pull's rows to a function that tries one of its pages."""
@@ -95,23 +106,27 @@ def _try_repeatedly(try_page: TryPage, start_row: int, retries: Retries) -> tupl
 
 
 def fetch_pull(request: Request, try_page: TryPage, retries: Retries) -> Iterator[FetchedPage]:
-    """The pages of one pull, up to its end or to the first page that keeps failing."""
-    pull_id, page_size = request["pull_id"], request.get("page_size")
-    start_row = rows_so_far = total = 0
+    """The pages of one pull, up to its end or to the first page that keeps failing.
+
+    A counted pull's request may narrow it to the stretch from a `first_row` to before an `end_row`.
+    """
+    pull_id, page_size, is_counted = request["pull_id"], request.get("page_size"), request["feed"] != SEARCH
+    first_row, end_row = request.get("first_row", 0), request.get("end_row", math.inf)
+    start_row, rows_so_far = first_row, 0
     while True:
         tries, page, failures = _try_repeatedly(try_page, start_row, retries)
-        if page is None:
-            yield FetchedPage(pull_id, start_row, tries, "failed", 0, rows_so_far, page_size, None, failures)
-            return
-        rows_so_far += page.row_count
+        status, row_count, total, content = ("ok", *page) if page else ("failed", 0, 0, None)
+        rows_so_far += row_count
         yield FetchedPage(
-            pull_id, start_row, tries, "ok", page.row_count, rows_so_far, page_size, page.content, failures
+            pull_id, start_row, tries, status, row_count, rows_so_far, page_size, first_row, total, content, failures
         )
+        if page is None:
+            return
         if start_row == 0:
-            total = page.total
-        step = page.row_count if request["feed"] == SEARCH else page_size
+            end_row = min(end_row, total)
+        step = page_size if is_counted else row_count
         start_row += step
-        if step <= 0 or (request["feed"] != SEARCH and start_row >= total):
+        if step <= 0 or (is_counted and start_row >= end_row):
             return
 
 
@@ -131,7 +146,7 @@ def _to_batches(pages: Iterator[FetchedPage], shape: pa.StructType) -> Iterator[
 class Fetched(NamedTuple):
     """The outcome of fetching a set of requests."""
 
-    # One row per page asked for: its tries, status (ok or failed), row count and the pull's running row count.
+    # PAGE_LOG of every page asked for.
     log: DataFrame
     # The successful pages, in the shape of the `report_responses` table that the loads read.
     responses: DataFrame
@@ -139,32 +154,58 @@ class Fetched(NamedTuple):
     failures: DataFrame
 
 
-def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFAULT_RETRIES) -> Fetched:
-    """Fetch every request, given as `pull_id` and REQUEST_COLUMNS. A page that keeps failing ends only its own pull.
-
-    The outcome is stored before this returns, so reading it never calls the service again.
-    """
+def _fetch(requests: DataFrame, reader: PageReader, retries: Retries) -> DataFrame:
     open_pull, shape = reader.opener(), pa.struct(to_arrow_schema(StructType.fromDDL(_FETCHED)))
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pages() -> Iterator[FetchedPage]:
-            for _, rows in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("pull_id")):
+            assigned = chain.from_iterable(batch.to_pylist() for batch in batches)
+            for _, rows in groupby(assigned, lambda row: (row["pull_id"], row.get("first_row"))):
                 request = next(rows)
                 yield from fetch_pull(request, open_pull(chain([request], rows)), retries)
 
         return _to_batches(pages(), shape)
 
+    outcome = reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED)
+    return materialize(outcome.withColumn("fetched_at", F.current_timestamp()), "fetched")
+
+
+def _stretches(counted: DataFrame, probes: DataFrame, per_pull: int) -> DataFrame:
+    """The pages after each pull's first, in at most so many even stretches, however large a total it announces."""
+    rest = counted.join(probes.select("pull_id", "total"), "pull_id").where("page_size > 0 AND total > page_size")
+    rows_each = F.expr(f"(((total - 1) DIV page_size - 1) DIV {per_pull} + 1) * page_size")
+    first_rows = F.sequence(F.col("page_size").cast("bigint"), F.col("total") - 1, rows_each)
+    end_row = F.least(F.col("first_row") + rows_each, "total").alias("end_row")
+    return rest.withColumn("first_row", F.explode(first_rows)).select(*counted.columns, "first_row", end_row)
+
+
+def _fetch_fanned_out(requests: DataFrame, reader: PageReader, retries: Retries) -> DataFrame:
+    probes = _fetch(requests.withColumn("end_row", F.lit(1)), reader, retries)
+    stretches = _stretches(requests.where(F.col("feed") != SEARCH), probes, reader.tasks_per_pull)
+    pages = probes.unionByName(_fetch(stretches, reader, retries))
+    sizes = pages.groupBy("pull_id", "first_row").agg(F.sum("row_count").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("pull_id").orderBy("first_row")) - F.col("size")
+    counted_on = lookup(pages, sizes.withColumn("earlier", earlier), ["pull_id", "first_row"])
+    return counted_on.withColumn("rows_so_far", F.col("earlier") + F.col("rows_so_far")).select(*pages.columns)
+
+
+def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFAULT_RETRIES) -> Fetched:
+    """Fetch every request, given as `pull_id`, REQUEST_COLUMNS and any REQUEST_DETAILS, which its responses repeat.
+
+    A page that keeps failing ends only its own pull, or stretch. The outcome is stored before this returns, so
+    reading it never calls the service again.
+    """
+
     def as_responses(tries: DataFrame) -> DataFrame:
         # The ids of a page rise from try to try, which orders tries that share a time.
         response_id = (F.pmod(F.xxhash64("pull_id", "start_row"), F.lit(2**62)) + F.col("turn")).alias("response_id")
+        details = [name for name in REQUEST_DETAILS if name in requests.columns]
         return reader.with_bodies(lookup(tries, requests.drop("page_size"), ["pull_id"])).select(
-            response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body"
+            response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body", *details
         )
 
-    outcome = reader.assign(requests, retries).mapInArrow(fetch_partition, _FETCHED)
-    fetched = materialize(outcome.withColumn("fetched_at", F.current_timestamp()), "fetched")
+    fetched = (_fetch_fanned_out if reader.tasks_per_pull > 1 else _fetch)(requests, reader, retries)
     page = ["pull_id", "start_row", "page_size", "fetched_at"]
     succeeded = fetched.where("status = 'ok'").selectExpr(*page, "tries - 1 AS turn", "200 AS http_status", "content")
     failed = fetched.select(*page, F.posexplode("failures").alias("turn", "failure")).select(*page, "turn", "failure.*")
-    log = fetched.drop("page_size", "content", "failures", "fetched_at")
-    return Fetched(log, as_responses(succeeded), as_responses(failed))
+    return Fetched(fetched.select(StructType.fromDDL(PAGE_LOG).names), as_responses(succeeded), as_responses(failed))

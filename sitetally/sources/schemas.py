@@ -13,7 +13,8 @@ INPUT_SCHEMAS = {
         sql_table_name string, metrics string, dimensions string, filters string, segments string""",
     "report_responses": """
         response_id bigint, pull_id bigint, feed string, client_id bigint, account_id string, sql_table_name string,
-        report_date date, start_row bigint, page_size int, fetched_at timestamp, http_status int, body string""",
+        report_date date, start_row bigint, page_size int, fetched_at timestamp, http_status int, body string,
+        device string, grain string, start_period int, end_period int""",
     "list_responses": """
         response_id bigint, resource string, client_id bigint, account_id string, property_id string,
         category string, platform string, fetched_at timestamp, http_status int, body string""",

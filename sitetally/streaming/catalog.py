@@ -21,6 +21,7 @@ STREAMS = {
     "closed_rank_weeks": _Stream(closed_periods.closed_weeks_job, "rank_observations"),
     "visits": _Stream(closed_periods.visits_job, "web_hits"),
     "staged_search_rows": _Stream(current_tables.staged_responses_job, "report_responses"),
+    "pull_ledger": _Stream(current_tables.ledger_job, "report_responses"),
     "query_class_totals": _Stream(current_tables.query_classes_job, "search_log", ("search_registry",)),
     "current_ratings": _Stream(current_tables.current_ratings_job, "listing_pages", ("hotel_locations",)),
 }

@@ -24,6 +24,7 @@ from sitetally.operators.pulls import SEARCH, of_feed
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST, fault, is_usable
 from sitetally.operators.rows import latest
 from sitetally.parallel import run_together
+from sitetally.plans.ledger import PullLedger
 from sitetally.scratch import materialize
 from sitetally.sources.tables import Table
 from sitetally.streaming.increments import IncrementalTable
@@ -81,6 +82,13 @@ def staged_responses_job(report_responses: DataFrame, output: str) -> StreamJob:
     return StreamJob(staged.spark, for_each_batch(responses, output, "staged_search_rows", ingest), read)
 
 
+def ledger_job(report_responses: DataFrame, output: str) -> StreamJob:
+    """Keep a ledger of the pulls of all feeds, which shows at any time what has been answered and what has failed."""
+    ledger = PullLedger(report_responses.sparkSession, f"{output}/ledger/all_feeds")
+    writer = for_each_batch(report_responses, output, "pull_ledger", lambda batch, _: ledger.add(batch))
+    return StreamJob(ledger.spark, writer, ledger.report)
+
+
 def _added_up(rows: DataFrame, by: Sequence[str] = ("branding", "is_local", "is_question")) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("row_count", "clicks", "impressions"))
     return rows.groupBy("client_id", "date", *by).agg(*sums)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.schemas import INPUT_SCHEMAS
+from sitetally.sources.tables import Log
 
 RUN_DATE = date(2021, 2, 3)
 
@@ -43,10 +44,35 @@ def write_inputs(spark, folder, **tables):
     return Inputs(spark, str(folder))
 
 
-def deliver(folder, table, rows):
-    """Add one file to the folder that a table's stream reads."""
-    os.makedirs(os.path.join(folder, f"{table}.parquet"), exist_ok=True)
-    pq.write_table(_arrow(table, rows), os.path.join(folder, f"{table}.parquet", f"{next(_ids)}.parquet"))
+def deliver(folder, table, rows, **options):
+    """Add one file to a table's folder, and return its path."""
+    path = os.path.join(folder, f"{table}.parquet", f"{next(_ids)}.parquet")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    pq.write_table(_arrow(table, rows), path, **options)
+    return path
+
+
+def deliver_inputs(spark, folder, **tables):
+    """Add a file to the folder of every input table, empty unless given."""
+    for table in INPUT_SCHEMAS:
+        deliver(folder, table, tables.get(table, []))
+    return Inputs(spark, str(folder))
+
+
+def spoil(path, row_group=0):
+    """Corrupt a row group on purpose, so that any job that reads it fails. The file keeps its size, time and footer."""
+    times, group = os.stat(path), pq.read_metadata(path).row_group(row_group)
+    with open(path, "r+b") as file:
+        for column in map(group.column, range(group.num_columns)):
+            file.seek(column.dictionary_page_offset or column.data_page_offset)
+            file.write(b"\xff" * column.total_compressed_size)
+    os.utime(path, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+
+def stop_before_marks(patch):
+    """Make a job fail at its last step, when it stores how far it got."""
+    append = Log.append
+    patch.setattr(Log, "append", lambda log, rows: 1 / 0 if "/marks/" in log.path else append(log, rows))
 
 
 def read_rows(data_dir, table):
@@ -100,6 +126,12 @@ def search_pull(pull_id, report_date, *pages, clicks=1.0, **columns):
     return [*filled, response(pull_id, len(pages), {}, **request)]
 
 
+def rank_pull(pull_id, keyword, total=1, time=202104, **columns):
+    """The one response of a rank pull, which is complete unless its total needs more pages."""
+    body = {"total": total, "values": [{"time": time, "keyword": keyword}]}
+    return response(pull_id, 0, body, **{"feed": "rank", "account_id": "a", "sql_table_name": "ranks"} | columns)
+
+
 def search_client(client_id, mark, **columns):
     return {"client_id": client_id, "site_url": "https://www.acme.example/", "last_pull_date": mark, **columns}
 

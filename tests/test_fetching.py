@@ -1,6 +1,7 @@
 """Fetching from a service that is a plain function: what is asked for, and what is archived."""
 
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,15 +11,16 @@ from sitetally.operators.responses import bad_responses, service_reliability
 from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.fetching import fetch_pending
 from sitetally.plans.nightly import fetch_and_load
+from sitetally.plans.rank_load import load_ranks
 from sitetally.queries.responses import load_coverage_gaps
-from sitetally.sources.inputs import Inputs
+from sitetally.sources.archives import Archive
+from sitetally.sources.commits import read_table
 from sitetally.sources.page_readers import ServiceReader
 from sitetally.sources.retries import Retries
-from sitetally.sources.schemas import INPUT_SCHEMAS
 from tests.building import (
     RUN_DATE,
     day,
-    deliver,
+    deliver_inputs,
     frame,
     rank_entry,
     response,
@@ -36,13 +38,7 @@ FEB_1, FEB_2 = day("2021-02-01"), day("2021-02-02")
 @pytest.fixture
 def inputs(spark, tmp_path):
     """Input tables that are folders, so that rows can be added to them."""
-
-    def write(**tables):
-        for table in INPUT_SCHEMAS:
-            deliver(tmp_path, table, tables.get(table, []))
-        return Inputs(spark, str(tmp_path))
-
-    return write
+    return partial(deliver_inputs, spark, tmp_path)
 
 
 def fetch_search(inputs, output, send, **options):
@@ -83,7 +79,7 @@ def test_any_exception_of_the_reader_fails_only_its_own_pull_and_is_recorded(spa
         return 200, "{}"
 
     given = inputs(search_registry=[search_client(1, "2021-01-31"), search_client(2, "2021-02-01")])
-    log = fetch_search(given, output, send).fetched.log
+    log = fetch_search(given, output, send).log
     assert_rows(log.select("pull_id", "tries", "status"), [(1, 1, "ok"), (2, 15, "failed"), (3, 1, "ok")])
     failed = given["report_responses"].where("pull_id = 2").dropDuplicates(["response_id"])
     assert_rows(failed.select("http_status", "body"), [(None, "ValueError: no such site")] * 15)
@@ -168,3 +164,56 @@ def test_the_nightly_job_fetches_what_is_missing_and_loads_it(inputs, output):
             ("rank", 1, "a", "ranks", 1, 0, 0, 1, 1, day("2021-01-25")),
         ],
     )
+
+
+def test_two_run_dates_on_one_day_each_fetch_their_own_rank_periods_once(spark, inputs, output):
+    def send(request, _):
+        values = [{"time": week + 1} for week in range(request["start_period"], request["end_period"])]
+        return 200, json.dumps({"total": len(values), "values": values})
+
+    given = inputs(rank_registry=[rank_entry("2021-01-18")])
+    for run_date in (RUN_DATE, day("2021-02-10")):
+        runs = [fetch_pending(given, output, run_date, ServiceReader(send, 1), ["rank"], NO_WAITS) for _ in range(2)]
+        assert [run.pulls.count() for run in runs] == [1, 0]
+        load_ranks(given, output, run_date)
+    assert_rows(read_table(spark, f"{output}/rank/ranks").select("time"), [(day("2021-01-25"),), (FEB_1,)])
+
+
+def test_devices_that_succeed_in_different_runs_load_their_day(inputs, output):
+    def load_while_failing(failing):
+        def send(request, start_row):
+            rows = [{"keys": [f"asked while {failing} was down"]}]
+            return 500 if request["device"] == failing else 200, json.dumps({"rows": rows[start_row:]})
+
+        run = load_search_report(given, output, RUN_DATE, report, ServiceReader(send, 1), Retries(1, 0))
+        return run.read().select("device", "query")
+
+    given = inputs(search_registry=[search_client(1, "2021-02-01")])
+    report = SearchReport(("query",), ("mobile", "tablet"))
+    assert_rows(load_while_failing("tablet"), [])
+    both = [("mobile", "asked while tablet was down"), ("tablet", "asked while mobile was down")]
+    assert_rows(load_while_failing("mobile"), both)
+    archived = given.spark.read.parquet(f"{output}/{report.name}/report_responses.parquet")
+    assert_rows(archived.select("pull_id", "device").distinct(), [(1, "mobile"), (2, "tablet"), (3, "tablet")])
+
+
+def test_a_fetch_that_was_stopped_does_not_ask_again_for_its_finished_waves(inputs, output, tmp_path, monkeypatch):
+    calls, append, archived = tmp_path / "calls", Archive.append, []
+
+    def send(request, _):
+        with calls.open("a") as file:
+            file.write(f"{request['client_id']}\n")
+        return 200, "{}"
+
+    def stop_at_the_third_wave(*arguments):
+        if len(archived) == 2:
+            raise KeyboardInterrupt
+        archived.append(append(*arguments))
+
+    given = inputs(search_registry=[search_client(client_id, "2021-02-01") for client_id in range(1, 8)])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Archive, "append", stop_at_the_third_wave)
+        fetch_search(given, output, send, wave_size=2)
+    assert_rows(fetch_search(given, output, send, wave_size=2).log.select("pull_id"), zip([5, 6, 7]))
+    assert sorted(calls.read_text().split()) == list("123455667")
+    assert_rows(given["report_responses"].select("pull_id", "client_id"), [(n, n) for n in range(1, 8)])

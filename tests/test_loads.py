@@ -6,19 +6,33 @@ from pathlib import Path
 import pytest
 
 from sitetally.operators.registry import search_entries
-from sitetally.plans import rank_load, targets
+from sitetally.plans import targets
 from sitetally.plans.feeds import load_feeds, summarize_tables
-from sitetally.plans.loading import daily_pulls, for_pending_days
+from sitetally.plans.ledger import current_ledger
+from sitetally.plans.loading import daily_pulls
 from sitetally.plans.log_reports import report_traffic
 from sitetally.plans.rank_load import load_ranks, publish_ranks, update_registry_copy
 from sitetally.plans.restatements import merge_restatements
 from sitetally.plans.search_load import load_search, publish_search
+from sitetally.plans.store import JobStore
 from sitetally.plans.traffic_load import load_traffic
+from sitetally.scratch import materialize
 from sitetally.sources.commits import read_table
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.tables import Log
 from sitetally.streaming.job import session_settings
-from tests.building import RUN_DATE, day, hit, listing, rank_entry, response, search_client, search_pull, write_inputs
+from tests.building import (
+    RUN_DATE,
+    day,
+    hit,
+    listing,
+    rank_entry,
+    rank_pull,
+    response,
+    search_client,
+    search_pull,
+    stop_before_marks,
+    write_inputs,
+)
 from tests.comparing import assert_rows, executed_plan
 
 JAN_31, FEB_1, FEB_2 = day("2021-01-31"), day("2021-02-01"), day("2021-02-02")
@@ -223,11 +237,6 @@ def test_running_all_feeds_again_changes_no_rows(spark, data_dir, output):
     assert spark.read.parquet(f"{output}/audit_log").select("feed", "run_id").distinct().count() == 6
 
 
-def rank_pull(pull_id, keyword, total=1, **columns):
-    body = {"total": total, "values": [{"time": 202104, "keyword": keyword}]}
-    return response(pull_id, 0, body, **{"feed": "rank", "account_id": "a", "sql_table_name": "ranks"} | columns)
-
-
 def test_any_number_of_tables_is_loaded_one_group_at_a_time(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(targets, "GROUP_TABLES", 2)
     names = [f"table{number}" for number in range(5)]
@@ -260,39 +269,56 @@ def test_a_malformed_newer_pull_leaves_the_good_one_loaded(spark, tmp_path, outp
     assert_rows(load_search(inputs, output, RUN_DATE).read().select("pagepath"), [("/good",)])
 
 
-def test_a_daily_load_scans_only_pending_days_and_never_groups_by_body(spark, tmp_path):
+def test_a_daily_load_scans_only_pending_pulls_and_never_groups_by_body(spark, tmp_path, output):
     belongs_to_an_old_day = [response(3, 9, {}, report_date=JAN_31), *search_pull(3, "2021-02-02", "/stray")]
     responses = [*search_pull(1, "2021-01-05", "/old"), *search_pull(2, "2021-02-02", "/new"), *belongs_to_an_old_day]
     inputs = write_inputs(spark, tmp_path, search_registry=[search_client(1, "2021-02-01")], report_responses=responses)
     entries, archive = search_entries(inputs["search_registry"]), inputs["report_responses"]
-    chosen = daily_pulls(entries, archive, "search", RUN_DATE)
+    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, "search"), RUN_DATE)
     assert_rows(chosen.pulls.select("pull_id"), [(2,)])
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        assert "GreaterThan(report_date,2021-02-01)" in executed_plan(for_pending_days(archive, entries, RUN_DATE))
-        plan = executed_plan(chosen.bodies("date"))
+        plan = executed_plan(chosen.bodies(archive, "date"))
     assert "GreaterThanOrEqual(pull_id,2)" in plan
     assert not re.search(r"keys?=\[[^]]*body", plan)
 
 
-def test_older_rank_pulls_are_parsed_only_as_far_back_as_needed(spark, tmp_path, output, monkeypatch):
-    parsed, choose_pulls = [], rank_load.choose_pulls
+def test_a_rank_entry_takes_its_latest_complete_pull_that_leaves_no_hole_and_is_always_logged(spark, tmp_path, output):
+    def asked(account_id, after, up_to, grain="weekly"):
+        return {"account_id": account_id, "grain": grain, "start_period": after, "end_period": up_to, "time": 202103}
 
-    def note_and_choose(candidates, *others):
-        parsed.append(sorted(row.pull_id for row in candidates.collect()))
-        return choose_pulls(candidates, *others)
-
-    monkeypatch.setattr(rank_load, "choose_pulls", note_and_choose)
-    monkeypatch.setattr(rank_load, "LOOK_BACK_GROWTH", 2)
     responses = [
         *(rank_pull(pull, f"a{pull}") for pull in (1, 2)),
         *(rank_pull(pull, f"b{pull}", total=1 if pull <= 5 else 10**6, account_id="b") for pull in range(3, 8)),
+        rank_pull(10, "all periods", **asked("c", 202101, 202104)),
+        rank_pull(11, "the first period", **asked("c", 202102, 202103)),
+        rank_pull(12, "the first period", **asked("d", 202102, 202103)),
+        rank_pull(13, "leaves a hole", **asked("d", 202103, 202104)),
+        rank_pull(14, "months", **asked("e", 202011, 202104, "monthly")),
+        rank_pull(15, "loaded long ago", time=202101, account_id="f"),
     ]
-    registry = [rank_entry("2021-01-18", account_id=account) for account in "ab"]
-    run = load_ranks(
-        write_inputs(spark, tmp_path, rank_registry=registry, report_responses=responses), output, RUN_DATE
-    )
-    assert_rows(run.read().select("keyword"), [("a2",), ("b5",)])
-    assert parsed == [[2, 7], [6], [4, 5]]
+    registry = [rank_entry("2021-01-11", account_id=account) for account in "abcdef"]
+    inputs = write_inputs(spark, tmp_path, rank_registry=registry, report_responses=responses)
+    run = load_ranks(inputs, output, RUN_DATE)
+    loaded = [("a", "a2"), ("b", "b5"), ("c", "all periods"), ("d", "the first period")]
+    assert_rows(run.read().select("account_id", "keyword"), loaded)
+    idle = run.store.logged().where("row_count = 0").select("account_id", "status", "detail")
+    assert_rows(idle, [("e", "Error", "no_complete_pull"), ("f", "Complete", "no_rows")])
+
+
+def test_thirty_tables_of_one_shape_take_as_many_jobs_as_three(spark, output):
+    def jobs_to_publish(count, value):
+        columns = ["string(id) AS sql_table_name", "id AS client_id", f"DATE '{FEB_2}' AS date", f"{value} AS value"]
+        staged = materialize(spark.range(0, count, 1, 1).selectExpr(*columns), "rows")
+        store, names = JobStore(spark, output, f"job{count}"), staged.select("sql_table_name")
+        tables = targets.Targets(store, names, staged, staged.drop("value"), "date", lambda _: staged.columns[1:])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", store.run_id)
+        tables.publish()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_rows(tables.read(), staged.collect())
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.run_id))
+
+    for value in (1, 2):
+        assert jobs_to_publish(30, value) == jobs_to_publish(3, value) > 0
 
 
 def test_restated_pages_are_compared_with_the_first_version_across_runs_and_stops(spark, tmp_path, output, monkeypatch):
@@ -304,6 +330,6 @@ def test_restated_pages_are_compared_with_the_first_version_across_runs_and_stop
     merged("ac")
     assert_rows(merged("ac", "ab"), [("a", "updated"), ("b", "added")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Log, "append", lambda *_: 1 / 0)
+        stop_before_marks(patch)
         merged("ac", "ab", "abc")
     assert_rows(merged("ac", "ab", "abc"), [("a", "updated"), ("b", "added"), ("c", "updated")])

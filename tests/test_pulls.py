@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from sitetally.operators.flatten import flatten_rank_pages, flatten_search_pages, flatten_traffic_pages
 from sitetally.operators.pulls import count_pulls, pull_requests, walk_pulls
@@ -150,6 +151,24 @@ def test_a_live_service_is_read_page_by_page_and_one_pull_fails_alone(spark):
     assert_rows(count_pulls(pull_requests(landed), landed).pulls.select("pull_id", "complete"), [(2, True), (3, False)])
 
 
+def test_a_counted_pull_is_probed_for_its_total_and_then_fetched_by_many_tasks(spark):
+    def send(request, start_row):
+        total = {1: 41, 2: 2, 3: 0, 4: 1e30, 5: 3}[request["pull_id"]]
+        if total > 100 and start_row:
+            return 400, ""
+        rows, task = [[]] * min(2, total - start_row), TaskContext.get().taskAttemptId()
+        return 200, json.dumps({"totalResults": total, "rows": rows, "task": task})
+
+    asked = [response(pull, 0, None, feed="search" if pull == 5 else "traffic", page_size=2) for pull in range(1, 6)]
+    requests = pull_requests(frame(spark, "report_responses", asked))
+    in_order, fanned_out = (fetch_pages(requests, ServiceReader(send, 8, tasks), Retries(1, 0)) for tasks in (1, 8))
+    assert_rows(fanned_out.log.where("pull_id != 4"), in_order.log.where("pull_id != 4").collect())
+    assert_rows(fanned_out.log.where("pull_id = 4").groupBy("status").count(), [("ok", 1), ("failed", 8)])
+    pages = fanned_out.responses.where("pull_id = 1").collect()
+    assert sorted(page.start_row for page in pages) == list(range(0, 41, 2))
+    assert len({json.loads(page.body)["task"] for page in pages}) >= 4
+
+
 def test_a_replay_gives_up_after_fifteen_tries_and_lands_each_good_page_once(spark):
     def failing(pull, times):
         return [*(response(pull, 0, "{}", http_status=429) for _ in range(times)), response(pull, 0, "{ }")]
