@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitetally.functions.dates import midnight, utc_date
 from sitetally.operators.sessions import SESSION
-from sitetally.operators.traffic import hits_of_sessions, traffic_report
+from sitetally.operators.traffic import traffic_report
 from sitetally.operators.traffic_specs import TrafficSpec
+from sitetally.plans.session_index import SessionIndex
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log, Table
@@ -19,25 +19,18 @@ from sitetally.sources.tables import Log, Table
 _DAY = ("client_id", "date")
 
 
-def _days_to_publish(hits: DataFrame, last_run: date, run_date: date) -> DataFrame:
+def _days_to_publish(index: SessionIndex, last_run: date, run_date: date) -> DataFrame:
     """The client-days that have closed since the last run, and those where a session with new hits began or begins."""
-    is_new = F.col("received_at") >= midnight(last_run)
-    touched = hits_of_sessions(hits, hits.where(is_new | (F.col("ts") >= midnight(last_run))))
+    is_new = F.col("received") >= last_run
+    touched = index.days_of(index.days.where(is_new | (F.col("date") >= last_run)))
     # A run that stopped halfway may have moved a session to the day of any hit before its published start.
-    published_start = F.min(F.when(~is_new, utc_date("ts"))).alias("published")
-    sessions = touched.groupBy(*SESSION).agg(published_start, F.collect_set(utc_date("ts")).alias("days"))
+    published_start = F.min(F.when(~is_new, F.col("date"))).alias("published")
+    sessions = touched.groupBy(*SESSION).agg(published_start, F.collect_set("date").alias("days"))
     days = sessions.select("client_id", "published", F.explode("days").alias("date"))
     wanted = days.where((F.col("date") <= F.coalesce("published", "date")) & (F.col("date") < run_date))
     return materialize(wanted.select(*_DAY).distinct(), "touched-days")
 
 
-def _report_for(days: DataFrame, hits: DataFrame, run_date: date) -> DataFrame:
-    first_day = days.agg(F.min("date")).first()[0] or run_date
-    dated = hits.where(F.col("ts") >= midnight(first_day)).withColumn("date", utc_date("ts"))
-    report = traffic_report(hits_of_sessions(hits, dated.join(days, list(_DAY), "left_semi")))
-    return report.join(days, list(_DAY), "left_semi")
-
-
 def repair_traffic_report(inputs: Inputs, output: str, run_date: date) -> Table:
     """Make the stored standard report that of all hits received before the run date, for the days before it.
 
@@ -46,16 +39,16 @@ def repair_traffic_report(inputs: Inputs, output: str, run_date: date) -> Table:
     made good by the next, and a run for a date that is not later than the stored one does nothing.
     """
     spark = inputs.spark
-    hits = inputs["web_hits"].where(F.col("received_at") < midnight(run_date))
-    table = Table(spark, f"{output}/traffic_report", traffic_report(hits.limit(0)).schema, "date")
+    index = SessionIndex.current(inputs, f"{output}/session_index/traffic_report").received_before(run_date)
+    table = Table(spark, f"{output}/traffic_report", traffic_report(index.hits.limit(0)).schema, "date")
     runs = Log(spark, f"{output}/marks/traffic_report", StructType.fromDDL("run_date date"))
     last_run = runs.read().agg(F.max("run_date")).first()[0]
     if last_run is None:
-        days = hits.select("client_id", utc_date("ts").alias("date")).distinct()
-        report = traffic_report(hits).where(F.col("date") < run_date)
+        days = index.days.select(*_DAY).distinct()
+        report = traffic_report(index.hits).where(F.col("date") < run_date)
     elif last_run < run_date:
-        days = _days_to_publish(hits, last_run, run_date)
-        report = _report_for(days, hits, run_date)
+        days = _days_to_publish(index, last_run, run_date)
+        report = traffic_report(index.hits_of_sessions_begun_on(days))
     else:
         return table
     table.replace(materialize(report, "traffic-report"), days)

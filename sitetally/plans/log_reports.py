@@ -20,6 +20,7 @@ from sitetally.operators.registry import (
     DAILY_ENTRY,
     SEARCH_TABLE,
     of_datasets,
+    pending_days,
     rank_entries,
     runnable_traffic_entries,
     search_entries,
@@ -28,6 +29,7 @@ from sitetally.operators.rows import stamp_lineage
 from sitetally.operators.search import pending_page_performance
 from sitetally.operators.traffic_specs import TrafficSpec, report_definitions, spec_from_definition
 from sitetally.plans.rank_load import listed_fields, rejections
+from sitetally.plans.session_index import SessionIndex
 from sitetally.plans.store import JobStore, Published, advance_marks, complete_rows, count_rows, error_rows, in_table
 from sitetally.plans.targets import Targets, definition_groups, stack_groups
 from sitetally.scratch import materialize
@@ -110,7 +112,9 @@ def report_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
     unknown = entries.join(defined, list(DAILY_ENTRY), "left_anti").withColumn("detail", F.lit("unknown_table"))
     unusable = error_rows(stack([unreadable, unknown]).withColumn("date", F.lit(run_date)))
 
-    recent = materialize(traffic.hits_since_marks(inputs["web_hits"].drop("received_at"), defined), "recent-hits")
+    index = SessionIndex.current(inputs, f"{output}/session_index/{store.job}")
+    hits = index.hits_of_sessions_begun_on(pending_days(defined, run_date))
+    recent = materialize(hits.drop("received_at"), "recent-hits")
     rows = stack_groups(traffic.entry_reports(recent, defined, specs, run_date) for specs, _ in read_catalog(catalog))
     return _publish(store, entries, rows, definitions, columns_of, stack([unusable, _bad_marks(defined, run_date)]))
 

@@ -2,26 +2,49 @@
 
 import pytest
 
-from sitetally.operators.traffic import hits_since_marks
 from sitetally.plans.late_hits import repair_traffic_report
+from sitetally.plans.log_reports import report_traffic
+from sitetally.plans.session_index import SessionIndex
 from sitetally.sources.commits import Commit
-from sitetally.sources.tables import Log
-from sitetally.streaming.job import session_settings
-from tests.building import RUN_DATE, day, hit, write_inputs
-from tests.comparing import assert_rows, executed_plan
-
-
-def test_recent_hits_are_bounded_at_the_scan_and_leave_out_sessions_begun_months_ago(spark, tmp_path):
-    hits = [hit("2020-09-01"), hit("2021-02-01"), hit("2021-02-01", session_id=2), hit("2020-09-01", session_id=9)]
-    entries = spark.createDataFrame([(1, day("2021-01-31"))], "client_id long, mark date")
-    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        recent = hits_since_marks(write_inputs(spark, tmp_path, web_hits=hits)["web_hits"], entries)
-        scans = [line for line in executed_plan(recent).splitlines() if "web_hits.parquet" in line]
-    assert_rows(recent.select("session_id"), [(2,)])
-    assert sorted(("GreaterThanOrEqual(ts," in scan, "LessThanOrEqual(session_id,2)" in scan) for scan in scans) in (
-        [(False, True), (True, False)],
-        [(False, True), (True, True)],
+from sitetally.sources.inputs import Inputs
+from tests.building import RUN_DATE, day, deliver, deliver_inputs, hit, spoil, stop_before_marks, write_inputs
+from tests.comparing import assert_rows
+
+# Session ids in no order of time, so that no range of them tells recent sessions from old ones.
+LOW, MIDDLE, HIGH = -(2**62), 12_345, 2**62
+
+
+def test_a_catalog_report_reads_only_pending_days_and_leaves_out_sessions_begun_months_ago(spark, tmp_path, output):
+    entry = {"client_id": 1, "sql_table_name": "t", "account_profile": "WP-5-1=77", "last_pull_date": "2021-01-31"}
+    recent = [hit("2021-02-01", session_id=session_id, page=str(session_id)) for session_id in (LOW, MIDDLE, HIGH)]
+    inputs = deliver_inputs(
+        spark,
+        tmp_path,
+        traffic_registry=[entry],
+        traffic_catalog=[{"sql_table_name": "t", "dimensions": "ga:landingPagePath", "metrics": "ga:pageviews"}],
+        web_hits=[*recent, hit("2021-02-03 05:00", session_id=HIGH)],
     )
+    september = deliver(tmp_path, "web_hits", [hit("2020-09-01", session_id=MIDDLE), hit("2020-09-01", session_id=9)])
+    SessionIndex.current(inputs, f"{output}/session_index/traffic_reports")
+    spoil(september)
+    report = report_traffic(inputs, output, RUN_DATE).read()
+    assert_rows(report.select("landing_page", "pageviews"), [(str(LOW), 1), (str(HIGH), 2)])
+
+
+def test_a_late_hit_of_a_very_old_session_makes_the_repair_read_only_that_sessions_days(spark, tmp_path, output):
+    inputs = Inputs(spark, str(tmp_path))
+    same_day = [hit("2020-03-01", session_id=LOW), hit("2020-03-01", session_id=LOW, client_id=2)]
+    march = deliver(tmp_path, "web_hits", same_day, row_group_size=1)
+    since = [deliver(tmp_path, "web_hits", [hit(f"2020-{month}-01", session_id=month)]) for month in (10, 11)]
+    repair_traffic_report(inputs, output, day("2021-01-27"))
+
+    spoil(march, row_group=1)
+    for file in since:
+        spoil(file)
+    late = hit("2020-03-01 01:00", session_id=LOW, received_at="2021-02-01")
+    deliver(tmp_path, "web_hits", [late, hit("2021-02-01", session_id=HIGH)])
+    report = repair_traffic_report(inputs, output, RUN_DATE).read().selectExpr("client_id", "month(date)", "pageviews")
+    assert_rows(report, [(1, 3, 2), (2, 3, 1), (1, 10, 1), (1, 11, 1), (1, 2, 1)])
 
 
 def test_late_hits_repair_only_the_days_that_they_touch_even_after_a_stop(spark, tmp_path, output, monkeypatch):
@@ -45,7 +68,7 @@ def test_late_hits_repair_only_the_days_that_they_touch_even_after_a_stop(spark,
     assert_rows(report(day("2021-01-27")), [(5, "/untouched", 1), (10, "/extended", 1), (20, "/moved", 1)])
     untouched = Commit.load(spark, f"{output}/traffic_report").versions["date=2021-01-05"]
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Log, "append", lambda *_: 1 / 0)
+        stop_before_marks(patch)
         report(day("2021-01-29"))
     for _ in range(2):
         assert_rows(report(RUN_DATE), [(5, "/untouched", 1), (10, "/extended", 2), (18, "/first", 3), (28, "/new", 1)])
