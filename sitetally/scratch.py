@@ -39,7 +39,7 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
         return set()
     # Joined in the JVM, because every call to it is a round trip.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith("\0", paths)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
     return {path.rpartition("/")[2] for path in joined.split("\0") if path}
 
 

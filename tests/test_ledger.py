@@ -59,7 +59,7 @@ def expected_verdicts(rows):
     for pull_id, tries in sorted(pulls.items()):
         (complete, pages), first = judged(tries), tries[0]
         if complete:
-            period = first["account_id" if first["feed"] == "rank" else "report_date"]
+            period = first.get("account_id" if first["feed"] == "rank" else "report_date")
             current[first["feed"], first["client_id"], period] = pull_id
         if first["feed"] != "other":
             failed = sum(row["http_status"] != 200 for row in tries)
