@@ -1,8 +1,8 @@
-"""Numbering the rows of groups that may be too large for a window."""
+"""Numbering and summing up the rows of groups that may be too large for a window."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,3 +49,18 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return lookup(sliced, offsets, [*keys, SLICE]).select(
         *rows.columns, (F.col(PLACE) + F.col("_shift")).alias("row_index"), "total_rows"
     )
+
+
+def sums_from_here(rows: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
+    """Add, under each name in `sums`, the sum of a non-null column over a row and the later rows of its key.
+
+    Like `number_rows`, this sends no key to one task. Keys must not be null, and `order` must have no ties.
+    """
+    sliced, own_slice = ordered_slices(rows, keys, order), [*keys, SLICE]
+    in_slice = Window.partitionBy(*own_slice).orderBy(F.desc(PLACE)).rowsBetween(Window.unboundedPreceding, 0)
+    later_slices = Window.partitionBy(*keys).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*own_slice).agg(*(F.sum(column).alias(name) for name, column in sums.items()))
+    later = totals.select(*own_slice, F.struct(*(F.sum(name).over(later_slices).alias(name) for name in sums)))
+    within = slice_per_task(sliced).withColumns({name: F.sum(column).over(in_slice) for name, column in sums.items()})
+    whole = ((F.col(name) + F.coalesce(F.col("_later")[name], F.lit(0))).alias(name) for name in sums)
+    return lookup(within, later.toDF(*own_slice, "_later"), own_slice).select(*rows.columns, *whole)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitetally.functions.conditions import Condition
 from sitetally.models.conversion import learn_conversions
 from sitetally.operators import estimates, traffic
+from sitetally.operators.attribution import channel_credits
 from sitetally.operators.sessions import SESSION, build_sessions
 from sitetally.operators.traffic_specs import TrafficSpec
 from sitetally.plans.late_hits import repair_traffic_report, report_changes
@@ -75,6 +76,11 @@ def traffic_monthly_rollup(spark: SparkSession, data_dir: str, run_date: date =
     return traffic.monthly_rollup(_hits(spark, data_dir), run_date)
 
 
+def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's sales credited to the buyer's first channel, to the last, and equally to all on the way."""
+    return channel_credits(_hits(spark, data_dir))
+
+
 def approx_audience_reach(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a visitor sketch per client and day, and from those estimate visitors per day, week and month."""
     sketches = estimates.daily_visitor_sketches(_hits(spark, data_dir))

@@ -106,3 +106,21 @@ SELECT client_id, month_start, ['source', 'medium', NULL, 'total'][grouping(medi
        sum(transactions)::BIGINT AS transactions, sum(revenue)::DECIMAL(28, 2) AS revenue
 FROM (SELECT *, date_trunc('month', date)::DATE AS month_start FROM sessions WHERE last_day(date) < {TODAY})
 GROUP BY client_id, month_start, ROLLUP (medium, source)"""
+
+CHANNEL_ATTRIBUTION = f"""WITH {SESSIONS},
+paths AS (
+    SELECT step.client_id, step.source, step.medium, sale.transactions, sale.revenue,
+           row_number() OVER (path ORDER BY step.started_at, step.session_id) AS place, count(*) OVER path AS steps
+    FROM sessions sale JOIN sessions step
+      ON step.client_id = sale.client_id AND step.visitor_id IS NOT DISTINCT FROM sale.visitor_id
+    WHERE sale.transactions > 0 AND (sale.visitor_id IS NOT NULL OR step.session_id = sale.session_id)
+      AND (step.started_at, step.session_id) <= (sale.started_at, sale.session_id)
+    WINDOW path AS (PARTITION BY sale.client_id, sale.session_id))
+SELECT client_id, source, medium,
+       sum(if(place = 1, transactions, 0))::BIGINT AS first_transactions,
+       sum(if(place = steps, transactions, 0))::BIGINT AS last_transactions,
+       sum(transactions / steps) AS linear_transactions,
+       sum(if(place = 1, revenue, 0))::DECIMAL(28, 2) AS first_revenue,
+       sum(if(place = steps, revenue, 0))::DECIMAL(28, 2) AS last_revenue,
+       sum(revenue::DOUBLE / steps) AS linear_revenue
+FROM paths GROUP BY ALL"""
