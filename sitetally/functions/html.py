@@ -33,6 +33,8 @@ _WORD = re.compile(r"\S+", re.ASCII)
 _REST_OF_TAG = re.compile(rf"{_ATTRIBUTES}>?", re.ASCII)
 # Python also counts the separators U+001C-001F as white space, which Unicode does not.
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+# A decimal reference with more digits than any character needs. Python refuses to convert very long ones.
+_LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 # The tags at which a line of text ends.
 _LINE_TAGS = frozenset("br div p li ul ol table tr td th h1 h2 h3 h4 h5 h6".split())
 
@@ -84,15 +86,20 @@ def result_cards(
     return find_cards(html)
 
 
+def _decoded(text: str) -> str:
+    """Character references as their characters. Eight digits are enough to tell a number that is beyond Unicode."""
+    return unescape(_LONG_REFERENCE.sub(lambda reference: f"&#0{reference[1].lstrip('0')[:8]}", text))
+
+
 def readable_text(html: str) -> str:
     """The lines that a reader sees: no tags, comments, scripts or styles, entities decoded once, spaces collapsed."""
     lines, position = [[]], 0
     while markup := _MARKUP.search(html, position):
-        lines[-1].append(unescape(html[position : markup.start()]))
+        lines[-1].append(_decoded(html[position : markup.start()]))
         position = _REST_OF_TAG.match(html, markup.end()).end() if markup["raw"] else markup.end()
         if (markup["tag"] or "").lower() in _LINE_TAGS:
             lines.append([])
-    lines[-1].append(unescape(html[position:]))
+    lines[-1].append(_decoded(html[position:]))
     return "\n".join(filter(None, (_WHITE_SPACE.sub(" ", "".join(parts)).strip(" ") for parts in lines)))
 
 
