@@ -12,9 +12,9 @@ from pathlib import Path
 from pkgutil import resolve_name
 
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
-from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, search_status
+from sitetally.operators.listings import MAX_PAGE_AGE_DAYS, fetch_log, search_status
 from sitetally.operators.pulls import FEEDS
-from sitetally.plans import fetching
+from sitetally.plans import fetching, rating_refresh
 from sitetally.plans.custom_reports import parse_report_specs, publish_reports
 from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
@@ -128,7 +128,7 @@ def import_sheet(options: Namespace) -> None:
 def fetch_hotels(options: Namespace) -> None:
     """Fetch the search page of each hotel of a location sheet that has no recent one."""
     inputs = _inputs(options)
-    sheet, stored = read_location_sheet(inputs.spark, options.sheet), inputs.or_empty("listing_pages")
+    sheet, stored = read_location_sheet(inputs.spark, options.sheet), fetch_log(inputs.or_empty("listing_pages"))
     searches = search_status(sheet, stored, options.run_date, options.max_age_days, ListingSite(options.search_url))
     read = browser(options.client, options.connections, Retries(wait_seconds=options.wait_seconds))
     pages = fetching.fetch_listing_pages(inputs, searches.where("status != 'fresh'"), read, options.wave_size)
@@ -139,10 +139,22 @@ def ratings(options: Namespace) -> None:
     """Export the rating of each hotel of a location sheet."""
     inputs = _inputs(options)
     sheet, site = read_location_sheet(inputs.spark, options.sheet), ListingSite(options.search_url)
-    rated = export_ratings(sheet, inputs["listing_pages"], options.output, options.rule, site)
+    rated = export_ratings(sheet, inputs["listing_pages"], options.output, options.rule, site, options.card_folder)
     rated.groupBy("diamond_rating").count().show(truncate=False)
 
 
+def refresh_ratings(options: Namespace) -> None:
+    """Fetch the due search pages of a location sheet, export the ratings, and count what changed."""
+    inputs, site = _inputs(options), ListingSite(options.search_url)
+    sheet = read_location_sheet(inputs.spark, options.sheet)
+    read = browser(options.client, options.connections, Retries(max_tries=1))
+    settings = {name: getattr(options, name) for name in ("rule", "max_age_days", "wave_size")}
+    run = rating_refresh.refresh_ratings(sheet, inputs, options.output, options.run_date, read, site, **settings)
+    outcomes = run.changes.selectExpr("outcome", "NOT previous_rating <=> diamond_rating AS changed")
+    outcomes.groupBy(outcomes.columns).count().show()
+    print(run.folder)
+
+
 def stream(options: Namespace) -> None:
     """Keep a table up to date from the files that arrive in an input table's folder."""
     job = build_stream(options.table, _inputs(options), options.output, options.files_per_batch)
@@ -186,6 +198,8 @@ def build_parser() -> ArgumentParser:
         "--wait-seconds": {"type": float, "default": DEFAULT_RETRIES.wait_seconds, "help": "after the first failure"},
         "--wave-size": {"type": int, "default": fetching.WAVE_SIZE, "help": "the requests that are archived together"},
         "--tasks-per-pull": {"type": int, "default": 1, "help": "fetch a rank or traffic pull's pages side by side"},
+        "--rule": {"choices": MATCH_RULES, "default": "fuzzy"},
+        "--max-age-days": {"type": int, "default": MAX_PAGE_AGE_DAYS, "help": "older pages are fetched again"},
         "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
     }
 
@@ -228,11 +242,12 @@ def build_parser() -> ArgumentParser:
     add(report, *dated).add_argument("specs", type=Path, help="a JSON list of reports")
     add(import_sheet, "--sheet", "--output")
 
-    command = add(fetch_hotels, "--sheet", "--inputs", "--run-date", "--search-url", *remote)
-    command.add_argument("--max-age-days", type=int, default=MAX_PAGE_AGE_DAYS, help="older pages are fetched again")
+    add(fetch_hotels, "--sheet", "--inputs", "--run-date", "--search-url", "--max-age-days", *remote)
+    rating = ("--sheet", "--search-url", "--rule")
+    add(refresh_ratings, *dated, *rating, "--max-age-days", "--client", "--connections", "--wave-size")
 
-    command = add(ratings, "--sheet", "--inputs", "--output", "--search-url")
-    command.add_argument("--rule", choices=MATCH_RULES, default="fuzzy")
+    command = add(ratings, "--inputs", "--output", *rating)
+    command.add_argument("--card-folder", help="where the cards of parsed pages are kept from one export to the next")
 
     command = add(stream, "--inputs", "--output")
     command.add_argument("table", choices=STREAMS)

@@ -17,7 +17,7 @@ from sitetally.functions.measures import named
 from sitetally.functions.similarity import SCORERS, token_sort_ratio
 from sitetally.functions.text import sorted_tokens, token_form
 from sitetally.operators.joins import stack
-from sitetally.operators.listings import LOCATION, name_score, with_first_cards
+from sitetally.operators.listings import LOCATION, latest_pages, name_score, with_first_cards
 from sitetally.operators.rows import hash_bucket
 from sitetally.parallel import run_together
 from sitetally.scratch import materialize
@@ -46,7 +46,7 @@ def match_examples(sheet: DataFrame, pages: DataFrame, site: ListingSite = DEFAU
     """One row per location whose first card has a name: the features, and the `label` if its sheet rows agree."""
     label = F.when(F.min("reviewed_match") == F.max("reviewed_match"), F.min("reviewed_match"))
     locations = sheet.groupBy(*LOCATION).agg(label.alias("label"), F.min("city").alias("city"))
-    compared = with_first_cards(locations, pages, site).where(F.col("card_name").isNotNull())
+    compared = with_first_cards(locations, latest_pages(sheet, pages, site), site).where(F.col("card_name").isNotNull())
     return compared.select(*LOCATION, "card_name", "label", *named(_features()))
 
 

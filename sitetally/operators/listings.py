@@ -1,7 +1,7 @@
 """Matching the hotels of the location sheet with stored result pages of a listing site.
 
-Cards are cut out of the pages where those are read, so page bodies are never shuffled. A hotel is only ever
-compared with the page of its own search address.
+A hotel is only ever compared with the latest page of its own search address. That fetch is picked by its id, and
+its cards are cut out where the page is read.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from sitetally.functions.similarity import SCORERS, best_ratio, token_sort_ratio
 from sitetally.functions.text import ascii_only
 from sitetally.operators.joins import lookup
 from sitetally.operators.rows import latest, spread
+from sitetally.scratch import materialize
 
 LOCATION = ("location_id", "hotel_name", "city_id")
 PAGE_ORDER = ("fetched_at", "fetch_id")
 # Two names are the same hotel if they score above this.
 MATCH_ABOVE = 80
 MAX_PAGE_AGE_DAYS = 30
+# Up to this many fetch ids are broadcast, which spares the pages a shuffle.
+BROADCAST_IDS = 5_000_000
 
 
 def validate_sheet(sheet: DataFrame) -> DataFrame:
@@ -55,18 +58,46 @@ def fetched(pages: DataFrame) -> DataFrame:
     return pages.where(F.col("html").isNotNull())
 
 
+def fetch_log(pages: DataFrame) -> DataFrame:
+    """Each fetch without its page: `url`, `fetched_at`, `fetch_id` and whether it `has_page`."""
+    return pages.select("url", *PAGE_ORDER, F.col("html").isNotNull().alias("has_page"))
+
+
+def latest_fetches(sheet: DataFrame, fetches: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
+    """The `fetch_id` of the latest page in a `fetch_log` for each `url` that the sheet needs, stored."""
+    urls = with_lookup_urls(sheet.select("hotel_name", "city_id"), site).select("url").distinct()
+    newest = latest(fetches.where("has_page"), ["url"], PAGE_ORDER, ["fetch_id"])
+    return materialize(newest.join(urls, "url"), "latest-fetches")
+
+
+def pages_of(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The pages with some `fetch_id`s. Those rise with time, so the scan skips the files before the lowest."""
+    ids = fetches.select("fetch_id")
+    count, *id_range = ids.agg(F.count("*"), F.min("fetch_id"), F.max("fetch_id")).first()
+    nearby = pages.where(F.col("fetch_id").between(*id_range))
+    return nearby.join(F.broadcast(ids) if count <= BROADCAST_IDS else ids, "fetch_id", "left_semi")
+
+
+def latest_pages(sheet: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
+    """The only pages that matching a sheet looks at: the latest for each of its searches."""
+    return pages_of(pages, latest_fetches(sheet, fetch_log(pages), site))
+
+
 def search_status(
     sheet: DataFrame,
-    pages: DataFrame,
+    fetches: DataFrame,
     run_date: date,
     max_age_days: int = MAX_PAGE_AGE_DAYS,
     site: ListingSite = DEFAULT_SITE,
 ) -> DataFrame:
-    """Each search address of the sheet once, with the `status` of its pages: never_fetched, failed, stale or fresh."""
+    """Each search address of the sheet once, with its `status` in a `fetch_log`.
+
+    That is never_fetched, failed, stale or fresh.
+    """
     wanted = with_lookup_urls(distinct_locations(sheet), site).where(F.col("url").isNotNull())
-    history = pages.groupBy("url").agg(
+    history = fetches.groupBy("url").agg(
         F.count("*").alias("fetch_count"),
-        F.max(F.when(F.col("html").isNotNull(), F.col("fetched_at"))).alias("last_page_at"),
+        F.max(F.when(F.col("has_page"), F.col("fetched_at"))).alias("last_page_at"),
     )
     status = (
         F.when(F.col("fetch_count").isNull(), "never_fetched")
@@ -98,13 +129,12 @@ def first_card_texts(pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> Data
     return fetched(pages).select("fetch_id", "url", text).where(F.col("card_text").isNotNull())
 
 
-def with_first_cards(locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
-    """Give each location the first card of the latest page for its search, and a `status` saying how far that got.
+def with_cards(locations: DataFrame, cards: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
+    """Give each location the latest of some `first_cards` for its search, and a `status` saying how far that got.
 
     The statuses are no_url, no_page, no_card, no_card_name and compared. No row is lost or multiplied.
     """
-    card = [*PAGE_ORDER, "card_html", "card_name", "diamond_rating"]
-    cards = latest(first_cards(fetched(pages), site), ["url"], PAGE_ORDER, card)
+    cards = latest(cards, ["url"], PAGE_ORDER, [*PAGE_ORDER, "card_html", "card_name", "diamond_rating"])
     status = (
         F.when(F.col("url").isNull(), "no_url")
         .when(F.col("fetch_id").isNull(), "no_page")
@@ -115,16 +145,19 @@ def with_first_cards(locations: DataFrame, pages: DataFrame, site: ListingSite =
     return lookup(with_lookup_urls(locations, site), cards, ["url"], "left").withColumn("status", status)
 
 
+def with_first_cards(locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:
+    """`with_cards`, for the first cards of some pages. Each page is parsed, so pass only new or `latest_pages`."""
+    return with_cards(locations, first_cards(fetched(pages), site), site)
+
+
 def name_score(score: Callable[[Column, Column], Column]) -> Column:
     """The better score of a location's two names against `card_name`. Names that are equal are scored once."""
     names = (F.col("hotel_name"), F.nullif("clean_name", "hotel_name"))
     return F.greatest(*(score(name, F.col("card_name")) for name in names))
 
 
-def match_locations(
-    locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE, match_above: int = MATCH_ABOVE
-) -> DataFrame:
-    """`with_first_cards`, judged by both rules.
+def judge_matches(carded: DataFrame, match_above: int = MATCH_ABOVE) -> DataFrame:
+    """Judge the result of `with_cards` by both rules.
 
     `contains_match`: one of the two names occurs, case and all, in the card's ASCII characters.
     `fuzzy_match`: `best_score`, the best of the four scores of both names against the card's, is high enough.
@@ -132,11 +165,15 @@ def match_locations(
     card = ascii_only(F.col("card_html"))
     contains = card.contains(F.col("hotel_name")) | card.contains(F.col("clean_name"))
     best_score = F.when(F.col("status") == "compared", name_score(best_ratio))
-    return (
-        with_first_cards(locations, pages, site)
-        .withColumns({"best_score": best_score, "contains_match": F.coalesce(contains, F.lit(False))})
-        .withColumn("fuzzy_match", F.coalesce(F.col("best_score") > match_above, F.lit(False)))
-    )
+    scored = carded.withColumns({"best_score": best_score, "contains_match": F.coalesce(contains, F.lit(False))})
+    return scored.withColumn("fuzzy_match", F.coalesce(F.col("best_score") > match_above, F.lit(False)))
+
+
+def match_locations(
+    locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE, match_above: int = MATCH_ABOVE
+) -> DataFrame:
+    """`with_first_cards`, judged by both rules."""
+    return judge_matches(with_first_cards(locations, pages, site), match_above)
 
 
 def compared_names(locations: DataFrame, pages: DataFrame, site: ListingSite = DEFAULT_SITE) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from sitetally.functions.listings import DEFAULT_SITE, ListingSite
 from sitetally.operators.crawl import current_errors
-from sitetally.operators.listings import match_locations, validate_sheet
+from sitetally.operators.listings import judge_matches, validate_sheet, with_cards
 from sitetally.operators.rows import spread
 from sitetally.parallel import run_together
+from sitetally.plans.cards import CardStore
 from sitetally.scratch import materialize
 from sitetally.sources.sheets import LOCATION_COLUMNS, read_location_sheet, write_sheet
 from sitetally.sources.tables import save_snapshot
@@ -42,27 +43,25 @@ def export_crawl_errors(list_responses: DataFrame, output: str) -> DataFrame:
     return errors
 
 
-def export_ratings(
-    sheet: DataFrame, pages: DataFrame, output: str, rule: str = "fuzzy", site: ListingSite = DEFAULT_SITE
-) -> DataFrame:
-    """Write the rating of each sheet row that matches its listing to `ratings/` as CSV, and return that report.
-
-    The other rows go to the table `ratings_left_out/`, with a `status` that says why.
-    """
+def rate_sheet(sheet: DataFrame, cards: DataFrame, rule: str, site: ListingSite) -> DataFrame:
+    """Each sheet row, stored, with its `url`, its card's `diamond_rating` and a `status` such as `matched`."""
     if rule not in MATCH_RULES:
         raise ValueError(f"unknown match rule {rule!r}; choose from {', '.join(MATCH_RULES)}")
     was_compared = F.col("card_html" if rule == "contains" else "card_name").isNotNull()
     status = F.when(F.col(f"{rule}_match"), "matched").when(was_compared, "no_match").otherwise(F.col("status"))
-    judged = materialize(
-        match_locations(sheet.select(*LOCATION_COLUMNS), pages, site).select(
-            *LOCATION_COLUMNS, "url", "diamond_rating", status.alias("status")
-        ),
-        "matches",
-    )
+    judged = judge_matches(with_cards(sheet.select(*LOCATION_COLUMNS), cards, site))
+    return materialize(judged.select(*LOCATION_COLUMNS, "url", "diamond_rating", status.alias("status")), "matches")
+
+
+def write_ratings(judged: DataFrame, output: str) -> DataFrame:
+    """Write the matched rows of `rate_sheet` to `ratings/` as CSV, and return that report.
+
+    The other rows go to the table `ratings_left_out/`, with the `status` that says why.
+    """
     matched = F.col("status") == "matched"
     report = judged.where(matched).withColumnRenamed("hotel_name", "customer_name").select(*RATING_HEADERS)
     run_together(
-        sheet.sparkSession,
+        judged.sparkSession,
         [
             lambda: write_sheet(report, f"{output}/ratings", RATING_HEADERS),
             lambda: save_snapshot(judged.where(~matched).drop("diamond_rating"), f"{output}/ratings_left_out"),
@@ -71,6 +70,22 @@ def export_ratings(
     return report
 
 
+def export_ratings(
+    sheet: DataFrame,
+    pages: DataFrame,
+    output: str,
+    rule: str = "fuzzy",
+    site: ListingSite = DEFAULT_SITE,
+    card_folder: str | None = None,
+) -> DataFrame:
+    """Match a sheet with stored pages, `write_ratings` and return the report.
+
+    The cards are kept in `listing_cards/`. Exports that share a `card_folder` instead parse each page only once.
+    """
+    store = CardStore(sheet.sparkSession, card_folder or f"{output}/listing_cards", site)
+    return write_ratings(rate_sheet(sheet, store.cards_for(sheet, pages), rule, site), output)
+
+
 def import_location_sheet(spark: SparkSession, sheet_path: str, output: str) -> DataFrame:
     """Read a sheet's CSV files into the tables `locations/` and `quarantine/locations/`; return both with `status`."""
     checked = materialize(validate_sheet(read_location_sheet(spark, sheet_path)), "sheet")

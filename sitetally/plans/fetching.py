@@ -107,14 +107,16 @@ def archive_in_waves(
     answer: Callable[[DataFrame], DataFrame],
     archive: Archive,
     wave_size: int,
+    known_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Give requests new ids in `order`, and archive the rows that `answer` makes of each wave. Returns the requests.
 
     The ids begin just above the highest that the archive holds, which is what makes readers prefer the new rows.
+    `known_ids` is an index of all those, if there is one, and spares a scan of the archive.
     """
     if wave_size < 1:
         raise ValueError("a wave needs at least one request")
-    first = (archive.read().agg(F.max(id_column)).first()[0] or 0) + 1
+    first = ((archive.read() if known_ids is None else known_ids).agg(F.max(id_column)).first()[0] or 0) + 1
     numbered = number_rows(requests.withColumn("first_id", F.lit(first)), ["first_id"], order)
     new_id = (F.col("first_id") + F.col("row_index")).alias(id_column)
     numbered = materialize(numbered.select(new_id, *requests.columns), "numbered-requests")
@@ -184,8 +186,10 @@ def fetch_lists(
     return _archived_near(made, archive, "response_id")
 
 
-def fetch_listing_pages(inputs: Inputs, urls: DataFrame, read: ListingReader, wave_size: int = WAVE_SIZE) -> DataFrame:
+def fetch_listing_pages(
+    inputs: Inputs, urls: DataFrame, read: ListingReader, wave_size: int = WAVE_SIZE, known_ids: DataFrame | None = None
+) -> DataFrame:
     """Fetch search addresses into the inputs' `listing_pages` folder, failures included; return the new rows."""
     archive = Archive.open(inputs, "listing_pages")
-    made = archive_in_waves(urls.select("url"), ["url"], "fetch_id", read, archive, wave_size)
+    made = archive_in_waves(urls.select("url"), ["url"], "fetch_id", read, archive, wave_size, known_ids)
     return _archived_near(made, archive, "fetch_id")

@@ -25,6 +25,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir)["listing_pages"]
 
 
+def _latest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.latest_pages(_sheet(spark, data_dir), _pages(spark, data_dir))
+
+
 def rating_report_contains(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the diamond rating of each hotel whose name occurs in its first result card."""
     return export_ratings(_sheet(spark, data_dir), _pages(spark, data_dir), output_folder(spark, output), "contains")
@@ -42,7 +46,7 @@ def location_lookup_urls(spark: SparkSession, data_dir: str, site: ListingSite =
 
 def listing_fetch_plan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each search address once, and whether it needs fetching: because it never was, only failed, or has gone stale."""
-    return listings.search_status(_sheet(spark, data_dir), _pages(spark, data_dir), run_date)
+    return listings.search_status(_sheet(spark, data_dir), listings.fetch_log(_pages(spark, data_dir)), run_date)
 
 
 def listing_card_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,19 +61,20 @@ def listing_card_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four similarity scores of every pair of names that the fuzzy rule compares."""
-    pairs = listings.compared_names(_sheet(spark, data_dir), _pages(spark, data_dir))
+    pairs = listings.compared_names(_sheet(spark, data_dir), _latest_pages(spark, data_dir))
     return listings.score_pairs(pairs, "name", "card_name")
 
 
 def listing_match_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far matching got for every location, and where the substring rule and the fuzzy rule disagree."""
-    matches = listings.match_locations(listings.distinct_locations(_sheet(spark, data_dir)), _pages(spark, data_dir))
+    locations = listings.distinct_locations(_sheet(spark, data_dir))
+    matches = listings.match_locations(locations, _latest_pages(spark, data_dir))
     return matches.select(*LOCATION, "fetch_id", "status", "best_score", "contains_match", "fuzzy_match")
 
 
 def listing_best_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's best match among all cards of its page, which recovers hotels that are not listed first."""
-    return listings.best_cards(listings.distinct_locations(_sheet(spark, data_dir)), _pages(spark, data_dir))
+    return listings.best_cards(listings.distinct_locations(_sheet(spark, data_dir)), _latest_pages(spark, data_dir))
 
 
 def rating_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
