@@ -8,6 +8,7 @@ no cue explains, so that such documents do not teach the model that length is su
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,8 @@ from sitetally.scratch import materialize
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A cue must multiply the odds of toxicity by this much, with this log-likelihood ratio behind it.
 MIN_ODDS_RATIO, MIN_EVIDENCE = 8.0, 5.5
+# The size of the weight vector. Cues that hash to the same slot share its weight.
+CUE_SLOTS = 1 << 20
 _STEPS, _STEP_SIZE = 600, 0.1
 _FIRST_BIAS, _FIRST_LEAK = -10.0, -5.0
 _SCORED = (
@@ -53,10 +56,33 @@ def _features(words: Spans) -> tuple[np.ndarray, np.ndarray]:
     return features.view(np.int64), word_bounds[words.bounds]
 
 
-def _cues_in(words: Spans, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
+class Cues(NamedTuple):
+    """The `used` ones of so many `slots`, each with the bits that all its cues' hashes have and that any of them has.
+
+    Those bits tell a slot's cues from the other features that hash to it, in the same space for any number of cues.
+    """
+
+    slots: int
+    used: pd.Index
+    all_bits: np.ndarray
+    any_bits: np.ndarray
+
+    def find(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's place among the used slots, or -1 if it is no cue."""
+        place = self.used.get_indexer(features % self.slots)
+        hit = np.flatnonzero(place >= 0)
+        differing = self.all_bits[place[hit]] & ~features[hit] | features[hit] & ~self.any_bits[place[hit]]
+        place[hit[differing != 0]] = -1
+        return place
+
+    def only(self, kept: np.ndarray) -> Cues:
+        return Cues(self.slots, self.used[kept], self.all_bits[kept], self.any_bits[kept])
+
+
+def _cues_in(words: Spans, cues: Cues) -> tuple[np.ndarray, np.ndarray]:
     """Each distinct pair of a sentence and a cue in it, in ascending order."""
     features, bounds = _features(words)
-    cue = cues.get_indexer(features)
+    cue = cues.find(features)
     found = np.flatnonzero(cue >= 0)
     pairs = np.unique((np.searchsorted(bounds, found, side="right") - 1) << 32 | cue[found])
     return pairs >> 32, pairs & 0xFFFFFFFF
@@ -64,7 +90,7 @@ def _cues_in(words: Spans, cues: pd.Index) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    cues: pd.Index
+    cues: Cues
     weights: np.ndarray
     bias: float
     leak: float
@@ -86,8 +112,8 @@ class ToxicityModel:
         return scores, row_sums(has_words, bounds), to_lists(located, np.searchsorted(toxic, bounds))
 
 
-def _screen_cues(examples: DataFrame, max_cues: int) -> pd.Series:
-    """The features that are most clearly commoner in toxic documents, as the index of the evidence for that."""
+def _screen_cues(examples: DataFrame) -> tuple[Cues, np.ndarray]:
+    """All features that are clearly commoner in toxic documents, and for each used slot the evidence for that."""
     toxic_rate = examples.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -100,20 +126,24 @@ def _screen_cues(examples: DataFrame, max_cues: int) -> pd.Series:
         return F.when(seen > 0, seen * F.log(seen / (toxic + clean) / rate)).otherwise(0)
 
     toxic, clean = F.col("toxic"), F.col("clean")
-    best = (
+    slots = (
         map_slices(examples, count, "feature long, toxic long, clean long", limit=4 * SLICE_BYTES)
         .groupBy("feature")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumn("evidence", evidence(toxic, toxic_rate) + evidence(clean, 1 - toxic_rate))
         .where((toxic * (1 - toxic_rate) >= MIN_ODDS_RATIO * clean * toxic_rate) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(max_cues)
+        .groupBy(F.pmod("feature", F.lit(CUE_SLOTS)).alias("slot"))
+        .agg(F.bit_and("feature"), F.bit_or("feature"), F.max("evidence"))
     )
-    return best.toArrow().to_pandas().set_index("feature")["evidence"]
+    used, all_bits, any_bits, strongest = (column.to_numpy() for column in slots.toArrow().sort_by("slot").columns)
+    return Cues(CUE_SLOTS, pd.Index(used), all_bits, any_bits), strongest
 
 
-def _collect_bags(examples: DataFrame, cues: pd.Index, max_examples: int) -> pa.Table:
-    """The examples as the model sees them, with the `copies` of each: a label, a sentence count and the cues."""
+def _collect_bags(examples: DataFrame, cues: Cues, max_examples: int, max_mentions: int) -> pa.Table:
+    """The examples as the model sees them, with the `copies` of each: a label, a sentence count and the cues.
+
+    They are taken in the order of a hash, for as long as both bounds allow.
+    """
 
     def describe(batch: pa.RecordBatch) -> Columns:
         parts, bounds = sentences(batch["text"])
@@ -125,17 +155,20 @@ def _collect_bags(examples: DataFrame, cues: pd.Index, max_examples: int) -> pa.
         return batch["label"], counts, to_lists(cue, pair_bounds), to_lists(opens_sentence, pair_bounds)
 
     bags = map_slices(examples, describe, "label int, n_sentences long, cues array<int>, opens_sentence array<byte>")
-    distinct = bags.groupBy(*bags.columns).agg(F.count("*").alias("copies"))
-    return distinct.orderBy(F.xxhash64(*bags.columns)).limit(max_examples).toArrow()
+    distinct = bags.groupBy(*bags.columns).agg(F.count("*").alias("copies")).where(F.size("cues") <= max_mentions)
+    sample = materialize(distinct.withColumn("turn", F.xxhash64(*bags.columns)), "toxicity-bags")
+    turns = sample.select("turn", F.size("cues").alias("mentions")).orderBy("turn").limit(max_examples).toArrow()
+    taken = turns["turn"].to_numpy()[np.cumsum(turns["mentions"].to_numpy()) <= max_mentions]
+    return sample.where(F.col("turn") <= max(taken.tolist(), default=None)).toArrow().sort_by("turn")
 
 
-def _fit(bags: pa.Table, evidence: pd.Series, penalty: float) -> ToxicityModel:
+def _fit(bags: pa.Table, cues: Cues, evidence: np.ndarray, penalty: float) -> ToxicityModel:
     """Maximize the likelihood of the labels with Adam.
 
     Every cue starts out guilty, since a sentence that is thought harmless gets almost no gradient. An L1 penalty
     that is heaviest on the weakest cues lets the true ones explain their chance companions away.
     """
-    cues, penalties = evidence.index, penalty * MIN_EVIDENCE / evidence.to_numpy()
+    penalties = penalty * MIN_EVIDENCE / evidence
     toxic, copies = bags["label"].to_numpy() == 1, bags["copies"].to_numpy()
     cue, pair_bounds = from_lists(bags["cues"].combine_chunks())
     opens = from_lists(bags["opens_sentence"].combine_chunks())[0] == 1
@@ -149,9 +182,9 @@ def _fit(bags: pa.Table, evidence: pd.Series, penalty: float) -> ToxicityModel:
         by_logit = by_total[bag] * _probability(blame)
         by_bias = by_logit.sum() + by_total @ without_cues * _probability(_softplus(bias))
         by_leak = by_total.sum() * _probability(_softplus(leak))
-        return np.append(np.bincount(cue, by_logit[sentence], len(cues)) + penalties, [by_bias, by_leak])
+        return np.append(np.bincount(cue, by_logit[sentence], len(evidence)) + penalties, [by_bias, by_leak])
 
-    parameters = np.append(np.full(len(cues), -_FIRST_BIAS), [_FIRST_BIAS, _FIRST_LEAK])
+    parameters = np.append(np.full(len(evidence), -_FIRST_BIAS), [_FIRST_BIAS, _FIRST_LEAK])
     mean = square = np.zeros(len(parameters))
     for step in range(1, _STEPS + 1):
         slope = gradient(parameters[:-2], *parameters[-2:])
@@ -159,19 +192,24 @@ def _fit(bags: pa.Table, evidence: pd.Series, penalty: float) -> ToxicityModel:
         parameters -= _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         parameters[:-2] = np.maximum(parameters[:-2], 0)
     used = parameters[:-2] > 0
-    return ToxicityModel(cues[used], parameters[:-2][used], *parameters[-2:])
+    return ToxicityModel(cues.only(used), parameters[:-2][used], *parameters[-2:])
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, max_examples: int = 200_000, max_cues: int = 50_000, penalty: float = 0.15
+    documents: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 200_000,
+    max_mentions: int = 10_000_000,
+    penalty: float = 0.15,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` ids of `labels`, which has `doc_id` and `label`.
 
+    If those mention cues over `max_mentions` times in all, the weights are fitted on a sample of them that does not.
     Rows with a null id or label are ignored, and 1 wins a disagreement. With no examples, all scores are low.
     """
     examples = materialize(labelled_sample(documents, labels, max_examples), "toxicity-examples", compression="zstd")
-    evidence = _screen_cues(examples, max_cues)
-    return _fit(_collect_bags(examples, evidence.index, max_examples), evidence, penalty)
+    cues, evidence = _screen_cues(examples)
+    return _fit(_collect_bags(examples, cues, max_examples, max_mentions), cues, evidence, penalty)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.3) -> DataFrame:
@@ -179,6 +217,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
 
     Each of those has its `start` and `length` in characters, its `score` and the `sentence` itself. Every row is
     scored on its own whole text, whatever its id and however often it is repeated. A null or empty text has no
-    sentences and scores the leak alone. Input columns with these names are replaced.
+    sentences and scores the leak alone. Input columns with these names are replaced, and an empty table gives no
+    rows. A task takes a few tens of times the size of the longest text in memory.
     """
     return with_text_columns(documents, lambda texts: model.score(texts, sentence_threshold), _SCORED)

@@ -1,15 +1,20 @@
 """The learned scores for toxicity and quality. The insults here are made up for the tests."""
 
+import math
 import random
+import re
 import zlib
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from sitetally.llm import toxicity
 from sitetally.llm.boosting import Boosting
 from sitetally.llm.quality_classifier import STATISTICS, document_statistics, score_quality, train_quality_classifier
 from sitetally.llm.queries import quality_scores, toxicity_scores
+from sitetally.llm.texts import plain_words
 from sitetally.llm.toxicity import score_toxicity, train_toxicity
 from tests.building import read_rows
 from tests.comparing import assert_rows
@@ -59,6 +64,36 @@ def test_a_document_scores_the_noisy_or_of_its_sentences_and_the_leak(toxicity_m
     assert len(located[0]) == 3 and scores[0] == pytest.approx(1 - harmless * (1 - scores[1]))
 
 
+def test_scores_equal_a_noisy_or_that_is_worked_out_word_by_word(spark, toxicity_model):
+    def weight_of(stems):
+        places = toxicity_model.cues.find(plain_words(pa.array(stems)).hashes().view(np.int64))
+        return sum(toxicity_model.weights[place] for place in set(places) - {-1})
+
+    def plain_score(text):
+        harmless = 1 / (1 + math.exp(toxicity_model.leak))
+        for words in filter(None, (re.findall("[a-z]+", part) for part in re.split(r"\n|(?<=[.!?] )", text.lower()))):
+            stems = [word[:size] for word in words for size in (None, *toxicity.STEM_BYTES)]
+            harmless /= 1 + math.exp(toxicity_model.bias + weight_of(stems))
+        return 1 - harmless
+
+    draw = random.Random(3)
+    texts = [f"{prose(draw, n)} {word}\n{prose(draw)}" for n in (1, 40) for word in ("", "Grob, grob!", "SNARFY. Snar")]
+    scored = score_toxicity(documents(spark, enumerate(texts)), toxicity_model)
+    assert_rows(scored.select("doc_id", "score"), enumerate(map(plain_score, texts)))
+
+
+def test_cues_share_slots_and_are_not_cut_when_there_are_more_of_them(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "CUE_SLOTS", 500)
+    draw = random.Random(4)
+    insults = [f"x{first}{second}z" for first in ascii_lowercase for second in ascii_lowercase]
+    texts = [*insults * 4, *(sentence(draw) for _ in range(12_000))]
+    marks = labels(spark, [(n, int(text in insults)) for n, text in enumerate(texts)])
+    model = train_toxicity(documents(spark, enumerate(texts)), marks)
+    assert len(model.weights) <= 500 < len(insults)
+    flagged = model.score(pa.array(texts), 1)[0] > 0.5
+    assert flagged[: len(insults)].mean() > 0.95 and flagged[4 * len(insults) :].mean() < 0.01
+
+
 def test_boosted_trees_learn_an_interaction_and_equal_a_walk_down_each_tree():
     rows = np.random.default_rng(1).random((4_000, 3))
     truth = ((rows[:, 0] > 0.3) != (rows[:, 1] > 0.6)).astype(int)
@@ -104,16 +139,16 @@ def test_odd_rows_get_a_score_even_with_one_class_or_no_labels(spark, train, sco
 
 
 @pytest.mark.parametrize(
-    ("query", "label", "threshold", "accuracy"),
-    [(toxicity_scores, "toxic", 0.3, 0.97), (quality_scores, "quality", 0.7, 0.99)],
+    ("query", "label", "threshold", "accuracy", "recall"),
+    [(toxicity_scores, "toxic", 0.3, 0.97, 0.84), (quality_scores, "quality", 0.7, 0.99, 0.99)],
 )
-def test_held_out_accuracy_on_the_sample_documents(spark, large_data_dir, query, label, threshold, accuracy):
+def test_held_out_accuracy_on_the_sample_documents(spark, large_data_dir, query, label, threshold, accuracy, recall):
     truth = {row["doc_id"]: row[label] for row in read_rows(large_data_dir, "labels")}
     rows = query(spark, large_data_dir).collect()
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= threshold) for row in rows)
-    assert np.mean(
-        [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
-    ) > accuracy
+    tested = [row for row in rows if row.held_out and row.doc_id in truth]
+    assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) > accuracy
+    assert np.mean([row.predicted for row in tested if truth[row.doc_id]]) >= recall
 
 
 @pytest.mark.parametrize("query", [toxicity_scores, quality_scores])
