@@ -7,26 +7,29 @@ word be scored once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, from_binary, portions, ranges, row_sums, to_binary
-from sitetally.llm.documents import hash_fraction, valid_text
+from sitetally.llm.documents import unboxed, valid_text
 from sitetally.llm.lattice import Lattice, Pieces
 from sitetally.llm.tasks import SLICE_BYTES, Columns, map_slices, once_per_worker, slices, summed, with_text_columns
 from sitetally.llm.texts import SPACE, Spans, plain_words
+from sitetally.operators.numbering import number_rows
 from sitetally.operators.rows import spread
 from sitetally.scratch import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
+# So many languages are trained, broadcast and scored at a time. Each further group takes another pass over the texts.
+GROUP_LANGUAGES = 256
 SMOOTHING = 0.01
 # Bytes of words times languages in one lattice.
 _LATTICE_CELLS = 1 << 18
@@ -46,7 +49,7 @@ def _distinct_words(words: Spans) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_probabilities` has a row for each piece and a column for each language."""
+    """One group of languages. `log_probabilities` has a row for each piece and a column for each language."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -63,23 +66,21 @@ class LanguageModel:
             by_word[:, portion] = lattice.log_likelihoods(self.log_probabilities).T
         return np.column_stack([row_sums(language[codes], words.bounds, float) for language in by_word])
 
-    def predict(self, texts: pa.Array) -> Columns:
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+    def likeliest(self, texts: pa.Array) -> Columns:
+        """The best language, its joint log-probability, and that of all together. Without a letter, no language."""
         joint = self.log_likelihoods(texts) + self.log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
-        best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
-        return pa.array([*self.languages, UNDETERMINED]).take(best), posterior * has_letter
+        best = pa.array(self.languages).take(pa.array(joint.argmax(axis=1), mask=~has_letter))
+        return best, joint.max(axis=1), np.logaddexp.reduce(joint, axis=1)
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
     def count(batch: pa.RecordBatch) -> Columns:
         words = plain_words(batch["text"])
         distinct, codes = _distinct_words(words)
-        language = np.repeat(batch["language"].to_numpy(), np.diff(words.bounds))
-        pairs, counts = np.unique(codes * MAX_LANGUAGES + language, return_counts=True)
-        return pairs % MAX_LANGUAGES, distinct.take(pairs // MAX_LANGUAGES), counts
+        language, weight = (batch[name].to_numpy().repeat(np.diff(words.bounds)) for name in ("language", "weight"))
+        pair, pairs = pd.factorize(codes << 32 | language)
+        return pairs & 0xFFFFFFFF, distinct.take(pairs >> 32), np.bincount(pair, weight).astype(np.int64)
 
     counts = map_slices(examples, count, "language long, word binary, count long", limit=_TEXT_BYTES)
     totals = spread(counts, "language", "word").groupBy("language", "word").agg(F.sum("count").alias("count"))
@@ -104,40 +105,72 @@ def _expected_counts(words: DataFrame, pieces: Pieces, log_probabilities: np.nda
     return counts
 
 
+def _language_groups(known: DataFrame, examples_per_language: int) -> Iterator[list[Row]]:
+    """All languages in groups, each `lang` with its `log_prior` and the `last_hash` of the texts in its sample."""
+    texts = known.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count("*").alias("copies"))
+    in_sample = F.col("row_index") < examples_per_language
+    ranked = number_rows(materialize(texts, "language-texts"), ["lang"], ["hash"]).groupBy("lang")
+    languages = ranked.agg(F.sum("copies").alias("size"), F.max(F.when(in_sample, F.col("hash"))).alias("last_hash"))
+    languages = materialize(languages, "languages")
+    remaining = languages.withColumn("log_prior", F.log(F.col("size") / languages.agg(F.sum("size")).first()[0]))
+    while group := remaining.orderBy("lang").limit(GROUP_LANGUAGES).collect():
+        yield group
+        remaining = remaining.where(F.col("lang") > group[-1].lang)
+
+
+def _train_group(known: DataFrame, group: list[Row], pieces: Pieces, max_weight: int, rounds: int) -> LanguageModel:
+    names = [row.lang for row in group]
+    language = (F.array_position(F.lit(names), F.col("lang")) - 1).cast("int")
+    last_hash = F.get(F.lit([row.last_hash for row in group]), language)
+    sample = known.where(F.col("lang").isin(names) & (F.xxhash64("text") <= last_hash))
+    weight = F.least(F.count("*"), F.lit(max_weight)).alias("weight")
+    words = _word_counts(sample.groupBy(language.alias("language"), valid_text()).agg(weight))
+    log_probabilities = np.full((len(pieces), len(names)), -np.log(len(pieces)))
+    for _ in range(rounds):
+        counts = _expected_counts(words, pieces, log_probabilities) + SMOOTHING
+        log_probabilities = np.log(counts / counts.sum(axis=0))
+    return LanguageModel(tuple(names), np.array([row.log_prior for row in group]), pieces, log_probabilities)
+
+
 def train_language_id(
     examples: DataFrame, vocabulary_path: str, examples_per_language: int = 5_000, rounds: int = 3
-) -> LanguageModel:
-    """Fit the piece probabilities of each `lang` to its `text`s by `rounds` of expectation-maximization.
+) -> list[Broadcast[LanguageModel]]:
+    """Fit the piece probabilities of each `lang`, of any number, to its `text`s by expectation-maximization.
 
-    `vocabulary_path` is a SentencePiece model. A language with more than `examples_per_language` rows is fitted on
-    about that many, chosen by a hash of the text; the priors count all rows. Rows with a null in either column are
-    ignored, and repeated rows count as often as they occur.
+    `vocabulary_path` is a SentencePiece model. A language is fitted on the `examples_per_language` distinct texts
+    with the smallest hashes, or on all if it has fewer. Each weighs as much as its copies, but no more than the whole
+    sample; the priors count all rows. Rows with a null in either column are ignored.
     """
-    known = examples.select("lang", "text").dropna()
-    sizes = dict(known.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values, so it is not a column of language codes")
+    known = examples.select(F.col("lang").cast("string"), "text").dropna()
     pieces = Pieces.from_sentencepiece(vocabulary_path)
-    log_probabilities = np.full((len(pieces), len(sizes)), -np.log(len(pieces)))
-    if sizes:
-        language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
-        share = F.lit([examples_per_language / size for size in sizes.values()])[language]
-        sample = known.where(hash_fraction("text") < share)
-        words = _word_counts(sample.select(language.alias("language"), valid_text()))
-        for _ in range(rounds):
-            counts = _expected_counts(words, pieces, log_probabilities) + SMOOTHING
-            log_probabilities = np.log(counts / counts.sum(axis=0))
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(tuple(sizes), log_priors, pieces, log_probabilities)
-
-
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    return [
+        once_per_worker(examples.sparkSession, _train_group(known, group, pieces, examples_per_language, rounds))
+        for group in _language_groups(known, examples_per_language)
+    ]
+
+
+def _with_better_guess(rows: DataFrame, group: Broadcast[LanguageModel]) -> DataFrame:
+    """Replace each row's `guess` and its `best` joint log-probability if a group beats it, and add to its `total`."""
+    schema = "own_guess string, own_best double, own_total double"
+    scored = with_text_columns(rows, lambda texts: group.value.likeliest(texts), schema, _TEXT_BYTES)
+    guess = F.when(F.col("own_best") > F.col("best"), F.col("own_guess")).otherwise(F.col("guess"))
+    total = F.greatest("total", "own_total") + F.log1p(F.exp(-F.abs(F.col("total") - F.col("own_total"))))
+    updated = scored.withColumns({"guess": guess, "best": F.greatest("best", "own_best"), "total": total})
+    return updated.select(*rows.columns)
+
+
+def identify_language(documents: DataFrame, model: Sequence[Broadcast[LanguageModel]]) -> DataFrame:
     """Add the likeliest language, `lang_pred`, and its posterior probability, `score`, in place of such columns.
 
     Every row is judged on its own whole text, whatever its id and however often it is repeated. A text that is null
-    or has no letter, like any text if nothing was learned, gets UNDETERMINED and 0. A tie goes to the first code.
+    or has no letter, like any text if nothing was learned, gets UNDETERMINED and 0. A tie goes to the first code, and
+    an empty table gives no rows. A task takes a few tens of times the size of the longest text in memory.
     """
-    shared = once_per_worker(documents.sparkSession, model)
-    return with_text_columns(
-        documents, lambda texts: shared.value.predict(texts), "lang_pred string, score double", _TEXT_BYTES
-    )
+    impossible = F.lit(-np.inf)
+    rows = documents.select(F.struct("*").alias("row"), valid_text())
+    rows = rows.withColumns({"guess": F.lit(None).cast("string"), "best": impossible, "total": impossible})
+    for number, group in enumerate(model):
+        # Stored in between, so that a task needs only one group.
+        rows = _with_better_guess(materialize(rows, "language-guesses") if number else rows, group)
+    score = F.when(F.col("guess").isNull(), 0.0).otherwise(F.exp(F.col("best") - F.col("total")))
+    return unboxed(rows, lang_pred=F.coalesce("guess", F.lit(UNDETERMINED)), score=score)

@@ -1,6 +1,7 @@
 """Sums over all segmentations, and the languages that they tell apart."""
 
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sitetally.llm import language_id
 from sitetally.llm.arrays import from_binary
 from sitetally.llm.language_id import identify_language, train_language_id
 from sitetally.llm.lattice import Lattice, Pieces
@@ -15,7 +17,7 @@ from sitetally.llm.queries import LANGUAGE_VOCABULARY, language_predictions
 from sitetally.llm.tokens import vocabulary_path
 from tests.building import read_rows
 from tests.comparing import assert_rows
-from tests.llm.corpus import documents, prose, very_long_text, with_columns_named
+from tests.llm.corpus import documents, prose, very_long_text, with_columns_named, write_tables
 
 PIECES = Pieces(piece.encode() for piece in ("aa", "ab", "aab", "ba", "abab", "é", "aé"))
 LOG_PROBABILITIES = np.log(np.random.default_rng(1).random((len(PIECES), 2)))
@@ -51,7 +53,8 @@ def test_odd_rows_have_defined_results(spark):
     examples = [*(("aa", prose(draw)) for _ in range(40)), ("bb", unspaced(500)), (None, "zzz"), ("cc", None)]
     examples = spark.createDataFrame(examples, "lang string, text string")
     model = train_language_id(examples, vocabulary_path(LANGUAGE_VOCABULARY), examples_per_language=10, rounds=2)
-    assert model.languages == ("aa", "bb") and np.exp(model.log_probabilities).sum(axis=0) == pytest.approx(1)
+    (group,) = (shared.value for shared in model)
+    assert group.languages == ("aa", "bb") and np.exp(group.log_probabilities).sum(axis=0) == pytest.approx(1)
 
     expected = [(1, very_long_text(), "aa"), (None, unspaced(50_000), "bb"), (2, "BADE", "aa"), (2, "BADE", "aa")]
     expected += [(3, "ba" * 3_000, "aa"), *((4, text, "und") for text in (None, "", " \n", "12 + 3 … 🏕"))]
@@ -63,6 +66,42 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(identify_language(documents(spark, [(1, "text")]), untrained), [(1, "text", "und", 0.0)])
 
 
+def posterior(text, groups):
+    """The likeliest language and its probability, by the forward algorithm on each word in plain Python."""
+    joint = {}
+    for group in groups:
+        probabilities = dict(zip(group.pieces.pieces, np.exp(group.log_probabilities)))
+        total = np.exp(group.log_priors)
+        for word in (f" {word}".encode() for word in text.lower().split()):
+            up_to = [1]
+            for end in range(1, len(word) + 1):
+                up_to.append(sum(up_to[start] * probabilities.get(word[start:end], 0) for start in range(end)))
+            total = total * up_to[-1]
+        joint |= zip(group.languages, total)
+    return max(joint, key=joint.get), max(joint.values()) / sum(joint.values())
+
+
+def test_groups_of_languages_give_one_posterior_a_tie_goes_to_the_first_and_copies_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "GROUP_LANGUAGES", 2)
+    english = ["the cat sat on the mat", "this is the house", "what is in the box", "it is on the table"]
+    examples = [*[("de", "das ist ein Haus")] * 20_000, *(("en", text) for text in english)]
+    examples += [("fr", "le chat est ici"), ("twin1", "ba de ki lo"), ("twin2", "ba de ki lo")]
+    examples = spark.createDataFrame(examples, "lang string, text string")
+    model = train_language_id(examples, vocabulary_path(LANGUAGE_VOCABULARY), examples_per_language=100, rounds=1)
+    texts = {"The cat is in the house": "en", "ein Haus": "de", "le chat est ici": "fr", "ba de ki lo ba ki": "twin1"}
+    expected = [(text, *posterior(text, [shared.value for shared in model])) for text in [*texts, "is"]]
+    assert len(model) == 3 and [row[1] for row in expected[:-1]] == list(texts.values())
+    assert_rows(identify_language(documents(spark, enumerate([*texts, "is"])), model).drop("doc_id"), expected)
+
+
+def test_six_hundred_languages_are_learned_and_held_out_rows_are_not(spark, tmp_path):
+    words = [chr(0x100 + n) + chr(0x4E00 + 7 * n) + chr(0xAC00 + 11 * n) for n in range(800)]
+    table = {"doc_id": range(800), "text": [f"{word} " * 50 for word in words], "lang": list(map(str, range(800)))}
+    rows = language_predictions(spark, write_tables(tmp_path, documents=pa.table(table))).collect()
+    learned = {n for n in range(800) if zlib.crc32(str(n).encode()) % 4 != 2}
+    assert len(learned) >= 600 and {row.doc_id for row in rows if row.lang_pred == str(row.doc_id)} == learned
+
+
 def test_held_out_accuracy_on_the_sample_documents(spark, data_dir):
     truth = {row["doc_id"]: row["lang"] for row in read_rows(data_dir, "documents")}
     rows = language_predictions(spark, data_dir).collect()
