@@ -1,10 +1,11 @@
 """Deleting from each document the blocks of lines that an earlier document already has.
 
-An *anchor* is a line that is long enough to count as a block, or the shortest run of lines that is. A document is
-paired with the first holder of each of its rare anchors, so there are no more pairs than anchors, and each pair
-is aligned by patience diff. A frequent anchor is boilerplate and says nothing about overlap; it is a common block
-as it stands, and goes without sending its first holder to millions of alignments. Shorter lines are counted singly
-as well: they pair no documents, but a frequent one is boilerplate too.
+A document is paired with the first holder of each of its rare lines, so there are no more pairs than lines. Each pair
+is aligned by patience diff, and the aligned blocks that are long enough go, even if single lines in them were edited.
+Short lines may each have another first holder, so the shortest runs of them that make a block are looked up too.
+
+A line or run that many documents have is boilerplate. It says nothing about which of them overlap, and goes as it
+stands, without its first holder being sent to millions of alignments.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, from_lists, mix, owners, portions, ranges, row_sums, salt, to_lists
 from sitetally.llm.documents import KEY, boxed, computed_once, document_key, unboxed, valid_text
-from sitetally.llm.patience import common_blocks
+from sitetally.llm.patience import common_lines
 from sitetally.llm.tasks import Columns, map_batches, map_slices
 from sitetally.llm.texts import filled_lines
 from sitetally.operators.joins import lookup
@@ -43,7 +45,7 @@ def _line_table(documents: DataFrame) -> DataFrame:
     return materialize(rows.dropDuplicates(list(KEY)), "lines")
 
 
-def _anchor_runs(sizes: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+def _shortest_runs(sizes: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
     """The shortest runs of `min_bytes` that start at each line and that end at each line, within one document."""
     before, document, line = bounds_of(sizes), owners(bounds), np.arange(len(sizes))
     end = np.searchsorted(before, before[:-1] + min_bytes)
@@ -53,104 +55,108 @@ def _anchor_runs(sizes: np.ndarray, bounds: np.ndarray, min_bytes: int) -> tuple
     return np.append(line[forward], start[backward]), np.append(end[forward], line[backward] + 1)
 
 
-def _anchors(lines: DataFrame, min_bytes: int) -> DataFrame:
-    """The places of all anchors, and of the single lines that are too `short` to be one."""
+def _runs(lines: DataFrame, min_bytes: int) -> DataFrame:
+    """The places of all single lines and `_shortest_runs`, with their `size` and whether each `is_new` in its text."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for whole in batches:
             for portion in portions(whole["sizes"].value_lengths().to_numpy(), _LINES_AT_ONCE):
                 batch = whole[portion]
                 (hashes, bounds), (sizes, _) = from_lists(batch["hashes"]), from_lists(batch["sizes"])
-                start, end = _anchor_runs(sizes, bounds, min_bytes)
-                short_lines = np.flatnonzero(sizes < min_bytes)
-                short = np.repeat([False, True], [len(start), len(short_lines)])
+                start, end = _shortest_runs(sizes, bounds, min_bytes)
+                short_lines, before = np.flatnonzero(sizes < min_bytes), bounds_of(sizes)
                 start, end = np.append(start, short_lines), np.append(end, short_lines + 1)
                 placed = mix(hashes.view(np.uint64)[ranges(start, end - start)] + salt(ranges(0, end - start)))
-                anchor, document = row_sums(placed, bounds_of(end - start), np.uint64), owners(bounds)[start]
+                run, document = row_sums(placed, bounds_of(end - start), np.uint64), owners(bounds)[start]
                 keys, first_line = batch.select(KEY).take(document).columns, bounds[document]
-                yield *keys, anchor, start - first_line, end - first_line, short
-
-    return map_batches(lines.drop("numbers"), find, f"{_KEY_TYPES}, anchor long, start int, end int, short boolean")
+                is_new = ~pd.Index(run + salt(document)).duplicated()
+                yield *keys, run, start - first_line, end - first_line, before[end] - before[start], is_new
 
+    schema = f"{_KEY_TYPES}, run long, start int, end int, size int, is_new boolean"
+    return map_batches(lines.drop("numbers"), find, schema)
 
-def _repeats(anchors: DataFrame, rare_up_to: int) -> DataFrame:
-    """Each place of an anchor outside its first holder, with its first place and its `occurrences` in the corpus.
 
-    A short line is among them only if it is frequent.
-    """
+def _repeats(runs: DataFrame) -> DataFrame:
+    """Each place of a run outside its first holder, with its first place and the number of its `holders`."""
     source = F.struct(
         *(F.col(own).alias(name) for own, name in zip(KEY, _SOURCE_KEY)),
         F.col("start").alias("source_start"),
         F.col("end").alias("source_end"),
     )
-    firsts = anchors.groupBy("anchor", "short").agg(F.count("*").alias("occurrences"), F.min(source).alias("source"))
-    repeated = F.col("occurrences") > F.when(F.col("short"), rare_up_to).otherwise(1)
-    firsts = firsts.where(repeated).select("anchor", "occurrences", "source.*")
+    firsts = runs.where("is_new").groupBy("run").agg(F.count("*").alias("holders"), F.min(source).alias("source"))
+    firsts = firsts.where(F.col("holders") > 1).select("run", "holders", "source.*")
     elsewhere = (F.col(KEY[0]) != F.col(_SOURCE_KEY[0])) | (F.col(KEY[1]) != F.col(_SOURCE_KEY[1]))
-    places = lookup(anchors.drop("short"), firsts, ["anchor"])
-    return materialize(places.where(elsewhere).drop("anchor"), "repeated-lines")
+    return materialize(lookup(runs.drop("is_new"), firsts, ["run"]).where(elsewhere).drop("run"), "repeated-lines")
 
 
-def _aligned_blocks(repeats: DataFrame, lines: DataFrame, min_bytes: int) -> DataFrame:
-    """The blocks of at least `min_bytes` that each document shares with the sources of its repeats."""
+def _aligned_lines(repeats: DataFrame, lines: DataFrame, min_bytes: int, max_gap: int) -> DataFrame:
+    """The `position` of each of the `common_lines` of a document and the sources of its repeats."""
+    long_run = F.when(F.col("size") >= min_bytes, F.array("start", "end", "source_start"))
     pairs = repeats.groupBy(*KEY, *_SOURCE_KEY).agg(
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
+        F.flatten(F.sort_array(F.collect_list(long_run))).alias("runs"),
+        F.sum("size").alias("shared_bytes"),
     )
 
     # Only the overlapping stretch travels, so a huge document that shares a line with each of many stays cheap.
     def stretch(values: str, side: str = "") -> Column:
         return F.slice(values, F.col(f"{side}start") + 1, F.col(f"{side}end") - F.col(f"{side}start"))
 
-    sources = lines.select(*KEY, "hashes").toDF(*_SOURCE_KEY, "hashes")
-    pairs = lookup(pairs, sources, _SOURCE_KEY).select(
-        *KEY, "start", "end", stretch("hashes", "source_").alias("earlier")
+    sources, places = lines.select(*KEY, "hashes").toDF(*_SOURCE_KEY, "hashes"), [*KEY, "start", "source_start", "runs"]
+    pairs = lookup(pairs.where(F.col("shared_bytes") >= min_bytes), sources, _SOURCE_KEY).select(
+        *places, "end", stretch("hashes", "source_").alias("earlier")
     )
     pairs = lookup(pairs, lines.drop("numbers"), KEY).select(
-        *KEY, "start", stretch("hashes").alias("later"), stretch("sizes").alias("sizes"), "earlier"
+        *places, stretch("hashes").alias("later"), "earlier", stretch("sizes").alias("sizes")
     )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            found = []
-            for *key, offset, later, sizes, earlier in zip(*(column.to_numpy(False) for column in batch.columns)):
-                for block in common_blocks(later.tolist(), earlier.tolist()):
-                    if sizes[block.start : block.stop].sum() >= min_bytes:
-                        found.append((*key, offset + block.start, offset + block.stop))
-            yield list(np.array(found, dtype=np.int64).reshape(-1, 4).T)
+            found, columns = [], batch.drop_columns(list(KEY)).columns
+            for start, source_start, runs, *sides in zip(*(column.to_numpy(False) for column in columns)):
+                shared = (runs.reshape(-1, 3) - [start, start, source_start]).tolist()
+                common = common_lines(*(side.tolist() for side in sides), shared, min_bytes, max_gap)
+                found.append([start + at for at in common])
+            yield *batch.select(KEY).columns, found
 
-    return map_batches(pairs, align, f"{_KEY_TYPES}, start int, end int")
+    aligned = map_batches(pairs, align, f"{_KEY_TYPES}, positions array<int>")
+    return aligned.select(*KEY, F.explode("positions").alias("position"))
 
 
-def repeated_lines(documents: DataFrame, min_block_bytes: int = 40, rare_up_to: int = 100) -> DataFrame:
+def repeated_lines(
+    documents: DataFrame, min_block_bytes: int = 40, max_gap: int = 1, boilerplate_documents: int = 100
+) -> DataFrame:
     """The KEY of each document that loses lines in `remove_repeated_blocks`, with its `removed_lines`."""
-    if min_block_bytes < 1:
-        raise ValueError("min_block_bytes must be at least 1")
+    if min_block_bytes < 1 or max_gap < 0:
+        raise ValueError("min_block_bytes must be at least 1, and max_gap at least 0")
     lines = _line_table(documents)
-    repeats = _repeats(_anchors(lines, min_block_bytes), rare_up_to)
-    rare = F.col("occurrences") <= rare_up_to
-    aligned = _aligned_blocks(repeats.where(rare), lines, min_block_bytes)
-    blocks = aligned.unionByName(repeats.where(~rare).select(*aligned.columns))
-    positions = blocks.select(*KEY, F.explode(F.sequence("start", F.col("end") - 1)).alias("position"))
-    positions = positions.groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("positions"))
+    repeats, is_boilerplate = _repeats(_runs(lines, min_block_bytes)), F.col("holders") > boilerplate_documents
+    aligned = _aligned_lines(repeats.where(~is_boilerplate), lines, min_block_bytes, max_gap)
+    boilerplate = repeats.where(is_boilerplate).select(*KEY, F.explode(F.sequence("start", F.col("end") - 1)))
+    positions = aligned.union(boilerplate).groupBy(*KEY).agg(F.sort_array(F.collect_set("position")).alias("positions"))
     numbers = F.col("numbers")
     removed = F.flatten(F.transform("positions", lambda at: F.sequence(numbers[at], numbers[at + 1] - 1)))
     return positions.join(lines, list(KEY)).select(*KEY, removed.alias("removed_lines"))
 
 
-def remove_repeated_blocks(documents: DataFrame, min_block_bytes: int = 40, rare_up_to: int = 100) -> DataFrame:
+def remove_repeated_blocks(
+    documents: DataFrame, min_block_bytes: int = 40, max_gap: int = 1, boilerplate_documents: int = 100
+) -> DataFrame:
     """Every row with its `text` less the blocks of an earlier document, and the numbers of its `removed_lines`.
 
-    A block is consecutive lines of at least `min_block_bytes` in all. Lines are compared without the white space
-    around them, blank lines do not interrupt a block, and a deleted line takes the blank ones after it along.
-    An anchor is rare if it occurs at most `rare_up_to` times. A line that occurs more often is a block by itself,
-    however short it is. Repeats within the first document stay.
+    A block is lines of at least `min_block_bytes` in all. Every block of consecutive lines that an earlier document
+    has goes. So does one that is aligned although up to `max_gap` lines at a time differ in it; those lines stay.
+    Lines are compared without the white space around them, blank lines do not interrupt a block, and a deleted line
+    takes the blank ones after it along. A line that over `boilerplate_documents` different documents have goes from
+    all but the first, however short it is. Repeats within one document stay, and count for nothing elsewhere.
 
     Earlier means a smaller `doc_id`; null ids come last, and a hash of the text orders rows that share an id. Rows
     with the same id and text are one document and all get the same result. A null text stays null, and a text can
-    become empty. Other columns stay as they are, but for one called `removed_lines`.
+    become empty. Other columns stay as they are, but for one called `removed_lines`, and an empty table gives no
+    rows. A task takes a few tens of times the size of the longest text in memory.
     """
-    removals = materialize(repeated_lines(documents, min_block_bytes, rare_up_to), "removed-lines")
+    removals = materialize(repeated_lines(documents, min_block_bytes, max_gap, boilerplate_documents), "removed-lines")
     text, removed, lines = F.col("row.text"), F.col("removed_lines"), F.col("lines")
     rows = lookup(boxed(documents), removals, KEY, "left")
     rows = computed_once(rows, ["row", "removed_lines"], lines=F.when(removed.isNotNull(), F.split(text, "\n")))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 Match = tuple[int, int]
+# How many lines past a moved run are aligned with it.
+_REACH = 8
 
 
 def _longest_rising(matches: list[Match]) -> list[Match]:
@@ -58,21 +60,42 @@ def patience_diff(left: Sequence[int], right: Sequence[int]) -> list[Match]:
     return sorted(matches)
 
 
-def common_blocks(later: Sequence[int], earlier: Sequence[int]) -> Iterator[range]:
-    """The stretches of `later` that the alignment pairs with consecutive lines of `earlier`, each grown to its ends.
+def aligned_blocks(later: Sequence[int], earlier: Sequence[int], max_gap: int) -> Iterator[list[int]]:
+    """The positions in `later` that the diff aligns, in blocks where at most `max_gap` lines in a row differ."""
+    block: list[int] = []
+    previous = 0, 0
+    for match in patience_diff(later, earlier):
+        if block and max(match[0] - previous[0], match[1] - previous[1]) > max_gap + 1:
+            yield block
+            block = []
+        block.append(match[0])
+        previous = match
+    if block:
+        yield block
 
-    A line that the diff leaves over because it was moved or repeated is paired with its first place in `earlier`.
+
+def common_lines(
+    later: Sequence[int],
+    earlier: Sequence[int],
+    sizes: Sequence[int],
+    shared_runs: Iterable[tuple[int, int, int]],
+    min_size: int,
+    max_gap: int,
+) -> set[int]:
+    """The positions in `later` of the `aligned_blocks` whose lines' `sizes` add up to `min_size`.
+
+    One alignment cannot hold blocks that were moved or repeated. So wherever one of the `shared_runs`, given by its
+    start and end in `later` and its start in `earlier`, is left over, the two sides are diffed again from there.
     """
-    aligned = dict(patience_diff(later, earlier))
-    first_place = {line: position for position, line in reversed(list(enumerate(earlier)))}
-    end = 0
-    for at, line in enumerate(later):
-        if at < end or line not in first_place:
-            continue
-        shift = aligned.get(at, first_place[line]) - at
-        start, end = at, at + 1
-        while min(start, start + shift) > 0 and later[start - 1] == earlier[start - 1 + shift]:
-            start -= 1
-        while end < min(len(later), len(earlier) - shift) and later[end] == earlier[end + shift]:
-            end += 1
-        yield range(start, end)
+    common: set[int] = set()
+
+    def align(start: int, end: int, other: Sequence[int]) -> None:
+        for block in aligned_blocks(later[start:end], other, max_gap):
+            if sum(sizes[start + at] for at in block) >= min_size:
+                common.update(start + at for at in block)
+
+    align(0, len(later), earlier)
+    for start, end, other_start in shared_runs:
+        if not common.issuperset(range(start, end)):
+            align(start, end + _REACH, earlier[other_start : other_start + end - start + _REACH])
+    return common

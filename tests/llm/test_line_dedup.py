@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sitetally.llm import patience
 from sitetally.llm.line_dedup import remove_repeated_blocks
-from sitetally.llm.patience import common_blocks, patience_diff
+from sitetally.llm.patience import aligned_blocks, common_lines, patience_diff
 from sitetally.llm.queries import deduplicated_lines
 from tests.building import read_rows
 from tests.comparing import assert_rows
@@ -28,14 +29,23 @@ def test_matches_rise_and_blocks_are_common_and_cover_every_shared_line(later, e
     matches = patience_diff(later, earlier)
     assert all(later[i] == earlier[j] for i, j in matches)
     assert all(one[0] < other[0] and one[1] < other[1] for one, other in zip(matches, matches[1:]))
-    blocks = list(common_blocks(later, earlier))
-    assert all(bytes(later[block.start : block.stop]) in bytes(earlier) for block in blocks)
-    assert {at for block in blocks for at in block} == {at for at, line in enumerate(later) if line in earlier}
+    assert all(bytes(later[block[0] : block[-1] + 1]) in bytes(earlier) for block in aligned_blocks(later, earlier, 0))
+    shared = [(at, at + 1, earlier.index(line)) for at, line in enumerate(later) if line in earlier]
+    assert common_lines(later, earlier, [1] * len(later), shared, 1, 1) == {at for at, _, _ in shared}
 
 
-def without_earlier_runs(texts, min_bytes=40, rare_up_to=100):
-    """Each text less every frequent line, and every run of lines that is long enough, that any earlier text has."""
-    counts = Counter(line.strip() for text in texts for line in text.split("\n"))
+def test_only_what_the_diff_aligns_is_common(monkeypatch):
+    moved_and_edited = "DEFxxab.cyyG", "ab,cDEFzzG", [1] * 12, [(0, 3, 4), (5, 7, 0)], 3
+    assert common_lines(*moved_and_edited, max_gap=1) == {0, 1, 2, 5, 6, 8}
+    assert common_lines(*moved_and_edited, max_gap=0) == {0, 1, 2}
+    monkeypatch.setattr(patience, "patience_diff", lambda *_: [])
+    assert common_lines(*moved_and_edited, max_gap=1) == set()
+
+
+def without_earlier_runs(texts, min_bytes=40, boilerplate_documents=100):
+    """Each text less every boilerplate line, and every run of lines that is long enough, that any earlier text has."""
+    holders = Counter(line for text in texts for line in set(map(str.strip, text.split("\n"))))
+    boilerplate = {(line,) for line, count in holders.items() if count > boilerplate_documents}
     seen = set()
     for text in texts:
         lines, runs, removed = text.split("\n"), set(), set()
@@ -43,15 +53,15 @@ def without_earlier_runs(texts, min_bytes=40, rare_up_to=100):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_bytes + 1, len(filled)) + 1):
                 run = tuple(lines[at].strip() for at in filled[start:end])
-                if len("".join(run).encode()) >= min_bytes or (len(run) == 1 and counts[run[0]] > rare_up_to):
+                if len("".join(run).encode()) >= min_bytes or run in boilerplate:
                     runs.add(run)
                     removed.update(range(filled[start], [*filled, len(lines)][end]) if run in seen else ())
         seen |= runs
         yield "\n".join(line for at, line in enumerate(lines) if at not in removed), sorted(removed)
 
 
-@pytest.mark.parametrize("rare_up_to", [1, 12, 10_000])
-def test_shared_moved_and_repeated_blocks_go_however_many_documents_have_them(spark, rare_up_to):
+@pytest.mark.parametrize("holders", [1, 12, 10_000])
+def test_shared_moved_and_repeated_blocks_go_however_many_documents_have_them(spark, holders):
     draw = random.Random(1)
     passages = [prose(draw, 3), sentence(draw, 15), "Home\nAbout us\n\nOur shops\nTerms of sale\nContact form", "Yes."]
     passages += [f"Part {n}\n  {sentence(draw, 12)} \r\n\nEnd {n}" for n in range(25)]
@@ -59,8 +69,8 @@ def test_shared_moved_and_repeated_blocks_go_however_many_documents_have_them(sp
         "\n".join(draw.choice([sentence(draw), *draw.choices(passages[: draw.choice([4, 99])], k=2)]) for _ in range(6))
         for _ in range(80)
     ]
-    cleaned = remove_repeated_blocks(documents(spark, enumerate(texts)), rare_up_to=rare_up_to)
-    expected = without_earlier_runs(texts, rare_up_to=rare_up_to)
+    cleaned = remove_repeated_blocks(documents(spark, enumerate(texts)), max_gap=0, boilerplate_documents=holders)
+    expected = without_earlier_runs(texts, boilerplate_documents=holders)
     assert_rows(cleaned, [(doc_id, *result) for doc_id, result in enumerate(expected)])
 
 
@@ -74,6 +84,13 @@ def test_a_short_line_between_own_lines_goes_once_it_is_frequent(spark):
     )
 
 
+def test_an_edited_block_of_short_lines_goes_and_repeats_in_one_document_delete_nothing_elsewhere(spark):
+    menu = "Home\nAbout us\nOur shops\n{}\nTerms of sale\nContact form"
+    texts = [menu.format("Cart (0)"), menu.format("Cart (3)"), "Home\nOur shops", "}\n" * 500, "if (late) {\nrun();\n}"]
+    cleaned = remove_repeated_blocks(documents(spark, enumerate(texts)))
+    assert_rows(cleaned.select("doc_id", "text"), enumerate([texts[0], "Cart (3)", *texts[2:]]))
+
+
 def test_odd_rows_have_defined_results(spark):
     block, long = prose(random.Random(2), 2), very_long_text()
     rows = [(1, block), (1, block), (1, "Other text."), (None, f"Mine.\n{block}"), (2, block), (2, block)]
@@ -86,5 +103,14 @@ def test_odd_rows_have_defined_results(spark):
 
 def test_the_query_matches_brute_force_on_the_sample_documents(spark, data_dir):
     ids, texts = zip(*sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents")))
-    expected = [(doc_id, text, len(removed)) for doc_id, (text, removed) in zip(ids, without_earlier_runs(texts))]
-    assert_rows(deduplicated_lines(spark, data_dir), expected)
+    rows, exact = documents(spark, zip(ids, texts)), dict(zip(ids, without_earlier_runs(texts)))
+    assert_rows(remove_repeated_blocks(rows, max_gap=0), [(doc_id, *result) for doc_id, result in exact.items()])
+
+    # The query also aligns across edits, which can only take further short lines of earlier documents.
+    cleaned, seen = {row.doc_id: row for row in deduplicated_lines(spark, data_dir).collect()}, set()
+    for doc_id, text in zip(ids, texts):
+        kept, kept_exactly = (Counter(left.split("\n")) for left in (cleaned[doc_id].text, exact[doc_id][0]))
+        further = kept_exactly - kept
+        assert kept <= kept_exactly and all(line.strip() in seen and len(line.strip()) < 40 for line in further)
+        assert cleaned[doc_id].n_removed_lines == len(exact[doc_id][1]) + further.total()
+        seen.update(map(str.strip, text.split("\n")))
