@@ -1,13 +1,14 @@
 """Latent semantic analysis of passages, by a randomized SVD (Halko, Martinsson and Tropp, 2011) on the executors.
 
-A passage is two adjacent blocks of BLOCK_WORDS words, so passages overlap by half. Words are hashed into
-TERM_BUCKETS terms, which bounds every array that is fetched or broadcast.
+A passage is two adjacent blocks of BLOCK_WORDS words, so passages overlap by half. A short passage is two adjacent
+half blocks. Words are hashed into TERM_BUCKETS terms, which bounds every array that is fetched or broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import bounds_of, owners, ranges, row_sets
 from sitetally.llm.tasks import slices, summed
-from sitetally.llm.texts import plain_words
+from sitetally.llm.texts import search_terms
 
 TERM_BUCKETS = 1 << 18
-BLOCK_WORDS = 16
+HALF_WORDS = 8
+BLOCK_WORDS = 2 * HALF_WORDS
 OVERSAMPLING, POWER_ITERATIONS = 8, 2
 _PADDING = TERM_BUCKETS
 _BLOCKS_AT_ONCE = 512
@@ -32,27 +34,34 @@ class Passages:
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        words = plain_words(texts)
+        words = search_terms(texts)
         self.words, self.word_bounds = words.hashes(), words.bounds
         counts = np.diff(words.bounds)
         blocks = np.maximum(-(-counts // BLOCK_WORDS), 2) * (counts > 0)
         block_bounds, passages = bounds_of(blocks), np.maximum(blocks - 1, 0)
-        terms = np.full(block_bounds[-1] * BLOCK_WORDS, _PADDING)
+        terms = np.full(block_bounds[-1] * BLOCK_WORDS, _PADDING, dtype=np.int32)
         terms[ranges(block_bounds[:-1] * BLOCK_WORDS, counts)] = self.words % TERM_BUCKETS
-        self.terms = np.sort(terms.reshape(-1, BLOCK_WORDS))
-        self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = _PADDING
+        self.terms = terms.reshape(-1, BLOCK_WORDS)
+        term, place = np.divmod(np.sort(self.terms * BLOCK_WORDS + np.arange(BLOCK_WORDS, dtype=np.int32)), BLOCK_WORDS)
+        block, repeat = np.nonzero(term[:, 1:] == term[:, :-1])
+        self.terms[block, place[block, repeat + 1]] = _PADDING
         self.text, self.first_block = owners(bounds_of(passages)), ranges(block_bounds[:-1], passages)
-        self.first_word = ranges(0, passages) * BLOCK_WORDS
+        self.first_word, self.half_bounds = ranges(0, passages) * BLOCK_WORDS, 2 * block_bounds
 
-    def times(self, row_of_term: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """For each passage, the sum of its words' rows of a matrix."""
-        rows = row_of_term[self.terms].T
-        blocks = np.empty((len(self.terms), matrix.shape[1]), dtype=matrix.dtype)
-        for start in range(0, len(blocks), _BLOCKS_AT_ONCE):
+    def half_sums(self, row_of_term: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """For each half block, the sum of its words' rows of a matrix."""
+        rows = row_of_term[self.terms].reshape(-1, HALF_WORDS).T
+        halves = np.empty((rows.shape[1], matrix.shape[1]), dtype=matrix.dtype)
+        for start in range(0, len(halves), _BLOCKS_AT_ONCE):
             part = slice(start, start + _BLOCKS_AT_ONCE)
-            blocks[part] = matrix.take(rows[0, part], axis=0)
+            halves[part] = matrix.take(rows[0, part], axis=0)
             for word in rows[1:, part]:
-                blocks[part] += matrix.take(word, axis=0)
+                halves[part] += matrix.take(word, axis=0)
+        return halves
+
+    def sums(self, halves: np.ndarray) -> np.ndarray:
+        """For each passage, the sum of its `half_sums`."""
+        blocks = halves[::2] + halves[1::2]
         return (blocks[:-1] + blocks[1:])[self.first_block]
 
     def transposed_times(self, row_of_term: np.ndarray, vectors: np.ndarray, rows: int) -> np.ndarray:
@@ -64,6 +73,18 @@ class Passages:
         return np.column_stack([np.bincount(row, np.repeat(column, BLOCK_WORDS), rows) for column in blocks.T])
 
 
+class Embedded(NamedTuple):
+    """Passages as `vectors` of some `lengths`, which are never zero, each with its `text` and `first_word`."""
+
+    vectors: np.ndarray
+    lengths: np.ndarray
+    text: np.ndarray
+    first_word: np.ndarray
+
+    def only(self, kept: np.ndarray) -> Embedded:
+        return Embedded(*(column[kept] for column in self))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Each term's row of `vectors`: its singular vectors times its IDF, over the singular values.
@@ -75,11 +96,17 @@ class LatentSpace:
     vectors: np.ndarray
     singular_values: np.ndarray
 
-    def embed(self, passages: Passages) -> np.ndarray:
-        """A unit vector for each passage, or zero if it has none of the terms."""
-        vectors = passages.times(self.row_of_term, self.vectors)
-        vectors /= np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-12)[:, None]
-        return vectors
+    def embed(self, passages: Passages) -> Iterator[Embedded]:
+        """The passages, and then the short passages. One without any of the terms is zero."""
+
+        def embedded(vectors: np.ndarray, text: np.ndarray, first_word: np.ndarray) -> Embedded:
+            return Embedded(vectors, np.sqrt(np.einsum("ij,ij->i", vectors, vectors) + 1e-12), text, first_word)
+
+        halves, bounds = passages.half_sums(self.row_of_term, self.vectors), passages.half_bounds
+        yield embedded(passages.sums(halves), passages.text, passages.first_word)
+        pairs, first_word = halves[:-1] + halves[1:], ranges(0, np.diff(bounds)) * HALF_WORDS
+        pairs[first_word[1:] == 0] = 0
+        yield embedded(pairs, owners(bounds)[:-1], first_word[:-1])
 
 
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -88,7 +115,7 @@ def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(TERM_BUCKETS + 1, dtype=np.int64)
         for batch in slices(batches, "text"):
-            words = plain_words(batch["text"])
+            words = search_terms(batch["text"])
             np.add.at(counts, row_sets((words.hashes() % TERM_BUCKETS).astype(np.int32), words.bounds)[0], 1)
             counts[-1] += len(batch)
         return counts
@@ -115,7 +142,7 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank:
             for batch in slices(batches, "text"):
                 passages = Passages(batch["text"])
                 scale = batch["weight"].to_numpy()[passages.text] / _squared_norms(passages, row_of_term, row_idf)
-                projected = passages.times(row_of_term, weighted) * scale[:, None]
+                projected = passages.sums(passages.half_sums(row_of_term, weighted)) * scale[:, None]
                 product += passages.transposed_times(row_of_term, projected, len(weighted))
             return product * row_idf
 

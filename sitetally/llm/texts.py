@@ -13,6 +13,12 @@ from sitetally.llm.arrays import GOLDEN, bounds_of, from_binary, mix, ranges, ro
 
 NEWLINE, SPACE = ord("\n"), ord(" ")
 _WORD_BYTES = 8
+# A term ends after each Chinese or Japanese character, and in Thai, Lao, Tibetan, Myanmar and Khmer after every
+# letter whose code is a multiple of four. The full-width punctuation marks end one too.
+_IDEOGRAPH = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_ALPHABETS = (*range(0x0E00, 0x10A0), *range(0x1780, 0x1800))
+_CLOSING_LETTER = f"[{''.join(chr(code) for code in _ALPHABETS if code % 4 == 0)}]"
+_WIDE_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(_WORD_BYTES + 1)], dtype=np.uint64)
 
 
@@ -94,6 +100,16 @@ def plain_words(texts: pa.Array) -> Spans:
     return runs(data, bounds, inside)
 
 
+def search_terms(texts: pa.Array) -> Spans:
+    """`plain_words`, with the scripts that are written without spaces cut into terms of about a word's weight."""
+    data = from_binary(texts, np.uint8)[0]
+    # All those characters have a leading byte from 0xE0 up, and none has that of the common punctuation.
+    if (data[data >= 0xE0] != 0xE2).any():
+        for pattern, spaced in ((_IDEOGRAPH, r" \0 "), (_CLOSING_LETTER, r"\0 "), (_WIDE_PUNCTUATION, " ")):
+            texts = pc.replace_substring_regex(texts, pattern, spaced)
+    return plain_words(texts)
+
+
 def filled_lines(texts: pa.Array) -> tuple[Spans, np.ndarray, np.ndarray]:
     """The lines that are not blank, trimmed; their numbers among all lines of their text; and how many those are."""
     split = pc.split_pattern(texts, "\n")

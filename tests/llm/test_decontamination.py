@@ -1,6 +1,7 @@
 """The latent space, and the search for benchmark items. The items here are made up for the tests."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -14,6 +15,7 @@ from sitetally.llm.decontamination import (
     LeakSearch,
     find_leaks,
     flag_contaminated,
+    item_coverage,
     lcs_length,
     word_masks,
 )
@@ -94,6 +96,25 @@ def test_every_copy_and_rewording_of_any_length_is_found_in_a_full_benchmark_blo
         expected.append((n, n, (len(item) - len(replaced)) / len(item)))
     leaks = find_leaks(documents(spark, enumerate(texts)), spark.createDataFrame(rows, "item_id long, text string"))
     assert_rows(leaks.select("doc_id", "item_id", "lcs_share"), expected)
+    retrieved = Counter(len(items[leak.item_id]) for leak in leaks.dropna(subset="cosine").collect())
+    assert min(retrieved[length] for length in lengths) >= 0.9 * 800 / len(lengths), retrieved
+
+
+def test_short_items_and_items_in_scripts_without_spaces_are_found(spark):
+    items = [
+        "Who wrote the song about Lake Tivo?",
+        "问题：世界上最长的河流是哪一条，它流经多少个国家？答案：尼罗河，它一共流经十一个国家。",
+        "แม่น้ำที่ยาวที่สุดในโลกคือแม่น้ำอะไรและไหลผ่านกี่ประเทศคำตอบคือแม่น้ำไนล์ซึ่งไหลผ่านสิบเอ็ดประเทศ",
+        "?!",
+    ]
+    texts = [f"{prose(random.Random(1))} {items[0].upper()} Me.", f"下面是练习{items[1]}请复习", f"คำถาม{items[2]}ขอบคุณ"]
+    texts += [items[1].replace("一共", "总计").replace("，", " "), "Who wrote the song about the Lake Tivo?"]
+    texts += ["世界上有很多国家，每一条河流都有自己的问题和答案。", "ประเทศไทยมีแม่น้ำหลายสายที่ไหลผ่านเมืองใหญ่"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_rows(leaks.select("doc_id", "item_id"), [(0, 0), (1, 1), (2, 2), (3, 1)])
+    searched = item_coverage(benchmark).select("item_id", "searched")
+    assert_rows(searched, enumerate(["word_for_word", "loosely", "loosely", "not_at_all"]))
 
 
 def index_without_cosines(items, answers):
@@ -154,8 +175,8 @@ def test_a_loose_match_counts_only_with_the_answer(spark):
 def test_odd_rows_and_odd_items_have_defined_results(spark):
     item = sentence(random.Random(4), 25)
     items = [(None, item), (None, item), (2, None), (3, ""), (4, "x")]
-    leaking = [(1, item), (1, item), (None, f"See: {item}"), (2, f"{very_long_text()} {item}")]
-    clean = [(1, "Another text."), *enumerate(ODD_TEXTS, 10)]
+    leaking = [(1, item), (1, item), (None, f"See: {item}"), (2, f"{very_long_text()} {item}"), (3, "x")]
+    clean = [(1, "Another text."), *((n, text) for n, text in enumerate(ODD_TEXTS, 10) if text != "x")]
     rows = with_columns_named(documents(spark, leaking + clean), "items", "row", "contaminated")
     flagged = flag_contaminated(rows, spark.createDataFrame(items, "item_id long, text string"))
     assert_rows(
