@@ -79,7 +79,8 @@ def scan_licenses(documents: DataFrame, signatures: Sequence[Signature] = SIGNAT
     priority; of two with the same place and priority, the earlier signature stands.
 
     Every row is scanned in its whole text, whatever its id and however often it is repeated. A null text is empty,
-    and with no licence the score is 0. Input columns with these four names are replaced.
+    and with no licence the score is 0. Input columns with these four names are replaced, and an empty table gives
+    no rows. A task takes a few tens of times the size of the longest text in memory.
     """
     rows = documents.select(F.struct("*").alias("row"), valid_text())
     lowered = F.translate("text", _UPPER_CASE, _UPPER_CASE.lower())

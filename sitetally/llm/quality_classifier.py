@@ -100,6 +100,7 @@ def score_quality(documents: DataFrame, model: Forest) -> DataFrame:
     """Add the quality `score` from 0 to 1, in place of any column of that name.
 
     Every row is scored on its own whole text, whatever its id and however often it is repeated. A null text is
-    empty, and an empty one is scored with all its statistics at 0.
+    empty, and an empty one is scored with all its statistics at 0. An empty table gives no rows. A task takes a
+    few tens of times the size of the longest text in memory.
     """
     return with_text_columns(documents, lambda texts: [model.predict(document_statistics(texts))], "score double")

@@ -127,7 +127,8 @@ def build_ledger(documents: DataFrame) -> DataFrame:
 
     Words are what stands between ASCII white space, and lines count only if they hold a word. Each row is measured
     on its own whole text, whatever its id and however often it is repeated. A null text is empty: it measures 0
-    and fails only `too_few_words`. Input columns with the ledger's names are replaced.
+    and fails only `too_few_words`. Input columns with the ledger's names are replaced, and an empty table gives no
+    rows. A task takes a few tens of times the size of the longest text in memory.
     """
     rows = documents.select(F.struct("*").alias("row"), valid_text().alias("text"))
     words, counted = F.col("words"), ["row", "text", "n_words", "word_chars"]

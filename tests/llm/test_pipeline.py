@@ -8,7 +8,17 @@ import pytest
 import corpus_pipeline
 from sitetally.llm import queries
 from sitetally.scratch import materialize
-from tests.llm.corpus import ODD_TEXTS, as_table, prose, sentence, with_columns_named, write_tables
+from tests.comparing import assert_rows
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    as_table,
+    documents,
+    prose,
+    sentence,
+    very_long_text,
+    with_columns_named,
+    write_tables,
+)
 from tests.llm.test_packing import assert_packed
 
 
@@ -48,6 +58,19 @@ def test_each_stage_takes_out_its_own_cases_and_keeps_the_columns(spark, tmp_pat
     )
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_each_later_stage_alone_takes_the_odd_rows_that_the_first_would_remove(spark, tmp_path, name, stage):
+    repeated = (2, "Written twice over.")
+    rows = [(1, very_long_text()), (None, "Without an id."), *enumerate(ODD_TEXTS, 10), repeated, repeated]
+    folder = write_tables(tmp_path, benchmark=pa.table({"item_id": [1], "text": ["An item that no text contains"]}))
+    names = ["row", "removed_lines", "doc_order", "start", "component_id"]
+    result = stage(spark, with_columns_named(documents(spark, rows), *names), folder)
+    if name == "packing":
+        assert_packed(result.collect(), rows, 2048, 1)
+    else:
+        assert_rows(result, [(*row, *names) for row in (rows[:-1] if name == "near_duplicates" else rows)])
+
+
 @pytest.mark.parametrize(
     "query",
     [
