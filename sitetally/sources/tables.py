@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 # A partition whose rows lie in more versions than this is rewritten as one.
 MAX_VERSIONS = 32
+_IN_SCOPE = "in scope"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Release 0.2 kept a row with this column set in a partition that had lost all its rows.
 _PLACEHOLDER = "_placeholder"
@@ -147,7 +148,7 @@ def _of_one_table(rows: DataFrame) -> DataFrame:
 def replace_in_all(tables: Sequence[Table], rows: DataFrame, scope: DataFrame) -> None:
     """`Table.replace` for several tables of one shape, in as many Spark jobs as for one.
 
-    `rows` and `scope` have a TABLE_NUMBER, which is a place in `tables`. Each table changes atomically, one after the other.
+    `rows` and `scope` have a TABLE_NUMBER, which is a place in `tables`. Each table changes atomically, in turn.
     """
     shape = tables[0]
     change = _Change(shape, [table.current() for table in tables])
@@ -155,13 +156,19 @@ def replace_in_all(tables: Sequence[Table], rows: DataFrame, scope: DataFrame) -
     if not nearby:
         change.write(rows)
         return
+
+    def stored_rows(partitions: Collection[_Partition], in_scope: bool) -> DataFrame:
+        # Not a semi-join, which Spark would carry out separately for each table.
+        keys = scope.distinct().withColumn(_IN_SCOPE, F.lit(True))
+        marked = join_on_values(change.stored(partitions), keys, scope.columns, "left")
+        return marked.where(F.col(_IN_SCOPE).isNotNull() == in_scope).drop(_IN_SCOPE)
+
     compared = [TABLE_NUMBER, *(name for name in shape.schema.names if name not in shape.stamps)]
-    stored = join_on_values(change.stored(nearby), scope, scope.columns, "left_semi").select(*compared)
+    stored = stored_rows(nearby, in_scope=True).select(*compared)
     stale = change.stored_partitions_of(stored.exceptAll(rows.select(*compared)))
     written = [join_on_values(rows.where(~change.is_in(stale)), stored, compared, "left_anti")]
     if stale:
-        neighbours = join_on_values(change.stored(stale), scope, scope.columns, "left_anti")
-        written += [rows.where(change.is_in(stale)), neighbours]
+        written += [rows.where(change.is_in(stale)), stored_rows(stale, in_scope=False)]
     change.write(stack(written), stale)
 
 
