@@ -14,7 +14,7 @@ from heapq import nlargest
 from itertools import chain, groupby, pairwise
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import SECONDS_PER_DAY
@@ -38,19 +38,21 @@ def since_per_client(needs: DataFrame, start: Column, reached: Reached) -> Colum
     """A filter that keeps each `client_id`'s rows from the least `start` that it has in `needs`.
 
     The clients that start earliest are named, in tiers whose lag shrinks fourfold from one to the next, and only
-    their rows are read that far back. All others share the bound of the first client that is not named.
+    their rows are read that far back. If there are too many to name, the others share the earliest start among them.
     """
     starts = needs.groupBy("client_id").agg(F.min(start).alias("start")).dropna()
     earliest = starts.orderBy("start").limit(MAX_LAGGARDS + 1).collect()
     if not earliest:
         return F.lit(False)
-    first, shared = earliest[0].start, earliest[-1].start
+    first, last = earliest[0].start, earliest[-1].start
 
-    def tier_of(lag: int) -> int:
-        return min((((shared - first) // lag).bit_length() - 1) // 2, MAX_TIERS - 1)
+    def tier_of(client: Row) -> int:
+        return sum((last - client.start) * 4**tier <= last - first for tier in range(1, MAX_TIERS))
 
-    conditions = [reached(shared)]
-    for _, tier in groupby((row for row in earliest if row.start < shared), lambda row: tier_of(shared - row.start)):
+    conditions = []
+    if len(earliest) > MAX_LAGGARDS:
+        conditions, earliest = [reached(last)], [client for client in earliest if client.start < last]
+    for _, tier in groupby(earliest, tier_of):
         clients, own_starts = zip(*tier)
         is_named = F.expr(f"client_id IN ({', '.join(f'{client}L' for client in clients)})")
         conditions.append(is_named & reached(own_starts[0]))
