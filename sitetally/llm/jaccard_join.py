@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import owners
-from sitetally.llm.documents import KEY, attach, boxed, document_key, valid_text
+from sitetally.llm.arrays import from_binary, owners, to_binary
+from sitetally.llm.documents import KEY, attach, boxed, document_key
 from sitetally.llm.jaccard_screen import Shingling, candidate_clusters, set_profiles
 from sitetally.llm.pigeonhole import Jaccard, merge_similar, verified_links
-from sitetally.llm.tasks import Columns, map_slices
+from sitetally.llm.tasks import Columns, map_slices, with_text_columns
 from sitetally.operators.components import connected_components
 from sitetally.operators.joins import lookup
 from sitetally.scratch import materialize
@@ -45,9 +45,15 @@ def _meeting(members: DataFrame, own_part: Column, parts_met: Column) -> DataFra
     return tiles.withColumns({"part": F.least("own_part", "met"), "other_part": F.greatest("own_part", "met")})
 
 
-def _with_texts(members: DataFrame, documents: DataFrame) -> DataFrame:
-    texts = attach(documents.select(*document_key(), "text"), members, KEY).withColumn("text", valid_text())
-    return texts.drop(*KEY).dropDuplicates(["cluster", "set_id"])
+def _with_sets(members: DataFrame, documents: DataFrame, shingling: Shingling) -> DataFrame:
+    """The members with their `shingles` in place of KEY. A text is shingled once, however many tiles it goes to."""
+    texts = attach(documents.select(*document_key(), "text"), members, KEY).drop(*KEY)
+    once = texts.dropDuplicates(["cluster", "set_id"])
+    return with_text_columns(once, lambda own: [to_binary(*shingling.sets(own))], "shingles binary").drop("text")
+
+
+def _sets_in(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return from_binary(rows["shingles"], np.uint64)
 
 
 def _join_tiles(tiles: DataFrame, shingling: Shingling) -> DataFrame:
@@ -57,10 +63,10 @@ def _join_tiles(tiles: DataFrame, shingling: Shingling) -> DataFrame:
         pivot = tile["pivot"][0].as_py()
         # The pivot gets the smallest label, which is the one that survives a merge.
         labels = (tile["root"].to_numpy() ^ pivot).view(np.uint64)
-        merged = merge_similar(*shingling.sets(tile["text"].combine_chunks()), labels, shingling.threshold)
+        merged = merge_similar(*_sets_in(tile), labels, shingling.threshold)
         return pa.table({"cluster": tile["cluster"], "set_id": tile["set_id"], "root": merged.view(np.int64) ^ pivot})
 
-    grouped = tiles.select(*_TILE, "set_id", "root", "pivot", "text").groupBy(*_TILE)
+    grouped = tiles.select(*_TILE, "set_id", "root", "pivot", "shingles").groupBy(*_TILE)
     return materialize(grouped.applyInArrow(join, "cluster long, set_id long, root long"), "tile-roots")
 
 
@@ -68,7 +74,7 @@ def _join_with_pivots(members: DataFrame, documents: DataFrame, shingling: Shing
     """Join each part of a cluster within itself and with the cluster's most typical set. Most have one part."""
     is_pivot = F.col("set_id") == F.col("pivot")
     parts = F.when(is_pivot, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(_hashed_part("parts")))
-    tiles = _with_texts(members, documents).withColumn("part", F.explode(parts))
+    tiles = _with_sets(members, documents, shingling).withColumn("part", F.explode(parts))
     return _join_tiles(tiles.withColumns({"other_part": F.col("part"), "root": F.col("set_id")}), shingling)
 
 
@@ -76,10 +82,11 @@ def _without_loners(members: DataFrame, shingling: Shingling) -> DataFrame:
     """Leave out the sets that have too many shingles of their own to reach the threshold within their cluster."""
 
     def explode(batch: pa.RecordBatch) -> Columns:
-        shingles, bounds = shingling.sets(batch["text"])
+        shingles, bounds = _sets_in(batch)
         return *batch.select(["cluster", "set_id"]).take(owners(bounds)).columns, shingles
 
-    held = map_slices(members.select("cluster", "set_id", "text"), explode, "cluster long, set_id long, shingle long")
+    sets = members.select("cluster", "set_id", "shingles")
+    held = map_slices(sets, explode, "cluster long, set_id long, shingle long", "shingles")
     holders = held.groupBy("cluster", "shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
     own = holders.where("holders = 1").groupBy("cluster", "set_id").agg(F.count("*").alias("own"))
     shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
@@ -89,7 +96,7 @@ def _without_loners(members: DataFrame, shingling: Shingling) -> DataFrame:
 
 def _join_across_parts(members: DataFrame, documents: DataFrame, shingling: Shingling, tile_shingles: int) -> DataFrame:
     """Finish the clusters of several parts: the sets not yet connected to the pivot still have to meet all others."""
-    members = materialize(_with_texts(members, documents), "large-clusters")
+    members = materialize(_with_sets(members, documents, shingling), "large-clusters")
     members = materialize(_without_loners(members, shingling), "large-clusters")
     loose = F.col("root") != F.col("pivot")
     grids = members.groupBy("cluster").agg(
@@ -192,7 +199,7 @@ def similar_pairs(
         tile = pa.concat_batches(list(batches))
         ids, parts, is_diagonal = tile["set_id"].to_numpy(), tile["own_part"].to_numpy(), key[1] == key[2]
         for one, partners, similarity in verified_links(
-            *shingling.sets(tile["text"]), shingling.threshold, lambda a, b: is_diagonal | (parts[a] != parts[b])
+            *_sets_in(tile), shingling.threshold, lambda a, b: is_diagonal | (parts[a] != parts[b])
         ):
             ends = np.minimum(ids[one], ids[partners]), np.maximum(ids[one], ids[partners])
             yield pa.record_batch([*ends, similarity], ["set_id", "other_set", "similarity"])
@@ -200,7 +207,8 @@ def similar_pairs(
     profiles = set_profiles(documents, shingling)
     sets = materialize(candidate_clusters(documents, profiles, shingling), "tile-members")
     grids = sets.groupBy("cluster").agg(_parts_for(tile_shingles // 2).alias("parts"))
-    tiles = _meeting(lookup(_with_texts(sets, documents), grids, ["cluster"]), _hashed_part("parts"), F.col("parts"))
+    members = lookup(_with_sets(sets, documents, shingling), grids, ["cluster"])
+    tiles = _meeting(members, _hashed_part("parts"), F.col("parts"))
     links = tiles.groupBy(*_TILE).applyInArrow(join, "set_id long, other_set long, similarity double").distinct()
 
     filled = profiles.where("n_shingles > 0")

@@ -101,6 +101,17 @@ def candidates(elements: np.ndarray, bounds: np.ndarray, threshold: Jaccard) ->
         yield prober[order[start]], np.flatnonzero(reached)
 
 
+def parity_sketches(elements: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """For each set, a row of 64-bit words in which each element flips one bit.
+
+    Two rows differ in no more bits than their sets do in elements, however much else the sets share.
+    """
+    sketches = np.zeros((len(bounds) - 1) * words, dtype=np.uint64)
+    word = owners(bounds) * words + ((elements >> 6) % words).view(np.int64)
+    np.bitwise_xor.at(sketches, word, np.uint64(1) << (elements & 63))
+    return sketches.reshape(-1, words)
+
+
 def verified_links(
     elements: np.ndarray, bounds: np.ndarray, threshold: Jaccard, matters: Callable[[int, np.ndarray], np.ndarray]
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,10 +124,14 @@ def verified_links(
     if len(hopeful) < 2:
         return
     indexed, held = elements[ranges(bounds[hopeful], sizes[hopeful])], np.zeros(len(distinct), dtype=bool)
+    typical = int(np.median(sizes[hopeful]))
+    sketches = parity_sketches(elements, bounds, threshold.most_differences(typical, typical) // 4 + 1)
     for probing, reached in candidates(indexed, bounds_of(sizes[hopeful]), threshold):
         one, others = hopeful[probing], hopeful[reached]
         others = others[(others != one) & (sizes[others] <= sizes[one]) & matters(one, others)]
         others = others[threshold.links(np.minimum(shared[one], shared[others]), sizes[one], sizes[others])]
+        flipped = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+        others = others[flipped <= threshold.most_differences(sizes[one], sizes[others])]
         if not len(others):
             continue
         own = codes[bounds[one] : bounds[one + 1]]

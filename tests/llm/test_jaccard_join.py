@@ -11,7 +11,7 @@ import pytest
 from sitetally.llm import jaccard_screen
 from sitetally.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from sitetally.llm.jaccard_screen import Shingling
-from sitetally.llm.pigeonhole import Jaccard, allocate, candidates, merge_similar
+from sitetally.llm.pigeonhole import Jaccard, allocate, candidates, merge_similar, parity_sketches
 from sitetally.llm.queries import near_duplicate_components
 from tests.building import read_rows
 from tests.comparing import assert_rows
@@ -71,6 +71,17 @@ def test_the_index_loses_no_pair_and_verification_adds_none(width, percent):
     assert merged.tolist() == smallest_reachable(len(texts), links)
 
 
+def test_sketches_never_overstate_a_difference_and_rule_out_nearly_all_variants_of_a_template():
+    draw, threshold = random.Random(9), Jaccard(85)
+    template = words(draw, 400)
+    texts = [" ".join(edited(draw, template, 14)) for _ in range(60)]
+    sets = [shingles(text, 4) for text in texts]
+    sketches = parity_sketches(*Shingling(4, threshold).sets(pa.array(texts)), words=17)
+    flipped = {(i, j): np.bitwise_count(sketches[i] ^ sketches[j]).sum() for i, j in combinations(range(60), 2)}
+    assert all(count <= len(sets[i] ^ sets[j]) for (i, j), count in flipped.items())
+    assert np.mean([count > threshold.most_differences(400, 400) for count in flipped.values()]) > 0.95
+
+
 def assert_groups(groups, texts, width, percent):
     sets = [shingles(text, width) for text in texts]
     labels = smallest_reachable(len(texts), all_links(sets, percent))
@@ -111,6 +122,14 @@ def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert_rows(kept, [(*row, *names) for row in staying])
 
 
+def test_null_ids_and_repeated_rows_are_in_their_groups_and_only_ids_name_them(spark):
+    draw = random.Random(7)
+    one, two = prose(draw), prose(draw)
+    rows = [(None, one), (5, f"{one} more"), (5, f"{one} more"), (None, two), (7, None), (7, "Another text")]
+    groups = near_duplicate_groups(documents(spark, rows)).drop("n_shingles")
+    assert_rows(groups, [(None, 5, 3), (5, 5, 3), (5, 5, 3), (None, None, 1), (7, 7, 1), (7, 7, 1)])
+
+
 def test_the_query_matches_brute_force_on_the_sample_documents(spark, data_dir):
     texts = [row["text"] for row in sorted(read_rows(data_dir, "documents"), key=lambda row: row["doc_id"])]
     assert_groups(near_duplicate_components(spark, data_dir), texts, 4, 85)
