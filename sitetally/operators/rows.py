@@ -44,10 +44,10 @@ def hash_bucket(keys: Sequence[str], buckets: int) -> Column:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; null where the rows lack one."""
-    present = set(rows.columns)
-    return rows.select(
-        *((F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema)
-    )
+    types = {field.name: field.dataType for field in rows.schema}
+    differing = (field for field in schema if types.get(field.name, field.dataType) != field.dataType)
+    casts = {field.name: F.col(field.name).cast(field.dataType) for field in differing}
+    return (rows.withColumns(casts) if casts else rows).to(schema.toNullable())
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.functions.measures import named
 from sitetally.operators.joins import lookup, stack
 from sitetally.operators.pulls import (
     REQUEST_COLUMNS,
@@ -39,49 +38,51 @@ PULL_COLUMNS = ("pull_id", *ASKED_COLUMNS, "tries", "failed_tries", "complete",
 
 def measure_tries(responses: DataFrame) -> DataFrame:
     """The MEASURED_COLUMNS of each response."""
-    return measure_responses(responses).withColumn("response_client_id", F.col("client_id")).select(*MEASURED_COLUMNS)
+    return measure_responses(responses).withColumn("response_client_id", F.col("client_id")).drop("http_status")
 
 
 def _flagged(tries: DataFrame) -> DataFrame:
-    flags = {"is_first": F.col("response_id") == F.col("first_id"), "is_page": F.coalesce("is_page", F.lit(False))}
-    return tries.select(*PULL_COLUMNS, *TRY_COLUMNS, *named(flags))
+    flags = ["response_id = first_id AS is_first", "coalesce(is_page, false) AS is_page"]
+    return tries.selectExpr(*PULL_COLUMNS, *TRY_COLUMNS, *flags)
 
 
 def _each_in_one_row(tries: DataFrame) -> DataFrame:
     """Gather each pull's tries in an array, which takes a single shuffle."""
-    is_search, walk, announced = F.col("feed") == SEARCH, F.col("walk"), F.col("announced")
-
-    def is_latest(one: Column, place: Column) -> Column:
-        return one["usable"] & ~F.get("all_tries", place + 1)["start_row"].eqNullSafe(one["start_row"])
-
-    def marked(one: Column, place: Column) -> Column:
-        is_visited = (one["start_row"] < walk["end_row"]) & ~F.array_contains(walk["passed"], one["start_row"])
-        counts = F.when(is_search, is_visited).otherwise(is_expected(one["start_row"], announced))
-        return one.withField("is_page", is_latest(one, place) & counts)
-
+    is_search, announced = F.col("feed") == SEARCH, F.col("announced")
+    is_latest = "one.usable AND NOT one.start_row <=> get(all_tries, at + 1).start_row"
     steps = """
         transform(latest, page -> (page.start_row, page.start_row + page.row_count AS end_row,
                                    0L AS page_count, page.row_count = 0 AS closed))"""
-    all_there = F.size("page_rows").eqNullSafe(expected_pages(announced))
-    verdict = {
-        "tries": F.size("all_tries").cast("bigint"),
-        "failed_tries": F.size(F.array_remove("all_tries.usable", True)).cast("bigint"),
-        "complete": F.when(is_search, walk["closed"]).otherwise(all_there),
-        "rows_received": F.expr("aggregate(page_rows, 0L, (so_far, more) -> so_far + more)"),
-    }
+    first_total = F.expr("get(filter(latest, page -> page.start_row = 0), 0).total")
+    all_there = F.size("pages").eqNullSafe(expected_pages(announced))
+
+    def marked(entry: Column) -> Column:
+        start_row = entry["one"]["start_row"]
+        is_visited = (start_row < F.col("walk.end_row")) & ~F.array_contains("walk.passed", start_row)
+        counts = F.when(is_search, is_visited).otherwise(is_expected(start_row, announced))
+        return entry.withField("is_page", entry["is_latest"] & counts)
+
     pulls = tries.groupBy("pull_id").agg(
-        F.min_by(F.struct(*ASKED_COLUMNS), "response_id").alias("request"),
-        F.min("response_id").alias("first_id"),
-        F.sort_array(F.collect_set(F.struct(*TRY_COLUMNS))).alias("all_tries"),
+        F.expr(f"min_by(struct({', '.join(ASKED_COLUMNS)}), response_id) AS request"),
+        F.expr("min(response_id) AS first_id"),
+        F.expr(f"sort_array(collect_set(struct({', '.join(TRY_COLUMNS)}))) AS all_tries"),
     )
-    first_total = F.expr("get(filter(latest, page -> page.start_row = 0), 0).total")
     return _flagged(
-        pulls.select("pull_id", "request.*", "first_id", "all_tries", F.filter("all_tries", is_latest).alias("latest"))
+        pulls.selectExpr("*", "request.*")
+        .withColumn("entries", F.expr(f"transform(all_tries, (one, at) -> (one AS one, {is_latest} AS is_latest))"))
+        .withColumn("latest", F.expr("filter(entries, entry -> entry.is_latest).one"))
         .withColumns({"walk": F.when(is_search, walk_through(steps, "0L")), "announced": first_total})
-        .withColumn("marked", F.transform("all_tries", marked))
-        .withColumn("page_rows", F.expr("filter(marked, one -> one.is_page).row_count"))
-        .withColumns(verdict)
-        .select(*PULL_COLUMNS, "first_id", F.inline_outer("marked"))
+        .withColumn("entries", F.transform("entries", marked))
+        .withColumn("pages", F.expr("filter(entries, entry -> entry.is_page).one"))
+        .withColumn("complete", F.when(is_search, F.col("walk.closed")).otherwise(all_there))
+        .selectExpr(
+            "*",
+            "bigint(size(all_tries)) AS tries",
+            "bigint(size(array_remove(all_tries.usable, true))) AS failed_tries",
+            "aggregate(pages, 0L, (so_far, page) -> so_far + page.row_count) AS rows_received",
+        )
+        .selectExpr(*PULL_COLUMNS, "first_id", "inline_outer(entries)")
+        .selectExpr("*", "one.*")
     )
 
 

@@ -18,7 +18,7 @@ from sitetally.operators.requests import search_requests
 from sitetally.operators.rows import stamp_lineage
 from sitetally.plans.fetching import WAVE_SIZE, fetch_requests, response_archive, unanswered
 from sitetally.plans.ledger import current_ledger
-from sitetally.plans.loading import daily_outcome, daily_pulls, failures
+from sitetally.plans.loading import ChosenPulls, daily_outcome, daily_pulls, failures
 from sitetally.plans.search_load import loaded_pages
 from sitetally.plans.store import SEARCH_REPORT_PREFIX, JobStore, Published, count_rows, in_table
 from sitetally.scratch import materialize
@@ -52,9 +52,10 @@ class SearchReport:
         return [*_DAY, "device"] if self.devices else list(_DAY)
 
 
-def _stage(report: SearchReport, pages: DataFrame, registry: DataFrame, run_date: date) -> DataFrame:
+def _stage(report: SearchReport, chosen: ChosenPulls, registry: DataFrame, run_date: date) -> DataFrame:
     keys = unique_column_names(report.dimensions, [*report.request_columns, *SEARCH_FIGURES, "body", "row"])
-    rows = materialize(stamp_lineage(clean_search_rows(pages, keys), run_date), "search-rows")
+    rows = stamp_lineage(clean_search_rows(chosen.bodies(*report.request_columns), keys), run_date)
+    rows = chosen.stage(rows, "search-rows")
     if "query" not in keys:
         return rows
     classes = classify_queries(distinct_queries(rows), registry).drop("brand_score")
@@ -85,8 +86,9 @@ def load_search_report(
     ledger = current_ledger(archive.inputs, output, SEARCH, report.name)
     fetch_requests(unanswered(requests, ledger.pulls()), archive, reader, retries, wave_size)
 
-    chosen = daily_pulls(entries, DAILY_ENTRY, ledger.catch_up(archive.inputs, SEARCH), run_date, report.devices)
-    staged = _stage(report, chosen.bodies(archive.read(), *report.request_columns), registry, run_date)
+    ledger.catch_up(archive.inputs, SEARCH)
+    chosen = daily_pulls(entries, DAILY_ENTRY, ledger, archive.inputs, run_date, report.devices)
+    staged = _stage(report, chosen, registry, run_date)
     table = store.table(report.name, staged.schema, "date")
     days = chosen.pulls.select(*DAILY_ENTRY, "date").distinct()
     table.replace(staged, days.select(*_DAY))

@@ -42,7 +42,7 @@ def _in_blocks(tries: DataFrame) -> DataFrame:
 def _judge_again(stored: DataFrame, new: DataFrame) -> DataFrame:
     touched = new.select("pull_id").distinct()
     earlier, untouched = (lookup(stored, touched, ["pull_id"], how) for how in ("left_semi", "left_anti"))
-    judged = judge_pulls(new.select(*MEASURED_COLUMNS).union(earlier.select(*MEASURED_COLUMNS)))
+    judged = judge_pulls(new.selectExpr(*MEASURED_COLUMNS).union(earlier.selectExpr(*MEASURED_COLUMNS)))
     return _in_blocks(judged).unionByName(untouched)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.pruning import pending_span, report_date_from, since_per_client
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
+from sitetally.parallel import run_together
 from sitetally.plans.ledger import PullLedger
 from sitetally.plans.store import COMPLETE, ERROR, advance_marks, error_rows
 from sitetally.scratch import materialize
+from sitetally.sources.inputs import Inputs
 
+_RESPONSE = ["pull_id", "response_id"]
 _PAGE = ("pull_id", "start_row", "row_count", "response_id", "response_client_id", "is_first", "is_page")
 
 
@@ -27,6 +31,8 @@ class ChosenPulls(NamedTuple):
 
     # Their `answers` in the ledger, with the columns that each pull was chosen with.
     answers: DataFrame
+    # The part of the archive that holds their pages.
+    responses: DataFrame
 
     @property
     def pulls(self) -> DataFrame:
@@ -38,26 +44,41 @@ class ChosenPulls(NamedTuple):
         """One row per page that has rows."""
         return self.answers.where("is_page AND row_count > 0")
 
-    def bodies(self, archive: DataFrame, *columns: str) -> DataFrame:
+    def bodies(self, *columns: str) -> DataFrame:
         """The given columns and the `body` of each page, as often as its response is stored.
 
-        Bodies are too large to group by, and every load keeps only the distinct rows in them anyway. Pull ids rise
-        with time, so the scan skips each client's files before its earliest chosen pull.
+        Bodies are too large to group by, and every load keeps only the distinct rows in them anyway.
         """
-        pull_id, needs = F.col("pull_id"), self.pages.selectExpr("response_client_id AS client_id", "pull_id")
-        nearby = archive.where(since_per_client(needs, pull_id, lambda lowest: pull_id >= lowest))
-        response = ["pull_id", "response_id"]
-        return nearby.select(*response, "body").join(self.pages, response).select(*columns, "body")
+        return self.responses.select(*_RESPONSE, "body").join(self.pages, _RESPONSE).select(*columns, "body")
 
+    def stage(self, rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
+        """Store rows that were made of the `bodies`. A page that has left the archive is an error, not an empty one."""
+        lost = self.pages.join(self.responses.select(*_RESPONSE), _RESPONSE, "left_anti").select("pull_id")
+        store = partial(materialize, rows, label, partition_by)
+        staged, lost_page = run_together(rows.sparkSession, [store, lost.first])
+        if lost_page:
+            raise LookupError(f"pages of pull {lost_page.pull_id} are no longer archived; restore or refetch them")
+        return staged
 
-def choose_pulls(candidates: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> ChosenPulls:
-    """Of some `answers` in a ledger, those of the pulls that `choose` returns when given one row for each."""
-    chosen = choose(candidates.where("is_first"))
-    return ChosenPulls(materialize(candidates.select(*_PAGE).join(chosen, "pull_id"), "chosen-pulls"))
+
+def choose_pulls(candidates: DataFrame, choose: Callable[[DataFrame], DataFrame], inputs: Inputs) -> ChosenPulls:
+    """Of some `answers` in a ledger, those of the pulls that `choose` returns when given one row for each.
+
+    Pull ids rise with time, so a scan of the archive can skip each client's rows before its earliest chosen pull.
+    """
+    answers = materialize(candidates.select(*_PAGE).join(choose(candidates.where("is_first")), "pull_id"), "chosen")
+    pull_id, needs = F.col("pull_id"), answers.where("is_page").selectExpr("response_client_id AS client_id", "pull_id")
+    is_near = since_per_client(needs, pull_id, lambda lowest: pull_id >= lowest)
+    return ChosenPulls(answers, inputs.or_empty("report_responses").where(is_near))
 
 
 def daily_pulls(
-    entries: DataFrame, keys: Sequence[str], ledger: PullLedger, run_date: date, devices: Sequence[str] = ()
+    entries: DataFrame,
+    keys: Sequence[str],
+    ledger: PullLedger,
+    inputs: Inputs,
+    run_date: date,
+    devices: Sequence[str] = (),
 ) -> ChosenPulls:
     """The latest complete pull for each entry, pending `date` and `device`, with the entry's columns.
 
@@ -75,7 +96,7 @@ def daily_pulls(
     is_wanted = F.col("device").isin(*devices) if devices else F.col("device").isNull()
     answers = ledger.answers().where(is_recent & is_wanted).selectExpr(*keys, "report_date AS date", "device", *_PAGE)
     pending = answers.join(entries, list(keys)).where(is_pending(F.col("date"), run_date))
-    return choose_pulls(pending, latest_until_first_gap)
+    return choose_pulls(pending, latest_until_first_gap, inputs)
 
 
 def daily_outcome(entries: DataFrame, days: DataFrame, counts: DataFrame, run_date: date) -> DataFrame:

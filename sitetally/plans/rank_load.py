@@ -76,7 +76,7 @@ def _targets(store: JobStore, entries: DataFrame, rows: DataFrame, columns: Mapp
     return Targets(store, listed_fields(entries, "sql_table_name"), rows, scope, TIME, as_stored, as_staged)
 
 
-def latest_pulls(due: DataFrame, ledger: PullLedger) -> ChosenPulls:
+def latest_pulls(due: DataFrame, ledger: PullLedger, inputs: Inputs) -> ChosenPulls:
     """The latest complete pull of each due entry that has one for its pending periods.
 
     A pull that asked only for the earlier of them serves if none asked for all. One that leaves out the first would
@@ -92,21 +92,22 @@ def latest_pulls(due: DataFrame, ledger: PullLedger) -> ChosenPulls:
         return complete.groupBy(*_ENTRY_CONTEXT).agg(pull_id)
 
     answers = ledger.answers().withColumn("asked", asked_periods()).drop(*REQUEST_DETAILS)
-    return choose_pulls(answers.join(due.withColumn("spec_fields", spec_fields()), list(RANK_ENTRY)), latest_of_entry)
+    candidates = answers.join(due.withColumn("spec_fields", spec_fields()), list(RANK_ENTRY))
+    return choose_pulls(candidates, latest_of_entry, inputs)
 
 
-def _stage(pages: DataFrame, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
+def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
     """The distinct typed rows. Those with a `reason` are not to be published, and keep their `element` as sent."""
     time = F.col(TIME)
     was_asked_for = time.between(F.col("first_day"), F.col("last_day"))
     reason = F.when(time.isNull(), "invalid_time").when(~was_asked_for, "out_of_range")
     rows = (
-        flatten_rank_pages(pages, columns)
+        flatten_rank_pages(chosen.bodies(*_PAGE_CONTEXT), columns)
         .withColumns({"reason": reason, "element": F.when(reason.isNotNull(), F.to_json("element"))})
         .drop("grain", "first_day", "last_day")
         .distinct()
     )
-    return materialize(stamp_lineage(rows, run_date), "rank-rows", partition_by="sql_table_name")
+    return chosen.stage(stamp_lineage(rows, run_date), "rank-rows", partition_by="sql_table_name")
 
 
 def _set_aside(staged: DataFrame, pulls: DataFrame, output: str) -> None:
@@ -139,8 +140,8 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     store = JobStore(spark, output, RANK)
     (entries, columns), ledger = run_together(spark, [read_entries, partial(current_ledger, inputs, output, RANK)])
     due = entries.where(F.col("status") == "due")
-    chosen = latest_pulls(due, ledger)
-    staged = _stage(chosen.bodies(inputs.or_empty("report_responses"), *_PAGE_CONTEXT), columns, run_date)
+    chosen = latest_pulls(due, ledger, inputs)
+    staged = _stage(chosen, columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
     targets, counts = _targets(store, entries, accepted, columns), count_rows(accepted, RANK_ENTRY, TIME)

@@ -31,7 +31,7 @@ def _unseen_pulls(answers: DataFrame, merged: DataFrame) -> DataFrame:
     )
 
 
-def _versions(complete: DataFrame) -> DataFrame:
+def _versions_to_write(complete: DataFrame) -> DataFrame:
     """Of each day's complete pulls: the first if the day is not `stored` yet, and the last if that `restates` it."""
     first = F.when(F.col("stored").isNull(), F.min("pull_id"))
     versions = F.create_map(F.lit(False), first, F.lit(True), F.nullif(F.max("pull_id"), first))
@@ -56,9 +56,9 @@ def merge_restatements(inputs: Inputs, output: str) -> Table:
     table = Table(inputs.spark, f"{output}/search_versions", StructType.fromDDL(_ROWS), "date")
     first_pages = Table(inputs.spark, f"{output}/search_first_pages", StructType.fromDDL(_PAGES), "date")
     merged = Log(inputs.spark, f"{output}/marks/search_versions", StructType.fromDDL(_VERSION))
-    chosen = choose_pulls(_unseen_pulls(current_ledger(inputs, output, SEARCH).answers(), merged.read()), _versions)
-    pages = chosen.bodies(inputs.or_empty("report_responses"), *_DAY, "pull_id", "restates")
-    staged = materialize(clean_search_rows(pages), "search-versions")
+    unseen = _unseen_pulls(current_ledger(inputs, output, SEARCH).answers(), merged.read())
+    chosen = choose_pulls(unseen, _versions_to_write, inputs)
+    staged = chosen.stage(clean_search_rows(chosen.bodies(*_DAY, "pull_id", "restates")), "search-versions")
 
     first_versions = staged.where("NOT restates").drop("restates").withColumn("change", F.lit("kept"))
     new_days = chosen.pulls.where("NOT restates").select(*_DAY)

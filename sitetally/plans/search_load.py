@@ -16,7 +16,6 @@ from sitetally.parallel import run_together
 from sitetally.plans.ledger import current_ledger
 from sitetally.plans.loading import ChosenPulls, daily_outcome, daily_pulls, failures
 from sitetally.plans.store import JobStore, Published, complete_rows, count_rows, in_table
-from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
 
 _DAY = ("client_id", "date")
@@ -32,9 +31,8 @@ def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
     store = JobStore(inputs.spark, output, SEARCH)
     entries = search_entries(store.current_registry(inputs))
     # All search pulls go to one table, whatever they call it.
-    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, SEARCH), run_date)
-    rows = clean_search_rows(chosen.bodies(inputs.or_empty("report_responses"), *_DAY))
-    staged = materialize(stamp_lineage(rows, run_date), "search-rows")
+    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, SEARCH), inputs, run_date)
+    staged = chosen.stage(stamp_lineage(clean_search_rows(chosen.bodies(*_DAY)), run_date), "search-rows")
 
     table = store.table(SEARCH_TABLE, staged.schema, "date")
     counts = count_rows(in_table(staged, SEARCH_TABLE), DAILY_ENTRY)

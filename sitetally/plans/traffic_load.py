@@ -71,9 +71,9 @@ def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
         spark, [partial(_entries_to_load, store, inputs), partial(current_ledger, inputs, output, TRAFFIC)]
     )
     ready = entries.where(F.coalesce("cannot_start", "cannot_pull").isNull()).drop("cannot_start", "cannot_pull")
-    chosen, archive = daily_pulls(ready, DAILY_ENTRY, ledger, run_date), inputs.or_empty("report_responses")
-    rows = flatten_traffic_pages(chosen.bodies(archive, "sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
-    staged = materialize(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
+    chosen = daily_pulls(ready, DAILY_ENTRY, ledger, inputs, run_date)
+    rows = flatten_traffic_pages(chosen.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
+    staged = chosen.stage(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
 
     definitions = report_definitions(inputs["traffic_catalog"]).where(~F.col("conflicting"))
     days = chosen.pulls.select(*DAILY_ENTRY, "date")

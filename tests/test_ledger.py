@@ -13,7 +13,18 @@ from sitetally.sources import arrivals, commits
 from sitetally.sources.arrivals import take_arrivals
 from sitetally.sources.inputs import Inputs
 from sitetally.streaming.catalog import build_stream
-from tests.building import RUN_DATE, day, deliver, frame, rank_entry, rank_pull, response, search_pull, spoil
+from tests.building import (
+    RUN_DATE,
+    day,
+    deliver,
+    frame,
+    rank_entry,
+    rank_pull,
+    response,
+    search_pull,
+    spoil,
+    write_inputs,
+)
 from tests.comparing import assert_rows
 
 VERDICT = ("pull_id", "client_id", "tries", "failed_tries", "complete", "page_ids", "rows_received", "is_current")
@@ -105,6 +116,12 @@ def test_a_load_opens_no_file_to_decide_again_whether_a_pull_is_complete(spark,
     assert_rows(run.outcome.select("account_id", "status"), [("a", "due"), ("b", "no_complete_pull")])
 
 
+def test_a_page_that_has_left_the_archive_stops_the_load_before_it_publishes(spark, tmp_path, output):
+    current_ledger(write_inputs(spark, tmp_path / "before", report_responses=[rank_pull(1, "gone")]), output, "rank")
+    with pytest.raises(LookupError, match="pull 1"):
+        load_ranks(write_inputs(spark, tmp_path / "now", rank_registry=[rank_entry("2021-01-18")]), output, RUN_DATE)
+
+
 def test_each_file_arrives_once_unless_its_processing_stopped(spark, tmp_path, output, monkeypatch):
     def arrived(process=lambda rows: None):
         batches = []

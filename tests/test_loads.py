@@ -274,10 +274,10 @@ def test_a_daily_load_scans_only_pending_pulls_and_never_groups_by_body(spark, t
     responses = [*search_pull(1, "2021-01-05", "/old"), *search_pull(2, "2021-02-02", "/new"), *belongs_to_an_old_day]
     inputs = write_inputs(spark, tmp_path, search_registry=[search_client(1, "2021-02-01")], report_responses=responses)
     entries, archive = search_entries(inputs["search_registry"]), inputs["report_responses"]
-    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, "search"), RUN_DATE)
+    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, "search"), inputs, RUN_DATE)
     assert_rows(chosen.pulls.select("pull_id"), [(2,)])
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        plan = executed_plan(chosen.bodies(archive, "date"))
+        plan = executed_plan(chosen.bodies("date"))
     assert "GreaterThanOrEqual(pull_id,2)" in plan
     assert not re.search(r"keys?=\[[^]]*body", plan)
 
