@@ -25,7 +25,7 @@ from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
 from sitetally.sources.calls import browser
-from sitetally.sources.commits import read_table, superseded_folders
+from sitetally.sources.commits import read_table, superseded_folders, table_changes
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.page_readers import ServiceReader
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
@@ -95,8 +95,12 @@ def pulls(options: Namespace) -> None:
 
 
 def export_table(options: Namespace) -> None:
-    """Copy a published table, as it is or as it was at a commit, to a new folder of plain files."""
-    read_table(build_session(), options.table, options.commit).write.save(options.to, options.format, header=True)
+    """Copy a published table, or the rows that have changed since one of its commits, to a folder of plain files."""
+    if options.since is None:
+        rows = read_table(build_session(), options.table, options.commit)
+    else:
+        rows = table_changes(build_session(), options.table, options.since, options.commit)
+    rows.write.save(options.to, options.format, header=True)
 
 
 def superseded(options: Namespace) -> None:
@@ -225,6 +229,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("table", help="the table's folder")
     command.add_argument("to", help="a folder that does not exist yet")
     command.add_argument("--commit", type=int, help="the number of an earlier state")
+    command.add_argument("--since", type=int, help="only the rows that have left or entered since this commit")
 
     command = add(superseded)
     command.add_argument("table", help="the table's folder")

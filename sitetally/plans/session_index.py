@@ -57,6 +57,20 @@ class SessionIndex:
         keys = materialize(sessions.select(*SESSION).distinct(), "session-keys")
         return self.days.join(keys, list(SESSION), "left_semi")
 
+    def day_spans(self) -> DataFrame:
+        """For each client and `date`, the `sessions` begun then and how many of them were `continued` on later days.
+
+        `last_date` is that of their last hit. The day's report settled when the last one was `received`.
+        """
+        sessions = self.days.groupBy(*SESSION).agg(
+            F.min("date").alias("date"), F.max("date").alias("last_date"), F.max("received").alias("received")
+        )
+        return sessions.groupBy(*_CLIENT_DAY).agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("last_date") > F.col("date")).alias("continued"),
+            *(F.max(name).alias(name) for name in ("last_date", "received")),
+        )
+
     def hits_of_sessions_begun_on(self, client_days: DataFrame) -> DataFrame:
         """Every hit of the sessions that began on some `date`s of their `client_id`.
 

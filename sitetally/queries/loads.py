@@ -17,6 +17,7 @@ from sitetally.plans.restatements import merge_restatements
 from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.traffic_load import load_traffic
 from sitetally.queries.defaults import RUN_DATE, output_folder
+from sitetally.sources.commits import table_changes
 from sitetally.sources.inputs import Inputs
 
 _RANK_LINEAGE = "sql_table_name string, client_id bigint, input_type string, time_stamp date, account_id string"
@@ -126,3 +127,11 @@ def search_load_audit_log(
 def search_restatement_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge search days that were pulled again into their table, and return it."""
     return merge_restatements(Inputs(spark, data_dir), output_folder(spark, output)).read()
+
+
+def search_restatement_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, since: int = 1
+) -> DataFrame:
+    """Merge the restated search days, and list the rows that have left or entered the table since its first commit."""
+    table = merge_restatements(Inputs(spark, data_dir), output_folder(spark, output))
+    return table_changes(spark, table.path, since).select("movement", *table.schema.names).drop("change")

@@ -99,11 +99,19 @@ SELECT client_id, date, 0, sql_table_name, 'Error', 0, 0 FROM days WHERE feed =
 UNION ALL
 SELECT client_id, {TODAY}, 0, sql_table_name, 'Error', 0, 0 FROM search_entries WHERE mark IS NULL"""
 
-SEARCH_RESTATEMENT_MERGE = f"""{LOADS},
+_VERSIONS = f"""{LOADS},
 versions AS (
     SELECT client_id, report_date AS date, min(pull_id) AS first_pull, max(pull_id) AS pull_id
     FROM pulls WHERE feed = 'search' AND complete AND report_date IS NOT NULL GROUP BY ALL),
-version_rows AS (SELECT DISTINCT pull_id, {SEARCH_FIGURES} FROM elements WHERE pagepath IS NOT NULL)
+version_rows AS (SELECT DISTINCT pull_id, {SEARCH_FIGURES} FROM elements WHERE pagepath IS NOT NULL)"""
+
+SEARCH_RESTATEMENT_CHANGES = f"""{_VERSIONS}
+SELECT movement, client_id, date, version_rows.*
+FROM (SELECT unnest(['left', 'entered']) AS movement, client_id, date, unnest([first_pull, v.pull_id]) AS pull_id
+      FROM versions v WHERE first_pull != v.pull_id)
+JOIN version_rows USING (pull_id)"""
+
+SEARCH_RESTATEMENT_MERGE = f"""{_VERSIONS}
 SELECT client_id, date, r.*,
        CASE WHEN first_pull = r.pull_id THEN 'kept'
             WHEN EXISTS (FROM version_rows f WHERE f.pull_id = first_pull AND f.pagepath = r.pagepath) THEN 'updated'

@@ -46,6 +46,13 @@ def paged_feed_fetch(spark: SparkSession, data_dir: str, output: str | None = No
     return fetched.log
 
 
+def fanned_out_feed_fetch(spark: SparkSession, data_dir: str, tasks_per_pull: int = 4) -> DataFrame:
+    """Replay every rank and traffic request as a probe for its total and then parallel stretches; list each page."""
+    recorded = Inputs(spark, data_dir)["report_responses"]
+    requests = of_feed(pull_requests(recorded), RANK, TRAFFIC)
+    return fetch_pages(requests, RecordedReader(recorded, tasks_per_pull), Retries(wait_seconds=0)).log
+
+
 def _walked(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = _responses(spark, data_dir, SEARCH)
     return walk_pulls(pull_requests(responses), responses).pulls

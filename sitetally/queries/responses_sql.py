@@ -82,23 +82,43 @@ FROM pulls JOIN tried USING (pull_id) LEFT JOIN paged USING (pull_id)
 WINDOW same_request AS (
     PARTITION BY feed, client_id, sql_table_name, if(feed = 'rank', account_id, report_date::VARCHAR))"""
 
-PAGED_FEED_FETCH = f"""WITH RECURSIVE {TRIES},
+_SUCCESSES = f"""{TRIES},
 turns AS (
     SELECT *, row_number() OVER (PARTITION BY pull_id, start_row ORDER BY fetched_at, response_id) AS turn
     FROM measured),
 successes AS (
     SELECT pull_id, start_row, turn, row_count, total FROM turns WHERE answer IS NOT NULL AND turn <= 15
-    QUALIFY row_number() OVER (PARTITION BY pull_id, start_row ORDER BY turn) = 1),
+    QUALIFY row_number() OVER (PARTITION BY pull_id, start_row ORDER BY turn) = 1)"""
+
+_ASKED_PAGES = """
+SELECT pull_id, start_row, coalesce(turn, 15)::INT AS tries, if(turn IS NULL, 'failed', 'ok') AS status,
+       coalesce(s.row_count, 0) AS row_count,
+       (sum(coalesce(s.row_count, 0)) OVER (PARTITION BY pull_id ORDER BY start_row))::BIGINT AS rows_so_far
+FROM asked LEFT JOIN successes s USING (pull_id, start_row)"""
+
+PAGED_FEED_FETCH = f"""WITH RECURSIVE {_SUCCESSES},
 asked(pull_id, start_row, first_total) AS (
     SELECT pull_id, 0::BIGINT, NULL::BIGINT FROM requests
     UNION ALL
     SELECT pull_id, start_row + if(feed = 'search', row_count, page_size), coalesce(first_total, total, 0)
     FROM asked JOIN successes USING (pull_id, start_row) JOIN requests USING (pull_id)
     WHERE if(feed = 'search', row_count > 0, start_row + page_size < coalesce(first_total, total, 0)))
-SELECT pull_id, start_row, coalesce(turn, 15)::INT AS tries, if(turn IS NULL, 'failed', 'ok') AS status,
-       coalesce(s.row_count, 0) AS row_count,
-       (sum(coalesce(s.row_count, 0)) OVER (PARTITION BY pull_id ORDER BY start_row))::BIGINT AS rows_so_far
-FROM asked LEFT JOIN successes s USING (pull_id, start_row)"""
+{_ASKED_PAGES}"""
+
+FANNED_OUT_FEED_FETCH = f"""WITH {_SUCCESSES},
+counted AS (FROM requests WHERE feed IN ('rank', 'traffic')),
+offsets AS (
+    SELECT pull_id, page_size, unnest(range(page_size, total, page_size)) AS start_row,
+           ceil((ceil(total / page_size) - 1) / 4) AS pages_each
+    FROM counted JOIN (SELECT pull_id, total FROM successes WHERE start_row = 0) USING (pull_id)),
+asked AS (
+    SELECT pull_id, 0::BIGINT AS start_row FROM counted
+    UNION ALL
+    SELECT pull_id, start_row FROM offsets LEFT JOIN successes USING (pull_id, start_row)
+    QUALIFY count(*) FILTER (turn IS NULL) OVER (
+        PARTITION BY pull_id, ceil(start_row / page_size / pages_each) ORDER BY start_row
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0)
+{_ASKED_PAGES}"""
 
 SEARCH_PAGE_CHAIN = f"""WITH RECURSIVE {PULLS}
 SELECT pull_id, client_id, report_date, complete, page_count, end_row FROM requests JOIN walked USING (pull_id)"""

@@ -14,6 +14,7 @@ from sitetally.operators.sessions import SESSION, build_sessions
 from sitetally.operators.traffic_specs import TrafficSpec
 from sitetally.plans.late_hits import repair_traffic_report, report_changes
 from sitetally.plans.log_reports import report_traffic
+from sitetally.plans.session_index import SessionIndex
 from sitetally.queries.defaults import RUN_DATE, output_folder
 from sitetally.scratch import materialize
 from sitetally.sources.inputs import Inputs
@@ -49,6 +50,12 @@ def traffic_late_hit_repair(
     return report_changes(before, repair_traffic_report(inputs, output, run_date).read())
 
 
+def traffic_day_spans(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the days of every session, and tell how far each client-day's sessions reach and when they settled."""
+    path = f"{output_folder(spark, output)}/session_index/traffic_report"
+    return SessionIndex.current(Inputs(spark, data_dir), path).day_spans()
+
+
 def traffic_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard report over only the hits that came from organic search."""
     return traffic.traffic_report(_hits(spark, data_dir), TrafficSpec(filters=ORGANIC_SEARCH))

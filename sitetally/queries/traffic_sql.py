@@ -107,6 +107,14 @@ SELECT client_id, month_start, ['source', 'medium', NULL, 'total'][grouping(medi
 FROM (SELECT *, date_trunc('month', date)::DATE AS month_start FROM sessions WHERE last_day(date) < {TODAY})
 GROUP BY client_id, month_start, ROLLUP (medium, source)"""
 
+TRAFFIC_DAY_SPANS = f"""WITH {HITS},
+spans AS (
+    SELECT client_id, min(ts)::DATE AS date, max(ts)::DATE AS ended, max(received_at)::DATE AS arrived
+    FROM hits GROUP BY client_id, session_id)
+SELECT client_id, date, count(*) AS sessions, count(*) FILTER (ended > date) AS continued,
+       max(ended) AS last_date, max(arrived) AS received
+FROM spans GROUP BY ALL"""
+
 CHANNEL_ATTRIBUTION = f"""WITH {SESSIONS},
 paths AS (
     SELECT step.client_id, step.source, step.medium, sale.transactions, sale.revenue,

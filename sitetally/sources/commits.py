@@ -10,13 +10,14 @@ whenever a writer stops they see all of its change or none, and what they are re
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sitetally.naming import VERSION
+from sitetally.operators.joins import stack_labelled
 from sitetally.operators.rows import no_rows
 from sitetally.scratch import create_text, names_in, read_text
 
@@ -44,7 +45,7 @@ class Commit:
     # Every column that has ever been written.
     schema: StructType = field(default_factory=StructType)
     # By the folder name of each partition that has rows.
-    versions: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    versions: Mapping[str, Collection[str]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, number: int | None = None) -> Commit:
@@ -106,6 +107,22 @@ def read_table(spark: SparkSession, path: str, commit: int | None = None) -> Dat
     return state.read(state.schema) if state.number else spark.read.parquet(path)
 
 
+def table_changes(spark: SparkSession, path: str, since: int, until: int | None = None) -> DataFrame:
+    """The rows that `entered` or `left` a table between two commits, as their `movement`; for keeping a copy in step.
+
+    Only the versions that one commit has and the other lacks are read. Since commit 0, every row has entered.
+    """
+    before, after = Commit.load(spark, path, since), Commit.load(spark, path, until)
+
+    def only_in(state: Commit, other: Commit) -> DataFrame:
+        own = {name: set(held_in) - set(other.versions.get(name, ())) for name, held_in in state.versions.items()}
+        return replace(state, versions=own).read(after.schema)
+
+    old, new = only_in(before, after), only_in(after, before)
+    moved = {"left": old.exceptAll(new.select(*old.columns)), "entered": new.exceptAll(old.select(*new.columns))}
+    return stack_labelled("movement", moved)
+
+
 def superseded_folders(spark: SparkSession, path: str, keep_commits: int = 1) -> list[str]:
     """The folders that none of a table's last commits reads, and that may be expired while no job is writing to it."""
     if keep_commits < 1:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
-from sitetally.operators.pulls import RANK, measure_responses
+from sitetally.operators.pulls import RANK, SEARCH, measure_responses
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST
 from sitetally.parallel import ship_with_tasks
 from sitetally.sources.paging import Failure, Page, Request, TryPage
@@ -52,6 +52,11 @@ def _announced(total: Any) -> int:
         return 0
 
 
+def _stretch_of(requests: DataFrame) -> list[str]:
+    """The columns that narrow the requests to a part of their pulls, if they are fanned out."""
+    return [name for name in ("first_row", "end_row") if name in requests.columns]
+
+
 def _open_service(send: Send, rows: Iterator[Request]) -> TryPage:
     request = next(rows)
     rows_field, total_field = ("values", "total") if request["feed"] == RANK else ("rows", "totalResults")
@@ -79,7 +84,7 @@ class ServiceReader:
     tasks_per_pull: int = 1
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
-        return requests.repartition(self.connections, "pull_id", *{"first_row"}.intersection(requests.columns))
+        return requests.repartition(self.connections, "pull_id", *_stretch_of(requests))
 
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:
         return partial(_open_service, self.send)
@@ -114,22 +119,26 @@ class RecordedReader:
     """
 
     responses: DataFrame
-    tasks_per_pull = 1
+    tasks_per_pull: int = 1
 
     def recordings(self, requests: DataFrame) -> DataFrame:
-        """Each request's `pull_id`, `feed` and `page_size`, and the `recorded_pull` that answers it."""
-        return requests.select("pull_id", "feed", "page_size", F.col("pull_id").alias("recorded_pull"))
+        """Each request's `pull_id`, `feed`, `page_size` and any stretch, and the `recorded_pull` that answers it."""
+        return requests.selectExpr("pull_id", "feed", "page_size", *_stretch_of(requests), "pull_id AS recorded_pull")
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
         measures = ["http_status", "usable", "row_count", "total"]
         tries = measure_responses(self.responses).select(*REPORT_REQUEST, *FETCH_ORDER, *measures)
         turn = F.row_number().over(Window.partitionBy(*REPORT_REQUEST).orderBy(*FETCH_ORDER))
         reachable = tries.distinct().withColumn("turn", turn).where(F.col("turn") <= retries.max_tries)
+        stretch = _stretch_of(requests)
+        limits = {"first_row": "start_row >= first_row", "end_row": f"(start_row < end_row OR feed = '{SEARCH}')"}
+        is_asked_for = F.expr(" AND ".join(["recorded_pull = tried_in", *map(limits.get, stretch)]))
         return (
             self.recordings(requests)
-            .join(reachable.drop("fetched_at").withColumnRenamed("pull_id", "recorded_pull"), "recorded_pull", "left")
-            .repartition("pull_id")
-            .sortWithinPartitions(*REPORT_REQUEST, "turn")
+            .join(reachable.drop("fetched_at").withColumnRenamed("pull_id", "tried_in"), is_asked_for, "left")
+            .drop("recorded_pull", "tried_in")
+            .repartition("pull_id", *stretch)
+            .sortWithinPartitions("pull_id", *stretch, "start_row", "turn")
         )
 
     def opener(self) -> Callable[[Iterator[Request]], TryPage]:

@@ -1,6 +1,7 @@
 """The commands, from their arguments to the files that they leave."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ import pytest
 from sitetally.cli import main
 from sitetally.parallel import ship_with_tasks
 from sitetally.sources.commits import read_table
+from sitetally.sources.tables import Table
 from sitetally.streaming.current_tables import ratings_table
-from tests.building import card, day, deliver, fetch, listing, location, rank_entry, search, search_client
+from tests.building import card, day, deliver, fetch, listing, location, rank_entry, search, search_client, search_pull
 from tests.comparing import assert_rows
 
 ship_with_tasks(__name__)
@@ -149,6 +151,32 @@ def test_a_csv_sheet_is_imported_fetched_and_rated(spark, run, tmp_path, output)
     assert export.read_text().splitlines()[1:] == ["1,Rose Inn,,,,,Red Diamond Award: 4"]
 
 
+def test_ratings_are_refreshed_by_one_command(run, tmp_path, output):
+    sheet = tmp_path / "hotels.csv"
+    sheet.write_text("Id,Name,City,State,Country,Category,City id\n1,Rose Inn,,,,,7\n2,Elm,,,,,7\n")
+    client = ["--client", f"{__name__}:made_up_browser", "--connections", 2]
+    run("refresh-ratings", "--sheet", sheet, "--run-date", "2021-02-03", *client)
+    (export,) = Path(output, "rating_runs", "2021-02-03", "1", "ratings").glob("*.csv")
+    assert export.read_text().splitlines()[1:] == ["1,Rose Inn,,,,,Red Diamond Award: 4"]
+
+
+def test_a_tables_changes_are_exported_and_its_superseded_folders_listed(spark, tmp_path, output, capsys):
+    before, after = (spark.createDataFrame([(1, 1, 0), (2, n, 0)], "key int, value int, part int") for n in (2, 3))
+    table = Table(spark, output, before.schema, "part")
+    table.append(before)
+    first_folders = table.current().folders()
+    table.refresh(after, ["key", "part"])
+    main(["export-table", output, f"{tmp_path}/changes", "--since", "1"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/changes"), [("left", 2, 2, 0), ("entered", 2, 3, 0)])
+    main(["superseded", output])
+    assert capsys.readouterr().out.split() == first_folders
+
+
+def test_pulls_are_counted_from_the_ledger(run, capsys):
+    run("pulls", "--feeds", "search", report_responses=search_pull(1, "2021-02-01", "/a"))
+    assert re.search(r"search\| +true\|", capsys.readouterr().out)
+
+
 def test_a_stream_catches_up_and_stops(spark, run, output):
     run("stream", "current_ratings", hotel_locations=[location(1, "Elm")], listing_pages=[fetch("Elm", card("Elm"))])
     assert_rows(ratings_table(spark, output).read().select("location_id", "matched"), [(1, True)])
