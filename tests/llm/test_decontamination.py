@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from sitetally.llm import decontamination
 from sitetally.llm.decontamination import (
     BenchmarkIndex,
     LeakSearch,
@@ -100,6 +101,16 @@ def test_every_copy_and_rewording_of_any_length_is_found_in_a_full_benchmark_blo
     assert min(retrieved[length] for length in lengths) >= 0.9 * 800 / len(lengths), retrieved
 
 
+def test_several_blocks_of_the_benchmark_share_one_pass_over_the_corpus(spark, monkeypatch):
+    draw, passes, leaks_of = random.Random(8), [], decontamination._leaks_of
+    monkeypatch.setattr(decontamination, "_leaks_of", lambda *given: passes.append(len(given[1])) or leaks_of(*given))
+    items = [(n, sentence(draw, 30)) for n in range(20)]
+    search = LeakSearch(block_bytes=sum(len(text) for _, text in items) * 2 // 5, blocks_per_pass=2, rank=16)
+    leaks = find_leaks(documents(spark, items), spark.createDataFrame(items, "item_id long, text string"), search)
+    assert_rows(leaks.select("doc_id", "item_id"), [(n, n) for n in range(20)])
+    assert passes == [2, 1]
+
+
 def test_short_items_and_items_in_scripts_without_spaces_are_found(spark):
     items = [
         "Who wrote the song about Lake Tivo?",
@@ -140,7 +151,7 @@ def test_the_word_indexes_alone_give_the_verdict_of_trying_every_window(answer_w
             verdict = common / len(item), f" {answers[i]} " in f" {' '.join(window)} "
             if common >= 8 and verdict[0] >= (0.5 if verdict[1] else 0.7):
                 expected[t, i] = max(verdict, expected.get((t, i), verdict))
-    leaks = index_without_cosines(items, answers).leaks(pa.array(map(" ".join, texts)))
+    leaks = index_without_cosines(items, answers).leaks(Passages(pa.array(map(" ".join, texts))))
     assert expected and {pair: found[:2] for pair, found in leaks.items()} == expected
 
 
