@@ -112,10 +112,8 @@ def scratch_scope() -> Iterator[None]:
             file_system.cancelDeleteOnExit(location)
 
 
-def materialize(
-    rows: DataFrame, label: str, partition_by: str | None = None, compression: str | None = None
-) -> DataFrame:
-    """Write rows to a scratch table and return that table.
+def materialize(rows: DataFrame, label: str, partition_by: str | None = None, **options: str | int) -> DataFrame:
+    """Write rows to a scratch table, with any `options` of the Parquet writer, and return that table.
 
     This cuts the lineage, fixes the result for everything that reads it, and shows Spark its true size, so
     that a later join broadcasts it only if it really is small.
@@ -123,6 +121,6 @@ def materialize(
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     logger.info("staging %s in %s", label, path)
-    rows.write.parquet(path, mode="append", partitionBy=partition_by, compression=compression)
+    rows.write.options(**options).parquet(path, mode="append", partitionBy=partition_by)
     stored = spark.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
