@@ -34,12 +34,14 @@ SHARD_ROWS = 1 << 20
 # Makes the candidates of one length from a block of the stored relation before it.
 Candidates = Callable[[Occurrences], Occurrences]
 
+# A row is a megabyte, and Spark reads a whole row group at once. Parquet would first look at its size after 100 rows.
+_LARGE_ROWS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 _ENTRY = np.dtype([("key", "<u4"), ("count", "<u4"), ("block", "<i8"), ("rank", "<i4")])
 
 
 def _stored(blocks: DataFrame) -> DataFrame:
     filled = blocks.where(F.length("groups") > 0).withColumn("block", F.monotonically_increasing_id())
-    return materialize(filled, "occurrences", compression="zstd")
+    return materialize(filled, "occurrences", **_LARGE_ROWS)
 
 
 def _sizes(relation: DataFrame) -> DataFrame:
