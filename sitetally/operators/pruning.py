@@ -30,8 +30,8 @@ def ts_from(day: int) -> Column:
     return F.col("ts") >= F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
 
 
-def report_date_from(day: int) -> Column:
-    return F.col("report_date") >= F.date_from_unix_date(F.lit(day))
+def date_from(column: str) -> Reached:
+    return lambda day: F.col(column) >= F.date_from_unix_date(F.lit(day))
 
 
 def since_per_client(needs: DataFrame, start: Column, reached: Reached) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sitetally.operators.joins import stack
 from sitetally.operators.numbering import number_rows
-from sitetally.operators.pruning import report_date_from, since_per_client
+from sitetally.operators.pruning import date_from, since_per_client
 from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAFFIC, asked_periods, covers, request_key
 from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
 from sitetally.operators.responses import LIST_REQUEST
@@ -93,7 +93,7 @@ def unanswered(requests: DataFrame, pulls: DataFrame) -> DataFrame:
     plays no part.
     """
     is_rank, request = F.col("feed") == RANK, F.struct(request_key(), "device")
-    is_recent = since_per_client(requests, F.unix_date("report_date"), report_date_from)
+    is_recent = since_per_client(requests, F.unix_date("report_date"), date_from("report_date"))
     answers = pulls.where(F.col("complete") & (is_recent | is_rank))
     answers = answers.select(request.alias("answered"), asked_periods().alias("asked")).distinct()
     is_answer = (request == F.col("answered")) & (~is_rank | covers(F.col("end_period")))

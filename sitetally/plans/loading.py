@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.pruning import pending_span, report_date_from, since_per_client
+from sitetally.operators.pruning import date_from, pending_span, since_per_client
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
 from sitetally.parallel import run_together
 from sitetally.plans.ledger import PullLedger
@@ -92,7 +92,7 @@ def daily_pulls(
         no_gap = pulls_so_far == F.datediff("date", "mark") * max(len(set(devices)), 1)
         return days.withColumn("no_gap", no_gap).where("no_gap").drop("no_gap")
 
-    is_recent = pending_span(entries, F.date_add("mark", 1), run_date, report_date_from)
+    is_recent = pending_span(entries, F.date_add("mark", 1), run_date, date_from("report_date"))
     is_wanted = F.col("device").isin(*devices) if devices else F.col("device").isNull()
     answers = ledger.answers().where(is_recent & is_wanted).selectExpr(*keys, "report_date AS date", "device", *_PAGE)
     pending = answers.join(entries, list(keys)).where(is_pending(F.col("date"), run_date))

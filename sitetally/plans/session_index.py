@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitetally.functions.dates import midnight, utc_date
-from sitetally.operators.pruning import on_days, since_per_client, ts_from
+from sitetally.operators.pruning import date_from, on_days, since_per_client, ts_from
 from sitetally.operators.sessions import SESSION
 from sitetally.scratch import materialize
 from sitetally.sources.arrivals import take_arrivals
@@ -76,7 +76,8 @@ class SessionIndex:
 
         The scan keeps to the days on which these sessions have hits, and goes back only for the clients that need it.
         """
-        active = self.days_of(self.days.join(client_days, _CLIENT_DAY, "left_semi"))
+        recent = self.days.where(since_per_client(client_days, F.unix_date("date"), date_from("date")))
+        active = self.days_of(recent.join(client_days, _CLIENT_DAY, "left_semi"))
         spans = active.groupBy(*SESSION).agg(F.min("date").alias("date"), F.collect_set("date").alias("dates"))
         sessions = materialize(spans.join(client_days, _CLIENT_DAY, "left_semi"), "session-days")
         needs = sessions.select("client_id", F.explode("dates").alias("date"))

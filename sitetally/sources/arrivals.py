@@ -12,12 +12,12 @@ from sitetally.scratch import exists
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Log
 
-FILES_AT_ONCE = 100_000
+FILES_AT_ONCE = 20_000
 _FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 def take_arrivals(inputs: Inputs, table: str, path: str, process: Callable[[DataFrame], None]) -> None:
-    """Hand `process` the rows of the files that the folder `path` has no note of, and then note them.
+    """Hand `process` the rows of the files that the folder `path` has no note of, oldest first, and then note them.
 
     A file is known by its path, size and time, so one that is replaced or moved is new again, as is any after a stop.
     `process` must therefore ignore rows that it has seen. A table that is passed in as a DataFrame has no files to go
@@ -33,8 +33,8 @@ def take_arrivals(inputs: Inputs, table: str, path: str, process: Callable[[Data
     # Opened after the listing, so that it has every listed file.
     rows = inputs[table]
     while True:
-        new = listed.selectExpr(f"{_FILE_ID} AS file_id").join(seen.read(), "file_id", "left_anti")
-        file_ids = [f"{row.file_id}L" for row in new.orderBy("file_id").limit(FILES_AT_ONCE).collect()]
+        new = listed.selectExpr("modificationTime", f"{_FILE_ID} AS file_id").join(seen.read(), "file_id", "left_anti")
+        file_ids = [f"{row.file_id}L" for row in new.orderBy("modificationTime").limit(FILES_AT_ONCE).collect()]
         if file_ids:
             # Spark applies a filter on file metadata to its list of files, so the others are never opened.
             process(rows.where(F.expr(f"{_FILE_ID} IN ({', '.join(file_ids)})")))
