@@ -44,18 +44,18 @@ class Boosting:
     l2: float = 1.0
     min_gain: float = 0.01
 
-    def fit(self, rows: np.ndarray, labels: np.ndarray) -> Forest:
-        """With no rows, the forest predicts one half."""
+    def fit(self, rows: np.ndarray, labels: np.ndarray, copies: np.ndarray | int = 1) -> Forest:
+        """Each row stands for so many `copies`. With no rows, the forest predicts one half."""
         edges = np.array([self._bin_edges(column) for column in rows.T])
         binned = np.array([np.searchsorted(edge, column) for edge, column in zip(edges, rows.T)])
         inner_nodes, every_row = 2**self.depth - 1, np.arange(len(rows))
         features = np.zeros((self.trees, inner_nodes), dtype=np.int64)
         last_left_bins, leaves = features.copy(), np.zeros((self.trees, inner_nodes + 1))
-        base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+        base = float(np.log(((copies * labels).sum() + 1) / ((copies * (1 - labels)).sum() + 1)))
         logits = np.full(len(rows), base)
         for tree in range(self.trees):
             predicted = _sigmoid(logits)
-            gradient, hessian = predicted - labels, predicted * (1 - predicted)
+            gradient, hessian = copies * (predicted - labels), copies * predicted * (1 - predicted)
             place = np.zeros(len(rows), dtype=np.int64)
             for width in 2 ** np.arange(self.depth):
                 feature, last_left = self._best_splits(binned, place, width, gradient, hessian)

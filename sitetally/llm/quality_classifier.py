@@ -82,8 +82,8 @@ def train_quality_classifier(
 ) -> Forest:
     """Learn from the whole texts of at most `max_examples` ids of `labels`, which has `doc_id` and `label`.
 
-    The executors compute the statistics, and only those are fetched. Copies count once, rows with a null id or
-    label are ignored, and 1 wins a disagreement. With no examples, every score is one half.
+    The executors compute the statistics, and only those are fetched, each distinct row with its count. Rows with
+    a null id or label are ignored, and 1 wins a disagreement. With no examples, every score is one half.
     """
 
     def describe(batch: pa.RecordBatch) -> Columns:
@@ -91,9 +91,9 @@ def train_quality_classifier(
         return to_binary(rows.ravel(), np.arange(len(rows) + 1) * len(STATISTICS)), batch["label"]
 
     examples = map_slices(labelled_sample(documents, labels, max_examples), describe, "statistics binary, label int")
-    examples = examples.distinct().orderBy("statistics", "label").limit(max_examples).toArrow()
+    examples = examples.groupBy(examples.columns).count().orderBy(examples.columns).limit(max_examples).toArrow()
     rows = from_binary(examples["statistics"], np.float64)[0].reshape(-1, len(STATISTICS))
-    return boosting.fit(rows, examples["label"].to_numpy())
+    return boosting.fit(rows, examples["label"].to_numpy(), examples["count"].to_numpy())
 
 
 def score_quality(documents: DataFrame, model: Forest) -> DataFrame:

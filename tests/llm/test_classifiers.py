@@ -84,14 +84,17 @@ def test_scores_equal_a_noisy_or_that_is_worked_out_word_by_word(spark, toxicity
 
 def test_cues_share_slots_and_are_not_cut_when_there_are_more_of_them(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "CUE_SLOTS", 500)
-    draw = random.Random(4)
+    draw, fitted, fit = random.Random(4), [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda bags, cues, *others: fitted.append(cues) or fit(bags, cues, *others))
     insults = [f"x{first}{second}z" for first in ascii_lowercase for second in ascii_lowercase]
     texts = [*insults * 4, *(sentence(draw) for _ in range(12_000))]
     marks = labels(spark, [(n, int(text in insults)) for n, text in enumerate(texts)])
     model = train_toxicity(documents(spark, enumerate(texts)), marks)
     assert len(model.weights) <= 500 < len(insults)
+    assert (fitted[0].find(plain_words(pa.array(insults)).hashes().view(np.int64)) >= 0).all()
+    # A slot of many cues also lets some harmless words in, and may then learn no weight.
     flagged = model.score(pa.array(texts), 1)[0] > 0.5
-    assert flagged[: len(insults)].mean() > 0.95 and flagged[4 * len(insults) :].mean() < 0.01
+    assert flagged[: len(insults)].mean() > 0.9 and flagged[4 * len(insults) :].mean() < 0.01
 
 
 def test_boosted_trees_learn_an_interaction_and_equal_a_walk_down_each_tree():
@@ -111,6 +114,48 @@ def test_boosted_trees_learn_an_interaction_and_equal_a_walk_down_each_tree():
     assert forest.predict(rows[:50]) == pytest.approx(1 / (1 + np.exp(-logits)))
 
 
+def plain_statistics(text):
+    words, lines = text.encode().split(), [line.strip() for line in text.encode().split(b"\n") if line.strip()]
+    trigrams, visible = list(zip(words, words[1:], words[2:])) or [tuple(words)] * bool(words), b"".join(words)
+    kinds = {"upper_case_bytes": "A-Z", "lower_case_bytes": "a-z", "digit_bytes": "0-9", "symbols": "#*$%&|<>{}"}
+    kinds |= {"non_ascii_bytes": r"\x80-\xff", "exclamations": "!", "stops_and_commas": ".,"}
+    found = {name: re.findall(f"[{kind}]".encode(), visible) for name, kind in kinds.items()} | {
+        "words": words,
+        "lines": lines,
+        "trigrams": trigrams,
+        "visible_bytes": visible,
+        "short_words": [word for word in words if len(word) <= 3],
+        "long_words": [word for word in words if len(word) >= 20],
+        "doubled_words": [word for word, following in zip(words, words[1:]) if word == following],
+        "distinct_words": set(words),
+        "distinct_trigrams": set(trigrams),
+        "distinct_lines": set(lines),
+        "finished_lines": [line for line in lines if line[-1] in b".!?\"'"],
+    }
+    return [len(found[part]) / max(len(found.get(whole, ())), 1) for part, whole in STATISTICS]
+
+
+def test_quality_scores_equal_counting_and_walking_in_plain_python_and_copies_keep_their_label_ratio(spark):
+    def plain_score(text):
+        row, logit = plain_statistics(text or ""), forest.base
+        for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if row[features[node]] > thresholds[node] else 1)
+            logit += leaves[node - len(features)]
+        return 1 / (1 + math.exp(-logit))
+
+    draw = random.Random(5)
+    spoilers = [str.upper, lambda text: text.replace(" ", " # "), lambda text: f"{text}\n" * 3, lambda text: text[:30]]
+    texts = [*(prose(draw) for _ in range(100)), *(draw.choice(spoilers)(prose(draw)) for _ in range(100))]
+    texts += ["Buy 2 now! " * 20] * 100
+    marks = labels(spark, [(n, int(n < 100 or n >= 220)) for n in range(300)])
+    forest = train_quality_classifier(documents(spark, enumerate(texts)), marks)
+    assert plain_score(texts[-1]) == pytest.approx(0.8, abs=0.02)
+    rows = list(enumerate([*texts[::7], *ODD_TEXTS, very_long_text()]))
+    assert_rows(score_quality(documents(spark, rows), forest).drop("text"), [(n, plain_score(own)) for n, own in rows])
+
+
 def test_statistics_are_those_of_each_text_alone():
     rows = document_statistics(pa.array(["go", "go go go go\n\nNO #1!\nNO #1!", ""]))
     expected = {
