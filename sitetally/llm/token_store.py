@@ -27,6 +27,8 @@ from sitetally.llm.tasks import Columns, map_batches, map_slices, slices, summed
 from sitetally.llm.tokens import ID_TYPE, tokenize
 from sitetally.operators.rows import shuffle_partitions
 
+# One task sorts and writes a shard, so there is one for at most about this many tokens.
+SHARD_TOKENS = 1 << 27
 _ORDER = (*KEY, "row_id")
 _CODEBOOK = "token_id long, count long, bits int, block_tokens int"
 _CODED = "doc_id long, n_tokens long, payload binary, checkpoints array<long>, shard int"
@@ -54,19 +56,19 @@ def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield *batch.columns, offsets
 
 
-def _shard_starts(tokens: DataFrame) -> list[tuple[int, ...]]:
-    """The first sort key of each shard but the first. There are as many shards as shuffle partitions, or fewer."""
-    keys = tokens.select(*_ORDER).repartitionByRange(shuffle_partitions(tokens), *_ORDER)
+def _shard_starts(tokens: DataFrame, shards: int) -> list[tuple[int, ...]]:
+    """The first sort key of each of at most so many shards but the first."""
+    keys = tokens.select(*_ORDER).repartitionByRange(shards, *_ORDER)
     firsts = keys.withColumn("shard", F.spark_partition_id()).groupBy("shard").agg(F.min(F.struct(*_ORDER)))
     return sorted(tuple(first) for _, first in firsts.collect())[1:]
 
 
-def _coded_in_order(tokens: DataFrame, code: HuffmanCode) -> DataFrame:
+def _coded_in_order(tokens: DataFrame, code: HuffmanCode, shards: int) -> DataFrame:
     """Documents are coded before they are sorted, so that the shuffle moves them at their smallest.
 
     The shards' ranges come from the keys alone, since sampling the coded rows would code them all twice.
     """
-    starts = _shard_starts(tokens)
+    starts = _shard_starts(tokens, shards)
 
     def encode(batch: pa.RecordBatch) -> Columns:
         payload, checkpoints = code.encode(*from_binary(batch["ids"], ID_TYPE))
@@ -97,7 +99,8 @@ def write_token_store(
     entries = [used, counts[used], code.lengths[used].astype(np.int32), np.full(len(used), block_tokens, np.int32)]
     codebook = spark.createDataFrame(pa.table(entries, ["token_id", "count", "bits", "block_tokens"]))
     codebook.coalesce(1).write.parquet(f"{path}/codebook")
-    _coded_in_order(tokens, code).write.parquet(f"{path}/records")
+    shards = max(shuffle_partitions(tokens), int(counts.sum()) // SHARD_TOKENS + 1)
+    _coded_in_order(tokens, code, shards).write.parquet(f"{path}/records")
 
     records = spark.read.schema(_RECORDS).parquet(f"{path}/records")
     sizes = records.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from sitetally.llm import tokens
+from sitetally.llm import token_store, tokens
 from sitetally.llm.arrays import bounds_of, owners
 from sitetally.llm.huffman import HuffmanCode, code_lengths
 from sitetally.llm.queries import PACKING_VOCABULARY, STORE_VOCABULARY, stored_token_digests
@@ -108,7 +108,8 @@ def test_codes_are_canonical():
     assert payload[:2].tolist() == [0b0_10_110_11, 0b1_0000000]
 
 
-def test_a_store_gives_back_every_row_in_order_and_any_span_of_it(spark, output):
+def test_a_store_gives_back_every_row_in_order_and_any_span_of_it(spark, output, monkeypatch):
+    monkeypatch.setattr(token_store, "SHARD_TOKENS", 20_000)
     draw, path = random.Random(2), vocabulary_path(STORE_VOCABULARY)
     rows = [*enumerate([*ODD_TEXTS, very_long_text(), *(prose(draw) for _ in range(40))], -3)]
     rows += [(100, "twice"), (100, "twice"), (None, "no id")]
@@ -126,6 +127,7 @@ def test_a_store_gives_back_every_row_in_order_and_any_span_of_it(spark, output)
         parts = sorted(read_token_store(spark, output, (low, high)).select("start", "ids").collect())
         assert b"".join(ids for _, ids in parts) == as_bytes(stream[low:high])
     assert spark.read.parquet(f"{output}/codebook").selectExpr("max(bits)", "sum(count)").first() == (12, len(stream))
+    assert spark.read.parquet(f"{output}/records").select("shard").distinct().count() == len(stream) // 20_000 + 1
 
 
 def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, output):
