@@ -7,7 +7,7 @@ let too much through, never too little, so the exact join still follows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from heapq import nlargest
@@ -21,27 +21,23 @@ from sitetally.functions.dates import SECONDS_PER_DAY
 
 # How many clients a filter names, in how many tiers, and how many runs of days.
 MAX_LAGGARDS, MAX_TIERS, MAX_RUNS = 1_000, 5, 32
+# Up to this many clients' starts are broadcast, at two numbers each.
+BROADCAST_CLIENTS = 5_000_000
 
 # Whether a row lies at or after a point, such as a day since 1970 or an id.
-Reached = Callable[[int], Column]
+Reached = Callable[[Column], Column]
 
 
-def ts_from(day: int) -> Column:
-    return F.col("ts") >= F.timestamp_seconds(F.lit(day * SECONDS_PER_DAY))
+def ts_from(day: Column) -> Column:
+    return F.col("ts") >= F.timestamp_seconds(day.cast("bigint") * SECONDS_PER_DAY)
 
 
 def date_from(column: str) -> Reached:
-    return lambda day: F.col(column) >= F.date_from_unix_date(F.lit(day))
+    return lambda day: F.col(column) >= F.date_from_unix_date(day)
 
 
-def since_per_client(needs: DataFrame, start: Column, reached: Reached) -> Column:
-    """A filter that keeps each `client_id`'s rows from the least `start` that it has in `needs`.
-
-    The clients that start earliest are named, in tiers whose lag shrinks fourfold from one to the next, and only
-    their rows are read that far back. If there are too many to name, the others share the earliest start among them.
-    """
-    starts = needs.groupBy("client_id").agg(F.min(start).alias("start")).dropna()
-    earliest = starts.orderBy("start").limit(MAX_LAGGARDS + 1).collect()
+def _tiered(earliest: Sequence[Row], reached: Reached) -> Column:
+    """A filter from the earliest clients' starts, in order. One more than can be named stands for all the others."""
     if not earliest:
         return F.lit(False)
     first, last = earliest[0].start, earliest[-1].start
@@ -51,18 +47,35 @@ def since_per_client(needs: DataFrame, start: Column, reached: Reached) -> Colum
 
     conditions = []
     if len(earliest) > MAX_LAGGARDS:
-        conditions, earliest = [reached(last)], [client for client in earliest if client.start < last]
+        conditions, earliest = [reached(F.lit(last))], [client for client in earliest if client.start < last]
     for _, tier in groupby(earliest, tier_of):
-        clients, own_starts = zip(*tier)
+        clients, starts = zip(*tier)
         is_named = F.expr(f"client_id IN ({', '.join(f'{client}L' for client in clients)})")
-        conditions.append(is_named & reached(own_starts[0]))
-    return reached(first) & reduce(or_, conditions)
+        conditions.append(is_named & reached(F.lit(starts[0])))
+    return reached(F.lit(first)) & reduce(or_, conditions)
+
+
+def since_per_client(rows: DataFrame, needs: DataFrame, start: Column, reached: Reached) -> DataFrame:
+    """At least each `client_id`'s rows from the least `start` that it has in `needs`.
+
+    The clients that start earliest are named to the scan, in tiers whose lag shrinks fourfold from one to the next,
+    and only their rows are read that far back. If there are too many to name, the others are read from the earliest
+    start among them, and a broadcast of all starts drops their surplus before any shuffle.
+    """
+    starts = needs.groupBy(F.col("client_id").alias("client")).agg(F.min(start).alias("start")).dropna()
+    earliest = starts.orderBy("start").limit(MAX_LAGGARDS + 1).collect()
+    scanned = rows.where(_tiered(earliest, reached))
+    if len(earliest) <= MAX_LAGGARDS or starts.count() > BROADCAST_CLIENTS:
+        return scanned
+    return scanned.join(F.broadcast(starts), F.expr("client_id = client") & reached(F.col("start")), "left_semi")
 
 
-def pending_span(entries: DataFrame, first_day: Column, run_date: date, reached: Reached = ts_from) -> Column:
-    """A filter that keeps each client's rows from the earliest `first_day` of its entries until the run date."""
-    since = since_per_client(entries.where(first_day < run_date), F.unix_date(first_day), reached)
-    return since & ~reached((run_date - date(1970, 1, 1)).days)
+def pending_rows(
+    rows: DataFrame, entries: DataFrame, first_day: Column, run_date: date, reached: Reached = ts_from
+) -> DataFrame:
+    """At least each client's rows from the earliest `first_day` of its entries until the run date."""
+    closed = rows.where(~reached(F.unix_date(F.lit(run_date))))
+    return since_per_client(closed, entries.where(first_day < run_date), F.unix_date(first_day), reached)
 
 
 def on_days(days: Iterable[int], reached: Reached = ts_from) -> Column:
@@ -72,5 +85,5 @@ def on_days(days: Iterable[int], reached: Reached = ts_from) -> Column:
         return F.lit(False)
     gaps = ((before + 1, after) for before, after in pairwise(ordered) if after > before + 1)
     widest = sorted(nlargest(MAX_RUNS - 1, gaps, key=lambda gap: gap[1] - gap[0]))
-    borders = [ordered[0], *chain.from_iterable(widest), ordered[-1] + 1]
+    borders = [F.lit(day) for day in (ordered[0], *chain.from_iterable(widest), ordered[-1] + 1)]
     return reduce(or_, (reached(start) & ~reached(end) for start, end in zip(borders[::2], borders[1::2])))

@@ -93,9 +93,9 @@ def unanswered(requests: DataFrame, pulls: DataFrame) -> DataFrame:
     plays no part.
     """
     is_rank, request = F.col("feed") == RANK, F.struct(request_key(), "device")
-    is_recent = since_per_client(requests, F.unix_date("report_date"), date_from("report_date"))
-    answers = pulls.where(F.col("complete") & (is_recent | is_rank))
-    answers = answers.select(request.alias("answered"), asked_periods().alias("asked")).distinct()
+    recent = since_per_client(pulls, requests, F.unix_date("report_date"), date_from("report_date"))
+    complete = recent.unionByName(pulls.where(is_rank)).where("complete")
+    answers = complete.select(request.alias("answered"), asked_periods().alias("asked")).distinct()
     is_answer = (request == F.col("answered")) & (~is_rank | covers(F.col("end_period")))
     return requests.join(answers, is_answer, "left_anti")
 

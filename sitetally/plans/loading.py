@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.pruning import date_from, pending_span, since_per_client
+from sitetally.operators.pruning import date_from, pending_rows, since_per_client
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
 from sitetally.parallel import run_together
 from sitetally.plans.ledger import PullLedger
@@ -68,8 +68,8 @@ def choose_pulls(candidates: DataFrame, choose: Callable[[DataFrame], DataFrame]
     """
     answers = materialize(candidates.select(*_PAGE).join(choose(candidates.where("is_first")), "pull_id"), "chosen")
     pull_id, needs = F.col("pull_id"), answers.where("is_page").selectExpr("response_client_id AS client_id", "pull_id")
-    is_near = since_per_client(needs, pull_id, lambda lowest: pull_id >= lowest)
-    return ChosenPulls(answers, inputs.or_empty("report_responses").where(is_near))
+    archive = inputs.or_empty("report_responses")
+    return ChosenPulls(answers, since_per_client(archive, needs, pull_id, lambda lowest: pull_id >= lowest))
 
 
 def daily_pulls(
@@ -92,9 +92,9 @@ def daily_pulls(
         no_gap = pulls_so_far == F.datediff("date", "mark") * max(len(set(devices)), 1)
         return days.withColumn("no_gap", no_gap).where("no_gap").drop("no_gap")
 
-    is_recent = pending_span(entries, F.date_add("mark", 1), run_date, date_from("report_date"))
+    recent = pending_rows(ledger.answers(), entries, F.date_add("mark", 1), run_date, date_from("report_date"))
     is_wanted = F.col("device").isin(*devices) if devices else F.col("device").isNull()
-    answers = ledger.answers().where(is_recent & is_wanted).selectExpr(*keys, "report_date AS date", "device", *_PAGE)
+    answers = recent.where(is_wanted).selectExpr(*keys, "report_date AS date", "device", *_PAGE)
     pending = answers.join(entries, list(keys)).where(is_pending(F.col("date"), run_date))
     return choose_pulls(pending, latest_until_first_gap, inputs)
 

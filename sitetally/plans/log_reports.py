@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitetally.functions.text import translated
 from sitetally.operators import ranks, traffic
 from sitetally.operators.joins import stack
-from sitetally.operators.pruning import pending_span
+from sitetally.operators.pruning import pending_rows
 from sitetally.operators.rank_specs import MEASURE_TYPES, RANK_ENTRY, TIME, parse_filters
 from sitetally.operators.registry import (
     DAILY_ENTRY,
@@ -71,7 +71,7 @@ def report_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish each page's search performance for its client's pending days, and advance the marks."""
     store = JobStore(inputs.spark, output, "search_reports")
     entries = search_entries(store.current_registry(inputs))
-    recent = inputs["search_log"].where(pending_span(entries, F.date_add("mark", 1), run_date))
+    recent = pending_rows(inputs["search_log"], entries, F.date_add("mark", 1), run_date)
     rows = stamp_lineage(pending_page_performance(recent, entries, run_date), run_date)
     errors = _bad_marks(entries, run_date)
     only_table = in_table(inputs.spark.range(1), SEARCH_TABLE)
@@ -132,8 +132,8 @@ def report_ranks(
     registered = of_datasets(rank_entries(store.current_registry(inputs), run_date), [dataset])
     entries = materialize(parse_filters(registered).withColumn("status", checked), "rank-entries")
     due = entries.where(status == "due")
-    span = pending_span(due, F.col("first_day"), run_date)
-    report = ranks.entry_reports(inputs["rank_observations"].where(span), inputs["keyword_groups"], due, dataset, rules)
+    recent = pending_rows(inputs["rank_observations"], due, F.col("first_day"), run_date)
+    report = ranks.entry_reports(recent, inputs["keyword_groups"], due, dataset, rules)
     rows = stamp_lineage(report, run_date)
     always = rows.drop("sql_table_name", *MEASURE_TYPES[dataset]).columns
 

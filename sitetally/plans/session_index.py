@@ -76,11 +76,11 @@ class SessionIndex:
 
         The scan keeps to the days on which these sessions have hits, and goes back only for the clients that need it.
         """
-        recent = self.days.where(since_per_client(client_days, F.unix_date("date"), date_from("date")))
+        recent = since_per_client(self.days, client_days, F.unix_date("date"), date_from("date"))
         active = self.days_of(recent.join(client_days, _CLIENT_DAY, "left_semi"))
         spans = active.groupBy(*SESSION).agg(F.min("date").alias("date"), F.collect_set("date").alias("dates"))
         sessions = materialize(spans.join(client_days, _CLIENT_DAY, "left_semi"), "session-days")
         needs = sessions.select("client_id", F.explode("dates").alias("date"))
         on_those_days = on_days(needs.agg(F.collect_set(F.unix_date("date"))).first()[0])
-        nearby = self.hits.where(on_those_days & since_per_client(needs, F.unix_date("date"), ts_from))
+        nearby = since_per_client(self.hits.where(on_those_days), needs, F.unix_date("date"), ts_from)
         return nearby.join(sessions, list(SESSION), "left_semi")

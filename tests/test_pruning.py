@@ -33,16 +33,17 @@ def day_from(first):
     return F.col("day") >= first
 
 
-@pytest.mark.parametrize("laggards", [3, 1_000])
-def test_a_filter_never_loses_a_row_however_few_clients_it_may_name(spark, monkeypatch, laggards):
+@pytest.mark.parametrize(("laggards", "broadcast"), [(1_000, 0), (3, 0), (1, 30)])
+def test_a_filter_never_loses_a_row_however_few_clients_it_may_name(spark, monkeypatch, laggards, broadcast):
+    monkeypatch.setattr(pruning, "BROADCAST_CLIENTS", broadcast)
     monkeypatch.setattr(pruning, "MAX_LAGGARDS", laggards)
     draw = random.Random(1)
     starts = {client: 400 - draw.choice([1, 1, 2, 5, 9]) for client in range(-5, 25)} | {7: 0, 8: 310}
     needs = spark.createDataFrame([*starts.items(), (7, 399), (99, None)], "client_id long, start int")
     rows = spark.range(30 * 400).selectExpr("id % 30 - 5 AS client_id", "id DIV 30 AS day")
-    kept = set(map(tuple, rows.where(since_per_client(needs, F.col("start"), day_from)).collect()))
-    assert kept >= {(client, wanted) for client, start in starts.items() for wanted in range(start, 400)}
-    assert len(kept) <= 400 + 90 + 28 * 9
+    kept = set(map(tuple, since_per_client(rows, needs, F.col("start"), day_from).collect()))
+    needed = {(client, wanted) for client, start in starts.items() for wanted in range(start, 400)}
+    assert kept >= needed and len(kept) <= (len(needed) if broadcast else 400 + 90 + 28 * 9)
 
 
 def test_runs_of_days_are_kept_exactly_until_there_are_too_many(spark, monkeypatch):
@@ -55,7 +56,12 @@ def test_runs_of_days_are_kept_exactly_until_there_are_too_many(spark, monkeypat
     assert kept([9, 1, 2, 4, 20]) == [1, 2, 3, 4, 9, 20]
 
 
-def test_one_old_mark_does_not_make_a_report_read_the_other_clients_year(spark, tmp_path, output):
+@pytest.fixture(params=[1_000, 1], ids=["all clients named", "only the laggard named"])
+def any_number_named(request, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_LAGGARDS", request.param)
+
+
+def test_one_old_mark_does_not_make_a_report_read_the_other_clients_year(spark, tmp_path, output, any_number_named):
     inputs = deliver_inputs(
         spark,
         tmp_path,
@@ -74,7 +80,7 @@ def test_one_old_mark_does_not_make_a_report_read_the_other_clients_year(spark,
         inputs["search_log"].where("ts > '2020-02-01'").collect()
 
 
-def test_one_old_mark_does_not_make_a_load_read_the_other_clients_year(spark, tmp_path, output):
+def test_one_old_mark_does_not_make_a_load_read_the_other_clients_year(spark, tmp_path, output, any_number_named):
     inputs = deliver_inputs(spark, tmp_path, search_registry=[search_client(*entry) for entry in MARKS.items()])
     first_days = {client: date.fromisoformat(mark) + timedelta(days=1) for client, mark in MARKS.items()}
     old = [row for client in MARKS for row in search_pull(client, "2020-02-02", "/old", client_id=client)]
