@@ -36,6 +36,17 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return codes, pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes each as the largest needs, followed by that width."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    return numbers.astype(f"<u{width}").tobytes() + bytes([width])
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    content = packed.as_buffer()
+    return np.frombuffer(content[:-1], f"<u{content[-1]}").astype(np.int32)
+
+
 class Occurrences(NamedTuple):
     """Rows of a place and a group, in ascending order of place. A group is one phrase in one language."""
 
@@ -64,9 +75,7 @@ class Occurrences(NamedTuple):
     def stored_in(cls, batch: pa.RecordBatch) -> Iterator[Occurrences]:
         """The blocks in rows that have the BLOCK columns."""
         for at in range(len(batch)):
-            gaps, groups, phrase_langs = (
-                np.frombuffer(batch[name][at].as_buffer(), "<i4") for name in ("gaps", "groups", "phrase_langs")
-            )
+            gaps, groups, phrase_langs = (_unpacked(batch[name][at]) for name in ("gaps", "groups", "phrase_langs"))
             phrases = pc.split_pattern(batch["phrases"][at : at + 1], "\n").flatten()[: len(phrase_langs)]
             yield cls._of_phrases(np.cumsum(gaps), groups, batch["langs"][at].values, phrase_langs, phrases)
 
@@ -82,7 +91,7 @@ class Occurrences(NamedTuple):
         sizes = np.bincount(self.phrase_langs[self.groups], minlength=len(self.langs))
         phrases = pc.binary_join(to_lists(self.phrases(), np.array([0, len(self.keys)])), "\n")
         numbers = self.phrase_langs, np.diff(self.places, prepend=0), self.groups
-        phrase_langs, gaps, groups = ([values.astype("<i4").tobytes()] for values in numbers)
+        phrase_langs, gaps, groups = ([_packed(values)] for values in numbers)
         return [self.langs.to_pylist()], [sizes], phrase_langs, phrases, gaps, groups
 
     def phrases(self) -> pa.Array:

@@ -12,6 +12,7 @@ Equal hashes can only let a rare phrase through, which the final count by text t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -35,12 +36,21 @@ SHARD_ROWS = 1 << 20
 Candidates = Callable[[Occurrences], Occurrences]
 
 # A row is a megabyte, and Spark reads a whole row group at once. Parquet would first look at its size after 100 rows.
-_LARGE_ROWS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
+_LARGE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": "false",
+}
+# Arrow adds up the counts of so many blocks before they become rows.
+_BLOCKS_AT_ONCE = 32
+_GROUP = ["lang", "phrase"]
 _ENTRY = np.dtype([("key", "<u4"), ("count", "<u4"), ("block", "<i8"), ("rank", "<i4")])
 
 
 def _stored(blocks: DataFrame) -> DataFrame:
-    filled = blocks.where(F.length("groups") > 0).withColumn("block", F.monotonically_increasing_id())
+    filled = blocks.where(F.array_max("sizes") > 0).withColumn("block", F.monotonically_increasing_id())
     return materialize(filled, "occurrences", **_LARGE_ROWS)
 
 
@@ -122,13 +132,17 @@ def _supported(relation: DataFrame, candidates: Candidates, min_count: int) -> D
 
 
 def _counted(relation: DataFrame, min_count: int) -> DataFrame:
+    def counts_of(found: Occurrences) -> pa.Table:
+        return pa.table([found.langs.take(found.phrase_langs), found.phrases(), found.counts()], [*_GROUP, "count"])
+
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for found in Occurrences.stored_in(batch):
-                yield found.langs.take(found.phrase_langs), found.phrases(), found.counts()
+        blocks = (counts_of(found) for batch in batches for found in Occurrences.stored_in(batch))
+        while together := list(islice(blocks, _BLOCKS_AT_ONCE)):
+            summed = pa.concat_tables(together).group_by(_GROUP, use_threads=False).aggregate([("count", "sum")])
+            yield from (batch.columns for batch in summed.select([*_GROUP, "count_sum"]).to_batches())
 
     counts = map_batches(relation, spell, "lang string, phrase string, count long")
-    return counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    return counts.groupBy(_GROUP).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
 
 
 def frequent_phrases(
