@@ -128,11 +128,16 @@ def test_short_items_and_items_in_scripts_without_spaces_are_found(spark):
     assert_rows(searched, enumerate(["word_for_word", "loosely", "loosely", "not_at_all"]))
 
 
-def index_without_cosines(items, answers):
+def index_without_cosines(items, answers, search=LeakSearch()):
     """An index whose latent space has no terms, so that no passages are close."""
     table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items)), "answer": answers})
     space = LatentSpace(np.zeros(TERM_BUCKETS + 1, dtype=np.int32), np.zeros((1, 1), dtype=np.float32), np.ones(1))
-    return BenchmarkIndex(table, space, np.random.default_rng(0).random(TERM_BUCKETS), LeakSearch())
+    return BenchmarkIndex(table, space, np.random.default_rng(0).random(TERM_BUCKETS), search)
+
+
+def test_without_the_word_indexes_only_the_cosine_retrieves():
+    index = index_without_cosines([WORDS[:30]], [""], LeakSearch(word_indexes=False))
+    assert index.leaks(Passages(pa.array([" ".join(WORDS[:30])]))) == {}
 
 
 @pytest.mark.parametrize("answer_words", [2, 5])
