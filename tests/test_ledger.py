@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from sitetally.operators import skew
 from sitetally.plans import ledger as ledger_module
 from sitetally.plans.ledger import PullLedger, current_ledger
 from sitetally.plans.rank_load import load_ranks
@@ -27,7 +28,7 @@ from tests.building import (
 )
 from tests.comparing import assert_rows
 
-VERDICT = ("pull_id", "client_id", "tries", "failed_tries", "complete", "page_ids", "rows_received", "is_current")
+JUDGED = ("pull_id", "client_id", "tries", "failed_tries", "complete", "page_ids", "rows_received", "is_current")
 
 
 def random_responses(draw):
@@ -85,7 +86,14 @@ def test_verdicts_depend_neither_on_batches_nor_on_their_order_nor_on_repeats(sp
     draw.shuffle(rows)
     for batch in (rows[:700] * 2, rows[650:]):
         PullLedger(spark, output).add(frame(spark, "report_responses", batch))
-    assert_rows(PullLedger(spark, output).report().select(*VERDICT), expected_verdicts(rows))
+    assert_rows(PullLedger(spark, output).report().select(*JUDGED), expected_verdicts(rows))
+
+
+def test_a_long_pull_that_is_not_taken_for_hot_is_still_judged(spark, output, monkeypatch):
+    monkeypatch.setattr(skew, "hot_keys", lambda *_: [])
+    rows = [response(1, start, {"rows": [{}] * (start < 30_000)}) for start in range(30_001)]
+    PullLedger(spark, output).add(frame(spark, "report_responses", rows))
+    assert_rows(PullLedger(spark, output).pulls().select("complete", "rows_received"), [(True, 30_000)])
 
 
 def test_a_later_batch_can_undo_a_verdict_and_one_that_was_stopped_counts_once(spark, output, monkeypatch):
