@@ -1,4 +1,4 @@
-"""Judging the pulls of any feed from a few numbers about each try, so that a body has to be parsed only once.
+"""Judging the pulls of any feed from a few numbers about each try, so that a body has to be read only once.
 
 A judged try has its own TRY_COLUMNS, the PULL_COLUMNS of its pull, and two flags: `is_first` on the pull's lowest
 `response_id`, which says what was asked for, and `is_page` on the pages that make up the answer.
