@@ -20,6 +20,7 @@ from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.exports import MATCH_RULES, export_ratings, import_location_sheet
 from sitetally.plans.feeds import load_feeds, summarize_log
 from sitetally.plans.late_hits import repair_traffic_report
+from sitetally.plans.ledger import forget_lost_responses
 from sitetally.plans.nightly import fetch_and_load
 from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
@@ -94,6 +95,12 @@ def pulls(options: Namespace) -> None:
     known.groupBy("feed", "complete").agg(counts).orderBy("feed", "complete").show()
 
 
+def forget_lost(options: Namespace) -> None:
+    """Take the responses that have left the archive for good out of the ledgers, so that a fetch asks for them anew."""
+    for feed, count in forget_lost_responses(_inputs(options), options.output, options.feeds).items():
+        print(f"{feed}: forgot {count} responses")
+
+
 def export_table(options: Namespace) -> None:
     """Copy a published table, or the rows that have changed since one of its commits, to a folder of plain files."""
     if options.since is None:
@@ -223,6 +230,7 @@ def build_parser() -> ArgumentParser:
     add(load, *dated, "--feeds", "--spec-folder")
     add(nightly, *dated, "--spec-folder", "--tasks-per-pull", *remote)
     add(pulls, "--inputs", "--output", "--feeds")
+    add(forget_lost, "--inputs", "--output", "--feeds")
     add(repair_traffic, *dated)
 
     command = add(export_table, "--format")

@@ -84,7 +84,7 @@ def load_search_report(
     requests = in_table(search_requests(registry, run_date, report.dimensions, report.devices), report.name)
     archive = response_archive(Inputs(inputs.spark, f"{output}/{report.name}"))
     ledger = current_ledger(archive.inputs, output, SEARCH, report.name)
-    fetch_requests(unanswered(requests, ledger.pulls()), archive, reader, retries, wave_size)
+    fetch_requests(unanswered(requests, ledger.pulls()), archive, ledger.tries(), reader, retries, wave_size)
 
     ledger.catch_up(archive.inputs, SEARCH)
     chosen = daily_pulls(entries, DAILY_ENTRY, ledger, archive.inputs, run_date, report.devices)

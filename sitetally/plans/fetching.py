@@ -23,7 +23,7 @@ from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAF
 from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
 from sitetally.operators.responses import LIST_REQUEST
 from sitetally.parallel import run_together
-from sitetally.plans.ledger import current_ledger
+from sitetally.plans.ledger import current_ledger, used_pull_ids
 from sitetally.plans.store import JobStore
 from sitetally.scratch import materialize, scratch_folder, scratch_scope
 from sitetally.sources.archives import Archive
@@ -131,11 +131,15 @@ def archive_in_waves(
 def fetch_requests(
     requests: DataFrame,
     archive: Archive,
+    used_ids: DataFrame,
     reader: PageReader,
     retries: Retries = DEFAULT_RETRIES,
     wave_size: int = WAVE_SIZE,
 ) -> tuple[DataFrame, DataFrame]:
-    """Make a new pull of each request, and archive every try, failed ones too. Returns the pulls and their PAGE_LOG."""
+    """Make a new pull of each request, and archive every try, failed ones too. Returns the pulls and their PAGE_LOG.
+
+    The pulls are numbered from above the highest `pull_id` in `used_ids`.
+    """
     spark = requests.sparkSession
     log = Log(spark, scratch_folder(spark, "page-log"), StructType.fromDDL(PAGE_LOG))
 
@@ -144,8 +148,8 @@ def fetch_requests(
         log.append(fetched.log)
         return fetched.responses.unionByName(fetched.failures)
 
-    pulls = archive_in_waves(requests, [*REQUEST_COLUMNS, "parameters"], "pull_id", pull, archive, wave_size)
-    return pulls, log.read()
+    order = [*REQUEST_COLUMNS, "parameters"]
+    return archive_in_waves(requests, order, "pull_id", pull, archive, wave_size, used_ids), log.read()
 
 
 def fetch_pending(
@@ -165,7 +169,8 @@ def fetch_pending(
     archive = response_archive(inputs)
     requests = materialize(pending_requests(inputs, output, run_date, feeds), "requests")
     wanted = requests if refetch else unanswered(requests, known_pulls(inputs, output, feeds))
-    return FetchRun(requests, *fetch_requests(wanted, archive, reader, retries, wave_size))
+    used_ids = used_pull_ids(inputs, output)
+    return FetchRun(requests, *fetch_requests(wanted, archive, used_ids, reader, retries, wave_size))
 
 
 def fetch_lists(

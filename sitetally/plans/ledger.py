@@ -4,11 +4,14 @@
     <ledger>/files/  the files of the archive that have been read
 
 Fetches and loads decide everything from the ledger, and open the archive only for the pages that they publish. It
-holds nothing that the archive does not, so in a new folder it is simply built again.
+holds nothing that the archive did not, so in a new folder it is simply built again.
+
+Beside the ledgers, `pull_ids/` notes the highest pull id of all feeds, so that none is ever given out twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,17 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import lookup, stack
 from sitetally.operators.pulls import FEEDS, of_feed, request_key
 from sitetally.operators.verdicts import MEASURED_COLUMNS, PULL_COLUMNS, judge_pulls, measure_tries
-from sitetally.scratch import scratch_scope
+from sitetally.scratch import materialize, scratch_scope
 from sitetally.sources.arrivals import take_arrivals
 from sitetally.sources.inputs import Inputs
-from sitetally.sources.tables import Table
+from sitetally.sources.tables import Log, Table
 
 # Pull ids rise with time, so new responses touch only the last few blocks. The numbers of the blocks wrap around.
 PULLS_PER_BLOCK, PULL_BLOCKS = 1_000_000, 256
 
+_RESPONSE = ["pull_id", "response_id"]
 _TRIES = """
     pull_id bigint, feed string, client_id bigint, account_id string, sql_table_name string, report_date date,
     page_size int, device string, grain string, start_period int, end_period int,
@@ -39,11 +43,19 @@ def _in_blocks(tries: DataFrame) -> DataFrame:
     return tries.withColumn("pull_block", F.expr(f"int(pmod(pull_id DIV {PULLS_PER_BLOCK}, {PULL_BLOCKS}))"))
 
 
-def _judge_again(stored: DataFrame, new: DataFrame) -> DataFrame:
-    touched = new.select("pull_id").distinct()
+def _judge_again(stored: DataFrame, changed: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The stored tries, with the pulls that occur in `changed` judged on what `revise` makes of their tries."""
+    touched = changed.select("pull_id").distinct()
     earlier, untouched = (lookup(stored, touched, ["pull_id"], how) for how in ("left_semi", "left_anti"))
-    judged = judge_pulls(new.selectExpr(*MEASURED_COLUMNS).union(earlier.selectExpr(*MEASURED_COLUMNS)))
-    return _in_blocks(judged).unionByName(untouched)
+    return _in_blocks(judge_pulls(revise(earlier.selectExpr(*MEASURED_COLUMNS)))).unionByName(untouched)
+
+
+def _with_tries(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return _judge_again(stored, new, new.selectExpr(*MEASURED_COLUMNS).union)
+
+
+def _without_tries(stored: DataFrame, lost: DataFrame) -> DataFrame:
+    return _judge_again(stored, lost, lambda earlier: earlier.join(lost, _RESPONSE, "left_anti"))
 
 
 @dataclass(frozen=True)
@@ -60,14 +72,27 @@ class PullLedger:
         has either all of them or none.
         """
         with scratch_scope():
-            self._table.merge(_in_blocks(measure_tries(responses)), _judge_again)
+            self._table.merge(_in_blocks(measure_tries(responses)), _with_tries)
+
+    def keep_only(self, responses: DataFrame) -> int:
+        """Drop the tries that are not among `responses`, judge their pulls again, and return how many were dropped.
+
+        Only the ids of the responses are read. A pull keeps its request as long as it has any try. The change is one
+        commit, which rewrites only the blocks that lose a try.
+        """
+        with scratch_scope():
+            known = self._table.read().select(*_RESPONSE, "pull_block")
+            lost = materialize(lookup(known, responses.select(_RESPONSE).distinct(), _RESPONSE, "left_anti"), "lost")
+            if count := lost.count():
+                self._table.merge(lost, _without_tries)
+            return count
 
     def catch_up(self, inputs: Inputs, feed: str) -> PullLedger:
         """Take in those of a feed's archived responses that are new. A ledger must always be given the same feed."""
 
         def add_own(responses: DataFrame) -> None:
             if "report_responses" in inputs.overrides:
-                responses = responses.join(self.tries(), ["pull_id", "response_id"], "left_anti")
+                responses = responses.join(self.tries(), _RESPONSE, "left_anti")
             self.add(of_feed(responses, feed))
 
         take_arrivals(inputs, "report_responses", f"{self.path}/files", add_own)
@@ -105,6 +130,44 @@ class PullLedger:
         return Table(self.spark, f"{self.path}/tries", StructType.fromDDL(_TRIES), "pull_block")
 
 
+def _stored_ledger(spark: SparkSession, output: str, name: str) -> PullLedger:
+    return PullLedger(spark, f"{output}/ledger/{name}")
+
+
+def _highest_ids(spark: SparkSession, output: str) -> Log:
+    return Log(spark, f"{output}/ledger/pull_ids/highest", StructType.fromDDL("pull_id bigint"))
+
+
+def _note_highest_id(rows: DataFrame, output: str) -> None:
+    _highest_ids(rows.sparkSession, output).append(rows.agg(F.max("pull_id").alias("pull_id")))
+
+
 def current_ledger(inputs: Inputs, output: str, feed: str, name: str | None = None) -> PullLedger:
     """A feed's ledger in an output folder, up to date with the archive. Another archive needs its own `name`."""
-    return PullLedger(inputs.spark, f"{output}/ledger/{name or feed}").catch_up(inputs, feed)
+    return _stored_ledger(inputs.spark, output, name or feed).catch_up(inputs, feed)
+
+
+def used_pull_ids(inputs: Inputs, output: str) -> DataFrame:
+    """Some `pull_id`s, among them the highest that the archive holds or is known to have held. No old file is opened.
+
+    The archive alone cannot tell: after it has lost a file, a ledger would take a new pull for more of a lost one.
+    """
+    spark = inputs.spark
+    files = f"{output}/ledger/pull_ids/files"
+    take_arrivals(inputs, "report_responses", files, lambda new: _note_highest_id(new, output))
+    in_ledgers = (_stored_ledger(spark, output, feed).tries().select("pull_id") for feed in FEEDS)
+    return stack([_highest_ids(spark, output).read(), *in_ledgers])
+
+
+def forget_lost_responses(inputs: Inputs, output: str, feeds: Iterable[str] = FEEDS) -> dict[str, int]:
+    """Take the responses that have left the archive for good out of the ledgers, and count them by feed.
+
+    A request whose pull is then no longer complete is answered by an older one, or else made again by the next fetch.
+    Their ids stay used. An archive that does not exist is an error, since that is more likely a wrong path.
+    """
+    archived, forgotten = inputs["report_responses"], {}
+    for feed in dict.fromkeys(feeds):
+        ledger = _stored_ledger(inputs.spark, output, feed)
+        _note_highest_id(ledger.tries(), output)
+        forgotten[feed] = ledger.keep_only(archived)
+    return forgotten

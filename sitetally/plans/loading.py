@@ -57,7 +57,8 @@ class ChosenPulls(NamedTuple):
         store = partial(materialize, rows, label, partition_by)
         staged, lost_page = run_together(rows.sparkSession, [store, lost.first])
         if lost_page:
-            raise LookupError(f"pages of pull {lost_page.pull_id} are no longer archived; restore or refetch them")
+            remedy = "restore them, or run `sitetally forget-lost` and fetch again"
+            raise LookupError(f"pages of pull {lost_page.pull_id} are no longer archived; {remedy}")
         return staged
 
 

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from sitetally.cli import main
 from sitetally.operators.requests import rank_requests, search_requests
 from sitetally.operators.responses import bad_responses, service_reliability
 from sitetally.plans.dimension_load import SearchReport, load_search_report
-from sitetally.plans.fetching import fetch_pending
+from sitetally.plans.fetching import fetch_pending, known_pulls
 from sitetally.plans.nightly import fetch_and_load
 from sitetally.plans.rank_load import load_ranks
 from sitetally.queries.responses import load_coverage_gaps
@@ -20,13 +21,16 @@ from sitetally.sources.retries import Retries
 from tests.building import (
     RUN_DATE,
     day,
+    deliver,
     deliver_inputs,
     frame,
     rank_entry,
+    rank_pull,
     response,
     search_client,
     search_page,
     search_pull,
+    spoil,
     write_inputs,
 )
 from tests.comparing import assert_rows
@@ -58,6 +62,33 @@ def test_a_fetch_leaves_plain_files_readable_and_skips_days_that_they_answer(inp
     assert_rows(pulls().where("pull_id > 3"), [(4, FEB_1), (5, FEB_2)])
 
 
+def test_a_new_pull_never_gets_the_id_of_one_that_has_left_the_archive(spark, inputs, tmp_path, output):
+    expired = [*search_pull(1, "2021-02-01", "/a", client_id=9), rank_pull(2, "boots")]
+    known_pulls(write_inputs(spark, tmp_path / "before", report_responses=expired), output, ["search", "rank"])
+    given = inputs(search_registry=[search_client(1, "2021-02-01")])
+    fetch_search(given, output, lambda *_: (200, "{}"))
+    pulls = known_pulls(given, output, ["search"]).select("pull_id", "client_id", "report_date", "rows_received")
+    assert_rows(pulls, [(1, 9, FEB_1, 1), (3, 1, FEB_2, 0)])
+
+
+def test_once_lost_responses_are_forgotten_only_their_requests_are_made_again(spark, inputs, tmp_path, output, capsys):
+    kept, lost = search_pull(1, "2021-02-01", "/a"), search_pull(2, "2021-02-02", "/b")
+    known_pulls(write_inputs(spark, tmp_path / "before", report_responses=[*kept, *lost]), output, ["search"])
+    given = inputs(search_registry=[search_client(1, "2021-01-31")], report_responses=kept)
+    main(["forget-lost", "--inputs", given.folder, "--output", output, "--feeds", "search", "rank"])
+    assert capsys.readouterr().out.splitlines() == ["search: forgot 2 responses", "rank: forgot 0 responses"]
+    made = fetch_search(given, output, lambda *_: (200, "{}")).pulls
+    assert_rows(made.select("pull_id", "report_date"), [(3, FEB_2)])
+
+
+def test_a_fetch_opens_no_old_file_to_number_its_pulls(inputs, tmp_path, output):
+    given = inputs(search_registry=[search_client(1, "2021-02-01")])
+    of_no_ledger = deliver(tmp_path, "report_responses", [response(70, 0, {}, feed="other")])
+    assert_rows(fetch_search(given, output, lambda *_: (503, "busy")).pulls.select("pull_id"), [(71,)])
+    spoil(of_no_ledger)
+    assert_rows(fetch_search(given, output, lambda *_: (200, "{}")).pulls.select("pull_id"), [(72,)])
+
+
 def test_plain_files_beside_dated_folders_are_read(spark, inputs):
     given = inputs(report_responses=[response(1, 0, {})])
     dated = f"{given.path_of('report_responses')}/fetch_date=2021-02-03"

@@ -89,6 +89,19 @@ def test_verdicts_depend_neither_on_batches_nor_on_their_order_nor_on_repeats(sp
     assert_rows(PullLedger(spark, output).report().select(*JUDGED), expected_verdicts(rows))
 
 
+def test_a_ledger_that_has_forgotten_lost_responses_equals_one_that_never_had_them(spark, output, monkeypatch):
+    monkeypatch.setattr(ledger_module, "PULLS_PER_BLOCK", 50)
+    draw, ledger = random.Random(2), PullLedger(spark, output)
+    rows = [row | {"client_id": row["pull_id"] % 3} for row in random_responses(draw)]
+    kept = [row for row in rows if row["pull_id"] >= 100 or draw.random() < 0.6]
+    ledger.add(frame(spark, "report_responses", rows))
+    untouched = commits.Commit.load(spark, f"{output}/tries").versions["pull_block=2"]
+    for forgotten in (len(rows) - len(kept), 0):
+        assert ledger.keep_only(frame(spark, "report_responses", kept * 2)) == forgotten
+    assert_rows(ledger.report().select(*JUDGED), expected_verdicts(kept))
+    assert commits.Commit.load(spark, f"{output}/tries").versions["pull_block=2"] == untouched
+
+
 def test_a_long_pull_that_is_not_taken_for_hot_is_still_judged(spark, output, monkeypatch):
     monkeypatch.setattr(skew, "hot_keys", lambda *_: [])
     rows = [response(1, start, {"rows": [{}] * (start < 30_000)}) for start in range(30_001)]
