@@ -26,7 +26,7 @@ from sitetally.plans.store import FEED_OF_JOB, JobStore
 from sitetally.queries.catalog import all_queries
 from sitetally.session import build_session
 from sitetally.sources.calls import browser
-from sitetally.sources.commits import read_table, superseded_folders, table_changes
+from sitetally.sources.commits import changed_partitions, read_table, restore_commit, superseded_folders, table_changes
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.page_readers import ServiceReader
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, DEFAULT_RETRIES, Retries
@@ -110,6 +110,18 @@ def export_table(options: Namespace) -> None:
     rows.write.save(options.to, options.format, header=True)
 
 
+def history(options: Namespace) -> None:
+    """List the commits of a published table, each with the partitions that it changed."""
+    for number, partitions in changed_partitions(build_session(), options.table):
+        print(number, *partitions)
+
+
+def restore(options: Namespace) -> None:
+    """Give a published table, or some of its partitions, the rows of an earlier commit again."""
+    restored = restore_commit(build_session(), options.table, options.commit, options.partitions)
+    print(f"now at commit {restored.number}")
+
+
 def superseded(options: Namespace) -> None:
     """List the folders of a published table that its last commits no longer read, so that you can expire them."""
     for folder in superseded_folders(build_session(), options.table, options.keep_commits):
@@ -239,6 +251,13 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--commit", type=int, help="the number of an earlier state")
     command.add_argument("--since", type=int, help="only the rows that have left or entered since this commit")
 
+    add(history).add_argument("table", help="the table's folder")
+
+    command = add(restore)
+    command.add_argument("table", help="the table's folder")
+    command.add_argument("--commit", required=True, type=int, help="the number of the state to go back to")
+    command.add_argument("--partitions", nargs="+", help="only these, as `history` names them")
+
     command = add(superseded)
     command.add_argument("table", help="the table's folder")
     command.add_argument("--keep-commits", type=int, default=1, help="how many states must stay readable")

@@ -10,8 +10,9 @@ whenever a writer stops they see all of its change or none, and what they are re
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from sitetally.naming import VERSION
 from sitetally.operators.joins import stack_labelled
 from sitetally.operators.rows import no_rows
-from sitetally.scratch import create_text, names_in, read_text
+from sitetally.scratch import create_text, exists, names_in, read_text
 
 DATA = "_data"
 _COMMITS, _SUFFIX = "_commits", ".json"
@@ -76,6 +77,10 @@ class Commit:
         versions = {name: list(held_in) for name, held_in in self.versions.items() if name not in rewritten}
         for name in _partitions_in(self.spark, self.version_folder(version)):
             versions.setdefault(name, []).append(version)
+        return self.followed_by(versions, schema)
+
+    def followed_by(self, versions: Mapping[str, Collection[str]], schema: StructType) -> Commit:
+        """Write the next commit, unless it would change no partition."""
         if self.number and versions == self.versions:
             return self
         following = Commit(self.spark, self.path, self.number + 1, widened(schema, self.schema), versions)
@@ -123,6 +128,35 @@ def table_changes(spark: SparkSession, path: str, since: int, until: int | None
     return stack_labelled("movement", moved)
 
 
+def changed_partitions(spark: SparkSession, path: str) -> Iterator[tuple[int, list[str]]]:
+    """The number of each of a table's commits, oldest first, with the partitions that it changed. No row is read."""
+    states = (Commit.load(spark, path, number) for number in (0, *commit_numbers(spark, path)))
+    for before, after in pairwise(states):
+        names = {*before.versions, *after.versions}
+        yield after.number, sorted(name for name in names if before.versions.get(name) != after.versions.get(name))
+
+
+def restore_commit(spark: SparkSession, path: str, number: int, partitions: Collection[str] | None = None) -> Commit:
+    """Undo a bad load: give a table, or only some of its `partitions`, the rows that it had at an earlier commit.
+
+    No row is copied. The change is a new commit, so readers of `table_changes` follow it and it can be undone in turn.
+    Marks do not move; rewind them if the days are to be loaded again.
+    """
+    current, earlier = Commit.load(spark, path), Commit.load(spark, path, number)
+    if not current.number:
+        raise FileNotFoundError(f"{path} has no commits")
+    known = {*current.versions, *earlier.versions}
+    restored = known if partitions is None else set(partitions)
+    if unknown := restored - known:
+        raise ValueError(f"neither commit of {path} has {', '.join(sorted(unknown))}")
+    for folder in sorted(set(earlier.folders(restored)) - set(current.folders())):
+        if not exists(spark, folder):
+            raise FileNotFoundError(f"{folder} has been expired, so commit {number} cannot be restored")
+    versions = {name: held_in for name, held_in in current.versions.items() if name not in restored}
+    versions |= {name: held_in for name, held_in in earlier.versions.items() if name in restored}
+    return current.followed_by(versions, current.schema)
+
+
 def superseded_folders(spark: SparkSession, path: str, keep_commits: int = 1) -> list[str]:
     """The folders that none of a table's last commits reads, and that may be expired while no job is writing to it."""
     if keep_commits < 1:

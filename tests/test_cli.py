@@ -172,6 +172,17 @@ def test_a_tables_changes_are_exported_and_its_superseded_folders_listed(spark,
     assert capsys.readouterr().out.split() == first_folders
 
 
+def test_a_table_is_restored_and_its_history_shows_that(spark, output, capsys):
+    first, second = (spark.createDataFrame([(n, n)], "value int, part int") for n in (5, 6))
+    table = Table(spark, output, first.schema, "part")
+    table.append(first)
+    table.append(second)
+    main(["restore", output, "--commit", "1"])
+    main(["history", output])
+    assert capsys.readouterr().out.splitlines() == ["now at commit 3", "1 part=5", "2 part=6", "3 part=6"]
+    assert_rows(table.read(), [(5, 5)])
+
+
 def test_pulls_are_counted_from_the_ledger(run, capsys):
     run("pulls", "--feeds", "search", report_responses=search_pull(1, "2021-02-01", "/a"))
     assert re.search(r"search\| +true\|", capsys.readouterr().out)

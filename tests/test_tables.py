@@ -10,7 +10,14 @@ from sitetally import scratch
 from sitetally.naming import TABLE_NUMBER
 from sitetally.scratch import materialize, scratch_scope
 from sitetally.sources import commits, tables
-from sitetally.sources.commits import ConcurrentWriteError, commit_numbers, read_table, superseded_folders
+from sitetally.sources.commits import (
+    ConcurrentWriteError,
+    commit_numbers,
+    read_table,
+    restore_commit,
+    superseded_folders,
+    table_changes,
+)
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.tables import Table, replace_in_all, save_snapshot
 from tests.building import day
@@ -189,3 +196,28 @@ def test_a_table_from_elsewhere_is_cut_to_the_declared_columns(spark):
     groups = Inputs(spark, "unused", {"keyword_groups": kept_in_database})["keyword_groups"]
     assert groups.dtypes == [("client_id", "bigint"), ("keyword", "string"), ("keywordgroup", "string")]
     assert_rows(groups, [(7, "boots", None)])
+
+
+def test_a_restore_undoes_replaced_and_added_days_without_writing_rows_and_can_be_undone(spark, table):
+    wednesday, first_files = day("2021-02-03"), files(table)
+    replace(table, [("a", MONDAY, 7), ("a", wednesday, 8)], [("a", MONDAY), ("a", TUESDAY), ("a", wednesday)])
+    assert restore_commit(spark, table.path, 1, ["date=2021-02-02", "date=2021-02-03"]).number == 3
+    assert_rows(table.read(), [("a", MONDAY, 7), *FIRST_ROWS[1:]])
+    assert_rows(table_changes(spark, table.path, 2).select("movement", "value"), [("left", 8), ("entered", 3)])
+    for _ in range(2):
+        assert restore_commit(spark, table.path, 1).number == 4
+    assert files(table) == first_files
+    assert not set(superseded_folders(spark, table.path)) & set(table.current().folders())
+    restore_commit(spark, table.path, 2)
+    assert_rows(table.read(), [("a", MONDAY, 7), FIRST_ROWS[1], ("a", wednesday, 8)])
+
+
+def test_a_restore_of_expired_or_unknown_partitions_changes_nothing(spark, table, monkeypatch):
+    replace(table, [("a", MONDAY, 7)], [("a", MONDAY)])
+    with pytest.raises(ValueError, match="date=Monday"):
+        restore_commit(spark, table.path, 1, ["date=Monday"])
+    expired = superseded_folders(spark, table.path)
+    monkeypatch.setattr(commits, "exists", lambda _, folder: folder not in expired)
+    with pytest.raises(FileNotFoundError, match="expired"):
+        restore_commit(spark, table.path, 1)
+    assert commit_numbers(spark, table.path) == [1, 2]
