@@ -53,9 +53,13 @@ class SessionIndex:
         return SessionIndex(hits, self.days.where(F.col("received") < day))
 
     def days_of(self, sessions: DataFrame) -> DataFrame:
-        """All index rows of the sessions that occur in some rows. Their keys are stored, to be broadcast if few."""
-        keys = materialize(sessions.select(*SESSION).distinct(), "session-keys")
-        return self.days.join(keys, list(SESSION), "left_semi")
+        """All index rows of the sessions that occur in some rows. Their keys are stored, to be broadcast if few.
+
+        The scan skips each client's ids below its lowest wanted one. Where ids rise with time, that is its history.
+        """
+        keys, session_id = materialize(sessions.select(*SESSION).distinct(), "session-keys"), F.col("session_id")
+        nearby = since_per_client(self.days, keys, session_id, lambda lowest: session_id >= lowest)
+        return nearby.join(keys, list(SESSION), "left_semi")
 
     def day_spans(self) -> DataFrame:
         """For each client and `date`, the `sessions` begun then and how many of them were `continued` on later days.

@@ -59,3 +59,17 @@ def executed_plan(frame):
     """The physical plan after running the frame, as adaptive execution left it."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _leaves(plan):
+    for leaf in map(plan.collectLeaves().apply, range(plan.collectLeaves().size())):
+        yield from _leaves(leaf.plan()) if leaf.nodeName().endswith("QueryStage") else [leaf]
+
+
+def rows_scanned(frame, folder):
+    """Run the frame, and count the rows that its scans took from the files in a folder, before any filter."""
+    frame.collect()
+    leaves = _leaves(frame._jdf.queryExecution().executedPlan().executedPlan())
+    scans = [leaf for leaf in leaves if leaf.nodeName().startswith("Scan parquet")]
+    own = [scan for scan in scans if folder in scan.relation().location().rootPaths().mkString()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in own)

@@ -1,5 +1,7 @@
 """Reports that depend on when a session began, which may be long before its latest hit."""
 
+import random
+
 import pytest
 
 from sitetally.plans.late_hits import repair_traffic_report
@@ -8,7 +10,7 @@ from sitetally.plans.session_index import SessionIndex
 from sitetally.sources.commits import Commit
 from sitetally.sources.inputs import Inputs
 from tests.building import RUN_DATE, day, deliver, deliver_inputs, hit, spoil, stop_before_marks, write_inputs
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 # Session ids in no order of time, so that no range of them tells recent sessions from old ones.
 LOW, MIDDLE, HIGH = -(2**62), 12_345, 2**62
@@ -47,6 +49,21 @@ def test_a_late_hit_of_a_very_old_session_makes_the_repair_read_only_that_sessio
     assert_rows(report, [(1, 3, 2), (2, 3, 1), (1, 10, 1), (1, 11, 1), (1, 2, 1)])
 
 
+@pytest.mark.parametrize("ids", ["rising", "random"])
+def test_the_rows_that_are_scanned_for_a_day_do_not_grow_with_the_history(spark, tmp_path, output, ids):
+    session_ids = iter(range(240) if ids == "rising" else random.Random(1).sample(range(LOW, 0), 240))
+    for month in range(1, 13):
+        hits = [hit(f"2020-{month:02}-01", session_id=next(session_ids), client_id=n % 2) for n in range(20)]
+        deliver(tmp_path, "web_hits", hits)
+        if month >= 11:
+            index = SessionIndex.current(Inputs(spark, str(tmp_path)), output)
+    december = index.days.where("date = '2020-12-01'")
+    wanted = index.hits_of_sessions_begun_on(december.select("client_id", "date").distinct())
+    assert rows_scanned(wanted, "web_hits") == wanted.count() == 20
+    if ids == "rising":
+        assert rows_scanned(index.days_of(december), f"{output}/days") == 20
+
+
 def test_late_hits_repair_only_the_days_that_they_touch_even_after_a_stop(spark, tmp_path, output, monkeypatch):
     hits = [
         hit("2021-01-05", session_id=1, page="/untouched"),

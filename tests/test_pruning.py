@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally.operators import pruning
-from sitetally.operators.pruning import on_days, since_per_client
+from sitetally.operators.pruning import on_days, pending_rows, since_per_client
 from sitetally.plans.ledger import current_ledger
 from sitetally.plans.log_reports import report_ranks, report_search
 from sitetally.plans.search_load import load_search
@@ -23,7 +23,7 @@ from tests.building import (
     search_pull,
     spoil,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 # The second client's mark is a year old.
 MARKS = {1: "2021-01-20", 2: "2020-02-01", 3: "2021-01-24"}
@@ -61,6 +61,15 @@ def any_number_named(request, monkeypatch):
     monkeypatch.setattr(pruning, "MAX_LAGGARDS", request.param)
 
 
+def test_one_old_mark_adds_only_its_own_clients_year_to_the_scanned_rows(spark, tmp_path, any_number_named):
+    days = [str(RUN_DATE - timedelta(days=back)) for back in range(360, 0, -1)]
+    log = [search(one, client_id=client) for client in range(20) for one in days]
+    rows = spark.read.parquet(deliver(tmp_path, "search_log", log, row_group_size=30))
+    entries = spark.createDataFrame([(c, day(days[0 if c == 7 else -1])) for c in range(20)], ["client_id", "first"])
+    pending = pending_rows(rows, entries, F.col("first"), RUN_DATE)
+    assert rows_scanned(pending.groupBy("client_id").count(), "search_log") == 360 + 19 * 30
+
+
 def test_one_old_mark_does_not_make_a_report_read_the_other_clients_year(spark, tmp_path, output, any_number_named):
     inputs = deliver_inputs(
         spark,
