@@ -34,8 +34,11 @@ class CardStore:
         """
         stored = self._table
         wanted = latest_fetches(sheet, fetch_log(pages) if fetches is None else fetches, self.site)
-        stored.append(first_cards(pages_of(pages, wanted.join(stored.read(), "fetch_id", "left_anti")), self.site))
-        cards = stored.read().join(wanted, "fetch_id", "left_semi")
+        is_new = not stored.exists()
+        unparsed = wanted if is_new else wanted.join(stored.read(), "fetch_id", "left_anti")
+        stored.append(first_cards(pages_of(pages, unparsed), self.site))
+        # A new store holds just the wanted cards, and an older one also those of every page that they replaced.
+        cards = stored.read() if is_new else pages_of(stored.read(), wanted)
         return cards.withColumn("diamond_rating", diamond_rating(F.col("card_html"), self.site))
 
     @property
