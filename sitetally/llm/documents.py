@@ -73,6 +73,20 @@ def attach(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "
     return lookup(rows, stored, keys, how)
 
 
+def first_of_each_group(documents: DataFrame, grouped: DataFrame) -> DataFrame:
+    """One row of each group of duplicates, and all rows that are in none.
+
+    `grouped` has the KEY of every row that is in a group, and as the struct `first` the KEY of the one to keep.
+    """
+    fates = grouped.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
+    touched = materialize(fates.where("NOT stays OR count > 1"), "near-duplicates")
+    rows = boxed(documents)
+    kept = attach(rows, touched, KEY, "left_anti")
+    if not (repeated := touched.where("stays")).isEmpty():
+        kept = kept.unionByName(attach(rows, repeated, KEY, "left_semi").dropDuplicates(list(KEY)))
+    return kept.select("row.*")
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The `text` and `label` of the documents of at most `max_examples` labelled ids, chosen by a hash of the id.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitetally.llm.arrays import from_binary, owners, to_binary
-from sitetally.llm.documents import KEY, attach, boxed, document_key
+from sitetally.llm.documents import KEY, attach, document_key, first_of_each_group
 from sitetally.llm.jaccard_screen import Shingling, candidate_clusters, set_profiles
 from sitetally.llm.pigeonhole import Jaccard, merge_similar, verified_links
 from sitetally.llm.tasks import Columns, map_slices, with_text_columns
@@ -168,13 +168,7 @@ def drop_near_duplicates(
     Null ids come last, and a hash of the text breaks ties. Of rows with the same id and text, any one stays.
     """
     grouped = _grouped(documents, shingle_words, percent, tile_shingles).where("component_size > 1")
-    fates = grouped.groupBy(*KEY, (F.struct(*KEY) == F.col("first")).alias("stays")).count()
-    touched = materialize(fates.where("NOT stays OR count > 1"), "near-duplicates")
-    rows = boxed(documents)
-    kept = attach(rows, touched, KEY, "left_anti")
-    if not (repeated := touched.where("stays")).isEmpty():
-        kept = kept.unionByName(attach(rows, repeated, KEY, "left_semi").dropDuplicates(list(KEY)))
-    return kept.select("row.*")
+    return first_of_each_group(documents, grouped)
 
 
 class SimilarPairs(NamedTuple):

@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 
 from sitetally.llm.arrays import bounds_of, owners, ranges, run_bounds
 from sitetally.llm.bit_slices import BITS, bits_of, close_pairs, words_of
-from sitetally.llm.documents import doc_id
+from sitetally.llm.documents import KEY, doc_id, document_key, first_of_each_group
 from sitetally.llm.tasks import Columns, map_batches, with_text_columns
 from sitetally.llm.texts import SPACE, is_space, spaced_words
 from sitetally.operators.components import connected_components
@@ -159,8 +159,22 @@ def fingerprint_groups(fingerprinted: DataFrame, radius: int = 3, bucket_rows: i
 def simhash_groups(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """`fingerprint_groups` of the `with_fingerprints`: one row for each row of `documents`, repeated ones too.
 
-    To deduplicate, keep the rows whose `doc_id` is their `component_id`. Null, empty and blank texts all have the
-    fingerprint 0 and so form one group. Other columns are ignored, and an empty table gives no rows. A text is
-    handled whole by one task, which takes about 20 times its size in memory.
+    Null, empty and blank texts all have the fingerprint 0 and so form one group. Other columns are ignored, and an
+    empty table gives no rows. A text is handled whole by one task, which takes about 20 times its size in memory.
     """
     return fingerprint_groups(with_fingerprints(documents.select("doc_id", "text"), shingle_words), radius)
+
+
+def drop_simhash_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """Exactly one row of each of the `simhash_groups`, with all its columns: the one with the smallest id.
+
+    Null ids come last, and a hash of the text breaks ties. Of rows with the same id and text, any one stays.
+    """
+    rows = with_fingerprints(documents.select(*document_key(), "text"), shingle_words)
+    rows = materialize(rows.drop("text"), "keyed-fingerprints")
+    # Documents may share an id or have none, so here a fingerprint is its own id.
+    classes = rows.select("fingerprint").distinct().withColumn("doc_id", F.col("fingerprint"))
+    components = fingerprint_groups(classes, radius).drop("doc_id")
+    grouped = materialize(lookup(rows, components, ["fingerprint"]), "keyed-groups")
+    groups = grouped.groupBy("component_id").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*").alias("size"))
+    return first_of_each_group(documents, lookup(grouped, groups.where("size > 1"), ["component_id"]))

@@ -13,11 +13,11 @@ from xxhash import xxh64_intdigest
 
 from sitetally.llm.bit_slices import bit_planes, close_pairs, lanes_within
 from sitetally.llm.queries import simhash_components
-from sitetally.llm.simhash import buckets, fingerprint_groups, fingerprints_of, simhash_groups
+from sitetally.llm.simhash import buckets, drop_simhash_duplicates, fingerprint_groups, fingerprints_of, simhash_groups
 from sitetally.streaming.job import session_settings
 from tests.building import read_rows
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, very_long_text, with_columns_named
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, very_long_text, with_columns_named, words
 
 
 def fingerprint(text, width=3):
@@ -99,6 +99,27 @@ def test_odd_rows_have_defined_results(spark):
     assert_rows(simhash_groups(documents(spark, [])), [])
 
 
+def test_dropping_keeps_one_whole_row_of_each_group_whatever_the_ids(spark):
+    draw, long, clashing = random.Random(3), very_long_text(), ("fingerprint", "first", "row", "doc_order")
+    text, same_id, no_id = prose(draw), prose(draw), prose(draw)
+    kept = [(1, text), (1, same_id), (None, no_id), (3, long), (10, None)]
+    dropped = [(1, text), (2, text.upper()), (None, text), (None, no_id), (4, f"{long} x"), (11, ""), (12, " \n")]
+    found = drop_simhash_duplicates(with_columns_named(documents(spark, [*dropped, *kept]), *clashing))
+    assert_rows(found, [(*row, *clashing) for row in kept])
+    assert_rows(drop_simhash_duplicates(documents(spark, [])), [])
+
+
+def test_dropping_keeps_the_smallest_id_that_a_chain_of_near_copies_reaches(spark):
+    draw, texts = random.Random(4), []
+    for _ in range(10):
+        tokens = words(draw, 400)
+        texts += [" ".join(tokens := edited(draw, tokens, 1)) for _ in range(12)]
+    rows = dict(zip(draw.sample(range(1_000), len(texts)), texts))
+    firsts = set(smallest_reachable({doc_id: fingerprint(text) for doc_id, text in rows.items()}).values())
+    assert 10 < len(firsts) < len(set(map(fingerprint, texts)))
+    assert_rows(drop_simhash_duplicates(documents(spark, rows.items())), [(first, rows[first]) for first in firsts])
+
+
 def test_the_query_matches_brute_force_on_the_sample_documents(spark, data_dir):
     values = {row["doc_id"]: fingerprint(row["text"]) for row in read_rows(data_dir, "documents")}
     expected = [(doc_id, f"{values[doc_id]:016x}", first) for doc_id, first in smallest_reachable(values).items()]
