@@ -82,6 +82,24 @@ class Manifest:
         gone = lookup(self.rows.leaves, documents.select(_id_order()).distinct(), ["id_order"], "left_anti")
         return gone.select("doc_id", F.col("digest").alias("leaf"))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ from those of an earlier release, from the two manifests alone.
+
+        It has its `rows_added`, its `rows_removed` and the `change`: added, removed, or changed if it has both.
+        Repeated rows count each time, null is an id like any other, and a row that has moved to another source has
+        changed. The leaves of subtrees that both releases have are not compared.
+        """
+        if tuple(self.fields) != tuple(earlier.fields):
+            raise ValueError("manifests of different fields cannot be compared")
+        new, old = self.rows.leaves_unlike(earlier.rows), earlier.rows.leaves_unlike(self.rows)
+        both = new.withColumn("gain", F.lit(1)).unionByName(old.withColumn("gain", F.lit(-1)))
+        net = both.groupBy("doc_id", "tree", "digest").agg(F.sum("gain").alias("gain")).where("gain != 0")
+        counts = net.groupBy("doc_id").agg(
+            F.expr("sum(greatest(gain, 0)) AS rows_added"), F.expr("sum(greatest(-gain, 0)) AS rows_removed")
+        )
+        change = F.when(F.col("rows_removed") == 0, "added").when(F.col("rows_added") == 0, "removed")
+        return counts.withColumn("change", change.otherwise("changed"))
+
     def _with_proofs(self, wanted: DataFrame) -> DataFrame:
         root = self.sources.roots.select("tree", F.col("digest").alias("root"), F.array().cast(PROOF).alias("proof"))
         sources = self.sources.leaves.join(wanted.select(F.col("tree").alias("source")).distinct(), "source")

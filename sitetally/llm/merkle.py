@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitetally.operators.joins import lookup
 from sitetally.operators.numbering import number_rows
-from sitetally.scratch import names_in
+from sitetally.scratch import materialize, names_in
 from sitetally.sources.tables import save_snapshot
 
 # From a node upwards, for each level: the digests to its left and to its right in its run, joined.
@@ -138,6 +138,15 @@ class Forest:
     def roots(self) -> DataFrame:
         return self.levels[-1].select("tree", "digest")
 
+    def leaves_unlike(self, other: Forest) -> DataFrame:
+        """The leaves, less those under the lowest stored nodes that another forest has in the same place."""
+        if self.shape != other.shape:
+            return self.leaves
+        differing = self.levels[1].join(other.levels[1], ["tree", "index", "digest"], "left_anti")
+        subtrees = materialize(differing.selectExpr("tree", "index AS subtree"), "differing-subtrees")
+        leaves = self.leaves.withColumn("subtree", _ancestor(self.shape.span))
+        return leaves.join(subtrees, _SUBTREE, "left_semi").drop("subtree")
+
     def with_proofs(self, wanted: DataFrame, beyond: DataFrame) -> DataFrame:
         """Add the `proof` to rows that name a leaf by `tree` and `index`; null if there is no such leaf.
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from dataclasses import replace
 from hashlib import sha256
 from pathlib import Path
 
@@ -91,6 +92,23 @@ def test_an_audit_finds_changed_new_and_missing_rows_and_shuffles_no_text(spark,
     assert_rows(manifest.proofs(spark.createDataFrame([rows[40]] * 2, COLUMNS)), [recorded[rows[40][0]]])
 
 
+@pytest.mark.parametrize("later_stride", [2, 3])
+def test_two_releases_differ_by_the_rows_that_only_one_of_them_has(spark, rows, tmp_path, later_stride):
+    before = [*rows, (None, "a", None, None, None)]
+    edited, moved, new = (*rows[0][:4], ""), (rows[1][0], "elsewhere", *rows[1][2:]), (9_999, "hot", "aa", 4, "New.")
+    after = [edited, moved, new, new, rows[3], *rows[3:]]
+    earlier = write_manifest(spark.createDataFrame(before, COLUMNS), f"{tmp_path}/1", shape=TreeShape(3, 2))
+    later = write_manifest(spark.createDataFrame(after, COLUMNS), f"{tmp_path}/2", shape=TreeShape(3, later_stride))
+    expected = [(edited[0], 1, 1, "changed"), (moved[0], 1, 1, "changed"), (9_999, 2, 0, "added")]
+    expected += [(rows[2][0], 0, 1, "removed"), (rows[3][0], 1, 0, "added"), (None, 0, 1, "removed")]
+    assert_rows(later.changes_since(earlier), expected)
+    assert_rows(later.changes_since(later), [])
+    compared = later.rows.leaves_unlike(earlier.rows).where("tree = '=hot'").count()
+    assert compared == (9 if later_stride == 2 else 252)
+    with pytest.raises(ValueError, match="different fields"):
+        later.changes_since(replace(earlier, fields=["text"]))
+
+
 def test_odd_rows_have_defined_results(spark, output):
     rows = [(doc_id, "a", "", 0, text) for doc_id, text in enumerate([*ODD_TEXTS, "-", very_long_text()])]
     rows += [*[(1, "a", "aa", 3, "Tie")] * 2, (None, "a", "aa", 2, "No"), (None,) * 5]
@@ -107,5 +125,6 @@ def test_a_lone_row_is_its_own_root_and_no_rows_have_none(spark, tmp_path):
     empty = write_manifest(documents.limit(0), f"{tmp_path}/none")
     assert empty.root is None
     assert_rows(empty.audit(documents).select("verified"), [(False,)])
+    assert_rows(empty.changes_since(read_manifest(spark, f"{tmp_path}/one")), [(1, 0, 1, "removed")])
     with pytest.raises(AnalysisException, match="already exists"):
         write_manifest(documents, f"{tmp_path}/one")
