@@ -56,7 +56,8 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tup
     pool = np.array([pattern for pattern, _ in _greedy_plan(sizes, demand, capacity)], dtype=float)
     lower_bound, bins, first_patterns = sizes @ demand / capacity, [np.inf] * PATIENCE_ROUNDS, len(pool)
     while True:
-        inverse = np.linalg.inv(basis.T)
+        # Not `inv`: in OpenBLAS 0.3.30 its threads deadlock after a fork, such as the one that starts Spark's JVM.
+        inverse = np.linalg.pinv(basis.T)
         uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         found = best_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, uses.sum() / (found @ prices).max())

@@ -1,9 +1,12 @@
 """The cutting-stock plan, and the sequences that follow from it."""
 
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -52,6 +55,16 @@ def test_a_rounded_plan_meets_the_demand_exactly(counts):
     assert np.all(sum(pattern * times for pattern, times in plan) == demand)
 
 
+def test_a_plan_is_found_when_it_is_the_first_linear_algebra_after_a_fork():
+    script = """
+import subprocess, sys, numpy
+from sitetally.llm.cutting_stock import fractional_plan
+subprocess.run([sys.executable, "-V"], preexec_fn=lambda: None)
+fractional_plan(numpy.arange(1, 257), numpy.full(256, 3), 512)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=120)
+
+
 def test_tails_are_cut_only_if_they_cannot_share_sequences():
     tails = np.zeros(64, dtype=np.int64)
     tails[33] = 6_400
