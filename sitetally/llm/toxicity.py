@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: labels are on documents, and the model finds the sentences to blame.
 
 A sentence is toxic with the probability `sigmoid(bias + the weights of its cues)`, where a cue is a word or the
-stem of one. A document is toxic unless none of its sentences is: their noisy-or. A `leak` stands for toxicity that
-no cue explains, so that such documents do not teach the model that length is suspicious.
+stem of one. Each mention counts, so a mild cue can be harmless once and toxic twice. A document is toxic unless none
+of its sentences is: their noisy-or. A `leak` stands for toxicity that no cue explains, so that such documents do not
+teach the model that length is suspicious.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from sitetally.scratch import materialize
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 # A cue must multiply the odds of toxicity by this much, with this log-likelihood ratio behind it.
-MIN_ODDS_RATIO, MIN_EVIDENCE = 8.0, 5.5
+MIN_ODDS_RATIO, MIN_EVIDENCE = 4.0, 5.5
 # The size of the weight vector. Cues that hash to the same slot share its weight.
 CUE_SLOTS = 1 << 20
 _STEPS, _STEP_SIZE = 600, 0.1
@@ -80,11 +81,11 @@ class Cues(NamedTuple):
 
 
 def _cues_in(words: Spans, cues: Cues) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct pair of a sentence and a cue in it, in ascending order."""
+    """The sentence and the cue of each mention, in ascending order."""
     features, bounds = _features(words)
     cue = cues.find(features)
     found = np.flatnonzero(cue >= 0)
-    pairs = np.unique((np.searchsorted(bounds, found, side="right") - 1) << 32 | cue[found])
+    pairs = np.sort((np.searchsorted(bounds, found, side="right") - 1) << 32 | cue[found])
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
@@ -200,7 +201,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 200_000,
     max_mentions: int = 10_000_000,
-    penalty: float = 0.15,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `max_examples` ids of `labels`, which has `doc_id` and `label`.
 

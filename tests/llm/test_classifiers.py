@@ -67,12 +67,12 @@ def test_a_document_scores_the_noisy_or_of_its_sentences_and_the_leak(toxicity_m
 def test_scores_equal_a_noisy_or_that_is_worked_out_word_by_word(spark, toxicity_model):
     def weight_of(stems):
         places = toxicity_model.cues.find(plain_words(pa.array(stems)).hashes().view(np.int64))
-        return sum(toxicity_model.weights[place] for place in set(places) - {-1})
+        return sum(toxicity_model.weights[place] for place in places if place >= 0)
 
     def plain_score(text):
         harmless = 1 / (1 + math.exp(toxicity_model.leak))
         for words in filter(None, (re.findall("[a-z]+", part) for part in re.split(r"\n|(?<=[.!?] )", text.lower()))):
-            stems = [word[:size] for word in words for size in (None, *toxicity.STEM_BYTES)]
+            stems = words + [word[:size] for word in words for size in toxicity.STEM_BYTES if size < len(word)]
             harmless /= 1 + math.exp(toxicity_model.bias + weight_of(stems))
         return 1 - harmless
 
