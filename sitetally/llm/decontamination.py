@@ -22,8 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.documents import KEY, attach, boxed, doc_id, document_key, hash_fraction, unboxed, valid_text
-from sitetally.llm.latent_space import BLOCK_WORDS, LatentSpace, Passages, document_frequencies, fit_latent_space
+from sitetally.llm.documents import KEY, attach, boxed, doc_id, document_key, unboxed, valid_text
+from sitetally.llm.latent_space import (
+    BLOCK_WORDS,
+    LatentSpace,
+    Passages,
+    document_frequencies,
+    fit_latent_space,
+    term_blocks,
+)
 from sitetally.llm.tasks import Columns, map_batches, once_per_worker, slices, with_text_columns
 from sitetally.llm.texts import search_terms
 from sitetally.llm.word_search import QuoteIndex, RareWordIndex
@@ -35,6 +42,8 @@ CLOSING_WORDS = 5
 # An item with fewer words would be drowned out in a whole passage, and is compared with the short ones.
 SHORT_ITEM_WORDS = 24
 _COSINES_AT_ONCE = 1 << 18
+# A task of the fit sends a whole matrix however little it has read, so it is given about this much text.
+_FIT_TASK_BYTES = 64 << 20
 
 # The share of an item's words that are there in order, and whether its answer is.
 Verdict = tuple[float, bool]
@@ -52,10 +61,10 @@ class LeakSearch:
     a share of the item they are, and so is one with an item of fewer than `min_words` words in full, word for word.
     Without `word_indexes`, only what the cosine retrieves is checked.
 
-    The space is fitted on the benchmark and on about `fit_documents` documents, over the benchmark's terms and the
-    `corpus_terms` commonest ones. The IDF and the search cover all documents. Each `block_bytes` of the benchmark get
-    a space and an index of their own, which take a worker about 30 times that much memory. One pass over the corpus
-    searches `blocks_per_pass` of them, so set that to what the executors can hold.
+    The space is fitted on the benchmark and on all documents, over the benchmark's terms and the `corpus_terms`
+    commonest ones. Each `block_bytes` of the benchmark get a space and an index of their own, which take a worker
+    about 30 times that much memory. One pass over the corpus searches `blocks_per_pass` of them, so set that to what
+    the executors can hold.
     """
 
     rank: int = 128
@@ -63,7 +72,6 @@ class LeakSearch:
     copied_share: float = 0.7
     reworded_share: float = 0.5
     min_words: int = 8
-    fit_documents: int = 1_000
     corpus_terms: int = 2_000
     block_bytes: int = 1_000_000
     quoted_words: int = 13
@@ -209,22 +217,24 @@ def benchmark_indexes(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     items = materialize(items.withColumn("bytes", F.octet_length(F.concat_ws(" ", *items.columns))), "benchmark")
     blocks = (items.agg(F.sum("bytes")).first()[0] or 0) // search.block_bytes + 1
 
-    texts = documents.select(valid_text())
-    frequencies, total = document_frequencies(texts)
+    texts = documents.select(valid_text()).withColumn("bytes", F.octet_length("text"))
+    corpus = materialize(term_blocks(texts), "terms", **{"parquet.block.size": 16 << 20})
+    corpus_bytes = corpus.agg(F.sum("bytes")).first()[0] or 1
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    corpus = corpus.select("terms").coalesce(max(corpus_bytes // _FIT_TASK_BYTES, cores))
+    frequencies, total = document_frequencies(corpus)
     idf = np.log((total + 2) / (frequencies + 1))
     commonest = np.argsort(-frequencies, kind="stable")[: search.corpus_terms]
-    sample = texts.where(hash_fraction("text") * total < search.fit_documents).distinct()
-    sample = materialize(sample, "passage-sample")
-    sample_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         fetched = own.toArrow().sort_by("text")
         own_terms = Passages(fetched["text"].combine_chunks()).terms
         terms = np.union1d(commonest, own_terms[own_terms < len(idf)])
-        # The sample as a whole weighs no more than the benchmark, or the space would describe common words only.
-        weight = F.lit(min(fetched["bytes"].to_numpy().sum() / sample_bytes, 1.0))
-        weighted = own.select("text", F.lit(1.0).alias("weight")).unionByName(sample.withColumn("weight", weight))
+        # The corpus as a whole weighs no more than the benchmark, or the space would describe common words only.
+        weight = F.lit(min(fetched["bytes"].to_numpy().sum() / corpus_bytes, 1.0))
+        wanted = term_blocks(own.select("text", F.lit(1.0).alias("weight")))
+        weighted = wanted.unionByName(corpus.withColumn("weight", weight))
         yield BenchmarkIndex(fetched, fit_latent_space(weighted, terms, idf, search.rank), idf, search)
 
 

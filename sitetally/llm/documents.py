@@ -24,11 +24,6 @@ def valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def hash_fraction(column: str) -> Column:
-    """A number from 0 to below 1 that depends only on the column, for samples that every attempt draws alike."""
-    return F.pmod(F.xxhash64(column), F.lit(2**52)) / 2**52
-
-
 def document_key() -> list[Column]:
     """The KEY columns, which identify and order documents even if ids are null or repeated.
 

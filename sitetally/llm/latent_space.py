@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitetally.llm.arrays import bounds_of, owners, ranges, row_sets
-from sitetally.llm.tasks import slices, summed
+from sitetally.llm.arrays import bounds_of, from_binary, owners, ranges, row_sets, to_binary
+from sitetally.llm.tasks import slices, summed, with_text_columns
 from sitetally.llm.texts import search_terms
 
 TERM_BUCKETS = 1 << 18
@@ -25,6 +25,35 @@ BLOCK_WORDS = 2 * HALF_WORDS
 OVERSAMPLING, POWER_ITERATIONS = 8, 2
 _PADDING = TERM_BUCKETS
 _BLOCKS_AT_ONCE = 512
+_ROWS_IN_A_PART = 128
+
+
+def _gathered_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For each line of `rows`, the sum of the rows of a matrix that it names."""
+    sums = np.empty((len(rows), matrix.shape[1]), dtype=matrix.dtype)
+    for start in range(0, len(rows), _BLOCKS_AT_ONCE):
+        part, (first, *others) = sums[start:][:_BLOCKS_AT_ONCE], rows[start:][:_BLOCKS_AT_ONCE].T
+        part[:] = matrix.take(first, axis=0)
+        for other in others:
+            part += matrix.take(other, axis=0)
+    return sums
+
+
+def _ragged_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The same for lines of `counts` rows each, laid end to end. Long lines are summed in parts first."""
+    if counts.max(initial=0) > _ROWS_IN_A_PART:
+        parts = -(-counts // _ROWS_IN_A_PART)
+        sizes = np.minimum(np.repeat(counts, parts) - ranges(0, parts) * _ROWS_IN_A_PART, _ROWS_IN_A_PART)
+        return _ragged_sums(_ragged_sums(matrix, rows, sizes), np.arange(len(sizes)), parts)
+    sums = np.empty((len(counts), matrix.shape[1]), dtype=matrix.dtype)
+    longest_first, starts = np.argsort(-counts), bounds_of(counts)
+    for start in range(0, len(counts), _BLOCKS_AT_ONCE):
+        lines = longest_first[start:][:_BLOCKS_AT_ONCE]
+        part, first = np.zeros((len(lines), matrix.shape[1]), dtype=matrix.dtype), starts[lines]
+        for step, longer in enumerate(np.searchsorted(-counts[lines], -np.arange(counts[lines[0]])).tolist()):
+            part[:longer] += matrix.take(rows[first[:longer] + step], axis=0)
+        sums[lines] = part
+    return sums
 
 
 class Passages:
@@ -50,28 +79,13 @@ class Passages:
 
     def half_sums(self, row_of_term: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """For each half block, the sum of its words' rows of a matrix."""
-        rows = row_of_term[self.terms].reshape(-1, HALF_WORDS).T
-        halves = np.empty((rows.shape[1], matrix.shape[1]), dtype=matrix.dtype)
-        for start in range(0, len(halves), _BLOCKS_AT_ONCE):
-            part = slice(start, start + _BLOCKS_AT_ONCE)
-            halves[part] = matrix.take(rows[0, part], axis=0)
-            for word in rows[1:, part]:
-                halves[part] += matrix.take(word, axis=0)
-        return halves
+        return _gathered_sums(matrix, row_of_term[self.terms].reshape(-1, HALF_WORDS))
 
     def sums(self, halves: np.ndarray) -> np.ndarray:
         """For each passage, the sum of its `half_sums`."""
         blocks = halves[::2] + halves[1::2]
         return (blocks[:-1] + blocks[1:])[self.first_block]
 
-    def transposed_times(self, row_of_term: np.ndarray, vectors: np.ndarray, rows: int) -> np.ndarray:
-        """For each row, the sum of the passages' vectors over the words that have that row."""
-        blocks = np.zeros((len(self.terms), vectors.shape[1]))
-        blocks[self.first_block] += vectors
-        blocks[self.first_block + 1] += vectors
-        row = row_of_term[self.terms].ravel()
-        return np.column_stack([np.bincount(row, np.repeat(column, BLOCK_WORDS), rows) for column in blocks.T])
-
 
 class Embedded(NamedTuple):
     """Passages as `vectors` of some `lengths`, which are never zero, each with its `text` and `first_word`."""
@@ -109,18 +123,30 @@ class LatentSpace:
         yield embedded(pairs, owners(bounds)[:-1], first_word[:-1])
 
 
+def term_blocks(texts: DataFrame) -> DataFrame:
+    """The rows with the `terms` of their `Passages` in place of their `text`, unless they have them already.
+
+    Store these to split the texts into words only once for all the passes of a fit.
+    """
+
+    def cut(some: pa.Array) -> list[pa.Array]:
+        passages = Passages(some)
+        return [to_binary(passages.terms.ravel(), passages.half_bounds * HALF_WORDS)]
+
+    return with_text_columns(texts, cut, "terms binary").drop("text") if "text" in texts.columns else texts
+
+
 def document_frequencies(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """In how many of the texts each term occurs, and how many texts there are."""
+    """In how many of the texts, or of their `term_blocks`, each term occurs, and how many texts there are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(TERM_BUCKETS + 1, dtype=np.int64)
-        for batch in slices(batches, "text"):
-            words = search_terms(batch["text"])
-            np.add.at(counts, row_sets((words.hashes() % TERM_BUCKETS).astype(np.int32), words.bounds)[0], 1)
-            counts[-1] += len(batch)
-        return counts
-
-    counts = summed(texts.select("text"), count, (TERM_BUCKETS + 1,))
+        counts, total = np.zeros(TERM_BUCKETS + 1, dtype=np.int64), 0
+        for batch in slices(batches, "terms"):
+            np.add.at(counts, row_sets(*from_binary(batch["terms"], np.int32))[0], 1)
+            total += len(batch)
+        return np.append(counts[:_PADDING], total)
+
+    counts = summed(term_blocks(texts).select("terms"), count, (TERM_BUCKETS + 1,))
     return counts[:-1], int(counts[-1])
 
 
@@ -128,25 +154,27 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank:
     """The leading right singular vectors of the passages' TF-IDF matrix A over the given terms.
 
     Each passage is scaled to the `weight` of its text. A is never built: tasks compute their part of A'A times a
-    thin matrix, and only that product is fetched and orthogonalized.
+    thin matrix, and only that product is fetched and orthogonalized. The texts may be given as `term_blocks`.
     """
     row_of_term = np.zeros(TERM_BUCKETS + 1, dtype=np.int32)
     row_of_term[terms] = np.arange(1, len(terms) + 1)
     row_idf = np.append(0, idf[terms])[:, None]
+    squared_idf = np.square(row_idf.ravel(), dtype=np.float32)
+    blocks = term_blocks(texts).select("terms", F.col("weight").cast("double"))
 
     def gram_times(basis: np.ndarray) -> np.ndarray:
-        weighted = (basis * row_idf).astype(np.float32)
+        weighted = (basis * row_idf).astype(np.float32, order="C")
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             product = np.zeros(weighted.shape)
-            for batch in slices(batches, "text"):
-                passages = Passages(batch["text"])
-                scale = batch["weight"].to_numpy()[passages.text] / _squared_norms(passages, row_of_term, row_idf)
-                projected = passages.sums(passages.half_sums(row_of_term, weighted)) * scale[:, None]
-                product += passages.transposed_times(row_of_term, projected, len(weighted))
+            for batch in slices(batches, "terms"):
+                found, bounds = from_binary(batch["terms"], np.int32)
+                rows, text = row_of_term.take(found).reshape(-1, BLOCK_WORDS), owners(bounds // BLOCK_WORDS)
+                weight = batch["weight"].to_numpy()[text[:-1]] * (text[:-1] == text[1:])
+                product += _there_and_back(rows, weight / _squared_norms(rows, squared_idf), weighted)
             return product * row_idf
 
-        return summed(texts.select("text", F.col("weight").cast("double")), multiply, basis.shape)
+        return summed(blocks, multiply, basis.shape)
 
     product = np.random.default_rng(0).standard_normal((len(row_idf), rank + OVERSAMPLING))
     for _ in range(POWER_ITERATIONS + 1):
@@ -159,10 +187,23 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank:
     return LatentSpace(row_of_term, vectors.astype(np.float32), singular_values)
 
 
-def _squared_norms(passages: Passages, row_of_term: np.ndarray, row_idf: np.ndarray) -> np.ndarray:
-    """The squared length of each passage's TF-IDF vector. The k-th use of a term adds 2k - 1 times its squared IDF."""
-    rows = row_of_term[np.hstack([passages.terms[passages.first_block + half] for half in (0, 1)])]
-    rows.sort(axis=1)
-    place = np.arange(rows.shape[1])
-    uses_before = place - np.maximum.accumulate(place * (np.diff(rows, prepend=-1) != 0), axis=1)
-    return np.maximum(((2 * uses_before + 1) * row_idf[rows, 0] ** 2).sum(axis=1), 1e-12)
+def _there_and_back(rows: np.ndarray, scale: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """C'SC times a matrix, where C counts the `rows` of every two adjacent blocks and S has the `scale` of each two."""
+    places = np.flatnonzero(rows != 0)
+    row, block = rows.take(places), places // BLOCK_WORDS
+    blocks = _ragged_sums(matrix, row, np.bincount(block, minlength=len(rows)))
+    passages = blocks[:-1] + blocks[1:]
+    passages *= scale.astype(matrix.dtype)[:, None]
+    blocks[:-1], blocks[-1:] = passages, 0
+    blocks[1:] += passages
+    by_row = np.argsort(row.astype(np.min_scalar_type(len(matrix))), kind="stable")
+    return _ragged_sums(blocks, block[by_row], np.bincount(row, minlength=len(matrix)))
+
+
+def _squared_norms(rows: np.ndarray, squared_idf: np.ndarray) -> np.ndarray:
+    """The squared length of the TF-IDF vector of every two adjacent blocks. A term in both counts fourfold."""
+    both = np.hstack([rows[:-1], rows[1:]])
+    both.sort(axis=1)
+    squares = squared_idf.take(both)
+    repeats = squares[:, 1:] * (both[:, 1:] == both[:, :-1])
+    return np.maximum(squares.sum(axis=1) + 2 * repeats.sum(axis=1), 1e-12)

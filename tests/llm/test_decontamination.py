@@ -14,6 +14,7 @@ from sitetally.llm import decontamination
 from sitetally.llm.decontamination import (
     BenchmarkIndex,
     LeakSearch,
+    benchmark_indexes,
     find_leaks,
     flag_contaminated,
     item_coverage,
@@ -59,6 +60,26 @@ def test_the_randomized_svd_finds_the_leading_directions_of_the_exact_one(spark)
     assert np.linalg.norm(matrix @ directions, axis=0) == pytest.approx(exact, rel=0.01)
 
 
+def test_every_document_of_a_large_corpus_has_its_part_in_the_space(spark):
+    draw = random.Random(9)
+    item = " ".join(WORDS[:30])
+    texts = [" ".join(draw.choices(WORDS[:60], k=draw.randint(0, 70))) for _ in range(5_000)]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    (index,) = benchmark_indexes(documents(spark, enumerate(texts), 3), benchmark, LeakSearch())
+
+    passages = Passages(pa.array([item, *texts]))
+    terms = np.unique(passages.words % TERM_BUCKETS)
+    blocks = (passages.terms[:, :, None] == terms).sum(axis=1)
+    counts = blocks[passages.first_block] + blocks[passages.first_block + 1]
+    in_text = np.zeros((len(texts) + 1, len(terms)))
+    np.add.at(in_text, passages.text, counts)
+    matrix = counts * np.log((len(texts) + 2) / ((in_text[1:] > 0).sum(axis=0) + 1))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    matrix[passages.text > 0] *= np.sqrt(len(f"1 {item}") / sum(map(len, texts)))
+    exact = np.linalg.svd(matrix, compute_uv=False)
+    assert index._space.singular_values[: len(terms)] == pytest.approx(exact, rel=1e-3)
+
+
 @pytest.mark.parametrize("block_bytes", [1_000_000, 30_000])
 def test_copies_and_rewordings_are_found_as_by_brute_force_and_clean_documents_are_not(spark, block_bytes):
     draw = random.Random(2)
