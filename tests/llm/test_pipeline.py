@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from sitetally.llm import queries
+from sitetally.llm import decontamination, queries
 from sitetally.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpus import (
@@ -91,3 +91,17 @@ def test_empty_tables_give_no_rows(spark, tmp_path, query):
         benchmark=pa.table({"item_id": ids, "text": texts}),
     )
     assert query(spark, folder).collect() == []
+
+
+def test_decontamination_is_fitted_on_every_document_that_reaches_it(spark, tmp_path, monkeypatch):
+    draw, fitted, fit = random.Random(2), [], decontamination.fit_latent_space
+
+    def count_and_fit(texts, *others):
+        fitted.append(texts.count())
+        return fit(texts, *others)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", count_and_fit)
+    rows = [(n, sentence(draw, 30)) for n in range(3_000)]
+    folder = write_tables(tmp_path, benchmark=pa.table({"item_id": [1], "text": [rows[0][1]]}))
+    assert_rows(corpus_pipeline.decontaminate(spark, documents(spark, rows), folder), rows[1:])
+    assert fitted == [len(rows) + 1]
