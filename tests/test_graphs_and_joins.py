@@ -113,6 +113,18 @@ def test_texts_with_similar_trigrams_are_all_found(spark, at_least, long_from):
     assert_rows(pairs, [(one, other, float(similarity)) for one, other, similarity in scored if similarity >= at_least])
 
 
+def test_texts_that_share_rare_trigrams_by_chance_are_not_shuffled_as_pairs(spark, monkeypatch):
+    draw, met, with_texts = random.Random(9), [], similar_texts._with_texts
+    monkeypatch.setattr(similar_texts, "_with_texts", lambda *given: met.append(given[0]) or with_texts(*given))
+    syllables = ["ba", "de", "fi", "go", "hu", "ka", "le", "mi"]
+    names = {"".join(draw.choices(syllables, k=12)) for _ in range(400)}
+    texts = spark.createDataFrame(sorted(names), "string")
+    scored = ((one, other, brute_force.trigram_similarity(one, other)) for one in names for other in names)
+    expected = [(one, other, float(similarity)) for one, other, similarity in scored if similarity >= Fraction(4, 5)]
+    assert_rows(similar_by_trigrams(texts, texts, Fraction(4, 5)), expected)
+    assert met[0].select("left_text_id", "right_text_id").distinct().count() < 1.1 * len(expected)
+
+
 def test_coarse_quantile_summaries_keep_their_error_bound(spark):
     draw = random.Random(8)
     values = [(draw.expovariate(1), draw.choice([1, 1, 2, 50])) for _ in range(5000)]
