@@ -6,17 +6,19 @@ occurrences of frequent groups to be stored and extended in turn.
 
 A relation is kept in `occurrences` blocks of whole pieces, so it stays sorted and the merge-join shuffles nothing.
 For the count, a block sends only a short hash of each of its distinct phrases, and hears back which are frequent.
-Equal hashes can only let a rare phrase through, which the final count by text then drops.
+Equal hashes can only let a rare phrase through, which the final count by text then drops. That count travels in
+packed parcels too, so a phrase becomes a row only once, with its total, however many tasks have seen it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ _LARGE_ROWS = {
     "parquet.compression.codec.zstd.level": 1,
     "parquet.enable.dictionary": "false",
 }
-# Arrow adds up the counts of so many blocks before they become rows.
+# Arrow adds up the counts of so many blocks before they are sent.
 _BLOCKS_AT_ONCE = 32
 _GROUP = ["lang", "phrase"]
 _ENTRY = np.dtype([("key", "<u4"), ("count", "<u4"), ("block", "<i8"), ("rank", "<i4")])
@@ -58,6 +60,10 @@ def _sizes(relation: DataFrame) -> DataFrame:
     return relation.select(F.inline(F.arrays_zip("langs", "sizes")).alias("lang", "size"))
 
 
+def _occurrence_count(relation: DataFrame) -> int:
+    return _sizes(relation).agg(F.sum("size")).first()[0] or 0
+
+
 def _group_counts(relation: DataFrame, candidates: Candidates, shards: int) -> DataFrame:
     """For each `block` and `shard`, the `keys` and `counts` of its groups. By key, they have the ranks from `first`."""
 
@@ -125,24 +131,57 @@ def _supported(relation: DataFrame, candidates: Candidates, min_count: int) -> D
             for ranks, found in zip(batch["ranks"], map(candidates, Occurrences.stored_in(batch))):
                 yield found.only(np.argsort(found.keys, kind="stable")[from_binary(ranks.values, "<i4")[0]]).as_row()
 
-    rows = _sizes(relation).agg(F.sum("size")).first()[0] or 0
-    shards = max(rows // SHARD_ROWS + 1, 4 * shuffle_partitions(relation))
+    shards = max(_occurrence_count(relation) // SHARD_ROWS + 1, 4 * shuffle_partitions(relation))
     frequent = _frequent_groups(_group_counts(relation, candidates, shards), min_count)
     return _stored(map_batches(relation.join(frequent.hint("merge"), "block"), semi_join, BLOCK))
 
 
+def _added_up(counts: list[pa.Table]) -> pa.Table:
+    """The sum of `count` for each distinct row of the other columns."""
+    keys = counts[0].drop_columns("count").column_names
+    sums = pa.concat_tables(counts).group_by(keys, use_threads=False).aggregate([("count", "sum")])
+    return sums.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
+
+
+def _parcel(counts: pa.Table) -> bytes:
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, counts.schema, options=options) as writer:
+        writer.write_table(counts)
+    return sink.getvalue().to_pybytes()
+
+
 def _counted(relation: DataFrame, min_count: int) -> DataFrame:
+    """The `lang`, `phrase` and `count` of the frequent groups in a `_supported` relation, told apart by their text."""
+    # A group has `min_count` occurrences or more, so a shard holds at most about SHARD_ROWS of them.
+    chunk_rows = SHARD_ROWS
+    shards = max(_occurrence_count(relation) // (chunk_rows * min_count) + 1, shuffle_partitions(relation))
+
     def counts_of(found: Occurrences) -> pa.Table:
-        return pa.table([found.langs.take(found.phrase_langs), found.phrases(), found.counts()], [*_GROUP, "count"])
+        columns = (found.keys >> 32) * shards >> 32, found.langs.take(found.phrase_langs), found.phrases()
+        return pa.table([*columns, found.counts()], ["shard", *_GROUP, "count"])
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         blocks = (counts_of(found) for batch in batches for found in Occurrences.stored_in(batch))
         while together := list(islice(blocks, _BLOCKS_AT_ONCE)):
-            summed = pa.concat_tables(together).group_by(_GROUP, use_threads=False).aggregate([("count", "sum")])
-            yield from (batch.columns for batch in summed.select([*_GROUP, "count_sum"]).to_batches())
-
-    counts = map_batches(relation, spell, "lang string, phrase string, count long")
-    return counts.groupBy(_GROUP).agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+            counts = _added_up(together).sort_by("shard")
+            shard, counts = counts["shard"].to_numpy(), counts.drop_columns("shard")
+            bounds = run_bounds(shard)
+            yield shard[bounds[:-1]], [_parcel(counts[start:end]) for start, end in pairwise(bounds.tolist())]
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        held, new_rows = [], 0
+        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
+            held.append(pa.ipc.open_stream(parcel.as_py()).read_all())
+            new_rows += len(held[-1])
+            if new_rows >= chunk_rows:
+                held, new_rows = [_added_up(held)], 0
+        if held:
+            totals = _added_up(held)
+            frequent = totals.filter(pc.greater_equal(totals["count"], min_count))
+            yield from (batch.columns for batch in frequent.to_batches())
+
+    parcels = map_batches(relation, send, "shard int, parcel binary").repartitionById(shards, "shard")
+    return map_batches(parcels, receive, "lang string, phrase string, count long")
 
 
 def frequent_phrases(

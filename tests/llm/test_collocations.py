@@ -81,6 +81,16 @@ def test_counts_are_exact_across_blocks_and_only_frequent_occurrences_are_stored
     assert stored[1:] == [sum(row[2] for row in expected if row[3] == size) for size in (1, 2, 3, 4)]
 
 
+def test_a_phrase_that_many_tasks_have_seen_becomes_one_row(spark, monkeypatch):
+    steps, map_batches = [], phrase_mining.map_batches
+    monkeypatch.setattr(phrase_mining, "map_batches", lambda *given: steps.append(map_batches(*given)) or steps[-1])
+    monkeypatch.setattr(phrase_mining, "SHARD_ROWS", 500)
+    vocabulary = [f"w{number}" for number in range(2_000)]
+    texts = spark.range(0, 12, 1, 12).selectExpr("'aa' AS lang", f"'{' '.join(vocabulary)}' AS text")
+    assert_rows(frequent_phrases(texts, 10, 1)[0], [("aa", word, 12, 1) for word in vocabulary])
+    assert max(step.count() for step in steps) == len(vocabulary)
+
+
 @pytest.mark.parametrize(("min_count", "max_words", "long_text"), [(2, 4, False), (40, 2, True)])
 def test_odd_rows_ties_and_fragments_have_defined_results(spark, min_count, max_words, long_text):
     texts = [*ODD_TEXTS, "ha " * 50, "New York\x0bCity hall", "É b\xa0c 🏕 \uffff. z 🏕, z \uffff"]
