@@ -146,7 +146,7 @@ def fetch_requests(
     def pull(wave: DataFrame) -> DataFrame:
         fetched = fetch_pages(wave, reader, retries)
         log.append(fetched.log)
-        return fetched.responses.unionByName(fetched.failures)
+        return fetched.tries
 
     order = [*REQUEST_COLUMNS, "parameters"]
     return archive_in_waves(requests, order, "pull_id", pull, archive, wave_size, used_ids), log.read()
@@ -168,7 +168,7 @@ def fetch_pending(
     """
     archive = response_archive(inputs)
     requests = materialize(pending_requests(inputs, output, run_date, feeds), "requests")
-    wanted = requests if refetch else unanswered(requests, known_pulls(inputs, output, feeds))
+    wanted = requests if refetch else materialize(unanswered(requests, known_pulls(inputs, output, feeds)), "wanted")
     used_ids = used_pull_ids(inputs, output)
     return FetchRun(requests, *fetch_requests(wanted, archive, used_ids, reader, retries, wave_size))
 

@@ -11,10 +11,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitetally.operators.joins import lookup
+from sitetally.operators.joins import with_id_in
 from sitetally.operators.pulls import RANK, SEARCH, measure_responses
 from sitetally.operators.responses import FETCH_ORDER, REPORT_REQUEST
 from sitetally.parallel import ship_with_tasks
+from sitetally.scratch import materialize
 from sitetally.sources.paging import Failure, Page, Request, TryPage
 from sitetally.sources.retries import DEFAULT_CONNECTIONS, Retries
 
@@ -115,7 +116,8 @@ class RecordedReader:
     """Replays stored responses: the nth try at a page gets its nth response, and fails once they run out.
 
     Bodies are measured in parallel beforehand and joined back afterwards, so the sequential part of even a very
-    long pull streams through a few numbers per try.
+    long pull streams through a few numbers per try. Only the pulls that are asked for are measured, and only the
+    bodies that were answered are moved.
     """
 
     responses: DataFrame
@@ -127,15 +129,16 @@ class RecordedReader:
 
     def assign(self, requests: DataFrame, retries: Retries) -> DataFrame:
         measures = ["http_status", "usable", "row_count", "total"]
-        tries = measure_responses(self.responses).select(*REPORT_REQUEST, *FETCH_ORDER, *measures)
+        recordings = materialize(self.recordings(requests), "recordings")
+        asked_for = with_id_in(self.responses, "pull_id", recordings.select("recorded_pull"))
+        tries = measure_responses(asked_for).select(*REPORT_REQUEST, *FETCH_ORDER, *measures)
         turn = F.row_number().over(Window.partitionBy(*REPORT_REQUEST).orderBy(*FETCH_ORDER))
         reachable = tries.distinct().withColumn("turn", turn).where(F.col("turn") <= retries.max_tries)
         stretch = _stretch_of(requests)
         limits = {"first_row": "start_row >= first_row", "end_row": f"(start_row < end_row OR feed = '{SEARCH}')"}
         is_asked_for = F.expr(" AND ".join(["recorded_pull = tried_in", *map(limits.get, stretch)]))
         return (
-            self.recordings(requests)
-            .join(reachable.drop("fetched_at").withColumnRenamed("pull_id", "tried_in"), is_asked_for, "left")
+            recordings.join(reachable.drop("fetched_at").withColumnRenamed("pull_id", "tried_in"), is_asked_for, "left")
             .drop("recorded_pull", "tried_in")
             .repartition("pull_id", *stretch)
             .sortWithinPartitions("pull_id", *stretch, "start_row", "turn")
@@ -145,5 +148,10 @@ class RecordedReader:
         return _open_recording
 
     def with_bodies(self, tries: DataFrame) -> DataFrame:
-        bodies = self.responses.select(F.col("response_id").cast("string").alias("content"), "body")
-        return lookup(tries, bodies.dropDuplicates(["content"]), ["content"], "left")
+        recorded_id = F.col("content").try_cast("bigint")
+        answered = tries.where(recorded_id.isNotNull()).withColumn("recorded_id", recorded_id)
+        recorded = self.responses.selectExpr("response_id AS recorded_id", "body")
+        bodies = with_id_in(recorded, "recorded_id", answered.select("recorded_id")).dropDuplicates(["recorded_id"])
+        found = answered.join(bodies, "recorded_id", "left").select(*tries.columns, "body")
+        # Tries without an answer can be most of all, and in the join they would share one key.
+        return found.unionByName(tries.where(recorded_id.isNull()), allowMissingColumns=True)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, groupby
 from typing import Any, NamedTuple, Protocol
 
@@ -143,15 +145,30 @@ def _to_batches(pages: Iterator[FetchedPage], shape: pa.StructType) -> Iterator[
         yield pa.RecordBatch.from_struct_array(pa.array(batch, shape))
 
 
-class Fetched(NamedTuple):
-    """The outcome of fetching a set of requests."""
+@dataclass(frozen=True)
+class Fetched:
+    """The outcome of fetching a set of requests. The reader is asked for bodies only when they are wanted."""
 
     # PAGE_LOG of every page asked for.
     log: DataFrame
-    # The successful pages, in the shape of the `report_responses` table that the loads read.
-    responses: DataFrame
-    # The failed tries, in the same shape.
-    failures: DataFrame
+    _succeeded: DataFrame
+    _failed: DataFrame
+    _as_responses: Callable[[DataFrame], DataFrame]
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        """The successful pages, in the shape of the `report_responses` table that the loads read."""
+        return self._as_responses(self._succeeded)
+
+    @cached_property
+    def failures(self) -> DataFrame:
+        """The failed tries, in the same shape."""
+        return self._as_responses(self._failed)
+
+    @cached_property
+    def tries(self) -> DataFrame:
+        """Both together, for which the reader has to look up bodies only once."""
+        return self._as_responses(self._succeeded.unionByName(self._failed))
 
 
 def _fetch(requests: DataFrame, reader: PageReader, retries: Retries) -> DataFrame:
@@ -208,4 +225,4 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFA
     page = ["pull_id", "start_row", "page_size", "fetched_at"]
     succeeded = fetched.where("status = 'ok'").selectExpr(*page, "tries - 1 AS turn", "200 AS http_status", "content")
     failed = fetched.select(*page, F.posexplode("failures").alias("turn", "failure")).select(*page, "turn", "failure.*")
-    return Fetched(fetched.select(StructType.fromDDL(PAGE_LOG).names), as_responses(succeeded), as_responses(failed))
+    return Fetched(fetched.select(StructType.fromDDL(PAGE_LOG).names), succeeded, failed, as_responses)

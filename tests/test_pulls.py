@@ -4,9 +4,11 @@ import random
 import pytest
 from pyspark import TaskContext
 
+from sitetally.operators import joins
 from sitetally.operators.flatten import flatten_rank_pages, flatten_search_pages, flatten_traffic_pages
 from sitetally.operators.pulls import count_pulls, pull_requests, walk_pulls
 from sitetally.operators.rank_specs import field_columns
+from sitetally.sources import page_readers
 from sitetally.sources.page_readers import RecordedReader, ServiceReader
 from sitetally.sources.paging import Page, fetch_pages, fetch_pull
 from sitetally.sources.retries import Retries
@@ -177,3 +179,19 @@ def test_a_replay_gives_up_after_fifteen_tries_and_lands_each_good_page_once(spa
     fetched = fetch_pages(pull_requests(recorded), RecordedReader(recorded), Retries(wait_seconds=0))
     assert_rows(fetched.log.select("pull_id", "tries", "status"), [(1, 15, "ok"), (2, 15, "failed"), (3, 15, "failed")])
     assert_rows(fetched.responses.select("pull_id", "body"), [(1, "{ }")])
+
+
+@pytest.mark.parametrize("broadcast_ids", [0, 100])
+def test_a_replay_measures_only_the_pulls_asked_for_and_returns_every_try(spark, monkeypatch, broadcast_ids):
+    measured, measure = [], page_readers.measure_responses
+    monkeypatch.setattr(page_readers, "measure_responses", lambda rows: measured.append(rows.count()) or measure(rows))
+    monkeypatch.setattr(joins, "BROADCAST_IDS", broadcast_ids)
+    page = response(1, 0, rows_of(2))
+    own = [response(1, 2, "busy", http_status=503), page, page]
+    recorded = frame(spark, "report_responses", own + [response(pull_id, 0, {}) for pull_id in range(2, 50)])
+    fetched = fetch_pages(pull_requests(recorded).where("pull_id = 1"), RecordedReader(recorded), Retries(3, 0))
+    assert measured == [len(own)]
+    assert_rows(
+        fetched.tries.select("start_row", "http_status", "body"),
+        [(0, 200, page["body"]), (2, 503, "busy"), (2, None, None), (2, None, None)],
+    )
