@@ -85,6 +85,8 @@ def test_a_phrase_that_many_tasks_have_seen_becomes_one_row(spark, monkeypatch):
     steps, map_batches = [], phrase_mining.map_batches
     monkeypatch.setattr(phrase_mining, "map_batches", lambda *given: steps.append(map_batches(*given)) or steps[-1])
     monkeypatch.setattr(phrase_mining, "SHARD_ROWS", 500)
+    # So small a table ends up in one task, which must send each block as a task of its own would.
+    monkeypatch.setattr(phrase_mining, "_BLOCKS_AT_ONCE", 1)
     vocabulary = [f"w{number}" for number in range(2_000)]
     texts = spark.range(0, 12, 1, 12).selectExpr("'aa' AS lang", f"'{' '.join(vocabulary)}' AS text")
     assert_rows(frequent_phrases(texts, 10, 1)[0], [("aa", word, 12, 1) for word in vocabulary])
