@@ -233,7 +233,8 @@ def benchmark_indexes(documents: DataFrame, benchmark: DataFrame, search: LeakSe
         terms = np.union1d(commonest, own_terms[own_terms < len(idf)])
         # The corpus as a whole weighs no more than the benchmark, or the space would describe common words only.
         weight = F.lit(min(fetched["bytes"].to_numpy().sum() / corpus_bytes, 1.0))
-        wanted = term_blocks(own.select("text", F.lit(1.0).alias("weight")))
+        # Stored, or a task of the fit would need two Python workers at once, and the executor would keep both.
+        wanted = materialize(term_blocks(own.select("text", F.lit(1.0).alias("weight"))), "item-terms")
         weighted = wanted.unionByName(corpus.withColumn("weight", weight))
         yield BenchmarkIndex(fetched, fit_latent_space(weighted, terms, idf, search.rank), idf, search)
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitetally.llm.cutting_stock import cutting_plan, size_classes
 from sitetally.llm.tokens import ID_BYTES, tokenize
@@ -112,10 +114,10 @@ def pack_documents(
     ranked = number_rows(pieces.select(*order, size_of_length[F.col("length")].alias("class")), ["class"], order)
 
     # The plan has at most a few rows for each pair of size classes, however large the corpus.
-    places = documents.sparkSession.createDataFrame(
-        _places(plan, capacity, whole_pieces),
-        "class int, first_rank long, end_rank long, first_sequence long, per_sequence long",
-    )
+    # As a list of rows and not an Arrow table, it would start a second pool of Python workers on every executor.
+    schema = StructType.fromDDL("class int, first_rank long, end_rank long, first_sequence long, per_sequence long")
+    columns = list(zip(*_places(plan, capacity, whole_pieces)))
+    places = documents.sparkSession.createDataFrame(pa.table(columns, schema.names), schema)
     placed = (
         ranked.join(F.broadcast(places), "class")
         .where("row_index >= first_rank AND row_index < end_rank")

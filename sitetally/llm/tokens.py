@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import closing
 from functools import cached_property
 from pathlib import Path
 from typing import NamedTuple
@@ -17,12 +18,12 @@ from tokenizers import Tokenizer
 
 from sitetally.llm.arrays import bounds_of, from_binary, mix, ranges, row_sums, to_binary
 from sitetally.llm.documents import doc_id, document_key, valid_text
-from sitetally.llm.tasks import Columns, map_slices, once_per_worker
+from sitetally.llm.tasks import Columns, map_batches, once_per_worker, slices
 from sitetally.llm.texts import NEWLINE, SPACE, between, byte_reader, one_of
 from sitetally.scratch import materialize
 
 ID_TYPE, ID_BYTES = "<u4", 4
-# Each Python worker caches chunks in 2 ** CACHE_BITS slots of 24 bytes, and starts afresh after CACHED_IDS ids.
+# Each task caches chunks in 2 ** CACHE_BITS slots of 24 bytes, and starts afresh after CACHED_IDS ids.
 CACHE_BITS, CACHED_IDS = 22, 12_000_000
 _KEY_BYTES = 15
 _SIGNS = b".,;:!?#$%&*"
@@ -157,6 +158,10 @@ class TokenEncoder:
     def _cache(self) -> _ChunkCache:
         return _ChunkCache()
 
+    def close(self) -> None:
+        """Free the cache of chunks, which takes over 100 MB. The next call of `encode` starts a new one."""
+        vars(self).pop("_cache", None)
+
     def _spelled(self, words: pa.Array) -> list[str]:
         """Plain words as the model sees them."""
         data, bounds = from_binary(words, np.uint8)
@@ -201,12 +206,15 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFram
     """
     encoder = once_per_worker(documents.sparkSession, TokenEncoder(tokenizer_path))
 
-    def encode(batch: pa.RecordBatch) -> Columns:
-        ids, bounds = encoder.value.encode(batch["text"], end_id)
-        return *batch.drop_columns("text").columns, np.diff(bounds), to_binary(ids, bounds)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # An idle worker keeps its copy of a broadcast even after `unpersist`, so the cache has to end with the task.
+        with closing(encoder.value):
+            for batch in slices(batches, "text"):
+                ids, bounds = encoder.value.encode(batch["text"], end_id)
+                yield *batch.drop_columns("text").columns, np.diff(bounds), to_binary(ids, bounds)
 
     schema = "doc_order long, doc_variant long, doc_id long, n_tokens long, ids binary"
-    rows = map_slices(documents.select(*document_key(), doc_id(), valid_text()), encode, schema)
+    rows = map_batches(documents.select(*document_key(), doc_id(), valid_text()), encode, schema)
     tokens = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "tokens", compression="zstd")
     encoder.unpersist()
     return tokens

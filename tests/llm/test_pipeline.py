@@ -105,3 +105,27 @@ def test_decontamination_is_fitted_on_every_document_that_reaches_it(spark, tmp_
     folder = write_tables(tmp_path, benchmark=pa.table({"item_id": [1], "text": [rows[0][1]]}))
     assert_rows(corpus_pipeline.decontaminate(spark, documents(spark, rows), folder), rows[1:])
     assert fitted == [len(rows) + 1]
+
+
+def test_a_task_of_the_decontamination_fit_needs_only_one_python_worker(spark, tmp_path, monkeypatch, capsys):
+    fit = decontamination.fit_latent_space
+
+    def explain_and_fit(texts, *others):
+        texts.explain()
+        return fit(texts, *others)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", explain_and_fit)
+    rows = [(n, sentence(random.Random(n), 30)) for n in range(5)]
+    folder = write_tables(tmp_path, benchmark=pa.table({"item_id": [1], "text": [rows[0][1]]}))
+    assert_rows(corpus_pipeline.decontaminate(spark, documents(spark, rows), folder), rows[1:])
+    plan = capsys.readouterr().out
+    assert "Union" in plan and "EvalPython" not in plan
+
+
+def test_packing_starts_no_python_workers_to_read_its_plan(spark, capsys):
+    rows = [(n, prose(random.Random(n))) for n in range(5)]
+    pieces = corpus_pipeline.pack(spark, documents(spark, rows), "")
+    pieces.explain()
+    plan = capsys.readouterr().out
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+    assert_packed(pieces.collect(), rows, 2048, 1)

@@ -20,6 +20,7 @@ from sitetally.llm import token_store, tokens
 from sitetally.llm.arrays import bounds_of, owners
 from sitetally.llm.huffman import HuffmanCode, code_lengths
 from sitetally.llm.queries import PACKING_VOCABULARY, STORE_VOCABULARY, stored_token_digests
+from sitetally.llm.tasks import map_batches, once_per_worker
 from sitetally.llm.token_store import read_token_store, write_token_store
 from sitetally.llm.tokens import TokenEncoder, vocabulary_path
 from tests.building import read_rows
@@ -63,6 +64,25 @@ def test_a_cache_that_keeps_overflowing_changes_no_id(monkeypatch):
     assert_encodes_like_the_library(vocabulary_path(STORE_VOCABULARY))
 
 
+def test_workers_keep_the_tokenizer_but_no_cache_after_their_tasks(spark, monkeypatch):
+    path, draw = vocabulary_path(PACKING_VOCABULARY), random.Random(4)
+    shared = once_per_worker(spark, TokenEncoder(path))
+    monkeypatch.setattr(tokens, "once_per_worker", lambda *_: shared)
+    rows = [(doc_id, prose(draw)) for doc_id in range(12)]
+    stored = tokens.tokenize(documents(spark, rows, 3), path, 1)
+
+    def held(batches):
+        for _ in batches:
+            yield ["_tokenizer" in vars(shared.value)], ["_cache" in vars(shared.value)]
+
+    # Idle workers take tasks in turn, so these reach the ones that tokenized.
+    tasks = 6 * spark.sparkContext.defaultParallelism
+    workers = map_batches(spark.range(tasks, numPartitions=tasks), held, "tokenized boolean, cached boolean").collect()
+    assert {worker.cached for worker in workers if worker.tokenized} == {False}
+    expected = [(doc_id, as_bytes(library_ids(path, text, 1))) for doc_id, text in rows]
+    assert sorted(stored.select("doc_id", "ids").collect()) == expected
+
+
 def test_a_tokenizer_of_an_unknown_kind_gets_whole_texts(tmp_path):
     definition = json.loads(Path(vocabulary_path(STORE_VOCABULARY)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
