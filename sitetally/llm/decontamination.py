@@ -33,7 +33,7 @@ from sitetally.llm.latent_space import (
 )
 from sitetally.llm.tasks import Columns, map_batches, once_per_worker, slices, with_text_columns
 from sitetally.llm.texts import search_terms
-from sitetally.llm.word_search import QuoteIndex, RareWordIndex
+from sitetally.llm.word_search import QuoteIndex, RareWordIndex, SharedWords
 from sitetally.operators.joins import stack
 from sitetally.scratch import materialize
 
@@ -143,6 +143,8 @@ class BenchmarkIndex:
         self._slacks = 2 * BLOCK_WORDS + lengths // 4
         answer_lengths = np.array([len(answer) for answer in self._answers], dtype=np.int64)
         self._widths = lengths + 2 * self._slacks + answer_lengths
+        self._fewest_words = np.maximum(search.min_words, search.reworded_share * lengths)
+        self._item_words, self._answer_words = SharedWords(self._words), SharedWords(self._answers)
         # A long answer leads to the loose matches of its item with less work than the item's commoner words do.
         self._long_answers = QuoteIndex(self._answers, CLOSING_WORDS)
         shares = np.where(answer_lengths >= CLOSING_WORDS, search.copied_share, search.reworded_share)
@@ -152,18 +154,42 @@ class BenchmarkIndex:
         for length in np.unique(lengths[(lengths > 0) & (lengths < search.min_words)]).tolist():
             self._quotes.append(QuoteIndex([words if len(words) == length else [] for words in self._words], length))
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+    def _close_pairs(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each close pair of passages: the text, the item, the word where the item would start, and the cosine."""
         for searched, wanted in zip(self._space.embed(passages), self._wanted):
             directions, step = wanted.vectors.T / wanted.lengths, _COSINES_AT_ONCE // (len(wanted.text) + 1) + 1
             for start in range(0, len(searched.text), step):
                 products, lengths = searched.vectors[start : start + step] @ directions, searched.lengths[start:][:step]
-                close = np.flatnonzero(products >= self._search.min_cosine * lengths[:, None])
+                least = self._search.min_cosine * lengths
+                near = np.flatnonzero(products.max(axis=1, initial=-np.inf) >= least)
+                close = np.flatnonzero(products[near] >= least[near, None])
                 passage, own = np.divmod(close, max(len(wanted.text), 1))
+                passage = near[passage]
                 first_word = searched.first_word[start + passage] - wanted.first_word[own]
-                cosine = products.ravel()[close] / lengths[passage]
-                found = searched.text[start + passage], wanted.text[own], first_word, cosine
-                yield from zip(*(column.tolist() for column in found))
+                cosine = products[passage, own] / lengths[passage]
+                yield searched.text[start + passage], wanted.text[own], first_word, cosine
+
+    def _may_leak(self, passages: Passages, text: np.ndarray, item: np.ndarray, first_word: np.ndarray) -> np.ndarray:
+        """Whether the window around each place has the words that a leak takes, in any order.
+
+        Nearly all pairs are close by chance, and counting rules them out for far less than a subsequence each.
+        """
+        text_start, text_end = passages.half_bounds[text] // 2, passages.half_bounds[text + 1] // 2
+        start = first_word - self._slacks[item]
+        first = text_start + np.maximum(start, 0) // BLOCK_WORDS
+        spans = np.minimum(text_start + (start + self._widths[item] - 1) // BLOCK_WORDS + 1, text_end) - first
+        common = self._item_words.at_most(item, passages.terms, first, spans)
+        possible = common >= self._fewest_words[item]
+        loose = np.flatnonzero(possible & (common / self._item_words.lengths[item] < self._search.copied_share))
+        answered = self._answer_words.at_most(item[loose], passages.terms, first[loose], spans[loose])
+        possible[loose] = answered == self._answer_words.lengths[item[loose]]
+        return possible
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, float]]:
+        """The close pairs that may be leaks: the text, the item, the word where it would start, and the cosine."""
+        for *place, cosine in self._close_pairs(passages):
+            kept = self._may_leak(passages, *place)
+            yield from zip(*(column[kept].tolist() for column in (*place, cosine)))
 
     def _windows(self, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
         """All windows that could be leaks, in stretches: the text, the item, and the first and the last start."""
@@ -174,7 +200,7 @@ class BenchmarkIndex:
     def _verdict(self, item: int, words: np.ndarray) -> Verdict:
         search, length, around = self._search, len(self._words[item]), words.tolist()
         common = lcs_length(self._masks[item], length, around)
-        if common < max(search.min_words, search.reworded_share * length):
+        if common < self._fewest_words[item]:
             return _CLEAN
         share, answered = common / length, _contains(around, self._answers[item])
         return (share, answered) if share >= search.copied_share or answered else _CLEAN

@@ -6,7 +6,7 @@ half blocks. Words are hashed into TERM_BUCKETS terms, which bounds every array
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -26,6 +26,13 @@ OVERSAMPLING, POWER_ITERATIONS = 8, 2
 _PADDING = TERM_BUCKETS
 _BLOCKS_AT_ONCE = 512
 _ROWS_IN_A_PART = 128
+# The fit reads a matrix's rows in no order. A panel of this many columns stays in the cache, unlike the whole matrix.
+_PANEL_COLUMNS = 8
+
+
+def terms_of(hashes: np.ndarray) -> np.ndarray:
+    """Each 64-bit hash modulo TERM_BUCKETS, without the cost of a division."""
+    return hashes.view(np.int64) & TERM_BUCKETS - 1
 
 
 def _gathered_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -39,21 +46,26 @@ def _gathered_sums(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _ragged_sums(matrix: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The same for lines of `counts` rows each, laid end to end. Long lines are summed in parts first."""
+def _ragged_adder(rows: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The same for any matrix, and for lines of `counts` rows each, laid end to end. Long lines are summed in parts."""
     if counts.max(initial=0) > _ROWS_IN_A_PART:
         parts = -(-counts // _ROWS_IN_A_PART)
         sizes = np.minimum(np.repeat(counts, parts) - ranges(0, parts) * _ROWS_IN_A_PART, _ROWS_IN_A_PART)
-        return _ragged_sums(_ragged_sums(matrix, rows, sizes), np.arange(len(sizes)), parts)
-    sums = np.empty((len(counts), matrix.shape[1]), dtype=matrix.dtype)
-    longest_first, starts = np.argsort(-counts), bounds_of(counts)
-    for start in range(0, len(counts), _BLOCKS_AT_ONCE):
-        lines = longest_first[start:][:_BLOCKS_AT_ONCE]
-        part, first = np.zeros((len(lines), matrix.shape[1]), dtype=matrix.dtype), starts[lines]
-        for step, longer in enumerate(np.searchsorted(-counts[lines], -np.arange(counts[lines[0]])).tolist()):
-            part[:longer] += matrix.take(rows[first[:longer] + step], axis=0)
-        sums[lines] = part
-    return sums
+        add_rows, add_parts = _ragged_adder(rows, sizes), _ragged_adder(np.arange(len(sizes)), parts)
+        return lambda matrix: add_parts(add_rows(matrix))
+    longest_first = np.argsort(-counts.astype(np.int16), kind="stable")
+    starts, place = bounds_of(counts)[longest_first], np.empty_like(longest_first)
+    place[longest_first] = np.arange(len(counts))
+    longer = np.searchsorted(-counts[longest_first], -np.arange(counts.max(initial=0)))
+    steps = [rows.take(starts[:lines] + step) for step, lines in enumerate(longer.tolist())]
+
+    def add(matrix: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(counts), matrix.shape[1]), dtype=matrix.dtype)
+        for named in steps:
+            sums[: len(named)] += matrix.take(named, axis=0, mode="clip")
+        return sums.take(place, axis=0, mode="clip")
+
+    return add
 
 
 class Passages:
@@ -69,7 +81,7 @@ class Passages:
         blocks = np.maximum(-(-counts // BLOCK_WORDS), 2) * (counts > 0)
         block_bounds, passages = bounds_of(blocks), np.maximum(blocks - 1, 0)
         terms = np.full(block_bounds[-1] * BLOCK_WORDS, _PADDING, dtype=np.int32)
-        terms[ranges(block_bounds[:-1] * BLOCK_WORDS, counts)] = self.words % TERM_BUCKETS
+        terms[ranges(block_bounds[:-1] * BLOCK_WORDS, counts)] = terms_of(self.words)
         self.terms = terms.reshape(-1, BLOCK_WORDS)
         term, place = np.divmod(np.sort(self.terms * BLOCK_WORDS + np.arange(BLOCK_WORDS, dtype=np.int32)), BLOCK_WORDS)
         block, repeat = np.nonzero(term[:, 1:] == term[:, :-1])
@@ -159,51 +171,68 @@ def fit_latent_space(texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank:
     row_of_term = np.zeros(TERM_BUCKETS + 1, dtype=np.int32)
     row_of_term[terms] = np.arange(1, len(terms) + 1)
     row_idf = np.append(0, idf[terms])[:, None]
-    squared_idf = np.square(row_idf.ravel(), dtype=np.float32)
+    squared_idf = np.square(row_idf.ravel())
     blocks = term_blocks(texts).select("terms", F.col("weight").cast("double"))
 
-    def gram_times(basis: np.ndarray) -> np.ndarray:
-        weighted = (basis * row_idf).astype(np.float32, order="C")
+    def one_pass(step: Callable[..., np.ndarray], basis: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+        cuts = range(_PANEL_COLUMNS, basis.shape[1], _PANEL_COLUMNS)
+        panels = [panel.astype(np.float32, order="C") for panel in np.hsplit(basis * row_idf, cuts)]
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros(weighted.shape)
+            product = np.zeros(shape)
             for batch in slices(batches, "terms"):
                 found, bounds = from_binary(batch["terms"], np.int32)
                 rows, text = row_of_term.take(found).reshape(-1, BLOCK_WORDS), owners(bounds // BLOCK_WORDS)
                 weight = batch["weight"].to_numpy()[text[:-1]] * (text[:-1] == text[1:])
-                product += _there_and_back(rows, weight / _squared_norms(rows, squared_idf), weighted)
-            return product * row_idf
+                product += step(_TermCounts(rows, weight, squared_idf), panels)
+            return product
 
-        return summed(blocks, multiply, basis.shape)
+        return summed(blocks, multiply, shape)
 
-    product = np.random.default_rng(0).standard_normal((len(row_idf), rank + OVERSAMPLING))
-    for _ in range(POWER_ITERATIONS + 1):
-        basis = np.linalg.qr(product).Q
-        product = gram_times(basis)
-    squares, directions = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(basis.T @ product))
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(row_idf), rank + OVERSAMPLING))).Q
+    for _ in range(POWER_ITERATIONS):
+        basis = np.linalg.qr(one_pass(_TermCounts.gram_times, basis, basis.shape) * row_idf).Q
+    projected = one_pass(_TermCounts.gram_between, basis, (basis.shape[1],) * 2)
+    squares, directions = (part[..., ::-1][..., :rank] for part in np.linalg.eigh(projected))
     singular_values = np.sqrt(np.maximum(squares, 0))
     # Without this scaling, the few directions of the commonest words would make all passages look alike.
     vectors = basis @ directions * row_idf / np.maximum(singular_values, 1)
     return LatentSpace(row_of_term, vectors.astype(np.float32), singular_values)
 
 
-def _there_and_back(rows: np.ndarray, scale: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """C'SC times a matrix, where C counts the `rows` of every two adjacent blocks and S has the `scale` of each two."""
-    places = np.flatnonzero(rows != 0)
-    row, block = rows.take(places), places // BLOCK_WORDS
-    blocks = _ragged_sums(matrix, row, np.bincount(block, minlength=len(rows)))
-    passages = blocks[:-1] + blocks[1:]
-    passages *= scale.astype(matrix.dtype)[:, None]
-    blocks[:-1], blocks[-1:] = passages, 0
-    blocks[1:] += passages
-    by_row = np.argsort(row.astype(np.min_scalar_type(len(matrix))), kind="stable")
-    return _ragged_sums(blocks, block[by_row], np.bincount(row, minlength=len(matrix)))
-
-
-def _squared_norms(rows: np.ndarray, squared_idf: np.ndarray) -> np.ndarray:
-    """The squared length of the TF-IDF vector of every two adjacent blocks. A term in both counts fourfold."""
-    both = np.hstack([rows[:-1], rows[1:]])
-    both.sort(axis=1)
-    squares = squared_idf.take(both)
-    repeats = squares[:, 1:] * (both[:, 1:] == both[:, :-1])
-    return np.maximum(squares.sum(axis=1) + 2 * repeats.sum(axis=1), 1e-12)
+class _TermCounts:
+    """The matrix C that counts the `rows` of every two adjacent blocks, and the scales S that give each its `weight`.
+
+    It multiplies a matrix M that is given as panels of columns.
+    """
+
+    def __init__(self, rows: np.ndarray, weight: np.ndarray, squared_idf: np.ndarray) -> None:
+        places = np.flatnonzero(rows != 0)
+        row, block = rows.take(places).astype(np.intp), places // BLOCK_WORDS
+        self._by_block = row, np.bincount(block, minlength=len(rows))
+        squares = np.bincount(block, squared_idf.take(row), len(rows))
+        by_row = np.argsort(row.astype(np.min_scalar_type(len(squared_idf))), kind="stable")
+        row, block = row.take(by_row), block.take(by_row)
+        self._by_row = block, np.bincount(row, minlength=len(squared_idf))
+        # In the squared length of a passage's TF-IDF vector, a term of both its blocks counts fourfold.
+        in_both = np.flatnonzero((row[:-1] == row[1:]) & (np.diff(block) == 1))
+        repeats = np.bincount(block[in_both], squared_idf[row[in_both]], len(weight))
+        self._scale = (weight / np.maximum(squares[:-1] + squares[1:] + 2 * repeats, 1e-12)).astype(np.float32)
+
+    def _times(self, panels: list[np.ndarray], scale: np.ndarray) -> Iterator[np.ndarray]:
+        """The panels of CM with their rows scaled, between two rows of zeros."""
+        add_up, scales = _ragged_adder(*self._by_block), np.repeat(scale[:, None], _PANEL_COLUMNS, axis=1)
+        for blocks in map(add_up, panels):
+            passages = np.zeros((len(blocks) + 1, blocks.shape[1]), dtype=blocks.dtype)
+            np.multiply(blocks[:-1] + blocks[1:], scales[:, : blocks.shape[1]], out=passages[1:-1])
+            yield passages
+
+    def gram_times(self, panels: list[np.ndarray]) -> np.ndarray:
+        """C'SCM."""
+        add_up = _ragged_adder(*self._by_row)
+        return np.hstack([add_up(passages[:-1] + passages[1:]) for passages in self._times(panels, self._scale)])
+
+    def gram_between(self, panels: list[np.ndarray]) -> np.ndarray:
+        """M'C'SCM, which does without the way back from the passages to their terms."""
+        passages = np.hstack(list(self._times(panels, np.sqrt(self._scale))))
+        return passages.T @ passages

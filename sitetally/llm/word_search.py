@@ -7,11 +7,12 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 from sitetally.llm.arrays import bounds_of, owners, portions, ranges, row_sets, row_sums, run_starts
-from sitetally.llm.latent_space import TERM_BUCKETS
+from sitetally.llm.latent_space import TERM_BUCKETS, terms_of
 from sitetally.llm.texts import ngram_hashes
 
 _HITS_AT_ONCE = 1 << 19
 _PLACE_BITS = 32
+_MARKS_AT_ONCE = TERM_BUCKETS // 8
 
 
 def _laid_out(phrases: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -19,18 +20,23 @@ def _laid_out(phrases: Sequence[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return words, bounds_of(np.array([len(phrase) for phrase in phrases], dtype=np.int64))
 
 
+def _terms_in_use(hashes: np.ndarray) -> np.ndarray:
+    in_use = np.zeros(TERM_BUCKETS, dtype=bool)
+    in_use[terms_of(hashes)] = True
+    return in_use
+
+
 class _HashSets:
     """A set of hashes for each phrase."""
 
     def __init__(self, hashes: np.ndarray, bounds: np.ndarray) -> None:
         self._hashes, self._bounds = row_sets(hashes, bounds)
         self._phrase = owners(self._bounds)
-        self._in_use = np.zeros(TERM_BUCKETS, dtype=bool)
-        self._in_use[hashes % TERM_BUCKETS] = True
+        self._in_use = _terms_in_use(hashes)
 
     def hits(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each phrase with every place in `hashes` of one of its own, in ascending order, some phrases at a time."""
-        places = np.flatnonzero(self._in_use[hashes % TERM_BUCKETS])
+        places = np.flatnonzero(self._in_use.take(terms_of(hashes)))
         places = places[np.argsort(hashes[places])]
         starts, ends = (np.searchsorted(hashes[places], self._hashes, side) for side in ("left", "right"))
         counts = ends - starts
@@ -41,6 +47,27 @@ class _HashSets:
             yield phrase, ordered & (1 << _PLACE_BITS) - 1
 
 
+class SharedWords:
+    """Counts how many of a phrase's words a window has, in any order. A count may be too high, but never too low."""
+
+    def __init__(self, phrases: Sequence[list[int]]) -> None:
+        words, bounds = _laid_out(phrases)
+        self._terms, self._starts, self.lengths = terms_of(words), bounds[:-1], np.diff(bounds)
+
+    def at_most(self, phrase: np.ndarray, blocks: np.ndarray, first: np.ndarray, spans: np.ndarray) -> np.ndarray:
+        """The count for each `phrase[i]` in the `spans[i]` blocks of terms from `blocks[first[i]]` on."""
+        counts, starts, lengths = np.empty(len(phrase), dtype=np.int64), self._starts[phrase], self.lengths[phrase]
+        for some in portions(spans * blocks.shape[1] + lengths, _MARKS_AT_ONCE):
+            # The windows share one table, in which each shifts its terms by a step of its own.
+            shift = np.arange(some.stop - some.start)
+            marked = np.zeros(TERM_BUCKETS + len(shift), dtype=bool)
+            there = blocks.take(ranges(first[some], spans[some]), axis=0).ravel()
+            marked[there + shift.repeat(spans[some] * blocks.shape[1])] = True
+            wanted = self._terms.take(ranges(starts[some], lengths[some]))
+            counts[some] = row_sums(marked.take(wanted + shift.repeat(lengths[some])), bounds_of(lengths[some]))
+        return counts
+
+
 class RareWordIndex:
     """Finds every window of `widths[i]` words that has `needed[i]` of the words of phrase `i`, and some others.
 
@@ -53,7 +80,7 @@ class RareWordIndex:
         spare = np.diff(bounds) - needed
         self._widths, self._quorums = widths, np.minimum(needed, 3 + needed // 6)
         counts = (spare + self._quorums) * (spare >= 0)
-        rarest_first = words[np.lexsort((-idf[words % TERM_BUCKETS], owners(bounds)))]
+        rarest_first = words[np.lexsort((-idf[terms_of(words)], owners(bounds)))]
         self._rare = _HashSets(rarest_first[ranges(bounds[:-1], counts)], bounds_of(counts))
 
     def windows(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -76,14 +103,27 @@ class QuoteIndex:
     """Finds every text that has `width` consecutive words of a phrase."""
 
     def __init__(self, phrases: Sequence[list[int]], width: int) -> None:
-        long_enough = [phrase if len(phrase) >= width else [] for phrase in phrases]
-        self._width, self._grams = width, _HashSets(*ngram_hashes(*_laid_out(long_enough), width))
+        words, bounds = _laid_out([phrase if len(phrase) >= width else [] for phrase in phrases])
+        self._width, self._grams = width, _HashSets(*ngram_hashes(words, bounds, width))
+        self._in_use = _terms_in_use(words)
+
+    def _stretches(self, words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and lengths of the stretches where a text has `width` or more of the phrases' words on end."""
+        known = np.append(self._in_use.take(terms_of(words)), np.zeros(self._width, dtype=bool))
+        possible = known[: len(words)].copy()
+        known[bounds] = False
+        for step in range(1, self._width):
+            possible &= known[step : step + len(words)]
+        edges = np.flatnonzero(np.diff(possible, prepend=False, append=False))
+        return edges[::2], edges[1::2] - edges[::2] + self._width - 1
 
     def quotes(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Each such text and phrase, and where the first and the last of those runs of words start."""
-        grams, bounds = ngram_hashes(words, bounds, self._width)
-        for phrase, place in self._grams.hits(grams):
-            text = np.searchsorted(bounds, place, side="right") - 1
-            opens, start = run_starts(phrase, text), place - bounds[text]
+        starts, lengths = self._stretches(words, bounds)
+        grams, _ = ngram_hashes(words.take(ranges(starts, lengths)), bounds_of(lengths), self._width)
+        places = ranges(starts, lengths - self._width + 1)
+        for phrase, gram in self._grams.hits(grams):
+            text = np.searchsorted(bounds, places[gram], side="right") - 1
+            opens, start = run_starts(phrase, text), places[gram] - bounds[text]
             found = text[opens], phrase[opens], start[opens], start[np.roll(opens, -1)]
             yield from zip(*(column.tolist() for column in found))

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sitetally.llm import decontamination
+from sitetally.llm import decontamination, latent_space, word_search
+from sitetally.llm.arrays import bounds_of, mix
 from sitetally.llm.decontamination import (
     BenchmarkIndex,
     LeakSearch,
@@ -23,6 +24,7 @@ from sitetally.llm.decontamination import (
 )
 from sitetally.llm.latent_space import TERM_BUCKETS, LatentSpace, Passages, document_frequencies, fit_latent_space
 from sitetally.llm.queries import benchmark_leaks
+from sitetally.llm.word_search import QuoteIndex
 from tests.building import read_rows
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, WORDS, documents, prose, sentence, very_long_text, with_columns_named, words
@@ -80,6 +82,26 @@ def test_every_document_of_a_large_corpus_has_its_part_in_the_space(spark):
     assert index._space.singular_values[: len(terms)] == pytest.approx(exact, rel=1e-3)
 
 
+def test_the_fit_equals_the_dense_one_and_its_last_pass_sends_no_row_for_each_term(spark, monkeypatch):
+    draw, shapes, summed = random.Random(10), [], latent_space.summed
+    monkeypatch.setattr(latent_space, "summed", lambda *given: shapes.append(given[2]) or summed(*given))
+    texts = [" ".join(draw.choices(WORDS[:100] + WORDS[:3] * 20, k=draw.randint(0, 150))) for _ in range(200)]
+    texts += [""] * 100
+    passages, idf = Passages(pa.array(texts)), 1 + np.random.default_rng(1).random(TERM_BUCKETS)
+    terms = np.unique(passages.words % TERM_BUCKETS).astype(np.int64)[:80]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(text, 0.5) for text in texts], 3), ["text", "weight"])
+    space = fit_latent_space(rows, terms, idf, rank=11)
+
+    blocks = (passages.terms[:, :, None] == np.append(-1, terms)).sum(axis=1)
+    matrix = (blocks[passages.first_block] + blocks[passages.first_block + 1]) * np.append(0, idf[terms])
+    matrix *= np.sqrt(0.5) / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-9)
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((81, 19))).Q
+    for _ in range(2):
+        basis = np.linalg.qr(matrix.T @ (matrix @ basis)).Q
+    assert space.singular_values == pytest.approx(np.linalg.svd(matrix @ basis, compute_uv=False)[:11], rel=1e-5)
+    assert shapes == [(81, 19), (81, 19), (19, 19)]
+
+
 @pytest.mark.parametrize("block_bytes", [1_000_000, 30_000])
 def test_copies_and_rewordings_are_found_as_by_brute_force_and_clean_documents_are_not(spark, block_bytes):
     draw = random.Random(2)
@@ -156,6 +178,69 @@ def index_without_cosines(items, answers, search=LeakSearch()):
     return BenchmarkIndex(table, space, np.random.default_rng(0).random(TERM_BUCKETS), search)
 
 
+def index_of_cosines_alone(items, answers):
+    """An index without word indexes, whose latent space has one dimension, so that all passages are close."""
+    table = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items)), "answer": answers})
+    space = LatentSpace(np.zeros(TERM_BUCKETS + 1, dtype=np.int32), np.ones((1, 1), dtype=np.float32), np.ones(1))
+    return BenchmarkIndex(table, space, np.ones(TERM_BUCKETS), LeakSearch(word_indexes=False))
+
+
+def test_passages_that_are_close_by_chance_cost_no_subsequence(monkeypatch):
+    draw, compared = random.Random(11), []
+    monkeypatch.setattr(decontamination, "lcs_length", lambda *given: compared.append(given) or lcs_length(*given))
+    items = [draw.sample(WORDS[:10], 10) + [f"{word}{n}" for word in WORDS[:30]] for n in range(10)]
+    texts = [" ".join(items[3]), *(" ".join(draw.choices(WORDS[:60], k=200)) for _ in range(50))]
+    leaks = index_of_cosines_alone(items, [""] * 10).leaks(Passages(pa.array(texts)))
+    assert {pair: found[:3] for pair, found in leaks.items()} == {(0, 3): (1.0, True, 0)}
+    assert len(compared) < 20
+
+
+@pytest.mark.parametrize("answer", ["", "forty two"])
+def test_counting_words_first_keeps_every_close_pair_that_is_a_leak(answer):
+    draw = random.Random(12)
+    items = [[f"{word}{n}" for word in draw.choices(WORDS[:90], k=n)] for n in (0, 3, 8, 9, 16, 23, 24, 40, 150)]
+    texts = [[]]
+    for item, kept, before, after in product(items, (0.5, 0.7, 1), range(0, 90, 11), (0, 70)):
+        planted = [word for at, word in enumerate(item) if draw.random() < kept or (before % 2 and at >= len(item) - 5)]
+        texts.append(["other"] * before + planted + answer.split() * (before % 2) + ["other"] * after)
+    index, passages = index_of_cosines_alone(items, [answer] * len(items)), Passages(pa.array(map(" ".join, texts)))
+    hashes = np.split(passages.words, passages.word_bounds[1:-1])
+
+    def is_leak(text, item, first_word, _):
+        start = first_word - index._slacks[item]
+        return index._verdict(item, hashes[text][max(start, 0) : start + index._widths[item]])[0] > 0
+
+    close = [pair for columns in index._close_pairs(passages) for pair in zip(*(part.tolist() for part in columns))]
+    expected = [pair for pair in close if is_leak(*pair)]
+    assert expected and [pair for pair in index.candidates(passages) if is_leak(*pair)] == expected
+
+
+def quotes_in(texts, phrases, width):
+    def hashed(numbers):
+        return mix(np.array(numbers, dtype=np.uint64) + 1)
+
+    index = QuoteIndex([hashed(phrase).tolist() for phrase in phrases], width)
+    return list(index.quotes(hashed([word for text in texts for word in text]), bounds_of(list(map(len, texts)))))
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(sequences, min_size=1), st.lists(st.lists(st.integers(0, 3)), max_size=4), st.integers(1, 4))
+def test_quotes_are_found_as_by_trying_every_place(texts, phrases, width):
+    expected = []
+    for (p, phrase), (t, text) in product(enumerate(phrases), enumerate(texts)):
+        runs = [phrase[at : at + width] for at in range(len(phrase) - width + 1)]
+        if places := [at for at in range(len(text)) if text[at : at + width] in runs]:
+            expected.append((t, p, places[0], places[-1]))
+    assert quotes_in(texts, phrases, width) == expected
+
+
+def test_only_runs_of_the_items_words_are_hashed_to_find_quotes(monkeypatch):
+    sizes, hash_runs = [], word_search.ngram_hashes
+    monkeypatch.setattr(word_search, "ngram_hashes", lambda *given: sizes.append(len(given[0])) or hash_runs(*given))
+    assert quotes_in([[1, 2, 9] * 1_000 + [2, 3, 4], [5, 9]], [[1, 2, 3, 4, 5]], 3) == [(0, 0, 3_000, 3_000)]
+    assert sizes == [5, 3]
+
+
 def test_without_the_word_indexes_only_the_cosine_retrieves():
     index = index_without_cosines([WORDS[:30]], [""], LeakSearch(word_indexes=False))
     assert index.leaks(Passages(pa.array([" ".join(WORDS[:30])]))) == {}
