Tell a page reader which clients and days each wave spans

Symptom: search_dimension_load shuffled the whole search log again for every wave of requests, so its cost grew with the log times the number of waves.
Evidence: On 0.02 GB, a single wave, summing the log and joining it to the requests took 170 of the query's 296 MB of shuffle, and no filter from the requests reached the log.
Fix: Each wave now carries a filter on its own range of clients and days, which Spark copies to any table that a reader joins to it. A wave then shuffles only its own part of the log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1089 -> 1047 s, shuffle 3.41 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.99 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6784 -> 3561 s, shuffle 86.77 -> 16.70 GB, spill 0.00 -> 0.00 GB, read 14.13 -> 9.51 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1066 -> 999 s, shuffle 3.36 -> 2.15 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -78,6 +78,18 @@ def pending_rows(
     return since_per_client(closed, entries.where(first_day < run_date), F.unix_date(first_day), reached)
 
 
+def with_bounds(rows: DataFrame, *columns: str) -> DataFrame:
+    """All the rows, behind a filter that states the least and greatest value of each id or date column without nulls.
+
+    Spark copies such a filter across a join on the column, which cuts the other side down before any shuffle.
+    """
+    spans = (f"if(count({name}) = count(*), array(string(min({name})), string(max({name}))), NULL)" for name in columns)
+    for name, span in zip(columns, rows.selectExpr(*spans).first()):
+        if span:
+            rows = rows.where(F.col(name).between(*(F.lit(end).cast(rows.schema[name].dataType) for end in span)))
+    return rows
+
+
 def on_days(days: Iterable[int], reached: Reached = ts_from) -> Column:
     """A filter that keeps the rows of some days. Beyond MAX_RUNS runs of them, the narrowest gaps are kept too."""
     ordered = sorted(set(days))

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from sitetally.operators.joins import stack
 from sitetally.operators.numbering import number_rows
-from sitetally.operators.pruning import date_from, since_per_client
+from sitetally.operators.pruning import date_from, since_per_client, with_bounds
 from sitetally.operators.pulls import FEEDS, RANK, REQUEST_COLUMNS, SEARCH, TRAFFIC, asked_periods, covers, request_key
 from sitetally.operators.requests import list_requests, rank_requests, search_requests, traffic_requests
 from sitetally.operators.responses import LIST_REQUEST
@@ -138,13 +138,14 @@ def fetch_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """Make a new pull of each request, and archive every try, failed ones too. Returns the pulls and their PAGE_LOG.
 
-    The pulls are numbered from above the highest `pull_id` in `used_ids`.
+    The pulls are numbered from above the highest `pull_id` in `used_ids`, in order of feed and client. Each wave states
+    the clients and days that it spans, so a reader that answers from a table does not go through all of it every time.
     """
     spark = requests.sparkSession
     log = Log(spark, scratch_folder(spark, "page-log"), StructType.fromDDL(PAGE_LOG))
 
     def pull(wave: DataFrame) -> DataFrame:
-        fetched = fetch_pages(wave, reader, retries)
+        fetched = fetch_pages(with_bounds(wave, "client_id", "report_date"), reader, retries)
         log.append(fetched.log)
         return fetched.tries
 

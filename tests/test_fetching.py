@@ -1,6 +1,7 @@
 """Fetching from a service that is a plain function: what is asked for, and what is archived."""
 
 import json
+import re
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 from sitetally.cli import main
 from sitetally.operators.requests import rank_requests, search_requests
 from sitetally.operators.responses import bad_responses, service_reliability
+from sitetally.operators.search import daily_performance
 from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.fetching import fetch_pending, known_pulls
 from sitetally.plans.nightly import fetch_and_load
@@ -27,13 +29,14 @@ from tests.building import (
     rank_entry,
     rank_pull,
     response,
+    search,
     search_client,
     search_page,
     search_pull,
     spoil,
     write_inputs,
 )
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, executed_plan, rows_scanned
 
 NO_WAITS = Retries(wait_seconds=0)
 FEB_1, FEB_2 = day("2021-02-01"), day("2021-02-02")
@@ -248,3 +251,22 @@ def test_a_fetch_that_was_stopped_does_not_ask_again_for_its_finished_waves(inpu
     assert_rows(fetch_search(given, output, send, wave_size=2).log.select("pull_id"), zip([5, 6, 7]))
     assert sorted(calls.read_text().split()) == list("123455667")
     assert_rows(given["report_responses"].select("pull_id", "client_id"), [(n, n) for n in range(1, 8)])
+
+
+def test_a_reader_that_joins_each_wave_to_a_log_sums_only_that_waves_clients_and_days(inputs, output, tmp_path):
+    given, scanned, plans = inputs(search_registry=[search_client(client, "2021-01-31") for client in range(4)]), [], []
+    log = [search(one, client_id=client) for client in range(4) for one in ("2021-01-05", "2021-02-01", "2021-02-02")]
+    deliver(tmp_path, "search_log", log, row_group_size=1)
+
+    class LogReader(ServiceReader):
+        def assign(self, requests, retries):
+            asked = requests.selectExpr("client_id", "report_date AS date")
+            figures = daily_performance(given["search_log"]).join(asked, ["client_id", "date"])
+            scanned.append(rows_scanned(figures, "search_log"))
+            plans.append(executed_plan(figures))
+            return super().assign(requests, retries)
+
+    reader = LogReader(lambda *_: (200, "{}"), 1)
+    load_search_report(given, output, RUN_DATE, SearchReport(("page",)), reader, NO_WAITS, wave_size=4)
+    assert scanned == [len(log) / 2] * 2
+    assert all(re.search(r"Filter .*ts#.* >= 2021-02-01", plan) for plan in plans)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sitetally.operators import pruning
-from sitetally.operators.pruning import on_days, pending_rows, since_per_client
+from sitetally.operators.pruning import on_days, pending_rows, since_per_client, with_bounds
 from sitetally.plans.ledger import current_ledger
 from sitetally.plans.log_reports import report_ranks, report_search
 from sitetally.plans.search_load import load_search
@@ -46,6 +46,21 @@ def test_a_filter_never_loses_a_row_however_few_clients_it_may_name(spark, monke
     assert kept >= needed and len(kept) <= (len(needed) if broadcast else 400 + 90 + 28 * 9)
 
 
+@pytest.mark.parametrize(
+    "values",
+    [
+        [],
+        [(None, None)],
+        [(1, "2021-02-01"), (1, "2021-02-01"), (10, None), (9, "2021-02-02")],
+        [(None, "2021-02-01"), (2, "2021-02-02")],
+        [(-(2**63), "0000-01-02"), (2**63 - 1, "1582-10-10")],
+    ],
+)
+def test_stating_bounds_keeps_null_repeated_and_extreme_rows(spark, values):
+    rows = spark.createDataFrame(values, "client_id long, day string").withColumn("day", F.col("day").cast("date"))
+    assert_rows(with_bounds(rows, "client_id", "day").selectExpr("client_id", "string(day)"), values)
+
+
 def test_runs_of_days_are_kept_exactly_until_there_are_too_many(spark, monkeypatch):
     def kept(days):
         return [row.day for row in spark.range(30).toDF("day").where(on_days(days, day_from)).collect()]
