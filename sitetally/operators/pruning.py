@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from sitetally.functions.dates import SECONDS_PER_DAY
+from sitetally.scratch import materialize
 
 # How many clients a filter names, in how many tiers, and how many runs of days.
 MAX_LAGGARDS, MAX_TIERS, MAX_RUNS = 1_000, 5, 32
@@ -63,6 +64,7 @@ def since_per_client(rows: DataFrame, needs: DataFrame, start: Column, reached:
     start among them, and a broadcast of all starts drops their surplus before any shuffle.
     """
     starts = needs.groupBy(F.col("client_id").alias("client")).agg(F.min(start).alias("start")).dropna()
+    starts = materialize(starts, "starts")
     earliest = starts.orderBy("start").limit(MAX_LAGGARDS + 1).collect()
     scanned = rows.where(_tiered(earliest, reached))
     if len(earliest) <= MAX_LAGGARDS or starts.count() > BROADCAST_CLIENTS:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitetally.operators.pruning import date_from, pending_rows, since_per_client
+from sitetally.operators.pulls import of_feed
 from sitetally.operators.registry import DAILY_ENTRY, is_pending
 from sitetally.parallel import run_together
 from sitetally.plans.ledger import PullLedger
@@ -44,6 +45,10 @@ class ChosenPulls(NamedTuple):
         """One row per page that has rows."""
         return self.answers.where("is_page AND row_count > 0")
 
+    def in_feed(self, feed: str) -> ChosenPulls:
+        """The same pulls, given the feed of their ledger, so that no other feed's bodies are read or shuffled."""
+        return self._replace(responses=of_feed(self.responses, feed))
+
     def bodies(self, *columns: str) -> DataFrame:
         """The given columns and the `body` of each page, as often as its response is stored.
 

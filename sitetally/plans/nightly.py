@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sitetally.operators.joins import join_on_values, stack, stack_labelled
 from sitetally.operators.pulls import RANK
 from sitetally.plans.feeds import load_feeds
-from sitetally.plans.fetching import WAVE_SIZE, FetchRun, fetch_pending, known_pulls
+from sitetally.plans.fetching import WAVE_SIZE, FetchRun, fetch_pending
+from sitetally.plans.ledger import stored_pulls
 from sitetally.plans.store import Published
 from sitetally.sources.inputs import Inputs
 from sitetally.sources.paging import PageReader
@@ -63,4 +64,4 @@ def fetch_and_load(
     """
     run = fetch_pending(inputs, output, run_date, reader, retries=retries, wave_size=wave_size)
     loads = load_feeds(inputs, output, run_date)
-    return _with_load_outcomes(_fetch_counts(run, known_pulls(inputs, output)), loads)
+    return _with_load_outcomes(_fetch_counts(run, stored_pulls(inputs.spark, output)), loads)

@@ -69,8 +69,10 @@ def _with_fields(lineage: Sequence[str], columns: Mapping[str, RankColumn], fiel
     return [*lineage, *(f"`{columns[field].name}`" for field in ordered)]
 
 
-def _targets(store: JobStore, entries: DataFrame, rows: DataFrame, columns: Mapping[str, RankColumn]) -> Targets:
-    scope = rows.select(*RANK_ENTRY, TIME).distinct().withColumnsRenamed(LINEAGE_COLUMNS)
+def _targets(
+    store: JobStore, entries: DataFrame, rows: DataFrame, counts: DataFrame, columns: Mapping[str, RankColumn]
+) -> Targets:
+    scope = counts.select(*RANK_ENTRY, F.col("date").alias(TIME)).withColumnsRenamed(LINEAGE_COLUMNS)
     as_stored = partial(_with_fields, [f"{name} AS {stored}" for name, stored in LINEAGE_COLUMNS.items()], columns)
     as_staged = partial(_with_fields, [f"{stored} AS {name}" for name, stored in LINEAGE_COLUMNS.items()], columns)
     return Targets(store, listed_fields(entries, "sql_table_name"), rows, scope, TIME, as_stored, as_staged)
@@ -93,7 +95,7 @@ def latest_pulls(due: DataFrame, ledger: PullLedger, inputs: Inputs) -> ChosenPu
 
     answers = ledger.answers().withColumn("asked", asked_periods()).drop(*REQUEST_DETAILS)
     candidates = answers.join(due.withColumn("spec_fields", spec_fields()), list(RANK_ENTRY))
-    return choose_pulls(candidates, latest_of_entry, inputs)
+    return choose_pulls(candidates, latest_of_entry, inputs).in_feed(RANK)
 
 
 def _stage(chosen: ChosenPulls, columns: Mapping[str, RankColumn], run_date: date) -> DataFrame:
@@ -144,7 +146,8 @@ def publish_ranks(inputs: Inputs, output: str, run_date: date, datasets: Sequenc
     staged = _stage(chosen, columns, run_date)
 
     accepted = staged.where(F.col("reason").isNull()).drop("pull_id", "element", "reason")
-    targets, counts = _targets(store, entries, accepted, columns), count_rows(accepted, RANK_ENTRY, TIME)
+    counts = materialize(count_rows(accepted, RANK_ENTRY, TIME), "rank-counts")
+    targets = _targets(store, entries, accepted, counts, columns)
     set_aside = partial(_set_aside, staged, chosen.pulls, output)
     *_, outcome = run_together(spark, [targets.publish, set_aside, partial(_outcome, entries, chosen.pulls, counts)])
     idle = outcome.where("status = 'due' AND rows_loaded = 0").select(*RANK_ENTRY)

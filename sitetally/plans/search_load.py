@@ -30,8 +30,9 @@ def publish_search(inputs: Inputs, output: str, run_date: date) -> Published:
     """Publish and log each client's pending days, without moving any mark."""
     store = JobStore(inputs.spark, output, SEARCH)
     entries = search_entries(store.current_registry(inputs))
+    ledger = current_ledger(inputs, output, SEARCH)
     # All search pulls go to one table, whatever they call it.
-    chosen = daily_pulls(entries, ["client_id"], current_ledger(inputs, output, SEARCH), inputs, run_date)
+    chosen = daily_pulls(entries, ["client_id"], ledger, inputs, run_date).in_feed(SEARCH)
     staged = chosen.stage(stamp_lineage(clean_search_rows(chosen.bodies(*_DAY)), run_date), "search-rows")
 
     table = store.table(SEARCH_TABLE, staged.schema, "date")

@@ -71,14 +71,14 @@ def publish_traffic(inputs: Inputs, output: str, run_date: date) -> Published:
         spark, [partial(_entries_to_load, store, inputs), partial(current_ledger, inputs, output, TRAFFIC)]
     )
     ready = entries.where(F.coalesce("cannot_start", "cannot_pull").isNull()).drop("cannot_start", "cannot_pull")
-    chosen = daily_pulls(ready, DAILY_ENTRY, ledger, inputs, run_date)
+    chosen = daily_pulls(ready, DAILY_ENTRY, ledger, inputs, run_date).in_feed(TRAFFIC)
     rows = flatten_traffic_pages(chosen.bodies("sql_table_name", *_ORIGIN, "dimension_count", "metric_count"))
     staged = chosen.stage(rows.distinct(), "traffic-rows", partition_by="sql_table_name")
 
     definitions = report_definitions(inputs["traffic_catalog"]).where(~F.col("conflicting"))
     days = chosen.pulls.select(*DAILY_ENTRY, "date")
     targets = Targets(store, definitions, staged, days, "date", _as_columns, _as_arrays)
-    counts = count_rows(staged, DAILY_ENTRY)
+    counts = materialize(count_rows(staged, DAILY_ENTRY), "traffic-counts")
     _, outcome = run_together(spark, [targets.publish, partial(daily_outcome, entries, days, counts, run_date)])
     store.log(stack([complete_rows(counts), failures(outcome)]))
     return Published(store, targets, outcome, targets.read)

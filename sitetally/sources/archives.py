@@ -11,6 +11,9 @@ from sitetally.functions.dates import utc_date
 from sitetally.scratch import is_file, names_in
 from sitetally.sources.inputs import FETCH_DATE, Inputs
 
+# A scan skips whole Parquet pages. Rows with bodies are so wide that the default, 20,000, can be all of a file.
+PAGE_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -44,4 +47,5 @@ class Archive:
         rows = rows.hint("rebalance", *self.partition_by)
         if order:
             rows = rows.sortWithinPartitions(*self.partition_by, *order)
-        rows.write.partitionBy(*self.partition_by).parquet(self.inputs.path_of(self.table), mode="append")
+        writer = rows.write.option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(*self.partition_by)
+        writer.parquet(self.inputs.path_of(self.table), mode="append")

@@ -16,7 +16,7 @@ from itertools import chain, groupby
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -153,6 +153,7 @@ class Fetched:
     log: DataFrame
     _succeeded: DataFrame
     _failed: DataFrame
+    _all: DataFrame
     _as_responses: Callable[[DataFrame], DataFrame]
 
     @cached_property
@@ -168,7 +169,7 @@ class Fetched:
     @cached_property
     def tries(self) -> DataFrame:
         """Both together, for which the reader has to look up bodies only once."""
-        return self._as_responses(self._succeeded.unionByName(self._failed))
+        return self._as_responses(self._all)
 
 
 def _fetch(requests: DataFrame, reader: PageReader, retries: Retries) -> DataFrame:
@@ -221,8 +222,12 @@ def fetch_pages(requests: DataFrame, reader: PageReader, retries: Retries = DEFA
             response_id, "pull_id", *REQUEST_COLUMNS, "start_row", "fetched_at", "http_status", "body", *details
         )
 
+    def in_turn(answers: Column) -> DataFrame:
+        return fetched.select(*page, F.posexplode(answers).alias("turn", "answer")).select(*page, "turn", "answer.*")
+
     fetched = (_fetch_fanned_out if reader.tasks_per_pull > 1 else _fetch)(requests, reader, retries)
     page = ["pull_id", "start_row", "page_size", "fetched_at"]
     succeeded = fetched.where("status = 'ok'").selectExpr(*page, "tries - 1 AS turn", "200 AS http_status", "content")
-    failed = fetched.select(*page, F.posexplode("failures").alias("turn", "failure")).select(*page, "turn", "failure.*")
-    return Fetched(fetched.select(StructType.fromDDL(PAGE_LOG).names), succeeded, failed, as_responses)
+    failed = in_turn(F.col("failures"))
+    all_tries = in_turn(F.expr("if(status = 'ok', array_append(failures, (200 AS http_status, content)), failures)"))
+    return Fetched(fetched.select(StructType.fromDDL(PAGE_LOG).names), succeeded, failed, all_tries, as_responses)

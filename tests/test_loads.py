@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from sitetally.operators.registry import search_entries
+from sitetally.operators.registry import rank_entries, search_entries
 from sitetally.plans import targets
 from sitetally.plans.feeds import load_feeds, summarize_tables
+from sitetally.plans.fetching import response_archive
 from sitetally.plans.ledger import current_ledger
 from sitetally.plans.loading import daily_pulls
 from sitetally.plans.log_reports import report_traffic
-from sitetally.plans.rank_load import load_ranks, publish_ranks, update_registry_copy
+from sitetally.plans.rank_load import latest_pulls, load_ranks, publish_ranks, update_registry_copy
 from sitetally.plans.restatements import merge_restatements
 from sitetally.plans.search_load import load_search, publish_search
 from sitetally.plans.store import JobStore
@@ -23,6 +24,7 @@ from sitetally.streaming.job import session_settings
 from tests.building import (
     RUN_DATE,
     day,
+    frame,
     hit,
     listing,
     rank_entry,
@@ -33,7 +35,7 @@ from tests.building import (
     stop_before_marks,
     write_inputs,
 )
-from tests.comparing import assert_rows, executed_plan
+from tests.comparing import assert_rows, executed_plan, rows_scanned
 
 JAN_31, FEB_1, FEB_2 = day("2021-01-31"), day("2021-02-01"), day("2021-02-02")
 
@@ -282,6 +284,24 @@ def test_a_daily_load_scans_only_pending_pulls_and_never_groups_by_body(spark, t
     assert not re.search(r"keys?=\[[^]]*body", plan)
 
 
+def test_a_load_skips_the_other_feeds_responses_in_a_file_that_they_share(spark, tmp_path, output):
+    inputs = Inputs(spark, str(tmp_path))
+    searches = [response(pull_id, 0, {}) for pull_id in range(3, 5_000)]
+    responses = [*[rank_pull(1, "boots")] * 2, response(2, 0, None, feed=None), *searches]
+    response_archive(inputs).append(frame(spark, "report_responses", responses), ["pull_id"])
+    due = rank_entries(frame(spark, "rank_registry", [rank_entry("2021-01-18")]), RUN_DATE)
+    bodies = latest_pulls(due, current_ledger(inputs, output, "rank"), inputs).bodies("pull_id")
+    assert rows_scanned(bodies, "report_responses") < len(responses) / 4
+    assert_rows(bodies, [(1, responses[0]["body"])] * 2)
+
+
+def test_the_audit_log_does_not_count_the_loaded_rows_again(spark, data_dir, output, monkeypatch):
+    sources = {}
+    monkeypatch.setattr(JobStore, "log", lambda store, rows: sources.update({store.job: rows.inputFiles()}))
+    for feed in load_feeds(Inputs(spark, data_dir), output, RUN_DATE, ["traffic", "rank"]):
+        assert sources[feed] and not any(f"{feed}-rows" in file for file in sources[feed])
+
+
 def test_a_rank_entry_takes_its_latest_complete_pull_that_leaves_no_hole_and_is_always_logged(spark, tmp_path, output):
     def asked(account_id, after, up_to, grain="weekly"):
         return {"account_id": account_id, "grain": grain, "start_period": after, "end_period": up_to, "time": 202103}

@@ -11,6 +11,7 @@ from sitetally.operators.pruning import on_days, pending_rows, since_per_client,
 from sitetally.plans.ledger import current_ledger
 from sitetally.plans.log_reports import report_ranks, report_search
 from sitetally.plans.search_load import load_search
+from sitetally.sources.tables import save_snapshot
 from tests.building import (
     RUN_DATE,
     check,
@@ -46,6 +47,16 @@ def test_a_filter_never_loses_a_row_however_few_clients_it_may_name(spark, monke
     assert kept >= needed and len(kept) <= (len(needed) if broadcast else 400 + 90 + 28 * 9)
 
 
+def test_the_clients_starts_are_not_worked_out_again_by_each_scan(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pruning, "MAX_LAGGARDS", 1)
+    starts = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (3, None), (None, 2)], "client_id long, start int")
+    needs = save_snapshot(starts, f"{tmp_path}/needs")
+    rows = spark.range(9).selectExpr("id % 3 + 1 AS client_id", "id DIV 3 AS day")
+    kept = since_per_client(rows, needs, F.col("start"), day_from)
+    assert rows_scanned(kept, f"{tmp_path}/needs") == 0
+    assert_rows(kept, [(1, 2), (2, 1), (2, 2)])
+
+
 @pytest.mark.parametrize(
     "values",
     [

@@ -13,7 +13,7 @@ from sitetally.sources.page_readers import RecordedReader, ServiceReader
 from sitetally.sources.paging import Page, fetch_pages, fetch_pull
 from sitetally.sources.retries import Retries
 from tests.building import frame, response, search_page
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_scanned
 
 
 def rows_of(count):
@@ -195,3 +195,15 @@ def test_a_replay_measures_only_the_pulls_asked_for_and_returns_every_try(spark,
         fetched.tries.select("start_row", "http_status", "body"),
         [(0, 200, page["body"]), (2, 503, "busy"), (2, None, None), (2, None, None)],
     )
+
+
+def test_all_tries_come_from_one_pass_over_the_fetched_pages(spark):
+    def send(request, _):
+        return next(answers[request["pull_id"]], (None, None))
+
+    answers = {1: iter([(200, "{}")]), 2: iter([(503, "busy"), (503, "busy"), (200, "{}")]), 3: iter([(200, "")])}
+    requests = pull_requests(frame(spark, "report_responses", [response(pull_id, 0, None) for pull_id in answers]))
+    fetched = fetch_pages(requests, ServiceReader(send, 1), Retries(3, 0))
+    assert rows_scanned(fetched.tries, "sitetally-fetched") == len(answers)
+    assert_rows(fetched.tries, fetched.responses.union(fetched.failures).collect())
+    assert_rows(fetched.tries.groupBy("pull_id").count(), [(1, 1), (2, 3), (3, 3)])
