@@ -22,11 +22,11 @@ _ENTRY = ("feed", "client_id", "account_id", "sql_table_name")
 
 
 def _fetch_counts(run: FetchRun, pulls: DataFrame) -> DataFrame:
+    """Count each entry's requests and new pulls. Every try is archived, so the ledgers' `pulls` have their number."""
+    judged = run.pulls.select("pull_id", *_ENTRY).join(pulls.select("pull_id", "complete", "tries"), "pull_id", "left")
     events = [
         run.requests.selectExpr(*_ENTRY, "1 AS request"),
-        run.pulls.selectExpr(*_ENTRY, "1 AS pull"),
-        run.pulls.join(pulls.where("complete"), "pull_id", "left_semi").selectExpr(*_ENTRY, "1 AS complete"),
-        run.log.join(run.pulls, "pull_id").select(*_ENTRY, "tries"),
+        judged.selectExpr(*_ENTRY, "1 AS pull", "complete", "tries"),
     ]
     return (
         stack(events)
@@ -34,7 +34,7 @@ def _fetch_counts(run: FetchRun, pulls: DataFrame) -> DataFrame:
         .agg(
             F.count("request").alias("requests"),
             (F.count("request") - F.count("pull")).alias("skipped"),
-            (F.count("pull") - F.count("complete")).alias("incomplete"),
+            (F.count("pull") - F.count_if("complete")).alias("incomplete"),
             F.coalesce(F.sum("tries"), F.lit(0)).alias("tries"),
         )
     )

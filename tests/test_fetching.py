@@ -200,6 +200,25 @@ def test_the_nightly_job_fetches_what_is_missing_and_loads_it(inputs, output):
     )
 
 
+def test_the_nightly_report_reads_its_new_pulls_once_and_counts_every_try(inputs, output):
+    def send(request, start_row):
+        # Made up for the test: the second client's pull breaks off after its first page.
+        if start_row == 0:
+            return 200, json.dumps({"rows": [{"keys": ["/new"]}]})
+        return 200 if request["client_id"] == 1 else 500, "{}"
+
+    earlier = search_pull(1, "2021-02-01", "/archived")
+    given = inputs(
+        search_registry=[search_client(1, "2021-01-31"), search_client(2, "2021-02-01"), search_client(3, None)],
+        report_responses=[*earlier, *earlier],
+    )
+    report = fetch_and_load(given, output, RUN_DATE, ServiceReader(send, 2), NO_WAITS)
+    counts = ["client_id", "account_id", "requests", "skipped", "incomplete", "tries"]
+    assert_rows(report.select(counts), [(1, None, 2, 1, 0, 2), (2, None, 1, 0, 1, 16)])
+    assert rows_scanned(report, "numbered-requests") == 2
+    assert rows_scanned(report, "page-log") == 0
+
+
 def test_two_run_dates_on_one_day_each_fetch_their_own_rank_periods_once(spark, inputs, output):
     def send(request, _):
         values = [{"time": week + 1} for week in range(request["start_period"], request["end_period"])]
