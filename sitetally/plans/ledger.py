@@ -164,8 +164,12 @@ def used_pull_ids(inputs: Inputs, output: str) -> DataFrame:
     spark = inputs.spark
     files = f"{output}/ledger/pull_ids/files"
     take_arrivals(inputs, "report_responses", files, lambda new: _note_highest_id(new, output))
-    in_ledgers = (_stored_ledger(spark, output, feed).tries().select("pull_id") for feed in FEEDS)
-    return stack([_highest_ids(spark, output).read(), *in_ledgers])
+    noted = _highest_ids(spark, output).read()
+    in_ledgers = stack(_stored_ledger(spark, output, feed).tries().select("pull_id") for feed in FEEDS)
+    if (highest := noted.agg(F.max("pull_id")).first()[0]) is not None:
+        # Only a lost file can leave a higher id in a ledger, so the scan can skip nearly all of its history.
+        in_ledgers = in_ledgers.where(F.col("pull_id") > highest)
+    return stack([noted, in_ledgers])
 
 
 def forget_lost_responses(inputs: Inputs, output: str, feeds: Iterable[str] = FEEDS) -> dict[str, int]:

@@ -13,6 +13,7 @@ from sitetally.operators.responses import bad_responses, service_reliability
 from sitetally.operators.search import daily_performance
 from sitetally.plans.dimension_load import SearchReport, load_search_report
 from sitetally.plans.fetching import fetch_pending, known_pulls
+from sitetally.plans.ledger import used_pull_ids
 from sitetally.plans.nightly import fetch_and_load
 from sitetally.plans.rank_load import load_ranks
 from sitetally.queries.responses import load_coverage_gaps
@@ -74,6 +75,17 @@ def test_a_new_pull_never_gets_the_id_of_one_that_has_left_the_archive(spark, in
     assert_rows(pulls, [(1, 9, FEB_1, 1), (3, 1, FEB_2, 0)])
 
 
+@pytest.mark.parametrize(("kept", "scanned"), [([1, 2, 2], 0), ([1], 4), ([], 4)])
+def test_the_highest_pull_id_needs_the_ledgers_only_after_a_loss(spark, inputs, tmp_path, output, kept, scanned):
+    def pulls(ids):
+        return [page for pull_id in ids for page in search_pull(pull_id, "2021-02-01", "/a")]
+
+    known_pulls(write_inputs(spark, tmp_path / "before", report_responses=pulls([1, 2])), output, ["search"])
+    highest = used_pull_ids(inputs(report_responses=pulls(kept)), output).groupBy().max("pull_id")
+    assert rows_scanned(highest, "ledger/search") == scanned
+    assert_rows(highest, [(2,)])
+
+
 def test_once_lost_responses_are_forgotten_only_their_requests_are_made_again(spark, inputs, tmp_path, output, capsys):
     kept, lost = search_pull(1, "2021-02-01", "/a"), search_pull(2, "2021-02-02", "/b")
     known_pulls(write_inputs(spark, tmp_path / "before", report_responses=[*kept, *lost]), output, ["search"])
